@@ -1 +1,77 @@
-"""Models."""
+"""Training and testing the models on a folder of exported tables.
+
+Models, predictions and metrics go to a new store in the shared scratch folder; metrics are also logged.
+"""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from tracklore.models import destinations, durations, modes, recommendations, route_costs, sentiment, styles, turns
+from tracklore.plans.archived import ArchivedLogs
+from tracklore.schemas import GPS_TRACES, KNOWN_PLACES, ROUTE_STEPS, STEP_FEEDBACK, TRIPS
+from tracklore.sources.scratch import materialize
+from tracklore.sources.store import scratch_store
+from tracklore.sources.tables import read_tables
+
+
+def next_turn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The general model's probabilities for each next turn of the test tracks."""
+    return turns.predict_next_turns(_turn_examples(spark, data_dir), scratch_store(spark))
+
+
+def cross_user_evaluation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the general turn model does on users that it has never seen, fold by fold."""
+    return turns.evaluate_across_users(_turn_examples(spark, data_dir), scratch_store(spark))
+
+
+def personal_turn_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What each user's own history gains over the general turn model."""
+    return turns.personalize(_turn_examples(spark, data_dir), scratch_store(spark))
+
+
+def transport_mode_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A predicted transport mode for every gold point, learned from the labelled ones."""
+    features = modes.motion_features(ArchivedLogs(spark, data_dir, with_modes=True).gold_points)
+    store = scratch_store(spark)
+    return modes.fill_in_modes(features, store, f"{store.root}/{modes.MODEL}")
+
+
+def destination_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The known place that each test trip was predicted, at departure, to be heading for."""
+    trips, places = read_tables(spark, data_dir, TRIPS, KNOWN_PLACES)
+    return destinations.predict_destinations(trips, places, scratch_store(spark))
+
+
+def step_sentiment_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The predicted chance of a like for each test vote."""
+    feedback, steps = read_tables(spark, data_dir, STEP_FEEDBACK, ROUTE_STEPS)
+    return sentiment.predict_sentiment(feedback, steps, scratch_store(spark))
+
+
+def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time that each test trip was predicted to take its user, beside the planned and the actual time."""
+    trips, steps = read_tables(spark, data_dir, TRIPS, ROUTE_STEPS)
+    return durations.predict_durations(trips, steps, scratch_store(spark))
+
+
+def segment_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten roads per user that they have not driven yet but probably would."""
+    trips, steps = read_tables(spark, data_dir, TRIPS, ROUTE_STEPS)
+    return recommendations.recommend_segments(trips, steps, scratch_store(spark))
+
+
+def driver_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users grouped into four driving styles by their road types and turns."""
+    features = styles.style_features(*read_tables(spark, data_dir, TRIPS, ROUTE_STEPS))
+    return styles.cluster_styles(features, scratch_store(spark))
+
+
+def route_cost_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each user's routing weights for road types and turns, and how many of their choices these explain."""
+    options = materialize(route_costs.route_options(*read_tables(spark, data_dir, TRIPS, ROUTE_STEPS, GPS_TRACES)))
+    weights = scratch_store(spark).save("route_cost_weights", route_costs.learn_weights(options))
+    return weights.join(route_costs.explained_shares(options, weights), "user_id")
+
+
+def _turn_examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    logs = ArchivedLogs(spark, data_dir)
+    return turns.turn_examples(logs.gold_points, logs.tracks)

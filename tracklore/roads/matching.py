@@ -31,6 +31,8 @@ class MatchSettings:
     """The model's scales in meters, and its penalties in units of negative log likelihood."""
 
     reach_m: float = 40.0
+    # A fix that the device itself rates worse than this could be on any road nearby.
+    worst_accuracy_m: float = 30.0
     position_noise_m: float = 10.0
     distance_noise_m: float = 15.0
     # How much longer than the straight line a drive between two junctions typically is.
@@ -94,9 +96,10 @@ def driven_paths(breadcrumbs: DataFrame, lines: DataFrame, settings: MatchSettin
 
 
 def _likeliest_edges(points: DataFrame, lines: DataFrame, edges: DataFrame, settings: MatchSettings) -> DataFrame:
-    """The ``edge_id`` of each breadcrumb, except those that are far from any road or judged stray."""
+    """The ``edge_id`` of each breadcrumb, except those that are poor, far from any road or judged stray."""
+    trusted = points.where(F.isnull("accuracy_m") | (F.col("accuracy_m") <= settings.worst_accuracy_m))
     near = (
-        join_near_lines(points, crumbs.position(), lines.select("segment_id", "geometry"), settings.reach_m)
+        join_near_lines(trusted, crumbs.position(), lines.select("segment_id", "geometry"), settings.reach_m)
         .groupBy("trip_id", "point_index", "recorded_at", "lon", "lat", "segment_id")
         .agg(F.min("distance_m").alias("distance_m"))
     )

@@ -54,7 +54,7 @@ class TableStore:
 
     def folders(self, table: Table) -> list[str]:
         """The folders that make up a table now. Its other folders are history and may be expired."""
-        return [self._part_path(table, part) for part in self._parts(table)]
+        return [self._part_path(table.name, part) for part in self._parts(table)]
 
     def has(self, table: Table) -> bool:
         return bool(self._parts(table)) or self._is_seeded(table)
@@ -71,7 +71,14 @@ class TableStore:
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish a result as the whole table of that name, and return it as stored."""
         with self.change() as change:
-            return change.replace(Table(name, dict(rows.dtypes)), rows)
+            return change.save(name, rows)
+
+    def load(self, name: str) -> DataFrame:
+        """Read a saved result, whose schema is that of its files."""
+        parts = self._manifest()["parts"].get(name)
+        if not parts:
+            raise MissingTableError(f"table {name} has not been written under {self.root}")
+        return self.spark.read.parquet(self._part_path(name, parts[-1]))
 
     @contextmanager
     def change(self) -> Iterator["Change"]:
@@ -92,8 +99,8 @@ class TableStore:
     def _parts(self, table: Table) -> list[str]:
         return self._manifest()["parts"].get(table.name, [])
 
-    def _part_path(self, table: Table, part: str) -> str:
-        return f"{self.root}/{table.name}/part={part}"
+    def _part_path(self, name: str, part: str) -> str:
+        return f"{self.root}/{name}/part={part}"
 
     def _is_seeded(self, table: Table) -> bool:
         return self._seed_dir is not None and Folder(self.spark, table_path(self._seed_dir, table)).exists()
@@ -105,7 +112,7 @@ class TableStore:
         rows = (
             self.spark.read.schema(f"{table.ddl}, part string")
             .option("basePath", f"{self.root}/{table.name}")
-            .parquet(*(self._part_path(table, part) for part in parts))
+            .parquet(*(self._part_path(table.name, part) for part in parts))
         )
         upserts = [part for part in parts[1:] if part.endswith(_UPSERT_SUFFIX)]
         if upserts:
@@ -133,6 +140,10 @@ class Change:
         """Make ``rows`` the whole table."""
         return self._write(table, rows, after=[])
 
+    def save(self, name: str, rows: DataFrame) -> DataFrame:
+        """Replace a table that has no declared schema, such as a report or a model."""
+        return self.replace(Table(name, dict(rows.dtypes)), rows)
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to the table."""
         return self._write(table, rows, after=self._own_parts(table))
@@ -154,7 +165,7 @@ class Change:
     def _write(self, table: Table, rows: DataFrame, after: list[str], suffix: str = "") -> DataFrame:
         part = f"{self.version:010d}-{len(after):06d}-{uuid.uuid4().hex[:12]}{suffix}"
         declared = rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in table.columns.items()))
-        declared.write.partitionBy(*table.split_by).parquet(self._store._part_path(table, part))
+        declared.write.partitionBy(*table.split_by).parquet(self._store._part_path(table.name, part))
         self.parts[table.name] = [*after, part]
         return self._store._read_parts(table, [part])
 
