@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from tracklore.functions.geo import Position, haversine_m, initial_bearing_deg, is_valid
 from tracklore.functions.times import SECONDS_PER_HOUR, elapsed_seconds, time_slot
-from tracklore.operators.picks import keep_first
 from tracklore.operators.sequences import Sequences
 from tracklore.plans.gold import MAX_SPEED_MPS, mask_speed_outliers
 
@@ -37,20 +36,14 @@ def breadcrumb_order(breadcrumbs: DataFrame) -> Sequences:
     return Sequences.of(breadcrumbs, ["trip_id"], ["recorded_at"], hour)
 
 
-def kept_breadcrumbs(breadcrumbs: DataFrame) -> DataFrame:
-    """The valid breadcrumb with the lowest id of each trip and time, with plain ``lon`` and ``lat``."""
-    valid = breadcrumbs.where(has_valid_location()).select("*", "location.*").drop("location")
-    return keep_first(valid, ["trip_id", "recorded_at"], ["id"])
+def valid_breadcrumbs(breadcrumbs: DataFrame) -> DataFrame:
+    """The breadcrumbs with a valid location, which becomes plain ``lon`` and ``lat``."""
+    return breadcrumbs.where(has_valid_location()).select("*", "location.*").drop("location")
 
 
-def with_steps(kept: DataFrame, order: Sequences) -> DataFrame:
-    """Number kept breadcrumbs and measure the step into each one. A jump keeps only its heading."""
-    here, before = position(), Position.named("from_lat", "from_lon")
-    previous = {"from_lat": here.lat, "from_lon": here.lon, "from_time": F.col("recorded_at")}
-    numbered = order.look_back(kept, previous, position="point_index")
-    seconds = elapsed_seconds(F.col("from_time"), F.col("recorded_at"))
-    steps = measure_step(numbered, before, here, seconds)
-    return steps.withColumn("step_heading_deg", initial_bearing_deg(before, here)).drop(*previous)
+def kept_breadcrumbs(breadcrumbs: DataFrame, order: Sequences | None = None) -> DataFrame:
+    """The valid breadcrumb with the lowest id of each trip and time."""
+    return (order or breadcrumb_order(breadcrumbs)).drop_repeats(valid_breadcrumbs(breadcrumbs), "id")
 
 
 def measure_step(rows: DataFrame, start: Position, end: Position, seconds: Column) -> DataFrame:
@@ -61,7 +54,10 @@ def measure_step(rows: DataFrame, start: Position, end: Position, seconds: Colum
 
 
 def clean_breadcrumbs(breadcrumbs: DataFrame) -> DataFrame:
-    """Valid, unique breadcrumbs with their movement, which is measured rather than read from the device."""
-    order = breadcrumb_order(breadcrumbs)
-    kept = kept_breadcrumbs(order.gather(breadcrumbs)).select("trip_id", "recorded_at", "id", "lon", "lat")
-    return with_steps(kept, order)
+    """The kept breadcrumbs, numbered, with their measured movement. A jump keeps only its heading."""
+    order, here, before = breadcrumb_order(breadcrumbs), position(), Position.named("from_lat", "from_lon")
+    kept = kept_breadcrumbs(breadcrumbs.select("trip_id", "recorded_at", "id", "location"), order)
+    previous = {"from_lat": here.lat, "from_lon": here.lon, "from_time": F.col("recorded_at")}
+    numbered = order.look_back(kept, previous, position="point_index")
+    steps = measure_step(numbered, before, here, elapsed_seconds(F.col("from_time"), F.col("recorded_at")))
+    return steps.withColumn("step_heading_deg", initial_bearing_deg(before, here)).drop(*previous)

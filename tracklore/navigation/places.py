@@ -116,7 +116,7 @@ def entry_sides(trips: DataFrame, places: DataFrame, breadcrumbs: DataFrame) ->
     arrivals = link_places(completed(trips), places).join(circles, "dest_place_id")
 
     order = breadcrumb_order(breadcrumbs)
-    kept = kept_breadcrumbs(order.gather(breadcrumbs))
+    kept = kept_breadcrumbs(breadcrumbs, order)
     steps = order.look_back(kept, previous={"from_lat": F.col("lat"), "from_lon": F.col("lon")})
     was_outside = geo.haversine_m(centre, before) > F.col("radius_m")
     is_inside = geo.haversine_m(centre, position()) <= F.col("radius_m")

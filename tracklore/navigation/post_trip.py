@@ -47,9 +47,9 @@ def _learn_profiles(change: Change, linked: DataFrame, now: datetime) -> DataFra
     return change.upsert(FREQUENTED_ROUTES, refined)
 
 
-def _count_traversals(change: Change, linked: DataFrame, now: datetime) -> DataFrame:
+def _count_traversals(change: Change, trips: DataFrame, now: datetime) -> DataFrame:
     stored, steps = change.read(SEGMENT_PREFERENCES), change.read(ROUTE_STEPS)
-    return change.upsert(SEGMENT_PREFERENCES, preferences.traversed_segments(stored, linked, steps, now))
+    return change.upsert(SEGMENT_PREFERENCES, preferences.traversed_segments(stored, trips, steps, now))
 
 
 # Profiles follow routes, because a new place pair needs its route first.
@@ -68,10 +68,11 @@ def apply_trips(
     if unknown := set(updates) - set(UPDATES):
         raise ValueError(f"unknown updates {sorted(unknown)}; choose from {list(UPDATES)}")
     finished = completed(trips).dropDuplicates(["id"])
-    linked = materialize(places.link_places(finished, change.read(KNOWN_PLACES)))
+    needs_places = any(name != "traversals" for name in updates)
+    batch = materialize(places.link_places(finished, change.read(KNOWN_PLACES)) if needs_places else finished)
     ledger, written, counted = change.read(COUNTED_TRIPS), {}, []
     for name in (name for name in UPDATES if name in updates):
-        fresh = linked.join(ledger.where(F.col("update_name") == name), "id", "left_anti")
+        fresh = batch.join(ledger.where(F.col("update_name") == name), "id", "left_anti")
         if not fresh.isEmpty():
             written[name] = UPDATES[name](change, fresh, batch_time)
             counted.append(fresh.withColumn("update_name", F.lit(name)))

@@ -57,9 +57,20 @@ class Sequences:
         """The same groups from last row to first, so that ``look_back`` looks ahead."""
         return replace(self, backwards=not self.backwards)
 
-    def gather(self, rows: DataFrame) -> DataFrame:
-        """If all groups are short, shuffle them together once for all following per-group steps."""
-        return rows.repartition(*self.keys) if self.is_long is None else rows
+    def drop_repeats(self, rows: DataFrame, tie_break: str) -> DataFrame:
+        """Make a single order column total: of equal values keep the lowest ``tie_break``, and of nulls none.
+
+        Short groups are sorted once for this and all following steps. In a long group the repeats themselves
+        may be the bulk, so there they are thinned out before they are shuffled.
+        """
+        (order,) = self.order
+        before = F.lag(order).over(Window.partitionBy(*self.keys).orderBy(order, tie_break))
+        short = rows if self.is_long is None else rows.where(~self.is_long)
+        kept = short.withColumn("_repeats", before.eqNullSafe(F.col(order))).where("NOT _repeats").drop("_repeats")
+        if self.is_long is None:
+            return kept
+        long = rows.where(self.is_long & F.isnotnull(order))
+        return materialize(kept.unionByName(keep_first(long, [*self.keys, order], [tie_break])))
 
     def settle(self, rows: DataFrame) -> DataFrame:
         """Call between two ``look_back`` steps: with long groups, each would redo all work before it."""
@@ -78,19 +89,19 @@ class Sequences:
         row), and ``position`` names a column that counts the earlier rows.
         """
         previous, totals = dict(previous or {}), dict(totals or {})
+        whole_group = _earlier(self._window(self.keys, self.order), previous, totals, position)
         if self.is_long is None:
-            return rows.withColumns(_earlier(self._window(self.keys, self.order), previous, totals, position))
+            return rows.withColumns(whole_group)
 
-        pieces = [*self.keys, _PIECE]
-        cut = self._cut(rows)
+        pieces, cut = [*self.keys, _PIECE], rows.where(self.is_long).withColumn(_PIECE, self.piece)
         within = cut.withColumns(_earlier(self._window(pieces, self.order), previous, totals, position))
         if position:
             totals[position] = F.lit(1)
-        carried = self._carry(cut.where(self.is_long), previous, totals)
         combined = {name: F.coalesce(name, _carried(name)) for name in previous}
         combined |= {name: F.col(name) + F.coalesce(_carried(name), F.lit(0)) for name in totals}
-        columns = [name for name in within.columns if name != _PIECE]
-        return within.join(carried, pieces, "left").withColumns(combined).select(columns)
+        short = rows.where(~self.is_long).withColumns(whole_group)
+        long = within.join(self._carry(cut, previous, totals), pieces, "left").withColumns(combined)
+        return short.unionByName(long.select(short.columns))
 
     def number_runs(self, rows: DataFrame, starts_run: Column, name: str) -> DataFrame:
         """Add a column that counts the rows so far, this one included, for which ``starts_run`` holds."""
@@ -107,12 +118,9 @@ class Sequences:
         keys, values = [*self.keys, *keep], list_in_order(value, self.order).alias(name)
         if self.is_long is None:
             return rows.groupBy(keys).agg(values)
-        pieces = self._cut(rows).groupBy(*keys, _PIECE).agg(values)
+        pieces = rows.groupBy(*keys, F.when(self.is_long, self.piece).alias(_PIECE)).agg(values)
         return pieces.groupBy(keys).agg(F.flatten(list_in_order(F.col(name), [_PIECE])).alias(name))
 
-    def _cut(self, rows: DataFrame) -> DataFrame:
-        return rows.withColumn(_PIECE, F.when(self.is_long, self.piece))
-
     def _window(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
         return Window.partitionBy(*keys).orderBy(*map(F.desc if self.backwards else F.asc, order))
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tracklore.functions.geo import Position, feet_to_meters, haversine_m, initial_bearing_deg, is_valid
 from tracklore.functions.times import SECONDS_PER_DAY, clock_seconds
-from tracklore.operators.picks import first_non_null, keep_first
+from tracklore.operators.picks import first_non_null
 from tracklore.operators.sequences import Sequences
 from tracklore.plans.bronze import BRONZE, fail_on_rejects
 from tracklore.plans.labels import parse_timestamps
@@ -66,9 +66,9 @@ def filter_valid_coordinates(points: DataFrame) -> DataFrame:
     return points.where(is_valid(Position.named()))
 
 
-def dedup_points(points: DataFrame) -> DataFrame:
-    """Keep the earliest line of each track and time, whatever its position."""
-    return keep_first(points, ["source_file", "recorded_at"], ["line_no"])
+def dedup_points(points: DataFrame, tracks: Sequences) -> DataFrame:
+    """Keep the earliest line of each track and readable time, whatever its position."""
+    return tracks.drop_repeats(points, "line_no")
 
 
 def add_kinematics(points: DataFrame, tracks: Sequences) -> DataFrame:
@@ -91,8 +91,8 @@ def clean_traces(points: DataFrame, tracks: Sequences | None = None) -> DataFram
     Invalid positions go before repeated times, so a bad line never displaces a good one. GPS jumps stay.
     """
     tracks = tracks or track_order(points)
-    valid = filter_valid_coordinates(points).where("recorded_at IS NOT NULL")
-    moving = add_kinematics(dedup_points(tracks.gather(valid)), tracks)
+    valid = filter_valid_coordinates(points.drop("date_str", "time_str"))
+    moving = add_kinematics(dedup_points(valid, tracks), tracks)
     altitude = feet_to_meters(F.col("altitude_feet"))
     return moving.withColumn("altitude_m", altitude).select(*SILVER_TRACES.columns)
 

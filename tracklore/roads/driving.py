@@ -20,7 +20,7 @@ def route_adherence(trips: DataFrame, steps: DataFrame, breadcrumbs: DataFrame,
     """Per completed trip with a drawable plan: how many breadcrumbs are off it, from when and for how long."""
     lines = steps.where(is_valid_line(F.col("geometry"))).select("trip_id", "geometry").distinct()
     order = crumbs.breadcrumb_order(breadcrumbs)
-    kept = crumbs.kept_breadcrumbs(order.gather(breadcrumbs))
+    kept = crumbs.kept_breadcrumbs(breadcrumbs, order)
     points = (
         join_near_lines(kept, crumbs.position(), lines, reach_m, ["trip_id"], "left")
         .groupBy("trip_id", "recorded_at")

@@ -61,7 +61,7 @@ def driven_paths(breadcrumbs: DataFrame, lines: DataFrame, settings: MatchSettin
     then ``part_no`` goes up. A segment with a ``point_count`` of 0 bridges a hole, and has no times.
     """
     edges, order = directed_edges(lines).drop("geometry"), crumbs.breadcrumb_order(breadcrumbs)
-    points = order.look_back(crumbs.kept_breadcrumbs(order.gather(breadcrumbs)), position="point_index")
+    points = order.look_back(crumbs.kept_breadcrumbs(breadcrumbs, order), position="point_index")
     passes = materialize(_passes(_likeliest_edges(points, lines, edges, settings), edges, order))
 
     holes = passes.where("origin != destination")

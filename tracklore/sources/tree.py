@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tracklore.sources.folders import Folder
 
 BLOCK_BYTES = 16 * 2**20
-TASK_BYTES = 128 * 2**20
+TASK_BYTES = 64 * 2**20
 FOLDERS_PER_TASK = 1_000
 
 _LISTING = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64(), "modified_us": pa.int64()})

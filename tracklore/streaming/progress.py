@@ -11,7 +11,8 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tracklore.functions.geo import Position
 from tracklore.functions.times import SECONDS_PER_HOUR, elapsed_seconds, time_slot
-from tracklore.navigation.breadcrumbs import has_valid_location, kept_breadcrumbs, measure_step
+from tracklore.navigation.breadcrumbs import has_valid_location, measure_step
+from tracklore.operators.picks import keep_first
 from tracklore.schemas import POINT, Table
 from tracklore.sources.store import Change, TableStore
 from tracklore.streaming.sink import into_store
@@ -47,8 +48,9 @@ def track_progress(stream: DataFrame, store: TableStore) -> DataStreamWriter:
 
 def _apply_batch(change: Change, batch: DataFrame) -> None:
     touched = change.append(PROGRESS_POINTS, batch).select(_HOUR).distinct()
-    points = kept_breadcrumbs(change.read(PROGRESS_POINTS).join(touched, _HOUR, "left_semi"))
-    ends = {"at": F.col("recorded_at"), "lon": F.col("lon"), "lat": F.col("lat")}
+    history = change.read(PROGRESS_POINTS).join(touched, _HOUR, "left_semi")
+    points = keep_first(history, ["trip_id", "recorded_at"], ["id"])
+    ends = {"at": F.col("recorded_at"), "lon": F.col("location.lon"), "lat": F.col("location.lat")}
     lone_stretches = points.withColumns(
         {f"{end}_{name}": value for end in ("first", "last") for name, value in ends.items()}
         | {"point_count": F.lit(1), "distance_m": F.lit(0.0)}
