@@ -66,8 +66,9 @@ def predict_destinations(
     examples = materialize(destination_examples(trips, places))
     fit(examples.where(F.col("started_at") < test_from), store)
     guesses = {"baseline": "baseline_place_id", "model": "predicted_place_id"}
-    scored = predict(examples.where(F.col("started_at") >= test_from), store)
-    scored = store.save("destination_predictions", scored.select("trip_id", "user_id", "actual_place_id", *guesses.values()))
+    predicted = predict(examples.where(F.col("started_at") >= test_from), store)
+    kept = ["trip_id", "user_id", "actual_place_id", *guesses.values()]
+    scored = store.save("destination_predictions", predicted.select(kept))
     accuracies = (f"avg(int({guess} = actual_place_id)) AS {name}_accuracy" for name, guess in guesses.items())
     report(store, MODEL, scored.selectExpr(*accuracies))
     return scored

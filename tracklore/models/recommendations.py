@@ -41,13 +41,16 @@ def recommend_segments(
     scores = linked.unionByName(fallback).groupBy(USER_SEGMENT).agg(F.round(F.sum("score"), 9).alias("score"))
     best = top_rows(scores, ["user_id"], [F.desc("score"), "segment_id"], count)
     suggestions = store.save(MODEL, best.select("user_id", "rank_no", "segment_id", "score"))
-
-    offered = suggestions.selectExpr(*USER_SEGMENT, "true AS by_model").union(popular.selectExpr(*USER_SEGMENT, "false"))
-    hits = offered.join(_driven_segments(later, steps), USER_SEGMENT)
-    report(store, MODEL, hits.selectExpr("count_if(by_model) AS model_hits", "count_if(NOT by_model) AS baseline_hits"))
+    report(store, MODEL, _hits(suggestions, popular, _driven_segments(later, steps)))
     return suggestions
 
 
+def _hits(suggestions: DataFrame, baseline: DataFrame, driven_later: DataFrame) -> DataFrame:
+    by_model = suggestions.selectExpr(*USER_SEGMENT, "true AS by_model")
+    hits = by_model.union(baseline.selectExpr(*USER_SEGMENT, "false")).join(driven_later, USER_SEGMENT)
+    return hits.selectExpr("count_if(by_model) AS model_hits", "count_if(NOT by_model) AS baseline_hits")
+
+
 def _driven_segments(trips: DataFrame, steps: DataFrame) -> DataFrame:
     return driven_steps(trips, steps.where("segment_id IS NOT NULL")).select(USER_SEGMENT).distinct()
 

@@ -84,7 +84,8 @@ def explained_shares(options: DataFrame, weights: DataFrame) -> DataFrame:
     """Per user, the share of real choices that took the shortest option, and the cheapest under the weights."""
     costs = {"shortest_share": F.col("length_m"), "cheapest_share": route_cost([F.col(name) for name in WEIGHTS])}
     took_least = (F.min_by("is_chosen", F.struct(cost, "is_chosen")).alias(name) for name, cost in costs.items())
-    trips = options.join(weights, "user_id").groupBy("user_id", "trip_id").agg(F.count("*").alias("options"), *took_least)
+    by_trip = options.join(weights, "user_id").groupBy("user_id", "trip_id")
+    trips = by_trip.agg(F.count("*").alias("options"), *took_least)
     shares = (F.avg(F.col(name).cast("int")).alias(name) for name in costs)
     return trips.where("options > 1").groupBy("user_id").agg(*shares)
 

@@ -39,6 +39,7 @@ PERSONAL = Classifier("personal_turn_model", [Stage("own_spot", ["user_id", "cel
 
 _EXAMPLE = ["source_file", "point_index", "user_id", "actual"]
 _PROBABILITIES = [f"p_{turn}" for turn in TURNS]
+_PREDICTION = [*_EXAMPLE, *_PROBABILITIES, "baseline_loss", "loss"]
 
 
 def turn_examples(gold: DataFrame, tracks: Sequences | None = None) -> DataFrame:
@@ -47,7 +48,7 @@ def turn_examples(gold: DataFrame, tracks: Sequences | None = None) -> DataFrame
     heading, speed = (F.when(is_move(), F.col(name)) for name in ("heading_deg", "speed_mps"))
     start = F.when(F.col("point_index") == 0, F.col("recorded_at"))
     past = tracks.look_back(gold, {"heading_before": heading, "speed_before": speed, "track_start": start})
-    moves = tracks.reversed().look_back(tracks.settle(past.where(is_move())), {"next_heading": heading})
+    moves = tracks.reversed().look_back(past.where(is_move()), {"next_heading": heading})
 
     coming = heading_change_deg(F.col("heading_deg"), F.col("next_heading"))
     actual = (
@@ -76,7 +77,7 @@ def predict_next_turns(examples: DataFrame, store: TableStore, test_from: dateti
     """Train the general model on the earlier tracks, and give its probabilities for the later ones."""
     training, test = _split(examples, test_from)
     _fit(training, store)
-    scored = store.save("turn_predictions", _score(test, store).select(*_EXAMPLE, *_PROBABILITIES, "baseline_loss", "loss"))
+    scored = store.save("turn_predictions", _score(test, store).select(_PREDICTION))
     report(store, GENERAL.name, scored.agg(*_mean_losses()))
     return scored.select(*_EXAMPLE, *_PROBABILITIES)
 
@@ -112,7 +113,7 @@ def evaluate_across_users(examples: DataFrame, store: TableStore, folds: int = 5
     other_folds = F.array_remove(F.lit(list(range(folds))), F.col("fold"))
     models = [_per_fold(model) for model in (BASELINE, GENERAL)]
     _fit(examples.withColumn("fold", F.explode(other_folds)), store, *models)
-    scored = _score(examples, store, *models).select("fold", *_EXAMPLE, *_PROBABILITIES, "baseline_loss", "loss")
+    scored = _score(examples, store, *models).select("fold", *_PREDICTION)
     return (
         store.save("held_out_turn_predictions", scored)
         .groupBy("fold")
@@ -134,12 +135,16 @@ def _per_fold(model: Classifier) -> Classifier:
     return replace(model, name=f"held_out_{model.name}", stages=stages)
 
 
-def _fit(training: DataFrame, store: TableStore, baseline: Classifier = BASELINE, general: Classifier = GENERAL) -> None:
+def _fit(
+    training: DataFrame, store: TableStore, baseline: Classifier = BASELINE, general: Classifier = GENERAL
+) -> None:
     baseline.fit(baseline.start(training), store)
     general.fit(baseline.predict(baseline.start(training), store), store)
 
 
-def _score(rows: DataFrame, store: TableStore, baseline: Classifier = BASELINE, general: Classifier = GENERAL) -> DataFrame:
+def _score(
+    rows: DataFrame, store: TableStore, baseline: Classifier = BASELINE, general: Classifier = GENERAL
+) -> DataFrame:
     guessed = baseline.predict(baseline.start(rows), store).withColumn("baseline_loss", baseline.log_loss())
     return general.predict(guessed, store).withColumn("loss", general.log_loss())
 

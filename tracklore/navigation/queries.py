@@ -23,7 +23,6 @@ from tracklore.schemas import (
     SEGMENT_PREFERENCES,
     STEP_FEEDBACK,
     TRIPS,
-    USER_SEGMENT,
 )
 from tracklore.sources.scratch import materialize
 from tracklore.sources.store import scratch_store

@@ -14,6 +14,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tracklore.operators.picks import keep_first
 from tracklore.session import max_group_rows
 from tracklore.sources.scratch import materialize
 
@@ -65,16 +66,12 @@ class Sequences:
         """
         (order,) = self.order
         before = F.lag(order).over(Window.partitionBy(*self.keys).orderBy(order, tie_break))
-        short = rows if self.is_long is None else rows.where(~self.is_long)
-        kept = short.withColumn("_repeats", before.eqNullSafe(F.col(order))).where("NOT _repeats").drop("_repeats")
+        flagged = self._short(rows).withColumn("_repeats", before.eqNullSafe(F.col(order)))
+        short = flagged.where("NOT _repeats").drop("_repeats")
         if self.is_long is None:
-            return kept
-        long = rows.where(self.is_long & F.isnotnull(order))
-        return materialize(kept.unionByName(keep_first(long, [*self.keys, order], [tie_break])))
-
-    def settle(self, rows: DataFrame) -> DataFrame:
-        """Call between two ``look_back`` steps: with long groups, each would redo all work before it."""
-        return rows if self.is_long is None else materialize(rows)
+            return short
+        long = keep_first(rows.where(F.isnotnull(order)), [*self.keys, order], [tie_break])
+        return self._reunite(short, long)
 
     def look_back(
         self,
@@ -89,24 +86,24 @@ class Sequences:
         row), and ``position`` names a column that counts the earlier rows.
         """
         previous, totals = dict(previous or {}), dict(totals or {})
-        whole_group = _earlier(self._window(self.keys, self.order), previous, totals, position)
+        whole_group = self._window(self.keys, self.order)
+        short = self._short(rows).withColumns(_earlier(whole_group, previous, totals, position))
         if self.is_long is None:
-            return rows.withColumns(whole_group)
+            return short
 
-        pieces, cut = [*self.keys, _PIECE], rows.where(self.is_long).withColumn(_PIECE, self.piece)
+        pieces, cut = [*self.keys, _PIECE], materialize(rows.where(self.is_long).withColumn(_PIECE, self.piece))
         within = cut.withColumns(_earlier(self._window(pieces, self.order), previous, totals, position))
         if position:
             totals[position] = F.lit(1)
         combined = {name: F.coalesce(name, _carried(name)) for name in previous}
         combined |= {name: F.col(name) + F.coalesce(_carried(name), F.lit(0)) for name in totals}
-        short = rows.where(~self.is_long).withColumns(whole_group)
         long = within.join(self._carry(cut, previous, totals), pieces, "left").withColumns(combined)
-        return short.unionByName(long.select(short.columns))
+        return self._reunite(short, long.select(short.columns))
 
     def number_runs(self, rows: DataFrame, starts_run: Column, name: str) -> DataFrame:
         """Add a column that counts the rows so far, this one included, for which ``starts_run`` holds."""
         flagged = rows.withColumn("_starts_run", F.when(starts_run, 1).otherwise(0))
-        counted = self.look_back(self.settle(flagged), totals={name: F.col("_starts_run")})
+        counted = self.look_back(flagged, totals={name: F.col("_starts_run")})
         return counted.withColumn(name, F.col(name) + F.col("_starts_run")).drop("_starts_run")
 
     def to_lists(self, rows: DataFrame, value: Column, name: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -121,6 +118,13 @@ class Sequences:
         pieces = rows.groupBy(*keys, F.when(self.is_long, self.piece).alias(_PIECE)).agg(values)
         return pieces.groupBy(keys).agg(F.flatten(list_in_order(F.col(name), [_PIECE])).alias(name))
 
+    def _short(self, rows: DataFrame) -> DataFrame:
+        return rows if self.is_long is None else rows.where(~self.is_long)
+
+    def _reunite(self, short: DataFrame, long: DataFrame) -> DataFrame:
+        """Each side states its condition, so the next split drops the other side and keeps the partitioning."""
+        return short.where(~self.is_long).unionByName(long.where(self.is_long))
+
     def _window(self, keys: Sequence[str], order: Sequence[str]) -> WindowSpec:
         return Window.partitionBy(*keys).orderBy(*map(F.desc if self.backwards else F.asc, order))
 

@@ -88,7 +88,10 @@ def _search_tiles(
         found = [label for group in by_search.values() for label in tile_map.search(group)]
         return pa.Table.from_pylist(found, entered.select([*SEARCH, "junction", "cost", "path"]).schema)
 
-    return entries.groupBy(_TASK).cogroup(network.groupBy(_TASK)).applyInArrow(search, _LABELS)
+    # Searches are small in bytes but heavy in time, so their partitions must not be merged by size.
+    tasks = 2 * frontier.sparkSession.sparkContext.defaultParallelism
+    entered, nearby = (rows.repartition(tasks, *_TASK).groupBy(_TASK) for rows in (entries, network))
+    return entered.cogroup(nearby).applyInArrow(search, _LABELS)
 
 
 class _TileMap:

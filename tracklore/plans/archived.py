@@ -43,7 +43,7 @@ class ArchivedLogs:
 
     @cached_property
     def traces(self) -> DataFrame:
-        return self.tracks.settle(clean_traces(self.bronze, self.tracks))
+        return clean_traces(self.bronze, self.tracks)
 
     @cached_property
     def trips(self) -> DataFrame:

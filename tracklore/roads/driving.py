@@ -28,7 +28,7 @@ def route_adherence(trips: DataFrame, steps: DataFrame, breadcrumbs: DataFrame,
     )
     # Consecutive points off the route have the same number of points on it before them.
     runs = (
-        order.look_back(order.settle(points), totals={"run": (~F.col("is_off")).cast("int")})
+        order.look_back(points, totals={"run": (~F.col("is_off")).cast("int")})
         .groupBy("trip_id", "run")
         .agg(
             F.count("*").alias("points"),

@@ -62,7 +62,8 @@ def driven_paths(breadcrumbs: DataFrame, lines: DataFrame, settings: MatchSettin
     """
     edges, order = directed_edges(lines).drop("geometry"), crumbs.breadcrumb_order(breadcrumbs)
     points = order.look_back(crumbs.kept_breadcrumbs(breadcrumbs, order), position="point_index")
-    passes = materialize(_passes(_likeliest_edges(points, lines, edges, settings), edges, order))
+    matched = materialize(_likeliest_edges(points, lines, edges, settings))
+    passes = materialize(_passes(matched, edges, order))
 
     holes = passes.where("origin != destination")
     bridged = passes.join(cheapest_paths(holes, edges).drop("cost"), SEARCH, "left")
@@ -133,7 +134,7 @@ def _likeliest_edges(points: DataFrame, lines: DataFrame, edges: DataFrame, sett
 
 def _passes(matched: DataFrame, edges: DataFrame, order: Sequences) -> DataFrame:
     """The runs of breadcrumbs on one edge, each with the search from the previous run's end to its start."""
-    chained = order.look_back(order.settle(matched), previous={"edge_before": F.col("edge_id")})
+    chained = order.look_back(matched, previous={"edge_before": F.col("edge_id")})
     runs = (
         order.number_runs(chained, F.col("edge_before") != F.col("edge_id"), "run")
         .groupBy("trip_id", "run", "edge_id")
@@ -143,7 +144,7 @@ def _passes(matched: DataFrame, edges: DataFrame, order: Sequences) -> DataFrame
             F.max("recorded_at").alias("last_at"),
         )
     )
-    linked = order.look_back(order.settle(runs.join(edges, "edge_id")), {"origin": F.col("to_junction")})
+    linked = order.look_back(runs.join(edges, "edge_id"), {"origin": F.col("to_junction")})
     return linked.selectExpr(*runs.columns, "'shortest' AS profile", "origin", "from_junction AS destination")
 
 

@@ -27,3 +27,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 def max_group_rows(spark: SparkSession) -> int:
     """The most rows of one group that a single task takes. Larger groups are split, never truncated."""
     return int(spark.conf.get(MAX_GROUP_ROWS, str(DEFAULT_MAX_GROUP_ROWS)))
+
+
+def block_rows(spark: SparkSession) -> int:
+    """The block size for jobs that cut every track. It is smaller, as several blocks may share one task."""
+    return max(1, max_group_rows(spark) // 8)

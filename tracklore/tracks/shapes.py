@@ -9,7 +9,7 @@ from tracklore.functions.geo import EARTH_RADIUS_M
 from tracklore.operators.batches import lowest_per_owner, map_groups, spread_ranges
 from tracklore.operators.sequences import Sequences
 from tracklore.plans.silver import track_order
-from tracklore.session import max_group_rows
+from tracklore.session import block_rows
 
 
 def bounding_boxes(traces: DataFrame) -> DataFrame:
@@ -54,7 +54,9 @@ def saved_routes(traces: DataFrame, tracks: Sequences | None = None) -> DataFram
 def export_json_lines(routes: DataFrame, path: str) -> DataFrame:
     """Write one route per line into the new folder ``path``, and return what it holds."""
     routes.write.json(path)
-    return routes.sparkSession.read.schema(routes.schema).json(path, mode="FAILFAST")
+    # The reader's default limit on the length of a string is below the GeoJSON of a very long track.
+    reader = routes.sparkSession.read.options(mode="FAILFAST", maxStringLen=2**31 - 1)
+    return reader.schema(routes.schema).json(path)
 
 
 def simplify(traces: DataFrame, tolerance_m: float = 10.0) -> DataFrame:
@@ -63,7 +65,7 @@ def simplify(traces: DataFrame, tolerance_m: float = 10.0) -> DataFrame:
     A track too long for one task is thinned in blocks, which keeps two more points at each cut.
     """
     kept = ["source_file", "point_index", "latitude", "longitude"]
-    block = F.floor(F.col("point_index") / max_group_rows(traces.sparkSession)).alias("block")
+    block = F.floor(F.col("point_index") / block_rows(traces.sparkSession)).alias("block")
 
     def thin(frame: pd.DataFrame, bounds: np.ndarray) -> pd.DataFrame:
         return frame.loc[_douglas_peucker(unit_vectors(frame), bounds, tolerance_m), kept]

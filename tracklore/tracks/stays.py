@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tracklore.functions.geo import EARTH_RADIUS_M
 from tracklore.functions.times import clock_seconds, from_clock_seconds
 from tracklore.operators.batches import group_numbers, map_groups
-from tracklore.session import max_group_rows
+from tracklore.session import block_rows
 from tracklore.sources.scratch import materialize
 from tracklore.tracks.shapes import unit_vectors
 
@@ -33,8 +33,8 @@ _PARTS = (
 def stay_points(traces: DataFrame, radius_m: float = 50.0, min_stay_s: int = 1_200) -> DataFrame:
     """One row per stay, with its anchor, its first and last time and its number of points."""
     # Logger times are distinct whole seconds, so min_stay_s further points always show if an anchor holds.
-    block_rows = max(max_group_rows(traces.sparkSession), min_stay_s)
-    blocks = _overlapping_blocks(traces, block_rows, look_ahead=min_stay_s)
+    block_size = max(block_rows(traces.sparkSession), min_stay_s)
+    blocks = _overlapping_blocks(traces, block_size, look_ahead=min_stay_s)
 
     def scan(rows: DataFrame) -> DataFrame:
         def find(frame: pd.DataFrame, bounds: np.ndarray) -> pd.DataFrame:
@@ -48,7 +48,7 @@ def stay_points(traces: DataFrame, radius_m: float = 50.0, min_stay_s: int = 1_2
         blocks = materialize(blocks.join(continued, "source_file", "left_semi"))
         assumed = parts.select(*_BLOCK, *_ANCHOR).limit(0)
         while True:
-            handed = materialize(_handed_anchors(parts, block_rows))
+            handed = materialize(_handed_anchors(parts, block_size))
             wrong = handed.exceptAll(assumed).union(assumed.exceptAll(handed)).select(_BLOCK)
             if wrong.isEmpty():
                 break
@@ -57,10 +57,10 @@ def stay_points(traces: DataFrame, radius_m: float = 50.0, min_stay_s: int = 1_2
     return _whole_stays(parts)
 
 
-def _overlapping_blocks(traces: DataFrame, block_rows: int, look_ahead: int) -> DataFrame:
+def _overlapping_blocks(traces: DataFrame, block_size: int, look_ahead: int) -> DataFrame:
     """Each block's own points, followed by the first points of the next block."""
-    own = F.floor(F.col("point_index") / block_rows)
-    earliest = F.greatest(F.floor((F.col("point_index") - look_ahead) / block_rows), F.lit(0))
+    own = F.floor(F.col("point_index") / block_size)
+    earliest = F.greatest(F.floor((F.col("point_index") - look_ahead) / block_size), F.lit(0))
     return traces.select(
         "source_file",
         "user_id",
@@ -72,14 +72,14 @@ def _overlapping_blocks(traces: DataFrame, block_rows: int, look_ahead: int) ->
     ).withColumn("is_own", F.col("block") == own)
 
 
-def _handed_anchors(parts: DataFrame, block_rows: int) -> DataFrame:
+def _handed_anchors(parts: DataFrame, block_size: int) -> DataFrame:
     """The open anchor that each block inherits.
 
     A block that one stay fills completely is expected to pass on the anchor it is given. This lets a stay
     across many blocks settle in two scans rather than one per block.
     """
     in_track = Window.partitionBy("source_file").orderBy("block")
-    passes_on = (F.col("point_count") == block_rows) & (F.lag("block").over(in_track) == F.col("block") - 1)
+    passes_on = (F.col("point_count") == block_size) & (F.lag("block").over(in_track) == F.col("block") - 1)
     open_parts = parts.where("is_open").withColumn("own", F.when(passes_on, None).otherwise(F.struct(*_ANCHOR)))
     handed = open_parts.withColumn("anchor", F.last("own", ignorenulls=True).over(in_track))
     return handed.select("source_file", (F.col("block") + 1).alias("block"), "anchor.*")
