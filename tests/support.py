@@ -10,6 +10,8 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from tracklore.functions.geo import EARTH_RADIUS_M
 from tracklore.schemas import Table
@@ -57,7 +59,8 @@ def groups_split_above(spark: SparkSession, rows: int):
 
 def frame(spark: SparkSession, table: Table, rows: Iterable[Mapping[str, object]]) -> DataFrame:
     """Rows of a declared table; the columns that they omit are null."""
-    return spark.createDataFrame([tuple(row.get(name) for name in table.columns) for row in rows], table.ddl)
+    schema = StructType.fromDDL(table.ddl)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
 
 
 def records(rows: DataFrame | pa.Table, *order: str) -> list[dict]:

@@ -39,7 +39,15 @@ def make_point(at: Position) -> Column:
 
 def is_valid(at: Position) -> Column:
     """Whether a position lies on the globe, bounds included. Null and NaN give false."""
-    return F.coalesce(at.lat.between(-90, 90) & at.lon.between(-180, 180), F.lit(False))
+    return at.lat.isNotNull() & at.lon.isNotNull() & at.lat.between(-90, 90) & at.lon.between(-180, 180)
+
+
+def is_invalid(at: Position) -> Column:
+    """The opposite of ``is_valid``, in a form that Spark does not push into a Parquet scan.
+
+    Some writers leave NaN out of their statistics, so a pushed filter could skip the very rows it looks for.
+    """
+    return ~is_valid(Position(F.abs(at.lat), F.abs(at.lon)))
 
 
 def feet_to_meters(feet: Column) -> Column:

@@ -1,8 +1,9 @@
 """Each user's routing weights, learned from the routes that they drove rather than others.
 
 The choice is the map-matched path of a trip. Its alternatives run between the same two junctions: the route
-that the app planned, the shortest one, and one that favours each road type (the labelling approach of
-Ben-Akiva et al., 1984). A conditional logit model makes a route less likely the more it costs, where
+that the app planned, the two that people drive most, the shortest one, and one that favours each road type (the
+labelling approach of Ben-Akiva et al., 1984). A conditional logit model makes a route less likely the more it
+costs, where
 
     cost = sum over road types of weight * meters + left_turn_m * left turns + u_turn_m * U-turns.
 
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 from tracklore.functions.geo import Position, heading_change_deg, initial_bearing_deg
 from tracklore.navigation.trips import completed, step_order, with_trip
 from tracklore.operators.batches import map_groups
-from tracklore.operators.picks import with_total
+from tracklore.operators.picks import top_rows, with_total
 from tracklore.operators.sequences import Sequences
 from tracklore.operators.shortest_paths import cheapest_paths
 from tracklore.roads.matching import driven_paths
@@ -43,6 +44,7 @@ INDIFFERENCE_M = 100.0
 FAVOURED_FACTOR = 0.5
 
 _ENDS = ["origin", "destination"]
+_MEASURES = ["length_m", *AMOUNTS]
 
 
 def route_options(trips: DataFrame, steps: DataFrame, breadcrumbs: DataFrame) -> DataFrame:
@@ -58,12 +60,14 @@ def route_options(trips: DataFrame, steps: DataFrame, breadcrumbs: DataFrame) ->
     found = found.select(*_ENDS, "profile", F.posexplode("path").alias("path_index", "edge_id"))
     searched = _measure(found.withColumn("search", F.to_json(F.struct(*_ENDS, "profile"))), ["search"], edges)
 
-    ends, measures = driven.select("trip_id", *_ENDS), ["trip_id", "length_m", *AMOUNTS]
+    ends, measures = driven.select("trip_id", *_ENDS), ["trip_id", *_MEASURES]
     planned = _measure(_planned_edges(steps, edges), ["trip_id"], edges).join(ends, ends.columns)
-    others = searched.join(ends, _ENDS).select(measures).union(planned.select(measures))
+    popular = top_rows(driven.groupBy(*_ENDS, *_MEASURES).count(), _ENDS, [F.desc("count"), *_MEASURES], 2)
+    known = searched.unionByName(popular, allowMissingColumns=True)
+    others = known.join(ends, _ENDS).select(measures).union(planned.select(measures))
     options = driven.selectExpr(*measures, "true AS is_chosen").union(others.selectExpr("*", "false"))
     distinct = options.groupBy(measures).agg(F.bool_or("is_chosen").alias("is_chosen"))
-    return with_trip(distinct, trips, "user_id", "started_at")
+    return with_trip(distinct, trips, "user_id")
 
 
 def learn_weights(options: DataFrame) -> DataFrame:
@@ -129,7 +133,7 @@ def _fit(choices: DataFrame, owner: str, prior: np.ndarray) -> DataFrame:
     """Weights per owner. Too many trips for one task are fitted in random shards, whose weights are averaged."""
     shards = F.ceil(F.col("owner_rows") / max_group_rows(choices.sparkSession))
     sharded = with_total(choices, [owner], F.lit(1), "owner_rows").select(
-        owner, F.pmod(F.xxhash64("trip_id"), shards).alias("shard"), "trip_id", "is_chosen", "length_m", *AMOUNTS
+        owner, F.pmod(F.xxhash64("trip_id"), shards).alias("shard"), "trip_id", "is_chosen", *_MEASURES
     )
 
     def fit_shards(frame: pd.DataFrame, bounds: np.ndarray) -> pd.DataFrame:

@@ -23,9 +23,13 @@ def style_features(trips: DataFrame, steps: DataFrame, min_steps: int = 20) -> D
 
 
 def cluster_styles(features: DataFrame, store: TableStore, styles: int = 4, restarts: int = 3) -> DataFrame:
-    """Add each user's ``style``, from the best of several k-means starts, and save the styles' centres."""
+    """Add each user's ``style``, from the best of several k-means starts, and save the styles' centres.
+
+    There are fewer styles than asked for if there are fewer distinct users.
+    """
     features = materialize(features)
-    if features.isEmpty():
+    styles = features.select(FEATURES).distinct().limit(styles).count()
+    if styles < 2:
         styled = features.withColumn("style", F.lit(0))
     else:
         vectors = _standardized(features)

@@ -1,6 +1,6 @@
 """The longest stretches of road that a user drives again and again.
 
-Stretches grow from their first step, one block of the path per pass, and only those that are still habitual
+Stretches grow from their first step by a fixed number of steps per pass, and only those that are still habitual
 grow further. So there is no limit on their length, and no task ever holds a whole path. A stretch is known by
 its user, first segment, length and a rolling hash; only the reported ones are spelled out.
 """
@@ -28,15 +28,12 @@ def habitual_stretches(
     paths = materialize(
         driven_steps(trips, chained).selectExpr(*USER_SEGMENT, "trip_id", "position", "before.segment_id AS before")
     )
-    block = F.floor(F.col("position") / block_steps).alias("block")
-    blocks = paths.groupBy("trip_id", block).agg(list_in_order(F.col("segment_id"), ["position"]).alias("segments"))
-
-    growing, found = _possible_starts(paths, min_trips), []
+    blocks, growing, found = _path_blocks(paths, block_steps), _possible_starts(paths, min_trips), []
     while True:
         grown = materialize(_grow(growing, blocks, block_steps))
         found.append(materialize(_habitual(grown, min_trips)))
-        at_block_end = grown.where((F.col("start") + F.col("length")) % block_steps == 0)
-        growing = at_block_end.join(found[-1], _STRETCH, "left_semi")
+        full_length = grown.where(F.col("length") == len(found) * block_steps)
+        growing = full_length.join(found[-1], _STRETCH, "left_semi")
         if growing.isEmpty():
             break
 
@@ -46,6 +43,13 @@ def habitual_stretches(
     return _spell_out(longest.join(outgrown, _STRETCH, "left_anti"), paths)
 
 
+def _path_blocks(paths: DataFrame, block_steps: int) -> DataFrame:
+    """The ``segments`` of each block of a path and of the next one, which is as far as one pass can reach."""
+    own = F.floor(F.col("position") / block_steps)
+    copies = paths.withColumn("block", F.explode(F.sequence(F.greatest(own - 1, F.lit(0)), own)))
+    return copies.groupBy("trip_id", "block").agg(list_in_order(F.col("segment_id"), ["position"]).alias("segments"))
+
+
 def _possible_starts(paths: DataFrame, min_trips: int) -> DataFrame:
     """The steps on habitual segments, except on those that are always entered from the same segment."""
     varies = (F.count("before") < F.count("*")) | (F.min("before") != F.max("before"))
@@ -56,7 +60,7 @@ def _possible_starts(paths: DataFrame, min_trips: int) -> DataFrame:
 
 
 def _grow(growing: DataFrame, blocks: DataFrame, block_steps: int) -> DataFrame:
-    """Every extension of each occurrence, up to the end of the next step's block or a missing segment."""
+    """Every extension of each occurrence, by up to ``block_steps`` steps and never across a missing segment."""
 
     def extend(hashes: Column, segment: Column) -> Column:
         last = F.element_at(hashes, -1)

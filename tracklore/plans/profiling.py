@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklore.functions.geo import Position, is_valid, map_cell
+from tracklore.functions.geo import Position, is_invalid, map_cell
 from tracklore.functions.times import SECONDS_PER_HOUR, year_month
 from tracklore.operators.quantiles import exact_quantiles
 from tracklore.plans.gold import MAX_SPEED_MPS
@@ -39,7 +39,7 @@ def cleaning_audit(points: DataFrame, traces: DataFrame) -> DataFrame:
         F.count("*").alias("raw_rows"),
         F.count_distinct("source_file").alias("file_count"),
         F.count_if(~timed).alias("bad_time_rows"),
-        F.count_if(timed & ~is_valid(Position.named())).alias("invalid_position_rows"),
+        F.count_if(timed & is_invalid(Position.named())).alias("invalid_position_rows"),
     )
     kept = traces.groupBy("user_id").agg(
         F.count("*").alias("kept_rows"),

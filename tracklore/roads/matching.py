@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklore.functions.geo import Position
+from tracklore.functions.times import elapsed_seconds
 from tracklore.functions.vectors import Vector, nearest_fraction
 from tracklore.navigation import breadcrumbs as crumbs
 from tracklore.operators.batches import group_numbers, lowest_per_owner, map_groups, spread_ranges
@@ -42,6 +43,10 @@ class MatchSettings:
     unseen_road_penalty: float = 1.5
     stray_point_penalty: float = 5.0
     max_stray_points: int = 2
+    # Less than this of a trip's first or last road is parking beside the junction, not driving the road.
+    parking_m: float = 50.0
+    # A bridge that would need more than this speed means that the trip took a road that is not known.
+    max_bridge_mps: float = 50.0
 
 
 def nearest_segments(breadcrumbs: DataFrame, lines: DataFrame, reach_m: float = 30.0) -> DataFrame:
@@ -57,16 +62,18 @@ def nearest_segments(breadcrumbs: DataFrame, lines: DataFrame, reach_m: float =
 def driven_paths(breadcrumbs: DataFrame, lines: DataFrame, settings: MatchSettings = MatchSettings()) -> DataFrame:
     """One row per trip and segment driven, numbered by ``path_index``. ``lines`` is read several times.
 
-    Each row starts at the junction where the one before it ends, except where no known road leads there;
-    then ``part_no`` goes up. A segment with a ``point_count`` of 0 bridges a hole, and has no times.
+    Each row starts at the junction where the one before it ends, except where no known road leads there
+    in time; then ``part_no`` goes up. A segment with a ``point_count`` of 0 bridges a hole, and has no times.
     """
     edges, order = directed_edges(lines).drop("geometry"), crumbs.breadcrumb_order(breadcrumbs)
     points = order.look_back(crumbs.kept_breadcrumbs(breadcrumbs, order), position="point_index")
     matched = materialize(_likeliest_edges(points, lines, edges, settings))
-    passes = materialize(_passes(matched, edges, order))
+    passes = materialize(_passes(matched, edges, order, settings.parking_m))
 
     holes = passes.where("origin != destination")
-    bridged = passes.join(cheapest_paths(holes, edges).drop("cost"), SEARCH, "left")
+    in_time = F.col("cost") <= F.col("hole_s") * settings.max_bridge_mps
+    bridged = passes.join(cheapest_paths(holes, edges), SEARCH, "left")
+    bridged = bridged.withColumn("path", F.when(in_time, F.col("path")))
     roads = F.concat(F.coalesce("path", F.array()), F.array("edge_id"))
     is_seen = F.col("offset") == F.size(roads) - 1
     rows = bridged.select("*", F.posexplode(roads).alias("offset", "road")).select(
@@ -125,14 +132,14 @@ def _likeliest_edges(points: DataFrame, lines: DataFrame, edges: DataFrame, sett
     )
 
     def choose(frame: pd.DataFrame, bounds: np.ndarray) -> pd.DataFrame:
-        return frame.loc[_viterbi(frame, bounds, settings), ["trip_id", "micros", "edge_id"]]
+        return frame.loc[_viterbi(frame, bounds, settings), ["trip_id", "micros", "edge_id", "along_m"]]
 
-    schema = "trip_id string, micros bigint, edge_id string"
+    schema = "trip_id string, micros bigint, edge_id string, along_m double"
     chosen = map_groups(candidates, ["trip_id", "block"], ["micros", "edge_id"], choose, schema)
-    return chosen.select("trip_id", F.timestamp_micros("micros").alias("recorded_at"), "edge_id")
+    return chosen.select("trip_id", F.timestamp_micros("micros").alias("recorded_at"), "edge_id", "along_m")
 
 
-def _passes(matched: DataFrame, edges: DataFrame, order: Sequences) -> DataFrame:
+def _passes(matched: DataFrame, edges: DataFrame, order: Sequences, parking_m: float) -> DataFrame:
     """The runs of breadcrumbs on one edge, each with the search from the previous run's end to its start."""
     chained = order.look_back(matched, previous={"edge_before": F.col("edge_id")})
     runs = (
@@ -142,10 +149,21 @@ def _passes(matched: DataFrame, edges: DataFrame, order: Sequences) -> DataFrame
             F.count("*").alias("point_count"),
             F.min("recorded_at").alias("recorded_at"),
             F.max("recorded_at").alias("last_at"),
+            F.min("along_m").alias("from_m"),
+            F.max("along_m").alias("to_m"),
         )
     )
-    linked = order.look_back(runs.join(edges, "edge_id"), {"origin": F.col("to_junction")})
-    return linked.selectExpr(*runs.columns, "'shortest' AS profile", "origin", "from_junction AS destination")
+    ahead = order.reversed().look_back(runs.join(edges, "edge_id"), position="runs_after")
+    leaves_parking = F.expr("run = 0 AND runs_after > 0") & (F.col("length_m") - F.col("from_m") < parking_m)
+    parks = F.expr("origin IS NOT NULL AND runs_after = 0") & (F.col("to_m") < parking_m)
+    before = {"origin": F.col("to_junction"), "left_at": F.col("last_at")}
+    hole = {
+        "profile": F.lit("shortest"),
+        "destination": F.col("from_junction"),
+        "hole_s": elapsed_seconds(F.col("left_at"), F.col("recorded_at")),
+    }
+    driven = order.look_back(ahead.where(~leaves_parking), before).where(~parks)
+    return driven.withColumns(hole).select(*runs.columns, "origin", *hole)
 
 
 def _viterbi(frame: pd.DataFrame, bounds: np.ndarray, settings: MatchSettings) -> np.ndarray:

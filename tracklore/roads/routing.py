@@ -41,6 +41,7 @@ def preferred_routes(
 
 def _snap_ends(trips: DataFrame, edges: DataFrame, snap_m: float) -> DataFrame:
     """Each trip's id and user, with junctions in place of its origin and destination."""
-    snapped = nearest_junctions(trips.unpivot("id", _ENDS, "trip_end", "point"), edges, snap_m)
-    junctions = [F.max(F.when(F.col("trip_end") == end, F.col("junction"))).alias(end) for end in _ENDS]
-    return trips.select("id", "user_id").join(snapped.groupBy("id").agg(*junctions), "id", "left")
+    points = trips.select("id", F.posexplode(F.array(*_ENDS)).alias("end_no", "point"))
+    junctions = (F.max(F.when(F.col("end_no") == no, F.col("junction"))).alias(end) for no, end in enumerate(_ENDS))
+    snapped = nearest_junctions(points, edges, snap_m).groupBy("id").agg(*junctions)
+    return trips.select("id", "user_id").join(snapped, "id", "left")

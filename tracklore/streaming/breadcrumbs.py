@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tracklore.functions.geo import Position, haversine_m, is_valid
+from tracklore.functions.geo import Position, haversine_m, is_invalid, is_valid
 from tracklore.functions.times import utc_date
 from tracklore.navigation.breadcrumbs import has_plausible_speed, has_valid_location, is_stopped
 from tracklore.navigation.places import link_places
@@ -62,7 +62,7 @@ def land(stream: DataFrame, store: TableStore) -> DataStreamWriter:
     def land_batch(change: Change, batch: DataFrame) -> None:
         new = unseen(batch, change.read(LANDED).unionByName(change.read(QUARANTINED)))
         change.append(LANDED, new.where(has_valid_location()))
-        change.append(QUARANTINED, new.where(~has_valid_location()))
+        change.append(QUARANTINED, new.where(is_invalid(Position.of("location"))))
 
     return into_store(stream, store, LANDED.name, land_batch)
 
