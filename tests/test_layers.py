@@ -177,11 +177,11 @@ def test_a_stopped_ingest_resumes_and_finished_users_are_skipped(store, tmp_path
 
     write_track(root, finished[0], "late.plt", short_walk(9))
     report = bronze.run_bronze(store, str(root))
-    assert [row["user_id"] for row in records(report.skipped, "user_id")] == finished
+    assert sorted(report.collect()) == [(user, True, 0) if user in finished else (user, False, 3) for user in users]
     assert sorted(map(tuple, bronze.user_summary(store).collect())) == [(user, 1, 1, 3, 0) for user in users]
 
     version = store.version()
-    assert bronze.run_bronze(store, str(root)).written.isEmpty()
+    assert bronze.run_bronze(store, str(root)).where("NOT skipped").isEmpty()
     assert store.version() == version
 
 
@@ -197,7 +197,7 @@ def test_a_refresh_equals_a_full_run_and_leaves_other_users_alone(spark, store,
 
     refreshed = {row.user_id for row in refresh_layers(store, str(root)).collect()}
     assert refreshed == {"late diary", "late track", "new"}
-    assert {row.user_id for row in spark.read.parquet(store.folders(gold.GOLD)[-1]).collect()} == refreshed
+    assert {row.user_id for row in spark.read.parquet(store.folders(gold.GOLD.name)[-1]).collect()} == refreshed
 
     full = TableStore(spark, str(tmp_path / "full"))
     run_all_layers(full, str(root))

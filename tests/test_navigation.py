@@ -138,7 +138,7 @@ def test_feedback_that_no_preference_can_take_is_set_aside(spark, store):
     given = [("1", "bare", "Liked"), ("2", "missing", "liked"), ("2", "missing", "liked"), ("3", "bare", "liked")]
     rows = [{"id": n, "step_id": step, "user_id": "u", "sentiment": word, "created_at": NOW} for n, step, word in given]
     with store.change() as change:
-        feedback.tally_votes(change, frame(spark, STEP_FEEDBACK, rows), NOW)
+        feedback.apply_feedback(change, frame(spark, STEP_FEEDBACK, rows), NOW, refine_profiles=False)
     reasons = [row["reason"] for row in records(store.read(feedback.SET_ASIDE_FEEDBACK), "id")]
     assert reasons == ["bad_sentiment", "unknown_step", "no_segment"]
     assert store.read(SEGMENT_PREFERENCES).isEmpty()
@@ -161,7 +161,7 @@ def test_a_cell_is_inferred_once_even_if_its_trips_lie_outside_the_new_radius(sp
     trips = frame(spark, TRIPS, rows)
     for _ in range(2):
         with store.change() as change:
-            change.append(KNOWN_PLACES, places.inferred_places(change.read(KNOWN_PLACES), trips, NOW))
+            change.append(KNOWN_PLACES, places.inferred_places(change.read_or_empty(KNOWN_PLACES), trips, NOW))
     (place,) = records(store.read(KNOWN_PLACES))
     assert (place["label"], place["radius_m"], place["visit_count"], place["created_at"]) == ("Inferred", 50, 0, NOW)
 

@@ -7,6 +7,7 @@ import pytest
 from tests.support import settings
 from tracklore.catalog import all_queries
 from tracklore.plans.archived import ArchivedLogs
+from tracklore.session import MAX_BROADCAST_ROWS
 
 
 @pytest.fixture
@@ -44,5 +45,5 @@ def test_labelling_shuffles_only_the_small_diaries(spark, sample, plan_of):
     "name", ["match_places", "overlapping_places", "route_adherence", "breadcrumb_segment_match", "mode_legs"]
 )
 def test_spatial_and_interval_joins_stay_equi_joins_when_nothing_is_small(spark, sample, plan_of, name):
-    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, MAX_BROADCAST_ROWS: -1}):
         assert not re.search("Broadcast|Cartesian", plan_of(all_queries()[name](spark, sample)))

@@ -7,7 +7,7 @@ from tests.support import assert_same_rows, frame, records
 from tracklore.schemas import RAW_FILES, Table
 from tracklore.sources import store as store_module
 from tracklore.sources import tree
-from tracklore.sources.scratch import CHECKPOINT_SETTING, materialize
+from tracklore.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_dir, scratch_scope
 from tracklore.sources.store import MissingTableError, TableStore
 
 NOTES = Table("notes", {"owner": "string", "text": "string"}, key=("owner",), split_by=("owner",))
@@ -76,7 +76,7 @@ def test_upserts_are_compacted_and_leave_the_export_alone(spark, tmp_path, monke
         with store.change() as change:
             change.upsert(OTHER, notes(spark, ("changed", text)))
     assert stored(store, OTHER) == [("changed", "c"), ("kept", "seed")]
-    assert len(store.folders(OTHER)) == 2
+    assert len(store.folders(OTHER.name)) == 2
     assert {row.text for row in before.collect()} == {"seed"}
 
 
@@ -86,6 +86,14 @@ def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     assert all(Path(urlparse(file).path).is_relative_to(urlparse(shared).path) for file in files)
 
 
+def test_a_scope_frees_only_the_scratch_folders_made_within_it(spark):
+    folders = [scratch_dir(spark, "before")]
+    with scratch_scope():
+        folders.append(scratch_dir(spark, "within"))
+    folders.append(scratch_dir(spark, "after"))
+    assert [Path(urlparse(folder).path).exists() for folder in folders] == [True, False, True]
+
+
 @pytest.mark.parametrize("block_bytes", [tree.BLOCK_BYTES, 7, 1])
 def test_a_restored_tree_gives_the_archived_lines_in_blocks_of_any_size(spark, tmp_path, block_bytes):
     rows = [{"file_path": path, "file_text": text} for path, text in FILES.items()]

@@ -2,6 +2,7 @@
 
 from datetime import timedelta
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -21,7 +22,7 @@ from tracklore.schemas import (
 from tracklore.sources.folders import Folder
 from tracklore.sources.store import TableStore
 from tracklore.streaming import breadcrumbs, learning, progress, sessions
-from tracklore.streaming.bronze import ingest_tracks
+from tracklore.streaming.bronze import ingest_overlooked_tracks, ingest_tracks
 from tracklore.streaming.sink import read_stream, run_available
 
 
@@ -117,9 +118,7 @@ def test_a_late_breadcrumb_joins_two_sessions_at_exactly_the_gap(store, seed, de
 
 
 def test_route_means_do_not_drift_and_ids_stay(store, seed, deliver):
-    def merge_routes(trips, tables):
-        return learning.learn_from_trips(trips, tables, ["routes"])
-
+    merge_routes = partial(learning.learn_from_trips, updates=["routes"])
     seed(KNOWN_PLACES, {"id": "p", "user_id": "u", "radius_m": Decimal(50)})
     seed(ROUTE_STEPS)
     loop = {"origin_place_id": "p", "dest_place_id": "p", "started_at": at(0)}
@@ -133,7 +132,7 @@ def test_route_means_do_not_drift_and_ids_stay(store, seed, deliver):
 def test_a_streamed_vote_takes_back_only_an_older_one(store, seed, deliver):
     seed(ROUTE_STEPS, {"id": "s", "trip_id": "t", "segment_id": "road"})
     for row in (vote("a", 10, "liked"), vote("b", 10, "disliked"), vote("c", 9, "liked")):
-        deliver(learning.tally_feedback, {STEP_FEEDBACK: [row]})
+        deliver(partial(learning.learn_from_feedback, refine_profiles=False), {STEP_FEEDBACK: [row]})
     (row,) = records(store.read(SEGMENT_PREFERENCES))
     assert (row["times_liked"], row["times_disliked"], row["signal"]) == (0, 1, "negative")
 
@@ -158,7 +157,10 @@ def test_streamed_bronze_continues_a_batch_run_and_equals_a_full_one(spark, stor
     bronze.run_bronze(store, str(root))
     write_track(root, "007", "b 100%.plt", [*short_walk(9), "10.0,2"])
     write_track(root, "008", "a.plt", short_walk(9))
+    write_track(root, "008", "_b.plt", short_walk(10))
     run_available(ingest_tracks(store, str(root)))
+    assert store.read(bronze.BRONZE).count() == 9
+    ingest_overlooked_tracks(store, str(root))
     version = store.version()
     run_available(ingest_tracks(store, str(root)))
     assert store.version() == version

@@ -17,7 +17,7 @@ from tracklore.schemas import GPS_TRACES, STEP_FEEDBACK, TRIPS
 from tracklore.session import build_session
 from tracklore.sources.store import TableStore
 from tracklore.streaming import breadcrumbs, learning, progress, sessions
-from tracklore.streaming.bronze import ingest_tracks
+from tracklore.streaming.bronze import ingest_overlooked_tracks, ingest_tracks
 from tracklore.streaming.sink import read_stream, run_available
 
 # Each streaming job, and the tables whose landing folders it watches.
@@ -28,7 +28,7 @@ STREAMS = {
     "area-speeds": (breadcrumbs.track_area_speeds, [GPS_TRACES]),
     "sessions": (sessions.track_sessions, [GPS_TRACES]),
     "post-trip": (learning.learn_from_trips, [TRIPS]),
-    "feedback": (learning.tally_feedback, [STEP_FEEDBACK]),
+    "feedback": (learning.learn_from_feedback, [STEP_FEEDBACK]),
     "reviews": (learning.match_reviews, [TRIPS, STEP_FEEDBACK]),
 }
 
@@ -96,7 +96,9 @@ def _layer(options: argparse.Namespace) -> None:
     """Build the bronze, silver or gold layer, or all three."""
     store = _store(options)
     for name in LAYERS if options.name == "all" else [options.name]:
-        run_layer(name, store, options.raw, options.strict)
+        report = run_layer(name, store, options.raw, options.strict)
+        if name == "bronze":
+            store.save("last_ingest_report", report).show()
 
 
 def _refresh(options: argparse.Namespace) -> None:
@@ -125,11 +127,14 @@ def _erase(options: argparse.Namespace) -> None:
 
 def _stream(options: argparse.Namespace) -> None:
     """Run a streaming job on what has landed, once or continuously."""
-    writer = _stream_writer(options, _store(options))
+    store = _store(options)
+    writer = _stream_writer(options, store)
     if options.every:
         writer.trigger(processingTime=options.every).start().awaitTermination()
     else:
         run_available(writer)
+    if options.name == "bronze":
+        ingest_overlooked_tracks(store, options.source)
 
 
 def _stream_writer(options: argparse.Namespace, store: TableStore) -> DataStreamWriter:

@@ -26,7 +26,7 @@ from tracklore.schemas import (
     USER_SEGMENT,
     Table,
 )
-from tracklore.sources.scratch import materialize
+from tracklore.sources.scratch import materialize, scratch_scope
 from tracklore.sources.store import Change, TableStore
 
 OPINION = ["step_id", "user_id"]
@@ -94,36 +94,40 @@ def liked_shares(votes_on_routes: DataFrame) -> DataFrame:
 
 def store_liked_shares(change: Change, shares: DataFrame, now: datetime) -> None:
     """Set ``liked_share`` in the profiles of stored routes. No route is added."""
-    refined = set_profile_fields(change.read(FREQUENTED_ROUTES), shares, ["liked_share"], now)
+    refined = set_profile_fields(change.read_or_empty(FREQUENTED_ROUTES), shares, ["liked_share"], now)
     change.upsert(FREQUENTED_ROUTES, refined)
 
 
-def tally_votes(change: Change, feedback: DataFrame, now: datetime) -> DataFrame:
-    """Apply a batch to the segment preferences, and return its votes that were new."""
+def apply_feedback(change: Change, feedback: DataFrame, batch_time: datetime, refine_profiles: bool = True) -> None:
+    """Apply a batch to the segment preferences, and to the profiles of the routes that it concerns."""
     located = materialize(with_step(feedback, change.read(ROUTE_STEPS)))
     _set_aside(change, located)
-    counted = change.read(COUNTED_VOTES).select(*OPINION, F.struct("created_at", "id", "sentiment").alias("old"))
+    vote = F.struct("created_at", "id", "sentiment")
     news = materialize(
         latest_votes(located.where("trip_id IS NOT NULL").drop("note"))
-        .join(counted, OPINION, "left")
-        .where(F.isnull("old") | (F.struct("created_at", "id", "sentiment") > F.col("old")))
+        .join(change.read_or_empty(COUNTED_VOTES).select(*OPINION, vote.alias("old")), OPINION, "left")
+        .where(F.isnull("old") | (vote > F.col("old")))
     )
-    if not news.isEmpty():
-        change.upsert(SEGMENT_PREFERENCES, _voted_segments(change.read(SEGMENT_PREFERENCES), news, now))
-        change.upsert(COUNTED_VOTES, news)
-    return news
+    if news.isEmpty():
+        return
+    change.upsert(SEGMENT_PREFERENCES, _voted_segments(change.read_or_empty(SEGMENT_PREFERENCES), news, batch_time))
+    change.upsert(COUNTED_VOTES, news)
+    if refine_profiles:
+        store_liked_shares(change, _shares_concerned(change, news), batch_time)
 
 
 def run_feedback(store: TableStore, feedback: DataFrame, batch_time: datetime) -> None:
-    """Apply one batch to the preferences and to the profiles of the routes it concerns, all at once."""
-    with store.change() as change:
-        news = tally_votes(change, feedback, batch_time)
-        if news.isEmpty():
-            return
-        trips = change.read(TRIPS).join(news.select("user_id").distinct(), "user_id", "left_semi")
-        votes = materialize(route_votes(change.read(COUNTED_VOTES), trips, change.read(KNOWN_PLACES)))
-        concerned = votes.join(news, OPINION, "left_semi").select(PLACE_PAIR).distinct()
-        store_liked_shares(change, liked_shares(votes).join(concerned, PLACE_PAIR, "left_semi"), batch_time)
+    """Publish ``apply_feedback`` for one batch."""
+    with scratch_scope(), store.change() as change:
+        apply_feedback(change, feedback, batch_time)
+
+
+def _shares_concerned(change: Change, news: DataFrame) -> DataFrame:
+    """The liked shares, over all counted votes, of the place pairs that got a new one."""
+    trips = change.read(TRIPS).join(news.select("user_id").distinct(), "user_id", "left_semi")
+    votes = materialize(route_votes(change.read(COUNTED_VOTES), trips, change.read(KNOWN_PLACES)))
+    concerned = votes.join(news, OPINION, "left_semi").select(PLACE_PAIR).distinct()
+    return liked_shares(votes).join(concerned, PLACE_PAIR, "left_semi")
 
 
 def _set_aside(change: Change, located: DataFrame) -> None:
@@ -134,7 +138,7 @@ def _set_aside(change: Change, located: DataFrame) -> None:
         .when(F.isnull("segment_id"), "no_segment")
     )
     unusable = located.withColumn("reason", reason).where("reason IS NOT NULL")
-    unseen = unusable.join(change.read(SET_ASIDE_FEEDBACK), "id", "left_anti")
+    unseen = unusable.join(change.read_or_empty(SET_ASIDE_FEEDBACK), "id", "left_anti")
     if not unseen.isEmpty():
         change.append(SET_ASIDE_FEEDBACK, unseen.dropDuplicates(["id"]))
 

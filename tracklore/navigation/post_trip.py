@@ -22,7 +22,7 @@ from tracklore.schemas import (
     SEGMENT_PREFERENCES,
     Table,
 )
-from tracklore.sources.scratch import materialize
+from tracklore.sources.scratch import materialize, scratch_scope
 from tracklore.sources.store import Change, TableStore
 
 COUNTED_TRIPS = Table("counted_trips", {"id": "string", "user_id": "string", "update_name": "string"})
@@ -33,8 +33,8 @@ def _count_visits(change: Change, linked: DataFrame, now: datetime) -> DataFrame
 
 
 def _merge_routes(change: Change, linked: DataFrame, now: datetime) -> DataFrame:
-    stored, batch = change.read(FREQUENTED_ROUTES), routes.trip_totals(linked, change.read(ROUTE_STEPS))
-    totals = routes.grown_totals(stored, change.read(routes.ROUTE_TOTALS), batch)
+    stored, batch = change.read_or_empty(FREQUENTED_ROUTES), routes.trip_totals(linked, change.read(ROUTE_STEPS))
+    totals = routes.grown_totals(stored, change.read_or_empty(routes.ROUTE_TOTALS), batch)
     totals = change.upsert(routes.ROUTE_TOTALS, totals)
     return change.upsert(FREQUENTED_ROUTES, routes.routes_for_totals(stored, totals, now))
 
@@ -48,7 +48,7 @@ def _learn_profiles(change: Change, linked: DataFrame, now: datetime) -> DataFra
 
 
 def _count_traversals(change: Change, trips: DataFrame, now: datetime) -> DataFrame:
-    stored, steps = change.read(SEGMENT_PREFERENCES), change.read(ROUTE_STEPS)
+    stored, steps = change.read_or_empty(SEGMENT_PREFERENCES), change.read(ROUTE_STEPS)
     return change.upsert(SEGMENT_PREFERENCES, preferences.traversed_segments(stored, trips, steps, now))
 
 
@@ -70,7 +70,7 @@ def apply_trips(
     finished = completed(trips).dropDuplicates(["id"])
     needs_places = any(name != "traversals" for name in updates)
     batch = materialize(places.link_places(finished, change.read(KNOWN_PLACES)) if needs_places else finished)
-    ledger, written, counted = change.read(COUNTED_TRIPS), {}, []
+    ledger, written, counted = change.read_or_empty(COUNTED_TRIPS), {}, []
     for name in (name for name in UPDATES if name in updates):
         fresh = batch.join(ledger.where(F.col("update_name") == name), "id", "left_anti")
         if not fresh.isEmpty():
@@ -85,5 +85,5 @@ def run_post_trip(
     store: TableStore, trips: DataFrame, batch_time: datetime, updates: Collection[str] = tuple(UPDATES)
 ) -> dict[str, DataFrame]:
     """Publish ``apply_trips`` for one batch."""
-    with store.change() as change:
+    with scratch_scope(), store.change() as change:
         return apply_trips(change, trips, batch_time, updates)

@@ -4,7 +4,7 @@ Jobs change a new store in the shared scratch folder, so the export stays as it
 back from what they wrote.
 """
 
-from datetime import UTC, datetime
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +13,7 @@ from tracklore.navigation import breadcrumbs, feedback, habits, places, preferen
 from tracklore.navigation.post_trip import run_post_trip
 from tracklore.navigation.reports import mark_new, route_report, tally_report, user_totals
 from tracklore.navigation.trips import completed, planned_routes
+from tracklore.operators.changes import BATCH_TIME
 from tracklore.schemas import (
     APP_USERS,
     FREQUENTED_ROUTES,
@@ -28,9 +29,6 @@ from tracklore.sources.scratch import materialize
 from tracklore.sources.store import scratch_store
 from tracklore.sources.tables import read_table, read_tables
 
-# The time stamped on changed rows unless the caller gives another. A fixed one makes runs comparable.
-BATCH_TIME = datetime(2025, 2, 1, tzinfo=UTC)
-
 
 def breadcrumb_clean(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid, unique breadcrumbs of each trip with their distance, speed and heading."""
@@ -153,6 +151,15 @@ def usual_route_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return routes.usual_variants(_linked_trips(spark, data_dir), read_table(spark, data_dir, ROUTE_STEPS))
 
 
+def route_geometry_update(spark: SparkSession, data_dir: str, batch_time: datetime = BATCH_TIME) -> DataFrame:
+    """The stored routes after each took the line that its user usually drives as its geometry."""
+    store = scratch_store(spark, seed_dir=data_dir)
+    stored, linked, steps = store.read(FREQUENTED_ROUTES), _linked_trips(spark, data_dir), store.read(ROUTE_STEPS)
+    with store.change() as change:
+        change.upsert(FREQUENTED_ROUTES, routes.with_usual_geometry(stored, linked, steps, batch_time))
+    return store.read(FREQUENTED_ROUTES).select("id", "geometry", "updated_at")
+
+
 def routing_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every open trip, the route profiles and preference counts that route generation needs."""
     tables = read_tables(spark, data_dir, TRIPS, KNOWN_PLACES, FREQUENTED_ROUTES, SEGMENT_PREFERENCES)

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tracklore.functions.times import elapsed_seconds
 from tracklore.navigation.places import between_places
-from tracklore.navigation.trips import step_order, with_trip
-from tracklore.operators.changes import apply_upserts
+from tracklore.navigation.trips import planned_routes, step_order, with_trip
+from tracklore.operators.changes import apply_updates, apply_upserts
 from tracklore.operators.pagerank import page_rank
+from tracklore.operators.sequences import Sequences
 from tracklore.schemas import FREQUENTED_ROUTES, PLACE_PAIR, Table
 from tracklore.sources.scratch import materialize
 
@@ -83,32 +84,23 @@ def routes_for_totals(routes: DataFrame, totals: DataFrame, now: datetime) -> Da
 
 
 def usual_variants(linked: DataFrame, steps: DataFrame) -> DataFrame:
-    """Per place pair, the path that most trips took; ties go to the path with the lowest trip id.
-
-    Paths are compared by a 128-bit digest of their numbered segments, and only the winners are spelled out.
-    """
-    order, named = step_order(steps), steps.where("segment_id IS NOT NULL")
-    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "position", "segment_id")) for seed in (1, 2)))
-    paths = order.look_back(named, position="position").groupBy("trip_id").agg(digest.alias("digest"))
-    variants = (
-        with_trip(paths, between_places(linked), *PLACE_PAIR)
-        .groupBy(*PLACE_PAIR, "digest")
-        .agg(F.count("*").alias("trips"), F.min("trip_id").alias("trip_id"))
-    )
-    usual = materialize(
-        variants.groupBy(PLACE_PAIR).agg(
-            F.sum("trips").alias("trip_count"),
-            F.count("*").alias("variant_count"),
-            F.max("trips").alias("usual_trips"),
-            F.min_by("trip_id", F.struct(-F.col("trips"), "trip_id")).alias("trip_id"),
-        )
-    )
-    spelled = order.to_lists(named.join(usual, "trip_id", "left_semi"), F.col("segment_id"), "usual_segments")
-    return usual.join(spelled, "trip_id").selectExpr(
+    """Per place pair, the path that most trips took; ties go to the path with the lowest trip id."""
+    order = step_order(steps)
+    usual = _usual_trips(linked, steps, order)
+    their_steps = steps.where("segment_id IS NOT NULL").join(usual, "trip_id", "left_semi")
+    return usual.join(order.to_lists(their_steps, F.col("segment_id"), "usual_segments"), "trip_id").selectExpr(
         *PLACE_PAIR, "trip_count", "variant_count", "usual_segments", "usual_trips", "trip_id AS sample_trip_id"
     )
 
 
+def with_usual_geometry(routes: DataFrame, linked: DataFrame, steps: DataFrame, now: datetime) -> DataFrame:
+    """The stored routes whose usual variant can be drawn, with that line as their geometry."""
+    usual = _usual_trips(linked, steps, step_order(steps)).select(*PLACE_PAIR, "trip_id")
+    lines = planned_routes(steps.join(usual, "trip_id", "left_semi")).selectExpr("trip_id", "geometry AS line")
+    changes = usual.join(lines.where("size(line) >= 2"), "trip_id")
+    return apply_updates(routes, changes, PLACE_PAIR, {"geometry": F.col("line")}, now)
+
+
 def rank_places(routes: DataFrame, damping: float = 0.85) -> DataFrame:
     """The PageRank of each place in its user's graph of routes, with the trips into and out of it."""
     edges = routes.where("trip_count > 0").selectExpr(
@@ -121,3 +113,22 @@ def rank_places(routes: DataFrame, damping: float = 0.85) -> DataFrame:
     )
     scores = page_rank(edges, "user_id", damping)
     return scores.join(traffic, ["user_id", "node"]).withColumnRenamed("node", "place_id")
+
+
+def _usual_trips(linked: DataFrame, steps: DataFrame, order: Sequences) -> DataFrame:
+    """Per place pair, a ``trip_id`` of its commonest path. Paths are compared by a 128-bit digest."""
+    numbered = order.look_back(steps.where("segment_id IS NOT NULL"), position="position")
+    digest = F.array(*(F.bit_xor(F.xxhash64(F.lit(seed), "position", "segment_id")) for seed in (1, 2)))
+    variants = (
+        with_trip(numbered.groupBy("trip_id").agg(digest.alias("digest")), between_places(linked), *PLACE_PAIR)
+        .groupBy(*PLACE_PAIR, "digest")
+        .agg(F.count("*").alias("trips"), F.min("trip_id").alias("trip_id"))
+    )
+    return materialize(
+        variants.groupBy(PLACE_PAIR).agg(
+            F.sum("trips").alias("trip_count"),
+            F.count("*").alias("variant_count"),
+            F.max("trips").alias("usual_trips"),
+            F.min_by("trip_id", F.struct(-F.col("trips"), "trip_id")).alias("trip_id"),
+        )
+    )

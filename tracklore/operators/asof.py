@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracklore.operators.joins import hint_for_size
 from tracklore.operators.sequences import Sequences
 
 # Intervals are copied to every time slot they touch. Short ones use narrow slots and long ones wide slots.
@@ -37,33 +38,27 @@ def interval_lookup(
     """Add ``value`` from the interval of the same key that holds each row's ``second``, or null.
 
     Intervals have ``first_second`` and ``last_second``, both inclusive, and must not overlap within a key.
-    The slots make this an equi-join that spreads a hot key over time and needs no sort: where the intervals
-    are small enough for Spark to broadcast them, the rows are not shuffled at all.
+    The slots make this an equi-join that spreads a hot key over time. Where the intervals are few enough to
+    be broadcast, the rows are neither shuffled nor sorted.
     """
     is_short = F.col("last_second") - F.col("first_second") <= SHORT_INTERVAL_S
-    proper = intervals.where("first_second <= last_second")
-    found = rows.withColumn("_second", second)
-    found = _lookup_in_slots(found, proper.where(is_short), keys, F.col(value).alias("_short"), NARROW_SLOT_S)
-    found = _lookup_in_slots(found, proper.where(~is_short), keys, F.col(value).alias("_long"), WIDE_SLOT_S)
-    return found.select(*rows.columns, F.coalesce("_short", "_long").alias(value))
-
-
-def _lookup_in_slots(
-    rows: DataFrame, intervals: DataFrame, keys: Sequence[str], value: Column, slot_s: int
-) -> DataFrame:
-    def slot(name: str) -> Column:
-        return F.floor(F.col(name) / slot_s)
-
-    copies = intervals.select(
-        *(F.col(key).alias(f"_of_{key}") for key in keys),
-        "first_second",
-        "last_second",
-        F.explode(F.sequence(slot("first_second"), slot("last_second"))).alias("_slot"),
-        value,
+    first_slot, last_slot = (F.floor(F.col(end) / F.col("_slot_s")) for end in ("first_second", "last_second"))
+    copies = (
+        intervals.where("first_second <= last_second")
+        .select(*(F.col(key).alias(f"_of_{key}") for key in keys), "first_second", "last_second", value)
+        .withColumn("_slot_s", F.when(is_short, NARROW_SLOT_S).otherwise(WIDE_SLOT_S))
+        .withColumn("_slot", F.explode(F.sequence(first_slot, last_slot)))
+        .withColumnRenamed(value, "_value")
     )
-    holds = [
-        *(F.col(key) == F.col(f"_of_{key}") for key in keys),
-        slot("_second") == F.col("_slot"),
-        F.col("_second").between(F.col("first_second"), F.col("last_second")),
-    ]
-    return rows.join(copies, holds, "left").drop(*copies.columns[:-1])
+    hint = hint_for_size(copies)
+    found = rows.withColumns({"_second": second, value: F.lit(None)})
+    for slot_s in (NARROW_SLOT_S, WIDE_SLOT_S):
+        holds = [
+            F.floor(F.col("_second") / slot_s) == F.col("_slot"),
+            *(F.col(key) == F.col(f"_of_{key}") for key in keys),
+            F.col("_second").between(F.col("first_second"), F.col("last_second")),
+        ]
+        side = copies.where(F.col("_slot_s") == slot_s)
+        joined = found.join(side.hint(hint if hint == "broadcast" else hint_for_size(side)), holds, "left")
+        found = joined.withColumn(value, F.coalesce(value, "_value")).drop(*copies.columns)
+    return found.drop("_second")

@@ -1,7 +1,7 @@
 """Inserts, updates and upserts as joins. Each returns only the touched rows, ready for the table store."""
 
 from collections.abc import Mapping, Sequence
-from datetime import datetime
+from datetime import UTC, datetime
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -9,6 +9,9 @@ from pyspark.sql import functions as F
 from tracklore.functions.text import name_based_uuid
 from tracklore.schemas import Table
 
+# The time that the queries stamp on changed rows unless they are given another. It makes their runs comparable.
+BATCH_TIME = datetime(2025, 2, 1, tzinfo=UTC)
+
 _STAMPS = ("created_at", "updated_at", "ingested_at")
 
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tracklore.functions.geo import EARTH_RADIUS_M, Position, haversine_m, is_valid, line_arcs
 from tracklore.functions.vectors import Vector, along_arc, distance_to_piece
+from tracklore.operators.joins import hint_for_size
 
 # A circle uses the smallest of these cells that is at least as wide as itself.
 CIRCLE_CELLS_M = (256.0, 4_096.0, 65_536.0)
@@ -80,14 +81,16 @@ def join_near_lines(
     low, high = (Vector(*map(pick, start, end)) for pick in (F.least, F.greatest))
     line_keys = {key: f"_line_{key}" for key in keys}
     covers = _cover(_straight_pieces(lines), low, high, F.lit(reach_m), F.lit(LINE_CELL_M))
+    # Lines that belong to a key are about as many as the points, so counting them would not pay.
+    covers = covers.withColumnsRenamed(line_keys).hint("merge" if keys else hint_for_size(covers))
     distance = distance_to_piece(spot, start, end)
     in_reach = [
-        *(F.col(key) == F.col(line_key) for key, line_key in line_keys.items()),
         cube_of(spot, LINE_CELL_M) == F.col("_cube"),
+        *(F.col(key) == F.col(line_key) for key, line_key in line_keys.items()),
         distance <= reach_m,
     ]
     probes = points.withColumns(Vector.at(at).columns("_spot"))
-    near = probes.join(covers.withColumnsRenamed(line_keys), in_reach, how).withColumn("distance_m", distance)
+    near = probes.join(covers, in_reach, how).withColumn("distance_m", distance)
     return near.select(*points.columns, *lines.drop("geometry", *keys).columns, "distance_m")
 
 

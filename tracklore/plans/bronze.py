@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tracklore.plans.labels import assign_transport_modes
 from tracklore.schemas import Table
 from tracklore.sources import raw_logs
-from tracklore.sources.scratch import materialize
+from tracklore.sources.scratch import materialize, scratch_scope
 from tracklore.sources.store import Change, TableStore
 from tracklore.sources.tree import list_tree, read_lines
 
@@ -68,31 +68,22 @@ class ParsedLogs:
         return self.rejected_track_lines.unionByName(self.rejected_diary_lines)
 
 
-@dataclass(frozen=True)
-class BronzeReport:
-    """What one run did: the ``user_summary`` of the users it wrote rows for, and the users it skipped."""
-
-    written: DataFrame
-    skipped: DataFrame
-
-
 def list_raw_files(store: TableStore, raw_root: str) -> DataFrame:
     """The files of all users, listed once so that the whole run sees the same ones."""
     return materialize(raw_logs.with_user(list_tree(store.spark, raw_root)))
 
 
-def parse_logs(files: DataFrame, raw_root: str) -> ParsedLogs:
+def parse_logs(files: DataFrame, raw_root: str, strict: bool = False) -> ParsedLogs:
     """Read the tracks and diaries among the listed files, and label the points."""
-    tracks = read_lines(files.where(raw_logs.is_track_file()), raw_root)
-    diaries = read_lines(files.where(raw_logs.is_diary_file()), raw_root)
-    tracks = materialize(raw_logs.parse_track_lines(tracks))
-    diaries = materialize(raw_logs.parse_diary_lines(diaries))
+    tracks = materialize(raw_logs.parse_track_lines(read_lines(files.where(raw_logs.is_track_file()), raw_root)))
+    diaries = materialize(raw_logs.parse_diary_lines(read_lines(files.where(raw_logs.is_diary_file()), raw_root)))
     points = raw_logs.good_lines(tracks).withColumnRenamed("file_path", "source_file")
     labelled = assign_transport_modes(points, raw_logs.good_lines(diaries)).select(*BRONZE.columns)
     # Rebalancing gives a small user one file and spreads a large user over many tasks.
-    return ParsedLogs(
-        labelled.hint("rebalance", "user_id"), raw_logs.rejected_lines(tracks), raw_logs.rejected_lines(diaries)
-    )
+    logs = ParsedLogs(labelled.hint("rebalance", "user_id"), *map(raw_logs.rejected_lines, (tracks, diaries)))
+    if strict:
+        fail_on_rejects(logs.rejected_lines)
+    return logs
 
 
 def fail_on_rejects(rejects: DataFrame) -> None:
@@ -107,36 +98,34 @@ def count_run(change: Change) -> int:
     return change.marks[FINISHED_RUNS]
 
 
-def run_bronze(
-    store: TableStore, raw_root: str, strict: bool = False, wave_bytes: int = WAVE_BYTES
-) -> BronzeReport:
+def run_bronze(store: TableStore, raw_root: str, strict: bool = False, wave_bytes: int = WAVE_BYTES) -> DataFrame:
     """Ingest every user that is not finished yet, without opening the files of those who are.
 
     A user is finished once a run has published their folder, even if it held no rows. Files that arrive for
     them later are the business of ``refresh_layers``. Malformed lines are quarantined, or fail a strict run.
+    Returns one row per user folder: whether it was ``skipped``, and the ``rows_written``.
     """
-    files = list_raw_files(store, raw_root)
-    finished = store.read_or_empty(INGESTED_FILES).select("user_id").distinct()
     run_no = (store.mark(FINISHED_RUNS) or 0) + 1
-    pending = files.join(finished, "user_id", "left_anti").withColumn("run_no", F.lit(run_no))
+    finished = store.read_or_empty(INGESTED_FILES).selectExpr("user_id", "true AS skipped").distinct()
+    files = list_raw_files(store, raw_root).join(finished, "user_id", "left").fillna({"skipped": False})
+    pending = files.where("NOT skipped").withColumn("run_no", F.lit(run_no))
     file_count, size = pending.agg(F.count("*"), F.sum("size_bytes")).first()
-
     waves = max(1, math.ceil((size or 0) / wave_bytes)) if file_count or not store.has(BRONZE) else 0
+    log.info("bronze: %d files of unfinished users, in %d waves", file_count, waves)
+
+    outcomes = files.selectExpr("user_id", "skipped", "0 AS rows_written")
     for wave in range(waves):
         due = pending.where(F.pmod(F.xxhash64("user_id"), waves) == wave)
-        logs = parse_logs(due, raw_root)
-        if strict:
-            fail_on_rejects(logs.rejected_lines)
-        with store.change() as change:
-            change.append(BRONZE, logs.points)
+        with scratch_scope(), store.change() as change:
+            logs = parse_logs(due, raw_root, strict)
+            written = change.append(BRONZE, logs.points)
             change.append(REJECTED_LINES, logs.rejected_lines)
             change.append(INGESTED_FILES, due)
             if wave == waves - 1:
                 count_run(change)
-    log.info("bronze: ingested %d new files", file_count)
-
-    skipped = files.select("user_id").distinct().join(finished, "user_id", "left_semi")
-    return BronzeReport(user_summary(store).where(F.col("run_no") == run_no), skipped)
+        outcomes = outcomes.union(written.selectExpr("user_id", "false", "1"))
+    totals = F.bool_or("skipped").alias("skipped"), F.sum("rows_written").alias("rows_written")
+    return outcomes.groupBy("user_id").agg(*totals)
 
 
 def user_summary(store: TableStore) -> DataFrame:

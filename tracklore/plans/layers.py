@@ -8,9 +8,9 @@ from pyspark.sql import functions as F
 from tracklore.plans import bronze
 from tracklore.plans.gold import GOLD, run_gold, training_points
 from tracklore.plans.labels import parse_timestamps
-from tracklore.plans.silver import SILVER_TRACES, SILVER_TRIPS, clean_traces, run_silver, summarize_trips
+from tracklore.plans.silver import SILVER_TRACES, SILVER_TRIPS, LayerSize, clean_traces, run_silver, summarize_trips
 from tracklore.sources import raw_logs
-from tracklore.sources.scratch import materialize
+from tracklore.sources.scratch import materialize, scratch_scope
 from tracklore.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -18,7 +18,9 @@ log = logging.getLogger(__name__)
 LAYERS = ("bronze", "silver", "gold")
 
 
-def run_layer(layer: str, store: TableStore, raw_root: str | None = None, strict: bool = False):
+def run_layer(
+    layer: str, store: TableStore, raw_root: str | None = None, strict: bool = False
+) -> DataFrame | LayerSize:
     """Build one layer from the one before it and return its report. Any layer can safely be run again."""
     if layer not in LAYERS:
         raise ValueError(f"unknown layer {layer!r}; choose one of {', '.join(LAYERS)}")
@@ -70,16 +72,14 @@ def _catch_up_with_bronze(store: TableStore, strict: bool) -> None:
 
 
 def _rebuild_users(store: TableStore, users: DataFrame, files: DataFrame, raw_root: str, strict: bool) -> None:
-    logs = bronze.parse_logs(files, raw_root)
-    if strict:
-        bronze.fail_on_rejects(logs.rejected_lines)
-    with store.change() as change:
+    with scratch_scope(), store.change() as change:
+        logs = bronze.parse_logs(files, raw_root, strict)
         points = change.upsert(bronze.BRONZE, logs.points)
         traces = change.upsert(SILVER_TRACES, clean_traces(parse_timestamps(points)))
         trips = change.upsert(SILVER_TRIPS, summarize_trips(traces))
         change.upsert(GOLD, training_points(traces, trips))
 
-        earlier = raw_logs.with_user(change.read(bronze.REJECTED_LINES))
+        earlier = raw_logs.with_user(change.read_or_empty(bronze.REJECTED_LINES))
         of_others = earlier.join(users, "user_id", "left_anti").drop("user_id")
         change.replace(bronze.REJECTED_LINES, of_others.unionByName(logs.rejected_lines))
         change.upsert(bronze.INGESTED_FILES, files.withColumn("run_no", F.lit(bronze.count_run(change))))

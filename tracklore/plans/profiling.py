@@ -96,18 +96,21 @@ def approximate_speed_quantiles(points: DataFrame, accuracy: int = 10_000) -> Da
 def travel_totals(trips: DataFrame) -> DataFrame:
     """Trips, users, kilometres and hours by starting month and mode, with subtotals and a grand total."""
     level = F.grouping_id()
+    # Spark's rollup of no rows has no grand total, so one blank row goes along and counts for nothing.
+    blank_row = trips.sparkSession.range(1, numPartitions=1).drop("id")
     totals = (
         trips.withColumn("trip_month", year_month(F.col("started_at")))
+        .unionByName(blank_row, allowMissingColumns=True)
         .rollup("trip_month", "transport_mode")
         .agg(
             F.when(level == 0, "month_mode").when(level == 1, "month").otherwise("total").alias("grain"),
-            F.count("*").alias("trip_count"),
+            F.count("source_file").alias("trip_count"),
             F.count_distinct("user_id").alias("user_count"),
-            (F.sum("distance_m") / 1_000).alias("distance_km"),
-            (F.sum("duration_s") / SECONDS_PER_HOUR).alias("duration_h"),
+            (F.zeroifnull(F.sum("distance_m")) / 1_000).alias("distance_km"),
+            (F.zeroifnull(F.sum("duration_s")) / SECONDS_PER_HOUR).alias("duration_h"),
         )
     )
-    return totals.select("grain", *(name for name in totals.columns if name != "grain"))
+    return totals.where("trip_count > 0 OR grain = 'total'").select("grain", *totals.drop("grain").columns)
 
 
 def cell_coverage(traces: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracklore.operators.changes import BATCH_TIME
 from tracklore.plans import bronze, gold, labels, layers, profiling, silver, warehouse
 from tracklore.plans.archived import ArchivedLogs
 from tracklore.schemas import RAW_FILES
@@ -111,6 +112,12 @@ def gold_preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return gold.preview(gold_trajectories(spark, data_dir).select(shown))
 
 
+def warehouse_raw_load(spark: SparkSession, data_dir: str, load_time: datetime = BATCH_TIME) -> DataFrame:
+    """The bronze lines that the warehouse's rules accept: complete, and one per track and time."""
+    with scratch_store(spark).change() as change:
+        return warehouse.load_raw_points(change, ArchivedLogs(spark, data_dir, with_modes=True).bronze, load_time)
+
+
 def warehouse_trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver trips as loaded into the warehouse."""
     with scratch_store(spark).change() as change:

@@ -1,24 +1,30 @@
 """Loading the layers into warehouse tables with surrogate keys, UTC instants and fixed-precision numbers.
 
 A value that does not fit its column becomes null and is named in the row's ``overflowed`` list. No row is
-dropped, and a table is published only after its required columns and keys have been checked.
+dropped for that, and a table is published only after its required columns and keys have been checked.
 """
 
 import logging
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklore.functions.geo import Position, make_point
 from tracklore.functions.times import as_utc_instant
+from tracklore.operators.changes import fill_defaults
 from tracklore.operators.numbering import number_rows
+from tracklore.operators.picks import keep_first
+from tracklore.plans.bronze import BRONZE
 from tracklore.quality.checks import require_complete, require_unique
 from tracklore.schemas import POINT, Table
 from tracklore.sources.store import Change
 
 log = logging.getLogger(__name__)
 
+WAREHOUSE_RAW_POINTS = Table("warehouse_raw_points", {**BRONZE.columns, "ingested_at": "timestamp"})
+REFUSED_RAW_POINTS = Table("refused_raw_points", BRONZE.columns)
 WAREHOUSE_TRIPS = Table(
     "warehouse_trips",
     {
@@ -59,6 +65,18 @@ WAREHOUSE_TRAINING_POINTS = Table(
 )
 
 
+def load_raw_points(change: Change, points: DataFrame, load_time: datetime) -> DataFrame:
+    """Replace the warehouse's copy of bronze, which takes only complete lines and one per track and time.
+
+    The earliest complete line is loaded, and all other lines go to ``refused_raw_points``.
+    """
+    complete = points.select(*BRONZE.columns).dropna(subset=["latitude", "longitude", "date_str", "time_str"])
+    unique = keep_first(complete, ["source_file", "date_str", "time_str"], ["line_no"])
+    written = change.replace(WAREHOUSE_RAW_POINTS, fill_defaults(unique, WAREHOUSE_RAW_POINTS, load_time))
+    change.replace(REFUSED_RAW_POINTS, points.join(written, ["source_file", "line_no"], "left_anti"))
+    return written
+
+
 def load_trips(change: Change, trips: DataFrame) -> DataFrame:
     """Replace the warehouse trips. A track that is already there keeps its id."""
     instants = {name: as_utc_instant(F.col(name)) for name in ("started_at", "ended_at")}
@@ -73,7 +91,7 @@ def load_trips(change: Change, trips: DataFrame) -> DataFrame:
 
 def load_points(change: Change, points: DataFrame, table: Table = WAREHOUSE_POINTS) -> DataFrame:
     """Replace a warehouse table of silver or gold points. A point whose trip is not loaded fails the load."""
-    trip_ids = change.read(WAREHOUSE_TRIPS).selectExpr("source_file", "id AS trip_id")
+    trip_ids = change.read_or_empty(WAREHOUSE_TRIPS).selectExpr("source_file", "id AS trip_id")
     rows = points.join(trip_ids, "source_file", "left").withColumns(
         {"recorded_at": as_utc_instant(F.col("recorded_at")), "location": make_point(Position.named())}
     )
@@ -101,7 +119,7 @@ def overflow_counts(rows: DataFrame) -> dict[str, int]:
 
 def _with_trip_ids(change: Change, trips: DataFrame) -> DataFrame:
     """New tracks continue the sequence. A hash of the path would collide among billions of tracks."""
-    stored = change.read(WAREHOUSE_TRIPS).select("source_file", "id")
+    stored = change.read_or_empty(WAREHOUSE_TRIPS).select("source_file", "id")
     last_id = stored.agg(F.max("id")).first()[0] or 0
     new = number_rows(trips.join(stored, "source_file", "left_anti"), ["source_file"], "id", start=last_id + 1)
     return trips.join(stored, "source_file").unionByName(new)

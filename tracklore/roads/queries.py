@@ -4,7 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tracklore.navigation.queries import BATCH_TIME
+from tracklore.operators.changes import BATCH_TIME
 from tracklore.roads import driving, matching, network, routing
 from tracklore.schemas import GPS_TRACES, ROUTE_STEPS, SEGMENT_PREFERENCES, TRIPS, USER_SEGMENT
 from tracklore.sources.scratch import materialize

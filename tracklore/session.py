@@ -7,6 +7,9 @@ from pyspark.sql import SparkSession
 MAX_GROUP_ROWS = "spark.tracklore.maxGroupRows"
 DEFAULT_MAX_GROUP_ROWS = 250_000
 
+MAX_BROADCAST_ROWS = "spark.tracklore.maxBroadcastRows"
+DEFAULT_MAX_BROADCAST_ROWS = 1_000_000
+
 SESSION_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -32,3 +35,8 @@ def max_group_rows(spark: SparkSession) -> int:
 def block_rows(spark: SparkSession) -> int:
     """The block size for jobs that cut every track. It is smaller, as several blocks may share one task."""
     return max(1, max_group_rows(spark) // 8)
+
+
+def max_broadcast_rows(spark: SparkSession) -> int:
+    """The most narrow rows that the library asks Spark to broadcast, about 100 MB by default."""
+    return int(spark.conf.get(MAX_BROADCAST_ROWS, str(DEFAULT_MAX_BROADCAST_ROWS)))

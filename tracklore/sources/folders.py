@@ -38,9 +38,16 @@ class Folder:
         if self.exists(name) or not self._files.rename(draft, self._path(name)):
             raise FileExistsError(f"{self.uri}/{name} was written by another run")
 
-    def make_temporary(self, prefix: str) -> str:
-        """Create a new, uniquely named subfolder that is removed when this application ends."""
-        path = self._path(f"{prefix}-{uuid.uuid4().hex}")
-        self._files.mkdirs(path)
-        self._files.deleteOnExit(path)
-        return path.toString()
+
+class TemporaryFolder(Folder):
+    """A new, uniquely named folder below ``parent``, removed at the latest when this application ends."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._own_path = self._to_path(self.uri)
+        self._files.mkdirs(self._own_path)
+        self._files.deleteOnExit(self._own_path)
+
+    def remove(self) -> None:
+        self._files.delete(self._own_path, True)
+        self._files.cancelDeleteOnExit(self._own_path)

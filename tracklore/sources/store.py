@@ -36,37 +36,27 @@ class TableStore:
     """
 
     def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None):
-        self.spark = spark
         self._folder = Folder(spark, root)
-        self.root = self._folder.uri
-        self._seed_dir = seed_dir
+        self.spark, self.root, self.seed_dir = spark, self._folder.uri, seed_dir
 
-    def version(self, table: Table | None = None) -> int:
-        """Number of the latest change to the store, or to one table; 0 before the first."""
-        if table is None:
-            return _last_present(lambda number: self._folder.exists(_manifest_name(number)))
-        parts = self._parts(table)
-        return int(parts[-1].split("-")[0]) if parts else 0
-
-    def mark(self, name: str) -> int | None:
-        """A progress counter that a job stored together with its tables."""
-        return self._manifest()["marks"].get(name)
-
-    def folders(self, table: Table) -> list[str]:
-        """The folders that make up a table now. Its other folders are history and may be expired."""
-        return [self._part_path(table.name, part) for part in self._parts(table)]
-
-    def has(self, table: Table) -> bool:
-        return bool(self._parts(table)) or self._is_seeded(table)
+    @contextmanager
+    def change(self) -> Iterator["Change"]:
+        """Collect writes to any number of tables, and publish them at once unless the block fails."""
+        change = self._current()
+        before = change.manifest()
+        yield change
+        if change.manifest() != before:
+            self._folder.publish_text(_manifest_name(change.version), change.manifest())
 
     def read(self, table: Table) -> DataFrame:
         """The table's current rows. The result stays readable and unchanged when the table changes."""
-        if not self.has(table):
-            raise MissingTableError(f"table {table.name} has not been written under {self.root}")
-        return self.read_or_empty(table)
+        return self._current().read(table)
 
     def read_or_empty(self, table: Table) -> DataFrame:
-        return self._read_parts(table, self._parts(table))
+        return self._current().read_or_empty(table)
+
+    def has(self, table: Table) -> bool:
+        return self._current().has(table)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish a result as the whole table of that name, and return it as stored."""
@@ -75,66 +65,52 @@ class TableStore:
 
     def load(self, name: str) -> DataFrame:
         """Read a saved result, whose schema is that of its files."""
-        parts = self._manifest()["parts"].get(name)
-        if not parts:
+        if not (folders := self.folders(name)):
             raise MissingTableError(f"table {name} has not been written under {self.root}")
-        return self.spark.read.parquet(self._part_path(name, parts[-1]))
-
-    @contextmanager
-    def change(self) -> Iterator["Change"]:
-        """Collect writes to any number of tables, and publish them at once unless the block fails."""
-        manifest = self._manifest()
-        change = Change(self, manifest)
-        yield change
-        if change.parts != manifest["parts"] or change.marks != manifest["marks"]:
-            content = {"version": change.version, "parts": change.parts, "marks": change.marks}
-            self._folder.publish_text(_manifest_name(change.version), json.dumps(content, indent=1))
+        return self.spark.read.parquet(*folders)
 
-    def _manifest(self) -> dict:
-        version = self.version()
-        if version == 0:
-            return {"version": 0, "parts": {}, "marks": {}}
-        return json.loads(self._folder.read_text(_manifest_name(version)))
-
-    def _parts(self, table: Table) -> list[str]:
-        return self._manifest()["parts"].get(table.name, [])
+    def folders(self, name: str) -> list[str]:
+        """The folders that make up a table now. Its other folders are history and may be expired."""
+        return [_part_path(self.root, name, part) for part in self._current().parts.get(name, [])]
 
-    def _part_path(self, name: str, part: str) -> str:
-        return f"{self.root}/{name}/part={part}"
+    def version(self, table: Table | None = None) -> int:
+        """Number of the latest change to the store, or to one table; 0 before the first."""
+        if table is None:
+            return _last_present(lambda number: self._folder.exists(_manifest_name(number)))
+        parts = self._current().parts.get(table.name)
+        return int(parts[-1].split("-")[0]) if parts else 0
 
-    def _is_seeded(self, table: Table) -> bool:
-        return self._seed_dir is not None and Folder(self.spark, table_path(self._seed_dir, table)).exists()
+    def mark(self, name: str) -> int | None:
+        """A progress counter that a job stored together with its tables."""
+        return self._current().marks.get(name)
 
-    def _read_parts(self, table: Table, parts: list[str]) -> DataFrame:
-        if not parts:
-            seeded = self._is_seeded(table)
-            return read_table(self.spark, self._seed_dir, table) if seeded else empty_table(self.spark, table)
-        rows = (
-            self.spark.read.schema(f"{table.ddl}, part string")
-            .option("basePath", f"{self.root}/{table.name}")
-            .parquet(*(self._part_path(table.name, part) for part in parts))
-        )
-        upserts = [part for part in parts[1:] if part.endswith(_UPSERT_SUFFIX)]
-        if upserts:
-            key = list(table.key)
-            replaced = rows.where(F.col("part").isin(upserts)).groupBy(key).agg(F.max("part").alias("since"))
-            rows = rows.join(replaced, key, "left").where("since IS NULL OR part >= since")
-        return rows.select(*table.columns)
+    def _current(self) -> "Change":
+        version = self.version()
+        manifest = json.loads(self._folder.read_text(_manifest_name(version))) if version else {}
+        return Change(self, version + 1, manifest.get("parts", {}), manifest.get("marks", {}))
 
 
 class Change:
-    """Writes that become visible together. Each method returns the rows it wrote, read back from storage."""
+    """The next version of a store. Reads see the writes so far, and each write returns its rows as stored."""
+
+    def __init__(self, store: TableStore, version: int, parts: dict[str, list[str]], marks: dict[str, int]):
+        self._store, self.version, self.parts, self.marks = store, version, parts, marks
 
-    def __init__(self, store: TableStore, manifest: dict):
-        self._store = store
-        self.spark = store.spark
-        self.version: int = manifest["version"] + 1
-        self.parts: dict[str, list[str]] = dict(manifest["parts"])
-        self.marks: dict[str, int] = dict(manifest["marks"])
+    def has(self, table: Table) -> bool:
+        return table.name in self.parts or self._is_exported(table)
 
     def read(self, table: Table) -> DataFrame:
-        """The table with this change's writes so far; empty if it has never been written."""
-        return self._store._read_parts(table, self.parts.get(table.name, []))
+        """A table that the job cannot do without."""
+        if not self.has(table):
+            raise MissingTableError(f"table {table.name} has not been written under {self._store.root}")
+        return self.read_or_empty(table)
+
+    def read_or_empty(self, table: Table) -> DataFrame:
+        """A table that the job's first run creates."""
+        spark = self._store.spark
+        if table.name in self.parts:
+            return self._read_parts(table, self.parts[table.name])
+        return read_table(spark, self._store.seed_dir, table) if self._is_exported(table) else empty_table(spark, table)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
@@ -156,18 +132,35 @@ class Change:
             self.replace(table, self.read(table).hint("rebalance", *table.split_by))
         return self._write(table, rows, after=self._own_parts(table), suffix=_UPSERT_SUFFIX)
 
+    def manifest(self) -> str:
+        return json.dumps({"parts": self.parts, "marks": self.marks}, indent=1)
+
+    def _is_exported(self, table: Table) -> bool:
+        seed_dir = self._store.seed_dir
+        return seed_dir is not None and Folder(self._store.spark, table_path(seed_dir, table)).exists()
+
     def _own_parts(self, table: Table) -> list[str]:
         """The table's folders. An exported table is copied in first, so a changed table stands alone."""
-        if table.name not in self.parts and self._store._is_seeded(table):
+        if table.name not in self.parts and self._is_exported(table):
             self.replace(table, self.read(table))
         return self.parts.get(table.name, [])
 
     def _write(self, table: Table, rows: DataFrame, after: list[str], suffix: str = "") -> DataFrame:
         part = f"{self.version:010d}-{len(after):06d}-{uuid.uuid4().hex[:12]}{suffix}"
         declared = rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in table.columns.items()))
-        declared.write.partitionBy(*table.split_by).parquet(self._store._part_path(table.name, part))
+        declared.write.partitionBy(*table.split_by).parquet(_part_path(self._store.root, table.name, part))
         self.parts[table.name] = [*after, part]
-        return self._store._read_parts(table, [part])
+        return self._read_parts(table, [part])
+
+    def _read_parts(self, table: Table, parts: list[str]) -> DataFrame:
+        root = self._store.root
+        reader = self._store.spark.read.schema(f"{table.ddl}, part string").option("basePath", f"{root}/{table.name}")
+        rows = reader.parquet(*(_part_path(root, table.name, part) for part in parts))
+        if upserts := [part for part in parts[1:] if part.endswith(_UPSERT_SUFFIX)]:
+            key = list(table.key)
+            replaced = rows.where(F.col("part").isin(upserts)).groupBy(key).agg(F.max("part").alias("since"))
+            rows = rows.join(replaced, key, "left").where("since IS NULL OR part >= since")
+        return rows.select(*table.columns)
 
 
 def scratch_store(spark: SparkSession, seed_dir: str | None = None) -> TableStore:
@@ -175,6 +168,10 @@ def scratch_store(spark: SparkSession, seed_dir: str | None = None) -> TableStor
     return TableStore(spark, scratch_dir(spark, "store"), seed_dir)
 
 
+def _part_path(root: str, name: str, part: str) -> str:
+    return f"{root}/{name}/part={part}"
+
+
 def _manifest_name(version: int) -> str:
     return f"_manifests/{version:010d}.json"
 

@@ -60,7 +60,7 @@ def land(stream: DataFrame, store: TableStore) -> DataStreamWriter:
     """Store each breadcrumb once however often it is delivered, in the quarantine if its location is bad."""
 
     def land_batch(change: Change, batch: DataFrame) -> None:
-        new = unseen(batch, change.read(LANDED).unionByName(change.read(QUARANTINED)))
+        new = unseen(batch, change.read_or_empty(LANDED).unionByName(change.read_or_empty(QUARANTINED)))
         change.append(LANDED, new.where(has_valid_location()))
         change.append(QUARANTINED, new.where(is_invalid(Position.of("location"))))
 
@@ -121,10 +121,12 @@ def track_area_speeds(
     sums = {"point_count": F.count("*"), "speed_sum": F.sum("speed_mps"), "stopped_points": F.count_if(is_stopped())}
 
     def add_batch(change: Change, batch: DataFrame) -> None:
-        new = change.append(SPEED_READINGS, unseen(batch, change.read(SPEED_READINGS)))
+        new = change.append(SPEED_READINGS, unseen(batch, change.read_or_empty(SPEED_READINGS)))
         windows = new.withColumn("window_start", F.window("recorded_at", length, slide)["start"])
         added = windows.groupBy(key).agg(*(total.alias(name) for name, total in sums.items()))
-        stored = change.read(AREA_SPEEDS).select(*key, F.struct(*sums).alias("stored"))
+        oldest = F.timestamp_micros(F.lit(windows.agg(F.unix_micros(F.min("window_start"))).first()[0]))
+        recent = change.read_or_empty(AREA_SPEEDS).where(F.col("window_start") >= oldest)
+        stored = recent.select(*key, F.struct(*sums).alias("stored"))
         grown = {name: F.col(name) + F.zeroifnull(F.col(f"stored.{name}")) for name in sums}
         merged = added.join(stored, key, "left").withColumns(grown)
         mean = F.col("speed_sum").cast("double") / F.col("point_count")

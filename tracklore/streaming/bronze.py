@@ -9,34 +9,51 @@ from tracklore.sources import raw_logs
 from tracklore.sources.folders import Folder
 from tracklore.sources.scratch import materialize
 from tracklore.sources.store import Change, TableStore
-from tracklore.sources.tree import describe_files
+from tracklore.sources.tree import describe_files, list_tree
 from tracklore.streaming.sink import into_store
 
+_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
+
 
 def ingest_tracks(store: TableStore, raw_root: str, files_per_batch: int | None = None) -> DataStreamWriter:
     """Append each track file that lands below ``raw_root`` to bronze, labelled from its user's current diary.
 
-    Files must appear whole. Like any Spark file stream, this one takes names that start with a dot or an
-    underscore for unfinished uploads. Files that a batch run has ingested into the store are skipped.
+    Files must appear whole. Those that the store already holds, from a batch run for instance, are skipped.
     """
     root = Folder(store.spark, raw_root).uri
     options = {"recursiveFileLookup": True, "pathGlobFilter": "*.plt", "maxFileAge": "36500d"}
     if files_per_batch:
         options["maxFilesPerTrigger"] = files_per_batch
-    source = store.spark.readStream.format("binaryFile").options(**options)
-    landed = source.schema("path string, modificationTime timestamp, length long, content binary").load(root)
-    names = landed.select(F.substr("path", F.lit(len(root) + 2)).alias("file_path"))
+    landed = store.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**options).load(root)
+    paths = landed.select(F.substr("path", F.lit(len(root) + 2)).alias("file_path"))
 
     def append_batch(change: Change, batch: DataFrame) -> None:
-        new = batch.join(change.read(bronze.INGESTED_FILES), "file_path", "left_anti")
-        diaries = raw_logs.with_user(new).select(raw_logs.diary_path()).distinct()
-        files = materialize(raw_logs.with_user(describe_files(new.union(diaries), root)))
-        logs = bronze.parse_logs(files, root)
-        known = change.read(bronze.REJECTED_LINES)
-        diary_lines = logs.rejected_diary_lines.join(known, ["file_path", "line_no"], "left_anti")
-        change.append(bronze.BRONZE, logs.points)
-        change.append(bronze.REJECTED_LINES, logs.rejected_track_lines.unionByName(diary_lines))
-        tracks = files.where(raw_logs.is_track_file())
-        change.append(bronze.INGESTED_FILES, tracks.withColumn("run_no", F.lit(bronze.count_run(change))))
-
-    return into_store(names.where(raw_logs.is_track_file()), store, "bronze", append_batch)
+        _append_tracks(change, _new_tracks(change, batch), root)
+
+    return into_store(paths, store, "bronze", append_batch)
+
+
+def ingest_overlooked_tracks(store: TableStore, raw_root: str) -> None:
+    """Append the tracks that a file stream never reports: those with a dot or underscore leading any name."""
+    with store.change() as change:
+        overlooked = materialize(_new_tracks(change, list_tree(store.spark, raw_root)))
+        if not overlooked.isEmpty():
+            _append_tracks(change, overlooked, raw_root)
+
+
+def _new_tracks(change: Change, files: DataFrame) -> DataFrame:
+    tracks = files.where(raw_logs.is_track_file()).select("file_path")
+    return tracks.join(change.read_or_empty(bronze.INGESTED_FILES), "file_path", "left_anti")
+
+
+def _append_tracks(change: Change, paths: DataFrame, raw_root: str) -> None:
+    diaries = raw_logs.with_user(paths).select(raw_logs.diary_path()).distinct()
+    files = materialize(raw_logs.with_user(describe_files(paths.union(diaries), raw_root)))
+    logs = bronze.parse_logs(files, raw_root)
+    # A diary is read again for each batch of its user's tracks, but its faults are quarantined only once.
+    quarantined = change.read_or_empty(bronze.REJECTED_LINES)
+    diary_lines = logs.rejected_diary_lines.join(quarantined, ["file_path", "line_no"], "left_anti")
+    change.append(bronze.BRONZE, logs.points)
+    change.append(bronze.REJECTED_LINES, logs.rejected_track_lines.unionByName(diary_lines))
+    tracks = files.where(raw_logs.is_track_file())
+    change.append(bronze.INGESTED_FILES, tracks.withColumn("run_no", F.lit(bronze.count_run(change))))

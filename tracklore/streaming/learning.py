@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tracklore.navigation.feedback import tally_votes, with_step
+from tracklore.navigation.feedback import apply_feedback, with_step
 from tracklore.navigation.post_trip import UPDATES, apply_trips
 from tracklore.navigation.trips import completed
 from tracklore.schemas import ROUTE_STEPS, Table
@@ -54,13 +54,15 @@ def learn_from_trips(
     return into_store(trips, store, "post_trip", apply_batch)
 
 
-def tally_feedback(feedback: DataFrame, store: TableStore, batch_time: datetime | None = None) -> DataStreamWriter:
-    """Apply every batch of feedback to the segment preferences, taking back votes that users change."""
+def learn_from_feedback(
+    feedback: DataFrame, store: TableStore, refine_profiles: bool = True, batch_time: datetime | None = None
+) -> DataStreamWriter:
+    """Run the feedback job on every batch, which takes back the votes that users change."""
 
     def apply_batch(change: Change, batch: DataFrame) -> None:
-        tally_votes(change, batch, batch_time or datetime.now(UTC))
+        apply_feedback(change, batch, batch_time or datetime.now(UTC), refine_profiles)
 
-    return into_store(feedback, store, "feedback_tallies", apply_batch)
+    return into_store(feedback, store, "feedback", apply_batch)
 
 
 def match_reviews(

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from tracklore.functions.geo import Position
 from tracklore.functions.times import SECONDS_PER_HOUR, elapsed_seconds, time_slot
 from tracklore.navigation.breadcrumbs import has_valid_location, measure_step
+from tracklore.operators.joins import within_range_of
 from tracklore.operators.picks import keep_first
 from tracklore.schemas import POINT, Table
 from tracklore.sources.store import Change, TableStore
@@ -47,8 +48,9 @@ def track_progress(stream: DataFrame, store: TableStore) -> DataStreamWriter:
 
 
 def _apply_batch(change: Change, batch: DataFrame) -> None:
-    touched = change.append(PROGRESS_POINTS, batch).select(_HOUR).distinct()
-    history = change.read(PROGRESS_POINTS).join(touched, _HOUR, "left_semi")
+    touched = change.append(PROGRESS_POINTS, batch).select(_HOUR)
+    recent = within_range_of(change.read(PROGRESS_POINTS), touched, "hour")
+    history = recent.join(touched.distinct(), _HOUR, "left_semi")
     points = keep_first(history, ["trip_id", "recorded_at"], ["id"])
     ends = {"at": F.col("recorded_at"), "lon": F.col("location.lon"), "lat": F.col("location.lat")}
     lone_stretches = points.withColumns(

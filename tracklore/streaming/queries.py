@@ -11,7 +11,7 @@ from tracklore.sources.store import scratch_store
 from tracklore.sources.tables import read_table
 from tracklore.sources.tree import restore_archive
 from tracklore.streaming import breadcrumbs, learning, progress, sessions
-from tracklore.streaming.bronze import ingest_tracks
+from tracklore.streaming.bronze import ingest_overlooked_tracks, ingest_tracks
 from tracklore.streaming.replay import replay_table, split_deliveries
 from tracklore.streaming.sink import run_available
 
@@ -23,6 +23,7 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in split_deliveries(archive.where(~is_diary_file()), "modified_at"):
         restore_archive(delivery, root)
         run_available(ingest_tracks(store, root))
+    ingest_overlooked_tracks(store, root)
     return store.read_or_empty(BRONZE)
 
 
@@ -72,7 +73,8 @@ def stream_route_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_feedback_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The segment preferences after the feedback was applied batch by batch."""
     store = scratch_store(spark, seed_dir=data_dir)
-    run_available(learning.tally_feedback(replay_table(spark, data_dir, STEP_FEEDBACK, "created_at"), store))
+    feedback = replay_table(spark, data_dir, STEP_FEEDBACK, "created_at")
+    run_available(learning.learn_from_feedback(feedback, store, refine_profiles=False))
     return tally_report(store.read(SEGMENT_PREFERENCES))
 
 

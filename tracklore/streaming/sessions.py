@@ -25,7 +25,7 @@ def track_sessions(stream: DataFrame, store: TableStore, max_gap_s: int = 2 * SE
     """Keep ``driving_sessions`` current. A user's sessions are replaced together, as a late point may join two."""
 
     def apply_batch(change: Change, batch: DataFrame) -> None:
-        new = change.append(SESSION_POINTS, unseen(batch, change.read(SESSION_POINTS)))
+        new = change.append(SESSION_POINTS, unseen(batch, change.read_or_empty(SESSION_POINTS)))
         spans = (
             with_trip(new, change.read(TRIPS), "user_id")
             .groupBy("user_id", "trip_id", time_slot(F.col("recorded_at"), max_gap_s).alias("slot"))

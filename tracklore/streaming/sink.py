@@ -7,10 +7,11 @@ their state. Whatever is remembered per row therefore lives in stored tables rat
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tracklore.operators.joins import within_range_of
 from tracklore.schemas import Table
+from tracklore.sources.scratch import scratch_scope
 from tracklore.sources.store import Change, TableStore
 
 
@@ -34,13 +35,16 @@ def into_store(
     last_batch = f"last_batch_of_{name}"
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
-        with store.change() as change:
-            if batch_id > change.marks.get(last_batch, -1):
-                apply(change, batch)
-                change.marks[last_batch] = batch_id
-            else:
+        with scratch_scope(), store.change() as change:
+            published = change.marks.get(last_batch, -1)
+            if batch_id < published:
+                raise RuntimeError(f"the checkpoint of stream {name} is older than the tables in {store.root}")
+            if batch_id == published:
                 # Stateful operators upstream must still see the batch in order to commit their state.
                 batch.write.format("noop").mode("append").save()
+            else:
+                apply(change, batch)
+                change.marks[last_batch] = batch_id
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once)
     return writer.option("checkpointLocation", f"{store.root}/_streams/{name}")
@@ -52,10 +56,5 @@ def run_available(writer: DataStreamWriter) -> None:
 
 
 def unseen(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """Each row of the batch whose ``id`` is not in ``seen``, once.
-
-    Where ids rise with arrival, their range lets the scan of ``seen`` skip nearly all of its files.
-    """
-    low, high = batch.agg(F.min("id"), F.max("id")).first()
-    recent = seen.where(F.col("id").between(F.lit(low), F.lit(high)))
-    return batch.dropDuplicates(["id"]).join(recent, "id", "left_anti")
+    """Each row of the batch whose ``id`` is not in ``seen``, once. It is fastest where ids rise with arrival."""
+    return batch.dropDuplicates(["id"]).join(within_range_of(seen, batch, "id"), "id", "left_anti")
