@@ -59,6 +59,7 @@ def test_cheapest_paths_cross_tiles_in_both_directions(spark, monkeypatch):
         ),
         spark.createDataFrame([(*key, factor) for key, factor in factors.items()], ["profile", "segment_id", "factor"]),
         min_factor=0.5,
+        tile_degrees=0.005,
     )
     paths = {(row.profile, tuple(row.origin), tuple(row.destination)): row for row in found.collect()}
     for search in searches:

@@ -7,16 +7,18 @@ from pyspark.sql import functions as F
 
 from tests import grid_town
 from tests.support import assert_same_rows, frame, groups_split_above, instant, records, run_sql, stated
+from tracklore.functions.turns import TURN_DIRECTIONS
 from tracklore.models import destinations, durations, modes, queries, route_costs, sentiment, styles, turns
 from tracklore.models.evaluation import TEST_FROM
 from tracklore.models.recommendations import recommend_segments
 from tracklore.plans.archived import ArchivedLogs
+from tracklore.roads import matching, network, routing
 from tracklore.schemas import GPS_TRACES, KNOWN_PLACES, ROUTE_STEPS, STEP_FEEDBACK, TRIPS
 from tracklore.sources.scratch import materialize
 from tracklore.sources.tables import read_tables
 
 BEFORE_ANY_DATA = instant("2000-01-01")
-PROBABILITIES = [f"p_{turn}" for turn in turns.TURNS]
+PROBABILITIES = [f"p_{turn}" for turn in TURN_DIRECTIONS]
 
 
 @pytest.fixture(scope="module")
@@ -35,7 +37,7 @@ def true_turns(sample) -> pd.DataFrame:
 
 
 def baseline_loss(training: pd.DataFrame, test: pd.DataFrame) -> float:
-    shares = (training["actual"].value_counts().reindex(turns.TURNS, fill_value=0) + 1) / (len(training) + 4)
+    shares = (training["actual"].value_counts().reindex(TURN_DIRECTIONS, fill_value=0) + 1) / (len(training) + 4)
     return -np.log(test["actual"].map(shares)).mean()
 
 
@@ -173,18 +175,30 @@ def test_identical_users_share_one_style(spark, store):
 
 
 def test_a_user_who_detours_over_the_highway_finds_it_cheap(spark):
-    direct = [(x, 3) for x in range(5)]
-    paths = {"keen": [(0, 3), *((x, 4) for x in range(5)), (4, 3)], "wary": direct}
-    trips = [{"id": f"{user} {n}", "user_id": user, "status": "completed"} for user in paths for n in range(12)]
+    paths = {"keen": [(0, 3), *((x, 4) for x in range(5)), (4, 3)], "wary": [(x, 3) for x in range(5)]}
+    trips = [{"id": f"{user} {n}", "user_id": user, "status": "completed"} for user in paths for n in range(30)]
     crumbs = [crumb for trip in trips for crumb in grid_town.drive(trip["id"], paths[trip["user_id"]])]
-    steps = grid_town.all_roads() + [step for trip in trips for step in grid_town.plan(trip["id"], direct)]
-    tables = frame(spark, TRIPS, trips), frame(spark, ROUTE_STEPS, steps), frame(spark, GPS_TRACES, crumbs)
-    options = materialize(route_costs.route_options(*map(materialize, tables)))
-    held_out = F.col("trip_id").endswith("0")
-    weights = materialize(route_costs.learn_weights(options.where(~held_out)))
-    keen, wary = records(weights, "user_id")
-    assert keen["trip_count"] == wary["trip_count"] == 10
-    assert keen["highway_weight"] < 0.5 * keen["residential_weight"]
-    assert wary["highway_weight"] > 0.5 * wary["residential_weight"]
-    explained = route_costs.explained_shares(options.where(held_out), weights)
-    assert sorted(explained.collect()) == [("keen", 0, 1), ("wary", 1, 1)]
+    lines = materialize(network.typed_lines(frame(spark, ROUTE_STEPS, grid_town.all_roads())))
+    choices = route_costs.junction_choices(frame(spark, TRIPS, trips), frame(spark, GPS_TRACES, crumbs), lines)
+    choices = materialize(choices)
+    for limit in (10_000, 400):
+        with groups_split_above(spark, limit):
+            keen, wary = records(route_costs.learn_weights(choices), "user_id")
+        assert (keen["choice_count"], wary["choice_count"]) == (30 * 6, 30 * 4)
+        assert keen["highway_weight"] < 0.5 * keen["residential_weight"]
+        assert wary["highway_weight"] > keen["highway_weight"] and wary["right_turn_m"] > keen["right_turn_m"]
+
+
+def test_learned_weights_predict_later_drives_better_than_distance_does(spark, sample):
+    trips, steps, crumbs = read_tables(spark, sample, TRIPS, ROUTE_STEPS, GPS_TRACES)
+    lines, is_later = materialize(network.typed_lines(steps)), F.col("started_at") >= TEST_FROM
+    choices = materialize(route_costs.junction_choices(trips.where(~is_later), crumbs, lines))
+    weights = materialize(route_costs.learn_weights(choices))
+    driven = matching.driven_paths(crumbs, lines).toPandas().groupby("trip_id")["segment_id"].apply(set)
+
+    def mean_overlap(by_weights):
+        routes = routing.habit_routes(trips.where(is_later), lines, by_weights).collect()
+        pairs = [(set(route.segment_ids or ()), driven[route.trip_id]) for route in routes if route.trip_id in driven]
+        return np.mean([len(routed & real) / len(routed | real) for routed, real in pairs])
+
+    assert mean_overlap(weights) > 1.25 * mean_overlap(weights.limit(0))

@@ -8,8 +8,8 @@ import pytest
 from tests import grid_town
 from tests.brute_force import arc_distances, least_costs
 from tests.support import assert_same_rows, frame, groups_split_above, instant, meters_between, records, run_sql, stated
-from tracklore.roads import driving, matching, network, queries
-from tracklore.schemas import GPS_TRACES, ROUTE_STEPS, SEGMENT_PREFERENCES
+from tracklore.roads import driving, matching, network, queries, routing
+from tracklore.schemas import GPS_TRACES, ROUTE_STEPS, SEGMENT_PREFERENCES, TRIPS
 
 
 def test_each_breadcrumb_gets_the_nearest_of_all_segments(spark, sample):
@@ -110,3 +110,26 @@ def test_speeds_join_the_other_keys_of_a_stored_context(spark):
     )
     (updated,) = driving.with_speed_context(stored, speeds, instant("2025-02-01")).collect()
     assert json.loads(updated.context) == {"lane": 2, "mean_speed_mps": 9.5, "stopped_share": 0.25}
+
+
+def test_habits_trade_a_left_turn_for_three_right_ones(spark):
+    loop = [(1, 0), (1, 1), (1, 2), (2, 2), (2, 1), (1, 1), (0, 1)]
+    lines = network.typed_lines(frame(spark, ROUTE_STEPS, grid_town.plan("loop", loop)))
+    ends = {"origin": grid_town.spot(*loop[0]), "destination": grid_town.spot(*loop[-1])}
+    requests = frame(spark, TRIPS, [{"id": user, "user_id": user, **ends} for user in ("averse", "new")])
+    weights = spark.createDataFrame(
+        [("averse", *[0.5] * len(routing.ROAD_WEIGHTS), 900.0, 10.0, 900.0)],
+        ["user_id", *routing.ROAD_WEIGHTS.values(), *routing.TURN_COSTS.values()],
+    )
+    averse, new = records(routing.habit_routes(requests, lines, weights), "user_id")
+    assert averse["segment_ids"] == [grid_town.segment(*road) for road in pairwise(loop)]
+    assert [averse["cost"], averse["shortest_m"], new["cost"]] == pytest.approx([630, 400, 400])
+
+
+def test_deviations_count_only_completed_trips_with_a_path(spark):
+    statuses = {"kept": "completed", "strayed": "completed", "no path": "completed", "open": "in_progress"}
+    trips = frame(spark, TRIPS, [{"id": name, "user_id": "u", "status": status} for name, status in statuses.items()])
+    steps = frame(spark, ROUTE_STEPS, [{"trip_id": trip, "segment_id": road} for trip in statuses for road in "ab"])
+    drives = {"kept": "ab", "strayed": "acc", "open": "d"}
+    paths = spark.createDataFrame([(trip, road) for trip in drives for road in drives[trip]], ["trip_id", "segment_id"])
+    assert sorted(driving.plan_deviations(trips, steps, paths).collect()) == [("u", "b", 2, 1, 0), ("u", "c", 0, 0, 1)]

@@ -8,6 +8,7 @@ import pytest
 
 from tests.brute_force import arc_distances, douglas_peucker_count
 from tests.support import assert_same_rows, degrees_north, frame, groups_split_above, meters_between, records, stated
+from tracklore.functions.turns import CHANGE_KINDS
 from tracklore.plans import queries as plan_queries
 from tracklore.plans.silver import SILVER_TRACES
 from tracklore.tracks import behavior, places, queries, repetition, segments, shapes, stays
@@ -134,7 +135,7 @@ def test_turns_skip_standing_and_masked_points_and_include_their_lower_bound(spa
     steps = [None, 5.0, 0.0, 1.0, None, 5.0, 5.0, 5.0, 5.0]
     rows = trace("a", [(0, 0)] * len(steps), heading_deg=headings, step_distance_m=steps)
     (found,) = records(behavior.track_behavior(frame(spark, SILVER_TRACES, rows)))
-    counted = {kind: found[kind] for kind in behavior.CHANGE_KINDS if found[kind]}
+    counted = {kind: found[kind] for kind in CHANGE_KINDS if found[kind]}
     assert counted == dict.fromkeys(["slight_right", "turn_left", "sharp_right", "u_turn", "straight"], 1)
     assert (found["move_count"], found["entry_heading_deg"]) == (6, 271)
 

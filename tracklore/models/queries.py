@@ -6,11 +6,13 @@ Models, predictions and metrics go to a new store in the shared scratch folder;
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklore.models import destinations, durations, modes, recommendations, route_costs, sentiment, styles, turns
+from tracklore.navigation.trips import in_progress
 from tracklore.plans.archived import ArchivedLogs
+from tracklore.roads import network, routing
 from tracklore.schemas import GPS_TRACES, KNOWN_PLACES, ROUTE_STEPS, STEP_FEEDBACK, TRIPS
 from tracklore.sources.scratch import materialize
 from tracklore.sources.store import scratch_store
-from tracklore.sources.tables import read_tables
+from tracklore.sources.tables import read_table, read_tables
 
 
 def next_turn_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,10 +68,23 @@ def driver_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def route_cost_weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each user's routing weights for road types and turns, and how many of their choices these explain."""
-    options = materialize(route_costs.route_options(*read_tables(spark, data_dir, TRIPS, ROUTE_STEPS, GPS_TRACES)))
-    weights = scratch_store(spark).save("route_cost_weights", route_costs.learn_weights(options))
-    return weights.join(route_costs.explained_shares(options, weights), "user_id")
+    """Each user's routing weights: a factor on length per road type, and extra meters per kind of turn."""
+    return _learned_weights(spark, data_dir, _road_lines(spark, data_dir))
+
+
+def habit_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every open trip, the route that suits its user's learned taste in road types and turns."""
+    requests, lines = in_progress(read_table(spark, data_dir, TRIPS)), _road_lines(spark, data_dir)
+    return routing.habit_routes(requests, lines, _learned_weights(spark, data_dir, lines))
+
+
+def _road_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(network.typed_lines(read_table(spark, data_dir, ROUTE_STEPS)))
+
+
+def _learned_weights(spark: SparkSession, data_dir: str, lines: DataFrame) -> DataFrame:
+    choices = materialize(route_costs.junction_choices(*read_tables(spark, data_dir, TRIPS, GPS_TRACES), lines))
+    return scratch_store(spark).save("route_cost_weights", route_costs.learn_weights(choices))
 
 
 def _turn_examples(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,171 +1,123 @@
-"""Each user's routing weights, learned from the routes that they drove rather than others.
+"""Each user's routing weights, learned from the roads that they took rather than the others.
 
-The choice is the map-matched path of a trip. Its alternatives run between the same two junctions: the route
-that the app planned, the two that people drive most, the shortest one, and one that favours each road type (the
-labelling approach of Ben-Akiva et al., 1984). A conditional logit model makes a route less likely the more it
-costs, where
+At every junction of a trip's map-matched path, the road taken is a choice among all roads that leave there.
+A conditional logit model makes a road less likely the more it costs, in meters:
 
-    cost = sum over road types of weight * meters + left_turn_m * left turns + u_turn_m * U-turns.
+    its length * the weight of its road type + the cost of the turn into it + the distance that then remains
+
+This is the link-based route choice of Fosgerau et al., "A Link Based Network Route Choice Model with
+Unrestricted Choice Set" (2013), with the straight line standing in for the rest of the route. Comparing whole
+routes would need sampled alternatives, and as those tend to be short, it would learn that people like detours.
 
 Weights are fitted for everyone first. Each user's are then drawn from those towards their own choices.
 """
 
-from collections.abc import Sequence
+from functools import reduce
+from itertools import pairwise
+from operator import add
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklore.functions.geo import Position, heading_change_deg, initial_bearing_deg
-from tracklore.navigation.trips import completed, step_order, with_trip
+from tracklore.functions.geo import Position, haversine_m, heading_change_deg
+from tracklore.functions.turns import turn_direction
+from tracklore.navigation.trips import completed, with_trip
 from tracklore.operators.batches import map_groups
-from tracklore.operators.picks import top_rows, with_total
-from tracklore.operators.sequences import Sequences
-from tracklore.operators.shortest_paths import cheapest_paths
+from tracklore.operators.picks import with_total
 from tracklore.roads.matching import driven_paths
-from tracklore.roads.network import directed_edges, segment_lines, segment_road_types
-from tracklore.schemas import ROAD_TYPES
+from tracklore.roads.network import directed_edges, edge_heading
+from tracklore.roads.routing import MIN_ROAD_WEIGHT, ROAD_WEIGHTS, TURN_COSTS
 from tracklore.session import max_group_rows
 from tracklore.sources.scratch import materialize
-from tracklore.tracks.behavior import TURN_DEG, U_TURN_DEG
 
-# What is measured on a route, and the weight that prices it.
-AMOUNTS = [*(f"{kind}_m" for kind in ROAD_TYPES), "left_turns", "u_turns"]
-WEIGHTS = [*(f"{kind}_weight" for kind in ROAD_TYPES), "left_turn_m", "u_turn_m"]
+WEIGHTS = [*ROAD_WEIGHTS.values(), *TURN_COSTS.values()]
 
-# Per weight: its value when only distance counts, how far users are expected to differ, and its floor.
-NEUTRAL = np.array([1.0] * len(ROAD_TYPES) + [0.0, 0.0])
-SPREAD = np.array([0.3] * len(ROAD_TYPES) + [60.0, 200.0])
-FLOOR = np.array([0.1] * len(ROAD_TYPES) + [0.0, 0.0])
+# Per weight: what it prices, its value when only distance counts, and how far users are expected to differ.
+AMOUNTS = [*(f"{kind}_m" for kind in ROAD_WEIGHTS), *(f"is_{kind}" for kind in TURN_COSTS)]
+NEUTRAL = np.array([1.0] * len(ROAD_WEIGHTS) + [0.0] * len(TURN_COSTS))
+SPREAD = np.array([0.3] * len(ROAD_WEIGHTS) + [60.0, 60.0, 200.0])
 
-# A route that costs this much more is e times less likely to be chosen.
+# A road that costs this much more is e times less likely to be taken.
 INDIFFERENCE_M = 100.0
-FAVOURED_FACTOR = 0.5
-
-_ENDS = ["origin", "destination"]
-_MEASURES = ["length_m", *AMOUNTS]
-
-
-def route_options(trips: DataFrame, steps: DataFrame, breadcrumbs: DataFrame) -> DataFrame:
-    """The distinct routes open to each completed trip, with their ``AMOUNTS`` and which one ``is_chosen``."""
-    trips, lines = completed(trips), materialize(segment_lines(steps).join(segment_road_types(steps), "segment_id"))
-    edges = materialize(_described_edges(lines))
-    paths = driven_paths(with_trip(breadcrumbs, trips), lines)
-    driven = materialize(_measure(paths, ["trip_id"], edges).where("origin != destination"))
-
-    searches = driven.withColumn("profile", F.explode(F.lit(["shortest", *ROAD_TYPES])))
-    factors = lines.select(F.col("road_type").alias("profile"), "segment_id", F.lit(FAVOURED_FACTOR).alias("factor"))
-    found = cheapest_paths(searches, edges, factors, FAVOURED_FACTOR)
-    found = found.select(*_ENDS, "profile", F.posexplode("path").alias("path_index", "edge_id"))
-    searched = _measure(found.withColumn("search", F.to_json(F.struct(*_ENDS, "profile"))), ["search"], edges)
-
-    ends, measures = driven.select("trip_id", *_ENDS), ["trip_id", *_MEASURES]
-    planned = _measure(_planned_edges(steps, edges), ["trip_id"], edges).join(ends, ends.columns)
-    popular = top_rows(driven.groupBy(*_ENDS, *_MEASURES).count(), _ENDS, [F.desc("count"), *_MEASURES], 2)
-    known = searched.unionByName(popular, allowMissingColumns=True)
-    others = known.join(ends, _ENDS).select(measures).union(planned.select(measures))
-    options = driven.selectExpr(*measures, "true AS is_chosen").union(others.selectExpr("*", "false"))
-    distinct = options.groupBy(measures).agg(F.bool_or("is_chosen").alias("is_chosen"))
-    return with_trip(distinct, trips, "user_id")
-
-
-def learn_weights(options: DataFrame) -> DataFrame:
-    """Per user with a real choice: ``trip_count`` and the ``WEIGHTS``. ``options`` is read several times."""
-    choices = with_total(options, ["trip_id"], F.lit(1), "options").where("options > 1")
-    choices = materialize(choices.withColumn("everyone", F.lit("")))
-    pooled = _fit(choices, "everyone", NEUTRAL).select(WEIGHTS).first()
-    return _fit(choices, "user_id", np.array(pooled) if pooled else NEUTRAL)
-
-
-def route_cost(weights: Sequence[Column | float]) -> Column:
-    """What a route option costs. Road of no known type costs its length."""
-    extras = (F.col(amount) * (weight - float(plain)) for amount, weight, plain in zip(AMOUNTS, weights, NEUTRAL))
-    return sum(extras, F.col("length_m"))
-
-
-def explained_shares(options: DataFrame, weights: DataFrame) -> DataFrame:
-    """Per user, the share of real choices that took the shortest option, and the cheapest under the weights."""
-    costs = {"shortest_share": F.col("length_m"), "cheapest_share": route_cost([F.col(name) for name in WEIGHTS])}
-    took_least = (F.min_by("is_chosen", F.struct(cost, "is_chosen")).alias(name) for name, cost in costs.items())
-    by_trip = options.join(weights, "user_id").groupBy("user_id", "trip_id")
-    trips = by_trip.agg(F.count("*").alias("options"), *took_least)
-    shares = (F.avg(F.col(name).cast("int")).alias(name) for name in costs)
-    return trips.where("options > 1").groupBy("user_id").agg(*shares)
-
-
-def _described_edges(lines: DataFrame) -> DataFrame:
-    """The directed edges with their road type and their overall heading."""
-    heading = initial_bearing_deg(Position.of("from_junction"), Position.of("to_junction"))
-    edges = directed_edges(lines).drop("geometry").withColumn("heading", heading)
-    return edges.join(lines.select("segment_id", "road_type"), "segment_id")
-
-
-def _planned_edges(steps: DataFrame, edges: DataFrame) -> DataFrame:
-    numbered = step_order(steps).look_back(steps, position="path_index")
-    starts = numbered.select("trip_id", "path_index", "segment_id", F.get("geometry", 0).alias("from_junction"))
-    return starts.join(edges, ["segment_id", "from_junction"])
-
-
-def _measure(paths: DataFrame, keys: list[str], edges: DataFrame) -> DataFrame:
-    """The ends, length and ``AMOUNTS`` of each unbroken path, given as rows of ``path_index`` and ``edge_id``."""
-    rows = materialize(paths.select(*keys, "path_index", "edge_id").join(edges, "edge_id"))
-    order = Sequences.of(rows, keys, ["path_index"], F.shiftright("path_index", 14))
-    chained = order.look_back(rows, {"heading_before": F.col("heading"), "arrived_at": F.col("to_junction")})
-    bend = heading_change_deg(F.col("heading_before"), F.col("heading"))
-
-    def meters(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.round("length_m")).otherwise(0))
-
-    amounts = [meters(F.col("road_type") == kind) for kind in ROAD_TYPES]
-    amounts += [F.count_if((bend <= -TURN_DEG) & (bend > -U_TURN_DEG)), F.count_if(F.abs(bend) >= U_TURN_DEG)]
-    measured = chained.groupBy(keys).agg(
-        F.min_by("from_junction", "path_index").alias("origin"),
-        F.max_by("to_junction", "path_index").alias("destination"),
-        F.count_if(F.col("arrived_at") != F.col("from_junction")).alias("breaks"),
-        meters(F.lit(True)).alias("length_m"),
-        *(amount.alias(name) for name, amount in zip(AMOUNTS, amounts)),
-    )
-    return measured.where("breaks = 0")
 
 
-def _fit(choices: DataFrame, owner: str, prior: np.ndarray) -> DataFrame:
-    """Weights per owner. Too many trips for one task are fitted in random shards, whose weights are averaged."""
-    shards = F.ceil(F.col("owner_rows") / max_group_rows(choices.sparkSession))
-    sharded = with_total(choices, [owner], F.lit(1), "owner_rows").select(
-        owner, F.pmod(F.xxhash64("trip_id"), shards).alias("shard"), "trip_id", "is_chosen", *_MEASURES
+def junction_choices(trips: DataFrame, breadcrumbs: DataFrame, lines: DataFrame) -> DataFrame:
+    """One row per junction that a completed trip passed and road that leaves it, one of which ``is_chosen``.
+
+    ``lines`` are the segments with their road type.
+    """
+    trips = completed(trips)
+    paths = materialize(driven_paths(with_trip(breadcrumbs, trips), lines))
+    ends = paths.groupBy("trip_id").agg(F.max_by("to_junction", "path_index").alias("destination"))
+    step = ["trip_id", "part_no", "path_index"]
+    arrivals = paths.withColumn("path_index", F.col("path_index") + 1).select(*step, edge_heading().alias("arriving"))
+    junctions = paths.selectExpr(*step, "from_junction", "edge_id AS taken").join(arrivals, step, "left")
+    options = with_trip(junctions.join(ends, "trip_id"), trips, "user_id").join(directed_edges(lines), "from_junction")
+
+    turn = turn_direction(heading_change_deg(F.col("arriving"), F.col("heading")))
+    amounts = [F.when(F.col("road_type") == kind, F.col("length_m")) for kind in ROAD_WEIGHTS]
+    amounts += [F.when(turn == kind, 1.0) for kind in TURN_COSTS]
+    return options.select(
+        "user_id",
+        "trip_id",
+        F.xxhash64("trip_id", "path_index").alias("choice"),
+        (F.col("edge_id") == F.col("taken")).alias("is_chosen"),
+        (F.col("length_m") + haversine_m(Position.of("to_junction"), Position.of("destination"))).alias("distance_m"),
+        *(amount.otherwise(0.0).alias(name) for name, amount in zip(AMOUNTS, amounts)),
     )
 
+
+def learn_weights(choices: DataFrame) -> DataFrame:
+    """Per user, the ``choice_count`` and the ``WEIGHTS``. ``choices`` is read several times.
+
+    Choices only reveal how road types differ, so each user's road weights are shifted to average 1. All
+    weights are then held within the bounds that a router needs.
+    """
+    as_one_user = choices.withColumns({"user_id": F.lit("everyone"), "user_rows": F.lit(choices.count())})
+    pooled = _fit(as_one_user, NEUTRAL).select(WEIGHTS).first()
+    fitted = _fit(with_total(choices, ["user_id"], F.lit(1), "user_rows"), np.array(pooled) if pooled else NEUTRAL)
+    level = reduce(add, map(F.col, ROAD_WEIGHTS.values())) / len(ROAD_WEIGHTS)
+    bounded = {name: F.greatest(F.col(name) - level + 1, F.lit(MIN_ROAD_WEIGHT)) for name in ROAD_WEIGHTS.values()}
+    return fitted.withColumns(bounded | {name: F.greatest(name, F.lit(0.0)) for name in TURN_COSTS.values()})
+
+
+def _fit(choices: DataFrame, prior: np.ndarray) -> DataFrame:
+    """Weights per user. Too many choices for one task are fitted in random shards, whose weights are averaged."""
+    shard = F.pmod("choice", F.ceil(F.col("user_rows") / max_group_rows(choices.sparkSession)))
+    sharded = choices.select("user_id", shard.alias("shard"), "choice", "is_chosen", "distance_m", *AMOUNTS)
+
     def fit_shards(frame: pd.DataFrame, bounds: np.ndarray) -> pd.DataFrame:
-        shards = (frame.iloc[start:end] for start, end in zip(bounds, bounds[1:]))
-        fits = [(rows[owner].iat[0], rows["is_chosen"].sum(), *_fit_logit(rows, prior)) for rows in shards]
-        return pd.DataFrame(fits, columns=[owner, "trips", *WEIGHTS])
+        shards = (frame.iloc[start:end] for start, end in pairwise(bounds))
+        fits = [(rows["user_id"].iat[0], rows["is_chosen"].sum(), *_fit_logit(rows, prior)) for rows in shards]
+        return pd.DataFrame(fits, columns=["user_id", "choices", *WEIGHTS])
 
-    schema = ", ".join([f"{owner} string", "trips bigint", *(f"{name} double" for name in WEIGHTS)])
-    means = ((F.sum(F.col(name) * F.col("trips")) / F.sum("trips")).alias(name) for name in WEIGHTS)
-    fitted = map_groups(sharded, [owner, "shard"], ["trip_id"], fit_shards, schema)
-    return fitted.groupBy(owner).agg(F.sum("trips").alias("trip_count"), *means)
+    schema = ", ".join(["user_id string", "choices bigint", *(f"{name} double" for name in WEIGHTS)])
+    means = ((F.sum(F.col(name) * F.col("choices")) / F.sum("choices")).alias(name) for name in WEIGHTS)
+    fitted = map_groups(sharded, ["user_id", "shard"], ["choice"], fit_shards, schema)
+    return fitted.groupBy("user_id").agg(F.sum("choices").alias("choice_count"), *means)
 
 
 def _fit_logit(options: pd.DataFrame, prior: np.ndarray) -> np.ndarray:
     """The most probable weights under a Gaussian prior, by Newton steps that are halved until they help."""
-    trip, chosen = pd.factorize(options["trip_id"])[0], options["is_chosen"].to_numpy()
-    amounts, starts = options[AMOUNTS].to_numpy(float), np.flatnonzero(np.diff(trip, prepend=-1))
-    prior_cost = (options["length_m"].to_numpy() + amounts @ (prior - NEUTRAL)) / INDIFFERENCE_M
+    choice, chosen = pd.factorize(options["choice"])[0], options["is_chosen"].to_numpy()
+    amounts, starts = options[AMOUNTS].to_numpy(float), np.flatnonzero(np.diff(choice, prepend=-1))
+    prior_cost = (options["distance_m"].to_numpy() + amounts @ (prior - NEUTRAL)) / INDIFFERENCE_M
     slopes = amounts * SPREAD / INDIFFERENCE_M
 
     def evaluate(shift: np.ndarray) -> tuple[float, np.ndarray]:
         utility = -prior_cost - slopes @ shift
-        log_chance = utility - np.logaddexp.reduceat(utility, starts)[trip]
+        log_chance = utility - np.logaddexp.reduceat(utility, starts)[choice]
         return shift @ shift / 2 - log_chance[chosen].sum(), np.exp(log_chance)
 
     shift, step = np.zeros(len(prior)), np.ones(len(prior))
     while np.abs(step).max() > 1e-6:
         loss, chance = evaluate(shift)
-        centred = slopes - np.add.reduceat(slopes * chance[:, None], starts)[trip]
+        centred = slopes - np.add.reduceat(slopes * chance[:, None], starts)[choice]
         curvature = np.eye(len(prior)) + centred.T @ (centred * chance[:, None])
         step = np.linalg.solve(curvature, shift + centred[chosen].sum(axis=0))
         while evaluate(shift - step)[0] >= loss and np.abs(step).max() > 1e-6:
             step = step / 2
         shift = shift - step
-    return np.maximum(prior + shift * SPREAD, FLOOR)
+    return prior + shift * SPREAD

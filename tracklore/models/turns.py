@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklore.functions.geo import Position, compass_sector, heading_change_deg, map_cell_id
+from tracklore.functions.turns import TURN_DIRECTIONS, turn_direction
 from tracklore.models.effects import Classifier, Stage
 from tracklore.models.evaluation import TEST_FROM, report, track_is_training
 from tracklore.operators.numbering import number_rows
@@ -18,14 +19,12 @@ from tracklore.operators.sequences import Sequences
 from tracklore.plans.silver import track_order
 from tracklore.sources.scratch import materialize
 from tracklore.sources.store import TableStore
-from tracklore.tracks.behavior import TURN_DEG, U_TURN_DEG, is_move
-
-TURNS = ("left", "straight", "right", "u_turn")
+from tracklore.tracks.behavior import is_move
 
 # Spots are about 45 m wide, which tells a junction from the road that leads to it.
 SPOTS_PER_DEGREE = 2_500
 
-BASELINE = Classifier("turn_baseline", [Stage("overall", [], 1)], TURNS)
+BASELINE = Classifier("turn_baseline", [Stage("overall", [], 1)], TURN_DIRECTIONS)
 GENERAL = Classifier(
     "general_turn_model",
     [
@@ -33,12 +32,12 @@ GENERAL = Classifier(
         Stage("steering", ["bend_band", "braking_band", "stride_band"], 3),
         Stage("spot", ["spot_y", "spot_x", "sector"], 1.5),
     ],
-    TURNS,
+    TURN_DIRECTIONS,
 )
-PERSONAL = Classifier("personal_turn_model", [Stage("own_spot", ["user_id", "cell", "sector"], 3)], TURNS)
+PERSONAL = Classifier("personal_turn_model", [Stage("own_spot", ["user_id", "cell", "sector"], 3)], TURN_DIRECTIONS)
 
 _EXAMPLE = ["source_file", "point_index", "user_id", "actual"]
-_PROBABILITIES = [f"p_{turn}" for turn in TURNS]
+_PROBABILITIES = [f"p_{turn}" for turn in TURN_DIRECTIONS]
 _PREDICTION = [*_EXAMPLE, *_PROBABILITIES, "baseline_loss", "loss"]
 
 
@@ -50,13 +49,7 @@ def turn_examples(gold: DataFrame, tracks: Sequences | None = None) -> DataFrame
     past = tracks.look_back(gold, {"heading_before": heading, "speed_before": speed, "track_start": start})
     moves = tracks.reversed().look_back(past.where(is_move()), {"next_heading": heading})
 
-    coming = heading_change_deg(F.col("heading_deg"), F.col("next_heading"))
-    actual = (
-        F.when(F.abs(coming) >= U_TURN_DEG, "u_turn")
-        .when(coming <= -TURN_DEG, "left")
-        .when(coming >= TURN_DEG, "right")
-        .otherwise("straight")
-    )
+    actual = turn_direction(heading_change_deg(F.col("heading_deg"), F.col("next_heading")))
     bend = heading_change_deg(F.col("heading_before"), F.col("heading_deg"))
     features = {
         "step_band": F.floor(F.log2("step_distance_m") * 1.5),

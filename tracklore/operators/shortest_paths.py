@@ -1,8 +1,8 @@
 """Cheapest paths for many searches at once, on a road network of any size.
 
-The network is cut into map tiles. In each pass, every search runs A* inside the tiles it has reached, and
-hands the junctions at which it leaves a tile to the next pass. Passes end when no junction gets cheaper. So
-their number follows the tile borders crossed rather than the roads driven, and a task holds one tile at most.
+The network is cut into overlapping map tiles. In each pass, every search runs A* inside the tiles it has
+reached, and hands the junctions at which it leaves a tile to the next pass. Passes end when no junction gets
+cheaper. So their number follows the tiles crossed rather than the roads driven, and a task holds one tile.
 """
 
 import heapq
@@ -10,25 +10,30 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator, Mapping
 from itertools import count
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklore.functions.geo import EARTH_RADIUS_M
+from tracklore.functions.turns import TURN_DEG, U_TURN_DEG
 from tracklore.operators.picks import keep_first
-from tracklore.schemas import POINT
 from tracklore.sources.scratch import materialize
 
 TILE_DEGREES = 0.25
 
+# Tiles overlap by this share of their width, so a path along a border does not take one pass per crossing.
+TILE_MARGIN = 0.25
+
 # The searches of a busy tile are spread over several tasks, each with its own copy of the tile's roads.
 SEARCHES_PER_TASK = 500
 
 SEARCH = ["profile", "origin", "destination"]
 
-_TASK = ["tile_x", "tile_y", "shard"]
-_LABELS = f"profile string, origin {POINT}, destination {POINT}, junction {POINT}, cost double, path array<string>"
+_TILE = {"tile_x": "lon", "tile_y": "lat"}
+_TASK = [*_TILE, "shard"]
+_LABEL = [*SEARCH, "junction", "heading", "cost", "path"]
 
 Junction = tuple[float, float]
 
@@ -38,105 +43,131 @@ def cheapest_paths(
     edges: DataFrame,
     factors: DataFrame | None = None,
     min_factor: float = 1.0,
+    habits: DataFrame | None = None,
     tile_degrees: float = TILE_DEGREES,
 ) -> DataFrame:
     """The ``cost`` and the ``path`` of edge ids for each distinct search that has a path.
 
     A search has a ``profile`` and the junctions ``origin`` and ``destination``. A directed edge has
-    ``edge_id``, ``segment_id``, ``from_junction``, ``to_junction`` and ``length_m``. It costs its length times
-    the ``factor`` of the profile and segment, which is 1 if not given and never below ``min_factor``.
+    ``edge_id``, ``segment_id``, ``from_junction`` and ``to_junction``, and costs its ``length_m``.
+
+    ``factors`` scales that by a ``factor`` per profile and segment, which is never below ``min_factor``.
+    ``habits`` has two maps per profile: ``roads`` scales it by the edge's ``road_type``, and ``turns`` adds
+    meters for a left, right or U-turn into the edge's ``heading``.
     """
-    roads = edges.select("edge_id", "segment_id", "from_junction", "to_junction", "length_m")
-    roads = roads.withColumns(_tile_of("from_junction", tile_degrees))
-    start = {"junction": F.col("origin"), "cost": F.lit(0.0), "path": F.array().cast("array<string>")}
-    labels = materialize(searches.select(SEARCH).dropna().distinct().withColumns(start | {"is_new": F.lit(True)}))
+    roads = _with_tiles(edges, "from_junction", tile_degrees, TILE_MARGIN)
+    starts = searches.select(SEARCH).dropna().distinct()
+    starts = starts.selectExpr("*", "origin", "double(null)", "0D", "CAST(array() AS array<string>)", "true")
+    labels = materialize(starts.toDF(*_LABEL, "is_new"))
     is_open = F.col("is_new") & (F.col("junction") != F.col("destination"))
     while not labels.where(is_open).isEmpty():
         bounds = labels.where("junction = destination").select(*SEARCH, F.col("cost").alias("bound"))
         frontier = labels.where(is_open).join(bounds, SEARCH, "left")
+        if habits is not None:
+            frontier = frontier.join(habits, "profile", "left")
         reached = _search_tiles(frontier, roads, factors, min_factor, tile_degrees)
         known = labels.withColumn("is_new", F.lit(False)).unionByName(reached.withColumn("is_new", F.lit(True)))
-        labels = materialize(keep_first(known, [*SEARCH, "junction"], ["cost", "is_new", "path"]))
+        labels = materialize(keep_first(known, [*SEARCH, "junction", "heading"], ["cost", "is_new", "path"]))
     return labels.where("junction = destination").select(*SEARCH, "cost", "path")
 
 
-def _tile_of(junction: str, tile_degrees: float) -> dict[str, Column]:
-    point = F.col(junction)
-    return {"tile_x": F.floor(point["lon"] / tile_degrees), "tile_y": F.floor(point["lat"] / tile_degrees)}
+def _with_tiles(rows: DataFrame, junction: str, tile_degrees: float, margin: float = 0.0) -> DataFrame:
+    """Copy each row to the tiles within ``margin`` of its junction. Tile numbers wrap around the globe."""
+    for name, axis in _TILE.items():
+        place = F.col(junction)[axis] / tile_degrees
+        rows = rows.withColumn(name, F.explode(F.sequence(F.floor(place - margin), F.floor(place + margin))))
+        rows = rows.withColumn(name, F.pmod(name, F.lit(round(360 / tile_degrees))))
+    return rows
 
 
 def _search_tiles(
     frontier: DataFrame, roads: DataFrame, factors: DataFrame | None, min_factor: float, tile_degrees: float
 ) -> DataFrame:
-    tile = ["tile_x", "tile_y"]
-    frontier = frontier.withColumns(_tile_of("junction", tile_degrees))
+    tile, frontier = list(_TILE), _with_tiles(frontier, "junction", tile_degrees)
     shards = frontier.groupBy(tile).agg(F.ceil(F.count("*") / SEARCHES_PER_TASK).alias("shards"))
     entries = frontier.join(shards, tile).withColumn("shard", F.pmod(F.xxhash64(*SEARCH), "shards"))
 
     # A task's network is the tile's roads, plus one row per factor that its profiles have on those roads.
-    profiles = entries.select(*(F.col(name).alias(name) for name in (*_TASK, "profile"))).distinct()
+    profiles = entries.select(*_TASK, "profile").toDF(*_TASK, "profile").distinct()
     network = profiles.select(_TASK).distinct().join(roads, tile)
     if factors is not None:
         located = factors.join(roads.select("segment_id", *tile).distinct(), "segment_id")
         network = network.unionByName(profiles.join(located, [*tile, "profile"]), allowMissingColumns=True)
 
-    def search(task: tuple[pa.Scalar, ...], entered: pa.Table, nearby: pa.Table) -> pa.Table:
-        tile_map = _TileMap(nearby, (task[0].as_py(), task[1].as_py()), tile_degrees, min_factor)
-        by_search = defaultdict(list)
+    def search(entered: pa.Table, nearby: pa.Table) -> pa.Table:
+        tile_map, by_search = _TileMap(nearby, min_factor), defaultdict(list)
         for entry in entered.to_pylist():
             by_search[entry["profile"], _junction(entry["origin"]), _junction(entry["destination"])].append(entry)
         found = [label for group in by_search.values() for label in tile_map.search(group)]
-        return pa.Table.from_pylist(found, entered.select([*SEARCH, "junction", "cost", "path"]).schema)
+        return pa.Table.from_pylist(found, entered.select(_LABEL).schema)
 
     # Searches are small in bytes but heavy in time, so their partitions must not be merged by size.
-    tasks = 2 * frontier.sparkSession.sparkContext.defaultParallelism
-    entered, nearby = (rows.repartition(tasks, *_TASK).groupBy(_TASK) for rows in (entries, network))
-    return entered.cogroup(nearby).applyInArrow(search, _LABELS)
+    tasks = frontier.sparkSession.sparkContext.defaultParallelism
+    left, right = (rows.repartition(tasks, *_TASK).groupBy(_TASK) for rows in (entries, network))
+    return left.cogroup(right).applyInArrow(search, frontier.select(_LABEL).schema.toNullable())
+
+
+class _Road(NamedTuple):
+    onward: Junction
+    edge_id: str
+    segment_id: str
+    length_m: float
+    road_type: str | None
+    heading: float | None
 
 
 class _TileMap:
-    """The roads that start in one tile, inside a task."""
+    """The roads that start in one tile, inside a task. A junction that none of them leaves is an exit."""
 
-    def __init__(self, network: pa.Table, tile: tuple[int, int], tile_degrees: float, min_factor: float):
-        self._tile, self._tile_degrees, self._min_factor = tile, tile_degrees, min_factor
-        self._leaving: dict[Junction, list[tuple]] = defaultdict(list)
+    def __init__(self, network: pa.Table, min_factor: float):
+        self._min_factor = min_factor
+        self._leaving: dict[Junction, list[_Road]] = {}
         self._factors: dict[str, dict[str, float]] = defaultdict(dict)
         for row in network.sort_by("edge_id").to_pylist():
             if row["edge_id"] is None:
                 self._factors[row["profile"]][row["segment_id"]] = row["factor"]
             else:
-                road = (_junction(row["to_junction"]), row["length_m"], row["segment_id"], row["edge_id"])
-                self._leaving[_junction(row["from_junction"])].append(road)
+                road = _Road(_junction(row["to_junction"]), *map(row.get, _Road._fields[1:]))
+                self._leaving.setdefault(_junction(row["from_junction"]), []).append(road)
 
     def search(self, entries: list[dict]) -> Iterator[dict]:
         """Continue one search: labels for its destination, and for the exits that may lead there cheaper."""
         first = entries[0]
         goal, factors = _junction(first["destination"]), self._factors[first["profile"]]
+        weights, turns = dict(first.get("roads") or ()), dict(first.get("turns") or ())
+        least_per_meter = self._min_factor * min([1.0, *weights.values()])
         bound = math.inf if first["bound"] is None else first["bound"]
         queue, cheapest, tie_break = [], {}, count()
 
-        def offer(junction: Junction, cost: float, trail: tuple | list) -> None:
-            if cost < cheapest.get(junction, math.inf):
-                cheapest[junction] = cost
-                at_least = cost + self._min_factor * _chord_m(junction, goal)
-                heapq.heappush(queue, (at_least, next(tie_break), cost, junction, trail))
+        def offer(junction: Junction, heading: float | None, cost: float, trail: tuple | list) -> None:
+            # The direction of arrival only tells labels apart where a turn is still to be paid for.
+            arrival = junction, heading if turns and junction != goal else None
+            if cost < cheapest.get(arrival, math.inf):
+                cheapest[arrival] = cost
+                at_least = cost + least_per_meter * _chord_m(junction, goal)
+                heapq.heappush(queue, (at_least, next(tie_break), cost, arrival, trail))
 
-        for entry in sorted(entries, key=lambda entry: _junction(entry["junction"])):
-            offer(_junction(entry["junction"]), entry["cost"], entry["path"])
+        for entry in sorted(entries, key=lambda entry: entry["path"]):
+            offer(_junction(entry["junction"]), entry["heading"], entry["cost"], entry["path"])
         while queue and queue[0][0] < bound:
-            _, _, cost, junction, trail = heapq.heappop(queue)
-            if cost > cheapest[junction]:
+            _, _, cost, (junction, heading), trail = heapq.heappop(queue)
+            if cost > cheapest[junction, heading]:
                 continue
-            if junction == goal or not self._holds(junction):
-                yield {**first, "junction": junction, "cost": cost, "path": _unwind(trail)}
+            if junction == goal or junction not in self._leaving:
+                yield {**first, "junction": junction, "heading": heading, "cost": cost, "path": _unwind(trail)}
                 bound = cost if junction == goal else bound
                 continue
-            for onward, length_m, segment_id, edge_id in self._leaving[junction]:
-                offer(onward, cost + length_m * factors.get(segment_id, 1.0), (trail, edge_id))
+            for road in self._leaving[junction]:
+                driving = road.length_m * factors.get(road.segment_id, 1.0) * weights.get(road.road_type, 1.0)
+                turning = 0.0 if heading is None else turns.get(_turn_direction(heading, road.heading), 0.0)
+                offer(road.onward, road.heading, cost + turning + driving, (trail, road.edge_id))
+
 
-    def _holds(self, junction: Junction) -> bool:
-        lon, lat = junction
-        return (math.floor(lon / self._tile_degrees), math.floor(lat / self._tile_degrees)) == self._tile
+def _turn_direction(before: float, after: float) -> str:
+    change = (after - before + 540) % 360 - 180
+    if TURN_DEG <= abs(change) < U_TURN_DEG:
+        return "left" if change < 0 else "right"
+    return "straight" if abs(change) < TURN_DEG else "u_turn"
 
 
 def _junction(point: Mapping[str, float]) -> Junction:

@@ -69,3 +69,27 @@ def with_speed_context(preferences: DataFrame, speeds: DataFrame, now: datetime)
     """The stored preferences that have ``segment_speeds``, with those set in their context."""
     context = set_json_fields(F.col("context"), {name: F.col(name) for name in CONTEXT_FIELDS})
     return apply_updates(preferences, speeds, USER_SEGMENT, {"context": context}, now)
+
+
+def plan_deviations(trips: DataFrame, steps: DataFrame, paths: DataFrame) -> DataFrame:
+    """Per user and segment where plan and drive ever differ: the trips that planned, skipped or added it.
+
+    Only completed trips with a matched path count, since nothing is known about how the others went.
+    """
+    planned = steps.where("segment_id IS NOT NULL").join(paths.select("trip_id").distinct(), "trip_id")
+    uses = planned.selectExpr("trip_id", "segment_id", "true AS in_plan").union(
+        paths.selectExpr("trip_id", "segment_id", "false")
+    )
+    per_trip = uses.groupBy("trip_id", "segment_id").agg(
+        F.bool_or("in_plan").alias("planned"), F.bool_or(~F.col("in_plan")).alias("driven")
+    )
+    return (
+        with_trip(per_trip, completed(trips), "user_id")
+        .groupBy(USER_SEGMENT)
+        .agg(
+            F.count_if("planned").alias("planned_trips"),
+            F.count_if(~F.col("driven")).alias("skipped_trips"),
+            F.count_if(~F.col("planned")).alias("unplanned_trips"),
+        )
+        .where("skipped_trips + unplanned_trips > 0")
+    )

@@ -65,7 +65,7 @@ def driven_paths(breadcrumbs: DataFrame, lines: DataFrame, settings: MatchSettin
     Each row starts at the junction where the one before it ends, except where no known road leads there
     in time; then ``part_no`` goes up. A segment with a ``point_count`` of 0 bridges a hole, and has no times.
     """
-    edges, order = directed_edges(lines).drop("geometry"), crumbs.breadcrumb_order(breadcrumbs)
+    edges, order = directed_edges(lines), crumbs.breadcrumb_order(breadcrumbs)
     points = order.look_back(crumbs.kept_breadcrumbs(breadcrumbs, order), position="point_index")
     matched = materialize(_likeliest_edges(points, lines, edges, settings))
     passes = materialize(_passes(matched, edges, order, settings.parking_m))

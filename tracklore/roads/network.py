@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklore.functions.geo import Position, is_valid_line, line_length_m
+from tracklore.functions.geo import Position, initial_bearing_deg, is_valid_line, line_length_m
 from tracklore.navigation.trips import road_type
 from tracklore.operators.picks import commonest
 from tracklore.operators.spatial import join_within_radius
@@ -24,6 +24,10 @@ def segment_road_types(steps: DataFrame) -> DataFrame:
     return commonest(steps.where("segment_id IS NOT NULL"), ["segment_id"], road_type(), "road_type")
 
 
+def typed_lines(steps: DataFrame) -> DataFrame:
+    return segment_lines(steps).join(segment_road_types(steps), "segment_id")
+
+
 def segment_catalog(steps: DataFrame) -> DataFrame:
     """Every segment with its use, its line and its road type."""
     use = (
@@ -35,17 +39,20 @@ def segment_catalog(steps: DataFrame) -> DataFrame:
 
 
 def directed_edges(lines: DataFrame) -> DataFrame:
-    """Each segment in both directions, with its geometry in driving order. Equal ends are one junction."""
-    along = F.struct(F.lit(_ALONG).alias("mark"), F.col("geometry"))
-    against = F.struct(F.lit(_AGAINST).alias("mark"), F.reverse("geometry").alias("geometry"))
-    return lines.select("segment_id", "length_m", F.inline(F.array(along, against))).select(
-        F.concat("mark", "segment_id").alias("edge_id"),
-        "segment_id",
-        F.element_at("geometry", 1).alias("from_junction"),
-        F.element_at("geometry", -1).alias("to_junction"),
-        "length_m",
-        "geometry",
-    )
+    """Each segment in both directions, with junctions in place of its geometry. Equal ends are one junction."""
+    first, last = F.element_at("geometry", 1), F.element_at("geometry", -1)
+
+    def edge(mark: str, start: Column, end: Column) -> Column:
+        edge_id = F.concat(F.lit(mark), "segment_id")
+        return F.struct(edge_id.alias("edge_id"), start.alias("from_junction"), end.alias("to_junction"))
+
+    both_ways = F.array(edge(_ALONG, first, last), edge(_AGAINST, last, first))
+    return lines.select("*", F.inline(both_ways)).drop("geometry").withColumn("heading", edge_heading())
+
+
+def edge_heading() -> Column:
+    """The overall direction of an edge."""
+    return initial_bearing_deg(Position.of("from_junction"), Position.of("to_junction"))
 
 
 def segment_of(edge_id: Column) -> Column:

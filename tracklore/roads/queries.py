@@ -4,6 +4,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tracklore.navigation.trips import in_progress
 from tracklore.operators.changes import BATCH_TIME
 from tracklore.roads import driving, matching, network, routing
 from tracklore.schemas import GPS_TRACES, ROUTE_STEPS, SEGMENT_PREFERENCES, TRIPS, USER_SEGMENT
@@ -44,6 +45,14 @@ def trace_path_matching(spark: SparkSession, data_dir: str) -> DataFrame:
     return matching.driven_paths(breadcrumbs, materialize(network.segment_lines(steps))).drop("edge_id")
 
 
+def plan_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The planned roads that each user skips and the unplanned ones they take, as feedback they never gave."""
+    trips, steps, breadcrumbs = read_tables(spark, data_dir, TRIPS, ROUTE_STEPS, GPS_TRACES)
+    paths = matching.driven_paths(breadcrumbs, materialize(network.segment_lines(steps)))
+    return driving.plan_deviations(trips, steps, materialize(paths.select("trip_id", "segment_id")))
+
+
 def preferred_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every open trip, the cheapest route under its user's segment preferences."""
-    return routing.preferred_routes(*read_tables(spark, data_dir, TRIPS, ROUTE_STEPS, SEGMENT_PREFERENCES))
+    trips, steps, preferences = read_tables(spark, data_dir, TRIPS, ROUTE_STEPS, SEGMENT_PREFERENCES)
+    return routing.preferred_routes(in_progress(trips), network.segment_lines(steps), preferences)

@@ -1,38 +1,69 @@
-"""Routes for all open trips at once, under each user's own preferences."""
+"""Routes for many trips at once, under each user's own preferences or learned habits."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable, Mapping
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklore.navigation.preferences import is_avoided, is_preferred
-from tracklore.navigation.trips import in_progress
 from tracklore.operators.shortest_paths import cheapest_paths
-from tracklore.roads.network import directed_edges, nearest_junctions, segment_lines, segment_of
+from tracklore.roads.network import directed_edges, nearest_junctions, segment_of
+from tracklore.schemas import ROAD_TYPES
 from tracklore.sources.scratch import materialize
 
+# The columns of a table of routing weights: a factor on length per road type, and extra meters per turn.
+ROAD_WEIGHTS = {kind: f"{kind}_weight" for kind in ROAD_TYPES}
+TURN_COSTS = {"left": "left_turn_m", "right": "right_turn_m", "u_turn": "u_turn_m"}
+MIN_ROAD_WEIGHT = 0.1
+
+SNAP_M = 500.0
+
 _ENDS = ["origin", "destination"]
 _PLAIN_PROFILE = "shortest"
 
 
 def preferred_routes(
-    trips: DataFrame,
-    steps: DataFrame,
+    requests: DataFrame,
+    lines: DataFrame,
     preferences: DataFrame,
     preferred_factor: float = 0.5,
     avoided_factor: float = 3.0,
-    snap_m: float = 500.0,
+    snap_m: float = SNAP_M,
 ) -> DataFrame:
-    """Each open trip's cheapest route and its cost, beside the length of the shortest one.
+    """Each requested trip's cheapest route by its user's signals, and its cost beside the shortest length.
 
     All three are null if an end has no junction within ``snap_m``, or if no road connects the two.
     """
-    edges = materialize(directed_edges(segment_lines(steps)).drop("geometry"))
-    own_profile = F.concat(F.lit("user:"), "user_id")
-    requests = materialize(_snap_ends(in_progress(trips), edges, snap_m)).withColumn("profile", own_profile)
     factor = F.when(is_preferred(), preferred_factor).when(is_avoided(), avoided_factor)
-    factors = preferences.select(own_profile.alias("profile"), "segment_id", factor.alias("factor")).dropna()
+    factors = preferences.select(_own_profile(), "segment_id", factor.alias("factor")).dropna()
+    search = partial(cheapest_paths, factors=factors, min_factor=min(preferred_factor, avoided_factor, 1.0))
+    return _route(requests, lines, search, snap_m)
+
+
+def habit_routes(requests: DataFrame, lines: DataFrame, weights: DataFrame, snap_m: float = SNAP_M) -> DataFrame:
+    """Like ``preferred_routes``, by each user's weights for road types and turns, which also hold on new roads.
+
+    ``lines`` are the segments with their road type. A user without weights gets the shortest route.
+    """
 
-    searches = requests.unionByName(requests.withColumn("profile", F.lit(_PLAIN_PROFILE)))
-    paths = cheapest_paths(searches, edges, factors, min(preferred_factor, avoided_factor, 1.0))
+    def as_map(columns: Mapping[str, str]) -> Column:
+        return F.map_from_arrays(F.lit(list(columns)), F.array(*columns.values()))
+
+    habits = weights.select(_own_profile(), as_map(ROAD_WEIGHTS).alias("roads"), as_map(TURN_COSTS).alias("turns"))
+    return _route(requests, lines, partial(cheapest_paths, habits=habits), snap_m)
+
+
+def _own_profile() -> Column:
+    return F.concat(F.lit("user:"), "user_id").alias("profile")
+
+
+def _route(
+    trips: DataFrame, lines: DataFrame, search: Callable[[DataFrame, DataFrame], DataFrame], snap_m: float
+) -> DataFrame:
+    edges = materialize(directed_edges(lines))
+    requests = materialize(_snap_ends(trips, edges, snap_m)).select("*", _own_profile())
+    paths = search(requests.unionByName(requests.withColumn("profile", F.lit(_PLAIN_PROFILE))), edges)
     shortest = paths.where(F.col("profile") == _PLAIN_PROFILE).selectExpr(*_ENDS, "cost AS shortest_m")
     routed = requests.join(paths, ["profile", *_ENDS], "left").join(shortest, _ENDS, "left")
     segment_ids = F.transform("path", segment_of).alias("segment_ids")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklore.functions.geo import heading_change_deg
+from tracklore.functions.turns import CHANGE_KINDS, change_kind
 from tracklore.operators.picks import commonest
 from tracklore.operators.quantiles import exact_quantiles
 from tracklore.operators.sequences import Sequences
@@ -14,20 +15,6 @@ from tracklore.tracks.places import grid_places, track_ends
 # A shorter step is standing still, and its heading is noise.
 MIN_MOVE_M = 1.0
 
-# The smallest change of heading, in degrees, that makes each kind of turn.
-SLIGHT_DEG, TURN_DEG, SHARP_DEG, U_TURN_DEG = 20, 45, 135, 170
-
-CHANGE_KINDS = (
-    "straight",
-    "slight_left",
-    "slight_right",
-    "turn_left",
-    "turn_right",
-    "sharp_left",
-    "sharp_right",
-    "u_turn",
-)
-
 
 def is_move() -> Column:
     """Whether a gold point was reached by real movement: not first, not masked and not standing."""
@@ -77,21 +64,9 @@ def _with_change_kind(gold: DataFrame, tracks: Sequences | None) -> DataFrame:
     """Add the kind of change from the previous move; null on a track's first move and on other points."""
     tracks = tracks or track_order(gold)
     heading = F.when(is_move(), F.col("heading_deg"))
-    size = F.abs("change")
-
-    def sided(kind: str) -> Column:
-        return F.when(F.col("change") < 0, f"{kind}_left").otherwise(f"{kind}_right")
-
-    kind = (
-        F.when(size < SLIGHT_DEG, "straight")
-        .when(size < TURN_DEG, sided("slight"))
-        .when(size < SHARP_DEG, sided("turn"))
-        .when(size < U_TURN_DEG, sided("sharp"))
-        .when(size >= U_TURN_DEG, "u_turn")
-    )
     points = tracks.look_back(gold, previous={"heading_before": heading})
     changed = points.withColumn("change", heading_change_deg(F.col("heading_before"), heading))
-    return changed.withColumn("change_kind", kind)
+    return changed.withColumn("change_kind", change_kind(F.col("change")))
 
 
 def _behavior_measures() -> list[Column]:
