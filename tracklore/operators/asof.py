@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tracklore.operators.joins import hint_for_size
 from tracklore.operators.sequences import Sequences
+from tracklore.sources.scratch import materialize
 
 # Intervals are copied to every time slot they touch. Short ones use narrow slots and long ones wide slots.
 NARROW_SLOT_S = 900
@@ -43,14 +44,13 @@ def interval_lookup(
     """
     is_short = F.col("last_second") - F.col("first_second") <= SHORT_INTERVAL_S
     first_slot, last_slot = (F.floor(F.col(end) / F.col("_slot_s")) for end in ("first_second", "last_second"))
-    copies = (
+    copies = materialize(
         intervals.where("first_second <= last_second")
         .select(*(F.col(key).alias(f"_of_{key}") for key in keys), "first_second", "last_second", value)
         .withColumn("_slot_s", F.when(is_short, NARROW_SLOT_S).otherwise(WIDE_SLOT_S))
         .withColumn("_slot", F.explode(F.sequence(first_slot, last_slot)))
         .withColumnRenamed(value, "_value")
     )
-    hint = hint_for_size(copies)
     found = rows.withColumns({"_second": second, value: F.lit(None)})
     for slot_s in (NARROW_SLOT_S, WIDE_SLOT_S):
         holds = [
@@ -59,6 +59,6 @@ def interval_lookup(
             F.col("_second").between(F.col("first_second"), F.col("last_second")),
         ]
         side = copies.where(F.col("_slot_s") == slot_s)
-        joined = found.join(side.hint(hint if hint == "broadcast" else hint_for_size(side)), holds, "left")
+        joined = found.join(side.hint(hint_for_size(side)), holds, "left")
         found = joined.withColumn(value, F.coalesce(value, "_value")).drop(*copies.columns)
     return found.drop("_second")

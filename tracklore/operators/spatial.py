@@ -18,7 +18,9 @@ CIRCLE_CELLS_M = (256.0, 4_096.0, 65_536.0)
 
 # Lines are cut into straight pieces this long, which stray from the great circle by about a millimetre.
 PIECE_LENGTH_M = 250.0
-LINE_CELL_M = 200.0
+
+# A whole network is dense and needs small cells. The lines of one key are few, and larger cells save copies.
+NETWORK_CELL_M, KEYED_LINE_CELL_M = 300.0, 1_000.0
 
 _ROUNDING_MARGIN_M = 0.01
 _CELLS_PER_AXIS = 2**21
@@ -80,12 +82,13 @@ def join_near_lines(
     start, end, spot = Vector.named("_start"), Vector.named("_end"), Vector.named("_spot")
     low, high = (Vector(*map(pick, start, end)) for pick in (F.least, F.greatest))
     line_keys = {key: f"_line_{key}" for key in keys}
-    covers = _cover(_straight_pieces(lines), low, high, F.lit(reach_m), F.lit(LINE_CELL_M))
+    cell_m = KEYED_LINE_CELL_M if keys else NETWORK_CELL_M
+    covers = _cover(_straight_pieces(lines), low, high, F.lit(reach_m), F.lit(cell_m))
     # Lines that belong to a key are about as many as the points, so counting them would not pay.
     covers = covers.withColumnsRenamed(line_keys).hint("merge" if keys else hint_for_size(covers))
     distance = distance_to_piece(spot, start, end)
     in_reach = [
-        cube_of(spot, LINE_CELL_M) == F.col("_cube"),
+        cube_of(spot, cell_m) == F.col("_cube"),
         *(F.col(key) == F.col(line_key) for key, line_key in line_keys.items()),
         distance <= reach_m,
     ]

@@ -3,13 +3,14 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklore.functions.geo import Position, is_invalid, map_cell
 from tracklore.functions.times import SECONDS_PER_HOUR, year_month
 from tracklore.operators.quantiles import exact_quantiles
 from tracklore.plans.gold import MAX_SPEED_MPS
+from tracklore.sources.scratch import materialize
 
 QUARTILES = {"p25_mps": 0.25, "p50_mps": 0.5, "p75_mps": 0.75}
 
@@ -56,7 +57,7 @@ def mode_counts(trips: DataFrame) -> DataFrame:
 
     Modes are free text and may be many, but n trips have at most sqrt(2n) distinct counts to rank.
     """
-    counts = trips.groupBy("transport_mode").agg(F.count("*").alias("trip_count"))
+    counts = materialize(trips.groupBy("transport_mode").agg(F.count("*").alias("trip_count")))
     ahead = F.sum("count").over(Window.orderBy(F.desc("trip_count"))) - F.col("count")
     ranks = counts.groupBy("trip_count").count().withColumn("frequency_rank", (ahead + 1).cast("int"))
     return counts.join(ranks, "trip_count").select("transport_mode", "trip_count", "frequency_rank")
@@ -120,7 +121,7 @@ def cell_coverage(traces: DataFrame) -> DataFrame:
     cells a full-size register array.
     """
 
-    def estimate(name: str):
+    def estimate(name: str) -> Column:
         return F.hll_sketch_estimate(F.hll_sketch_agg(F.xxhash64(name)))
 
     return (

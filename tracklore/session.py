@@ -16,6 +16,8 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Split a hot join key even where the next operator would have reused the join's partitioning.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Bronze has many small files. Overrating their cost would leave the large ones packed into a few tasks.
+    "spark.sql.files.openCostInBytes": "512k",
     # Unlike the legacy INT96 encoding, this one keeps the statistics that let time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
 }
