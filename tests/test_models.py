@@ -104,6 +104,13 @@ def test_motion_features_ignore_block_borders_and_need_labels_to_predict(spark,
     assert modes.fill_in_modes(whole, store, str(tmp_path / "model")).where("predicted IS NOT NULL").isEmpty()
 
 
+def test_a_diary_with_a_single_mode_still_trains(spark, store, tmp_path):
+    rows = [("a", index, "train", "walk", 1.0 + index) for index in range(3)] + [("b", 0, "unlabelled", None, 9.0)]
+    features = spark.createDataFrame(rows, ["source_file", "point_index", "split", "actual", "speed_mps"])
+    filled = modes.fill_in_modes(features, store, str(tmp_path / "model"))
+    assert [row.predicted for row in filled.collect()] == ["walk"] * 4
+
+
 def test_destinations_beat_the_favourite_without_seeing_the_answer(spark, store, sample):
     trips, places = read_tables(spark, sample, TRIPS, KNOWN_PLACES)
     found = destinations.predict_destinations(trips, places, store)

@@ -4,6 +4,8 @@ import pytest
 
 from tests.support import assert_same_rows, groups_split_above, stated
 from tracklore.catalog import all_queries
+from tracklore.schemas import MODE_LABELS, TRACK_POINTS
+from tracklore.sources.tables import empty_table, table_path
 from tracklore.statements import has_statement
 
 QUERIES = {name: query for name, query in all_queries().items() if has_statement(name)}
@@ -33,3 +35,10 @@ def test_query_matches_its_statement(spark, sample, name):
 def test_splitting_long_groups_changes_nothing(spark, sample, name):
     with groups_split_above(spark, 18):
         assert_same_rows(QUERIES[name](spark, sample), stated(name, sample))
+
+
+@pytest.mark.parametrize("name", ["layer_counts", "speed_summary", "travel_totals"])
+def test_reports_on_empty_tables_keep_their_fixed_rows(spark, tmp_path, name):
+    for table in (TRACK_POINTS, MODE_LABELS):
+        empty_table(spark, table).write.parquet(table_path(str(tmp_path), table))
+    assert_same_rows(QUERIES[name](spark, str(tmp_path)), stated(name, str(tmp_path)))

@@ -6,6 +6,7 @@ import pytest
 
 from tests.support import frame, instant, records
 from tracklore.plans import warehouse
+from tracklore.plans.bronze import BRONZE
 from tracklore.plans.silver import SILVER_TRACES, SILVER_TRIPS
 from tracklore.quality.checks import ConstraintError
 
@@ -22,6 +23,15 @@ def points(spark, *rows):
     return frame(spark, SILVER_TRACES, [{**shared, "point_index": index, **row} for index, row in enumerate(rows)])
 
 
+def test_raw_lines_are_loaded_or_refused_but_never_lost(spark, store):
+    shared = {"source_file": "a", "longitude": 1.0, "date_str": "2024-01-01", "time_str": "08:00:00"}
+    lines = [{**shared, "line_no": number, "latitude": lat} for number, lat in enumerate([math.nan, 400.0, 1.0])]
+    with store.change() as change:
+        (loaded,) = records(warehouse.load_raw_points(change, frame(spark, BRONZE, lines), instant("2025-02-01")))
+    assert (loaded["line_no"], loaded["ingested_at"]) == (1, instant("2025-02-01"))
+    assert [row["line_no"] for row in records(store.read(warehouse.REFUSED_RAW_POINTS), "line_no")] == [0, 2]
+
+
 def test_trips_keep_their_ids_when_others_are_added(spark, store):
     for files in (["b", "c"], ["a", "b", "c"]):
         with store.change() as change:

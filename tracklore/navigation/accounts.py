@@ -16,7 +16,8 @@ JOB_LEDGERS = (COUNTED_TRIPS, ROUTE_TOTALS, HABIT_COUNTS, COUNTED_VOTES, SET_ASI
 def erase_accounts(store: TableStore, ids: DataFrame) -> DataFrame:
     """Remove the accounts from all app tables and job ledgers at once, and return the affected app rows.
 
-    The rows stay in the store's superseded folders until those are expired.
+    The rows stay in the store's superseded folders until those are expired. Saved results and the tables of the
+    breadcrumb and review streams are not touched.
     """
     with store.change() as change:
         affected = cascade_delete(change, APP_USERS, ids)

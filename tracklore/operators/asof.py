@@ -21,7 +21,7 @@ def asof_join(
     """Give each left row the other columns of its key's latest right row at or before its time.
 
     Equal times go to the greatest ``tie_break``. Without such a row, or without a time, the columns are null.
-    Both sides are merged into one sequence per key, which ``piece`` cuts by time where a key is hot.
+    Keys are never null. Both sides are merged into one sequence per key, which ``piece`` cuts where it is long.
     """
     added = [name for name in right.columns if name not in (*keys, time)]
     offers = right.where(F.col(time).isNotNull()).select(
