@@ -29,8 +29,9 @@ def link_places(trips: DataFrame, places: DataFrame) -> DataFrame:
     """
     stacked = ", ".join(f"'{end}', {end}_place_id, {point}" for end, point in _ENDS.items())
     ends = trips.selectExpr("id", "user_id", f"stack(2, {stacked}) AS (trip_end, place_id, point)")
-    circles = places.selectExpr("user_id", "id AS place_id", "location", "radius_m")
-    picked = ends.join(circles, ["user_id", "place_id"], "left_semi")
+    picked = ends.join(places.selectExpr("user_id", "id AS place_id"), ["user_id", "place_id"], "left_semi")
+    # Of places with the same circle only the lowest id can win, so copies are never compared with a trip.
+    circles = places.groupBy("user_id", "location", "radius_m").agg(F.min("id").alias("place_id"))
     reached = join_within_radius(
         ends.drop("place_id"), Position.of("point"), circles, Position.of("location"), F.col("radius_m"), ["user_id"]
     )
