@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from tracklore.session import max_broadcast_rows
 
+BUSY_KEY_ROWS = 200
+
 
 def hint_for_size(rows: DataFrame) -> str:
     """The join hint for a side of narrow rows: ``broadcast`` if a count proves it small, else ``merge``.
@@ -14,6 +16,18 @@ def hint_for_size(rows: DataFrame) -> str:
     return "broadcast" if rows.count() <= max_broadcast_rows(rows.sparkSession) else "merge"
 
 
+def join_counted(rows: DataFrame, per_key: DataFrame, key: str, count: str) -> DataFrame:
+    """Inner join with a stored table of one narrow row per key, whose ``count`` column says how many rows have it.
+
+    The busiest keys, of which there are boundedly many, are broadcast, so their rows stay spread over the tasks
+    that read them. Only the rows of the other keys are shuffled.
+    """
+    limit = max(1, max_broadcast_rows(rows.sparkSession) // 10)
+    busiest = F.broadcast(per_key.where(F.col(count) >= BUSY_KEY_ROWS).orderBy(F.desc(count), key).limit(limit))
+    others = rows.join(busiest.select(key), key, "left_anti")
+    return rows.join(busiest, key).unionByName(others.join(per_key, key))
+
+
 def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The stored rows within the batch's range of a whole-number column, as a filter that reaches the scan.
 
