@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklore.llm.arrays import is_first, owner_of, range_indexes, range_mask, run_bounds, true_ranges
-from tracklore.llm.tables import ids_and_texts
+from tracklore.llm.tables import ids_and_texts, shuffle_tasks
 from tracklore.llm.texts import Texts, Words, list_column, window_starts
 
 Units = Texts | Words
@@ -75,8 +75,7 @@ class RepeatSearch:
             raise ValueError(f"a window has 2 to {_WINDOWS_AT_ONCE} units, not {self.window}")
         docs = ids_and_texts(docs).where("doc_id IS NOT NULL")
         size = docs.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
-        tasks = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        needed = math.ceil(size / self.sharding.block_bytes)
+        tasks, needed = shuffle_tasks(docs), math.ceil(size / self.sharding.block_bytes)
         blocks, census_shards = max(tasks, needed), max(tasks, needed // _BLOCKS_PER_CENSUS_SHARD)
 
         def by_block(rows: DataFrame):
@@ -153,7 +152,8 @@ class RepeatSearch:
     def _search_shard(self, ranges: pa.Table) -> pa.Table:
         """The repeats found so far and in this shard, and the stretches in which some window is still the first."""
         ranges = ranges.drop_columns("shard")
-        stretches = ranges.filter(pc.is_valid(ranges["text"])).sort_by([("doc_id", "ascending"), ("start", "ascending")])
+        corpus_order = [("doc_id", "ascending"), ("start", "ascending")]
+        stretches = ranges.filter(pc.is_valid(ranges["text"])).sort_by(corpus_order)
         units = self.cut(Texts.of(stretches["text"]))
         repeated = self.find(units, self.window)
         firsts, _ = true_ranges(window_starts(units.bounds, self.window) & ~repeated, units.bounds)

@@ -1,9 +1,11 @@
-"""Declared schemas of the corpus tables, and the way in which results find their way back to a document."""
+"""Declared schemas of the corpus tables, and the ways in which all operators read and filter them."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracklore.operators.joins import hint_for_size
 from tracklore.schemas import Table
+from tracklore.sources.scratch import materialize
 
 DOCUMENTS = Table(
     "documents", {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
@@ -30,6 +32,17 @@ def text_key() -> Column:
 
 def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, but for those with an unwanted ``doc_id`` and ``text_key``."""
-    keys = unwanted.select(F.struct(F.col("doc_id").cast("bigint").alias("doc_id"), "text_key").alias("key"))
+    keys = materialize(unwanted.select(F.struct("doc_id", "text_key").alias("key")).distinct())
     key = F.struct(docs["doc_id"].cast("bigint").alias("doc_id"), text_key().alias("text_key"))
-    return docs.join(keys, key == keys["key"], "left_anti")
+    return docs.join(keys.hint(hint_for_size(keys)), key == keys["key"], "left_anti")
+
+
+def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
+    """At most ``max_rows`` rows to fit a model on: those with the lowest hash of ``key``, in any partitioning."""
+    draw = F.pmod(F.xxhash64(key), F.lit(1 << 52)) / (1 << 52)
+    # Thinning first keeps the top-k from taking ``max_rows`` from every partition.
+    return rows.where(draw * rows.count() < 2 * max_rows + 100).orderBy(draw, *rows.columns).limit(max_rows)
+
+
+def shuffle_tasks(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

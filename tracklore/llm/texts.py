@@ -27,7 +27,7 @@ def text_slices(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows into slices of about ``slice_bytes`` of ``text``, plus ``row_bytes`` a row."""
     for batch in batches:
-        sizes = pc.binary_length(batch["text"]).to_numpy() + row_bytes
+        sizes = pc.binary_length(batch["text"]).fill_null(0).to_numpy() + row_bytes
         for start, end in pairwise(run_bounds(bounds_of(sizes)[1:] // slice_bytes)):
             yield batch.slice(start, end - start)
 
