@@ -3,10 +3,50 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracklore.llm.decontamination import report_contamination
+from tracklore.llm.licenses import scan_licenses
+from tracklore.llm.near_duplicates import classify_near_duplicates
+from tracklore.llm.packing import cut_into_pieces, pack_pieces, shards_for
 from tracklore.llm.phrase_dedup import remove_repeated_passages
+from tracklore.llm.pii import PATTERN_KINDS, bootstrap_tagger, find_personal_data
+from tracklore.llm.quality import COUNTS, judge_quality
 from tracklore.llm.suffix_dedup import remove_repeated_bytes
-from tracklore.llm.tables import DOCUMENTS
-from tracklore.sources.tables import read_table
+from tracklore.llm.tables import BENCHMARK, DOCUMENTS, LABELS
+from tracklore.llm.toxicity import score_toxicity
+from tracklore.sources.tables import read_table, read_tables
+
+SEQUENCE_TOKENS = 4096
+TOXIC_FROM = 0.3
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The spans of personal data in each document, with counts and a digest of those that the patterns find."""
+    docs = read_table(spark, data_dir, DOCUMENTS)
+    counts = (F.size(_spans_of(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERN_KINDS)
+    digest = F.sha2(_listed(_spans_of(*PATTERN_KINDS)), 256).alias("base_sha256")
+    found = find_personal_data(docs, bootstrap_tagger(docs))
+    return found.select("doc_id", *counts, digest, _listed(F.col("spans")).alias("spans"))
+
+
+def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The license phrases and notices of each document."""
+    scanned = scan_licenses(read_table(spark, data_dir, DOCUMENTS))
+    joined = scanned.withColumns({name: F.array_join(name, ",") for name in ("base_labels", "labels")})
+    return joined.withColumn("n_matches", F.size("matches").cast("bigint")).drop("matches")
+
+
+def benchmark_decontamination(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each document holds a verbatim or edited copy of a benchmark item, and its best one."""
+    return report_contamination(*read_tables(spark, data_dir, DOCUMENTS, BENCHMARK))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The toxicity of each document, learned from the labels of three quarters of them."""
+    docs, labels = read_tables(spark, data_dir, DOCUMENTS, LABELS)
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    scored = score_toxicity(docs, labels.where(~held_out))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, F.to_json("evidence").alias("evidence"))
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,6 +60,18 @@ def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sequence_packing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in the training sequences."""
+    docs = read_table(spark, data_dir, DOCUMENTS)
+    pieces = cut_into_pieces(docs, max_tokens=SEQUENCE_TOKENS).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+    return pack_pieces(pieces, SEQUENCE_TOKENS, shards_for(docs))
+
+
+def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near copies to which each document belongs."""
+    return classify_near_duplicates(read_table(spark, data_dir, DOCUMENTS))
+
+
 def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each document loses when all passages of 20 words that also start earlier are removed."""
     return remove_repeated_passages(read_table(spark, data_dir, DOCUMENTS), min_words=20).select(
@@ -27,5 +79,19 @@ def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality counts of each document, and whether it lies within the fences of its language and source."""
+    judged = judge_quality(read_table(spark, data_dir, DOCUMENTS))
+    return judged.select("doc_id", *COUNTS, "base_failed", "kept", F.array_join("outlying", ",").alias("outlying"))
+
+
 def _total_length(ranges: str) -> Column:
     return F.aggregate(ranges, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
+
+
+def _spans_of(*kinds: str) -> Column:
+    return F.filter("spans", lambda span: span["kind"].isin(*kinds))
+
+
+def _listed(spans: Column) -> Column:
+    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
