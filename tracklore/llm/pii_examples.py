@@ -59,8 +59,12 @@ def planted_examples(docs: DataFrame, count: int) -> DataFrame:
 
 
 def plant(passage: str, pick: random.Random) -> tuple[str, list[tuple[str, int, int]]]:
-    """The passage with the mentions of one made-up entity and of one look-alike, and the spans of the former."""
+    """The passage with the mentions of one made-up entity and of one look-alike, and the spans of the former.
+
+    Some passages also get a headline or a stuttered word, whose capitals mean nothing.
+    """
     words = passage.split(" ")
+    words += [pick.choice(words).title()] * pick.choice([0, 0, 0, 0, 0, 6])
     headline = pick.choice([0, 0, 0, 8])
     placed = [(place, "{}", word.title() if place < headline else word, None) for place, word in enumerate(words)]
     for is_personal in (True, False):

@@ -64,7 +64,7 @@ def find_candidates(texts: Texts, taken: np.ndarray) -> Candidates:
         (shape >= 4, previous, gap_before),
         (shape >= 4, previous, earlier),
         (shape >= 4, earlier, form[before], gap_before),
-        (shape >= 4, word(1)),
+        (own == previous,),
     ]
     features = np.stack([_combined(number, *parts) for number, parts in enumerate(templates, 1)])
 

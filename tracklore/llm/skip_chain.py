@@ -13,8 +13,8 @@ from tracklore.llm.arrays import HashLookup
 
 SWEEPS = 6
 
-_EPOCHS = 80
-_STEP = 0.5
+_EPOCHS = 50
+_STEP = 1.2
 _PRIOR_PRECISION = 0.2
 # A feature seen less often is taken for an accident of the examples.
 _MIN_FEATURE_TEXTS = 4
@@ -45,16 +45,16 @@ class SkipChainModel:
 
     @classmethod
     def fit(cls, graph: TokenGraph, labels: np.ndarray, label_count: int) -> "SkipChainModel":
-        """Maximise the likelihood of the labels under a Gaussian prior, by AdaGrad on the loopy marginals."""
-        sightings = np.stack([graph.features.ravel(), np.tile(graph.text.astype(np.uint64), len(graph.features))])
-        features, texts = np.unique(np.unique(sightings, axis=1)[0], return_counts=True)
+        """Maximise the likelihood of the labels under a Gaussian prior, by RMSProp on the loopy marginals."""
+        _, once_per_text = np.unique(graph.features + graph.text.astype(np.uint64), return_index=True)
+        features, texts = np.unique(graph.features.ravel()[once_per_text], return_counts=True)
         known = HashLookup(features[texts >= _MIN_FEATURE_TEXTS])
         model = cls(known, np.zeros((label_count, len(known.known))), *np.zeros((2, label_count, label_count)))
 
         truth, (tokens, numbers) = np.eye(label_count)[:, labels], model._active_features(graph)
         tables = (model.weights, model.chain, model.skip)
         squares = [np.ones_like(table) for table in tables]
-        for _ in range(_EPOCHS):
+        for step in np.linspace(_STEP, 0, _EPOCHS, endpoint=False):
             marginals, chain_pairs, skip_pairs = model._propagate(graph, tokens, numbers)
             skip_gradient = truth[:, graph.skip[0]] @ truth[:, graph.skip[1]].T - skip_pairs
             gradients = (
@@ -65,7 +65,7 @@ class SkipChainModel:
             for table, gradient, square in zip(tables, gradients, squares):
                 gradient = gradient - _PRIOR_PRECISION * table
                 square += gradient**2 - 0.1 * (square - 1)
-                table += _STEP * gradient / np.sqrt(square)
+                table += step * gradient / np.sqrt(square)
         return model
 
     def _active_features(self, graph: TokenGraph) -> tuple[np.ndarray, np.ndarray]:
