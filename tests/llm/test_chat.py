@@ -37,7 +37,9 @@ def test_no_text_can_forge_a_turn(spark, template):
     controls = [template.opening, template.separator, template.closing, *template.reserved]
     pick, parts = random.Random(0), [*controls, "\\", "\\\\", "<", "[", "/s>", "$1", "\n", "é", " ", "x"]
     texts = ["".join(pick.choices(parts, k=pick.randrange(8))) for _ in range(200)]
-    rows = [(number, turn, role, text) for number, text in enumerate(texts) for turn, role in enumerate([text, "assistant"])]
+    rows = [
+        (number, turn, role, text) for number, text in enumerate(texts) for turn, role in enumerate([text, "assistant"])
+    ]
     examples = read_back(expand_conversations(conversations(spark, *rows), template, learn_to_stop=False), template)
     assert [example["turns"] for example in examples] == [[(text, text), ("assistant", text)] for text in texts]
     assert [example["reply"] for example in examples] == texts

@@ -12,7 +12,9 @@ from tracklore.llm.queries import license_scan
 
 def places_by_brute_force(text: str | None) -> list[tuple[int, str]]:
     words, phrases = words_of(text or ""), [(phrase.split(), label) for phrase, label in PHRASES.items()]
-    return [(at, label) for at in range(len(words)) for phrase, label in phrases if words[at : at + len(phrase)] == phrase]
+    return [
+        (at, label) for at in range(len(words)) for phrase, label in phrases if words[at : at + len(phrase)] == phrase
+    ]
 
 
 @pytest.mark.parametrize("threshold", [0.3, 0.6, 0.8, 1.0])
@@ -53,7 +55,9 @@ def test_phrases_and_edited_notices(spark):
 def test_odd_ids_and_empty_tables(spark):
     notice = "Released under the MIT License."
     scanned = records(scan_licenses(identified(spark, [(1, notice), (1, notice), (1, "none"), (None, notice)])))
-    assert sorted((row["doc_id"] or 0, row["labels"]) for row in scanned) == [(0, ["mit"]), (1, []), *[(1, ["mit"])] * 2]
+    assert sorted(
+        (row["doc_id"] or 0, row["labels"]) for row in scanned
+    ) == [(0, ["mit"]), (1, []), *[(1, ["mit"])] * 2]
     assert scan_licenses(documents(spark, [])).count() == 0
 
 

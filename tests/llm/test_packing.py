@@ -84,7 +84,9 @@ def test_documents_can_be_read_back_from_their_sequences(spark):
     pieces = cut_into_pieces(with_clashing_columns(documents(spark, texts)), max_tokens=64)
     packed = pack_pieces(pieces, 64, shards=3)
     placed = records(packed, "doc_id", "piece")
-    sequences = {row["sequence_id"]: np.frombuffer(row["ids"], TOKEN_TYPE) for row in records(assemble_sequences(packed))}
+    sequences = {
+        row["sequence_id"]: np.frombuffer(row["ids"], TOKEN_TYPE) for row in records(assemble_sequences(packed))
+    }
     read = [[] for _ in texts]
     for piece in placed:
         assert piece["start"] == len(read[piece["doc_id"]]) == 64 * piece["piece"]

@@ -92,12 +92,15 @@ def test_skip_edges_carry_a_label_to_distant_mentions_of_the_same_document(spark
 
 def test_held_out_examples_are_tagged_accurately(spark, tagger):
     texts, spans = zip(*(plant(prose(60, seed), random.Random(seed)) for seed in range(10_000, 10_300)))
-    found, planted = ({(n, span) for n, row in enumerate(rows) for span in row} for rows in (spans_found(spark, texts, tagger), spans))
+    tagged = spans_found(spark, texts, tagger)
+    found, planted = ({(n, span) for n, row in enumerate(rows) for span in row} for rows in (tagged, spans))
     assert len(found & planted) >= 0.93 * max(len(found), len(planted))
 
 
 def test_redaction_keeps_rows_and_columns(spark, tagger):
-    rows = [(1, "é 1.2.3.4@b.example, +1 (555) 555-0100."), (2, None), (3, ""), *[(None, 'the token = "x9f3kq0a7m"')] * 2]
+    rows = [
+        (1, "é 1.2.3.4@b.example, +1 (555) 555-0100."), (2, None), (3, ""), *[(None, 'the token = "x9f3kq0a7m"')] * 2
+    ]
     docs = with_clashing_columns(identified(spark, rows))
     redacted = redact_personal_data(docs.coalesce(1), tagger)
     assert redacted.columns == docs.columns

@@ -66,5 +66,7 @@ def test_held_out_documents_are_scored_accurately_and_calibrated(spark):
             avg(score - toxic) AS bias
         FROM scored JOIN labels USING (doc_id) WHERE held_out
     """
-    (found,) = run_sql(sql, sample_dir("sf0.1"), scored=toxicity_scores(spark, sample_dir("sf0.1")).toArrow()).to_pylist()
+    (found,) = run_sql(
+        sql, sample_dir("sf0.1"), scored=toxicity_scores(spark, sample_dir("sf0.1")).toArrow()
+    ).to_pylist()
     assert found["recall"] > 0.9 and found["precision"] > 0.95 and abs(found["bias"]) < 0.02

@@ -142,7 +142,8 @@ def containment_join(
     # A pair may meet on several words of the prefix. It counts on the first that it shares.
     shared = F.array_intersect("wanted", "terms")
     verified = candidates.where((F.size(shared) >= F.col("needed")) & (F.get(shared, 0) == F.col("term")))
-    return verified.select(*blocks.columns, "template", "label", (F.size(shared) / F.size("wanted")).alias("containment"))
+    containment = F.size(shared) / F.size("wanted")
+    return verified.select(*blocks.columns, "template", "label", containment.alias("containment"))
 
 
 def _read_texts(docs: DataFrame, phrases: Mapping[str, str], vocabulary: list[str], stride: int) -> DataFrame:
@@ -167,7 +168,8 @@ def _places(words: Column, phrase: list[str], label: str) -> Column:
     possible = reduce(Column.__and__, (F.array_contains(words, word) for word in sorted(phrase, key=len, reverse=True)))
     every = F.sequence(F.lit(0), F.size(words) - 1)
     starts = F.filter(every, lambda start: F.slice(words, start + 1, len(phrase)) == _array(phrase))
-    return F.when(possible, F.transform(starts, lambda start: F.struct(start.alias("start"), F.lit(label).alias("label"))))
+    places = F.transform(starts, lambda start: F.struct(start.alias("start"), F.lit(label).alias("label")))
+    return F.when(possible, places)
 
 
 def _rarest_first(blocks: DataFrame, vocabulary: list[str]) -> list[str]:

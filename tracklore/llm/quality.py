@@ -105,11 +105,12 @@ def count_text_features(docs: DataFrame) -> DataFrame:
         "n_lines": F.size("lines"),
     }
     windowed = split.withColumn("windows", _sorted_windows(F.col("words")))
-    return windowed.select("doc_id", "text_key", "origin", *(n.cast("bigint").alias(name) for name, n in counts.items()))
+    named = (count.cast("bigint").alias(name) for name, count in counts.items())
+    return windowed.select("doc_id", "text_key", "origin", *named)
 
 
 def adaptive_fences(counted: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per ``origin``: ``n_docs``, and ``fences``, a map from each signal to its ``low`` and ``high`` bound."""
+    """Per ``origin``: ``n_docs``, and ``fences`` with the ``low`` and ``high`` bound of each signal."""
     values = [F.struct(F.lit(signal.name).alias("signal"), signal.value().alias("value")) for signal in rules.signals]
     observed = counted.where("NOT base_failed").select("origin", F.inline(F.array(*values)))
     language = F.struct("origin.lang").alias("language")
@@ -128,8 +129,8 @@ def adaptive_fences(counted: DataFrame, rules: QualityRules) -> DataFrame:
         origins = origins.join(level, key, "left")
     of_corpus = quartiles("all", ["signal"], 0).agg(as_map("all", F.col("all"))).scalar()
     origins = origins.withColumn("quartiles", F.coalesce("own", "of_language", of_corpus))
-    entries = [(F.lit(s.name), _fence(F.col("quartiles")[s.name], s, rules.spreads)) for s in rules.signals]
-    return origins.select("origin", "n_docs", F.create_map(*(part for entry in entries for part in entry)).alias("fences"))
+    fences = (_fence(F.col("quartiles")[s.name], s, rules.spreads).alias(s.name) for s in rules.signals)
+    return origins.select("origin", "n_docs", F.struct(*fences).alias("fences"))
 
 
 def _fence(quartiles: Column, signal: Signal, spreads: float) -> Column:

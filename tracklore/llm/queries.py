@@ -45,8 +45,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, labels = read_tables(spark, data_dir, DOCUMENTS, LABELS)
     held_out = (F.crc32(F.col("doc_id").cast("string")) % 4).eqNullSafe(2)
     predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
-    scored = score_toxicity(docs, labels.where(~held_out))
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, F.to_json("evidence").alias("evidence"))
+    scored = score_toxicity(docs, labels.where(~held_out)).withColumn("evidence", F.to_json("evidence"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted, "evidence")
 
 
 def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -94,4 +94,5 @@ def _spans_of(*kinds: str) -> Column:
 
 
 def _listed(spans: Column) -> Column:
-    return F.array_join(F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"])), ",")
+    written = F.transform(spans, lambda span: F.concat_ws(":", span["kind"], span["start"], span["end"]))
+    return F.array_join(written, ",")

@@ -32,7 +32,8 @@ def merge_sketches(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
 def sketch_quantiles(sketches: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
     """Per key, the ``count`` of values and a column for each named quantile, within ``RELATIVE_ERROR``."""
     sketch = Window.partitionBy(*keys)
-    reached = sketches.withColumn("reached", F.sum("count").over(sketch.orderBy("bucket")) / F.sum("count").over(sketch))
+    so_far, total = F.sum("count").over(sketch.orderBy("bucket")), F.sum("count").over(sketch)
+    reached = sketches.withColumn("reached", so_far / total)
     value = 2 * F.pow(_GROWTH, "bucket") / (_GROWTH + 1)
     quantiles = [F.min(F.when(F.col("reached") >= share, value)).alias(name) for name, share in shares.items()]
     return reached.groupBy(*keys).agg(F.sum("count").alias("count"), *quantiles)

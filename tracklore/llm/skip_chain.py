@@ -22,7 +22,7 @@ _MIN_FEATURE_TEXTS = 4
 
 @dataclass(frozen=True)
 class TokenGraph:
-    """Tokens with their ``text`` number and hashed ``features`` (a row per template), and two rows of ends per edge kind."""
+    """Tokens with their ``text`` number and hashed ``features`` (a row per template), and both ends of each edge."""
 
     text: np.ndarray
     features: np.ndarray

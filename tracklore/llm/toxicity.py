@@ -67,7 +67,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, voting: NeighbourVoting =
     counted = materialize(count_terms(texts, cues))
     vectors = counted.join(examples, "doc_id").groupBy("terms", "counts")
     distinct = vectors.agg(F.min("doc_id").alias("id"), F.count("*").alias("n"), F.sum("toxic").alias("n_toxic"))
-    fitted = Neighbours(distinct.orderBy("terms", "counts").toArrow(), _inverse_frequencies(counted, len(cues) + 1), voting)
+    inverse_frequencies = _inverse_frequencies(counted, len(cues) + 1)
+    fitted = Neighbours(distinct.orderBy("terms", "counts").toArrow(), inverse_frequencies, voting)
     model = share(docs.sparkSession, fitted)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
