@@ -99,7 +99,9 @@ def test_name_based_uuids_are_stable_and_tell_key_parts_apart(spark):
 def test_broken_json_has_no_fields(spark):
     # Made up for the test: cut-off and malformed documents.
     broken = ['{"kind": "a", "more', '{"kind": "a"} trailing', '{"kind": "a"}}', "{'kind': 'a'}", "", None]
-    rows = ['{"in": {"kind": "b"}, "kind": "a"}', '{"kind": 7}', '{"kind": null}', '{"Kind": "a"}', "[1]", *broken]
+    broken += ['{"kind":"a"},"x":1', '{"kind":"a"},1', '{"kind":"a"},1] ', '{"kind":"a","n":NaN}']
+    rows = ['{"in": {"kind": "b", "kind": "c"}, "kind": "a"}', '{"kind": 7}', '{"kind": null}', '{"Kind": "a"}']
+    rows += ["[1]", *broken]
     fields = evaluate(spark, "body string", rows, json_text.json_field(F.col("body"), "kind"))
     assert fields == ["a", "7", *[None] * (3 + len(broken))]
 
@@ -110,3 +112,10 @@ def test_setting_json_fields_keeps_all_others(spark):
     results = evaluate(spark, "body string", [json.dumps(stored), "[1]", "{"], edited)
     fields = {"share": 1 / 3, "hour": None}
     assert list(map(json.loads, results)) == [stored | fields, fields, fields]
+
+
+def test_repeated_keys_and_odd_strings_survive_an_edit_as_written(spark):
+    kept = r'"keep":1.10,"n":{"k":1,"k":[2,3]},"text":"a,\"}\\"'
+    rows = [f'{{"share":1,{kept},"sh\\u0061re":2}}', "{ }", None]
+    edited = evaluate(spark, "body string", rows, json_text.set_json_fields(F.col("body"), {"share": F.lit(0.5)}))
+    assert edited == [f'{{{kept},"share":0.5}}', '{"share":0.5}', '{"share":0.5}']

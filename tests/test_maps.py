@@ -20,7 +20,7 @@ def route_call(coordinates, at="2024-01-01 12:00", **columns):
 
 def test_searches_show_their_first_features_even_with_missing_fields(spark):
     # Made up for the test: place names, and a body that is cut off.
-    features = [{"center": [1, 2], "place_name": " Mill Lane , Town, Land\t"}, {}, *[{"place_name": "甲，乙"}] * 5]
+    features = [{"center": [1, 2], "place_name": " Mill Lane , Town, Land\t"}, {}, 7, *[{"place_name": "甲，乙"}] * 5]
     body = json.dumps({"features": features})
     calls = responses(
         spark,
@@ -28,6 +28,7 @@ def test_searches_show_their_first_features_even_with_missing_fields(spark):
         {"kind": "geocode", "body": body, "chosen_label": "Gym"},
         {"kind": "suggest", "query_text": " 🚗\t", "body": body},
         {"kind": "geocode", "body": body[:-1]},
+        {"kind": "geocode", "body": f'{body},"x":1'},
     )
     results = search.flatten_place_results(calls)
     shown = [(row["response_id"], row["lng"]) for row in records(results, "response_id", "result_no")]
@@ -41,7 +42,10 @@ def test_searches_show_their_first_features_even_with_missing_fields(spark):
 
 def test_only_a_successful_call_with_a_list_of_pairs_has_a_route(spark):
     failed = [route_call([]), route_call([[1]]), route_call([[1, 2]], http_status=None), route_call([], body="<html>")]
-    routes = records(directions.saved_routes(responses(spark, route_call([[1, 2]]), *failed)), "response_id")
+    good = route_call([[1, 2]])
+    failed += [route_call([[True, False]]), route_call([["1", "3"]]), good | {"body": good["body"] + ',"x":1'}]
+    repeated_key = good | {"body": '{"n":{"k":1,"k":2},' + good["body"][1:]}
+    routes = records(directions.saved_routes(responses(spark, repeated_key, *failed)), "response_id")
     assert [(row["has_route"], row["length_m"], row["max_lat"]) for row in routes] == [
         (True, 0, 2),
         *[(False, None, None)] * len(failed),

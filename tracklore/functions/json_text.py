@@ -1,23 +1,34 @@
-"""Reading and editing JSON that is stored as text and may be broken."""
+"""Reading and editing JSON that is stored as text and may be broken. An object may repeat a key."""
 
 from collections.abc import Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OBJECT = "map<string,variant>"
-_END_MARK = "end of document"
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+# A string, a bracket or comma, or a run of anything else.
+_TOKEN = r'"(?:[^"\\]++|\\.)*+"|[\[\]{},]|[^"\[\]{},]++'
+
+
+def is_json(text: Column) -> Column:
+    """Whether the text is exactly one well-formed JSON value.
+
+    Spark's parsers salvage parts of cut-off documents and ignore text after the first value. So the text is parsed
+    as the first of two list items. The second is its own hash, which the text cannot supply to close the list early.
+    """
+    seal = F.xxhash64(text).cast("string")
+    items = F.from_json(F.concat(F.lit("["), text, F.lit(","), seal, F.lit("]")), "array<string>", _STRICT)
+    return F.slice(items, 2, 2).eqNullSafe(F.array(seal))
 
 
 def read_json(text: Column, schema: str) -> Column:
-    """Parse a document into the declared type; null if it is not exactly one well-formed JSON value.
+    """Parse a document into the declared type; null if it is broken.
 
-    ``from_json`` salvages parts of cut-off documents and the variant parser ignores text after the first
-    value. Parsing the document as a member of an envelope, whose last member must survive, rejects both.
+    A value of another JSON type than the declared one is null, but anything can be read as a string. Of a repeated
+    key, the last value counts.
     """
-    envelope = F.concat(F.lit('{"document":'), text, F.lit(f',"mark":"{_END_MARK}"}}'))
-    parsed = F.try_variant_get(F.try_parse_json(envelope), "$", f"struct<document:{schema},mark:string>")
-    return F.get(F.filter(F.array(parsed), lambda whole: whole["mark"] == _END_MARK), 0)["document"]
+    return F.from_json(F.when(is_json(text), text), schema, _STRICT)
 
 
 def json_field(text: Column, name: str) -> Column:
@@ -26,8 +37,25 @@ def json_field(text: Column, name: str) -> Column:
 
 
 def set_json_fields(text: Column, fields: Mapping[str, Column]) -> Column:
-    """Set top-level fields of a JSON object and keep all others. Anything but an object counts as ``{}``."""
-    stored = F.coalesce(read_json(text, _OBJECT), F.create_map().cast(_OBJECT))
-    kept = F.map_filter(stored, lambda name, _: ~name.isin(*fields))
-    values = F.array(*(value.cast("variant") for value in fields.values()))
-    return F.to_json(F.map_concat(kept, F.map_from_arrays(F.lit(list(fields)), values)))
+    """Set top-level fields of a JSON object and keep all others as written. Anything but an object counts as ``{}``."""
+
+    def stays(member: Column) -> Column:
+        return ~F.get(F.json_object_keys(F.concat(F.lit("{"), member, F.lit("}"))), 0).isin(*fields)
+
+    kept = F.transform(F.filter(_members(text), stays), lambda member: F.concat(member, F.lit(",")))
+    added = F.to_json(F.struct(*(value.alias(name) for name, value in fields.items())), {"ignoreNullFields": "false"})
+    return F.concat(F.lit("{"), F.concat_ws("", kept), F.substr(added, F.lit(2)))
+
+
+def _members(text: Column) -> Column:
+    """The text of each ``"key": value`` of an object, cut at the commas that no string or bracket encloses."""
+    inside = F.regexp_extract(F.when(is_json(text), text), r"(?s)\A\s*\{(.*)\}", 1)
+
+    def take(so_far: Column, token: Column) -> Column:
+        depth = so_far["depth"] + token.isin("{", "[").cast("int") - token.isin("}", "]").cast("int")
+        # Well-formed JSON has no raw NUL, so one can mark the cuts.
+        marked = F.concat(so_far["marked"], F.when((token == ",") & (depth == 0), "\0").otherwise(token))
+        return F.struct(depth.alias("depth"), marked.alias("marked"))
+
+    start = F.struct(F.lit(0).alias("depth"), F.lit("").alias("marked"))
+    return F.split(F.aggregate(F.regexp_extract_all(inside, F.lit(_TOKEN), 0), start, take)["marked"], "\0")

@@ -9,14 +9,15 @@ from tracklore.functions.times import SECONDS_PER_HOUR, time_slot
 from tracklore.operators.asof import asof_join
 from tracklore.sources.scratch import materialize
 
-DIRECTIONS_BODY = "struct<routes:array<struct<geometry:struct<coordinates:array<array<double>>>>>>"
+DIRECTIONS_BODY = "struct<routes:array<string>>"
+ROUTE = "struct<geometry:struct<coordinates:array<array<double>>>>"
 
 _REQUEST = ["user_id", "origin_lon", "origin_lat", "dest_lon", "dest_lat"]
 
 
 def first_routes(responses: DataFrame) -> DataFrame:
     """Each directions call once, with the ``coordinates`` and ``length_m`` of its first route, or nulls."""
-    first = F.get(read_json(F.col("body"), DIRECTIONS_BODY)["routes"], 0)["geometry"]["coordinates"]
+    first = read_json(F.get(read_json(F.col("body"), DIRECTIONS_BODY)["routes"], 0), ROUTE)["geometry"]["coordinates"]
     pairs = F.col("coordinates")
     is_line = (F.size(pairs) > 0) & F.forall(pairs, lambda pair: F.isnotnull(F.get(pair, 0) + F.get(pair, 1)))
     return (

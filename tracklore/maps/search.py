@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from tracklore.functions.json_text import read_json
 from tracklore.functions.text import null_if_empty, trim_white_space
 
-SEARCH_BODY = "struct<features:array<struct<center:array<double>,place_name:string>>>"
+# Features are parsed one by one, so that a wrongly shaped one costs no other its row.
+SEARCH_BODY = "struct<features:array<string>>"
+FEATURE = "struct<center:array<double>,place_name:string>"
 
 # How many places the app shows for each kind of call, and the shortest text for which it suggests any.
 GEOCODE_RESULTS = 1
@@ -19,7 +21,8 @@ def flatten_place_results(responses: DataFrame) -> DataFrame:
     is_geocode = F.col("kind") == "geocode"
     typed_enough = F.length(trim_white_space(F.col("query_text"))) >= MIN_SUGGEST_LENGTH
     shown = F.when(is_geocode, GEOCODE_RESULTS).otherwise(SUGGEST_RESULTS)
-    features = F.slice(read_json(F.col("body"), SEARCH_BODY)["features"], 1, shown)
+    texts = F.slice(read_json(F.col("body"), SEARCH_BODY)["features"], 1, shown)
+    features = F.transform(texts, lambda text: read_json(text, FEATURE))
     # Bodies are parsed before repeats are dropped, so that only the few fields in use are shuffled.
     calls = (
         responses.where(is_geocode | ((F.col("kind") == "suggest") & typed_enough))
