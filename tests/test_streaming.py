@@ -1,5 +1,6 @@
 """Late rows, redeliveries and restarts. Every delivery here starts its stream anew from the checkpoint."""
 
+import time
 from datetime import timedelta
 from decimal import Decimal
 from functools import partial
@@ -9,6 +10,7 @@ from pyspark.errors import StreamingQueryException
 
 from tests.raw_tree import short_walk, write_diary, write_track
 from tests.support import assert_same_rows, degrees_north, frame, instant, records
+from tracklore.navigation.feedback import COUNTED_VOTES, SET_ASIDE_FEEDBACK
 from tracklore.plans import bronze
 from tracklore.schemas import (
     FREQUENTED_ROUTES,
@@ -21,8 +23,8 @@ from tracklore.schemas import (
 )
 from tracklore.sources.folders import Folder
 from tracklore.sources.store import TableStore
-from tracklore.streaming import breadcrumbs, learning, progress, sessions
-from tracklore.streaming.bronze import ingest_overlooked_tracks, ingest_tracks
+from tracklore.streaming import breadcrumbs, erasure, learning, progress, sessions
+from tracklore.streaming.bronze import ingest_tracks
 from tracklore.streaming.sink import read_stream, run_available
 
 
@@ -159,8 +161,7 @@ def test_streamed_bronze_continues_a_batch_run_and_equals_a_full_one(spark, stor
     write_track(root, "008", "a.plt", short_walk(9))
     write_track(root, "008", "_b.plt", short_walk(10))
     run_available(ingest_tracks(store, str(root)))
-    assert store.read(bronze.BRONZE).count() == 9
-    ingest_overlooked_tracks(store, str(root))
+    assert store.read(bronze.BRONZE).count() == 12
     version = store.version()
     run_available(ingest_tracks(store, str(root)))
     assert store.version() == version
@@ -169,3 +170,48 @@ def test_streamed_bronze_continues_a_batch_run_and_equals_a_full_one(spark, stor
     bronze.run_bronze(full, str(root))
     for table in (bronze.BRONZE, bronze.REJECTED_LINES):
         assert_same_rows(store.read(table), full.read(table))
+
+
+def test_a_running_stream_ingests_names_that_spark_hides(store, tmp_path):
+    def wait_for_runs(count):
+        deadline = time.monotonic() + 180
+        while (store.mark(bronze.FINISHED_RUNS) or 0) < count:
+            assert stream.isActive and time.monotonic() < deadline
+            time.sleep(0.2)
+
+    write_track(tmp_path / "raw", "007", "a.plt", short_walk(8))
+    write_track(tmp_path / "upload", "007", "_b.plt", short_walk(9))
+    stream = ingest_tracks(store, str(tmp_path / "raw")).trigger(processingTime="1 second").start()
+    try:
+        wait_for_runs(1)
+        (tmp_path / "upload/007/Trajectory/_b.plt").rename(tmp_path / "raw/007/Trajectory/_b.plt")
+        wait_for_runs(2)
+    finally:
+        stream.stop()
+    assert store.read(bronze.BRONZE).where("endswith(source_file, '/_b.plt')").count() == 3
+
+
+def test_a_quarantined_vote_counts_and_leaves_once_its_step_is_known(store, seed, deliver):
+    for steps, quarantined in (([], 1), ([{"id": "s", "trip_id": "t", "segment_id": "road"}], 0)):
+        seed(ROUTE_STEPS, *steps)
+        deliver(partial(learning.learn_from_feedback, refine_profiles=False), {STEP_FEEDBACK: [vote("a", 0, "liked")]})
+        assert store.read(SET_ASIDE_FEEDBACK).count() == quarantined
+    assert store.read(SEGMENT_PREFERENCES).first().times_liked == 1
+
+
+def test_late_rows_do_not_bring_an_erased_account_back(spark, store, seed, deliver):
+    def deliver_all(first_id):
+        crumbs = [crumb(first_id + n, first_id, trip=name) for n, name in enumerate(["t", "theirs", "unknown"])]
+        deliver(breadcrumbs.land, {GPS_TRACES: crumbs})
+        votes = [vote(f"{first_id} {user}", first_id, "liked", user) for user in ("u", "other")]
+        deliver(partial(learning.learn_from_feedback, refine_profiles=False), {STEP_FEEDBACK: votes})
+
+    seed(TRIPS, trip(), trip("theirs", user_id="other"))
+    seed(ROUTE_STEPS, {"id": "s", "trip_id": "t", "segment_id": "road"})
+    deliver_all(10)
+    erasure.erase_from_streams(store, spark.createDataFrame([("u",)], ["id"]))
+    seed(TRIPS, trip("theirs", user_id="other"))
+    deliver_all(20)
+    assert [row["id"] for row in records(store.read(breadcrumbs.LANDED), "id")] == [11, 12, 21, 22]
+    for table in (COUNTED_VOTES, SEGMENT_PREFERENCES):
+        assert [row["user_id"] for row in records(store.read(table))] == ["other"]

@@ -1,4 +1,6 @@
-"""Erasing accounts."""
+"""Erasing accounts, and keeping them erased."""
+
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
@@ -7,21 +9,44 @@ from tracklore.navigation.post_trip import COUNTED_TRIPS
 from tracklore.navigation.profiles import HABIT_COUNTS
 from tracklore.navigation.routes import ROUTE_TOTALS
 from tracklore.quality.cascade import cascade_delete
-from tracklore.schemas import APP_USERS
-from tracklore.sources.store import TableStore
+from tracklore.schemas import APP_USERS, TRIPS, Table
+from tracklore.sources.store import Change, TableStore
 
 JOB_LEDGERS = (COUNTED_TRIPS, ROUTE_TOTALS, HABIT_COUNTS, COUNTED_VOTES, SET_ASIDE_FEEDBACK)
 
+# Only the ids remain, by which late deliveries are recognised.
+ERASED_ACCOUNTS = Table("erased_accounts", {"user_id": "string"})
+ERASED_TRIPS = Table("erased_trips", {"trip_id": "string"})
+
 
-def erase_accounts(store: TableStore, ids: DataFrame) -> DataFrame:
-    """Remove the accounts from all app tables and job ledgers at once, and return the affected app rows.
+def erase_accounts(store: TableStore, ids: DataFrame, derived: Iterable[Table] = JOB_LEDGERS) -> DataFrame:
+    """Remove the accounts from all app tables and the ``derived`` ones at once, and return the affected app rows.
 
-    The rows stay in the store's superseded folders until those are expired. Saved results and the tables of the
-    breadcrumb and review streams are not touched.
+    The rows stay in the store's superseded folders until those are expired. Saved results are not touched.
     """
     with store.change() as change:
-        affected = cascade_delete(change, APP_USERS, ids)
-        for ledger in filter(store.has, JOB_LEDGERS):
-            kept = change.read(ledger).join(ids.selectExpr("id AS user_id"), "user_id", "left_anti")
-            change.replace(ledger, kept)
-    return affected
+        erase_rows(change, ids, derived)
+        return cascade_delete(change, APP_USERS, ids)
+
+
+def erase_rows(change: Change, ids: DataFrame, tables: Iterable[Table]) -> None:
+    """Record the accounts and their trips as erased, and remove their rows from those tables that exist."""
+    change.replace(ERASED_ACCOUNTS, change.read_or_empty(ERASED_ACCOUNTS).union(ids.select("id")).distinct())
+    change.replace(ERASED_TRIPS, _erased_trips(change).distinct())
+    for table in filter(change.has, tables):
+        change.replace(table, without_erased(change, change.read(table)))
+
+
+def without_erased(change: Change, rows: DataFrame) -> DataFrame:
+    """The rows that no erased account owns. The owner is the ``user_id``, or without one the user of the trip."""
+    if not change.has(ERASED_ACCOUNTS):
+        return rows
+    if "user_id" in rows.columns:
+        return rows.join(change.read(ERASED_ACCOUNTS), "user_id", "left_anti").select(rows.columns)
+    return rows.join(_erased_trips(change), "trip_id", "left_anti").select(rows.columns)
+
+
+def _erased_trips(change: Change) -> DataFrame:
+    """The trips recorded as erased, and those of erased accounts that the trips table has by now."""
+    present = change.read_or_empty(TRIPS).join(change.read(ERASED_ACCOUNTS), "user_id", "left_semi")
+    return change.read_or_empty(ERASED_TRIPS).union(present.select("id"))

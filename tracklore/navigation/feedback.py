@@ -26,6 +26,7 @@ from tracklore.schemas import (
     USER_SEGMENT,
     Table,
 )
+from tracklore.sources.partitions import ByHash, ByTime
 from tracklore.sources.scratch import materialize, scratch_scope
 from tracklore.sources.store import Change, TableStore
 
@@ -42,8 +43,11 @@ COUNTED_VOTES = Table(
         "trip_id": "string",
     },
     key=tuple(OPINION),
+    split=ByHash("user_id"),
+)
+SET_ASIDE_FEEDBACK = Table(
+    "set_aside_feedback", {**STEP_FEEDBACK.columns, "reason": "string"}, key=("id",), split=ByTime("created_at")
 )
-SET_ASIDE_FEEDBACK = Table("set_aside_feedback", {**STEP_FEEDBACK.columns, "reason": "string"})
 
 
 def is_vote() -> Column:
@@ -94,8 +98,8 @@ def liked_shares(votes_on_routes: DataFrame) -> DataFrame:
 
 def store_liked_shares(change: Change, shares: DataFrame, now: datetime) -> None:
     """Set ``liked_share`` in the profiles of stored routes. No route is added."""
-    refined = set_profile_fields(change.read_or_empty(FREQUENTED_ROUTES), shares, ["liked_share"], now)
-    change.upsert(FREQUENTED_ROUTES, refined)
+    routes = change.read_or_empty(FREQUENTED_ROUTES, near=shares)
+    change.upsert(FREQUENTED_ROUTES, set_profile_fields(routes, shares, ["liked_share"], now))
 
 
 def apply_feedback(change: Change, feedback: DataFrame, batch_time: datetime, refine_profiles: bool = True) -> None:
@@ -103,14 +107,16 @@ def apply_feedback(change: Change, feedback: DataFrame, batch_time: datetime, re
     located = materialize(with_step(feedback, change.read(ROUTE_STEPS)))
     _set_aside(change, located)
     vote = F.struct("created_at", "id", "sentiment")
+    counted = change.read_or_empty(COUNTED_VOTES, near=located)
     news = materialize(
         latest_votes(located.where("trip_id IS NOT NULL").drop("note"))
-        .join(change.read_or_empty(COUNTED_VOTES).select(*OPINION, vote.alias("old")), OPINION, "left")
+        .join(counted.select(*OPINION, vote.alias("old")), OPINION, "left")
         .where(F.isnull("old") | (vote > F.col("old")))
     )
     if news.isEmpty():
         return
-    change.upsert(SEGMENT_PREFERENCES, _voted_segments(change.read_or_empty(SEGMENT_PREFERENCES), news, batch_time))
+    preferences = change.read_or_empty(SEGMENT_PREFERENCES, near=news)
+    change.upsert(SEGMENT_PREFERENCES, _voted_segments(preferences, news, batch_time))
     change.upsert(COUNTED_VOTES, news)
     if refine_profiles:
         store_liked_shares(change, _shares_concerned(change, news), batch_time)
@@ -124,23 +130,25 @@ def run_feedback(store: TableStore, feedback: DataFrame, batch_time: datetime) -
 
 def _shares_concerned(change: Change, news: DataFrame) -> DataFrame:
     """The liked shares, over all counted votes, of the place pairs that got a new one."""
-    trips = change.read(TRIPS).join(news.select("user_id").distinct(), "user_id", "left_semi")
-    votes = materialize(route_votes(change.read(COUNTED_VOTES), trips, change.read(KNOWN_PLACES)))
+    votes, trips, places = (change.read(table, near=news) for table in (COUNTED_VOTES, TRIPS, KNOWN_PLACES))
+    trips = trips.join(news.select("user_id").distinct(), "user_id", "left_semi")
+    votes = materialize(route_votes(votes, trips, places))
     concerned = votes.join(news, OPINION, "left_semi").select(PLACE_PAIR).distinct()
     return liked_shares(votes).join(concerned, PLACE_PAIR, "left_semi")
 
 
 def _set_aside(change: Change, located: DataFrame) -> None:
-    """Quarantine what no preference can take. It counts if it is offered again once its step is known."""
+    """Quarantine what no preference can take. Offered again once its step is known, it counts and leaves."""
     reason = (
         F.when(~is_vote(), "bad_sentiment")
         .when(F.isnull("trip_id"), "unknown_step")
         .when(F.isnull("segment_id"), "no_segment")
     )
-    unusable = located.withColumn("reason", reason).where("reason IS NOT NULL")
-    unseen = unusable.join(change.read_or_empty(SET_ASIDE_FEEDBACK), "id", "left_anti")
-    if not unseen.isEmpty():
-        change.append(SET_ASIDE_FEEDBACK, unseen.dropDuplicates(["id"]))
+    stored = change.read_or_empty(SET_ASIDE_FEEDBACK, near=located).selectExpr("id", "reason AS earlier")
+    changed = located.withColumn("reason", reason).join(stored, "id", "left").where("NOT reason <=> earlier")
+    if not changed.isEmpty():
+        unusable = changed.where("reason IS NOT NULL").dropDuplicates(["id"])
+        change.upsert(SET_ASIDE_FEEDBACK, unusable, dropped=changed.select("id", "created_at"))
 
 
 def _voted_segments(preferences: DataFrame, news: DataFrame, now: datetime) -> DataFrame:

@@ -6,7 +6,7 @@ counts once however often it is offered, and a stopped run leaves nothing half d
 
 from collections.abc import Callable, Collection, Mapping
 from datetime import datetime
-from functools import reduce
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -22,38 +22,55 @@ from tracklore.schemas import (
     SEGMENT_PREFERENCES,
     Table,
 )
-from tracklore.sources.scratch import materialize, scratch_scope
+from tracklore.sources.partitions import ByTime
+from tracklore.sources.scratch import materialize
 from tracklore.sources.store import Change, TableStore
+from tracklore.sources.tables import empty_table
 
-COUNTED_TRIPS = Table("counted_trips", {"id": "string", "user_id": "string", "update_name": "string"})
+COUNTED_TRIPS = Table(
+    "counted_trips",
+    {"id": "string", "user_id": "string", "created_at": "timestamp", "updates": "array<string>"},
+    split=ByTime("created_at"),
+)
+
+
+class Batch(NamedTuple):
+    """The trips that an update has yet to count, the steps of all trips of the run, and its time."""
 
+    trips: DataFrame
+    steps: DataFrame
+    now: datetime
 
-def _count_visits(change: Change, linked: DataFrame, now: datetime) -> DataFrame:
-    return change.upsert(KNOWN_PLACES, places.visited_places(change.read(KNOWN_PLACES), linked, now))
 
+def _count_visits(change: Change, batch: Batch) -> DataFrame:
+    stored = change.read(KNOWN_PLACES, near=batch.trips)
+    return change.upsert(KNOWN_PLACES, places.visited_places(stored, batch.trips, batch.now))
 
-def _merge_routes(change: Change, linked: DataFrame, now: datetime) -> DataFrame:
-    stored, batch = change.read_or_empty(FREQUENTED_ROUTES), routes.trip_totals(linked, change.read(ROUTE_STEPS))
-    totals = routes.grown_totals(stored, change.read_or_empty(routes.ROUTE_TOTALS), batch)
+
+def _merge_routes(change: Change, batch: Batch) -> DataFrame:
+    stored = change.read_or_empty(FREQUENTED_ROUTES, near=batch.trips)
+    totals = change.read_or_empty(routes.ROUTE_TOTALS, near=batch.trips)
+    totals = routes.grown_totals(stored, totals, routes.trip_totals(batch.trips, batch.steps))
     totals = change.upsert(routes.ROUTE_TOTALS, totals)
-    return change.upsert(FREQUENTED_ROUTES, routes.routes_for_totals(stored, totals, now))
+    return change.upsert(FREQUENTED_ROUTES, routes.routes_for_totals(stored, totals, batch.now))
 
 
-def _learn_profiles(change: Change, linked: DataFrame, now: datetime) -> DataFrame:
-    batch = profiles.habit_counts(linked, change.read(ROUTE_STEPS), change.read(GPS_TRACES))
-    batch = change.append(profiles.HABIT_COUNTS, batch)
-    learned = profiles.distil(change.read(profiles.HABIT_COUNTS).join(batch, PLACE_PAIR, "left_semi"))
-    refined = profiles.set_profile_fields(change.read(FREQUENTED_ROUTES), learned, profiles.PROFILE_FIELDS, now)
+def _learn_profiles(change: Change, batch: Batch) -> DataFrame:
+    added = profiles.habit_counts(batch.trips, batch.steps, change.read(GPS_TRACES))
+    added = change.append(profiles.HABIT_COUNTS, added)
+    counts, stored = (change.read(table, near=added) for table in (profiles.HABIT_COUNTS, FREQUENTED_ROUTES))
+    learned = profiles.distil(counts.join(added, PLACE_PAIR, "left_semi"))
+    refined = profiles.set_profile_fields(stored, learned, profiles.PROFILE_FIELDS, batch.now)
     return change.upsert(FREQUENTED_ROUTES, refined)
 
 
-def _count_traversals(change: Change, trips: DataFrame, now: datetime) -> DataFrame:
-    stored, steps = change.read_or_empty(SEGMENT_PREFERENCES), change.read(ROUTE_STEPS)
-    return change.upsert(SEGMENT_PREFERENCES, preferences.traversed_segments(stored, trips, steps, now))
+def _count_traversals(change: Change, batch: Batch) -> DataFrame:
+    stored = change.read_or_empty(SEGMENT_PREFERENCES, near=batch.trips)
+    return change.upsert(SEGMENT_PREFERENCES, preferences.traversed_segments(stored, *batch))
 
 
 # Profiles follow routes, because a new place pair needs its route first.
-UPDATES: Mapping[str, Callable[[Change, DataFrame, datetime], DataFrame]] = {
+UPDATES: Mapping[str, Callable[[Change, Batch], DataFrame]] = {
     "visits": _count_visits,
     "routes": _merge_routes,
     "profiles": _learn_profiles,
@@ -67,23 +84,36 @@ def apply_trips(
     """Apply the named updates for the completed trips they have not counted; return the rows each wrote."""
     if unknown := set(updates) - set(UPDATES):
         raise ValueError(f"unknown updates {sorted(unknown)}; choose from {list(UPDATES)}")
-    finished = completed(trips).dropDuplicates(["id"])
-    needs_places = any(name != "traversals" for name in updates)
-    batch = materialize(places.link_places(finished, change.read(KNOWN_PLACES)) if needs_places else finished)
-    ledger, written, counted = change.read_or_empty(COUNTED_TRIPS), {}, []
-    for name in (name for name in UPDATES if name in updates):
-        fresh = batch.join(ledger.where(F.col("update_name") == name), "id", "left_anti")
-        if not fresh.isEmpty():
-            written[name] = UPDATES[name](change, fresh, batch_time)
-            counted.append(fresh.withColumn("update_name", F.lit(name)))
-    if counted:
-        change.append(COUNTED_TRIPS, reduce(DataFrame.unionByName, counted))
-    return written
+    due = materialize(_uncounted(change, completed(trips).dropDuplicates(["id"]), updates))
+    needed = due.select(F.explode("updates")).agg(F.collect_set("col")).first()[0]
+    if not needed:
+        return {}
+    if needed != ["traversals"]:
+        due = materialize(places.link_places(due, change.read(KNOWN_PLACES, near=due)))
+    steps = empty_table(trips.sparkSession, ROUTE_STEPS) if needed == ["visits"] else _steps_of(change, due)
+
+    change.append(COUNTED_TRIPS, due)
+    batches = {name: Batch(due.where(F.array_contains("updates", name)), steps, batch_time) for name in needed}
+    return {name: update(change, batches[name]) for name, update in UPDATES.items() if name in needed}
 
 
 def run_post_trip(
     store: TableStore, trips: DataFrame, batch_time: datetime, updates: Collection[str] = tuple(UPDATES)
 ) -> dict[str, DataFrame]:
     """Publish ``apply_trips`` for one batch."""
-    with scratch_scope(), store.change() as change:
+    with store.change() as change:
         return apply_trips(change, trips, batch_time, updates)
+
+
+def _uncounted(change: Change, trips: DataFrame, updates: Collection[str]) -> DataFrame:
+    """The trips that lack any of the updates, with the ``updates`` that they lack."""
+    ledger = change.read_or_empty(COUNTED_TRIPS, near=trips)
+    counted = ledger.groupBy("id").agg(F.flatten(F.collect_list("updates")).alias("updates"))
+    lacking = F.array_except(F.lit(list(updates)), F.coalesce("updates", F.array()))
+    return trips.join(counted, "id", "left").withColumn("updates", lacking).where("size(updates) > 0")
+
+
+def _steps_of(change: Change, trips: DataFrame) -> DataFrame:
+    ids = trips.selectExpr("id AS trip_id")
+    steps = change.read(ROUTE_STEPS, near=ids).drop("id", "instruction", "geometry")
+    return materialize(steps.join(ids, "trip_id", "left_semi"))

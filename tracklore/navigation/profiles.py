@@ -19,6 +19,7 @@ from tracklore.navigation.trips import is_turn, road_type, with_trip
 from tracklore.operators.changes import apply_updates
 from tracklore.operators.picks import most_frequent
 from tracklore.schemas import PLACE_PAIR, Table
+from tracklore.sources.partitions import ByHash
 
 # A pair's steps are counted in one row per road type, and its trips in one row per starting hour.
 HABIT_COUNTS = Table(
@@ -36,6 +37,7 @@ HABIT_COUNTS = Table(
         "entry_east": "double",
         "entry_north": "double",
     },
+    split=ByHash("user_id"),
 )
 
 PROFILE_FIELDS = ("left_turn_share", "u_turns", "road_type", "typical_hour", "entry_heading_deg")

@@ -12,6 +12,7 @@ from tracklore.operators.changes import apply_updates, apply_upserts
 from tracklore.operators.pagerank import page_rank
 from tracklore.operators.sequences import Sequences
 from tracklore.schemas import FREQUENTED_ROUTES, PLACE_PAIR, Table
+from tracklore.sources.partitions import ByHash
 from tracklore.sources.scratch import materialize
 
 # A route stores rounded means, and not every trip has a distance or duration. Adding batches to those means
@@ -27,6 +28,7 @@ ROUTE_TOTALS = Table(
         "duration_weight": "bigint",
     },
     key=tuple(PLACE_PAIR),
+    split=ByHash("user_id"),
 )
 
 _TOTALS = [name for name in ROUTE_TOTALS.columns if name not in PLACE_PAIR]
@@ -34,7 +36,7 @@ _STORED_MEANS = {"distance": "distance_meters", "duration": "duration_seconds"}
 
 
 def trip_totals(linked: DataFrame, steps: DataFrame) -> DataFrame:
-    """The totals of linked trips per place pair. A negative duration is as unknown as a missing one."""
+    """The totals of linked trips and their steps per place pair. A negative duration counts as unknown."""
     lengths = steps.groupBy(F.col("trip_id").alias("id")).agg(F.sum("distance_meters").alias("distance"))
     seconds = elapsed_seconds(F.col("started_at"), F.col("ended_at"))
     return (

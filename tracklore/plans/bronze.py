@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tracklore.plans.labels import assign_transport_modes
 from tracklore.schemas import Table
 from tracklore.sources import raw_logs
+from tracklore.sources.partitions import ByUser
 from tracklore.sources.scratch import materialize, scratch_scope
 from tracklore.sources.store import Change, TableStore
 from tracklore.sources.tree import list_tree, read_lines
@@ -18,6 +19,8 @@ log = logging.getLogger(__name__)
 
 # A large ingest is published in waves of about this much raw text, so that a stop loses one wave at most.
 WAVE_BYTES = 2**40
+# A wave also has so few diaries that their labels can be broadcast, and the points need no shuffle.
+WAVE_DIARY_BYTES = 16 * 2**20
 
 BRONZE = Table(
     "bronze",
@@ -32,11 +35,12 @@ BRONZE = Table(
         "transport_mode": "string",
         "line_no": "bigint",
     },
-    key=("user_id",),
-    split_by=("user_id",),
+    split=ByUser(on_demand=False),
 )
 REJECTED_LINES = Table(
-    "rejected_lines", {"file_path": "string", "line_no": "bigint", "reason": "string", "line_text": "string"}
+    "rejected_lines",
+    {"file_path": "string", "line_no": "bigint", "reason": "string", "line_text": "string"},
+    split=ByUser("substring_index(file_path, '/', 1)"),
 )
 INGESTED_FILES = Table(
     "ingested_files",
@@ -47,7 +51,7 @@ INGESTED_FILES = Table(
         "modified_at": "timestamp",
         "run_no": "int",
     },
-    key=("user_id",),
+    split=ByUser(),
 )
 
 FINISHED_RUNS = "finished_ingest_runs"
@@ -73,14 +77,18 @@ def list_raw_files(store: TableStore, raw_root: str) -> DataFrame:
     return materialize(raw_logs.with_user(list_tree(store.spark, raw_root)))
 
 
-def parse_logs(files: DataFrame, raw_root: str, strict: bool = False) -> ParsedLogs:
-    """Read the tracks and diaries among the listed files, and label the points."""
-    tracks = materialize(raw_logs.parse_track_lines(read_lines(files.where(raw_logs.is_track_file()), raw_root)))
+def append_logs(change: Change, files: DataFrame, raw_root: str, strict: bool = False) -> ParsedLogs:
+    """Add the tracks among the listed files to bronze, labelled from the diaries among them.
+
+    A task takes neighbouring paths, and so few users. It parses, labels and writes their lines in one pass.
+    """
     diaries = materialize(raw_logs.parse_diary_lines(read_lines(files.where(raw_logs.is_diary_file()), raw_root)))
-    points = raw_logs.good_lines(tracks).withColumnRenamed("file_path", "source_file")
-    labelled = assign_transport_modes(points, raw_logs.good_lines(diaries)).select(*BRONZE.columns)
-    # Rebalancing gives a small user one file and spreads a large user over many tasks.
-    logs = ParsedLogs(labelled.hint("rebalance", "user_id"), *map(raw_logs.rejected_lines, (tracks, diaries)))
+    tracks = raw_logs.parse_track_lines(read_lines(files.where(raw_logs.is_track_file()), raw_root))
+    labelled = assign_transport_modes(tracks, raw_logs.good_lines(diaries))
+    lines = labelled.withColumnRenamed("file_path", "source_file").select(*BRONZE.columns, "reason", "line_text")
+    points, malformed = change.append_good(BRONZE, lines, F.isnull("reason"))
+    rejected = map(raw_logs.rejected_lines, (malformed.withColumnRenamed("source_file", "file_path"), diaries))
+    logs = ParsedLogs(points, *rejected)
     if strict:
         fail_on_rejects(logs.rejected_lines)
     return logs
@@ -109,21 +117,21 @@ def run_bronze(store: TableStore, raw_root: str, strict: bool = False, wave_byte
     finished = store.read_or_empty(INGESTED_FILES).selectExpr("user_id", "true AS skipped").distinct()
     files = list_raw_files(store, raw_root).join(finished, "user_id", "left").fillna({"skipped": False})
     pending = files.where("NOT skipped").withColumn("run_no", F.lit(run_no))
-    file_count, size = pending.agg(F.count("*"), F.sum("size_bytes")).first()
-    waves = max(1, math.ceil((size or 0) / wave_bytes)) if file_count or not store.has(BRONZE) else 0
+    load = F.col("size_bytes") / F.when(raw_logs.is_diary_file(), WAVE_DIARY_BYTES).otherwise(wave_bytes)
+    file_count, total_load = pending.agg(F.count("*"), F.sum(load)).first()
+    waves = max(1, math.ceil(total_load or 0)) if file_count or not store.has(BRONZE) else 0
     log.info("bronze: %d files of unfinished users, in %d waves", file_count, waves)
 
     outcomes = files.selectExpr("user_id", "skipped", "0 AS rows_written")
     for wave in range(waves):
         due = pending.where(F.pmod(F.xxhash64("user_id"), waves) == wave)
         with scratch_scope(), store.change() as change:
-            logs = parse_logs(due, raw_root, strict)
-            written = change.append(BRONZE, logs.points)
+            logs = append_logs(change, due, raw_root, strict)
             change.append(REJECTED_LINES, logs.rejected_lines)
             change.append(INGESTED_FILES, due)
             if wave == waves - 1:
                 count_run(change)
-        outcomes = outcomes.union(written.selectExpr("user_id", "false", "1"))
+        outcomes = outcomes.union(logs.points.selectExpr("user_id", "false", "1"))
     totals = F.bool_or("skipped").alias("skipped"), F.sum("rows_written").alias("rows_written")
     return outcomes.groupBy("user_id").agg(*totals)
 

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tracklore.plans.silver import SILVER_TRACES, SILVER_TRIPS, LayerSize
 from tracklore.schemas import Table
+from tracklore.sources.partitions import ByUser
 from tracklore.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -33,7 +34,7 @@ GOLD = Table(
         "trip_duration_s": "double",
         "transport_mode": "string",
     },
-    key=("user_id",),
+    split=ByUser(),
 )
 
 TRACK_AND_TIME = ["source_file", "recorded_at"]

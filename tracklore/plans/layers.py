@@ -1,6 +1,7 @@
 """Running the layers by name, and refreshing them when files arrive late."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ from tracklore.plans.silver import SILVER_TRACES, SILVER_TRIPS, LayerSize, clean
 from tracklore.sources import raw_logs
 from tracklore.sources.scratch import materialize, scratch_scope
 from tracklore.sources.store import TableStore
+from tracklore.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
@@ -48,8 +50,8 @@ def run_all_layers(store: TableStore, raw_root: str, strict: bool = False) -> No
 def refresh_layers(store: TableStore, raw_root: str, strict: bool = False) -> DataFrame:
     """Rebuild the users with a new or changed track or diary in all layers at once, and return them.
 
-    A user is rebuilt whole, because a late diary labels their older tracks too. The stored files of other
-    users are not touched. The raw tree is expected to gain data, not to lose it.
+    A user is rebuilt whole, because a late diary labels their older tracks too. Only their partitions are
+    replaced; no file of another user is read or written. The raw tree is expected to gain data, not to lose it.
     """
     ingested = store.read(bronze.INGESTED_FILES)
     _catch_up_with_bronze(store, strict)
@@ -59,7 +61,7 @@ def refresh_layers(store: TableStore, raw_root: str, strict: bool = False) -> Da
         arrived.where(raw_logs.is_track_file() | raw_logs.is_diary_file()).select("user_id").distinct()
     )
     if not users.isEmpty():
-        _rebuild_users(store, users, files.join(users, "user_id", "left_semi"), raw_root, strict)
+        _rebuild_users(store, materialize(files.join(users, "user_id", "left_semi")), raw_root, strict)
     return users
 
 
@@ -71,15 +73,13 @@ def _catch_up_with_bronze(store: TableStore, strict: bool) -> None:
         run_layer("gold", store)
 
 
-def _rebuild_users(store: TableStore, users: DataFrame, files: DataFrame, raw_root: str, strict: bool) -> None:
+def _rebuild_users(store: TableStore, files: DataFrame, raw_root: str, strict: bool) -> None:
     with scratch_scope(), store.change() as change:
-        logs = bronze.parse_logs(files, raw_root, strict)
-        points = change.upsert(bronze.BRONZE, logs.points)
-        traces = change.upsert(SILVER_TRACES, clean_traces(parse_timestamps(points)))
-        trips = change.upsert(SILVER_TRIPS, summarize_trips(traces))
-        change.upsert(GOLD, training_points(traces, trips))
-
-        earlier = raw_logs.with_user(change.read_or_empty(bronze.REJECTED_LINES))
-        of_others = earlier.join(users, "user_id", "left_anti").drop("user_id")
-        change.replace(bronze.REJECTED_LINES, of_others.unionByName(logs.rejected_lines))
-        change.upsert(bronze.INGESTED_FILES, files.withColumn("run_no", F.lit(bronze.count_run(change))))
+        replace = partial(change.replace_partitions, of=files)
+        replace(bronze.BRONZE, empty_table(store.spark, bronze.BRONZE))
+        logs = bronze.append_logs(change, files, raw_root, strict)
+        traces = replace(SILVER_TRACES, clean_traces(parse_timestamps(logs.points)))
+        trips = replace(SILVER_TRIPS, summarize_trips(traces))
+        replace(GOLD, training_points(traces, trips))
+        replace(bronze.REJECTED_LINES, logs.rejected_lines)
+        replace(bronze.INGESTED_FILES, files.withColumn("run_no", F.lit(bronze.count_run(change))))

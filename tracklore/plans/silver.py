@@ -13,6 +13,7 @@ from tracklore.operators.sequences import Sequences
 from tracklore.plans.bronze import BRONZE, fail_on_rejects
 from tracklore.plans.labels import parse_timestamps
 from tracklore.schemas import Table
+from tracklore.sources.partitions import ByUser
 from tracklore.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -32,7 +33,7 @@ SILVER_TRACES = Table(
         "speed_mps": "double",
         "heading_deg": "double",
     },
-    key=("user_id",),
+    split=ByUser(),
 )
 SILVER_TRIPS = Table(
     "silver_trips",
@@ -46,7 +47,7 @@ SILVER_TRIPS = Table(
         "distance_m": "double",
         "duration_s": "double",
     },
-    key=("user_id",),
+    split=ByUser(),
 )
 UNTIMED_POINTS = Table("untimed_points", BRONZE.columns)
 

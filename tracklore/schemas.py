@@ -3,6 +3,8 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
+from tracklore.sources.partitions import ByHash, Split
+
 POINT = "struct<lon:double,lat:double>"
 LINE = f"array<{POINT}>"
 
@@ -11,14 +13,14 @@ LINE = f"array<{POINT}>"
 class Table:
     """A table's name and layout.
 
-    ``key`` names the columns by which an upsert replaces rows, ``split_by`` those that become folders, and
+    ``key`` names the columns by which an upsert replaces rows, ``split`` says how a store partitions them, and
     ``defaults`` gives the values of columns that an insert omits.
     """
 
     name: str
     columns: Mapping[str, str]
     key: tuple[str, ...] = ()
-    split_by: tuple[str, ...] = ()
+    split: Split = Split()
     defaults: Mapping[str, object] = field(default_factory=dict)
 
     @property
@@ -79,6 +81,7 @@ KNOWN_PLACES = Table(
         "last_visited": "timestamp",
     },
     key=("id",),
+    split=ByHash("user_id"),
     defaults={"radius_m": 50, "visit_count": 0},
 )
 
@@ -98,6 +101,7 @@ FREQUENTED_ROUTES = Table(
         "behavior_profile": "string",
     },
     key=("id",),
+    split=ByHash("user_id"),
     defaults={"trip_count": 1, "behavior_profile": "{}"},
 )
 
@@ -116,6 +120,7 @@ SEGMENT_PREFERENCES = Table(
         "geometry": LINE,
     },
     key=("id",),
+    split=ByHash("user_id"),
     defaults={
         "signal": "neutral",
         "times_traversed": 0,
@@ -144,6 +149,7 @@ TRIPS = Table(
         "behavior_match_score": "decimal(4,3)",
     },
     key=("id",),
+    split=ByHash("user_id"),
     defaults={"status": "in_progress"},
 )
 
@@ -162,6 +168,7 @@ ROUTE_STEPS = Table(
         "attributes": "string",
     },
     key=("id",),
+    split=ByHash("trip_id"),
     defaults={"attributes": "{}"},
 )
 
@@ -176,6 +183,7 @@ STEP_FEEDBACK = Table(
         "note": "string",
     },
     key=("id",),
+    split=ByHash("user_id"),
 )
 
 GPS_TRACES = Table(
@@ -209,6 +217,20 @@ MAP_RESPONSES = Table(
     },
 )
 
+ROAD_NETWORK = Table(
+    "road_network",
+    {
+        "segment_id": "string",
+        "from_junction": "bigint",
+        "to_junction": "bigint",
+        "one_way": "boolean",
+        "road_type": "string",
+        "speed_limit_kph": "int",
+        "name": "string",
+        "geometry": LINE,
+    },
+)
+
 PLACE_PAIR = ["user_id", "origin_place_id", "dest_place_id"]
 USER_SEGMENT = ["user_id", "segment_id"]
 

@@ -20,6 +20,10 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._path(name))
 
+    def names(self) -> list[str]:
+        """The names of the folder's files and subfolders."""
+        return [entry.getPath().getName() for entry in self._files.listStatus(self._path(""))]
+
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))
         try:

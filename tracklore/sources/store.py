@@ -1,34 +1,51 @@
 """Parquet tables under one root, changed together or not at all.
 
-Plain Parquet can neither be merged into nor be overwritten while it is read, and a job that stops between
-two tables would count its batch twice on restart. So a job only ever writes new folders,
-``<root>/<table>/part=<version>-<tag>``, and last of all a small manifest that names each table's current
-folders. Nothing is overwritten or deleted: a stopped run leaves folders that no manifest names.
+Plain Parquet cannot be overwritten while it is read, and a job that stops between two tables would count its batch
+twice on restart. So a job only ever writes new folders, ``<root>/<table>/part=<version>-<tag>``, and last of all a
+small manifest that names each table's current folders. Nothing is overwritten or deleted: a stopped run leaves
+folders that no manifest names. An update replaces the partitions that it touches, and a read is a plain scan.
 """
 
 import json
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Collection, Iterator
 from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field
+from functools import reduce
+from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklore.schemas import Table
 from tracklore.sources.folders import Folder
-from tracklore.sources.scratch import scratch_dir
+from tracklore.sources.partitions import Grain
+from tracklore.sources.scratch import materialize, scratch_dir
 from tracklore.sources.tables import empty_table, read_table, table_path
 
-# Upserts write only the changed rows. After this many, the table is written whole to keep reads cheap.
-MAX_PENDING_UPSERTS = 16
+# Each append adds a folder to the partitions that it reaches. One that has more is rewritten as a single folder.
+MAX_PARTITION_FOLDERS = 8
 
-_UPSERT_SUFFIX = "-upsert"
+# What Spark calls the partition of null values.
+_NO_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class MissingTableError(LookupError):
     """A job needs a table that has not been written."""
 
 
+@dataclass
+class Contents:
+    """A table's folders: the one in which it was last written ``whole``, if any, and those of its ``partitions``.
+
+    ``replaced`` names the partitions whose rows in the whole folder no longer count.
+    """
+
+    whole: str | None = None
+    replaced: list[str] = field(default_factory=list)
+    partitions: dict[str, list[str]] = field(default_factory=dict)
+
+
 class TableStore:
     """The tables under ``root``. Those not written yet are read from the export in ``seed_dir``, if any.
 
@@ -71,96 +88,179 @@ class TableStore:
 
     def folders(self, name: str) -> list[str]:
         """The folders that make up a table now. Its other folders are history and may be expired."""
-        return [_part_path(self.root, name, part) for part in self._current().parts.get(name, [])]
+        contents = self._current().tables.get(name, Contents())
+        folders = [contents.whole, *(folder for some in contents.partitions.values() for folder in some)]
+        return [f"{self.root}/{name}/{folder}" for folder in folders if folder]
 
     def version(self, table: Table | None = None) -> int:
         """Number of the latest change to the store, or to one table; 0 before the first."""
         if table is None:
             return _last_present(lambda number: self._folder.exists(_manifest_name(number)))
-        parts = self._current().parts.get(table.name)
-        return int(parts[-1].split("-")[0]) if parts else 0
+        return self.mark(_version_mark(table)) or 0
 
     def mark(self, name: str) -> int | None:
         """A progress counter that a job stored together with its tables."""
         return self._current().marks.get(name)
 
     def _current(self) -> "Change":
-        version = self.version()
-        manifest = json.loads(self._folder.read_text(_manifest_name(version))) if version else {}
-        return Change(self, version + 1, manifest.get("parts", {}), manifest.get("marks", {}))
+        if not (version := self.version()):
+            return Change(self, 1, Grain.configured(self.spark), {}, {})
+        manifest = json.loads(self._folder.read_text(_manifest_name(version)))
+        tables = {name: Contents(**contents) for name, contents in manifest["tables"].items()}
+        return Change(self, version + 1, Grain(**manifest["grain"]), tables, manifest["marks"])
 
 
+@dataclass
 class Change:
     """The next version of a store. Reads see the writes so far, and each write returns its rows as stored."""
 
-    def __init__(self, store: TableStore, version: int, parts: dict[str, list[str]], marks: dict[str, int]):
-        self._store, self.version, self.parts, self.marks = store, version, parts, marks
+    store: TableStore
+    version: int
+    grain: Grain
+    tables: dict[str, Contents]
+    marks: dict[str, int]
 
     def has(self, table: Table) -> bool:
-        return table.name in self.parts or self._is_exported(table)
+        return table.name in self.tables or self._is_exported(table)
 
-    def read(self, table: Table) -> DataFrame:
-        """A table that the job cannot do without."""
+    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """A table that the job cannot do without.
+
+        Given ``near``, rows with the column by which the table is split, only their partitions need be read.
+        """
         if not self.has(table):
-            raise MissingTableError(f"table {table.name} has not been written under {self._store.root}")
-        return self.read_or_empty(table)
+            raise MissingTableError(f"table {table.name} has not been written under {self.store.root}")
+        return self.read_or_empty(table, near)
 
-    def read_or_empty(self, table: Table) -> DataFrame:
-        """A table that the job's first run creates."""
-        spark = self._store.spark
-        if table.name in self.parts:
-            return self._read_parts(table, self.parts[table.name])
-        return read_table(spark, self._store.seed_dir, table) if self._is_exported(table) else empty_table(spark, table)
+    def read_or_empty(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """Like ``read``, for a table that the job's first run creates."""
+        spark = self.store.spark
+        if table.name in self.tables:
+            return self._scan(table, self.tables[table.name], None if near is None else self._touched(table, near))
+        return read_table(spark, self.store.seed_dir, table) if self._is_exported(table) else empty_table(spark, table)
 
     def replace(self, table: Table, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table."""
-        return self._write(table, rows, after=[])
+        rows = _declared(table, rows)
+        if table.split.on_demand:
+            self.tables[table.name] = Contents(whole=self._new_part(table))
+            rows.write.parquet(self._path(table, self.tables[table.name].whole))
+        else:
+            self.tables[table.name] = Contents(partitions=self._write_gathered(table, rows))
+        return self.read(table)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table that has no declared schema, such as a report or a model."""
         return self.replace(Table(name, dict(rows.dtypes)), rows)
 
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to the table."""
-        return self._write(table, rows, after=self._own_parts(table))
+        """Add rows to the table. An exported table is copied in first, so a changed table stands alone."""
+        if not self.has(table):
+            return self.replace(table, rows)
+        if table.name not in self.tables:
+            self.replace(table, self.read(table))
+        return self._add(table, self._write_gathered(table, _declared(table, rows)))
+
+    def append_good(self, table: Table, rows: DataFrame, is_good: Column) -> tuple[DataFrame, DataFrame]:
+        """Add the good rows from the tasks that hold them, and return them and the others, all written only once.
+
+        The files keep any further columns of ``rows``, which should be null in the good ones.
+        """
+        part, folder = self._new_part(table), table.split.folder
+        written = self._write(table, rows.withColumn(folder, F.when(is_good, self._partition(table))), part)
+        others = rows.where(F.lit(False))
+        if aside := written.pop(_NO_PARTITION, None):
+            others = self.store.spark.read.schema(rows.schema).parquet(self._path(table, *aside))
+        return self._add(table, written), others.drop(folder)
 
-    def upsert(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, and drop all earlier rows that share a value of the table's key with one of them."""
+    def upsert(self, table: Table, rows: DataFrame, dropped: DataFrame | None = None) -> DataFrame:
+        """Add rows, and drop the earlier ones that share the table's key with any of them or of ``dropped``.
+
+        Rows with one key must fall into one partition. The returned rows last as long as the scratch scope.
+        """
         if not table.key:
             raise ValueError(f"table {table.name} has no key to upsert by")
-        if sum(part.endswith(_UPSERT_SUFFIX) for part in self._own_parts(table)) >= MAX_PENDING_UPSERTS:
-            self.replace(table, self.read(table).hint("rebalance", *table.split_by))
-        return self._write(table, rows, after=self._own_parts(table), suffix=_UPSERT_SUFFIX)
+        if not self.has(table):
+            return self.replace(table, rows)
+        rows = materialize(_declared(table, rows))
+        outdated = rows if dropped is None else rows.select(dropped.columns).union(dropped)
+        if table.name not in self.tables:
+            self.replace(table, self.read(table).join(outdated, list(table.key), "left_anti").unionByName(rows))
+        elif touched := self._touched(table, outdated):
+            kept = self._scan(table, self.tables[table.name], touched).join(outdated, list(table.key), "left_anti")
+            self._replace_partitions(table, kept.unionByName(rows), touched)
+        return rows
+
+    def replace_partitions(self, table: Table, rows: DataFrame, of: DataFrame) -> DataFrame:
+        """Make ``rows`` all that is in the partitions into which the rows ``of`` fall, without reading those."""
+        return self._scan(table, self._replace_partitions(table, rows, self._touched(table, of)))
 
     def manifest(self) -> str:
-        return json.dumps({"parts": self.parts, "marks": self.marks}, indent=1)
+        tables = {name: asdict(contents) for name, contents in self.tables.items()}
+        return json.dumps({"grain": asdict(self.grain), "tables": tables, "marks": self.marks}, indent=1)
 
     def _is_exported(self, table: Table) -> bool:
-        seed_dir = self._store.seed_dir
-        return seed_dir is not None and Folder(self._store.spark, table_path(seed_dir, table)).exists()
-
-    def _own_parts(self, table: Table) -> list[str]:
-        """The table's folders. An exported table is copied in first, so a changed table stands alone."""
-        if table.name not in self.parts and self._is_exported(table):
-            self.replace(table, self.read(table))
-        return self.parts.get(table.name, [])
-
-    def _write(self, table: Table, rows: DataFrame, after: list[str], suffix: str = "") -> DataFrame:
-        part = f"{self.version:010d}-{len(after):06d}-{uuid.uuid4().hex[:12]}{suffix}"
-        declared = rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in table.columns.items()))
-        declared.write.partitionBy(*table.split_by).parquet(_part_path(self._store.root, table.name, part))
-        self.parts[table.name] = [*after, part]
-        return self._read_parts(table, [part])
-
-    def _read_parts(self, table: Table, parts: list[str]) -> DataFrame:
-        root = self._store.root
-        reader = self._store.spark.read.schema(f"{table.ddl}, part string").option("basePath", f"{root}/{table.name}")
-        rows = reader.parquet(*(_part_path(root, table.name, part) for part in parts))
-        if upserts := [part for part in parts[1:] if part.endswith(_UPSERT_SUFFIX)]:
-            key = list(table.key)
-            replaced = rows.where(F.col("part").isin(upserts)).groupBy(key).agg(F.max("part").alias("since"))
-            rows = rows.join(replaced, key, "left").where("since IS NULL OR part >= since")
-        return rows.select(*table.columns)
+        seed_dir = self.store.seed_dir
+        return seed_dir is not None and Folder(self.store.spark, table_path(seed_dir, table)).exists()
+
+    def _partition(self, table: Table) -> Column:
+        return table.split.value(self.grain).cast("string")
+
+    def _touched(self, table: Table, rows: DataFrame) -> set[str]:
+        return {row[0] for row in rows.select(self._partition(table)).distinct().collect()}
+
+    def _add(self, table: Table, written: dict[str, list[str]]) -> DataFrame:
+        contents = self.tables.setdefault(table.name, Contents())
+        for partition, folders in written.items():
+            contents.partitions[partition] = contents.partitions.get(partition, []) + folders
+        if full := [partition for partition in written if len(contents.partitions[partition]) > MAX_PARTITION_FOLDERS]:
+            scattered = self._scan(table, Contents(partitions=contents.partitions), full)
+            contents.partitions |= self._write_gathered(table, scattered)
+        return self._scan(table, Contents(partitions=written))
+
+    def _replace_partitions(self, table: Table, rows: DataFrame, touched: set[str]) -> Contents:
+        contents = self.tables.setdefault(table.name, Contents())
+        written = self._write_gathered(table, _declared(table, rows))
+        untouched = {value: folders for value, folders in contents.partitions.items() if value not in touched}
+        contents.partitions = untouched | written
+        if contents.whole:
+            contents.replaced = sorted(touched.union(contents.replaced))
+        return Contents(partitions=written)
+
+    def _write_gathered(self, table: Table, rows: DataFrame) -> dict[str, list[str]]:
+        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
+        marked = rows.withColumn(table.split.folder, self._partition(table))
+        return self._write(table, marked.hint("rebalance", table.split.folder), self._new_part(table))
+
+    def _write(self, table: Table, rows: DataFrame, part: str) -> dict[str, list[str]]:
+        """Write rows that have the partition column, and return the folder of each partition."""
+        rows.write.partitionBy(table.split.folder).parquet(self._path(table, part))
+        names = Folder(self.store.spark, self._path(table, part)).names()
+        return {unquote(name.partition("=")[2]): [f"{part}/{name}"] for name in sorted(names) if "=" in name}
+
+    def _scan(self, table: Table, contents: Contents, wanted: Collection[str] | None = None) -> DataFrame:
+        spark, folder, scans = self.store.spark, table.split.folder, []
+        if contents.whole and (wanted is None or set(wanted) - set(contents.replaced)):
+            rows = spark.read.schema(table.ddl).parquet(self._path(table, contents.whole))
+            rows = rows.where(~self._partition(table).isin(contents.replaced)) if contents.replaced else rows
+            scans.append(rows.withColumn(folder, self._partition(table)))
+        present = contents.partitions.keys() if wanted is None else contents.partitions.keys() & wanted
+        names = [name for value in sorted(present) for name in contents.partitions[value]]
+        # Spark reads paths as patterns, and this is the one special character that it leaves in a folder's name.
+        if paths := [self._path(table, name.replace("}", r"\}")) for name in names]:
+            reader = spark.read.schema(Table(table.name, {**table.columns, folder: "string"}).ddl)
+            scans.append(reader.option("basePath", f"{self.store.root}/{table.name}").parquet(*paths).drop("part"))
+        if not scans:
+            return empty_table(spark, table)
+        rows = reduce(DataFrame.unionByName, scans)
+        return (rows if wanted is None else rows.where(F.col(folder).isin(*wanted))).select(*table.columns)
+
+    def _new_part(self, table: Table) -> str:
+        self.marks[_version_mark(table)] = self.version
+        return f"part={self.version:010d}-{uuid.uuid4().hex[:12]}"
+
+    def _path(self, table: Table, folder: str) -> str:
+        return f"{self.store.root}/{table.name}/{folder}"
 
 
 def scratch_store(spark: SparkSession, seed_dir: str | None = None) -> TableStore:
@@ -168,8 +268,12 @@ def scratch_store(spark: SparkSession, seed_dir: str | None = None) -> TableStor
     return TableStore(spark, scratch_dir(spark, "store"), seed_dir)
 
 
-def _part_path(root: str, name: str, part: str) -> str:
-    return f"{root}/{name}/part={part}"
+def _declared(table: Table, rows: DataFrame) -> DataFrame:
+    return rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in table.columns.items()))
+
+
+def _version_mark(table: Table) -> str:
+    return f"version_of_{table.name}"
 
 
 def _manifest_name(version: int) -> str:

@@ -7,7 +7,7 @@ files are opened at all, and a large file is read in blocks by many tasks.
 
 import math
 import posixpath
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from itertools import batched
 from urllib.parse import quote
 
@@ -20,25 +20,22 @@ from tracklore.sources.folders import Folder
 
 BLOCK_BYTES = 16 * 2**20
 TASK_BYTES = 64 * 2**20
-FOLDERS_PER_TASK = 1_000
 
 _LISTING = pa.schema({"file_path": pa.string(), "size_bytes": pa.int64(), "modified_us": pa.int64()})
 _BLOCK_KEY = ["file_path", "block_start"]
 
 
 def list_tree(spark: SparkSession, root: str) -> DataFrame:
-    """``file_path``, ``size_bytes`` and ``modified_at`` of every file below a top-level folder of ``root``."""
-    files, base = _open(Folder(spark, root).uri)
-    entries = files.get_file_info(fs.FileSelector(base))
-    names = pa.array([entry.base_name for entry in entries if not entry.is_file], pa.string())
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(len(names) / FOLDERS_PER_TASK))
-    folders = spark.createDataFrame(pa.table({"folder": names})).repartition(tasks)
-    return _look_up(folders, root, lambda path: fs.FileSelector(path, recursive=True))
-
-
-def describe_files(paths: DataFrame, root: str) -> DataFrame:
-    """Like ``list_tree``, for those of the relative paths in the only column of ``paths`` that are files."""
-    return _look_up(paths, root, lambda path: [path])
+    """``file_path``, ``size_bytes`` and ``modified_at`` of every file below a top-level folder of ``root``.
+
+    The root, its folders and their subfolders are listed by three stages, with the folders dealt out between them.
+    """
+    uri, tasks = Folder(spark, root).uri, spark.sparkContext.defaultParallelism
+    start = spark.range(1, numPartitions=1).selectExpr("''", "bigint(null)", "bigint(null)").toDF(*_LISTING.names)
+    top_folders = _open_folders(start, uri, recursive=False).where("size_bytes IS NULL")
+    within = _open_folders(top_folders.repartition(tasks, "file_path"), uri, recursive=False)
+    listing = _open_folders(within.repartition(tasks, "file_path"), uri, recursive=True).where("size_bytes IS NOT NULL")
+    return listing.select("file_path", "size_bytes", F.timestamp_micros("modified_us").alias("modified_at"))
 
 
 def read_lines(listing: DataFrame, root: str, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -51,7 +48,7 @@ def read_lines(listing: DataFrame, root: str, block_bytes: int = BLOCK_BYTES) ->
     blocks = listing.where("size_bytes > 0").withColumn("block_start", F.explode(starts))
 
     def read(wanted: DataFrame) -> DataFrame:
-        return _read_blocks(wanted.repartition(tasks, *_BLOCK_KEY), uri, block_bytes)
+        return _read_blocks(wanted.repartitionByRange(tasks, *_BLOCK_KEY), uri, block_bytes)
 
     numbered = blocks.select(*_BLOCK_KEY, F.lit(0).cast("long").alias("lines_before"))
     if (largest or 0) > block_bytes:
@@ -94,23 +91,22 @@ def restore_archive(archive: DataFrame, root: str) -> None:
     files.mapInArrow(write_files, "files bigint").write.format("noop").mode("append").save()
 
 
-def _look_up(names: DataFrame, root: str, selector: Callable[[str], fs.FileSelector | list[str]]) -> DataFrame:
-    uri = Folder(names.sparkSession, root).uri
+def _open_folders(entries: DataFrame, uri: str, recursive: bool) -> DataFrame:
+    """Replace each folder of a listing, which is an entry without a size, by what is in it."""
 
-    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def open_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, base = _open(uri)
-        found = (
-            (entry.path[len(base) + 1 :], entry.size, entry.mtime_ns // 1_000)
-            for batch in batches
-            for name in batch.column(0).to_pylist()
-            for entry in files.get_file_info(selector(f"{base}/{name}"))
-            if entry.is_file
-        )
-        for chunk in batched(found, 10_000):
-            yield pa.record_batch(list(map(list, zip(*chunk))), schema=_LISTING)
-
-    listing = names.mapInArrow(look_up, "file_path string, size_bytes bigint, modified_us bigint")
-    return listing.select("file_path", "size_bytes", F.timestamp_micros("modified_us").alias("modified_at"))
+        for batch in batches:
+            yield batch.filter(batch["size_bytes"].is_valid()).cast(_LISTING)
+            found = (
+                (entry.path[len(base) :].lstrip("/"), entry.size, (entry.mtime_ns or 0) // 1_000)
+                for name in batch["file_path"].filter(batch["size_bytes"].is_null()).to_pylist()
+                for entry in files.get_file_info(fs.FileSelector(f"{base}/{name}", recursive=recursive))
+            )
+            for chunk in batched(found, 10_000):
+                yield pa.record_batch(list(map(list, zip(*chunk))), schema=_LISTING)
+
+    return entries.mapInArrow(open_all, "file_path string, size_bytes bigint, modified_us bigint")
 
 
 def _split_lines(texts: DataFrame) -> DataFrame:

@@ -9,12 +9,13 @@ from tracklore.functions.times import utc_date
 from tracklore.navigation.breadcrumbs import has_plausible_speed, has_valid_location, is_stopped
 from tracklore.navigation.places import link_places
 from tracklore.schemas import GPS_TRACES, KNOWN_PLACES, TRIPS, Table
+from tracklore.sources.partitions import ByHash, ByTime
 from tracklore.sources.scratch import materialize
 from tracklore.sources.store import Change, TableStore
 from tracklore.streaming.sink import into_store, unseen
 
-LANDED = Table("landed_breadcrumbs", GPS_TRACES.columns)
-QUARANTINED = Table("quarantined_breadcrumbs", GPS_TRACES.columns)
+LANDED = Table("landed_breadcrumbs", GPS_TRACES.columns, split=ByTime("recorded_at"))
+QUARANTINED = Table("quarantined_breadcrumbs", GPS_TRACES.columns, split=ByTime("recorded_at"))
 
 ARRIVALS = Table(
     "place_arrivals",
@@ -27,17 +28,20 @@ ARRIVALS = Table(
         "closest_m": "double",
     },
     key=("trip_id",),
+    split=ByHash("trip_id"),
 )
 
 SPEED_READINGS = Table(
     "speed_readings",
     {
         "id": "bigint",
+        "trip_id": "string",
         "recorded_at": "timestamp",
         "area_y": "bigint",
         "area_x": "bigint",
         "speed_mps": GPS_TRACES.columns["speed_mps"],
     },
+    split=ByTime("recorded_at"),
 )
 AREA_SPEEDS = Table(
     "area_speeds",
@@ -51,6 +55,7 @@ AREA_SPEEDS = Table(
         "speed_sum": "decimal(28,3)",
     },
     key=("window_start", "area_y", "area_x"),
+    split=ByTime("window_start"),
 )
 
 AREAS_PER_DEGREE = 100
@@ -60,7 +65,7 @@ def land(stream: DataFrame, store: TableStore) -> DataStreamWriter:
     """Store each breadcrumb once however often it is delivered, in the quarantine if its location is bad."""
 
     def land_batch(change: Change, batch: DataFrame) -> None:
-        new = unseen(batch, change.read_or_empty(LANDED).unionByName(change.read_or_empty(QUARANTINED)))
+        new = unseen(change, batch, LANDED, QUARANTINED)
         change.append(LANDED, new.where(has_valid_location()))
         change.append(QUARANTINED, new.where(is_invalid(Position.of("location"))))
 
@@ -86,7 +91,7 @@ def detect_arrivals(stream: DataFrame, store: TableStore) -> DataStreamWriter:
     """Keep, per trip, when it was first and last inside its destination place and how close it came.
 
     The trips and places are those stored when the stream starts. Extremes ignore repeats and order, so
-    Spark's own aggregation state, one small row per arrived trip, is all that has to be remembered.
+    those of a batch are merged into the stored ones, and the stream itself keeps no state.
     """
     places = store.read(KNOWN_PLACES)
     circles = places.where(is_valid(Position.of("location")))
@@ -95,19 +100,23 @@ def detect_arrivals(stream: DataFrame, store: TableStore) -> DataStreamWriter:
         .selectExpr("id AS trip_id", "user_id", "dest_place_id AS place_id")
         .join(circles.selectExpr("id AS place_id", "location AS centre", "radius_m"), "place_id")
     )
-    arrivals = (
-        stream.where(has_valid_location())
-        .join(destinations, "trip_id")
-        .withColumn("distance_m", haversine_m(Position.of("centre"), Position.of("location")))
-        .where("distance_m <= radius_m")
-        .groupBy("trip_id", "user_id", "place_id")
-        .agg(
-            F.min("recorded_at").alias("arrived_at"),
-            F.max("recorded_at").alias("last_inside_at"),
-            F.min("distance_m").alias("closest_m"),
+    extremes = {"arrived_at": F.min, "last_inside_at": F.max, "closest_m": F.min}
+
+    def reduced(rows: DataFrame) -> DataFrame:
+        return rows.groupBy("trip_id", "user_id", "place_id").agg(*(pick(n).alias(n) for n, pick in extremes.items()))
+
+    def merge_batch(change: Change, batch: DataFrame) -> None:
+        inside = (
+            batch.join(destinations, "trip_id")
+            .withColumn("closest_m", haversine_m(Position.of("centre"), Position.of("location")))
+            .where("closest_m <= radius_m")
+            .withColumns({"arrived_at": F.col("recorded_at"), "last_inside_at": F.col("recorded_at")})
         )
-    )
-    return into_store(arrivals, store, ARRIVALS.name, lambda change, rows: change.upsert(ARRIVALS, rows), "update")
+        arrivals = materialize(reduced(inside))
+        earlier = change.read_or_empty(ARRIVALS, near=arrivals).join(arrivals, "trip_id", "left_semi")
+        change.upsert(ARRIVALS, reduced(arrivals.unionByName(earlier)))
+
+    return into_store(stream.where(has_valid_location()), store, ARRIVALS.name, merge_batch)
 
 
 def track_area_speeds(
@@ -121,12 +130,10 @@ def track_area_speeds(
     sums = {"point_count": F.count("*"), "speed_sum": F.sum("speed_mps"), "stopped_points": F.count_if(is_stopped())}
 
     def add_batch(change: Change, batch: DataFrame) -> None:
-        new = change.append(SPEED_READINGS, unseen(batch, change.read_or_empty(SPEED_READINGS)))
+        new = change.append(SPEED_READINGS, unseen(change, batch, SPEED_READINGS))
         windows = new.withColumn("window_start", F.window("recorded_at", length, slide)["start"])
         added = windows.groupBy(key).agg(*(total.alias(name) for name, total in sums.items()))
-        oldest = F.timestamp_micros(F.lit(windows.agg(F.unix_micros(F.min("window_start"))).first()[0]))
-        recent = change.read_or_empty(AREA_SPEEDS).where(F.col("window_start") >= oldest)
-        stored = recent.select(*key, F.struct(*sums).alias("stored"))
+        stored = change.read_or_empty(AREA_SPEEDS, near=windows).select(*key, F.struct(*sums).alias("stored"))
         grown = {name: F.col(name) + F.zeroifnull(F.col(f"stored.{name}")) for name in sums}
         merged = added.join(stored, key, "left").withColumns(grown)
         mean = F.col("speed_sum").cast("double") / F.col("point_count")

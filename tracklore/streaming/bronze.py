@@ -1,4 +1,11 @@
-"""Continuous bronze ingest, file by file instead of user by user."""
+"""Continuous bronze ingest, file by file instead of user by user.
+
+Spark's file stream would list the tree on one machine, remember every path, and overlook names that start with a
+dot or an underscore. Here the stream is only a clock: on each tick, tasks list the tree, and the stored ledger of
+ingested files tells which tracks are new. That ledger is all the state there is, so any run may follow any other.
+"""
+
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -6,54 +13,38 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tracklore.plans import bronze
 from tracklore.sources import raw_logs
-from tracklore.sources.folders import Folder
-from tracklore.sources.scratch import materialize
+from tracklore.sources.scratch import materialize, scratch_dir, scratch_scope
 from tracklore.sources.store import Change, TableStore
-from tracklore.sources.tree import describe_files, list_tree
-from tracklore.streaming.sink import into_store
-
-_FILE_SCHEMA = "path string, modificationTime timestamp, length long, content binary"
 
 
 def ingest_tracks(store: TableStore, raw_root: str, files_per_batch: int | None = None) -> DataStreamWriter:
-    """Append each track file that lands below ``raw_root`` to bronze, labelled from its user's current diary.
-
-    Files must appear whole. Those that the store already holds, from a batch run for instance, are skipped.
-    """
-    root = Folder(store.spark, raw_root).uri
-    options = {"recursiveFileLookup": True, "pathGlobFilter": "*.plt", "maxFileAge": "36500d"}
-    if files_per_batch:
-        options["maxFilesPerTrigger"] = files_per_batch
-    landed = store.spark.readStream.format("binaryFile").schema(_FILE_SCHEMA).options(**options).load(root)
-    paths = landed.select(F.substr("path", F.lit(len(root) + 2)).alias("file_path"))
-
-    def append_batch(change: Change, batch: DataFrame) -> None:
-        _append_tracks(change, _new_tracks(change, batch), root)
+    """A writer that runs ``ingest_new_tracks`` on every trigger. The caller picks the trigger and starts it."""
+    clock = store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
+    writer = clock.writeStream.foreachBatch(lambda *_: ingest_new_tracks(store, raw_root, files_per_batch))
+    return writer.option("checkpointLocation", scratch_dir(store.spark, "clock"))
 
-    return into_store(paths, store, "bronze", append_batch)
 
+def ingest_new_tracks(store: TableStore, raw_root: str, files_per_batch: int | None = None) -> None:
+    """Append each track file that the store lacks to bronze, labelled from its user's current diary.
 
-def ingest_overlooked_tracks(store: TableStore, raw_root: str) -> None:
-    """Append the tracks that a file stream never reports: those with a dot or underscore leading any name."""
-    with store.change() as change:
-        overlooked = materialize(_new_tracks(change, list_tree(store.spark, raw_root)))
-        if not overlooked.isEmpty():
-            _append_tracks(change, overlooked, raw_root)
-
-
-def _new_tracks(change: Change, files: DataFrame) -> DataFrame:
-    tracks = files.where(raw_logs.is_track_file()).select("file_path")
-    return tracks.join(change.read_or_empty(bronze.INGESTED_FILES), "file_path", "left_anti")
-
-
-def _append_tracks(change: Change, paths: DataFrame, raw_root: str) -> None:
-    diaries = raw_logs.with_user(paths).select(raw_logs.diary_path()).distinct()
-    files = materialize(raw_logs.with_user(describe_files(paths.union(diaries), raw_root)))
-    logs = bronze.parse_logs(files, raw_root)
+    Files must appear whole. They are published in batches of about ``files_per_batch``, or all at once.
+    """
+    with scratch_scope():
+        files, ingested = bronze.list_raw_files(store, raw_root), store.read_or_empty(bronze.INGESTED_FILES)
+        new = materialize(files.where(raw_logs.is_track_file()).join(ingested, "file_path", "left_anti"))
+        count = new.count()
+        batches = math.ceil(count / files_per_batch) if files_per_batch else min(count, 1)
+        for number in range(batches):
+            tracks = new.where(F.pmod(F.xxhash64("file_path"), F.lit(batches)) == number)
+            diaries = files.where(raw_logs.is_diary_file()).join(tracks, "user_id", "left_semi")
+            with store.change() as change:
+                _append_tracks(change, tracks, diaries, raw_root)
+
+
+def _append_tracks(change: Change, tracks: DataFrame, diaries: DataFrame, raw_root: str) -> None:
+    logs = bronze.append_logs(change, materialize(tracks.unionByName(diaries)), raw_root)
     # A diary is read again for each batch of its user's tracks, but its faults are quarantined only once.
-    quarantined = change.read_or_empty(bronze.REJECTED_LINES)
+    quarantined = change.read_or_empty(bronze.REJECTED_LINES, near=logs.rejected_diary_lines)
     diary_lines = logs.rejected_diary_lines.join(quarantined, ["file_path", "line_no"], "left_anti")
-    change.append(bronze.BRONZE, logs.points)
     change.append(bronze.REJECTED_LINES, logs.rejected_track_lines.unionByName(diary_lines))
-    tracks = files.where(raw_logs.is_track_file())
     change.append(bronze.INGESTED_FILES, tracks.withColumn("run_no", F.lit(bronze.count_run(change))))

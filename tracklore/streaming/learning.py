@@ -11,6 +11,7 @@ from tracklore.navigation.feedback import apply_feedback, with_step
 from tracklore.navigation.post_trip import UPDATES, apply_trips
 from tracklore.navigation.trips import completed
 from tracklore.schemas import ROUTE_STEPS, Table
+from tracklore.sources.partitions import ByHash
 from tracklore.sources.store import Change, TableStore
 from tracklore.streaming.sink import into_store
 
@@ -26,6 +27,7 @@ REVIEW_EVENTS = Table(
         "feedback_id": "string",
         "sentiment": "string",
     },
+    split=ByHash("trip_id"),
 )
 TRIP_REVIEWS = Table(
     "trip_reviews",
@@ -37,6 +39,7 @@ TRIP_REVIEWS = Table(
         "first_feedback_at": "timestamp",
     },
     key=("trip_id",),
+    split=ByHash("trip_id"),
 )
 
 
@@ -82,7 +85,7 @@ def match_reviews(
         opinions = with_step(batch.where("feedback_id IS NOT NULL").drop("trip_id"), change.read(ROUTE_STEPS))
         located = batch.unionByName(opinions.drop("segment_id")).where("trip_id IS NOT NULL")
         touched = change.append(REVIEW_EVENTS, located).select(_OWN_TRIP).distinct()
-        history = change.read(REVIEW_EVENTS).join(touched, _OWN_TRIP, "left_semi").distinct()
+        history = change.read(REVIEW_EVENTS, near=touched).join(touched, _OWN_TRIP, "left_semi").distinct()
         change.upsert(TRIP_REVIEWS, _reviews(history, within))
 
     return into_store(events, store, TRIP_REVIEWS.name, apply_batch)

@@ -15,6 +15,7 @@ from tracklore.navigation.breadcrumbs import has_valid_location, measure_step
 from tracklore.operators.joins import within_range_of
 from tracklore.operators.picks import keep_first
 from tracklore.schemas import POINT, Table
+from tracklore.sources.partitions import ByHash, ByTime
 from tracklore.sources.store import Change, TableStore
 from tracklore.streaming.sink import into_store
 
@@ -31,13 +32,15 @@ _STRETCH = {
 PROGRESS_POINTS = Table(
     "progress_points",
     {"trip_id": "string", "hour": "bigint", "id": "bigint", "recorded_at": "timestamp", "location": POINT},
+    split=ByTime("recorded_at"),
 )
 PROGRESS_HOURS = Table(
     "progress_hours",
     {"trip_id": "string", "hour": "bigint", **_STRETCH, "first_lon": "double", "first_lat": "double"},
     key=tuple(_HOUR),
+    split=ByHash("trip_id"),
 )
-TRIP_PROGRESS = Table("trip_progress", {"trip_id": "string", **_STRETCH}, key=("trip_id",))
+TRIP_PROGRESS = Table("trip_progress", {"trip_id": "string", **_STRETCH}, key=("trip_id",), split=ByHash("trip_id"))
 
 
 def track_progress(stream: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -48,9 +51,9 @@ def track_progress(stream: DataFrame, store: TableStore) -> DataStreamWriter:
 
 
 def _apply_batch(change: Change, batch: DataFrame) -> None:
-    touched = change.append(PROGRESS_POINTS, batch).select(_HOUR)
-    recent = within_range_of(change.read(PROGRESS_POINTS), touched, "hour")
-    history = recent.join(touched.distinct(), _HOUR, "left_semi")
+    added = change.append(PROGRESS_POINTS, batch)
+    recent = within_range_of(change.read(PROGRESS_POINTS, near=added), added, "hour")
+    history = recent.join(added.select(_HOUR).distinct(), _HOUR, "left_semi")
     points = keep_first(history, ["trip_id", "recorded_at"], ["id"])
     ends = {"at": F.col("recorded_at"), "lon": F.col("location.lon"), "lat": F.col("location.lat")}
     lone_stretches = points.withColumns(
@@ -58,7 +61,7 @@ def _apply_batch(change: Change, batch: DataFrame) -> None:
         | {"point_count": F.lit(1), "distance_m": F.lit(0.0)}
     )
     trips = change.upsert(PROGRESS_HOURS, _stitch(lone_stretches, _HOUR)).select("trip_id").distinct()
-    hours = change.read(PROGRESS_HOURS).join(trips, "trip_id", "left_semi")
+    hours = change.read(PROGRESS_HOURS, near=trips).join(trips, "trip_id", "left_semi")
     change.upsert(TRIP_PROGRESS, _stitch(hours, ["trip_id"]))
 
 

@@ -4,14 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracklore.navigation.queries import route_report, tally_report
 from tracklore.plans.bronze import BRONZE
-from tracklore.schemas import FREQUENTED_ROUTES, GPS_TRACES, RAW_FILES, SEGMENT_PREFERENCES, STEP_FEEDBACK, TRIPS
+from tracklore.schemas import (
+    APP_USERS,
+    FREQUENTED_ROUTES,
+    GPS_TRACES,
+    RAW_FILES,
+    SEGMENT_PREFERENCES,
+    STEP_FEEDBACK,
+    TRIPS,
+)
 from tracklore.sources.raw_logs import is_diary_file
 from tracklore.sources.scratch import scratch_dir
 from tracklore.sources.store import scratch_store
 from tracklore.sources.tables import read_table
 from tracklore.sources.tree import restore_archive
-from tracklore.streaming import breadcrumbs, learning, progress, sessions
-from tracklore.streaming.bronze import ingest_overlooked_tracks, ingest_tracks
+from tracklore.streaming import breadcrumbs, erasure, learning, progress, sessions
+from tracklore.streaming.bronze import ingest_tracks
 from tracklore.streaming.replay import replay_table, split_deliveries
 from tracklore.streaming.sink import run_available
 
@@ -23,7 +31,6 @@ def stream_bronze_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     for delivery in split_deliveries(archive.where(~is_diary_file()), "modified_at"):
         restore_archive(delivery, root)
         run_available(ingest_tracks(store, root))
-    ingest_overlooked_tracks(store, root)
     return store.read_or_empty(BRONZE)
 
 
@@ -86,5 +93,23 @@ def stream_trip_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return store.read_or_empty(learning.TRIP_REVIEWS)
 
 
+def erase_streamed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each owner's rows in the stream tables, before and after erasing the accounts without a sign-in identity."""
+    store, points = scratch_store(spark, seed_dir=data_dir), replay_table(spark, data_dir, GPS_TRACES, "id", batches=1)
+    trips, feedback = (
+        replay_table(spark, data_dir, table, "created_at", batches=1) for table in (TRIPS, STEP_FEEDBACK)
+    )
+    for job in (breadcrumbs.land, progress.track_progress, breadcrumbs.detect_arrivals, sessions.track_sessions):
+        run_available(job(points, store))
+    run_available(learning.match_reviews(trips, feedback, store))
+    run_available(learning.learn_from_trips(trips, store, ["routes"]))
+    run_available(learning.learn_from_feedback(feedback, store, refine_profiles=False))
+
+    before = erasure.rows_per_owner(store).withColumnRenamed("count", "rows_before")
+    erasure.erase_from_streams(store, store.read(APP_USERS).where("auth_uid IS NULL"))
+    after = erasure.rows_per_owner(store).withColumnRenamed("count", "rows_after")
+    return before.join(after, ["table_name", "user_id"], "left").fillna(0)
+
+
 def _breadcrumbs(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_table(spark, data_dir, GPS_TRACES, "id")

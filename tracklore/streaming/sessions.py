@@ -8,24 +8,35 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tracklore.functions.times import SECONDS_PER_HOUR, elapsed_seconds, time_slot
+from tracklore.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, elapsed_seconds, time_slot
 from tracklore.navigation.trips import with_trip
 from tracklore.schemas import TRIPS, Table
+from tracklore.sources.partitions import ByHash, ByTime
+from tracklore.sources.scratch import materialize
 from tracklore.sources.store import Change, TableStore
 from tracklore.streaming.sink import into_store, unseen
 
 _EXTENT = {"started_at": "timestamp", "ended_at": "timestamp", "point_count": "bigint"}
 
-SESSION_POINTS = Table("session_points", {"id": "bigint", "trip_id": "string", "recorded_at": "timestamp"})
-SESSION_SPANS = Table("session_spans", {"user_id": "string", "trip_id": "string", "slot": "bigint", **_EXTENT})
-SESSIONS = Table("driving_sessions", {"user_id": "string", **_EXTENT, "trip_count": "bigint"}, key=("user_id",))
+SESSION_POINTS = Table(
+    "session_points", {"id": "bigint", "trip_id": "string", "recorded_at": "timestamp"}, split=ByTime("recorded_at")
+)
+SESSION_SPANS = Table(
+    "session_spans", {"user_id": "string", "trip_id": "string", "slot": "bigint", **_EXTENT}, split=ByTime("started_at")
+)
+SESSIONS = Table(
+    "driving_sessions",
+    {"user_id": "string", **_EXTENT, "trip_count": "bigint"},
+    key=("user_id", "started_at"),
+    split=ByHash("user_id"),
+)
 
 
 def track_sessions(stream: DataFrame, store: TableStore, max_gap_s: int = 2 * SECONDS_PER_HOUR) -> DataStreamWriter:
-    """Keep ``driving_sessions`` current. A user's sessions are replaced together, as a late point may join two."""
+    """Keep ``driving_sessions`` current. Only the sessions around a user's new points are formed anew."""
 
     def apply_batch(change: Change, batch: DataFrame) -> None:
-        new = change.append(SESSION_POINTS, unseen(batch, change.read_or_empty(SESSION_POINTS)))
+        new = change.append(SESSION_POINTS, unseen(change, batch, SESSION_POINTS))
         spans = (
             with_trip(new, change.read(TRIPS), "user_id")
             .groupBy("user_id", "trip_id", time_slot(F.col("recorded_at"), max_gap_s).alias("slot"))
@@ -35,13 +46,32 @@ def track_sessions(stream: DataFrame, store: TableStore, max_gap_s: int = 2 * SE
                 F.count("*").alias("point_count"),
             )
         )
-        users = change.append(SESSION_SPANS, spans).select("user_id").distinct()
-        their_spans = change.read(SESSION_SPANS).join(users, "user_id", "left_semi")
-        change.upsert(SESSIONS, _merge_spans(their_spans, max_gap_s))
+        added = change.append(SESSION_SPANS, spans)
+        reopened = materialize(_sessions_around(change.read_or_empty(SESSIONS, near=added), added, max_gap_s))
+        periods = materialize(_periods(reopened.unionByName(added, allowMissingColumns=True)))
+        change.upsert(SESSIONS, _merge_spans(_spans_within(change, periods), max_gap_s), dropped=reopened)
 
     return into_store(stream.select(*SESSION_POINTS.columns), store, SESSIONS.name, apply_batch)
 
 
+def _periods(extents: DataFrame) -> DataFrame:
+    return extents.groupBy("user_id").agg(F.min("started_at").alias("since"), F.max("ended_at").alias("until"))
+
+
+def _sessions_around(sessions: DataFrame, spans: DataFrame, max_gap_s: int) -> DataFrame:
+    """The sessions that come within a gap of the period in which their user has new spans."""
+    pauses = elapsed_seconds(F.col("ended_at"), F.col("since")), elapsed_seconds(F.col("until"), F.col("started_at"))
+    return sessions.join(_periods(spans), "user_id").where(F.greatest(*pauses) <= max_gap_s).select(sessions.columns)
+
+
+def _spans_within(change: Change, periods: DataFrame) -> DataFrame:
+    days = F.sequence(*(time_slot(F.col(end), SECONDS_PER_DAY) for end in ("since", "until")))
+    each_day = periods.select(F.explode(days).alias("day"))
+    midnights = each_day.select(F.timestamp_seconds(F.col("day") * SECONDS_PER_DAY).alias("started_at"))
+    spans = change.read(SESSION_SPANS, near=midnights)
+    return spans.join(periods, "user_id").where("started_at BETWEEN since AND until").select(spans.columns)
+
+
 def _merge_spans(spans: DataFrame, max_gap_s: int) -> DataFrame:
     extent = [F.min("started_at").alias("started_at"), F.max("ended_at").alias("ended_at")]
     in_time = Window.partitionBy("user_id").orderBy("slot")

@@ -5,10 +5,12 @@ their state. Whatever is remembered per row therefore lives in stored tables rat
 """
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
+from tracklore.navigation.accounts import without_erased
 from tracklore.operators.joins import within_range_of
 from tracklore.schemas import Table
 from tracklore.sources.scratch import scratch_scope
@@ -22,15 +24,12 @@ def read_stream(spark: SparkSession, folder: str, table: Table, files_per_batch:
 
 
 def into_store(
-    stream: DataFrame,
-    store: TableStore,
-    name: str,
-    apply: Callable[[Change, DataFrame], object],
-    output_mode: str = "append",
+    stream: DataFrame, store: TableStore, name: str, apply: Callable[[Change, DataFrame], object]
 ) -> DataStreamWriter:
     """A writer that applies each batch to the store exactly once. The caller picks a trigger and starts it.
 
-    Spark repeats a batch after a failure. Its number is published with its tables, so a repeat is skipped.
+    Spark repeats a batch after a failure. Its number is published with its tables, so a repeat is skipped. Rows of
+    erased accounts are left out.
     """
     last_batch = f"last_batch_of_{name}"
 
@@ -39,14 +38,11 @@ def into_store(
             published = change.marks.get(last_batch, -1)
             if batch_id < published:
                 raise RuntimeError(f"the checkpoint of stream {name} is older than the tables in {store.root}")
-            if batch_id == published:
-                # Stateful operators upstream must still see the batch in order to commit their state.
-                batch.write.format("noop").mode("append").save()
-            else:
-                apply(change, batch)
+            if batch_id > published:
+                apply(change, without_erased(change, batch))
                 change.marks[last_batch] = batch_id
 
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(apply_once)
+    writer = stream.writeStream.foreachBatch(apply_once)
     return writer.option("checkpointLocation", f"{store.root}/_streams/{name}")
 
 
@@ -55,6 +51,11 @@ def run_available(writer: DataStreamWriter) -> None:
     writer.trigger(availableNow=True).start().awaitTermination()
 
 
-def unseen(batch: DataFrame, seen: DataFrame) -> DataFrame:
-    """Each row of the batch whose ``id`` is not in ``seen``, once. It is fastest where ids rise with arrival."""
+def unseen(change: Change, batch: DataFrame, *tables: Table) -> DataFrame:
+    """Each row of the batch whose ``id`` is in none of the tables, once.
+
+    A redelivery equals the first delivery and so falls into the same partition. Within those, the search is fastest
+    where ids rise with arrival.
+    """
+    seen = reduce(DataFrame.union, (change.read_or_empty(table, near=batch).select("id") for table in tables))
     return batch.dropDuplicates(["id"]).join(within_range_of(seen, batch, "id"), "id", "left_anti")
