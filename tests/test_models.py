@@ -188,12 +188,13 @@ def test_a_user_who_detours_over_the_highway_finds_it_cheap(spark):
     lines = materialize(network.typed_lines(frame(spark, ROUTE_STEPS, grid_town.all_roads())))
     choices = route_costs.junction_choices(frame(spark, TRIPS, trips), frame(spark, GPS_TRACES, crumbs), lines)
     choices = materialize(choices)
-    for limit in (10_000, 400):
-        with groups_split_above(spark, limit):
-            keen, wary = records(route_costs.learn_weights(choices), "user_id")
-        assert (keen["choice_count"], wary["choice_count"]) == (30 * 6, 30 * 4)
-        assert keen["highway_weight"] < 0.5 * keen["residential_weight"]
-        assert wary["highway_weight"] > keen["highway_weight"] and wary["right_turn_m"] > keen["right_turn_m"]
+    keen, wary = records(route_costs.learn_weights(choices), "user_id")
+    assert (keen["choice_count"], wary["choice_count"]) == (30 * 6, 30 * 4)
+    assert keen["highway_weight"] < 0.5 * keen["residential_weight"]
+    assert wary["highway_weight"] > keen["highway_weight"] and wary["right_turn_m"] > keen["right_turn_m"]
+    with groups_split_above(spark, 500):
+        across_tasks = route_costs.learn_weights(choices)
+    assert_same_rows(across_tasks, route_costs.learn_weights(choices))
 
 
 def test_learned_weights_predict_later_drives_better_than_distance_does(spark, sample):

@@ -9,11 +9,18 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import groups_split_above, records
-from tracklore.operators import asof
+from tracklore.operators import asof, sequences
 from tracklore.operators.numbering import number_rows
 from tracklore.operators.picks import commonest, with_share
 from tracklore.operators.quantiles import exact_quantiles
-from tracklore.operators.sequences import MAX_NAMED_GROUPS, Sequences
+from tracklore.operators.sequences import Sequences
+
+MAX_NAMED_GROUPS = 100
+
+
+@pytest.fixture(autouse=True)
+def few_named_groups(monkeypatch):
+    monkeypatch.setattr(sequences, "MAX_NAMED_GROUPS", MAX_NAMED_GROUPS)
 
 
 @pytest.fixture(params=[1_000_000, 5], ids=["plain", "split"])
@@ -32,6 +39,16 @@ def random_sequences(sizes: list[int]) -> list[tuple]:
     return chance.sample(rows, len(rows))
 
 
+def test_short_groups_keep_the_plain_window_however_many_are_long(spark):
+    table = spark.createDataFrame(
+        random_sequences([6] * (MAX_NAMED_GROUPS + 1) + [5, 1]), "key string, time int, value int"
+    )
+    with groups_split_above(spark, 5):
+        order = Sequences.of(table, ["key"], ["time"], F.floor(F.col("time") / 7))
+    assert table.where(~order.is_long).count() == 6
+    assert all(row.times == sorted(row.times) for row in order.to_lists(table, F.col("time"), "times").collect())
+
+
 @pytest.mark.parametrize("sizes", [[1, 4, 90], [6] * (MAX_NAMED_GROUPS + 1)], ids=["one long", "many long"])
 @pytest.mark.parametrize("backwards", [False, True])
 def test_look_back_sees_all_earlier_rows(spark, group_limit, sizes, backwards):

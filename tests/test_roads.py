@@ -52,6 +52,12 @@ def test_paths_bridge_holes_ignore_strays_and_break_where_no_road_leads(spark, l
     assert list(found["ferry"]["part_no"]) == [0, 1]
 
 
+def test_matching_in_small_blocks_gives_the_same_paths(spark, sample):
+    with groups_split_above(spark, 20):
+        in_blocks = queries.trace_path_matching(spark, sample)
+    assert_same_rows(in_blocks, queries.trace_path_matching(spark, sample))
+
+
 def test_trips_that_kept_to_their_plan_are_matched_to_it(spark, sample):
     recall, precision = run_sql(
         """

@@ -21,9 +21,6 @@ from tracklore.sources.store import TableStore
 
 MODEL = "segment_recommendations"
 
-# A link with a smaller share of a segment's traffic is noise. Popularity alone always scores below it.
-MIN_LINK_SHARE = 0.02
-
 
 def recommend_segments(
     trips: DataFrame, steps: DataFrame, store: TableStore, count: int = 10, test_from: datetime = TEST_FROM
@@ -37,9 +34,11 @@ def recommend_segments(
         .selectExpr("user_id", "onward AS segment_id", "share AS score")
         .join(driven, USER_SEGMENT, "left_anti")
     )
-    fallback = popular.select(*USER_SEGMENT, (MIN_LINK_SHARE / (F.col("rank_no") + 1)).alias("score"))
-    scores = linked.unionByName(fallback).groupBy(USER_SEGMENT).agg(F.round(F.sum("score"), 9).alias("score"))
-    best = top_rows(scores, ["user_id"], [F.desc("score"), "segment_id"], count)
+    # Popular segments fill up a short list. They score nothing by themselves, and their rank only breaks ties.
+    fallback = popular.selectExpr(*USER_SEGMENT, "0D AS score", "rank_no AS popularity")
+    candidates = linked.unionByName(fallback, allowMissingColumns=True).groupBy(USER_SEGMENT)
+    scores = candidates.agg(F.round(F.sum("score"), 9).alias("score"), F.min("popularity").alias("popularity"))
+    best = top_rows(scores, ["user_id"], [F.desc("score"), F.asc_nulls_last("popularity"), "segment_id"], count)
     suggestions = store.save(MODEL, best.select("user_id", "rank_no", "segment_id", "score"))
     report(store, MODEL, _hits(suggestions, popular, _driven_segments(later, steps)))
     return suggestions
@@ -59,7 +58,7 @@ def _links(trips: DataFrame, steps: DataFrame) -> DataFrame:
     """Per segment, the ``share`` of its users' turns, in either direction, that involve each ``onward`` one."""
     both_ways = "stack(2, from_segment, to_segment, to_segment, from_segment) AS (segment_id, onward)"
     users = materialize(turn_choices(trips, steps).selectExpr(both_ways).groupBy("segment_id", "onward").count())
-    return with_share(users, ["segment_id"], "count", "share").where(F.col("share") >= MIN_LINK_SHARE)
+    return with_share(users, ["segment_id"], "count", "share")
 
 
 def _most_popular_unseen(driven: DataFrame, count: int) -> DataFrame:

@@ -12,9 +12,11 @@ routes would need sampled alternatives, and as those tend to be short, it would
 Weights are fitted for everyone first. Each user's are then drawn from those towards their own choices.
 """
 
+from collections.abc import Iterator
 from functools import reduce
 from itertools import pairwise
 from operator import add
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -25,12 +27,15 @@ from tracklore.functions.geo import Position, haversine_m, heading_change_deg
 from tracklore.functions.turns import turn_direction
 from tracklore.navigation.trips import completed, with_trip
 from tracklore.operators.batches import map_groups
-from tracklore.operators.picks import with_total
+from tracklore.operators.joins import hint_for_size
+from tracklore.operators.sequences import long_groups
 from tracklore.roads.matching import driven_paths
 from tracklore.roads.network import directed_edges, edge_heading
 from tracklore.roads.routing import MIN_ROAD_WEIGHT, ROAD_WEIGHTS, TURN_COSTS
-from tracklore.session import max_group_rows
+from tracklore.schemas import GPS_TRACES, TRIPS
+from tracklore.session import block_rows
 from tracklore.sources.scratch import materialize
+from tracklore.sources.store import TableStore
 
 WEIGHTS = [*ROAD_WEIGHTS.values(), *TURN_COSTS.values()]
 
@@ -42,6 +47,17 @@ SPREAD = np.array([0.3] * len(ROAD_WEIGHTS) + [60.0, 60.0, 200.0])
 # A road that costs this much more is e times less likely to be taken.
 INDIFFERENCE_M = 100.0
 
+# A fit ends with a step this small, in units of the spread.
+_TOLERANCE = 1e-7
+# What some choices say about a trial: their loss, its gradient, and its matrix of second derivatives.
+_TERMS = 1 + len(WEIGHTS) + len(WEIGHTS) ** 2
+
+
+def weights_from_drives(store: TableStore, lines: DataFrame) -> DataFrame:
+    """The weights that the stored trips and breadcrumbs teach. One-way flags may be outdated and are ignored."""
+    choices = junction_choices(store.read(TRIPS), store.read(GPS_TRACES), lines.drop("one_way"))
+    return learn_weights(materialize(choices))
+
 
 def junction_choices(trips: DataFrame, breadcrumbs: DataFrame, lines: DataFrame) -> DataFrame:
     """One row per junction that a completed trip passed and road that leaves it, one of which ``is_chosen``.
@@ -75,49 +91,95 @@ def learn_weights(choices: DataFrame) -> DataFrame:
     Choices only reveal how road types differ, so each user's road weights are shifted to average 1. All
     weights are then held within the bounds that a router needs.
     """
-    as_one_user = choices.withColumns({"user_id": F.lit("everyone"), "user_rows": F.lit(choices.count())})
-    pooled = _fit(as_one_user, NEUTRAL).select(WEIGHTS).first()
-    fitted = _fit(with_total(choices, ["user_id"], F.lit(1), "user_rows"), np.array(pooled) if pooled else NEUTRAL)
+    pooled = _fit(choices.withColumn("user_id", F.lit("everyone")), NEUTRAL).select(WEIGHTS).first()
+    fitted = _fit(choices, np.array(pooled) if pooled else NEUTRAL)
     level = reduce(add, map(F.col, ROAD_WEIGHTS.values())) / len(ROAD_WEIGHTS)
     bounded = {name: F.greatest(F.col(name) - level + 1, F.lit(MIN_ROAD_WEIGHT)) for name in ROAD_WEIGHTS.values()}
     return fitted.withColumns(bounded | {name: F.greatest(name, F.lit(0.0)) for name in TURN_COSTS.values()})
 
 
 def _fit(choices: DataFrame, prior: np.ndarray) -> DataFrame:
-    """Weights per user. Too many choices for one task are fitted in random shards, whose weights are averaged."""
-    shard = F.pmod("choice", F.ceil(F.col("user_rows") / max_group_rows(choices.sparkSession)))
-    sharded = choices.select("user_id", shard.alias("shard"), "choice", "is_chosen", "distance_m", *AMOUNTS)
-
-    def fit_shards(frame: pd.DataFrame, bounds: np.ndarray) -> pd.DataFrame:
+    """Each user's most probable weights under a Gaussian prior. One task or many, the steps taken are the same."""
+    options, is_large = choices.drop("trip_id"), long_groups(choices, ["user_id"])
+    shifts = _fit_in_tasks(options if is_large is None else options.where(~is_large), prior)
+    if is_large is not None:
+        shifts = shifts.union(_fit_across_tasks(options.where(is_large), prior))
+    counts = choices.groupBy("user_id").agg(F.count_if("is_chosen").alias("choice_count"))
+    weights = ((F.col("shift")[n] * float(SPREAD[n]) + float(prior[n])).alias(name) for n, name in enumerate(WEIGHTS))
+    return counts.join(shifts, "user_id").select(*counts.columns, *weights)
+
+
+def _fit_in_tasks(options: DataFrame, prior: np.ndarray) -> DataFrame:
+    def fit(frame: pd.DataFrame, bounds: np.ndarray) -> pd.DataFrame:
+        fits = []
+        for rows in (frame.iloc[start:end] for start, end in pairwise(bounds)):
+            descent = _Descent.start()
+            while not descent.is_done():
+                descent = descent.after(_likelihood_terms(rows, prior, descent.trial))
+            fits.append((rows["user_id"].iat[0], descent.trial))
+        return pd.DataFrame(fits, columns=["user_id", "shift"])
+
+    return map_groups(options, ["user_id"], ["choice"], fit, "user_id string, shift array<double>")
+
+
+def _fit_across_tasks(options: DataFrame, prior: np.ndarray) -> DataFrame:
+    """One pass per Newton step: shards of a user's choices give their terms, which are summed."""
+    sizes = materialize(options.groupBy("user_id").count())
+    shard = F.pmod("choice", F.ceil(F.col("count") / block_rows(options.sparkSession)))
+    start = {name: F.lit(np.array(value).tolist()) for name, value in _Descent.start()._asdict().items()}
+    states, hint = sizes.withColumns(start | {"is_done": F.lit(False)}), hint_for_size(sizes)
+    columns, schema = states.columns, states.schema.toNullable()
+
+    def measure(frame: pd.DataFrame, bounds: np.ndarray) -> pd.DataFrame:
         shards = (frame.iloc[start:end] for start, end in pairwise(bounds))
-        fits = [(rows["user_id"].iat[0], rows["is_chosen"].sum(), *_fit_logit(rows, prior)) for rows in shards]
-        return pd.DataFrame(fits, columns=["user_id", "choices", *WEIGHTS])
-
-    schema = ", ".join(["user_id string", "choices bigint", *(f"{name} double" for name in WEIGHTS)])
-    means = ((F.sum(F.col(name) * F.col("choices")) / F.sum("choices")).alias(name) for name in WEIGHTS)
-    fitted = map_groups(sharded, ["user_id", "shard"], ["choice"], fit_shards, schema)
-    return fitted.groupBy("user_id").agg(F.sum("choices").alias("choice_count"), *means)
-
-
-def _fit_logit(options: pd.DataFrame, prior: np.ndarray) -> np.ndarray:
-    """The most probable weights under a Gaussian prior, by Newton steps that are halved until they help."""
+        terms = [(rows["user_id"].iat[0], _likelihood_terms(rows, prior, rows["trial"].iat[0])) for rows in shards]
+        return pd.DataFrame(terms, columns=["user_id", "terms"])
+
+    def descend(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for frame in frames:
+            moves = ((row, _Descent(row.best, row.loss, row.trial).after(row.terms)) for row in frame.itertuples())
+            yield pd.DataFrame([(row.user_id, row.count, *new, new.is_done()) for row, new in moves], columns=columns)
+
+    while not (unfinished := states.where("NOT is_done")).isEmpty():
+        tried = options.join(unfinished.select("user_id", "count", "trial").hint(hint), "user_id")
+        sharded = tried.withColumn("shard", shard)
+        parts = map_groups(sharded, ["user_id", "shard"], ["choice"], measure, "user_id string, terms array<double>")
+        sums = parts.groupBy("user_id").agg(F.array(*(F.sum(F.col("terms")[n]) for n in range(_TERMS))).alias("terms"))
+        moved = unfinished.join(sums, "user_id").mapInPandas(descend, schema)
+        states = materialize(moved.union(states.where("is_done")))
+    return states.selectExpr("user_id", "trial AS shift")
+
+
+def _likelihood_terms(options: pd.DataFrame, prior: np.ndarray, shift: np.ndarray) -> np.ndarray:
+    """The ``_TERMS`` of whole choices, for the weights that lie ``shift`` spreads from the prior."""
     choice, chosen = pd.factorize(options["choice"])[0], options["is_chosen"].to_numpy()
     amounts, starts = options[AMOUNTS].to_numpy(float), np.flatnonzero(np.diff(choice, prepend=-1))
-    prior_cost = (options["distance_m"].to_numpy() + amounts @ (prior - NEUTRAL)) / INDIFFERENCE_M
-    slopes = amounts * SPREAD / INDIFFERENCE_M
-
-    def evaluate(shift: np.ndarray) -> tuple[float, np.ndarray]:
-        utility = -prior_cost - slopes @ shift
-        log_chance = utility - np.logaddexp.reduceat(utility, starts)[choice]
-        return shift @ shift / 2 - log_chance[chosen].sum(), np.exp(log_chance)
-
-    shift, step = np.zeros(len(prior)), np.ones(len(prior))
-    while np.abs(step).max() > 1e-6:
-        loss, chance = evaluate(shift)
-        centred = slopes - np.add.reduceat(slopes * chance[:, None], starts)[choice]
-        curvature = np.eye(len(prior)) + centred.T @ (centred * chance[:, None])
-        step = np.linalg.solve(curvature, shift + centred[chosen].sum(axis=0))
-        while evaluate(shift - step)[0] >= loss and np.abs(step).max() > 1e-6:
-            step = step / 2
-        shift = shift - step
-    return prior + shift * SPREAD
+    utility = -(options["distance_m"].to_numpy() + amounts @ (prior + shift * SPREAD - NEUTRAL)) / INDIFFERENCE_M
+    log_chance = utility - np.logaddexp.reduceat(utility, starts)[choice]
+    chance, slopes = np.exp(log_chance)[:, None], amounts * SPREAD / INDIFFERENCE_M
+    centred = slopes - np.add.reduceat(slopes * chance, starts)[choice]
+    curvature = centred.T @ (centred * chance)
+    return np.concatenate([[-log_chance[chosen].sum()], centred[chosen].sum(axis=0), curvature.ravel()])
+
+
+class _Descent(NamedTuple):
+    """Newton's method with steps that are halved until they help: the ``best`` shift so far, and the next ``trial``."""
+
+    best: np.ndarray
+    loss: float
+    trial: np.ndarray
+
+    @classmethod
+    def start(cls) -> "_Descent":
+        return cls(np.ones(len(WEIGHTS)), np.inf, np.zeros(len(WEIGHTS)))
+
+    def is_done(self) -> bool:
+        return np.abs(self.trial - self.best).max() <= _TOLERANCE
+
+    def after(self, terms: np.ndarray) -> "_Descent":
+        """Go on from the terms of all choices at the trial. This is the only place where the prior enters."""
+        size, loss = len(WEIGHTS), terms[0] + self.trial @ self.trial / 2
+        if loss > self.loss * (1 + 1e-12):
+            return self._replace(trial=(self.best + self.trial) / 2)
+        gradient, curvature = terms[1 : size + 1] + self.trial, terms[size + 1 :].reshape(size, size) + np.eye(size)
+        return self._replace(best=self.trial, loss=loss, trial=self.trial - np.linalg.solve(curvature, gradient))

@@ -18,20 +18,22 @@ from tracklore.operators.picks import keep_first
 from tracklore.session import max_group_rows
 from tracklore.sources.scratch import materialize
 
-# Up to this many long groups are named in a filter that reaches the scan. Beyond it, all groups count as long.
-MAX_NAMED_GROUPS = 100
+# Up to this many long groups are named in a filter that reaches the scan. More are joined from a table.
+MAX_NAMED_GROUPS = 5_000
 
 _PIECE = "_piece"
 
 
 def long_groups(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     """A condition that holds at least for the groups too large for one task; ``None`` if there are none."""
-    sizes = rows.groupBy(*keys).count()
-    found = sizes.where(F.col("count") > max_group_rows(rows.sparkSession)).take(MAX_NAMED_GROUPS + 1)
+    long = rows.groupBy(*keys).count().where(F.col("count") > max_group_rows(rows.sparkSession))
+    found = long.take(MAX_NAMED_GROUPS + 1)
     if not found:
         return None
     if len(found) > MAX_NAMED_GROUPS:
-        return F.lit(True)
+        # As neither side can be null, the condition and its negation become plain semi and anti joins.
+        hashes = materialize(long.select(F.xxhash64(*keys).alias("hash")))
+        return F.xxhash64(*keys).isin(hashes.select(F.coalesce("hash", F.lit(0))))
     return reduce(and_, (F.col(key).isin([group[key] for group in found]) for key in keys))
 
 
@@ -115,7 +117,7 @@ class Sequences:
         keys, values = [*self.keys, *keep], list_in_order(value, self.order).alias(name)
         if self.is_long is None:
             return rows.groupBy(keys).agg(values)
-        pieces = rows.groupBy(*keys, F.when(self.is_long, self.piece).alias(_PIECE)).agg(values)
+        pieces = rows.withColumn(_PIECE, F.when(self.is_long, self.piece)).groupBy(*keys, _PIECE).agg(values)
         return pieces.groupBy(keys).agg(F.flatten(list_in_order(F.col(name), [_PIECE])).alias(name))
 
     def _short(self, rows: DataFrame) -> DataFrame:

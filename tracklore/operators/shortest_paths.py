@@ -3,21 +3,29 @@
 The network is cut into overlapping map tiles. In each pass, every search runs A* inside the tiles it has
 reached, and hands the junctions at which it leaves a tile to the next pass. Passes end when no junction gets
 cheaper. So their number follows the tiles crossed rather than the roads driven, and a task holds one tile.
+
+A *label* is the cheapest known way of one search to one such junction. It holds only its last leg and a link to the
+label from which that started, and it is written once. Whole paths are put together at the end, for the winners.
 """
 
 import heapq
 import math
 from collections import defaultdict
-from collections.abc import Iterator, Mapping
-from itertools import count
-from typing import NamedTuple
+from collections.abc import Iterator
+from functools import reduce
+from itertools import count, groupby
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from tracklore.functions.geo import EARTH_RADIUS_M
+from tracklore.functions.geo import Position
 from tracklore.functions.turns import TURN_DEG, U_TURN_DEG
+from tracklore.functions.vectors import Vector
+from tracklore.operators.components import connected_components
 from tracklore.operators.picks import keep_first
 from tracklore.sources.scratch import materialize
 
@@ -33,9 +41,7 @@ SEARCH = ["profile", "origin", "destination"]
 
 _TILE = {"tile_x": "lon", "tile_y": "lat"}
 _TASK = [*_TILE, "shard"]
-_LABEL = [*SEARCH, "junction", "heading", "cost", "path"]
-
-Junction = tuple[float, float]
+_LABEL = ["search", "node", "heading"]
 
 
 def cheapest_paths(
@@ -48,44 +54,97 @@ def cheapest_paths(
 ) -> DataFrame:
     """The ``cost`` and the ``path`` of edge ids for each distinct search that has a path.
 
-    A search has a ``profile`` and the junctions ``origin`` and ``destination``. A directed edge has
-    ``edge_id``, ``segment_id``, ``from_junction`` and ``to_junction``, and costs its ``length_m``.
+    A search has a ``profile`` and the junctions ``origin`` and ``destination``, which are structs with ``lon`` and
+    ``lat``. If it has a ``max_cost``, no dearer path is looked for; if not, it starts only where both ends lie on
+    one island. A directed edge has ``edge_id``, ``segment_id``, ``from_junction`` and ``to_junction``, and costs its
+    ``length_m``.
 
-    ``factors`` scales that by a ``factor`` per profile and segment, which is never below ``min_factor``.
-    ``habits`` has two maps per profile: ``roads`` scales it by the edge's ``road_type``, and ``turns`` adds
-    meters for a left, right or U-turn into the edge's ``heading``.
+    ``factors`` scales that by a ``factor`` per profile and segment. The result is never below ``min_factor`` times
+    the distance between the edge's junctions. ``habits`` has two maps per profile: ``roads`` scales it further by the
+    edge's ``road_type``, and ``turns`` adds meters for a left, right or U-turn into the edge's ``heading``.
     """
-    roads = _with_tiles(edges, "from_junction", tile_degrees, TILE_MARGIN)
-    starts = searches.select(SEARCH).dropna().distinct()
-    starts = starts.selectExpr("*", "origin", "double(null)", "0D", "CAST(array() AS array<string>)", "true")
-    labels = materialize(starts.toDF(*_LABEL, "is_new"))
-    is_open = F.col("is_new") & (F.col("junction") != F.col("destination"))
-    while not labels.where(is_open).isEmpty():
-        bounds = labels.where("junction = destination").select(*SEARCH, F.col("cost").alias("bound"))
-        frontier = labels.where(is_open).join(bounds, SEARCH, "left")
-        if habits is not None:
-            frontier = frontier.join(habits, "profile", "left")
-        reached = _search_tiles(frontier, roads, factors, min_factor, tile_degrees)
-        known = labels.withColumn("is_new", F.lit(False)).unionByName(reached.withColumn("is_new", F.lit(True)))
-        labels = materialize(keep_first(known, [*SEARCH, "junction", "heading"], ["cost", "is_new", "path"]))
-    return labels.where("junction = destination").select(*SEARCH, "cost", "path")
-
-
-def _with_tiles(rows: DataFrame, junction: str, tile_degrees: float, margin: float = 0.0) -> DataFrame:
-    """Copy each row to the tiles within ``margin`` of its junction. Tile numbers wrap around the globe."""
+    wanted, roads = materialize(_worth_starting(searches, edges, habits)), _tiled_roads(edges, tile_degrees)
+    frontier = wanted.selectExpr(
+        "search", "xxhash64(origin) AS node", "double(null) AS heading", "origin.lon", "origin.lat", "0D AS cost"
+    )
+    known, passes = frontier.select(*_LABEL, "cost").limit(0), []
+    while True:
+        entries = _with_tiles(_with_bounds(frontier, wanted, known), Position.named("lat", "lon"), tile_degrees)
+        reached = _search_tiles(entries, frontier.count(), roads, factors, min_factor)
+        passes.append(materialize(_improvements(reached, known)))
+        frontier = passes[-1].where("NOT is_goal").select(frontier.columns)
+        if frontier.isEmpty():
+            return wanted.join(_trace_back(passes), "search").select(*SEARCH, "cost", "path")
+        unfinished = known.union(passes[-1].select(known.columns)).join(frontier, "search", "left_semi")
+        known = materialize(unfinished.groupBy(_LABEL).agg(F.min("cost").alias("cost")))
+
+
+def _worth_starting(searches: DataFrame, edges: DataFrame, habits: DataFrame | None) -> DataFrame:
+    """The distinct searches, numbered, with their goal and their highest ``max_cost``."""
+    searches = searches.dropna(subset=SEARCH)
+    if "max_cost" not in searches.columns:
+        links = edges.selectExpr("0 AS map", "xxhash64(from_junction) AS a", "xxhash64(to_junction) AS b")
+        islands = materialize(connected_components(links, "map").drop("map"))
+        for end in ("origin", "destination"):
+            searches = searches.withColumn("node", F.xxhash64(end)).join(islands.toDF("node", f"{end}_island"), "node")
+        searches = searches.where("origin_island = destination_island").withColumn("max_cost", F.lit(math.inf))
+    distinct = searches.groupBy(SEARCH).agg(F.max("max_cost").alias("max_cost"))
+    distinct = distinct if habits is None else distinct.join(habits, "profile", "left")
+    goal = {"goal": F.xxhash64("destination"), **Vector.at(Position.of("destination")).columns("goal")}
+    return distinct.withColumns({"search": F.monotonically_increasing_id(), **goal})
+
+
+def _tiled_roads(edges: DataFrame, tile_degrees: float) -> DataFrame:
+    nodes = {"from_node": F.xxhash64("from_junction"), "to_node": F.xxhash64("to_junction")}
+    roads = edges.withColumns(nodes | Vector.at(Position.of("to_junction")).columns("at"))
+    roads = _with_tiles(roads, Position.of("from_junction"), tile_degrees, TILE_MARGIN)
+    return roads.select("*", "to_junction.lon", "to_junction.lat").drop("from_junction", "to_junction")
+
+
+def _with_tiles(rows: DataFrame, at: Position, tile_degrees: float, margin: float = 0.0) -> DataFrame:
+    """Copy each row to the tiles within ``margin`` of its position. Tile numbers wrap around the globe."""
     for name, axis in _TILE.items():
-        place = F.col(junction)[axis] / tile_degrees
+        place = getattr(at, axis) / tile_degrees
         rows = rows.withColumn(name, F.explode(F.sequence(F.floor(place - margin), F.floor(place + margin))))
         rows = rows.withColumn(name, F.pmod(name, F.lit(round(360 / tile_degrees))))
     return rows
 
 
+def _with_bounds(frontier: DataFrame, wanted: DataFrame, known: DataFrame) -> DataFrame:
+    """Add each label's search, with the ``bound`` beyond which no path is of use any more."""
+    best = known.selectExpr("search", "node AS goal", "cost AS best")
+    described = frontier.join(wanted.drop("origin", "destination"), "search").join(best, ["search", "goal"], "left")
+    here = Vector.at(Position.named("lat", "lon")).columns("at")
+    return described.withColumns({"bound": F.least("max_cost", "best"), **here})
+
+
+def _improvements(reached: DataFrame, known: DataFrame) -> DataFrame:
+    """The reached labels that are cheaper than all before. A known one has no leg, and so wins a tie."""
+    best = keep_first(reached.unionByName(known, allowMissingColumns=True), _LABEL, ["cost", "leg", "parent_heading"])
+    return best.where("leg IS NOT NULL")
+
+
+def _trace_back(passes: list[DataFrame]) -> DataFrame:
+    """Follow the links from each search's cheapest arrival. A label's parent is always of the pass before."""
+    arrivals = (labels.where("is_goal").withColumn("pass", F.lit(number)) for number, labels in enumerate(passes))
+    winners = keep_first(reduce(DataFrame.union, arrivals), ["search"], ["cost"])
+    winners = winners.selectExpr("pass", "search", "cost", "parent_node", "parent_heading", "leg AS path")
+    trails = winners.where(F.col("pass") == len(passes) - 1)
+    for number in reversed(range(len(passes) - 1)):
+        parent = F.struct("search", F.col("parent_node").alias("node"), F.col("parent_heading").alias("heading"))
+        parents = passes[number].select(F.struct(_LABEL).alias("label"), "parent_node", "parent_heading", "leg")
+        longer = trails.select("pass", "search", "cost", "path", parent.alias("label")).join(parents, "label")
+        longer = longer.withColumn("path", F.concat("leg", "path")).select(winners.columns)
+        trails = materialize(longer.union(winners.where(F.col("pass") == number)))
+    return trails
+
+
 def _search_tiles(
-    frontier: DataFrame, roads: DataFrame, factors: DataFrame | None, min_factor: float, tile_degrees: float
+    frontier: DataFrame, labels: int, roads: DataFrame, factors: DataFrame | None, min_factor: float
 ) -> DataFrame:
-    tile, frontier = list(_TILE), _with_tiles(frontier, "junction", tile_degrees)
+    tile = list(_TILE)
     shards = frontier.groupBy(tile).agg(F.ceil(F.count("*") / SEARCHES_PER_TASK).alias("shards"))
-    entries = frontier.join(shards, tile).withColumn("shard", F.pmod(F.xxhash64(*SEARCH), "shards"))
+    entries = frontier.join(shards, tile).withColumn("shard", F.pmod(F.xxhash64("search"), "shards"))
 
     # A task's network is the tile's roads, plus one row per factor that its profiles have on those roads.
     profiles = entries.select(*_TASK, "profile").toDF(*_TASK, "profile").distinct()
@@ -94,73 +153,87 @@ def _search_tiles(
         located = factors.join(roads.select("segment_id", *tile).distinct(), "segment_id")
         network = network.unionByName(profiles.join(located, [*tile, "profile"]), allowMissingColumns=True)
 
+    links = ["node AS parent_node", "heading AS parent_heading", "array('') AS leg", "true AS is_goal"]
+    schema = frontier.selectExpr(*_LABEL, "lon", "lat", "cost", *links).schema.toNullable()
+    arrow_schema = to_arrow_schema(schema)
+
     def search(entered: pa.Table, nearby: pa.Table) -> pa.Table:
-        tile_map, by_search = _TileMap(nearby, min_factor), defaultdict(list)
-        for entry in entered.to_pylist():
-            by_search[entry["profile"], _junction(entry["origin"]), _junction(entry["destination"])].append(entry)
-        found = [label for group in by_search.values() for label in tile_map.search(group)]
-        return pa.Table.from_pylist(found, entered.select(_LABEL).schema)
+        tile_map, ordered = _TileMap(nearby, min_factor), entered.sort_by([(name, "ascending") for name in _LABEL])
+        by_search = groupby(ordered.to_pylist(), itemgetter("search"))
+        found = [label for _, entries in by_search for label in tile_map.search(list(entries))]
+        return pa.Table.from_pylist(found, arrow_schema)
 
     # Searches are small in bytes but heavy in time, so their partitions must not be merged by size.
-    tasks = frontier.sparkSession.sparkContext.defaultParallelism
+    tasks = max(frontier.sparkSession.sparkContext.defaultParallelism, math.ceil(labels / SEARCHES_PER_TASK))
     left, right = (rows.repartition(tasks, *_TASK).groupBy(_TASK) for rows in (entries, network))
-    return left.cogroup(right).applyInArrow(search, frontier.select(_LABEL).schema.toNullable())
-
-
-class _Road(NamedTuple):
-    onward: Junction
-    edge_id: str
-    segment_id: str
-    length_m: float
-    road_type: str | None
-    heading: float | None
+    return left.cogroup(right).applyInArrow(search, schema)
 
 
 class _TileMap:
-    """The roads that start in one tile, inside a task. A junction that none of them leaves is an exit."""
+    """The roads that start in one tile, as an adjacency array. A junction that none of them leaves is an exit."""
 
     def __init__(self, network: pa.Table, min_factor: float):
-        self._min_factor = min_factor
-        self._leaving: dict[Junction, list[_Road]] = {}
+        roads, factors = network.filter(network["edge_id"].is_valid()), network.filter(network["edge_id"].is_null())
+        roads = roads.sort_by([("from_node", "ascending"), ("edge_id", "ascending")])
+
+        def columns(rows: pa.Table, *names: str) -> list[tuple]:
+            absent = [None] * len(rows)
+            values = (rows[name].to_numpy().tolist() if name in rows.schema.names else absent for name in names)
+            return list(zip(*values))
+
+        nodes, firsts, counts = np.unique(roads["from_node"].to_numpy(), return_index=True, return_counts=True)
+        self._leaving = dict(zip(nodes.tolist(), map(range, firsts.tolist(), (firsts + counts).tolist())))
+        self._roads = columns(roads, "to_node", "heading", "segment_id", "length_m", "road_type")
+        self._ends, self._spots = columns(roads, "lon", "lat"), columns(roads, "at_x", "at_y", "at_z")
+        self._edge_ids, self._min_factor = roads["edge_id"].to_numpy(), min_factor
         self._factors: dict[str, dict[str, float]] = defaultdict(dict)
-        for row in network.sort_by("edge_id").to_pylist():
-            if row["edge_id"] is None:
-                self._factors[row["profile"]][row["segment_id"]] = row["factor"]
-            else:
-                road = _Road(_junction(row["to_junction"]), *map(row.get, _Road._fields[1:]))
-                self._leaving.setdefault(_junction(row["from_junction"]), []).append(road)
+        for profile, segment, factor in columns(factors, "profile", "segment_id", "factor"):
+            self._factors[profile][segment] = factor
 
     def search(self, entries: list[dict]) -> Iterator[dict]:
         """Continue one search: labels for its destination, and for the exits that may lead there cheaper."""
         first = entries[0]
-        goal, factors = _junction(first["destination"]), self._factors[first["profile"]]
+        goal, goal_spot, bound = first["goal"], itemgetter("goal_x", "goal_y", "goal_z")(first), first["bound"]
+        factors = self._factors[first["profile"]]
         weights, turns = dict(first.get("roads") or ()), dict(first.get("turns") or ())
         least_per_meter = self._min_factor * min([1.0, *weights.values()])
-        bound = math.inf if first["bound"] is None else first["bound"]
         queue, cheapest, tie_break = [], {}, count()
 
-        def offer(junction: Junction, heading: float | None, cost: float, trail: tuple | list) -> None:
+        def offer(node: int, heading: float | None, spot: tuple, cost: float, trail: tuple | dict) -> None:
             # The direction of arrival only tells labels apart where a turn is still to be paid for.
-            arrival = junction, heading if turns and junction != goal else None
+            arrival = node, heading if turns and node != goal else None
             if cost < cheapest.get(arrival, math.inf):
                 cheapest[arrival] = cost
-                at_least = cost + least_per_meter * _chord_m(junction, goal)
+                # No road can undercut the distance through the earth.
+                at_least = cost + least_per_meter * math.dist(spot, goal_spot)
                 heapq.heappush(queue, (at_least, next(tie_break), cost, arrival, trail))
 
-        for entry in sorted(entries, key=lambda entry: entry["path"]):
-            offer(_junction(entry["junction"]), entry["heading"], entry["cost"], entry["path"])
-        while queue and queue[0][0] < bound:
-            _, _, cost, (junction, heading), trail = heapq.heappop(queue)
-            if cost > cheapest[junction, heading]:
-                continue
-            if junction == goal or junction not in self._leaving:
-                yield {**first, "junction": junction, "heading": heading, "cost": cost, "path": _unwind(trail)}
-                bound = cost if junction == goal else bound
+        for entry in entries:
+            offer(entry["node"], entry["heading"], itemgetter("at_x", "at_y", "at_z")(entry), entry["cost"], entry)
+        while queue and queue[0][0] <= bound:
+            _, _, cost, (node, heading), trail = heapq.heappop(queue)
+            if cost > cheapest[node, heading]:
                 continue
-            for road in self._leaving[junction]:
-                driving = road.length_m * factors.get(road.segment_id, 1.0) * weights.get(road.road_type, 1.0)
-                turning = 0.0 if heading is None else turns.get(_turn_direction(heading, road.heading), 0.0)
-                offer(road.onward, road.heading, cost + turning + driving, (trail, road.edge_id))
+            if node == goal or node not in self._leaving:
+                label = {"search": first["search"], "node": node, "heading": heading, "cost": cost}
+                yield label | {"is_goal": node == goal} | self._unwind(trail)
+            if node == goal:
+                return
+            for road in self._leaving.get(node, ()):
+                onward, next_heading, segment, length_m, road_type = self._roads[road]
+                driving = length_m * factors.get(segment, 1.0) * weights.get(road_type, 1.0)
+                turning = 0.0 if heading is None else turns.get(_turn_direction(heading, next_heading), 0.0)
+                offer(onward, next_heading, self._spots[road], cost + turning + driving, (trail, road))
+
+    def _unwind(self, trail: tuple | dict) -> dict:
+        """A trail is the label that entered the tile, wrapped in one ``(trail, road)`` pair per road since."""
+        roads = []
+        while isinstance(trail, tuple):
+            trail, road = trail
+            roads.append(road)
+        lon, lat = self._ends[roads[0]] if roads else (trail["lon"], trail["lat"])
+        leg = self._edge_ids[roads[::-1]].tolist()
+        return {"lon": lon, "lat": lat, "parent_node": trail["node"], "parent_heading": trail["heading"], "leg": leg}
 
 
 def _turn_direction(before: float, after: float) -> str:
@@ -168,23 +241,3 @@ def _turn_direction(before: float, after: float) -> str:
     if TURN_DEG <= abs(change) < U_TURN_DEG:
         return "left" if change < 0 else "right"
     return "straight" if abs(change) < TURN_DEG else "u_turn"
-
-
-def _junction(point: Mapping[str, float]) -> Junction:
-    return point["lon"], point["lat"]
-
-
-def _chord_m(start: Junction, end: Junction) -> float:
-    """The distance through the earth, which no road can undercut."""
-    east, north = math.radians(end[0] - start[0]), math.radians(end[1] - start[1])
-    rings = math.cos(math.radians(start[1])) * math.cos(math.radians(end[1]))
-    return 2 * EARTH_RADIUS_M * math.sqrt(math.sin(north / 2) ** 2 + rings * math.sin(east / 2) ** 2)
-
-
-def _unwind(trail: tuple | list) -> list[str]:
-    """A trail is the path that entered the tile, wrapped in one ``(trail, edge id)`` pair per edge since."""
-    since = []
-    while isinstance(trail, tuple):
-        trail, edge_id = trail
-        since.append(edge_id)
-    return trail + since[::-1]

@@ -2,11 +2,12 @@
 
 Paths come from a hidden Markov model after Newson and Krumm, "Hidden Markov Map Matching Through Noise and
 Sparseness" (2009). A breadcrumb is likely on a road that it lies close to, and two breadcrumbs are likely on
-roads whose driving distance is close to their straight distance. Spark finds the candidate roads, tasks run
-the Viterbi recursion on blocks of breadcrumbs, and shortest paths bridge the holes that remain.
+roads whose driving distance is close to their straight distance. A spatial join finds the candidate roads,
+``chains`` picks the likeliest series of them, and shortest paths bridge the holes that remain.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -17,24 +18,22 @@ from tracklore.functions.geo import Position
 from tracklore.functions.times import elapsed_seconds
 from tracklore.functions.vectors import Vector, nearest_fraction
 from tracklore.navigation import breadcrumbs as crumbs
-from tracklore.operators.batches import group_numbers, lowest_per_owner, map_groups, spread_ranges
 from tracklore.operators.sequences import Sequences
 from tracklore.operators.shortest_paths import SEARCH, cheapest_paths
 from tracklore.operators.spatial import join_near_lines
+from tracklore.roads.chains import ChainModel, MovePrices, cheapest_chains
 from tracklore.roads.network import directed_edges
 from tracklore.sources.scratch import materialize
 
-BLOCK_POINTS = 2_000
-
 
 @dataclass(frozen=True)
 class MatchSettings:
     """The model's scales in meters, and its penalties in units of negative log likelihood."""
 
     reach_m: float = 40.0
-    # A fix that the device itself rates worse than this could be on any road nearby.
-    worst_accuracy_m: float = 30.0
     position_noise_m: float = 10.0
+    # A fix that the device itself rates worse than this is taken to be noisier in proportion, and so counts less.
+    good_accuracy_m: float = 30.0
     distance_noise_m: float = 15.0
     # How much longer than the straight line a drive between two junctions typically is.
     detour_factor: float = 1.2
@@ -66,14 +65,12 @@ def driven_paths(breadcrumbs: DataFrame, lines: DataFrame, settings: MatchSettin
     in time; then ``part_no`` goes up. A segment with a ``point_count`` of 0 bridges a hole, and has no times.
     """
     edges, order = directed_edges(lines), crumbs.breadcrumb_order(breadcrumbs)
-    points = order.look_back(crumbs.kept_breadcrumbs(breadcrumbs, order), position="point_index")
-    matched = materialize(_likeliest_edges(points, lines, edges, settings))
+    matched = materialize(_likeliest_edges(crumbs.kept_breadcrumbs(breadcrumbs, order), order, lines, edges, settings))
     passes = materialize(_passes(matched, edges, order, settings.parking_m))
 
-    holes = passes.where("origin != destination")
-    in_time = F.col("cost") <= F.col("hole_s") * settings.max_bridge_mps
-    bridged = passes.join(cheapest_paths(holes, edges), SEARCH, "left")
-    bridged = bridged.withColumn("path", F.when(in_time, F.col("path")))
+    passes = passes.withColumn("max_cost", F.col("hole_s") * settings.max_bridge_mps)
+    bridged = passes.join(cheapest_paths(passes.where("origin != destination"), edges), SEARCH, "left")
+    bridged = bridged.withColumn("path", F.when(F.col("cost") <= F.col("max_cost"), F.col("path")))
     roads = F.concat(F.coalesce("path", F.array()), F.array("edge_id"))
     is_seen = F.col("offset") == F.size(roads) - 1
     rows = bridged.select("*", F.posexplode(roads).alias("offset", "road")).select(
@@ -103,14 +100,26 @@ def driven_paths(breadcrumbs: DataFrame, lines: DataFrame, settings: MatchSettin
     )
 
 
-def _likeliest_edges(points: DataFrame, lines: DataFrame, edges: DataFrame, settings: MatchSettings) -> DataFrame:
-    """The ``edge_id`` of each breadcrumb, except those that are poor, far from any road or judged stray."""
-    trusted = points.where(F.isnull("accuracy_m") | (F.col("accuracy_m") <= settings.worst_accuracy_m))
-    near = (
-        join_near_lines(trusted, crumbs.position(), lines.select("segment_id", "geometry"), settings.reach_m)
-        .groupBy("trip_id", "point_index", "recorded_at", "lon", "lat", "segment_id")
+def unmatched_trips(breadcrumbs: DataFrame, paths: DataFrame) -> DataFrame:
+    """The trips that have breadcrumbs but no path, since none of them lies near a known road."""
+    return breadcrumbs.groupBy("trip_id").agg(F.count("*").alias("point_count")).join(paths, "trip_id", "left_anti")
+
+
+def _likeliest_edges(
+    points: DataFrame, order: Sequences, lines: DataFrame, edges: DataFrame, settings: MatchSettings
+) -> DataFrame:
+    """The ``edge_id`` of each breadcrumb, except those that are far from any road or judged stray."""
+    point = ["trip_id", "recorded_at", "lon", "lat", "accuracy_m"]
+    with_roads = (
+        join_near_lines(points, crumbs.position(), lines.select("segment_id", "geometry"), settings.reach_m)
+        .groupBy(*point, "segment_id")
         .agg(F.min("distance_m").alias("distance_m"))
+        .groupBy(point)
+        .agg(F.collect_list(F.struct("segment_id", "distance_m")).alias("roads"))
     )
+    near = order.look_back(with_roads, position="point_no").select(*point, "point_no", F.inline("roads"))
+    blur = F.greatest(F.col("accuracy_m") / settings.good_accuracy_m, F.lit(1.0))
+    misfit = 0.5 * (F.col("distance_m") / (settings.position_noise_m * blur)) ** 2 + 2 * F.ln(blur)
     spots = Vector.at(crumbs.position()).columns("spot")
     spots |= Vector.at(Position.of("from_junction")).columns("from")
     spots |= Vector.at(Position.of("to_junction")).columns("to")
@@ -120,22 +129,19 @@ def _likeliest_edges(points: DataFrame, lines: DataFrame, edges: DataFrame, sett
         .withColumns(spots)
         .select(
             "trip_id",
-            F.floor(F.col("point_index") / BLOCK_POINTS).alias("block"),
+            "point_no",
+            F.xxhash64("recorded_at", "edge_id").alias("state"),
+            (misfit - settings.stray_point_penalty).alias("own_cost"),
             F.unix_micros("recorded_at").alias("micros"),
             "edge_id",
             "segment_id",
-            "distance_m",
             "length_m",
             (progress * F.col("length_m")).alias("along_m"),
             *spots,
         )
     )
-
-    def choose(frame: pd.DataFrame, bounds: np.ndarray) -> pd.DataFrame:
-        return frame.loc[_viterbi(frame, bounds, settings), ["trip_id", "micros", "edge_id", "along_m"]]
-
-    schema = "trip_id string, micros bigint, edge_id string, along_m double"
-    chosen = map_groups(candidates, ["trip_id", "block"], ["micros", "edge_id"], choose, schema)
+    model = ChainModel(partial(_move_cost, settings=settings), settings.max_stray_points)
+    chosen = cheapest_chains(candidates, order, model, ["trip_id", "micros", "edge_id", "along_m"])
     return chosen.select("trip_id", F.timestamp_micros("micros").alias("recorded_at"), "edge_id", "along_m")
 
 
@@ -166,38 +172,7 @@ def _passes(matched: DataFrame, edges: DataFrame, order: Sequences, parking_m: f
     return driven.withColumns(hole).select(*runs.columns, "origin", *hole)
 
 
-def _viterbi(frame: pd.DataFrame, bounds: np.ndarray, settings: MatchSettings) -> np.ndarray:
-    """Which candidates lie on the likeliest chain of their block. All blocks advance point by point together."""
-    block = group_numbers(bounds)
-    opens_point = (np.diff(frame["micros"].to_numpy(), prepend=0) != 0) | (np.diff(block, prepend=-1) != 0)
-    point, point_starts = np.cumsum(opens_point) - 1, np.flatnonzero(opens_point)
-    points_before = point - point[bounds[:-1]][block]
-    points_after = point[bounds[1:] - 1][block] - point
-
-    # A chain may start or end anywhere and skip a few points, but pays for every point that it leaves out.
-    misfit = 0.5 * (frame["distance_m"].to_numpy() / settings.position_noise_m) ** 2
-    cost, came_from = misfit + points_before * settings.stray_point_penalty, np.full(len(frame), -1)
-    earliest = point_starts[point - np.minimum(points_before, settings.max_stray_points + 1)]
-    move_cost = _move_cost(frame, settings)
-    by_depth = np.argsort(points_before, kind="stable")
-    for rows in np.split(by_depth, np.flatnonzero(np.diff(points_before[by_depth])) + 1)[1:]:
-        before, owner = spread_ranges(earliest[rows], point_starts[point[rows]] - earliest[rows])
-        after = rows[owner]
-        skipped = (point[after] - point[before] - 1) * settings.stray_point_penalty
-        offered = cost[before] + move_cost(before, after) + skipped + misfit[after]
-        best = lowest_per_owner(offered, owner)
-        best = best[offered[best] <= cost[rows]]
-        cost[after[best]], came_from[after[best]] = offered[best], before[best]
-
-    chosen = np.zeros(len(frame), dtype=bool)
-    rows = lowest_per_owner(cost + points_after * settings.stray_point_penalty, block)
-    while len(rows):
-        chosen[rows] = True
-        rows = came_from[rows][came_from[rows] >= 0]
-    return chosen
-
-
-def _move_cost(frame: pd.DataFrame, settings: MatchSettings):
+def _move_cost(frame: pd.DataFrame, settings: MatchSettings) -> MovePrices:
     """A function that prices the moves between two arrays of candidates."""
     spot, start, end = (frame[[f"{name}_{axis}" for axis in "xyz"]].to_numpy() for name in ("spot", "from", "to"))
     edge, segment = (pd.factorize(frame[name])[0] for name in ("edge_id", "segment_id"))

@@ -39,15 +39,20 @@ def segment_catalog(steps: DataFrame) -> DataFrame:
 
 
 def directed_edges(lines: DataFrame) -> DataFrame:
-    """Each segment in both directions, with junctions in place of its geometry. Equal ends are one junction."""
-    first, last = F.element_at("geometry", 1), F.element_at("geometry", -1)
+    """Each segment in every direction that it may be driven, with junctions in place of its geometry.
+
+    Lines of the road map name their junctions and may be ``one_way``. Of other lines, equal ends are one junction.
+    """
+    ends = {"first_end": F.element_at("geometry", 1), "last_end": F.element_at("geometry", -1), "one_way": F.lit(False)}
+    first, last, one_way = (F.col(name) if name in lines.columns else default for name, default in ends.items())
 
     def edge(mark: str, start: Column, end: Column) -> Column:
         edge_id = F.concat(F.lit(mark), "segment_id")
         return F.struct(edge_id.alias("edge_id"), start.alias("from_junction"), end.alias("to_junction"))
 
-    both_ways = F.array(edge(_ALONG, first, last), edge(_AGAINST, last, first))
-    return lines.select("*", F.inline(both_ways)).drop("geometry").withColumn("heading", edge_heading())
+    along, against = edge(_ALONG, first, last), edge(_AGAINST, last, first)
+    ways = F.when(one_way, F.array(along)).otherwise(F.array(along, against))
+    return lines.select("*", F.inline(ways)).drop("geometry", *ends).withColumn("heading", edge_heading())
 
 
 def edge_heading() -> Column:
@@ -59,12 +64,16 @@ def segment_of(edge_id: Column) -> Column:
     return F.substr(edge_id, F.lit(2))
 
 
+def in_driving_direction(geometry: Column, edge_id: Column) -> Column:
+    return F.when(edge_id.startswith(_AGAINST), F.reverse(geometry)).otherwise(geometry)
+
+
 def nearest_junctions(points: DataFrame, edges: DataFrame, reach_m: float) -> DataFrame:
     """Replace ``point`` by the nearest ``junction`` within reach, on ties the westernmost; or drop the row.
 
     The other columns must identify the rows.
     """
-    junctions = edges.selectExpr("from_junction AS junction").distinct()
+    junctions = edges.selectExpr("explode(array(from_junction, to_junction)) AS junction").distinct()
     near = join_within_radius(points, Position.of("point"), junctions, Position.of("junction"), reach_m)
     nearest = F.min(F.struct("distance_m", "junction"))["junction"]
     return near.groupBy(points.drop("point").columns).agg(nearest.alias("junction"))

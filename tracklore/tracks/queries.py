@@ -22,7 +22,8 @@ def track_geojson_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def track_simplify(spark: SparkSession, data_dir: str) -> DataFrame:
     """The points that remain when each track is thinned to within 10 m."""
-    return shapes.simplify(ArchivedLogs(spark, data_dir).traces)
+    logs = ArchivedLogs(spark, data_dir)
+    return shapes.simplify(logs.traces, logs.tracks)
 
 
 def infer_places(spark: SparkSession, data_dir: str) -> DataFrame:

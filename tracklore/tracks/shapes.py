@@ -6,10 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklore.functions.geo import EARTH_RADIUS_M
-from tracklore.operators.batches import lowest_per_owner, map_groups, spread_ranges
+from tracklore.operators.batches import group_numbers, lowest_per_owner, map_groups, spread_ranges
 from tracklore.operators.sequences import Sequences
 from tracklore.plans.silver import track_order
-from tracklore.session import block_rows
+from tracklore.session import block_rows, max_group_rows
+from tracklore.sources.scratch import materialize
+
+_POINT = ["point_index", "latitude", "longitude"]
 
 
 def bounding_boxes(traces: DataFrame) -> DataFrame:
@@ -59,19 +62,70 @@ def export_json_lines(routes: DataFrame, path: str) -> DataFrame:
     return reader.schema(routes.schema).json(path)
 
 
-def simplify(traces: DataFrame, tolerance_m: float = 10.0) -> DataFrame:
+def simplify(traces: DataFrame, tracks: Sequences | None = None, tolerance_m: float = 10.0) -> DataFrame:
     """The points that Douglas-Peucker thinning keeps, measured against great-circle arcs.
 
-    A track too long for one task is thinned in blocks, which keeps two more points at each cut.
+    The first splits of a track too long for one task are made across tasks, and are the ones a single task would make.
     """
-    kept = ["source_file", "point_index", "latitude", "longitude"]
-    block = F.floor(F.col("point_index") / block_rows(traces.sparkSession)).alias("block")
+    is_long, kept = (tracks or track_order(traces)).is_long, ["source_file", *_POINT]
+    spanned = traces.select(*kept, F.lit(0).alias("span"))
+    if is_long is not None:
+        points = materialize(traces.where(is_long).select(kept))
+        pieces = _span_points(_short_spans(points, tolerance_m), points).select(*kept, "first.point_index")
+        spanned = spanned.where(~is_long).union(pieces)
 
     def thin(frame: pd.DataFrame, bounds: np.ndarray) -> pd.DataFrame:
-        return frame.loc[_douglas_peucker(unit_vectors(frame), bounds, tolerance_m), kept]
-
-    schema = traces.select(kept).schema.toDDL()
-    return map_groups(traces.select(*kept, block), ["source_file", "block"], ["point_index"], thin, schema)
+        # A point at which a track was split ends one span and begins the next.
+        is_repeat = (frame["point_index"] == frame["span"]) & (frame["span"] > 0)
+        return frame.loc[_douglas_peucker(unit_vectors(frame), bounds, tolerance_m) & ~is_repeat, kept]
+
+    return map_groups(spanned, ["source_file", "span"], ["point_index"], thin, traces.select(kept).schema.toDDL())
+
+
+def _short_spans(points: DataFrame, tolerance_m: float) -> DataFrame:
+    """Split tracks at their farthest points until each span fits a task or ``is_straight``."""
+
+    def span(first: str, last: str, is_straight: bool = False) -> Column:
+        return F.struct(F.col(first).alias("first"), F.col(last).alias("last"), F.lit(is_straight).alias("is_straight"))
+
+    point, length = F.struct(_POINT), F.col("last.point_index") - F.col("first.point_index")
+    ends = points.groupBy("source_file").agg(F.min(point).alias("first"), F.max(point).alias("last"))
+    spans = materialize(ends.withColumn("is_straight", F.lit(False)))
+    is_open = ~F.col("is_straight") & (length > max_group_rows(points.sparkSession))
+    halves, straight = F.array(span("first", "cut"), span("cut", "last")), F.array(span("first", "last", True))
+    while not spans.where(is_open).isEmpty():
+        measured = spans.where(is_open).join(_farthest_points(spans.where(is_open), points), ["source_file", "first"])
+        parts = F.when(F.col("offset_m") > tolerance_m, halves).otherwise(straight)
+        spans = materialize(spans.where(~is_open).union(measured.select("source_file", F.inline(parts))))
+    return spans
+
+
+def _span_points(spans: DataFrame, points: DataFrame) -> DataFrame:
+    """Each span with its points, both ends included; a straight one with only those. They meet block by block."""
+    size, ends = block_rows(points.sparkSession), (F.col("first.point_index"), F.col("last.point_index"))
+    blocks = spans.withColumn("block", F.explode(F.sequence(*(F.floor(end / size) for end in ends))))
+    joined = points.withColumn("block", F.floor(F.col("point_index") / size)).join(blocks, ["source_file", "block"])
+    index = F.col("point_index")
+    return joined.where(F.when(F.col("is_straight"), index.isin(*ends)).otherwise(index.between(*ends)))
+
+
+def _farthest_points(spans: DataFrame, points: DataFrame) -> DataFrame:
+    """Per span, as ``cut`` the first of its inner points that are farthest from its arc, and their ``offset_m``."""
+    ends = [F.col(end)[name].alias(f"{end}_{name}") for end in ("first", "last") for name in _POINT]
+    inner = _span_points(spans, points).select("source_file", "block", *_POINT, *ends)
+    inner = inner.where("point_index > first_point_index AND point_index < last_point_index")
+
+    def farthest(frame: pd.DataFrame, bounds: np.ndarray) -> pd.DataFrame:
+        arcs, arc = frame.iloc[bounds[:-1]], group_numbers(bounds)
+        starts, stops = (unit_vectors(arcs, f"{end}_latitude", f"{end}_longitude") for end in ("first", "last"))
+        offsets = _angles_to_arcs(unit_vectors(frame), starts, stops, arc) * EARTH_RADIUS_M
+        return frame.assign(offset_m=offsets).iloc[lowest_per_owner(-offsets, arc)]
+
+    block, schema = ["source_file", "first_point_index", "block"], f"{inner.schema.toDDL()}, offset_m double"
+    first = F.struct(*(F.col(f"first_{name}").alias(name) for name in _POINT)).alias("first")
+    cut = F.max_by(F.struct(_POINT), F.struct("offset_m", -F.col("point_index"))).alias("cut")
+    per_block = map_groups(inner, block, ["point_index"], farthest, schema)
+    return per_block.groupBy("source_file", first).agg(cut, F.max("offset_m").alias("offset_m"))
 
 
 def unit_vectors(frame: pd.DataFrame, lat: str = "latitude", lon: str = "longitude") -> np.ndarray:
