@@ -22,6 +22,7 @@ from tracklore.schemas import (
     STEP_FEEDBACK,
     TRIPS,
 )
+from tracklore.sources.scratch import materialize
 from tracklore.sources.store import TableStore
 
 NOW = instant("2025-02-01")
@@ -185,7 +186,7 @@ def test_planned_lines_drop_bad_and_repeated_vertices_but_keep_returns(spark):
     assert [(route.index_ok, route.geometry) for route in routes] == [(True, []), (False, [a, b, a])]
 
 
-def test_stretches_grow_across_many_blocks(spark):
+def test_stretches_are_maximal_and_end_at_missing_segments(spark):
     paths = ["xABCDEFGHIJy", "ABCDEFGHIJ", "zzABCDEFGHIJ", "CDEFq", "CDEFq", "CDEFq", "LMNLMNLMN", *["OP.QR"] * 3]
     trips = [{"id": str(number), "user_id": "u", "status": "completed"} for number in range(len(paths))]
     steps = [
@@ -193,10 +194,26 @@ def test_stretches_grow_across_many_blocks(spark):
         for number, path in enumerate(paths)
         for index, name in enumerate(path)
     ]
-    found = stretches.habitual_stretches(frame(spark, TRIPS, trips), frame(spark, ROUTE_STEPS, steps), block_steps=4)
+    found = stretches.habitual_stretches(frame(spark, TRIPS, trips), frame(spark, ROUTE_STEPS, steps))
     assert sorted(found.collect()) == [("u", ">".join("ABCDEFGHIJ"), 10, 3), ("u", ">".join("CDEFq"), 5, 3)]
 
 
+def test_a_long_commute_needs_few_rows_per_step(spark, monkeypatch):
+    # Each further trip joins the commute one road later, so every road is entered from two sides.
+    paths = [list(map(str, range(70)))] * 3 + [[f"side {road}", str(road), str(road + 1)] for road in range(69)]
+    trips = [{"id": str(number), "user_id": "u", "status": "completed"} for number in range(len(paths))]
+    steps = [
+        {"id": f"{number}-{index}", "trip_id": str(number), "step_index": index, "segment_id": name}
+        for number, path in enumerate(paths)
+        for index, name in enumerate(path)
+    ]
+    stored = []
+    monkeypatch.setattr(stretches, "materialize", lambda rows: stored.append(materialize(rows)) or stored[-1])
+    found = stretches.habitual_stretches(frame(spark, TRIPS, trips), frame(spark, ROUTE_STEPS, steps))
+    assert found.collect() == [("u", ">".join(paths[0]), 70, 3)]
+    assert max(rows.count() for rows in stored) <= 3 * len(steps)
+
+
 def test_place_ranks_are_the_walkers_long_run_shares(spark, sample):
     routes = run_sql("SELECT * FROM frequented_routes WHERE trip_count > 0", sample).to_pandas()
     expected = {}

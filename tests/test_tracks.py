@@ -12,6 +12,7 @@ from tracklore.functions.turns import CHANGE_KINDS
 from tracklore.plans import queries as plan_queries
 from tracklore.plans.silver import SILVER_TRACES
 from tracklore.tracks import behavior, places, queries, repetition, segments, shapes, stays
+from tracklore.tracks.footprints import Footprints
 
 MIDNIGHT = datetime(2024, 1, 1)
 
@@ -53,15 +54,18 @@ def test_thinning_keeps_what_douglas_peucker_keeps(spark, sample):
     assert len(kept) == pytest.approx(expected, rel=0.001)
 
 
-def test_thinning_in_blocks_copes_with_loops_poles_and_the_antimeridian(spark):
+def test_thinning_across_tasks_keeps_the_same_points_with_loops_poles_and_the_antimeridian(spark):
     rows = trace("lone", [(1, 1)]) + trace("standing", [(1, 1)] * 30) + trace("loop", [(1, 1), (1.01, 1), (1, 1)])
     rows += trace("across", [(0, (179.99 + step / 2_000 + 180) % 360 - 180) for step in range(50)])
     rows += trace("jumps", [(10, 10), (90, 0), (10.00001, 10), (0, 0), (-10, -170), (10, 10)])
+    rows += trace("winding", [(np.sin(step / 20) / 100, step / 5_000) for step in range(150)])
     points = frame(spark, SILVER_TRACES, rows)
-    with groups_split_above(spark, 200):
-        kept = shapes.simplify(points).toPandas()
+    with groups_split_above(spark, 24):
+        split = shapes.simplify(points).toArrow()
+    assert_same_rows(split, shapes.simplify(points))
+    kept = split.to_pandas()
     assert_within_tolerance(points.toPandas(), kept, 10)
-    assert sorted(kept[kept["source_file"] == "across"]["point_index"]) == [0, 24, 25, 49]
+    assert sorted(kept[kept["source_file"] == "across"]["point_index"]) == [0, 49]
 
 
 def test_exported_geojson_parses_back_to_the_coordinates(spark, sample):
@@ -165,3 +169,13 @@ def test_estimated_visitors_are_within_a_tenth(spark, sample):
     for estimate, column in (("approx_tracks", "source_file"), ("approx_users", "user_id")):
         truth = exact[column].nunique()
         assert ((found[estimate] - truth).abs() <= truth / 10).all()
+
+
+def test_tracks_that_only_cross_in_crowded_cells_seldom_become_candidates(spark):
+    draw, count = np.random.default_rng(0), 400
+    rows = [
+        row for n in range(count) for row in trace(f"{n}", [(cell / 1_000, 0) for cell in draw.choice(100, 10, False)])
+    ]
+    footprints = Footprints(frame(spark, SILVER_TRACES, rows))
+    meetings = footprints.bands(footprints.sizes).selectExpr("sum(frequency - 1)").first()[0]
+    assert (meetings or 0) < count

@@ -1,108 +1,102 @@
 """The longest stretches of road that a user drives again and again.
 
-Stretches grow from their first step by a fixed number of steps per pass, and only those that are still habitual
-grow further. So there is no limit on their length, and no task ever holds a whole path. A stretch is known by
-its user, first segment, length and a rolling hash; only the reported ones are spelled out.
+Prefix doubling first finds the habitual runs of 1, 2, 4, ... steps. Then every step finds the longest habitual
+stretch that starts at it, by trying to append those runs from the longest down. Each pass has a few rows per step at
+most, and the number of passes is logarithmic in the longest stretch. A stretch is known by its user, length and hash;
+only the reported ones are spelled out.
 """
 
-from functools import reduce
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklore.navigation.trips import driven_steps, step_order
+from tracklore.operators.picks import top_rows
 from tracklore.operators.sequences import list_in_order
 from tracklore.schemas import USER_SEGMENT
 from tracklore.sources.scratch import materialize
 
-BLOCK_STEPS = 64
-
-_STRETCH = ["user_id", "first_segment", "length", "hash"]
+_STRETCH = ["user_id", "length", "hash"]
+_PLACE = ["trip_id", "position"]
 
 
-def habitual_stretches(
-    trips: DataFrame, steps: DataFrame, min_trips: int = 3, min_length: int = 3, block_steps: int = BLOCK_STEPS
-) -> DataFrame:
+def habitual_stretches(trips: DataFrame, steps: DataFrame, min_trips: int = 3, min_length: int = 3) -> DataFrame:
     """The stretches that enough of a user's trips contain, and that no longer such stretch contains."""
     chained = step_order(steps).look_back(steps, {"before": F.struct("segment_id")}, position="position")
-    paths = materialize(
-        driven_steps(trips, chained).selectExpr(*USER_SEGMENT, "trip_id", "position", "before.segment_id AS before")
-    )
-    blocks, growing, found = _path_blocks(paths, block_steps), _possible_starts(paths, min_trips), []
-    while True:
-        grown = materialize(_grow(growing, blocks, block_steps))
-        found.append(materialize(_habitual(grown, min_trips)))
-        full_length = grown.where(F.col("length") == len(found) * block_steps)
-        growing = full_length.join(found[-1], _STRETCH, "left_semi")
-        if growing.isEmpty():
-            break
-
-    habitual = reduce(DataFrame.unionByName, found)
-    outgrown = habitual.selectExpr("user_id", "first_segment", "length - 1 AS length", "shorter_hash AS hash")
-    longest = habitual.where((F.col("length") >= min_length) & ~F.col("extends_backwards"))
-    return _spell_out(longest.join(outgrown, _STRETCH, "left_anti"), paths)
-
-
-def _path_blocks(paths: DataFrame, block_steps: int) -> DataFrame:
-    """The ``segments`` of each block of a path and of the next one, which is as far as one pass can reach."""
-    own = F.floor(F.col("position") / block_steps)
-    copies = paths.withColumn("block", F.explode(F.sequence(F.greatest(own - 1, F.lit(0)), own)))
-    return copies.groupBy("trip_id", "block").agg(list_in_order(F.col("segment_id"), ["position"]).alias("segments"))
-
-
-def _possible_starts(paths: DataFrame, min_trips: int) -> DataFrame:
-    """The steps on habitual segments, except on those that are always entered from the same segment."""
-    varies = (F.count("before") < F.count("*")) | (F.min("before") != F.max("before"))
-    segments = paths.groupBy(USER_SEGMENT).agg(((F.count_distinct("trip_id") >= min_trips) & varies).alias("opens"))
-    return paths.join(segments.where("opens"), USER_SEGMENT, "left_semi").selectExpr(
-        "user_id", "segment_id AS first_segment", "0 AS length", "0L AS hash", "trip_id", "position AS start", "before"
-    )
-
-
-def _grow(growing: DataFrame, blocks: DataFrame, block_steps: int) -> DataFrame:
-    """Every extension of each occurrence, by up to ``block_steps`` steps and never across a missing segment."""
-
-    def extend(hashes: Column, segment: Column) -> Column:
-        last = F.element_at(hashes, -1)
-        return F.array_append(hashes, F.when(last.isNotNull() & segment.isNotNull(), F.xxhash64(last, segment)))
-
-    upcoming = F.col("start") + F.col("length")
-    ahead = F.slice("segments", (upcoming % block_steps + 1).cast("int"), block_steps)
-    return (
-        growing.withColumn("block", F.floor(upcoming / block_steps))
-        .join(blocks, ["trip_id", "block"])
-        .withColumn("hashes", F.aggregate(ahead, F.array("hash").cast("array<bigint>"), extend))
-        .select("*", F.posexplode("hashes").alias("added", "grown_hash"))
-        .where("added > 0 AND grown_hash IS NOT NULL")
-        .withColumns({"length": F.col("length") + F.col("added"), "hash": F.col("grown_hash")})
-        .select(*_STRETCH, "trip_id", "start", "before", F.get("hashes", F.col("added") - 1).alias("shorter_hash"))
+    paths = materialize(driven_steps(trips, chained).selectExpr(*USER_SEGMENT, *_PLACE, "before.segment_id AS before"))
+    runs = _habitual_runs(paths, min_trips)
+    # An occurrence is known by the position just after it.
+    occurrences = runs[0].selectExpr(
+        "user_id", "1 AS length", "run AS hash", "trip_id", "position + 1 AS position", "before", "false AS is_witness"
     )
+    for level in reversed(range(len(runs))):
+        occurrences = materialize(_extend(occurrences, runs[level], 2**level, min_trips))
+    return _spell_out(_maximal(occurrences.where(F.col("length") >= min_length), min_trips), paths)
 
 
-def _habitual(occurrences: DataFrame, min_trips: int) -> DataFrame:
-    """The habitual stretches. Trips are counted for each stretch, and for it with the segment before it."""
+def _habitual_runs(paths: DataFrame, min_trips: int) -> list[DataFrame]:
+    """For k = 0, 1, ..., the steps at which a habitual run of 2^k steps starts, with its hash as ``run``."""
+    runs = paths.where("segment_id IS NOT NULL").withColumn("run", F.xxhash64("segment_id")).drop("segment_id")
+    levels = []
+    while True:
+        habitual = materialize(runs.join(_frequent(runs, ["user_id", "run"], min_trips), ["user_id", "run"]))
+        if levels and habitual.isEmpty():
+            return levels
+        following = habitual.select("trip_id", (F.col("position") - 2 ** len(levels)).alias("position"), "run")
+        doubled = habitual.drop("before").join(following.toDF(*_PLACE, "next"), _PLACE)
+        runs = doubled.withColumn("run", F.xxhash64("run", "next")).drop("next")
+        levels.append(habitual)
+
+
+def _frequent(rows: DataFrame, key: list[str], min_trips: int) -> DataFrame:
+    return rows.groupBy(key).agg((F.count_distinct("trip_id") >= min_trips).alias("enough")).where("enough").select(key)
+
+
+def _extend(occurrences: DataFrame, runs: DataFrame, steps: int, min_trips: int) -> DataFrame:
+    """Append the next ``steps`` to each occurrence that stays habitual with them.
+
+    Those that move on still count for the shorter extensions that others will try. So each longer stretch leaves
+    ``min_trips`` *witnesses* behind, which is all that it takes to prove such an extension habitual.
+    """
+    longer = [*_STRETCH, "run"]
+    offered = occurrences.join(runs.select(*_PLACE, "run"), _PLACE, "left")
+    habitual = _frequent(offered.dropna(subset="run"), longer, min_trips).withColumn("grows", F.lit(True))
+    judged = materialize(offered.join(habitual, longer, "left"))
+    growing = judged.where("grows")
+    per_trip = growing.groupBy(*longer, "trip_id").agg(F.min("position").alias("position"))
+    needed = judged.where("grows IS NULL AND NOT is_witness").select(_STRETCH).distinct()
+    witnesses = top_rows(per_trip, longer, ["trip_id"], min_trips).join(needed, _STRETCH)
+    witnesses = witnesses.withColumn("is_witness", F.lit(True))
+
+    gain = F.when(F.col("grows"), steps).otherwise(0)
+    new_hash = F.when(F.col("grows"), F.xxhash64("hash", "run")).otherwise(F.col("hash"))
+    moved = judged.withColumns({name: F.col(name) + gain for name in ("length", "position")} | {"hash": new_hash})
+    return moved.unionByName(witnesses, allowMissingColumns=True).select(occurrences.columns)
+
+
+def _maximal(occurrences: DataFrame, min_trips: int) -> DataFrame:
+    """A witness shows that a stretch goes on, and enough trips from one segment that it starts earlier."""
     lead_ins = F.array_distinct(F.array(F.lit(None), "before"))
     counts = (
         occurrences.withColumn("lead_in", F.explode(lead_ins))
-        .groupBy(*_STRETCH, "shorter_hash", "lead_in")
-        .agg(F.count_distinct("trip_id").alias("trips"), F.min(F.struct("trip_id", "start")).alias("sample"))
-    )
-    return (
-        counts.where(F.col("trips") >= min_trips)
-        .groupBy(*_STRETCH, "shorter_hash")
+        .groupBy(*_STRETCH, "lead_in")
         .agg(
-            F.max("trips").alias("trip_count"),
-            (F.count("lead_in") > 0).alias("extends_backwards"),
-            F.min("sample").alias("sample"),
+            F.count_distinct("trip_id").alias("trips"),
+            F.bool_or("is_witness").alias("goes_on"),
+            F.min(F.struct(_PLACE)).alias("sample"),
         )
     )
+    is_part = F.bool_or(F.col("goes_on") | F.isnotnull("lead_in") & (F.col("trips") >= min_trips)).alias("is_part")
+    stretches = counts.groupBy(_STRETCH).agg(
+        F.max("trips").alias("trip_count"), is_part, F.min("sample").alias("sample")
+    )
+    return stretches.where("NOT is_part")
 
 
 def _spell_out(stretches: DataFrame, paths: DataFrame) -> DataFrame:
-    positions = F.sequence("sample.start", F.col("sample.start") + F.col("length") - 1)
+    positions = F.sequence(F.col("sample.position") - F.col("length"), F.col("sample.position") - 1)
     return (
         stretches.select(*_STRETCH, "trip_count", "sample.trip_id", F.explode(positions).alias("position"))
-        .join(paths.select("trip_id", "position", "segment_id"), ["trip_id", "position"])
+        .join(paths.select(*_PLACE, "segment_id"), _PLACE)
         .groupBy(*_STRETCH, "trip_count")
         .agg(F.array_join(list_in_order(F.col("segment_id"), ["position"]), ">").alias("stretch"))
         .selectExpr("user_id", "stretch", "length AS segment_count", "trip_count")

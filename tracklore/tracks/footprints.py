@@ -1,11 +1,13 @@
-"""Footprints, the sets of map cells that tracks pass through, and an exact similarity join on them.
+"""Footprints, the sets of map cells that tracks pass through, and similarity joins on them.
 
 The overlap of two footprints is their Jaccard index. Candidates come from the prefix and position filters of
 Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008): with cells ordered rarest
-first, two similar footprints must share one of their first cells. No similar pair is missed.
+first, two similar footprints must share one of their first cells. No similar pair is missed. Where a few may be,
+MinHash bands take the place of those cells, as tracks that merely cross in a busy cell seldom share a band.
 """
 
 from collections.abc import Sequence
+from itertools import batched
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,6 +23,9 @@ TILE_CELLS = 256
 # The tracks that share a cell are compared in shards of about this many.
 SHARD_TRACKS = 128
 
+# These miss a pair with an overlap of 0.7 three times in a hundred, and one of 0.8 five times in ten thousand.
+BANDS, BAND_HASHES = 19, 5
+
 _ROUNDING_SLACK = 1e-9
 
 
@@ -68,6 +73,15 @@ class Footprints:
         ranked = ranked.withColumn("remaining", F.col("cell_count") - F.col("rank")).drop("rank")
         return materialize(ranked.where(_at_least(F.col("remaining"), F.col("cell_count") * min_overlap)))
 
+    def bands(self, tracks: DataFrame) -> DataFrame:
+        """For the given rows of ``sizes``, the MinHash bands that they share with others, in the form of rare cells."""
+        cells = self._tiles.join(tracks, "source_file", "left_semi").withColumn("cell", F.explode("cells"))
+        minima = (f"min(xxhash64({seed}, cell))" for seed in range(BANDS * BAND_HASHES))
+        bands = F.array(*(F.expr(f"xxhash64({', '.join(band)})") for band in batched(minima, BAND_HASHES)))
+        signed = cells.groupBy("source_file").agg(F.explode(bands).alias("cell"))
+        banded = materialize(signed.join(tracks, "source_file").withColumn("remaining", F.col("cell_count")))
+        return materialize(with_total(banded, ["cell"], F.lit(1), "frequency").where("frequency > 1"))
+
     def similar_across(self, rare: DataFrame, scope: Sequence[str], side: str, min_overlap: float) -> DataFrame:
         """All similar pairs within a scope whose tracks differ in ``side``, as ``side_a`` and ``side_b``.
 

@@ -68,13 +68,26 @@ def route_families(traces: DataFrame, min_overlap: float = 0.5, crowd: int = SHA
 
 
 def shared_routes(traces: DataFrame, min_overlap: float = 0.7, min_cells: int = 5) -> DataFrame:
-    """All pairs of tracks of different users that overlap by at least ``min_overlap``."""
+    """Nearly all pairs of tracks of different users that overlap by ``min_overlap``, and all with equal footprints.
+
+    Equal footprints are searched as one *shape*, whoever drove them. Shapes that only the same user has never meet.
+    """
     footprints = Footprints(traces)
-    tracks = materialize(footprints.tracks.where(F.col("cell_count") >= min_cells))
-    rare = footprints.rare_cells(tracks.where("source_file = twin"), [], min_overlap)
-    pairs = footprints.similar_across(rare, [], "user_id", min_overlap)
+    sized = footprints.sizes.where(F.col("cell_count") >= min_cells)
+    owner = F.expr("if(min(user_id) = max(user_id), concat('user ', min(user_id)), concat('shape ', min(source_file)))")
+    equal = sized.groupBy("digest", "cell_count")
+    shapes = materialize(equal.agg(F.min("source_file").alias("source_file"), owner.alias("owner")))
+    tracks = materialize(sized.join(shapes.selectExpr("digest", "source_file AS shape"), "digest"))
+
+    similar = footprints.similar_across(footprints.bands(shapes.drop("digest")), [], "owner", min_overlap)
+    pairs = similar.select("file_a", "file_b", "overlap").union(shapes.selectExpr("source_file", "source_file", "1D"))
+    users = tracks.select("shape", "user_id").distinct()
+    for side in ("a", "b"):
+        pairs = pairs.join(users.toDF(f"file_{side}", f"user_{side}"), f"file_{side}")
+    pairs = pairs.where("user_a < user_b OR user_a > user_b AND file_a != file_b")
     for side in ("a", "b"):
-        pairs = pairs.join(tracks.selectExpr(f"twin AS file_{side}", f"source_file AS {side}"), f"file_{side}")
+        keys = [f"file_{side}", f"user_{side}"]
+        pairs = pairs.join(tracks.select("shape", "user_id", "source_file").toDF(*keys, side), keys)
     return pairs.selectExpr("least(a, b) AS file_a", "greatest(a, b) AS file_b", "overlap")
 
 
