@@ -1,5 +1,6 @@
 import random
 from itertools import pairwise, product
+from unittest.mock import Mock
 
 import pytest
 
@@ -8,6 +9,7 @@ from tests.support import groups_split_above, meters_between
 from tracklore.operators import shortest_paths
 from tracklore.operators.components import connected_components
 from tracklore.operators.pagerank import page_rank
+from tracklore.operators.strong_components import strong_components
 from tracklore.schemas import POINT
 
 
@@ -23,6 +25,20 @@ def test_components_follow_long_chains_and_stay_within_their_scope(spark, limit)
     assert sorted(map(tuple, found.collect())) == sorted(expected)
 
 
+@pytest.mark.parametrize("limit", [1_000, 10], ids=["in tasks", "as joins"])
+def test_strong_components_hold_the_nodes_that_reach_each_other(spark, limit):
+    chance = random.Random(7)
+    ring = chance.sample(range(100, 140), 40)
+    edges = [
+        *pairwise([*ring, ring[0]]), (3, ring[5]), (50, 50), *(tuple(chance.sample(range(30), 2)) for _ in range(45))
+    ]
+    reached = {node: least_costs([(*edge, 1) for edge in edges], node) for edge in edges for node in edge}
+    with groups_split_above(spark, limit):
+        found = strong_components(spark.createDataFrame([(0, *edge) for edge in edges], ["scope", "a", "b"]), "scope")
+    expected = {node: min(other for other in reached[node] if node in reached[other]) for node in reached}
+    assert dict(found.drop("scope").collect()) == expected
+
+
 @pytest.mark.parametrize("limit, tolerance", [(1_000, 1e-11), (3, 1e-4)], ids=["in tasks", "as joins"])
 def test_page_rank_with_loops_and_dead_ends(spark, limit, tolerance):
     graphs = {
@@ -75,3 +91,18 @@ def test_cheapest_paths_cross_tiles_in_both_directions(spark, monkeypatch):
         driven = [priced[name] for name in paths[search].path]
         assert [origin, *(edge[1] for edge in driven)] == [*(edge[0] for edge in driven), destination]
         assert paths[search].cost == pytest.approx(least) == sum(edge[2] for edge in driven)
+
+
+@pytest.mark.parametrize("max_cost, started, found", [(None, 1, 1), (200.0, 2, 1), (199.0, 2, 0)])
+def test_searches_start_only_within_an_island_or_with_a_bound(spark, monkeypatch, max_cost, started, found):
+    a, b, c, d = ((0.0, north / 1_000) for north in range(4))
+    edges = spark.createDataFrame(
+        [("ab", "ab", a, b, 200.0), ("cd", "cd", c, d, 200.0)],
+        f"edge_id string, segment_id string, from_junction {POINT}, to_junction {POINT}, length_m double",
+    )
+    searches = spark.createDataFrame([("p", a, b), ("p", a, d)], f"profile string, origin {POINT}, destination {POINT}")
+    searches = searches.selectExpr("*", f"{max_cost}D AS max_cost") if max_cost else searches
+    spy = Mock(wraps=shortest_paths._search_tiles)
+    monkeypatch.setattr(shortest_paths, "_search_tiles", spy)
+    assert shortest_paths.cheapest_paths(searches, edges).count() == found
+    assert [call.args[1] for call in spy.call_args_list] == [started]

@@ -41,6 +41,18 @@ def test_trips_keep_their_ids_when_others_are_added(spark, store):
     ]
 
 
+def test_a_deleted_trip_takes_its_points_along_and_its_id_is_not_given_again(spark, store):
+    with store.change() as change:
+        loaded = warehouse.load_trips(change, trips(spark, "a", "last"))
+        warehouse.load_points(change, points(spark, {}, {}, {"source_file": "last"}))
+    for _ in range(2):
+        warehouse.delete_trips(store, loaded.where("source_file = 'last'"))
+    left = records(store.read(warehouse.WAREHOUSE_POINTS))
+    assert [row["trip_id"] for row in left] == [1, 1] and left[0]["id"] != left[1]["id"] and store.version() == 2
+    with store.change() as change:
+        assert [row["id"] for row in records(warehouse.load_trips(change, trips(spark, "a", "new")), "id")] == [1, 3]
+
+
 def test_values_are_rounded_half_up_or_reported_as_not_fitting(spark, store):
     rows = points(
         spark,

@@ -9,15 +9,23 @@ from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tracklore.catalog import all_queries
+from tracklore.models.route_costs import weights_from_drives
 from tracklore.navigation.accounts import erase_accounts
+from tracklore.navigation.enrichment import run_enrichment
 from tracklore.navigation.feedback import run_feedback
 from tracklore.navigation.post_trip import run_post_trip
 from tracklore.plans.layers import LAYERS, refresh_layers, run_layer
-from tracklore.schemas import GPS_TRACES, STEP_FEEDBACK, TRIPS
+from tracklore.plans.warehouse import delete_trips
+from tracklore.roads.generation import generate_routes
+from tracklore.roads.preference_lines import run_geometry_update
+from tracklore.roads.road_map import map_lines
+from tracklore.schemas import GPS_TRACES, ROAD_NETWORK, STEP_FEEDBACK, TRIPS
 from tracklore.session import build_session
+from tracklore.sources.scratch import materialize
 from tracklore.sources.store import TableStore
 from tracklore.streaming import breadcrumbs, learning, progress, sessions
-from tracklore.streaming.bronze import ingest_overlooked_tracks, ingest_tracks
+from tracklore.streaming.bronze import ingest_tracks
+from tracklore.streaming.erasure import DERIVED_TABLES
 from tracklore.streaming.sink import read_stream, run_available
 
 # Each streaming job, and the tables whose landing folders it watches.
@@ -64,6 +72,10 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--batch-time", type=_instant, default=datetime.now(UTC), help="ISO time; default now")
 
     command("erase", _erase).add_argument("--ids", required=True, help="Parquet rows with the accounts' id")
+    deletion = command("delete-tracks", _delete_tracks)
+    deletion.add_argument("--ids", required=True, help="Parquet rows with the trips' id")
+    command("route", _route)
+    command("enrich", _enrich)
 
     stream = command("stream", _stream)
     stream.add_argument("name", choices=["bronze", *STREAMS])
@@ -119,12 +131,32 @@ def _feedback(options: argparse.Namespace) -> None:
 
 
 def _erase(options: argparse.Namespace) -> None:
-    """Erase accounts with everything that hangs on them."""
+    """Erase accounts with everything that hangs on them, in the app's tables and in those of the streams."""
     store = _store(options)
-    affected = erase_accounts(store, store.spark.read.parquet(options.ids).select("id"))
+    affected = erase_accounts(store, store.spark.read.parquet(options.ids).select("id"), DERIVED_TABLES)
     affected.groupBy("table_name", "action").count().show()
 
 
+def _delete_tracks(options: argparse.Namespace) -> None:
+    """Remove warehouse trips with their points."""
+    store = _store(options)
+    delete_trips(store, store.spark.read.parquet(options.ids).select("id"))
+
+
+def _route(options: argparse.Namespace) -> None:
+    """Learn each user's routing weights, and store new steps for all open trips."""
+    store = _store(options)
+    lines = materialize(map_lines(store.read(ROAD_NETWORK)))
+    generate_routes(store, lines, weights_from_drives(store, lines), datetime.now(UTC))
+
+
+def _enrich(options: argparse.Namespace) -> None:
+    """Fill in the links and scores of trips, and the lines of segment preferences."""
+    store = _store(options)
+    run_enrichment(store)
+    run_geometry_update(store, datetime.now(UTC))
+
+
 def _stream(options: argparse.Namespace) -> None:
     """Run a streaming job on what has landed, once or continuously."""
     store = _store(options)
@@ -133,8 +165,6 @@ def _stream(options: argparse.Namespace) -> None:
         writer.trigger(processingTime=options.every).start().awaitTermination()
     else:
         run_available(writer)
-    if options.name == "bronze":
-        ingest_overlooked_tracks(store, options.source)
 
 
 def _stream_writer(options: argparse.Namespace, store: TableStore) -> DataStreamWriter:

@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tracklore.models import destinations, durations, modes, recommendations, route_costs, sentiment, styles, turns
 from tracklore.navigation.trips import in_progress
+from tracklore.operators.changes import BATCH_TIME
 from tracklore.plans.archived import ArchivedLogs
-from tracklore.roads import network, routing
-from tracklore.schemas import GPS_TRACES, KNOWN_PLACES, ROUTE_STEPS, STEP_FEEDBACK, TRIPS
+from tracklore.roads import generation, network, road_map, routing
+from tracklore.schemas import KNOWN_PLACES, ROAD_NETWORK, ROUTE_STEPS, STEP_FEEDBACK, TRIPS
 from tracklore.sources.scratch import materialize
 from tracklore.sources.store import scratch_store
 from tracklore.sources.tables import read_table, read_tables
@@ -78,13 +79,20 @@ def habit_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     return routing.habit_routes(requests, lines, _learned_weights(spark, data_dir, lines))
 
 
+def route_generation_run(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every open trip with the steps, links and score that the route generation job stored for it."""
+    store = scratch_store(spark, seed_dir=data_dir)
+    lines = materialize(road_map.map_lines(store.read(ROAD_NETWORK)))
+    return generation.generate_routes(store, lines, route_costs.weights_from_drives(store, lines), BATCH_TIME)
+
+
 def _road_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return materialize(network.typed_lines(read_table(spark, data_dir, ROUTE_STEPS)))
 
 
 def _learned_weights(spark: SparkSession, data_dir: str, lines: DataFrame) -> DataFrame:
-    choices = materialize(route_costs.junction_choices(*read_tables(spark, data_dir, TRIPS, GPS_TRACES), lines))
-    return scratch_store(spark).save("route_cost_weights", route_costs.learn_weights(choices))
+    store = scratch_store(spark, seed_dir=data_dir)
+    return store.save("route_cost_weights", route_costs.weights_from_drives(store, lines))
 
 
 def _turn_examples(spark: SparkSession, data_dir: str) -> DataFrame:

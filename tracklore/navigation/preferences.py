@@ -102,9 +102,17 @@ def preference_scores(preferences: DataFrame, weights: ScoreWeights = ScoreWeigh
 
 
 def match_scores(
-    trips: DataFrame, steps: DataFrame, preferences: DataFrame, familiarity_weight: float = 0.5
+    trips: DataFrame,
+    steps: DataFrame,
+    preferences: DataFrame,
+    scored: DataFrame | None = None,
+    familiarity_weight: float = 0.5,
 ) -> DataFrame:
-    """How much of each planned route its user had driven before making the trip, and how much they avoid."""
+    """How much of each planned route its user had driven before making the trip, and how much they avoid.
+
+    ``scored`` are the trips to score, by default all; the others still count as history.
+    """
+    scored = trips if scored is None else scored
     drives = with_trip(steps, completed(trips).where("ended_at IS NOT NULL"), "user_id", "ended_at")
     drives = drives.select(*USER_SEGMENT, "trip_id", "ended_at").distinct()
     # The earliest drive may be the scored trip itself, so the second earliest is kept as well.
@@ -123,7 +131,7 @@ def match_scores(
 
     score = F.col("familiar_share") * familiarity_weight + (1 - F.col("avoided_share")) * (1 - familiarity_weight)
     return (
-        with_trip(steps.where("segment_id IS NOT NULL AND distance_meters > 0"), trips, "user_id", "created_at")
+        with_trip(steps.where("segment_id IS NOT NULL AND distance_meters > 0"), scored, "user_id", "created_at")
         .join(preferences.select(*USER_SEGMENT, "signal", "times_traversed"), USER_SEGMENT, "left")
         .join(earliest, USER_SEGMENT, "left")
         .groupBy("trip_id", "user_id")

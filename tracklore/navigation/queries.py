@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklore.navigation import breadcrumbs, feedback, habits, places, preferences, profiles, routes, stretches
+from tracklore.navigation.enrichment import LINKS, run_enrichment
 from tracklore.navigation.post_trip import run_post_trip
 from tracklore.navigation.reports import mark_new, route_report, tally_report, user_totals
 from tracklore.navigation.trips import completed, planned_routes
@@ -126,6 +127,14 @@ def inferred_place_append(spark: SparkSession, data_dir: str, batch_time: dateti
     return with_cells.select("user_id", "cell_y", "cell_x", "id", "label", "location.*", *defaulted)
 
 
+def trip_enrichment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The links and score of every stored trip, after the missing ones were filled in and the broken ones mended."""
+    store = scratch_store(spark, seed_dir=data_dir)
+    changes = run_enrichment(store).select("id", "score_filled", "changed_links")
+    stored = store.read(TRIPS).select("id", "user_id", *LINKS, "behavior_match_score")
+    return stored.join(changes, "id", "left").fillna({"score_filled": False, "changed_links": 0})
+
+
 def overlapping_places(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of one user's places whose arrival circles overlap, which makes arrivals ambiguous."""
     return places.overlapping_places(read_table(spark, data_dir, KNOWN_PLACES))

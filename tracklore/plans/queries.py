@@ -115,7 +115,8 @@ def gold_preview(spark: SparkSession, data_dir: str) -> DataFrame:
 def warehouse_raw_load(spark: SparkSession, data_dir: str, load_time: datetime = BATCH_TIME) -> DataFrame:
     """The bronze lines that the warehouse's rules accept: complete, and one per track and time."""
     with scratch_store(spark).change() as change:
-        return warehouse.load_raw_points(change, ArchivedLogs(spark, data_dir, with_modes=True).bronze, load_time)
+        loaded = warehouse.load_raw_points(change, ArchivedLogs(spark, data_dir, with_modes=True).bronze, load_time)
+    return loaded.drop("id")
 
 
 def warehouse_trip_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -131,7 +132,7 @@ def warehouse_point_load(spark: SparkSession, data_dir: str) -> DataFrame:
     with store.change() as change:
         warehouse.load_trips(change, store.read(silver.SILVER_TRIPS))
         loaded = warehouse.load_points(change, store.read(silver.SILVER_TRACES))
-    return _flag_overflow(loaded)
+    return _flag_overflow(loaded).drop("id")
 
 
 def warehouse_training_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,7 +142,30 @@ def warehouse_training_load(spark: SparkSession, data_dir: str) -> DataFrame:
     with store.change() as change:
         warehouse.load_trips(change, store.read(silver.SILVER_TRIPS))
         loaded = warehouse.load_points(change, store.read(gold.GOLD), warehouse.WAREHOUSE_TRAINING_POINTS)
-    return _flag_overflow(loaded)
+    return _flag_overflow(loaded).drop("id")
+
+
+def cascade_delete_tracks(spark: SparkSession, data_dir: str, min_points: int = 10) -> DataFrame:
+    """What is left of each track in the warehouse after the very short and the overflowing trips were deleted."""
+    store = _silver_store(spark, data_dir)
+    layers.run_layer("gold", store)
+    with store.change() as change:
+        trips = warehouse.load_trips(change, store.read(silver.SILVER_TRIPS))
+        warehouse.load_points(change, store.read(silver.SILVER_TRACES))
+        warehouse.load_points(change, store.read(gold.GOLD), warehouse.WAREHOUSE_TRAINING_POINTS)
+    before = warehouse.rows_per_trip(store).selectExpr("trip_id", "all_rows AS rows_before")
+    warehouse.delete_trips(store, trips.where((F.col("point_count") < min_points) | (F.size("overflowed") > 0)))
+    counts = before.join(warehouse.rows_per_trip(store), "trip_id", "left").fillna(0)
+    return trips.join(counts, F.col("id") == F.col("trip_id")).selectExpr(
+        "source_file",
+        "user_id",
+        "trip_id",
+        "trip_rows = 0 AS deleted",
+        "trip_rows",
+        "point_rows",
+        "training_rows",
+        "rows_before - all_rows AS removed_rows",
+    )
 
 
 def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,14 +177,10 @@ def cleaning_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, trips and users of each layer."""
     logs = ArchivedLogs(spark, data_dir)
-    return profiling.layer_sizes(
-        {
-            "bronze": logs.bronze,
-            "silver_traces": logs.traces,
-            "silver_trips": logs.trips,
-            "gold": logs.gold_points,
-        }
-    )
+    traces = materialize(logs.traces)
+    trips = silver.summarize_trips(traces)
+    tables = {"silver_traces": traces, "silver_trips": trips, "gold": gold.training_points(traces, trips)}
+    return profiling.layer_sizes({"bronze": logs.bronze, **tables})
 
 
 def mode_counts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,11 +19,12 @@ from tracklore.operators.picks import keep_first
 from tracklore.plans.bronze import BRONZE
 from tracklore.quality.checks import require_complete, require_unique
 from tracklore.schemas import POINT, Table
-from tracklore.sources.store import Change
+from tracklore.sources.scratch import materialize
+from tracklore.sources.store import Change, TableStore
 
 log = logging.getLogger(__name__)
 
-WAREHOUSE_RAW_POINTS = Table("warehouse_raw_points", {**BRONZE.columns, "ingested_at": "timestamp"})
+WAREHOUSE_RAW_POINTS = Table("warehouse_raw_points", {"id": "bigint", **BRONZE.columns, "ingested_at": "timestamp"})
 REFUSED_RAW_POINTS = Table("refused_raw_points", BRONZE.columns)
 WAREHOUSE_TRIPS = Table(
     "warehouse_trips",
@@ -40,6 +41,7 @@ WAREHOUSE_TRIPS = Table(
     },
 )
 _POINT_COLUMNS = {
+    "id": "bigint",
     "source_file": "string",
     "point_index": "int",
     "trip_id": "bigint",
@@ -64,6 +66,8 @@ WAREHOUSE_TRAINING_POINTS = Table(
     },
 )
 
+LAST_TRIP_ID = "last_warehouse_trip_id"
+
 
 def load_raw_points(change: Change, points: DataFrame, load_time: datetime) -> DataFrame:
     """Replace the warehouse's copy of bronze, which takes only complete lines and one per track and time.
@@ -71,7 +75,7 @@ def load_raw_points(change: Change, points: DataFrame, load_time: datetime) -> D
     The earliest complete line is loaded, and all other lines go to ``refused_raw_points``.
     """
     complete = points.select(*BRONZE.columns).dropna(subset=["latitude", "longitude", "date_str", "time_str"])
-    unique = keep_first(complete, ["source_file", "date_str", "time_str"], ["line_no"])
+    unique = _with_row_ids(keep_first(complete, ["source_file", "date_str", "time_str"], ["line_no"]))
     written = change.replace(WAREHOUSE_RAW_POINTS, fill_defaults(unique, WAREHOUSE_RAW_POINTS, load_time))
     change.replace(REFUSED_RAW_POINTS, points.join(written, ["source_file", "line_no"], "left_anti"))
     return written
@@ -86,6 +90,7 @@ def load_trips(change: Change, trips: DataFrame) -> DataFrame:
     require_complete(written, ["id", "user_id", "source_file", "started_at", "ended_at", "point_count"])
     require_unique(written, [["id"], ["source_file"]])
     _report_overflows(WAREHOUSE_TRIPS, written)
+    change.marks[LAST_TRIP_ID] = max(change.marks.get(LAST_TRIP_ID, 0), written.agg(F.max("id")).first()[0] or 0)
     return written
 
 
@@ -97,12 +102,32 @@ def load_points(change: Change, points: DataFrame, table: Table = WAREHOUSE_POIN
     )
     numbers = [name for name, kind in table.columns.items() if kind.startswith(("decimal", "int"))]
     fitted = fit_numbers(rows, table, numbers).withColumn("heading_deg", F.col("heading_deg") % 360)
-    written = change.replace(table, fitted)
+    written = change.replace(table, _with_row_ids(fitted))
     require_complete(written, ["trip_id", "point_index", "user_id", "recorded_at"])
     _report_overflows(table, written)
     return written
 
 
+def delete_trips(store: TableStore, ids: DataFrame) -> None:
+    """Remove the trips with these ``id`` values and their silver and training points, all at once."""
+    gone = materialize(store.read(WAREHOUSE_TRIPS).join(ids, "id", "left_semi").select("id"))
+    if gone.isEmpty():
+        return
+    with store.change() as change:
+        change.replace(WAREHOUSE_TRIPS, change.read(WAREHOUSE_TRIPS).join(gone, "id", "left_anti"))
+        for table in filter(change.has, (WAREHOUSE_POINTS, WAREHOUSE_TRAINING_POINTS)):
+            change.replace(table, change.read(table).join(gone.toDF("trip_id"), "trip_id", "left_anti"))
+
+
+def rows_per_trip(store: TableStore) -> DataFrame:
+    """Per ``trip_id``, its ``trip_rows``, ``point_rows`` and ``training_rows``, and ``all_rows`` together."""
+    rows = store.read(WAREHOUSE_TRIPS).selectExpr("id AS trip_id", "'trip' AS kind")
+    for kind, table in (("point", WAREHOUSE_POINTS), ("training", WAREHOUSE_TRAINING_POINTS)):
+        rows = rows.union(store.read_or_empty(table).select("trip_id", F.lit(kind)))
+    counts = (F.count_if(F.col("kind") == kind).alias(f"{kind}_rows") for kind in ("trip", "point", "training"))
+    return rows.groupBy("trip_id").agg(*counts, F.count("*").alias("all_rows"))
+
+
 def fit_numbers(rows: DataFrame, table: Table, names: Sequence[str]) -> DataFrame:
     """Cast numbers to their declared types, half up, and list those that do not fit in ``overflowed``."""
     given = {f"_had_{name}": F.col(name).isNotNull() for name in names}
@@ -118,13 +143,18 @@ def overflow_counts(rows: DataFrame) -> dict[str, int]:
 
 
 def _with_trip_ids(change: Change, trips: DataFrame) -> DataFrame:
-    """New tracks continue the sequence. A hash of the path would collide among billions of tracks."""
+    """New tracks continue the sequence, so no id is ever given twice. A hash would collide among billions."""
     stored = change.read_or_empty(WAREHOUSE_TRIPS).select("source_file", "id")
-    last_id = stored.agg(F.max("id")).first()[0] or 0
+    last_id = change.marks.get(LAST_TRIP_ID, 0)
     new = number_rows(trips.join(stored, "source_file", "left_anti"), ["source_file"], "id", start=last_id + 1)
     return trips.join(stored, "source_file").unionByName(new)
 
 
+def _with_row_ids(points: DataFrame) -> DataFrame:
+    """Nothing refers to a point, so its id need only be unique within a load."""
+    return points.withColumn("id", F.monotonically_increasing_id() + 1)
+
+
 def _report_overflows(table: Table, written: DataFrame) -> None:
     for name, count in sorted(overflow_counts(written).items()):
         log.warning("%s: %d values of %s do not fit %s", table.name, count, name, table.columns[name])

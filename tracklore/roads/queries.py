@@ -1,17 +1,23 @@
 """Road network jobs, run on a folder of exported tables."""
 
-from datetime import datetime
+import logging
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tracklore.functions.geo import is_valid_line
+from tracklore.navigation.post_trip import run_post_trip
 from tracklore.navigation.trips import in_progress
 from tracklore.operators.changes import BATCH_TIME
-from tracklore.roads import driving, matching, network, routing
-from tracklore.schemas import GPS_TRACES, ROUTE_STEPS, SEGMENT_PREFERENCES, TRIPS, USER_SEGMENT
+from tracklore.roads import driving, matching, network, preference_lines, road_map, routing
+from tracklore.schemas import GPS_TRACES, ROAD_NETWORK, ROUTE_STEPS, SEGMENT_PREFERENCES, TRIPS, USER_SEGMENT
 from tracklore.sources.scratch import materialize
 from tracklore.sources.store import scratch_store
 from tracklore.sources.tables import read_table, read_tables
 
+log = logging.getLogger(__name__)
+
 
 def road_segment_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """The road segments that the route steps reveal, with their use, line and road type."""
@@ -40,9 +46,13 @@ def breadcrumb_segment_match(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def trace_path_matching(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The connected sequence of road segments that each trip really drove."""
+    """The connected sequence of road segments that each trip really drove. Trips without any are reported."""
     breadcrumbs, steps = read_tables(spark, data_dir, GPS_TRACES, ROUTE_STEPS)
-    return matching.driven_paths(breadcrumbs, materialize(network.segment_lines(steps))).drop("edge_id")
+    store, lines = scratch_store(spark), materialize(network.segment_lines(steps))
+    paths = store.save("driven_paths", matching.driven_paths(breadcrumbs, lines).drop("edge_id"))
+    unmatched = store.save("unmatched_trips", matching.unmatched_trips(breadcrumbs, paths))
+    log.info("matching: %d trips have no breadcrumb near a known road", unmatched.count())
+    return paths
 
 
 def plan_deviations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,3 +66,18 @@ def preferred_routes(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every open trip, the cheapest route under its user's segment preferences."""
     trips, steps, preferences = read_tables(spark, data_dir, TRIPS, ROUTE_STEPS, SEGMENT_PREFERENCES)
     return routing.preferred_routes(in_progress(trips), network.segment_lines(steps), preferences)
+
+
+def road_connectivity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The island of each road of the map, and the zone within which it can be driven as part of a round trip."""
+    return road_map.connectivity(read_table(spark, data_dir, ROAD_NETWORK))
+
+
+def preference_geometry_update(spark: SparkSession, data_dir: str, batch_time: datetime = BATCH_TIME) -> DataFrame:
+    """The line of every preference, after traversals were counted and, a day later, missing lines were filled in."""
+    store = scratch_store(spark, seed_dir=data_dir)
+    run_post_trip(store, store.read(TRIPS), batch_time, ["traversals"])
+    filled = preference_lines.run_geometry_update(store, batch_time + timedelta(days=1)).select("id", "geometry_source")
+    source = F.coalesce("geometry_source", F.when(is_valid_line(F.col("geometry")), "stored").otherwise("none"))
+    stored = store.read(SEGMENT_PREFERENCES).join(filled, "id", "left")
+    return stored.select(*USER_SEGMENT, "geometry", source.alias("geometry_source"), "updated_at")

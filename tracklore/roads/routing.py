@@ -1,11 +1,12 @@
 """Routes for many trips at once, under each user's own preferences or learned habits."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracklore.functions.geo import Position, haversine_m
 from tracklore.navigation.preferences import is_avoided, is_preferred
 from tracklore.operators.shortest_paths import cheapest_paths
 from tracklore.roads.network import directed_edges, nearest_junctions, segment_of
@@ -19,6 +20,9 @@ MIN_ROAD_WEIGHT = 0.1
 
 SNAP_M = 500.0
 
+# Factors on the cost of a road that the user prefers or avoids, or that is of their usual type.
+PREFERRED_FACTOR, AVOIDED_FACTOR, USUAL_TYPE_FACTOR = 0.5, 3.0, 0.8
+
 _ENDS = ["origin", "destination"]
 _PLAIN_PROFILE = "shortest"
 
@@ -27,8 +31,8 @@ def preferred_routes(
     requests: DataFrame,
     lines: DataFrame,
     preferences: DataFrame,
-    preferred_factor: float = 0.5,
-    avoided_factor: float = 3.0,
+    preferred_factor: float = PREFERRED_FACTOR,
+    avoided_factor: float = AVOIDED_FACTOR,
     snap_m: float = SNAP_M,
 ) -> DataFrame:
     """Each requested trip's cheapest route by its user's signals, and its cost beside the shortest length.
@@ -46,12 +50,36 @@ def habit_routes(requests: DataFrame, lines: DataFrame, weights: DataFrame, snap
 
     ``lines`` are the segments with their road type. A user without weights gets the shortest route.
     """
+    habits = weights.select(_own_profile(), *_habit_maps())
+    return _route(requests, lines, partial(cheapest_paths, habits=habits), snap_m)
 
-    def as_map(columns: Mapping[str, str]) -> Column:
-        return F.map_from_arrays(F.lit(list(columns)), F.array(*columns.values()))
 
-    habits = weights.select(_own_profile(), as_map(ROAD_WEIGHTS).alias("roads"), as_map(TURN_COSTS).alias("turns"))
-    return _route(requests, lines, partial(cheapest_paths, habits=habits), snap_m)
+def personal_paths(
+    requests: DataFrame, edges: DataFrame, preferences: DataFrame, weights: DataFrame, snap_m: float = SNAP_M
+) -> DataFrame:
+    """``id``, ``cost`` and ``path`` of the trips that have a route, by weights, signals and ``usual_road_type``."""
+    requests = requests.withColumn("profile", F.to_json(F.struct("user_id", "usual_road_type")))
+    profiles = requests.select("profile", "user_id", "usual_road_type").distinct()
+    factor = F.when(is_preferred(), PREFERRED_FACTOR).when(is_avoided(), AVOIDED_FACTOR).alias("factor")
+    factors = preferences.join(profiles, "user_id").select("profile", "segment_id", factor).dropna()
+
+    usual = F.when(F.isnotnull("usual_road_type"), F.create_map("usual_road_type", F.lit(USUAL_TYPE_FACTOR)))
+    both = (F.coalesce(factors_by_type, F.create_map()) for factors_by_type in (F.col("roads"), usual))
+    roads = F.map_zip_with(*both, lambda _, weight, bonus: F.coalesce(weight * bonus, weight, bonus)).alias("roads")
+    learned = weights.select("user_id", *_habit_maps())
+    habits = profiles.join(learned, "user_id", "left").select("profile", roads, "turns")
+
+    # Where a map's lines stop short of their junctions, a road may be shorter than the distance that it covers.
+    span = haversine_m(Position.of("from_junction"), Position.of("to_junction"))
+    slack = edges.agg(F.least(F.min(F.try_divide("length_m", span)), F.lit(1.0))).first()[0]
+    searches = materialize(_snap_ends(requests, edges, snap_m).join(requests.select("id", "profile"), "id"))
+    paths = cheapest_paths(searches, edges, factors, PREFERRED_FACTOR * slack, habits)
+    return searches.join(paths, ["profile", *_ENDS]).select("id", "cost", "path")
+
+
+def _habit_maps() -> list[Column]:
+    maps = {"roads": ROAD_WEIGHTS, "turns": TURN_COSTS}
+    return [F.map_from_arrays(F.lit(list(kinds)), F.array(*kinds.values())).alias(name) for name, kinds in maps.items()]
 
 
 def _own_profile() -> Column:
