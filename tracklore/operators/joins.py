@@ -16,12 +16,19 @@ def hint_for_size(rows: DataFrame) -> str:
     return "broadcast" if rows.count() <= max_broadcast_rows(rows.sparkSession) else "merge"
 
 
+def sized(rows: DataFrame) -> DataFrame:
+    """Stored narrow rows, marked for broadcast if a count proves them few."""
+    return rows.hint(hint_for_size(rows))
+
+
 def join_counted(rows: DataFrame, per_key: DataFrame, key: str, count: str) -> DataFrame:
     """Inner join with a stored table of one narrow row per key, whose ``count`` column says how many rows have it.
 
     The busiest keys, of which there are boundedly many, are broadcast, so their rows stay spread over the tasks
-    that read them. Only the rows of the other keys are shuffled.
+    that read them. Only the rows of the other keys are shuffled, unless a count shows that all keys fit a broadcast.
     """
+    if hint_for_size(per_key) == "broadcast":
+        return rows.join(F.broadcast(per_key), key)
     limit = max(1, max_broadcast_rows(rows.sparkSession) // 10)
     busiest = F.broadcast(per_key.where(F.col(count) >= BUSY_KEY_ROWS).orderBy(F.desc(count), key).limit(limit))
     others = rows.join(busiest.select(key), key, "left_anti")
