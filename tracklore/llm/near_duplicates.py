@@ -8,7 +8,6 @@
 4. Every link is verified on the shingles. The classes are the connected components of the links.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import pairwise
@@ -25,7 +24,8 @@ from tracklore.llm.tables import ids_and_texts
 from tracklore.llm.texts import NOT_SPACE, folded_words, list_column, text_slices, window_starts
 from tracklore.operators.batches import spread_ranges
 from tracklore.operators.components import connected_components
-from tracklore.operators.joins import hint_for_size, join_counted
+from tracklore.operators.joins import join_counted, sized
+from tracklore.session import max_broadcast_rows
 from tracklore.sources.scratch import materialize
 
 # A hub's pairs are spread over tasks in portions of at most about this many.
@@ -59,17 +59,19 @@ def classify_near_duplicates(docs: DataFrame, near: NearCopies = NearCopies()) -
     signed = materialize(sign_texts(texts, near))
     originals = signed.groupBy("digest").agg(F.min("doc_id").alias("original"), F.count("*").alias("copies"))
     copies = join_counted(signed.drop("bands"), materialize(originals.where("copies > 1")), "digest", "copies")
-    copies = materialize(copies.where("doc_id != original").select("doc_id", "digest", "original"))
+    copies = sized(materialize(copies.where("doc_id != original").select("doc_id", "digest", "original")))
 
-    members = _bucket_members(signed.join(copies.hint(hint_for_size(copies)), ["doc_id", "digest"], "left_anti"))
-    wanted = materialize(members.select("doc_id").distinct())
-    shingles = materialize(shingle_sets(texts.join(wanted.hint(hint_for_size(wanted)), "doc_id", "left_semi"), near))
+    members = _bucket_members(signed.join(copies, ["doc_id", "digest"], "left_anti"))
+    wanted = sized(materialize(members.select("doc_id").distinct()))
+    shingles = materialize(shingle_sets(texts.join(wanted, "doc_id", "left_semi"), near))
     to_hubs = members.where("doc_id != hub").selectExpr("doc_id AS a", "hub AS b")
-    near_hubs = _classes(_verified(to_hubs, shingles, near.threshold))
+    classes = _classes(_verified(to_hubs, shingles, near.threshold).union(copies.select("doc_id", "original")))
 
-    unsettled = shingles.join(_unsettled(members, near_hubs), "doc_id")
-    others = _verified(prefix_candidates(unsettled, near.threshold), shingles, near.threshold)
-    classes = _classes(others.union(near_hubs).union(copies.select("doc_id", "original")))
+    unsettled = _unsettled(members, classes)
+    if not unsettled.isEmpty():
+        candidates = prefix_candidates(shingles.join(sized(unsettled), "doc_id"), near.threshold)
+        missed = materialize(_verified(candidates, shingles, near.threshold))
+        classes = classes if missed.isEmpty() else _classes(missed.union(classes))
     classified = _with_class(signed.select("doc_id").distinct(), classes)
     return classified.withColumn("is_duplicate", F.col("class_id") != F.col("doc_id"))
 
@@ -84,15 +86,16 @@ def drop_near_duplicates(docs: DataFrame, near: NearCopies = NearCopies()) -> Da
     repeated = docs.groupBy(own_id.alias("id")).count().where("count > 1 AND id IS NOT NULL").select("id")
     repeated = materialize(repeated.subtract(duplicates))
     unwanted = materialize(duplicates.union(repeated))
-    kept = docs.join(unwanted.hint(hint_for_size(unwanted)), own_id == unwanted["id"], "left_anti")
+    kept = docs.join(sized(unwanted), own_id == unwanted["id"], "left_anti")
     if repeated.isEmpty():
         return kept
-    rows = docs.join(repeated.hint(hint_for_size(repeated)), own_id == repeated["id"], "left_semi")
-    return kept.union(rows.groupBy("doc_id").agg(F.max_by(F.struct("*"), F.struct("text")).alias("row")).select("row.*"))
+    rows = docs.join(sized(repeated), own_id == repeated["id"], "left_semi")
+    greatest = rows.groupBy("doc_id").agg(F.max_by(F.struct("*"), F.struct("text")).alias("row"))
+    return kept.union(greatest.select("row.*"))
 
 
 def sign_texts(texts: DataFrame, near: NearCopies) -> DataFrame:
-    """Per row: ``doc_id``, a ``digest`` of its words, and the hashes of its signature's ``bands``, if it has shingles."""
+    """Per row: ``doc_id``, a ``digest`` of its words, and its signature's ``bands``, if it has shingles."""
     size = near.bands * near.band_size
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -143,30 +146,39 @@ def _bucket_members(signed: DataFrame) -> DataFrame:
     """
     entries = signed.select("doc_id", F.explode("bands").alias("bucket"))
     shared = materialize(entries.groupBy("bucket").agg(F.count("*").alias("size")).where("size > 1"))
-    members = materialize(join_counted(entries, shared, "bucket", "size"))
-    central = members.withColumn("company", F.sum("size").over(Window.partitionBy("doc_id")))
+    central = join_counted(entries, shared, "bucket", "size")
+    central = materialize(central.withColumn("company", F.sum("size").over(Window.partitionBy("doc_id"))))
     hubs = central.groupBy("bucket", "size").agg(F.max_by("doc_id", F.struct("company", -F.col("doc_id"))).alias("hub"))
-    return materialize(join_counted(members.drop("size"), materialize(hubs), "bucket", "size"))
+    return join_counted(central.select("doc_id", "bucket"), materialize(hubs), "bucket", "size")
 
 
 def _verified(pairs: DataFrame, shingles: DataFrame, threshold: float) -> DataFrame:
     """The distinct pairs ``a``-``b`` that reach the threshold. One ``b`` may be in a large part of all pairs."""
     pairs = materialize(pairs.distinct())
-    salts = max(1, math.ceil(pairs.count() / _PAIRS_PER_SALT))
-    pairs = pairs.withColumn("salt", F.pmod(F.xxhash64("a"), F.lit(salts)))
-    seconds = pairs.select("b", "salt").distinct().join(shingles.toDF("b", "of_b"), "b")
-    both = pairs.join(shingles.toDF("a", "of_a"), "a").join(seconds, ["b", "salt"])
+    if not (count := pairs.count()):
+        return pairs
+    hint = "broadcast" if count <= max_broadcast_rows(pairs.sparkSession) else "merge"
+    degrees, salts = materialize(pairs.groupBy("b").count()), F.ceil(F.col("count") / _PAIRS_PER_SALT)
+    salted = join_counted(pairs, degrees, "b", "count").select("a", "b", F.pmod(F.xxhash64("a"), salts).alias("salt"))
+    firsts = shingles.toDF("a", "of_a").join(salted.hint(hint), "a")
+    seconds = shingles.toDF("b", "of_b").join(degrees.hint(hint), "b").withColumn("salt", _every_salt(salts))
+    both = firsts.join(seconds.hint("merge"), ["b", "salt"])
     overlap = F.size(F.array_intersect("of_a", "of_b"))
     return both.where(_reaches(overlap, F.size("of_a"), F.size("of_b"), threshold)).select("a", "b")
 
 
+def _every_salt(salts: Column) -> Column:
+    return F.explode(F.sequence(F.lit(0), salts - 1))
+
+
 def _reaches(overlap: Column, size: Column, other_size: Column, threshold: float) -> Column:
     return overlap >= (threshold - _SLACK) * (size.cast("bigint") + other_size - overlap)
 
 
 def _classes(links: DataFrame) -> DataFrame:
     edges = links.toDF("a", "b").withColumn("graph", F.lit(0))
-    return materialize(connected_components(edges, "graph").selectExpr("node AS doc_id", "component AS class_id"))
+    components = connected_components(edges, "graph")
+    return sized(materialize(components.selectExpr("node AS doc_id", "component AS class_id")))
 
 
 def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
@@ -175,7 +187,7 @@ def _with_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
 
 def _unsettled(members: DataFrame, classes: DataFrame) -> DataFrame:
     """The documents, with their class, that share a bucket with one of another class which is not its hub."""
-    spokes = materialize(_with_class(members.where("doc_id != hub AND size > 2"), classes))
+    spokes = _with_class(members.where("doc_id != hub AND size > 2"), classes)
     mixed = spokes.groupBy("bucket", "size").agg((F.min("class_id") < F.max("class_id")).alias("mixed")).where("mixed")
     found = join_counted(spokes.drop("size"), materialize(mixed), "bucket", "size")
     return materialize(found.select("doc_id", "class_id").distinct())
@@ -204,12 +216,11 @@ def prefix_candidates(sets: DataFrame, threshold: float) -> DataFrame:
         F.max_by("class_id", F.struct("n", "class_id")).alias("main_class"),
     )
     live = join_counted(prefixes, materialize(contested.where("classes > 1")), "shingle", "holders")
-    live = materialize(live.where(_reaches(rest, size, F.col("smallest"), threshold)))
+    live = live.where(_reaches(rest, size, F.col("smallest"), threshold))
 
     # Every pair has a member outside the shingle's main class, whose own members so never meet each other.
     salts = F.ceil(F.col("holders") / _PAIRS_PER_SALT)
-    every_salt = F.explode(F.sequence(F.lit(0), salts - 1))
-    strays = live.where("class_id != main_class").withColumn("salt", every_salt).alias("stray")
+    strays = live.where("class_id != main_class").withColumn("salt", _every_salt(salts)).alias("stray")
     holders = live.withColumn("salt", F.pmod(F.xxhash64("doc_id"), salts)).alias("holder")
     once = F.expr("holder.class_id = holder.main_class OR holder.class_id < stray.class_id")
     possible = _reaches(F.least("stray.rest", "holder.rest"), F.col("stray.size"), F.col("holder.size"), threshold)

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklore.operators.joins import hint_for_size
+from tracklore.operators.joins import sized
 from tracklore.schemas import Table
 from tracklore.sources.scratch import materialize
 
@@ -34,7 +34,7 @@ def without_rows(docs: DataFrame, unwanted: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, but for those with an unwanted ``doc_id`` and ``text_key``."""
     keys = materialize(unwanted.select(F.struct("doc_id", "text_key").alias("key")).distinct())
     key = F.struct(docs["doc_id"].cast("bigint").alias("doc_id"), text_key().alias("text_key"))
-    return docs.join(keys.hint(hint_for_size(keys)), key == keys["key"], "left_anti")
+    return docs.join(sized(keys), key == keys["key"], "left_anti")
 
 
 def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
