@@ -17,10 +17,10 @@ from tokenizers import Tokenizer
 
 from tests.llm.corpus import documents, identified, prose, with_clashing_columns
 from tests.support import records, run_sql
+from tracklore.llm.encoding import Encoder
 from tracklore.llm.packing import (
     DEFAULT_TOKENIZER,
     TOKEN_TYPE,
-    Encoder,
     SumOfSquaresPacker,
     assemble_sequences,
     cut_into_pieces,

@@ -10,21 +10,19 @@ state is one count per gap, so the pieces stream through their task and the toke
 import math
 import os
 from collections.abc import Iterator
-from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
-from tokenizers import Tokenizer
 
 from tracklore.llm.arrays import bounds_of
+from tracklore.llm.encoding import Encoder
 from tracklore.llm.sharing import share
 from tracklore.llm.tables import ids_and_texts
-from tracklore.llm.texts import Texts, list_column, text_slices
+from tracklore.llm.texts import Texts, text_slices
 from tracklore.operators.batches import spread_ranges
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -33,9 +31,7 @@ TOKEN_TYPE = np.dtype("<u4")
 # Each shard leaves about one sequence partly empty, and is sorted by one task.
 DOCS_PER_SHARD = 16_384
 
-_CACHED_WORDS = 1_000_000
-_WORDS_PER_CALL = 2_000
-_SLICE_BYTES = 8 << 20
+_SLICE_BYTES = 4 << 20
 
 
 def pack_documents(
@@ -135,47 +131,3 @@ class SumOfSquaresPacker:
     def _recount(self, gap: int) -> None:
         count = len(self._by_gap[gap])
         self._leaving[gap], self._entering[gap] = 1 - 2 * count if count else np.inf, 2 * count + 1
-
-
-class Encoder:
-    """A tokenizer that encodes each distinct word only once, if it treats words alike wherever they stand."""
-
-    _PROBE = " It's  one\tword,\n\ntwo 42 wörds. "
-
-    def __init__(self, definition: str):
-        self._tokenizer = Tokenizer.from_str(definition)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        alone = [token for word in self._PROBE.split() for token in self._ids(word)]
-        self._by_word = alone == self._ids(self._PROBE)
-        self._words, self._word_ids = pa.array([], pa.string()), pa.array([], pa.list_(pa.uint32()))
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The token ids of all texts end to end, and the bounds of each text among them."""
-        if not self._by_word:
-            ids = [np.array(self._ids(text), TOKEN_TYPE) for text in texts.to_pylist()]
-            return np.concatenate(ids), bounds_of(np.array(list(map(len, ids))))
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
-        words = split.flatten().dictionary_encode()
-        per_word = self._look_up(words.dictionary).take(words.indices)
-        return per_word.flatten().to_numpy(), per_word.offsets.take(split.offsets).to_numpy().astype(np.int64)
-
-    def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
-
-    def _look_up(self, words: pa.Array) -> pa.ListArray:
-        """The ids of distinct words. The cache keeps those met first, among which the frequent ones soon are."""
-        asked = pc.index_in(self._words, value_set=words)
-        places = np.full(len(words), -1)
-        places[asked.drop_null().to_numpy()] = pc.indices_nonzero(asked.is_valid()).to_numpy()
-        new = words.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        encoded = map(self._encode_words, batched(new.to_numpy(zero_copy_only=False), _WORDS_PER_CALL))
-        word_ids = pa.concat_arrays([self._word_ids, *encoded])
-        self._words, self._word_ids = pa.concat_arrays([self._words, new])[:_CACHED_WORDS], word_ids[:_CACHED_WORDS]
-        return word_ids.take(places)
-
-    def _encode_words(self, words: tuple[str, ...]) -> pa.ListArray:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return list_column(bounds_of(counts), np.array(encoding.ids, np.uint32))
