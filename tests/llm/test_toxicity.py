@@ -11,7 +11,7 @@ from tracklore.llm.arrays import bounds_of
 from tracklore.llm.block_max import BlockMaxIndex
 from tracklore.llm.queries import toxicity_scores
 from tracklore.llm.tables import LABELS
-from tracklore.llm.toxicity import platt_scaling, score_toxicity
+from tracklore.llm.toxicity import original_examples, platt_scaling, score_toxicity
 
 INSULTS = ["grumpkin", "snorfle", "blatherskite", "dunderpate"]
 
@@ -39,6 +39,12 @@ def test_scaling_recovers_the_true_chances():
     assert platt_scaling(votes, labels.astype(float), np.ones(50_000)) == pytest.approx([5, -3], abs=0.15)
 
 
+def test_copies_are_no_further_evidence_but_texts_with_a_common_footer_are(spark):
+    texts = [f"{prose(200, seed)} {prose(12, 99)}" for seed in range(20)] + ["", "rude"]
+    texts += [f"{texts[0]} copy {number}" for number in range(50)]
+    assert sorted(row.doc_id for row in original_examples(documents(spark, texts)).collect()) == list(range(22))
+
+
 def test_scores_and_evidence_for_odd_rows(spark):
     pick = random.Random(0)
     rows = [(n, " ".join([prose(40, n), *pick.sample(INSULTS, 2 * (n % 4 == 0))])) for n in range(200)]

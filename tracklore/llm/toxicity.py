@@ -17,11 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklore.llm.arrays import HashLookup, bounds_of, is_first, owner_of
+from tracklore.llm.arrays import HashLookup, bounds_of, is_first, owner_of, scramble
 from tracklore.llm.block_max import BlockMaxIndex
 from tracklore.llm.sharing import share
 from tracklore.llm.tables import bounded_sample, ids_and_texts
-from tracklore.llm.texts import folded_words, list_column, text_slices
+from tracklore.llm.texts import folded_words, list_column, text_slices, window_starts
 from tracklore.sources.scratch import materialize
 
 _EVIDENCE = pa.struct([("example_id", pa.int64()), ("similarity", pa.float64()), ("toxic_share", pa.float64())])
@@ -32,6 +32,8 @@ _NEAREST_DISTANCE = 0.05
 _CALIBRATION_EXAMPLES = 10_000
 _REMEMBERED_VECTORS = 50_000
 _TALLY_BYTES = 8 << 20
+# A text is sampled by the smallest of its shingles under so many hash functions.
+_SAMPLED_SHINGLES, _SHINGLE_WORDS = 8, 4
 
 
 @dataclass(frozen=True)
@@ -63,7 +65,8 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, voting: NeighbourVoting =
     per_id = known.groupBy("doc_id").agg(F.max("toxic").cast("bigint").alias("toxic"))
     examples = F.broadcast(materialize(bounded_sample(per_id, "doc_id", voting.max_examples)))
 
-    cues = select_cues(texts.join(examples, "doc_id"), voting)
+    labelled = texts.join(examples, "doc_id")
+    cues = select_cues(labelled.join(F.broadcast(original_examples(labelled)), "doc_id"), voting)
     counted = materialize(count_terms(texts, cues))
     vectors = counted.join(examples, "doc_id").groupBy("terms", "counts")
     distinct = vectors.agg(F.min("doc_id").alias("id"), F.count("*").alias("n"), F.sum("toxic").alias("n_toxic"))
@@ -81,6 +84,27 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, voting: NeighbourVoting =
     return counted.mapInArrow(score, _SCORES)
 
 
+def original_examples(examples: DataFrame) -> DataFrame:
+    """The ``doc_id`` of the examples that are the first to have most of their sampled shingles.
+
+    The others are copies. If they counted as evidence, every word of a much-copied toxic text would become a cue.
+    """
+
+    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches):
+            split, ids = folded_words(rows["text"]), rows["doc_id"].to_numpy()
+            shingles = split.gram_hashes(_SHINGLE_WORDS)[np.flatnonzero(window_starts(split.bounds, _SHINGLE_WORDS))]
+            starts = bounds_of(np.maximum(np.diff(split.bounds) - _SHINGLE_WORDS + 1, 0))[:-1]
+            # Its id is one more shingle of each text, so that even the shortest has any.
+            shingles, starts = np.insert(shingles, starts, scramble(ids.view(np.uint64))), starts + np.arange(len(ids))
+            lowest = [np.minimum.reduceat(scramble(shingles + seed), starts) for seed in range(_SAMPLED_SHINGLES)]
+            yield pa.record_batch({"doc_id": np.tile(ids, len(lowest)), "shingle": np.hstack(lowest).view(np.int64)})
+
+    sampled = examples.select("doc_id", "text").mapInArrow(sample, "doc_id bigint, shingle bigint")
+    firsts = sampled.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"))
+    return firsts.groupBy("doc_id").count().where(2 * F.col("count") > _SAMPLED_SHINGLES).select("doc_id")
+
+
 def select_cues(examples: DataFrame, voting: NeighbourVoting) -> np.ndarray:
     """The hashes of the words whose presence in a ``text`` speaks most clearly for ``toxic`` = 1."""
 
