@@ -40,13 +40,15 @@ _SAMPLED_SHINGLES, _SHINGLE_WORDS = 8, 4
 class NeighbourVoting:
     """The classifier is fitted on at most ``max_examples`` labelled documents, chosen by a hash of their id.
 
-    Cues are the ``max_cues`` words most tied to the label, as far as their chi-squared reaches ``min_chi_squared``.
-    The ``neighbours`` nearest distinct example vectors vote, and the first ``evidence`` of them are reported.
+    Cues are the ``max_cues`` words most tied to the label, as far as their chi-squared reaches ``min_chi_squared``
+    and they raise the odds of toxicity ``min_odds_ratio`` times; with enough examples, any common word passes the first
+    test. The ``neighbours`` nearest distinct example vectors vote, and the first ``evidence`` of them are reported.
     """
 
     max_examples: int = 100_000
     max_cues: int = 1_000
     min_chi_squared: float = 20.0
+    min_odds_ratio: float = 2.0
     neighbours: int = 15
     evidence: int = 3
 
@@ -124,10 +126,10 @@ def select_cues(examples: DataFrame, voting: NeighbourVoting) -> np.ndarray:
     summed = partial.groupBy("word").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
     tallies = materialize(summed.where("k > 0"))
     _, texts, toxic = tallies.where("word IS NULL").first() or (None, 1, 0)
-    n, share = F.col("n"), toxic / texts
-    excess = F.col("k") - n * share
-    chi_squared = F.try_divide(excess * excess, n * (1 - n / texts) * share * (1 - share))
-    clear = tallies.where((excess > 0) & (chi_squared >= voting.min_chi_squared))
+    n, k, share = F.col("n"), F.col("k"), toxic / texts
+    chi_squared = F.try_divide((k - n * share) ** 2, n * (1 - n / texts) * share * (1 - share))
+    raises_odds = k * (1 - share) >= voting.min_odds_ratio * share * (n - k)
+    clear = tallies.where(raises_odds & (chi_squared >= voting.min_chi_squared))
     return clear.orderBy(chi_squared.desc(), "word").limit(voting.max_cues).toArrow()["word"].to_numpy().view(np.uint64)
 
 
