@@ -198,9 +198,9 @@ def test_a_refresh_equals_a_full_run_and_leaves_other_users_alone(spark, store,
     refreshed = {row.user_id for row in refresh_layers(store, str(root)).collect()}
     assert refreshed == {"late diary", "late track", "new"}
     for table in (bronze.BRONZE, bronze.REJECTED_LINES, silver.SILVER_TRACES, silver.SILVER_TRIPS, gold.GOLD):
-        written = (tmp_path / "store" / table.name).glob(f"part={store.version():010d}-*/user_id=*")
+        written = [folder for folder in store.folders(table.name) if f"part={store.version():010d}" in folder]
         with_rows = refreshed - {"new"} if table is bronze.REJECTED_LINES else refreshed
-        assert {folder.name.removeprefix("user_id=") for folder in written} == with_rows
+        assert {folder.rpartition("user_id=")[2] for folder in written} == with_rows
 
     full = TableStore(spark, str(tmp_path / "full"))
     run_all_layers(full, str(root))

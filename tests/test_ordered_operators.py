@@ -8,12 +8,15 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
+from tests import support
 from tests.support import groups_split_above, records
 from tracklore.operators import asof, sequences
+from tracklore.operators.joins import BUSY_KEY_ROWS, join_counted
 from tracklore.operators.numbering import number_rows
 from tracklore.operators.picks import commonest, with_share
 from tracklore.operators.quantiles import exact_quantiles
 from tracklore.operators.sequences import Sequences
+from tracklore.session import MAX_BROADCAST_ROWS
 
 MAX_NAMED_GROUPS = 100
 
@@ -144,3 +147,11 @@ def test_shares_of_a_zero_total_are_null(spark):
     rows = spark.createDataFrame([("a", 1), ("a", 3), ("b", 0)], "key string, amount int")
     shares = records(with_share(rows, ["key"], "amount", "share"), "amount")
     assert [row["share"] for row in shares] == [None, 0.25, 0.75]
+
+
+@pytest.mark.parametrize("broadcast_rows", [1_000, 10], ids=["all keys broadcast", "only the busiest"])
+def test_a_counted_join_gives_each_matching_row_once(spark, broadcast_rows):
+    rows = spark.range(3 * BUSY_KEY_ROWS + 50).selectExpr("id", f"if(id < {3 * BUSY_KEY_ROWS}, id % 3, id) AS key")
+    counts = rows.groupBy("key").count().where("key % 7 != 6")
+    with support.settings(spark, {MAX_BROADCAST_ROWS: broadcast_rows}):
+        support.assert_same_rows(join_counted(rows, counts, "key", "count"), rows.join(counts, "key"))
