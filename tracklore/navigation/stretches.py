@@ -55,11 +55,13 @@ def _extend(occurrences: DataFrame, runs: DataFrame, steps: int, min_trips: int)
     """Append the next ``steps`` to each occurrence that stays habitual with them.
 
     Those that move on still count for the shorter extensions that others will try. So each longer stretch leaves
-    ``min_trips`` *witnesses* behind, which is all that it takes to prove such an extension habitual.
+    ``min_trips`` *witnesses* behind, which is all that it takes to prove such an extension habitual. A witness
+    moves only along with a real occurrence.
     """
     longer = [*_STRETCH, "run"]
     offered = occurrences.join(runs.select(*_PLACE, "run"), _PLACE, "left")
-    habitual = _frequent(offered.dropna(subset="run"), longer, min_trips).withColumn("grows", F.lit(True))
+    grows = (F.count_distinct("trip_id") >= min_trips) & ~F.bool_and("is_witness")
+    habitual = offered.dropna(subset="run").groupBy(longer).agg(grows.alias("grows")).where("grows")
     judged = materialize(offered.join(habitual, longer, "left"))
     growing = judged.where("grows")
     per_trip = growing.groupBy(*longer, "trip_id").agg(F.min("position").alias("position"))
