@@ -49,9 +49,9 @@ SHAPES = {
 
 
 @pytest.mark.parametrize("name", SHAPES)
-def test_a_query_has_its_columns_and_one_row_per_key(spark, small_sample, name):
+def test_a_query_has_its_columns_and_one_row_per_key(spark, sample, name):
     key, others = SHAPES[name]
-    result = all_queries()[name](spark, small_sample)
+    result = all_queries()[name](spark, sample)
     assert ", ".join(map(" ".join, result.dtypes)) == f"{key}, {others}"
     keys = [row[: len(key.split(", "))] for row in result.collect()]
     assert len(keys) == len(set(keys)) > 0
