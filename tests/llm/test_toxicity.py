@@ -1,6 +1,7 @@
 """The block-max search against all inner products, and the scores by held-out accuracy. The insults are made up."""
 
 import random
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -60,6 +61,36 @@ def test_scores_and_evidence_for_odd_rows(spark):
     assert [near["example_id"] % 4 for near in first["evidence"]] == [0, 0, 0] and null["evidence"] == []
 
 
+def test_insults_that_are_each_rare_in_the_labels_count(spark):
+    texts = [f"{prose(30, n)} rude{n} rude{n + 4}" if n % 4 == 0 else prose(30, n) for n in range(200)]
+    texts += [f"{prose(5, 300)} {' '.join(f'rude{n}' for n in range(4, 200, 12))}"]
+    texts += [prose(20, seed) for seed in range(301, 321)]
+    labels = labelled(spark, [(n, int(n % 4 == 0)) for n in range(200)])
+    rude, *clean = records(score_toxicity(documents(spark, texts), labels), "doc_id")[200:]
+    others = [row["score"] for row in clean]
+    assert rude["score"] > max(0.9, *others) and np.mean(others) < 0.3
+    assert [near["toxic_share"] for near in rude["evidence"]] == [1, 1, 1]
+
+
+def test_the_evidence_is_nearest_by_the_cosine_over_all_words(spark):
+    texts = [f"{prose(60, n)} {'and ' * (n % 3)}{prose(3, n)}" for n in range(140)]
+    toxic, bags = np.arange(100) % 5 == 0, [Counter(text.split()) for text in texts]
+    words = sorted(set().union(*bags))
+    counts = np.array([[bag[word] for word in words] for bag in bags])
+    has, share = counts > 0, (20 + 1) / (100 + 2)
+    in_toxic, in_clean, cued = has[:100][toxic].sum(axis=0), has[:100][~toxic].sum(axis=0), 20 / (19 + 1 / share)
+    odds = 0.01 * (cued / share) ** in_toxic * ((1 - cued) / (1 - share)) ** in_clean
+    weights = (1 + np.log(141 / (1 + has.sum(axis=0)))) * np.sqrt((1 + 20 * odds) / (1 + odds))
+    vectors = has * (1 + np.log(np.maximum(counts, 1))) * weights
+    vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
+
+    scored = score_toxicity(documents(spark, texts), labelled(spark, enumerate(map(int, toxic))))
+    for row, cosines in zip(records(scored, "doc_id"), vectors @ vectors[:100].T, strict=True):
+        nearest = np.argsort(-cosines)[:3]
+        assert [near["example_id"] for near in row["evidence"]] == nearest.tolist()
+        assert [near["similarity"] for near in row["evidence"]] == pytest.approx(cosines[nearest], rel=1e-5)
+
+
 @pytest.mark.parametrize(("texts", "labels"), [([], []), ([], [(1, 1)]), (["a", None], []), (["a", None], [(0, 0)])])
 def test_nothing_to_learn_from(spark, texts, labels):
     scored = records(score_toxicity(documents(spark, texts), labelled(spark, labels)))

@@ -1,53 +1,86 @@
 """Exact top-k inner products of sparse non-negative vectors, with a block-max inverted index.
 
-After Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011). The vectors are cut into
-blocks, and each term's postings record their greatest weight per block. That bounds every block's best score, so a
-search opens the blocks in the order of their bounds and stops at the first that cannot reach its k-th best.
+After Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011), in the MaxScore order that
+suits queries of hundreds of terms. A search adds up the short postings of its rare terms. The common terms, whose
+postings would be most of the work, record their greatest weight per block of vectors. That bounds what they can add,
+so their weights are read only for the vectors that may still reach the k-th best. All sums have single precision.
 """
 
+from collections.abc import Iterator
+from itertools import pairwise
+
 import numpy as np
 
-from tracklore.llm.arrays import run_bounds
-from tracklore.operators.batches import spread_ranges
+from tracklore.llm.arrays import bounds_of, range_indexes, run_bounds
+
+# A term is common if more than this share of the vectors have it. That decides the cost of a search, not its result.
+_COMMON_SHARE = 1 / 6
+# How many weights are handled at once.
+_AT_ONCE = 1 << 18
+# Bounds are raised by this factor, so that rounding cannot put one below its score.
+_ROUNDING = 1.0001
 
 
 class BlockMaxIndex:
     """Vector ``i`` has the ``terms`` and ``weights`` between its ``bounds``. Similar ones should be neighbours."""
 
     def __init__(self, terms: np.ndarray, weights: np.ndarray, bounds: np.ndarray, dimensions: int, block: int = 64):
-        vectors = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-        order = np.argsort(terms, kind="stable")
-        terms, (blocks, self._slots), self._weights = terms[order], np.divmod(vectors[order], block), weights[order]
-        # A run is the part of one term's postings that lies in one block.
-        self._run_bounds = run_bounds(terms, blocks)
-        firsts = self._run_bounds[:-1]
-        self._run_blocks, self._run_maxima = blocks[firsts], np.maximum.reduceat(self._weights, firsts)
-        self._term_runs = np.searchsorted(terms[firsts], np.arange(dimensions + 1))
-        self._block = block
+        lengths, blocks = np.zeros(dimensions, np.int64), -(-(len(bounds) - 1) // block)
+        np.add.at(lengths, terms, 1)
+        self._is_common = lengths > _COMMON_SHARE * (len(bounds) - 1)
+        self._common_terms, self._bounds = np.flatnonzero(self._is_common), bounds_of(lengths * ~self._is_common)
+        self._common = np.zeros((blocks * block, len(self._common_terms)), np.float32)
+        self._vectors, self._weights = np.zeros(self._bounds[-1], np.int32), np.zeros(self._bounds[-1], np.float32)
+
+        free = self._bounds[:-1].copy()
+        for first, end in _parts(np.diff(bounds)):
+            vector = np.repeat(np.arange(first, end), np.diff(bounds[first : end + 1]))
+            term, weight = terms[bounds[first] : bounds[end]], weights[bounds[first] : bounds[end]]
+            common = self._is_common[term]
+            self._common[vector[common], np.searchsorted(self._common_terms, term[common])] = weight[common]
+            rare = np.flatnonzero(~common)[np.argsort(term[~common], kind="stable")]
+            present, counts = np.unique(term[rare], return_counts=True)
+            places = range_indexes(free[present], free[present] + counts)
+            self._vectors[places], self._weights[places] = vector[rare], weight[rare]
+            free[present] += counts
+        self._maxima = self._common.reshape(blocks, block, len(self._common_terms)).max(axis=1).T.copy()
+        self._norms = np.sqrt(np.einsum("ij,ij->i", self._common, self._common)).reshape(blocks, block)
 
     def search(self, terms: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
         """The numbers and scores of the ``count`` best vectors that share a term; on ties, the lower numbers."""
-        runs, term = spread_ranges(self._term_runs[terms], self._term_runs[terms + 1] - self._term_runs[terms])
-        blocks, factors = self._run_blocks[runs], weights[term]
-        ceilings = np.bincount(blocks, factors * self._run_maxima[runs])
-        ranked = np.argsort(-ceilings, kind="stable")[: np.count_nonzero(ceilings)]
-        rank = np.zeros(len(ceilings), np.int64)
-        rank[ranked] = np.arange(len(ranked))
-        ranks = rank[blocks]
-
-        best, scores, opened, promising = np.zeros(0, np.int64), np.zeros(0), 0, len(ranked)
-        while opened < promising:
-            upto = min(promising, 4 * opened + 4)
-            due = (ranks >= opened) & (ranks < upto)
-            starts = self._run_bounds[runs[due]]
-            postings, run = spread_ranges(starts, self._run_bounds[runs[due] + 1] - starts)
-            cells = (ranks[due][run] - opened) * self._block + self._slots[postings]
-            sums = np.bincount(cells, factors[due][run] * self._weights[postings])
-            found = np.flatnonzero(sums >= scores[-1] if len(best) == count else sums)
-            best = np.append(best, ranked[opened + found // self._block] * self._block + found % self._block)
-            scores = np.append(scores, sums[found])
-            top = np.lexsort([best, -scores])[:count]
-            best, scores, opened = best[top], scores[top], upto
-            if len(best) == count:
-                promising = np.count_nonzero(ceilings >= scores[-1])
-        return best, scores
+        common, weights = self._is_common[terms], weights.astype(np.float32)
+        columns, factors = np.searchsorted(self._common_terms, terms[common]), np.zeros(len(self._maxima), np.float32)
+        factors[columns] = weights[common]
+        sums = self._sum_postings(terms[~common], weights[~common])
+
+        def best_of(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+            scores = sums[vectors] + np.einsum("ij,j->i", self._common.take(vectors, axis=0), factors)
+            top = np.flatnonzero(scores >= _bar(scores, count))
+            top = top[np.argsort(-scores[top], kind="stable")[:count]]
+            return vectors[top], scores[top]
+
+        # Where a block mixes unlike vectors, the product of the norms is the tighter bound.
+        rest = np.minimum((weights[common] @ self._maxima[columns])[:, None], self._norms * np.linalg.norm(factors))
+        leaders = sums.reshape(rest.shape).argmax(axis=1) + np.arange(0, rest.size, rest.shape[1])
+        likely = leaders[sums[leaders] >= _bar(sums[leaders], 4 * count)]
+        bar = _bar(best_of(likely)[1], count)
+        return best_of(np.flatnonzero((sums + rest.ravel()) * _ROUNDING >= bar))
+
+    def _sum_postings(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        sums, starts, ends = np.zeros(len(self._common), np.float32), self._bounds[terms], self._bounds[terms + 1]
+        lists, lengths = list(map(slice, starts.tolist(), ends.tolist())), ends - starts
+        for first, end in _parts(lengths):
+            products = np.concatenate([self._weights[postings] for postings in lists[first:end]])
+            products *= np.repeat(weights[first:end], lengths[first:end])
+            np.add.at(sums, np.concatenate([self._vectors[postings] for postings in lists[first:end]]), products)
+        return sums
+
+
+def _bar(values: np.ndarray, count: int) -> np.float32:
+    """What it takes to be among the ``count`` greatest of the positive values."""
+    least = np.finfo(np.float32).tiny
+    return max(np.partition(values, -count)[-count], least) if len(values) >= count else least
+
+
+def _parts(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
+    return pairwise(run_bounds(np.cumsum(sizes) // _AT_ONCE))

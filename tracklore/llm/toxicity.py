@@ -1,36 +1,40 @@
 """Toxicity scores from each text's nearest labelled examples, by exact TF-IDF cosine.
 
-Over all words, a text's nearest neighbours share its topic rather than its tone. The vectors therefore have one
-dimension per *cue*, a word that the labels tie to toxicity, and one more for all other words together, which keeps a
-lone cue in a long text from weighing like a tirade. Spark selects the cues and counts them and their document
+Every word is a dimension of its own. By plain TF-IDF, a text's nearest neighbours would share its topic rather than
+its tone, so a shared word counts as many times more as it raises the odds of toxicity. Spark counts the document
 frequencies over the whole corpus. The examples are bounded in number, so their index is broadcast and searched where
-the counts are read. The neighbours' votes become a probability by Platt scaling on the examples' leave-one-out votes.
+the texts are read. Words that no example has only lengthen a text's vector, and get their weights by a join. The
+neighbours' votes become a probability by Platt scaling on the examples' leave-one-out votes.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklore.llm.arrays import HashLookup, bounds_of, is_first, owner_of, scramble
+from tracklore.llm.arrays import HashLookup, bounds_of, owner_of, run_bounds, scramble
 from tracklore.llm.block_max import BlockMaxIndex
 from tracklore.llm.sharing import share
-from tracklore.llm.tables import bounded_sample, ids_and_texts
+from tracklore.llm.tables import bounded_sample, ids_and_texts, text_key
 from tracklore.llm.texts import folded_words, list_column, text_slices, window_starts
 from tracklore.sources.scratch import materialize
 
 _EVIDENCE = pa.struct([("example_id", pa.int64()), ("similarity", pa.float64()), ("toxic_share", pa.float64())])
 _SCORES = "doc_id bigint, score double, evidence array<struct<example_id:bigint,similarity:double,toxic_share:double>>"
+_MATCHES = (
+    "doc_id bigint, text_key bigint, found array<int>, products array<float>, squares double, "
+    "unseen array<struct<word:bigint,count:int>>"
+)
 
 # A neighbour's vote weighs 1 / (distance + this), so an equal text counts much but not infinitely.
 _NEAREST_DISTANCE = 0.05
 _CALIBRATION_EXAMPLES = 10_000
-_REMEMBERED_VECTORS = 50_000
 _TALLY_BYTES = 8 << 20
 # A text is sampled by the smallest of its shingles under so many hash functions.
 _SAMPLED_SHINGLES, _SHINGLE_WORDS = 8, 4
@@ -40,15 +44,14 @@ _SAMPLED_SHINGLES, _SHINGLE_WORDS = 8, 4
 class NeighbourVoting:
     """The classifier is fitted on at most ``max_examples`` labelled documents, chosen by a hash of their id.
 
-    Cues are the ``max_cues`` words most tied to the label, as far as their chi-squared reaches ``min_chi_squared``
-    and they raise the odds of toxicity ``min_odds_ratio`` times; with enough examples, any common word passes the first
-    test. The ``neighbours`` nearest distinct example vectors vote, and the first ``evidence`` of them are reported.
+    A word is taken to be either neutral or, at prior odds of ``cue_odds``, a cue that raises the odds of toxicity
+    ``cue_odds_ratio`` times. The labels tell how likely each is, so chance ties of rare words add little weight.
+    The ``neighbours`` nearest distinct example vectors vote, and the first ``evidence`` of them are reported.
     """
 
     max_examples: int = 100_000
-    max_cues: int = 1_000
-    min_chi_squared: float = 20.0
-    min_odds_ratio: float = 2.0
+    cue_odds: float = 0.01
+    cue_odds_ratio: float = 20.0
     neighbours: int = 15
     evidence: int = 3
 
@@ -57,39 +60,41 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, voting: NeighbourVoting =
     """Per row: ``doc_id``, ``score`` (the probability of ``toxic`` = 1) and ``evidence`` (its nearest examples).
 
     A score depends on the text alone. Examples with equal vectors vote once, with their toxic share, and are shown by
-    their smallest id; equally near vectors are taken in a fixed order. A null or empty text has no neighbours and
-    gets the score of a vote of 0, and a text of any length is counted whole. Null labels and labels without a document
-    teach nothing; of several labels for an id, toxic wins. Without any toxic example, all scores are 0. Rows with a
-    null or repeated id are scored each on its own, other columns are ignored, and no documents give no rows.
+    their smallest id; equally near vectors are taken in a fixed order. A null or empty text, like any that shares no
+    word with an example, has no neighbours and gets the score of a vote of 0. A text of any length is counted whole.
+    Null labels and labels without a document teach nothing; of several labels for an id, toxic wins. Without any toxic
+    example, all scores are 0. Rows with a null or repeated id are scored each on its own, other columns are ignored,
+    and no documents give no rows.
     """
-    texts = ids_and_texts(docs)
+    texts = ids_and_texts(docs).withColumn("text_key", text_key())
     known = labels.select(F.col("doc_id").cast("bigint"), (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
     per_id = known.groupBy("doc_id").agg(F.max("toxic").cast("bigint").alias("toxic"))
     examples = F.broadcast(materialize(bounded_sample(per_id, "doc_id", voting.max_examples)))
 
     labelled = texts.join(examples, "doc_id")
-    cues = select_cues(labelled.join(F.broadcast(original_examples(labelled)), "doc_id"), voting)
-    counted = materialize(count_terms(texts, cues))
-    vectors = counted.join(examples, "doc_id").groupBy("terms", "counts")
-    distinct = vectors.agg(F.min("doc_id").alias("id"), F.count("*").alias("n"), F.sum("toxic").alias("n_toxic"))
-    inverse_frequencies = _inverse_frequencies(counted, len(cues) + 1)
-    fitted = Neighbours(distinct.orderBy("terms", "counts").toArrow(), inverse_frequencies, voting)
-    model = share(docs.sparkSession, fitted)
+    originals = F.broadcast(original_examples(labelled).withColumn("original", F.lit(1)))
+    tallies = materialize(tally_words(texts.join(examples, "doc_id", "left").join(originals, "doc_id", "left")))
+    words = weigh_words(tallies, voting)
+    vocabulary = Vocabulary(words.where("in_examples").select("word", "weight").toArrow())
+    index, voters = _index_examples(labelled, vocabulary, voting)
+    # One neighbour more than vote, as an example does not vote on itself.
+    matches = _match(texts, vocabulary, index, voting.neighbours + 1)
+    scaling, model = voters.calibrate(matches), share(docs.sparkSession, voters)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        judge = lru_cache(_REMEMBERED_VECTORS)(model.value.judge)
         for rows in batches:
-            scores, evidence = zip(*map(judge, *(map(tuple, rows[name].to_pylist()) for name in ("terms", "counts"))))
-            columns = [rows["doc_id"], pa.array(scores, pa.float64()), pa.array(evidence, pa.list_(_EVIDENCE))]
+            votes, evidence = zip(*(model.value.judge(*nearest) for nearest in _cosines(rows)))
+            scores = _logistic((np.array(votes) * scaling[:-1]).sum(axis=1) + scaling[-1])
+            columns = [rows["doc_id"], pa.array(scores), pa.array(evidence, pa.list_(_EVIDENCE))]
             yield pa.record_batch(columns, ["doc_id", "score", "evidence"])
 
-    return counted.mapInArrow(score, _SCORES)
+    return _with_unseen_words(matches, words).mapInArrow(score, _SCORES)
 
 
 def original_examples(examples: DataFrame) -> DataFrame:
     """The ``doc_id`` of the examples that are the first to have most of their sampled shingles.
 
-    The others are copies. If they counted as evidence, every word of a much-copied toxic text would become a cue.
+    The others are copies. If they counted as evidence, every word of a much-copied toxic text would weigh much.
     """
 
     def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,114 +112,196 @@ def original_examples(examples: DataFrame) -> DataFrame:
     return firsts.groupBy("doc_id").count().where(2 * F.col("count") > _SAMPLED_SHINGLES).select("doc_id")
 
 
-def select_cues(examples: DataFrame, voting: NeighbourVoting) -> np.ndarray:
-    """The hashes of the words whose presence in a ``text`` speaks most clearly for ``toxic`` = 1."""
+def tally_words(texts: DataFrame) -> DataFrame:
+    """How many ``texts``, ``examples``, original examples (``n``) and toxic originals (``k``) have each ``word``.
+
+    A null word stands for all texts.
+    """
+    flags = {
+        "texts": F.lit(1),
+        "examples": F.col("toxic").isNotNull(),
+        "n": F.col("original"),
+        "k": F.col("original") * F.col("toxic"),
+    }
+    names = list(flags)
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """How many texts, and how many toxic ones, have each word. A null word stands for all texts."""
         for rows in text_slices(batches, _TALLY_BYTES):
-            split, toxic = folded_words(rows["text"]), rows["toxic"].to_numpy()
-            words, owner = split.hashes().view(np.int64), np.repeat(np.arange(len(rows)), np.diff(split.bounds))
-            for start, end in pairwise(split.bounds):
-                words[start:end].sort()
-            present = pa.table({"word": words, "toxic": toxic[owner]}).filter(is_first(words, owner))
-            present = pa.concat_tables([present, pa.table({"word": pa.nulls(len(rows), pa.int64()), "toxic": toxic})])
-            sums = present.group_by("word", use_threads=False).aggregate([("toxic", "count"), ("toxic", "sum")])
-            yield from sums.select(["word", "toxic_count", "toxic_sum"]).rename_columns(["word", "n", "k"]).to_batches()
-
-    partial = examples.select("text", "toxic").mapInArrow(tally, "word bigint, n bigint, k bigint")
-    summed = partial.groupBy("word").agg(F.sum("n").alias("n"), F.sum("k").alias("k"))
-    tallies = materialize(summed.where("k > 0"))
-    _, texts, toxic = tallies.where("word IS NULL").first() or (None, 1, 0)
-    n, k, share = F.col("n"), F.col("k"), toxic / texts
-    chi_squared = F.try_divide((k - n * share) ** 2, n * (1 - n / texts) * share * (1 - share))
-    raises_odds = k * (1 - share) >= voting.min_odds_ratio * share * (n - k)
-    clear = tallies.where(raises_odds & (chi_squared >= voting.min_chi_squared))
-    return clear.orderBy(chi_squared.desc(), "word").limit(voting.max_cues).toArrow()["word"].to_numpy().view(np.uint64)
-
-
-def count_terms(texts: DataFrame, cues: np.ndarray) -> DataFrame:
-    """Per row, the ``terms`` that occur and their ``counts``. Term 0 is any word but a cue; the cues follow by hash."""
-    lookup, dimensions = HashLookup(cues), len(cues) + 1
+            present = [rows.select(names).append_column("word", pa.nulls(len(rows), pa.int64()))]
+            for part in text_slices([rows]):
+                owner, words, _ = _count_words(part)
+                present.append(part.select(names).take(owner).append_column("word", pa.array(words.view(np.int64))))
+            per_word = pa.Table.from_batches(present).group_by("word", use_threads=False)
+            sums = per_word.aggregate([(name, "sum") for name in names])
+            yield from pa.table({"word": sums["word"]} | {name: sums[f"{name}_sum"] for name in names}).to_batches()
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
-            split = folded_words(rows["text"])
-            positions, numbers = lookup.find(split.hashes())
-            cells, counts = np.unique(owner_of(positions, split.bounds) * dimensions + numbers + 1, return_counts=True)
-            words, cued = np.diff(split.bounds), np.diff(np.searchsorted(positions, split.bounds))
-            # All texts without a cue point the same way, so they get the same count and become one vector.
-            others = np.where(cued > 0, words - cued, words > 0)
-            cells, counts = np.append(cells, np.flatnonzero(others) * dimensions), np.append(counts, others[others > 0])
-            order = np.argsort(cells)
-            bounds = np.searchsorted(cells[order], np.arange(len(rows) + 1) * dimensions)
-            lists = [list_column(bounds, values[order].astype(np.int32)) for values in (cells % dimensions, counts)]
-            yield pa.record_batch([rows["doc_id"], *lists], ["doc_id", "terms", "counts"])
+    flagged = texts.select("text", *(flag.cast("tinyint").alias(name) for name, flag in flags.items())).fillna(0)
+    partial = flagged.mapInArrow(tally, ", ".join(f"{name} bigint" for name in ["word", *names]))
+    return partial.groupBy("word").agg(*(F.sum(name).alias(name) for name in names))
+
+
+def weigh_words(tallies: DataFrame, voting: NeighbourVoting) -> DataFrame:
+    """Each ``word``, whether it is ``in_examples``, and its ``weight``, which is never less than its IDF.
 
-    return texts.mapInArrow(count, "doc_id bigint, terms array<int>, counts array<int>")
+    The IDF is multiplied by the root of the word's expected odds ratio, as both vectors of a product carry it.
+    """
+    _, texts, _, originals, toxic = tallies.where("word IS NULL").first() or (None, 0, 0, 0, 0)
+    ratio, share = voting.cue_odds_ratio, (toxic + 1) / (originals + 2)
+    log_odds = math.log(voting.cue_odds) + F.col("k") * math.log(ratio) - F.col("n") * math.log1p(share * (ratio - 1))
+    odds_ratio = 1 + (ratio - 1) / (1 + F.exp(-log_odds))
+    weight = (1 + F.ln((1 + texts) / (1 + F.col("texts")))) * F.sqrt(odds_ratio)
+    in_examples = F.col("examples") > 0
+    return tallies.where("word IS NOT NULL").select("word", in_examples.alias("in_examples"), weight.alias("weight"))
+
+
+class Vocabulary:
+    """All words of the examples, numbered by their hash, and their ``weights``."""
 
+    def __init__(self, words: pa.Table):
+        hashes = words["word"].to_numpy().view(np.uint64)
+        self.lookup, self.weights = HashLookup(hashes), words["weight"].to_numpy()[np.argsort(hashes)]
 
-def _inverse_frequencies(counted: DataFrame, dimensions: int) -> np.ndarray:
-    found = counted.select(F.explode("terms").alias("term")).groupBy("term").count().toArrow()
-    frequencies = np.bincount(found["term"].to_numpy(), found["count"].to_numpy(), dimensions)
-    return 1 + np.log((1 + counted.count()) / (1 + frequencies))
+    def weigh(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
+        return (1 + np.log(counts)) * self.weights[terms]
 
 
 class Neighbours:
-    """The distinct example vectors (``terms``, ``counts``, ``id``, ``n``, ``n_toxic``), indexed and calibrated."""
-
-    def __init__(self, vectors: pa.Table, inverse_frequencies: np.ndarray, voting: NeighbourVoting):
-        self._idf, self._voting = inverse_frequencies, voting
-        self._ids, self._n, self._toxic = (vectors[name].to_numpy() for name in ("id", "n", "n_toxic"))
-        terms, counts = (vectors[name].combine_chunks() for name in ("terms", "counts"))
-        bounds, terms, counts = terms.offsets.to_numpy(), terms.flatten().to_numpy(), counts.flatten().to_numpy()
-        each = [(terms[start:end], counts[start:end]) for start, end in pairwise(bounds)]
-        weights = np.concatenate([np.zeros(0), *(self._unit_weights(*vector) for vector in each)])
-        self._index = BlockMaxIndex(terms, weights, bounds, len(inverse_frequencies))
-        self._scaling = self._calibrate(each) if self._toxic.any() else np.array([0, -np.inf])
-
-    def judge(self, terms: tuple[int, ...], counts: tuple[int, ...]) -> tuple[float, list[tuple[int, float, float]]]:
-        """The score and evidence for a text's term counts."""
-        found, cosines = self._nearest(np.array(terms, np.int64), np.array(counts, np.int64))
-        shares = self._toxic[found] / self._n[found]
-        evidence = list(zip(self._ids[found].tolist(), cosines.tolist(), shares.tolist()))[: self._voting.evidence]
-        return float(_logistic(self._scaling @ [_vote(cosines, shares), 1])), evidence
+    """What the distinct example vectors vote with: the ``id``, ``text_key``, ``n`` and ``n_toxic`` of each."""
 
-    def _unit_weights(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        weights = (1 + np.log(counts)) * self._idf[terms]
-        return weights / np.sqrt(weights @ weights)
+    def __init__(self, vectors: pa.Table, voting: NeighbourVoting):
+        columns = (vectors[name].to_numpy().copy() for name in ("id", "text_key", "n", "n_toxic"))
+        (self._ids, self._keys, self._n, self._toxic), self._voting = columns, voting
 
-    def _nearest(self, terms: np.ndarray, counts: np.ndarray, more: int = 0) -> tuple[np.ndarray, np.ndarray]:
-        return self._index.search(terms, self._unit_weights(terms, counts), self._voting.neighbours + more)
+    def judge(self, found: np.ndarray, cosines: np.ndarray) -> tuple[np.ndarray, list[tuple[int, float, float]]]:
+        """The vote and evidence of a text's nearest vectors."""
+        found, cosines = found[: self._voting.neighbours], cosines[: self._voting.neighbours]
+        shares = self._toxic[found] / self._n[found]
+        evidence = list(zip(self._ids[found].tolist(), cosines.tolist(), shares.tolist()))[: self._voting.evidence]
+        return _vote(cosines, shares), evidence
 
-    def _calibrate(self, each: list[tuple[np.ndarray, np.ndarray]]) -> np.ndarray:
+    def calibrate(self, matches: DataFrame) -> np.ndarray:
         """Platt scaling on evenly spaced examples, on each of which all the others vote."""
+        if not self._toxic.any():
+            return np.array([0, 0, -np.inf])
         total, outcomes = self._n.sum(), []
-        chosen = owner_of(np.arange(0, total, -(-total // _CALIBRATION_EXAMPLES)), bounds_of(self._n))
-        for own, examples in zip(*np.unique(chosen, return_counts=True)):
-            found, cosines = self._nearest(*each[own], more=int(self._n[own] == 1))
+        spaced = owner_of(np.arange(0, total, -(-total // _CALIBRATION_EXAMPLES)), bounds_of(self._n))
+        chosen, times = np.unique(spaced, return_counts=True)
+        wanted = matches.sparkSession.createDataFrame(pa.table({"text_key": self._keys[chosen], "own": chosen}))
+        rows = matches.drop("unseen").join(F.broadcast(wanted), "text_key").dropDuplicates(["own"]).toArrow()
+        for own, examples, nearest in zip(chosen, times, _cosines(rows.sort_by("own")), strict=True):
+            found, cosines = (values[: self._voting.neighbours + int(self._n[own] == 1)] for values in nearest)
             others, share = self._n[found] - (found == own), self._toxic[own] / self._n[own]
             for label, weight in ((1, share), (0, 1 - share)):
                 shares = (self._toxic[found] - label * (found == own))[others > 0] / others[others > 0]
                 outcomes.append((_vote(cosines[others > 0], shares), label, weight * examples))
-        return platt_scaling(*np.array(outcomes).T)
+        return platt_scaling(*map(np.array, zip(*outcomes)))
+
+
+def _count_words(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Row, hash and count of the distinct words of each ``text``, ordered by row and hash."""
+    split = folded_words(rows["text"])
+    words, owner = split.hashes(), np.repeat(np.arange(len(rows)), np.diff(split.bounds))
+    for start, end in pairwise(split.bounds):
+        words[start:end].sort()
+    runs = run_bounds(words, owner)
+    return owner[runs[:-1]], words[runs[:-1]], np.diff(runs).astype(np.int32)
+
+
+def _index_examples(
+    examples: DataFrame, vocabulary: Vocabulary, voting: NeighbourVoting
+) -> tuple[BlockMaxIndex, Neighbours]:
+    lookup = share(examples.sparkSession, vocabulary.lookup)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches):
+            owner, words, counts = _count_words(rows)
+            bounds, terms = np.searchsorted(owner, np.arange(len(rows) + 1)), lookup.value.find(words)[1]
+            counted = rows.drop_columns("text").append_column("terms", list_column(bounds, terms.astype(np.int32)))
+            yield counted.append_column("counts", list_column(bounds, counts))
+
+    schema = "doc_id bigint, text_key bigint, toxic bigint, terms array<int>, counts array<int>"
+    equal = examples.select("doc_id", "text_key", "toxic", "text").mapInArrow(count, schema).groupBy("terms", "counts")
+    firsts = F.min("doc_id").alias("id"), F.min("text_key").alias("text_key")
+    distinct = equal.agg(*firsts, F.count("*").alias("n"), F.sum("toxic").alias("n_toxic"))
+    vectors = distinct.orderBy("id", "text_key").toArrow()
+    lookup.destroy()
+
+    bounds = bounds_of(pc.list_value_length(vectors["terms"]).to_numpy())
+    terms, weights = pc.list_flatten(vectors["terms"]).to_numpy(), np.zeros(bounds[-1], np.float32)
+    for (start, end), counts in zip(pairwise(bounds), vectors["counts"]):
+        vector = vocabulary.weigh(terms[start:end], counts.values.to_numpy())
+        weights[start:end] = vector / np.linalg.norm(vector)
+    return BlockMaxIndex(terms, weights, bounds, len(vocabulary.weights)), Neighbours(vectors, voting)
+
+
+def _match(texts: DataFrame, vocabulary: Vocabulary, index: BlockMaxIndex, count: int) -> DataFrame:
+    """Per row, the ``count`` nearest vectors (``found``) and their ``products`` with its own.
+
+    ``squares`` is its squared length in the words of the vocabulary, and ``unseen`` are its other words.
+    """
+    model = share(texts.sparkSession, (vocabulary, index))
+
+    def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, examples = model.value
+        for rows in text_slices(batches):
+            (owner, words, counts), each = _count_words(rows), np.arange(len(rows) + 1)
+            seen, terms = known.lookup.find(words)
+            weights, rest = known.weigh(terms, counts[seen]), np.delete(np.arange(len(words)), seen)
+            vectors = (slice(*ends) for ends in pairwise(np.searchsorted(owner[seen], each)))
+            found, products = zip(*(examples.search(terms[own], weights[own], count) for own in vectors))
+            bounds = bounds_of(np.array(list(map(len, found))))
+            unseen = pa.StructArray.from_arrays([words[rest].view(np.int64), counts[rest]], ["word", "count"])
+            yield pa.record_batch(
+                {
+                    "doc_id": rows["doc_id"],
+                    "text_key": rows["text_key"],
+                    "found": list_column(bounds, np.concatenate(found).astype(np.int32)),
+                    "products": list_column(bounds, np.concatenate(products)),
+                    "squares": np.bincount(owner[seen], weights**2, len(rows)).astype(np.float64),
+                    "unseen": list_column(np.searchsorted(owner[rest], each), unseen),
+                }
+            )
+
+    matches = materialize(texts.mapInArrow(match, _MATCHES))
+    model.destroy()
+    return matches
+
+
+def _with_unseen_words(matches: DataFrame, words: DataFrame) -> DataFrame:
+    """The matches with the ``squares`` of all their words. Decimals add up to the same in any order."""
+    unseen = matches.select("text_key", F.inline("unseen")).distinct().join(words.where("NOT in_examples"), "word")
+    square = (((1 + F.ln("count")) * F.col("weight")) ** 2).cast("decimal(18,9)")
+    rest = unseen.groupBy("text_key").agg(F.sum(square).cast("double").alias("rest"))
+    squares = (F.col("squares") + F.zeroifnull("rest")).alias("squares")
+    return matches.join(rest, "text_key", "left").select("doc_id", "found", "products", squares)
+
+
+def _cosines(matches: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Per row, the numbers of its nearest vectors and its cosines with them."""
+    for found, products, length in zip(matches["found"], matches["products"], np.sqrt(matches["squares"].to_numpy())):
+        yield found.values.to_numpy(), np.minimum(products.values.to_numpy().astype(np.float64) / length, 1)
 
 
 def platt_scaling(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Slope and intercept of the logistic curve from votes to labels, which Platt's smoothing keeps finite."""
+    """Slopes and intercept of the logistic curve from votes to labels, which Platt's smoothing keeps finite."""
     positives, negatives = weights @ labels, weights @ (1 - labels)
     targets = np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    inputs, line = np.stack([votes, np.ones_like(votes)], axis=1), np.zeros(2)
+    inputs = np.column_stack([votes, np.ones(len(votes))])
+    line = np.zeros(inputs.shape[1])
     for _ in range(50):
         chances = _logistic(inputs @ line)
-        curvature = inputs.T * (weights * chances * (1 - chances)) @ inputs + 1e-6 * np.eye(2)
+        curvature = inputs.T * (weights * chances * (1 - chances)) @ inputs + 1e-6 * np.eye(len(line))
         step = np.linalg.solve(curvature, inputs.T @ (weights * (targets - chances)))
         line += step / max(1, np.abs(step).max())
     return line
 
 
-def _vote(cosines: np.ndarray, toxic_shares: np.ndarray) -> float:
-    return float(np.average(toxic_shares, weights=1 / (1 - cosines + _NEAREST_DISTANCE))) if len(cosines) else 0.0
+def _vote(cosines: np.ndarray, toxic_shares: np.ndarray) -> np.ndarray:
+    """The neighbours' toxic share, and the toxic ones' lead in similarity, which tells a tirade from a lone cue."""
+    if not len(cosines):
+        return np.zeros(2)
+    weights = 1 / (1 - cosines + _NEAREST_DISTANCE)
+    return np.array([weights @ toxic_shares / weights.sum(), cosines @ (2 * toxic_shares - 1) / len(cosines)])
 
 
 def _logistic(odds: np.ndarray) -> np.ndarray:
