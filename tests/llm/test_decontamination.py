@@ -61,11 +61,28 @@ def test_edited_copies_are_found_as_by_aligning_all_pairs(spark):
     }
     expected = {pair: score for pair, score in scores.items() if score >= 0.5}
     assert 60 < len(expected) < 80
+    expected |= {pair: score for pair, score in scores.items() if score >= 13 / len(questions[pair[1]])}
     for search in (LeakSearch(), LeakSearch(block_bytes=500)):
         leaks = find_leaks(documents(spark, map(" ".join, texts)), items(spark, map(" ".join, questions)), search)
         assert {(row["doc_id"], row["item_id"]): row["score"] for row in records(leaks)} == expected
 
 
+def test_a_long_passage_counts_whatever_share_of_its_item_it_is(spark):
+    question = made_up_words(200, 1)
+    passages = [question[50:140], question[187:], question[:12], [*question[:10], *["other"] * 14, *question[10:20]]]
+    docs = documents(spark, (f"{prose(30, 2)} {' '.join(passage)} {prose(30, 3)}" for passage in passages))
+    leaks = records(find_leaks(docs, items(spark, [" ".join(question)])), "doc_id")
+    found = [(row["doc_id"], row["score"], row["first_word"], row["end_word"]) for row in leaks]
+    assert found == [(0, 90 / 200, 30, 120), (1, 13 / 200, 30, 43), (3, 13 / 200, 30, 64)]
+
+
+def test_a_short_item_counts_if_it_is_rare_and_verbatim(spark):
+    rare, stock = prose(6, 1), "which of these is true"
+    kept = [f"{prose(5, 1)} other", *(f"{prose(10, seed)} {stock}" for seed in range(10, 310))]
+    left = drop_contaminated(documents(spark, [f"{prose(30, 2)} {rare}", *kept]), items(spark, [rare, stock]))
+    assert [row["text"] for row in records(left, "doc_id")] == kept
+
+
 def test_odd_rows_and_an_item_that_leaked_everywhere(spark):
     question = prose(20, 1)
     benchmark = with_clashing_columns(items(spark, [None, "", prose(3, 2), question, question]))

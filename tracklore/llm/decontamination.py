@@ -38,8 +38,11 @@ class LeakSearch:
     """What counts as a copy, and how seeds are chosen.
 
     A copy's alignment reaches ``min_score`` times the score of an exact copy; at 0.5, a third of the words may be
-    replaced. Items of fewer than ``min_item_words`` words prove nothing and are not searched for. A seed has from
-    two to ``max_seed_words`` words, and as few as give it a chance of at most ``seed_chance`` per position. The
+    replaced. However long the item, the score of ``min_run_words`` verbatim words is enough. An item of fewer than
+    ``min_item_words`` words counts only verbatim, and only if its chance per position is at most ``short_item_chance``;
+    a stock phrase proves nothing.
+
+    A seed has from two to ``max_seed_words`` words, and as few as give it a chance of at most ``seed_chance``. The
     items are broadcast in blocks of about ``block_bytes``, each for its own pass; that does not change the result.
     """
 
@@ -48,10 +51,17 @@ class LeakSearch:
     max_seed_words: int = 4
     seed_chance: float = 1e-7
     block_bytes: int = 8 << 20
+    min_run_words: int = 13
+    short_item_chance: float = 1e-15
+
+    def min_points(self, lengths: np.ndarray) -> np.ndarray:
+        """The alignment score that a copy must reach, for items of these lengths."""
+        words = np.minimum(self.min_score * lengths, self.min_run_words)
+        return MATCH * np.where(lengths < self.min_item_words, lengths, words)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
-    """Every document (``doc_id``, ``text_key``) with each ``item_id`` of which it holds a copy.
+    """Every document (``doc_id``, ``text_key``) with each ``item_id`` of which it holds a copy or a long passage.
 
     Words are compared in lower case and without ASCII punctuation. ``score`` is that of the best copy, up to 1, and
     ``first_word`` and ``end_word`` (exclusive) are its place; of equally good copies, the first counts.
@@ -133,7 +143,9 @@ class SeedIndex:
     def __init__(self, ids: pa.Array, words: np.ndarray, bounds: np.ndarray, shares: np.ndarray, search: LeakSearch):
         self._ids, self._words, self._bounds, self._search = ids, words, bounds, search
         surprise = np.concatenate([[0], np.cumsum(-np.log(shares))])
-        unseeded = np.repeat(np.diff(bounds) >= search.min_item_words, np.diff(bounds))
+        lengths, rare = np.diff(bounds), np.diff(surprise[bounds]) >= -math.log(search.short_item_chance)
+        self._min_points = search.min_points(lengths)
+        unseeded = np.repeat((lengths >= search.min_item_words) | rare, lengths)
         seeds, places = [], []
         for length in self._seed_lengths():
             starts = np.flatnonzero(unseeded & window_starts(bounds, length))
@@ -156,7 +168,7 @@ class SeedIndex:
                 wanted = Ranges(self._words, self._bounds[item[part]], self._bounds[item[part] + 1])
                 points, first, last = align_locally(wanted, Ranges(words, start[part], end[part]))
                 scores = points / (MATCH * (wanted.ends - wanted.starts))
-                good = scores >= self._search.min_score
+                good = points >= self._min_points[item[part]]
                 owner = text[part][good]
                 yield pa.record_batch(
                     {
@@ -190,7 +202,7 @@ class SeedIndex:
             place, position = self._places[entries], positions[part][hit]
             item, text = owner_of(place, self._bounds), owner_of(position, bounds)
             length, origin = np.diff(self._bounds)[item], position - (place - self._bounds[item])
-            insertions = np.ceil(length * MATCH * (1 - self._search.min_score) / -GAP).astype(np.int64)
+            insertions = np.ceil((length * MATCH - self._min_points[item]) / -GAP).astype(np.int64)
             start = np.maximum(origin - insertions, bounds[text])
             end = np.minimum(origin + length + insertions, bounds[text + 1])
 
