@@ -90,6 +90,20 @@ def test_skip_edges_carry_a_label_to_distant_mentions_of_the_same_document(spark
     assert cued[1] not in spans_found(spark, texts, replace(tagger, skip=np.zeros_like(tagger.skip)))[0]
 
 
+def test_mentions_without_capitals_are_tagged_after_a_cue_and_as_repeats(spark, tagger):
+    expected = {
+        "my name is john": [("name", "john")],
+        "password: correcthorse": [("secret", "correcthorse")],
+        "my name is أمارا": [("name", "أمارا")],
+        f"we met Dr. Okafor there {prose(50, 1)} with okafor": [("name", "Okafor"), ("name", "okafor")],
+        f"we met Dr. Émile there {prose(50, 1)} with émile": [("name", "Émile"), ("name", "émile")],
+        "my name is not okafor and the phone rang": [],
+    }
+    texts = [f"{prose(9, 2)} {text} {prose(9, 3)}" for text in expected]
+    tagged = zip(texts, spans_found(spark, texts, tagger))
+    assert [[(kind, text[start:end]) for kind, start, end in spans] for text, spans in tagged] == [*expected.values()]
+
+
 def test_held_out_examples_are_tagged_accurately(spark, tagger):
     texts, spans = zip(*(plant(prose(60, seed), random.Random(seed)) for seed in range(10_000, 10_300)))
     tagged = spans_found(spark, texts, tagger)

@@ -6,6 +6,7 @@ the tagger has to learn both the cues and that a word keeps its label throughout
 """
 
 import random
+import re
 import string
 from collections.abc import Iterator
 
@@ -34,6 +35,14 @@ CUES = {
         *("password: {}", 'password = "{}"', "password is {}", "Passwort: {}", "mot de passe : {}", "contraseña: {}"),
     ),
 }
+# Cues that are everyday phrases too. A word after them needs a capital or a digit to be personal data.
+_EVERYDAY_CUES = (
+    *("signed by {}", "Herr {}", "Herrn {}", "Frau {}", "Monsieur {}", "Madame {}", "señor {}", "señora {}"),
+    *("Bearer {}", "password is {}", *CUES["number"]),
+)
+_CLEAR_CUES = [cue for cues in CUES.values() for cue in cues if cue not in _EVERYDAY_CUES]
+_CUED_MENTION = re.compile("|".join(rf"\b{re.escape(cue.partition('{}')[0])}\S* ?" for cue in _CLEAR_CUES), re.I)
+_FUNCTION_WORDS = ("the", "a", "not", "and", "is", "in", "der", "die", "nicht", "de", "la", "no")
 # Settings that say nothing about what stands in them.
 NEUTRAL = ("{}", "{}", "{}.", "{},", "in {}", "the {}", "with {}", "is {}", "by {}", "at {}", '"{}"', "see: {}", "\n{}")
 
@@ -61,18 +70,26 @@ def planted_examples(docs: DataFrame, count: int) -> DataFrame:
 def plant(passage: str, pick: random.Random) -> tuple[str, list[tuple[str, int, int]]]:
     """The passage with the mentions of one made-up entity and of one look-alike, and the spans of the former.
 
-    Some passages also get a headline or a stuttered word, whose capitals mean nothing.
+    Some mentions are in lower case. Some passages also get a headline or a stuttered word, whose capitals mean
+    nothing, or a cue before an ordinary word. A passage's own cued mentions are left out, as they would go unmarked.
     """
-    words = passage.split(" ")
+    words = _CUED_MENTION.sub("", passage).split(" ")
     words += [pick.choice(words).title()] * pick.choice([0, 0, 0, 0, 0, 6])
     headline = pick.choice([0, 0, 0, 8])
     placed = [(place, "{}", word.title() if place < headline else word, None) for place, word in enumerate(words)]
     for is_personal in (True, False):
         kind = pick.choice(["name", *CUES])
-        value = _made_up(kind, pick)
-        settings = [(pick.choice(CUES[kind] if is_personal else NEUTRAL), value)]
+        value, cue = _made_up(kind, pick), pick.choice(CUES[kind] if is_personal else NEUTRAL)
+        if cue not in _EVERYDAY_CUES and pick.random() < 0.3:
+            value = "".join(_made_up("name", pick).lower().split()[: 1 if kind == "name" else 2])
+        settings = [(cue, value)]
         settings += [(pick.choice(NEUTRAL), pick.choice([value, *value.split()])) for _ in range(pick.randrange(4))]
+        if kind == "name" and pick.random() < 0.3:
+            settings.append((pick.choice(NEUTRAL), pick.choice([value, *value.split()]).lower()))
         placed += [(pick.uniform(-1, len(words)), *setting, kind if is_personal else None) for setting in settings]
+    for cues, ordinary in ((_EVERYDAY_CUES, words), (CUES["name"] + CUES["secret"], _FUNCTION_WORDS)):
+        if pick.random() < 0.15:
+            placed.append((pick.uniform(-1, len(words)), pick.choice(cues), pick.choice(ordinary).lower(), None))
 
     text, spans = "", []
     for _, setting, mention, kind in sorted(placed, key=lambda entry: entry[0]):

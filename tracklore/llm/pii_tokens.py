@@ -1,16 +1,19 @@
 """The token graph on which personal data is tagged.
 
-Only a token with a capital or a digit can be part of a name, number or secret. All others are fixed as ordinary
-words and merely serve as context, which leaves about a tenth of a text as variables of the random field.
+A token is a variable of the random field if it has a capital or a digit, if it follows a cue, or if it repeats such
+a token of its text in any case; a capital that only opens a sentence says nothing about a word's repeats. All other
+tokens are fixed as ordinary words and merely serve as context.
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tracklore.llm.arrays import is_first, owner_of, range_mask, scramble
+from tracklore.llm.arrays import HashLookup, is_first, range_indexes, range_mask, scramble
+from tracklore.llm.pii_examples import CUES
 from tracklore.llm.skip_chain import TokenGraph
 from tracklore.llm.texts import LETTER_OR_DIGIT, Texts, Words
 
@@ -18,6 +21,7 @@ _TOKEN_BYTES = bytes(is_part or chr(byte) in "_-" for byte, is_part in enumerate
 _LENGTH_STEPS = (2, 3, 5, 7, 12, 20)
 # Tokens of letters are similar if they agree in so many bytes, which covers inflected forms of a longer name.
 _STEM_BYTES = 6
+_CUE_PHRASES = sorted({cue.partition("{}")[0] for cues in CUES.values() for cue in cues})
 
 
 @dataclass(frozen=True)
@@ -31,12 +35,18 @@ class Candidates:
 
 def find_candidates(texts: Texts, taken: np.ndarray) -> Candidates:
     """The candidates outside the ``taken`` spans, which are rows of start, kind and end."""
-    words = Texts(np.frombuffer(texts.data.tobytes().lower(), np.uint8), texts.bounds).words(_TOKEN_BYTES)
+    words = _folded(texts).words(_TOKEN_BYTES)
     capitals, digits = _count_within(words, texts.data, "A", 26), _count_within(words, texts.data, "0", 10)
     initial = _starts_with_capital(words, texts)
     firsts, lasts = np.searchsorted(words.ends, taken[:, 0], "right"), np.searchsorted(words.starts, taken[:, 2])
-    chosen = np.flatnonzero((initial | (capitals + digits > 0)) & ~range_mask(firsts, lasts, len(initial)))
-    starts, ends, text = words.starts[chosen], words.ends[chosen], owner_of(chosen, words.bounds)
+    hashes, owner = words.hashes(), np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
+    cued, free = _follows_cue(hashes, owner), ~range_mask(firsts, lasts, len(initial))
+    spellings = _combined(0, owner, hashes)
+    marked = initial | (capitals + digits > 0)
+    telling = cued | (capitals + digits > initial) | (initial & ~_opens_sentence(words, owner))
+    marked[HashLookup(spellings[telling & free]).find(spellings)[0]] = True
+    chosen = np.flatnonzero(marked & free)
+    starts, ends, text = words.starts[chosen], words.ends[chosen], owner[chosen]
 
     lengths = words.ends - words.starts
     form = initial + 2 * (capitals > initial) + 4 * (digits > 0) + 8 * (3 * digits > 2 * lengths)
@@ -48,11 +58,12 @@ def find_candidates(texts: Texts, taken: np.ndarray) -> Candidates:
 
     def word(offset: int) -> np.ndarray:
         near, exists = around(offset)
-        return words.texts.span_hashes(words.starts[near], words.ends[near]) * exists
+        return hashes[near] * exists
 
     (before, has_before), (after, has_after) = around(-1), around(1)
     own, previous, earlier, shape = word(0), word(-1), word(-2), form[chosen]
     gap_before = _gap(texts, words.ends[before], starts) * has_before
+    kind = np.searchsorted((1, 4), shape, "right")  # Lower case, with a capital, or with a digit.
     templates = [
         (np.zeros_like(chosen),),
         (shape, np.searchsorted(_LENGTH_STEPS, lengths[chosen], "right")),
@@ -60,11 +71,12 @@ def find_candidates(texts: Texts, taken: np.ndarray) -> Candidates:
         (shape, gap_before),
         (shape, _gap(texts, ends, words.starts[after]) * has_after),
         (shape, form[before] * has_before),
-        (shape >= 4, previous),
-        (shape >= 4, previous, gap_before),
-        (shape >= 4, previous, earlier),
-        (shape >= 4, earlier, form[before], gap_before),
+        (kind, previous),
+        (kind, previous, gap_before),
+        (kind, previous, earlier),
+        (kind, earlier, form[before], gap_before),
         (own == previous,),
+        (kind == 0, (kind == 0) & cued[chosen]),
     ]
     features = np.stack([_combined(number, *parts) for number, parts in enumerate(templates, 1)])
 
@@ -76,6 +88,34 @@ def find_candidates(texts: Texts, taken: np.ndarray) -> Candidates:
     return Candidates(starts, ends, TokenGraph(text, features, np.stack([follows, follows + 1]), _skip_edges(mentions)))
 
 
+def _folded(texts: Texts) -> Texts:
+    """The texts in lower case, but for the few letters whose number of bytes would change."""
+    data = np.frombuffer(texts.data.tobytes().lower(), np.uint8).copy()
+    heads = np.flatnonzero(data >= 0xC0)
+    widths = np.searchsorted([0xE0, 0xF0], data[heads], "right") + 2
+    lower = pc.utf8_lower(texts.excerpts(heads, heads + widths).arrow().cast(pa.string()))
+    fits = pc.binary_length(lower).to_numpy() == widths
+    data[range_indexes(heads[fits], (heads + widths)[fits])] = Texts.of(lower.filter(fits)).data
+    return Texts(data, texts.bounds)
+
+
+def _follows_cue(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """Whether all words of a cue stand right before each word, in the same text."""
+    cues, cued = _folded(Texts.of(pa.array(_CUE_PHRASES))).words(_TOKEN_BYTES), np.zeros(len(hashes), bool)
+    wanted = cues.hashes()
+    possible = HashLookup(wanted[cues.bounds[1:] - 1]).find(hashes[:-1])[0] + 1
+    for start, end in pairwise(cues.bounds):
+        places = possible[possible >= end - start]
+        before = places[:, None] + np.arange(start - end, 0)
+        cued[places[(hashes[before] == wanted[start:end]).all(axis=1) & (owner[before[:, 0]] == owner[places])]] = True
+    return cued
+
+
+def _opens_sentence(words: Words, owner: np.ndarray) -> np.ndarray:
+    closes = np.isin(words.texts.data.take(words.ends, mode="clip"), list(b".!?\n"))
+    return is_first(owner) | np.roll(closes, 1)
+
+
 def _skip_edges(mentions: np.ndarray) -> np.ndarray:
     """Join each token to the first with its key, so that any two are two steps apart with one edge per token."""
     order = np.argsort(mentions, kind="stable")
