@@ -63,6 +63,19 @@ def test_fences_follow_each_language_and_source(spark):
     assert not runs_python(judged)
 
 
+def test_where_the_quartiles_coincide_the_fence_follows_the_tail(spark):
+    def lines(repeated: int, seed: int) -> str:
+        return "\n".join([prose(12, 100 * seed + line) for line in range(19 - repeated)] + ["lame"] * (repeated + 1))
+
+    rows = [("news", lines(0, seed)) for seed in range(300)]
+    rows += [("songs", lines(8 * (seed % 10 == 0), seed)) for seed in range(300)]
+    rows += [("news", lines(10, 300)), ("songs", lines(10, 300)), ("news", lines(1, 300))]
+    docs = frame(spark, DOCUMENTS, (dict(zip(("source", "text"), row), doc_id=n) for n, row in enumerate(rows)))
+    judged = records(judge_quality(docs), "doc_id")
+    assert [row["doc_id"] for row in judged if not row["kept"]] == [600]
+    assert "repeated_lines" in judged[600]["outlying"]
+
+
 def test_base_rules_at_their_bounds_and_odd_ids(spark):
     def half_repeated(own_words: int) -> str:
         return " ".join([prose(15, 1), prose(own_words, 2), prose(15, 1)])

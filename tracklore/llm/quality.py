@@ -21,16 +21,23 @@ SYMBOL = r"[#*$%&|<>]"
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
+_QUANTILES = {"lower": 0.25, "upper": 0.75, "tail": 0.99}
+
 
 @dataclass(frozen=True)
 class Signal:
-    """The ratio of two counts. Its spread counts as ``min_spread`` at least, since most texts may agree in it."""
+    """The ratio of two counts, of which the first rises by ``step`` with one occurrence.
+
+    Since most texts may agree in it, its spread is widened from the interquartile range to the sketch's upper tail,
+    or to one occurrence in the judged text. Junk may fill that tail, so the widening stops at ``min_spread``.
+    """
 
     name: str
     count: str
     per: str
     min_spread: float
     can_be_too_low: bool = False
+    step: int = 1
 
     def value(self) -> Column:
         return F.try_divide(self.count, self.per)
@@ -40,13 +47,13 @@ SIGNALS = (
     Signal("word_length", "word_chars", "n_words", min_spread=0.6, can_be_too_low=True),
     Signal("symbols", "n_symbols", "n_words", min_spread=0.04),
     Signal("repeated_lines", "n_dup_lines", "n_lines", min_spread=0.18),
-    Signal("repeated_words", "n_repeat_words", "n_words", min_spread=0.15),
+    Signal("repeated_words", "n_repeat_words", "n_words", min_spread=0.15, step=6),
 )
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """Two fixed base rules, and fences at ``spreads`` interquartile ranges beyond the quartiles of each signal.
+    """Two fixed base rules, and fences at ``spreads`` times its spread beyond the quartiles of each signal.
 
     A language and source with fewer than ``min_docs`` documents takes the fences of the language's merged
     sketches, and a language with fewer those of the whole corpus.
@@ -73,8 +80,8 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     fenced = join_counted(counted, materialize(adaptive_fences(counted, rules)), "origin", "n_docs")
 
     def name_if_outside(signal: Signal) -> Column:
-        fence = F.col("fences")[signal.name]
-        return F.when(~signal.value().between(fence["low"], fence["high"]), F.lit(signal.name))
+        low, high = _fence(F.col("quantiles")[signal.name], signal, rules.spreads)
+        return F.when(~signal.value().between(low, high), F.lit(signal.name))
 
     outlying = F.array_compact(F.array(*map(name_if_outside, rules.signals))).alias("outlying")
     judged = fenced.select("doc_id", "text_key", *COUNTS, "base_failed", outlying)
@@ -110,15 +117,15 @@ def count_text_features(docs: DataFrame) -> DataFrame:
 
 
 def adaptive_fences(counted: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per ``origin``: ``n_docs``, and ``fences`` with the ``low`` and ``high`` bound of each signal."""
+    """Per ``origin``: ``n_docs``, and by signal the ``quantiles`` that set its fences."""
     values = [F.struct(F.lit(signal.name).alias("signal"), signal.value().alias("value")) for signal in rules.signals]
     observed = counted.where("NOT base_failed").select("origin", F.inline(F.array(*values)))
     language = F.struct("origin.lang").alias("language")
     sketches = materialize(build_sketches(observed, ["origin", "signal"], F.col("value")).select("*", language))
 
     def quartiles(name: str, keys: list[str], min_docs: int) -> DataFrame:
-        found = sketch_quantiles(merge_sketches(sketches, keys), keys, {"lower": 0.25, "upper": 0.75})
-        return found.where(F.col("count") >= min_docs).select(*keys, F.struct("lower", "upper").alias(name))
+        found = sketch_quantiles(merge_sketches(sketches, keys), keys, _QUANTILES)
+        return found.where(F.col("count") >= min_docs).select(*keys, F.struct(*_QUANTILES).alias(name))
 
     def as_map(name: str, value: Column) -> Column:
         return F.map_from_entries(F.collect_list(F.struct("signal", value))).alias(name)
@@ -128,15 +135,16 @@ def adaptive_fences(counted: DataFrame, rules: QualityRules) -> DataFrame:
         level = quartiles(name, [key, "signal"], rules.min_docs).groupBy(key).agg(as_map(name, F.col(name)))
         origins = origins.join(level, key, "left")
     of_corpus = quartiles("all", ["signal"], 0).agg(as_map("all", F.col("all"))).scalar()
-    origins = origins.withColumn("quartiles", F.coalesce("own", "of_language", of_corpus))
-    fences = (_fence(F.col("quartiles")[s.name], s, rules.spreads).alias(s.name) for s in rules.signals)
-    return origins.select("origin", "n_docs", F.struct(*fences).alias("fences"))
+    origins = origins.withColumn("nearest", F.coalesce("own", "of_language", of_corpus))
+    by_signal = (F.col("nearest")[signal.name].alias(signal.name) for signal in rules.signals)
+    return origins.select("origin", "n_docs", F.struct(*by_signal).alias("quantiles"))
 
 
-def _fence(quartiles: Column, signal: Signal, spreads: float) -> Column:
-    margin = spreads * F.greatest(quartiles["upper"] - quartiles["lower"], F.lit(signal.min_spread))
-    low = quartiles["lower"] - margin if signal.can_be_too_low else F.lit(0.0)
-    return F.struct(low.alias("low"), (quartiles["upper"] + margin).alias("high"))
+def _fence(quantiles: Column, signal: Signal, spreads: float) -> tuple[Column, Column]:
+    lower, upper, tail = (quantiles[name] for name in _QUANTILES)
+    widened = F.least(F.greatest(tail - upper, F.try_divide(F.lit(signal.step), signal.per)), F.lit(signal.min_spread))
+    margin = spreads * F.greatest(upper - lower, widened)
+    return lower - margin if signal.can_be_too_low else F.lit(0.0), upper + margin
 
 
 def _sorted_windows(words: Column) -> Column:
