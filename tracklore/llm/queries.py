@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tracklore.llm.collocations import mine_collocations
 from tracklore.llm.decontamination import report_contamination
 from tracklore.llm.licenses import scan_licenses
 from tracklore.llm.near_duplicates import classify_near_duplicates
@@ -11,12 +12,19 @@ from tracklore.llm.phrase_dedup import remove_repeated_passages
 from tracklore.llm.pii import PATTERN_KINDS, bootstrap_tagger, find_personal_data
 from tracklore.llm.quality import COUNTS, judge_quality
 from tracklore.llm.suffix_dedup import remove_repeated_bytes
-from tracklore.llm.tables import BENCHMARK, DOCUMENTS, LABELS
+from tracklore.llm.tables import BENCHMARK, DOCUMENTS, LABELS, PAGES
 from tracklore.llm.toxicity import score_toxicity
+from tracklore.llm.url_filter import ALLOW, BLOCK, SiteRule, UrlPolicy, judge_urls
 from tracklore.sources.tables import read_table, read_tables
 
 SEQUENCE_TOKENS = 4096
 TOXIC_FROM = 0.3
+SITE_RULES = (
+    SiteRule(BLOCK, "net", "/"),
+    SiteRule(ALLOW, "example.net", "/en/"),
+    SiteRule(BLOCK, "example.com", "/de/"),
+    SiteRule(ALLOW, "org", "/fr/"),
+)
 
 
 def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -85,6 +93,18 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("doc_id", *COUNTS, "base_failed", "kept", F.array_join("outlying", ",").alias("outlying"))
 
 
+def url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page is allowed or blocked: by the longest site rule that fits, else by its canonical URL."""
+    return judge_urls(read_table(spark, data_dir, PAGES), UrlPolicy(SITE_RULES))
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2,000 most cohesive phrases: their count ``a``, those of their parts, and that of all words."""
+    return mine_collocations(read_table(spark, data_dir, DOCUMENTS)).selectExpr(
+        "lang", "rank", "phrase", "count AS a", "left_count AS l", "right_count AS r", "n_words AS n", "score"
+    )
+
+
 def _total_length(ranges: str) -> Column:
     return F.aggregate(ranges, F.lit(0).cast("bigint"), lambda total, span: total + span["end"] - span["start"])
 

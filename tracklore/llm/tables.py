@@ -11,6 +11,7 @@ DOCUMENTS = Table(
     "documents", {"doc_id": "bigint", "text": "string", "lang": "string", "source": "string", "n_chars": "bigint"}
 )
 BENCHMARK = Table("benchmark", {"item_id": "bigint", "text": "string"})
+PAGES = Table("pages", {"page_id": "bigint", "url": "string", "html": "string"})
 LABELS = Table("labels", {"doc_id": "bigint", "quality": "int", "toxic": "int"})
 CONVERSATIONS = Table("conversations", {"conv_id": "bigint", "turn": "bigint", "role": "string", "text": "string"})
 
