@@ -1,9 +1,10 @@
 """Building small tables, and comparing results with expected rows."""
 
+import io
 import math
 import os
 from collections.abc import Iterable, Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
 
@@ -16,6 +17,7 @@ from pyspark.sql.types import StructType
 from tracklore.functions.geo import EARTH_RADIUS_M
 from tracklore.schemas import Table
 from tracklore.session import MAX_GROUP_ROWS
+from tracklore.sources.store import TableStore
 from tracklore.statements import statement
 
 
@@ -57,6 +59,23 @@ def groups_split_above(spark: SparkSession, rows: int):
     return settings(spark, {MAX_GROUP_ROWS: rows})
 
 
+def plan_of(rows: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
+def data_files(store: TableStore, table: Table) -> set[Path]:
+    """A rewritten file never has its old name."""
+    return set(Path(store.root.removeprefix("file:"), table.name).rglob("*.parquet"))
+
+
+def spoil(files: Iterable[Path]) -> None:
+    """Fill files with made-up junk, so that a job fails if it so much as opens one."""
+    for file in list(files):
+        file.write_bytes(b"not Parquet")
+
+
 def frame(spark: SparkSession, table: Table, rows: Iterable[Mapping[str, object]]) -> DataFrame:
     """Rows of a declared table; the columns that they omit are null."""
     schema = StructType.fromDDL(table.ddl)

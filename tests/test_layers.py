@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.raw_tree import line, short_walk, write_diary, write_track
-from tests.support import assert_same_rows, frame, records
+from tests.support import assert_same_rows, data_files, frame, records, spoil
 from tracklore.plans import bronze, gold, labels, silver
 from tracklore.plans.layers import refresh_layers, run_all_layers, run_layer
 from tracklore.schemas import MODE_LABELS, TRACK_POINTS
@@ -127,7 +127,7 @@ def test_the_later_of_two_labels_with_one_start_wins_and_an_open_one_gives_no_mo
 
 
 def test_running_silver_and_gold_again_changes_nothing(layers):
-    before = layers.read(gold.GOLD)
+    before = layers.read(gold.GOLD).toArrow()
     assert run_layer("silver", layers) == run_layer("gold", layers) == (9, 3)
     assert_same_rows(layers.read(gold.GOLD), before)
 
@@ -160,6 +160,18 @@ def test_a_tree_without_tracks_gives_empty_layers_with_full_schemas(store, tmp_p
         assert (dict(store.read(table).dtypes), store.read(table).count()) == (table.columns, 0)
 
 
+def test_an_ingest_counts_its_lines_while_writing_and_reads_back_only_its_own_batch(store, tmp_path, caplog):
+    write_track(tmp_path / "raw", "1", "a.plt", short_walk())
+    bronze.run_bronze(store, str(tmp_path / "raw"))
+    spoil(data_files(store, bronze.BRONZE))
+    write_track(tmp_path / "raw", "2", "a.plt", [*short_walk(), *MALFORMED])
+    write_diary(tmp_path / "raw", "2", ("08:00:00", "08:00:10", "walk"))
+    with caplog.at_level(logging.INFO, logger="tracklore"):
+        report = bronze.run_bronze(store, str(tmp_path / "raw"))
+    assert "3 points, 2 with a mode, and 5 malformed lines" in caplog.text
+    assert sorted(report.collect()) == [("1", True, 0), ("2", False, 3)]
+
+
 def test_a_stopped_ingest_resumes_and_finished_users_are_skipped(store, tmp_path, monkeypatch):
     root, users = tmp_path / "raw", ["01", "02", "03", "04", "05"]
     for user in users:
@@ -190,6 +202,8 @@ def test_a_refresh_equals_a_full_run_and_leaves_other_users_alone(spark, store,
     for user in ("late diary", "late track", "untouched"):
         write_track(root, user, "a.plt", [*short_walk(), "cut off"])
     run_layer("bronze", store, str(root))
+    assert refresh_layers(store, str(root)).isEmpty()
+    before = {table: data_files(store, table) for table in (bronze.BRONZE, silver.SILVER_TRACES, gold.GOLD)}
     write_diary(root, "late diary", ("08:00:00", "08:00:10", "walk"))
     write_track(root, "late track", "b.plt", short_walk(9))
     write_track(root, "new", "a.plt", short_walk())
@@ -197,10 +211,10 @@ def test_a_refresh_equals_a_full_run_and_leaves_other_users_alone(spark, store,
 
     refreshed = {row.user_id for row in refresh_layers(store, str(root)).collect()}
     assert refreshed == {"late diary", "late track", "new"}
-    for table in (bronze.BRONZE, bronze.REJECTED_LINES, silver.SILVER_TRACES, silver.SILVER_TRIPS, gold.GOLD):
-        written = [folder for folder in store.folders(table.name) if f"part={store.version():010d}" in folder]
-        with_rows = refreshed - {"new"} if table is bronze.REJECTED_LINES else refreshed
-        assert {folder.rpartition("user_id=")[2] for folder in written} == with_rows
+    for table, files in before.items():
+        written, kept = data_files(store, table) - files, data_files(store, table) & files
+        assert {file.parent.name.removeprefix("user_id=") for file in written} == refreshed
+        assert {file.parent.name for file in kept} - {"user_id=__HIVE_DEFAULT_PARTITION__"} == {"user_id=untouched"}
 
     full = TableStore(spark, str(tmp_path / "full"))
     run_all_layers(full, str(root))

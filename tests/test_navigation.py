@@ -6,15 +6,18 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.brute_force import walker_shares
-from tests.support import assert_same_rows, degrees_north, frame, instant, records, run_sql, stated
+from tests.support import assert_same_rows, data_files, degrees_north, frame, instant, records, run_sql, stated
 from tracklore.navigation import feedback, places, post_trip, preferences, profiles, queries, stretches
 from tracklore.navigation.accounts import JOB_LEDGERS, erase_accounts
+from tracklore.navigation.lookups import TRIP_BREADCRUMBS, catch_up_breadcrumbs
 from tracklore.navigation.post_trip import run_post_trip
+from tracklore.navigation.routes import ROUTE_TOTALS
 from tracklore.navigation.trips import planned_routes
 from tracklore.quality.checks import orphans
 from tracklore.quality.rules import FOREIGN_KEYS
 from tracklore.schemas import (
     FREQUENTED_ROUTES,
+    GPS_TRACES,
     KNOWN_PLACES,
     PLACE_PAIR,
     ROUTE_STEPS,
@@ -22,6 +25,7 @@ from tracklore.schemas import (
     STEP_FEEDBACK,
     TRIPS,
 )
+from tracklore.sources.partitions import PartitionedFolder
 from tracklore.sources.scratch import materialize
 from tracklore.sources.store import TableStore
 
@@ -89,11 +93,17 @@ def test_stopped_overlapping_and_replayed_batches_count_each_trip_once(app, afte
     def stop(*_):
         raise InterruptedError
 
-    trips = app.read(TRIPS)
+    def stop_at_routes(folder, *rows, **options):
+        (stop if folder.path.endswith(FREQUENTED_ROUTES.name) else overwrite)(folder, *rows, **options)
+
+    trips, overwrite = app.read(TRIPS), PartitionedFolder.overwrite
     with monkeypatch.context() as patched, pytest.raises(InterruptedError):
         patched.setitem(post_trip.UPDATES, "routes", stop)
         run_post_trip(app, trips, NOW)
     run_post_trip(app, trips.where("id < '8'"), NOW)
+    with monkeypatch.context() as patched, pytest.raises(InterruptedError):
+        patched.setattr(PartitionedFolder, "overwrite", stop_at_routes)
+        run_post_trip(app, trips.where("id < 'c'"), NOW)
     run_post_trip(app, trips.union(trips), NOW)
     assert_same_tables(app, after_all_trips)
 
@@ -102,6 +112,22 @@ def test_stopped_overlapping_and_replayed_batches_count_each_trip_once(app, afte
     assert app.version() == version
 
 
+def test_one_more_trip_overwrites_one_file_of_each_table(spark, tmp_path, sample):
+    store = TableStore(spark, str(tmp_path / "app"), seed_dir=sample)
+    linked = places.between_places(places.link_places(store.read(TRIPS), store.read(KNOWN_PLACES)))
+    planned = linked.join(store.read(ROUTE_STEPS).selectExpr("trip_id AS id"), "id", "left_semi")
+    is_last = F.col("id") == planned.where("status = 'completed'").agg(F.max("id")).first()[0]
+    run_post_trip(store, store.read(TRIPS).where(~is_last), NOW)
+    tables = (KNOWN_PLACES, FREQUENTED_ROUTES, ROUTE_TOTALS, profiles.HABIT_COUNTS, SEGMENT_PREFERENCES)
+    before = {table: data_files(store, table) for table in tables}
+    written = run_post_trip(store, store.read(TRIPS).where(is_last), NOW)
+
+    assert [len(files - data_files(store, table)) for table, files in before.items()] == [1] * len(tables)
+    assert len(before[SEGMENT_PREFERENCES]) > 1 < len(before[FREQUENTED_ROUTES]) == len(before[ROUTE_TOTALS])
+    expected = stated("post_trip_update", sample).drop_columns("touched_rows")
+    assert_same_rows(queries.user_totals(store, written).drop("touched_rows"), expected)
+
+
 def test_opposite_entries_cancel_and_others_average_around_north(spark):
     def entry(user, degrees):
         east, north = math.sin(math.radians(degrees)), math.cos(math.radians(degrees))
@@ -169,12 +195,15 @@ def test_a_cell_is_inferred_once_even_if_its_trips_lie_outside_the_new_radius(sp
 
 def test_erasing_an_account_leaves_no_trace_and_no_new_orphan(app):
     run_post_trip(app, app.read(TRIPS), NOW, ["routes"])
+    with app.change() as change:
+        catch_up_breadcrumbs(change)
     busiest = app.read(TRIPS).agg(F.mode("user_id").alias("id"))
     orphans_before = set(orphans(app.read, FOREIGN_KEYS).collect())
     assert erase_accounts(app, busiest).where("table_name = 'gps_traces'").count() > 0
     assert set(orphans(app.read, FOREIGN_KEYS).collect()) <= orphans_before
     for table in filter(app.has, (TRIPS, *JOB_LEDGERS)):
         assert app.read(table).where(F.col("user_id") == busiest.first().id).isEmpty()
+    assert_same_rows(app.read(TRIP_BREADCRUMBS).drop("trip_created_at"), app.read(GPS_TRACES).distinct())
     assert erase_accounts(app, busiest).isEmpty()
 
 

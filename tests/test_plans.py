@@ -4,39 +4,30 @@ import re
 
 import pytest
 
-from tests.support import settings
+from tests.support import plan_of, settings
 from tracklore.catalog import all_queries
 from tracklore.plans.archived import ArchivedLogs
 from tracklore.session import MAX_BROADCAST_ROWS
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(rows) -> str:
-        rows.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
 def shuffles(plan: str) -> int:
     return len(re.findall(r"^\(\d+\) Exchange", plan, re.MULTILINE))
 
 
 @pytest.mark.parametrize("name", ["track_bounds", "gap_split_trips", "breadcrumb_clean"])
-def test_cleaning_and_per_track_analysis_share_one_shuffle_in_the_jvm(spark, sample, plan_of, name):
+def test_cleaning_and_per_track_analysis_share_one_shuffle_in_the_jvm(spark, sample, name):
     plan = plan_of(all_queries()[name](spark, sample))
     assert shuffles(plan) == 1
     assert not re.search("Python|Pandas|Arrow", plan)
 
 
-def test_the_scan_prunes_columns_and_filters_positions(spark, sample, plan_of):
+def test_the_scan_prunes_columns_and_filters_positions(spark, sample):
     plan = plan_of(all_queries()["track_bounds"](spark, sample))
     assert "altitude_feet" not in re.search("ReadSchema: .*", plan).group()
     assert "latitude,-90.0" in re.search("PushedFilters: .*", plan).group()
 
 
-def test_labelling_shuffles_only_the_small_diaries(spark, sample, plan_of):
+def test_labelling_shuffles_only_the_small_diaries(spark, sample):
     plan = plan_of(ArchivedLogs(spark, sample, with_modes=True).bronze)
     assert not re.search(r"\) Exchange\nInput .*latitude", plan)
 
@@ -44,6 +35,6 @@ def test_labelling_shuffles_only_the_small_diaries(spark, sample, plan_of):
 @pytest.mark.parametrize(
     "name", ["match_places", "overlapping_places", "route_adherence", "breadcrumb_segment_match", "mode_legs"]
 )
-def test_spatial_and_interval_joins_stay_equi_joins_when_nothing_is_small(spark, sample, plan_of, name):
+def test_spatial_and_interval_joins_stay_equi_joins_when_nothing_is_small(spark, sample, name):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, MAX_BROADCAST_ROWS: -1}):
         assert not re.search("Broadcast|Cartesian", plan_of(all_queries()[name](spark, sample)))

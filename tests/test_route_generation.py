@@ -10,6 +10,7 @@ from tests.brute_force import least_costs
 from tests.support import assert_same_rows, frame, instant, meters_between, records, stated
 from tracklore.roads import queries, road_map, routing
 from tracklore.roads.generation import generate_routes
+from tracklore.roads.guidance import run_step_guidance
 from tracklore.roads.preference_lines import run_geometry_update
 from tracklore.schemas import FREQUENTED_ROUTES, ROAD_NETWORK, ROUTE_STEPS, SEGMENT_PREFERENCES, STEP_FEEDBACK, TRIPS
 from tracklore.sources.scratch import materialize
@@ -105,7 +106,9 @@ def test_routes_weigh_habits_signals_and_profile_and_a_rerun_changes_nothing(spa
     assert [row["id"] for row in records(store.read(STEP_FEEDBACK), "id")] == ["3 wrong way", "5 done"]
     assert store.read(ROUTE_STEPS).count() == 6 and store.load("unrouted_trips").collect() == [("3 wrong way", "u")]
 
-    before = {table: store.read(table) for table in tables}
+    guided = run_step_guidance(store).where("trip_id = '1 habit'").orderBy("step_index").collect()
+    assert [(step.instruction, step.duration_seconds) for step in guided[:2]] == [("Set off", 14), ("Turn right", 14)]
+    before = {table: store.read(table).toArrow() for table in tables}
     generate_routes(store, lines, weights, NOW)
     for table, rows in before.items():
         assert_same_rows(store.read(table), rows)

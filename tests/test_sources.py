@@ -1,19 +1,12 @@
-import re
 from pathlib import Path
 from urllib.parse import urlparse
 
 import pytest
 
-from tests.support import assert_same_rows, frame, instant, records
-from tracklore.schemas import RAW_FILES, Table
-from tracklore.sources import store as store_module
+from tests.support import assert_same_rows, frame, records
+from tracklore.schemas import RAW_FILES
 from tracklore.sources import tree
-from tracklore.sources.partitions import ByHash, ByTime, ByUser
-from tracklore.sources.scratch import CHECKPOINT_SETTING, materialize, scratch_dir, scratch_scope
-from tracklore.sources.store import MissingTableError, TableStore
-
-NOTES = Table("notes", {"owner": "string", "text": "string"}, key=("owner",), split=ByUser("owner"))
-OTHER = Table("other", {"owner": "string", "text": "string"}, key=("owner",), split=ByHash("owner"))
+from tracklore.sources.scratch import CHECKPOINT_SETTING, materialize, run_together, scratch_dir, scratch_scope
 
 FILES = {
     "007/mixed endings.txt": "one\r\n\r\nthrée\nlone\rreturn\n" + "long " * 40 + "\nno end",
@@ -24,90 +17,6 @@ FILES = {
 }
 
 
-def notes(spark, *rows):
-    return spark.createDataFrame(list(rows), NOTES.ddl)
-
-
-def stored(store, table=NOTES):
-    return sorted(map(tuple, store.read(table).collect()))
-
-
-def test_upsert_replaces_whole_keys_and_later_appends_stay(spark, store):
-    for write, rows in [
-        ("append", [("007", "a"), ("007", "b"), ("8", "c")]),
-        ("upsert", [("007", "d"), ("9", "e")]),
-        ("append", [("007", "f")]),
-        ("upsert", []),
-    ]:
-        with store.change() as change:
-            getattr(change, write)(NOTES, notes(spark, *rows))
-    assert stored(store) == [("007", "d"), ("007", "f"), ("8", "c"), ("9", "e")]
-
-
-def test_a_failed_change_publishes_none_of_its_tables(spark, store):
-    store.save(OTHER.name, notes(spark, ("1", "old")))
-    with pytest.raises(InterruptedError), store.change() as change:
-        change.replace(OTHER, notes(spark, ("1", "new")))
-        change.replace(NOTES, notes(spark, ("1", "new")))
-        raise InterruptedError
-    assert stored(store, OTHER) == [("1", "old")]
-    with pytest.raises(MissingTableError):
-        store.read(NOTES)
-
-
-def test_the_slower_of_two_writers_fails(spark, store):
-    with pytest.raises(FileExistsError), store.change() as slow:
-        slow.replace(OTHER, notes(spark, ("1", "slow")))
-        store.save(OTHER.name, notes(spark, ("1", "fast")))
-    assert stored(store, OTHER) == [("1", "fast")]
-
-
-def test_the_latest_of_many_versions_is_found(store):
-    for number in range(1, 20):
-        with store.change() as change:
-            change.marks["progress"] = number
-        assert (store.version(), store.mark("progress")) == (number, number)
-
-
-def test_upserts_leave_the_export_alone(spark, tmp_path):
-    notes(spark, ("kept", "seed"), ("changed", "seed")).write.parquet(str(tmp_path / "other.parquet"))
-    store = TableStore(spark, str(tmp_path / "store"), seed_dir=str(tmp_path))
-    before = store.read(OTHER)
-    for text in "abc":
-        with store.change() as change:
-            change.upsert(OTHER, notes(spark, ("changed", text)))
-    assert stored(store, OTHER) == [("changed", "c"), ("kept", "seed")]
-    assert len(store.folders(OTHER.name)) <= 2
-    assert {row.text for row in before.collect()} == {"seed"}
-
-
-@pytest.mark.parametrize("on_demand", [False, True])
-def test_many_updates_touch_no_other_partition_and_leave_few_folders(spark, store, monkeypatch, on_demand):
-    monkeypatch.setattr(store_module, "MAX_PARTITION_FOLDERS", 3)
-    table, busy = Table("notes", NOTES.columns, split=ByUser("owner", on_demand)), "50%: {a}/[b]*"
-    with store.change() as change:
-        change.replace(table, notes(spark, ("idle", "first"), (busy, "first")))
-    files = store.read(table).where("owner = 'idle'").selectExpr("input_file_name()").collect()
-    for number in range(20):
-        with store.change() as change:
-            row = frame(spark, table, [{"owner": busy, "text": f"{number:02d}"}])
-            change.replace_partitions(table, row, of=row) if number < 10 else change.append(table, row)
-        assert len(store.folders(table.name)) <= 4
-    assert stored(store, table) == [*((busy, f"{number:02d}") for number in range(9, 20)), ("idle", "first")]
-    assert files[0][0] in store.read(table).inputFiles()
-
-
-def test_a_batch_reads_only_its_own_partitions(spark, store, capsys):
-    table = Table("events", {"at": "timestamp"}, split=ByTime("at"))
-    events = [{"at": instant(f"{year}-01-01")} for year in (2022, 2023, 2024)]
-    with store.change() as change:
-        change.append(table, frame(spark, table, [*events, {"at": None}]))
-        near = change.read(table, near=frame(spark, table, events[2:]))
-    near.explain("formatted")
-    assert re.search(r"PartitionFilters: \[.*slice", capsys.readouterr().out)
-    assert records(near) == events[2:] and len(near.inputFiles()) == 1 and store.read(table).count() == 4
-
-
 def test_intermediate_results_go_to_the_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     shared = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
@@ -118,8 +27,9 @@ def test_a_scope_frees_only_the_scratch_folders_made_within_it(spark):
     folders = [scratch_dir(spark, "before")]
     with scratch_scope():
         folders.append(scratch_dir(spark, "within"))
+        folders += run_together(spark, [lambda: scratch_dir(spark, "in a thread")] * 2)
     folders.append(scratch_dir(spark, "after"))
-    assert [Path(urlparse(folder).path).exists() for folder in folders] == [True, False, True]
+    assert [Path(urlparse(folder).path).exists() for folder in folders] == [True, False, False, False, True]
 
 
 @pytest.mark.parametrize("block_bytes", [tree.BLOCK_BYTES, 7, 1])

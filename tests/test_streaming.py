@@ -1,5 +1,6 @@
 """Late rows, redeliveries and restarts. Every delivery here starts its stream anew from the checkpoint."""
 
+import os
 import time
 from datetime import timedelta
 from decimal import Decimal
@@ -9,7 +10,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.raw_tree import short_walk, write_diary, write_track
-from tests.support import assert_same_rows, degrees_north, frame, instant, records
+from tests.support import assert_same_rows, data_files, degrees_north, frame, instant, records
 from tracklore.navigation.feedback import COUNTED_VOTES, SET_ASIDE_FEEDBACK
 from tracklore.plans import bronze
 from tracklore.schemas import (
@@ -23,6 +24,7 @@ from tracklore.schemas import (
 )
 from tracklore.sources.folders import Folder
 from tracklore.sources.store import TableStore
+from tracklore.sources.tree import list_folders
 from tracklore.streaming import breadcrumbs, erasure, learning, progress, sessions
 from tracklore.streaming.bronze import ingest_tracks
 from tracklore.streaming.sink import read_stream, run_available
@@ -79,6 +81,16 @@ def test_a_late_breadcrumb_takes_its_place_between_two_hours(store, deliver):
     assert (row["point_count"], row["distance_m"], row["last_lat"]) == (4, pytest.approx(510), degrees_north(110))
 
 
+def test_a_trip_that_turns_out_to_start_days_earlier_keeps_one_row(store, deliver, monkeypatch):
+    monkeypatch.setattr("tracklore.sources.partitions.partitions_for", lambda _: 16)
+    deliver(progress.track_progress, {GPS_TRACES: [crumb(1, 0), crumb(2, 86_400 * 9, trip="later")]})
+    before = data_files(store, progress.TRIP_PROGRESS)
+    deliver(progress.track_progress, {GPS_TRACES: [crumb(3, -86_400 * 9, north_m=70)]})
+    later, moved = records(store.read(progress.TRIP_PROGRESS), "trip_id")
+    assert (moved["first_at"], moved["distance_m"], later["point_count"]) == (at(-86_400 * 9), pytest.approx(70), 1)
+    assert len(before & data_files(store, progress.TRIP_PROGRESS)) == 1
+
+
 @pytest.mark.parametrize("published", [False, True], ids=["before publishing", "after publishing"])
 def test_arrivals_survive_a_stop_and_move_back_for_late_rows(store, seed, deliver, monkeypatch, published):
     seed(KNOWN_PLACES, {"id": "home", "user_id": "u", "location": (0.0, 0.0), "radius_m": Decimal(50)})
@@ -148,7 +160,7 @@ def test_reviews_match_whichever_side_comes_first(store, seed, deliver):
     deliver(learning.match_reviews, {TRIPS: finished, STEP_FEEDBACK: []})
     deliver(learning.match_reviews, {TRIPS: [], STEP_FEEDBACK: late})
     found = records(store.read(learning.TRIP_REVIEWS), "trip_id")
-    assert [list(row.values())[2:] for row in found] == [[2, 1, at(0)], [0, 0, None]]
+    assert [list(row.values())[2:] for row in found] == [[2, 1, at(0), at(0)], [0, 0, None, at(0)]]
 
 
 def test_streamed_bronze_continues_a_batch_run_and_equals_a_full_one(spark, store, tmp_path):
@@ -172,6 +184,32 @@ def test_streamed_bronze_continues_a_batch_run_and_equals_a_full_one(spark, stor
         assert_same_rows(store.read(table), full.read(table))
 
 
+def test_only_changed_folders_are_listed_and_a_file_with_an_old_date_still_arrives(store, tmp_path, monkeypatch):
+    def land(user, name, hours_ago):
+        write_track(root, user, name, short_walk())
+        os.utime(root / user / "Trajectory" / name, (1, 1))
+        os.utime(root / user / "Trajectory", (time.time() - 3_600 * hours_ago,) * 2)
+
+    def listed_by_next_run():
+        listed.clear()
+        run_available(ingest_tracks(store, str(root)))
+        return sorted(listed)
+
+    def spy(users, raw_root):
+        listed.extend(row.user_id for row in users.collect())
+        return list_folders(users, raw_root)
+
+    root, listed = tmp_path / "raw", []
+    monkeypatch.setattr("tracklore.streaming.bronze.list_folders", spy)
+    for user in ("busy", "idle"):
+        land(user, "a.plt", hours_ago=2)
+    assert listed_by_next_run() == ["busy", "idle"]
+    land("busy", ".late.plt", hours_ago=1)
+    land("moved in", "a.plt", hours_ago=9_000)
+    assert listed_by_next_run() == ["busy", "moved in"]
+    assert listed_by_next_run() == [] and store.read(bronze.BRONZE).count() == 12
+
+
 def test_a_running_stream_ingests_names_that_spark_hides(store, tmp_path):
     def wait_for_runs(count):
         deadline = time.monotonic() + 180

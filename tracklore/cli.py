@@ -4,25 +4,31 @@ import argparse
 import logging
 from collections.abc import Sequence
 from datetime import UTC, datetime
+from functools import partial
 
 from pyspark.sql import SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
 from tracklore.catalog import all_queries
 from tracklore.models.route_costs import weights_from_drives
-from tracklore.navigation.accounts import erase_accounts
+from tracklore.navigation.accounts import erase_accounts, without_erased
 from tracklore.navigation.enrichment import run_enrichment
 from tracklore.navigation.feedback import run_feedback
+from tracklore.navigation.lookups import breadcrumbs_of, store_breadcrumbs
 from tracklore.navigation.post_trip import run_post_trip
 from tracklore.plans.layers import LAYERS, refresh_layers, run_layer
 from tracklore.plans.warehouse import delete_trips
+from tracklore.quality.loading import load_app_tables
 from tracklore.roads.generation import generate_routes
+from tracklore.roads.guidance import run_step_guidance
+from tracklore.roads.onboarding import run_onboarding
 from tracklore.roads.preference_lines import run_geometry_update
 from tracklore.roads.road_map import map_lines
-from tracklore.schemas import GPS_TRACES, ROAD_NETWORK, STEP_FEEDBACK, TRIPS
+from tracklore.schemas import GPS_TRACES, MAP_RESPONSES, ROAD_NETWORK, STEP_FEEDBACK, TRIPS
 from tracklore.session import build_session
 from tracklore.sources.scratch import materialize
 from tracklore.sources.store import TableStore
+from tracklore.sources.tables import read_table
 from tracklore.streaming import breadcrumbs, learning, progress, sessions
 from tracklore.streaming.bronze import ingest_tracks
 from tracklore.streaming.erasure import DERIVED_TABLES
@@ -67,10 +73,19 @@ def _parser() -> argparse.ArgumentParser:
         job.add_argument("--raw", required=job is refresh, help="root folder of the raw logs")
         job.add_argument("--strict", action="store_true", help="fail on malformed rows instead of setting them aside")
 
-    for job in (command("post-trip", _post_trip), command("feedback", _feedback)):
+    command("load", _load).add_argument("--export", required=True, help="folder of the app's exported tables")
+    stamping = [command("post-trip", _post_trip), command("feedback", _feedback), command("onboard", _onboard)]
+    for job in (*stamping, command("add-breadcrumbs", _add_breadcrumbs)):
         job.add_argument("--batch", required=True, help="Parquet file or folder with the batch's rows")
+    for job in stamping:
         job.add_argument("--batch-time", type=_instant, default=datetime.now(UTC), help="ISO time; default now")
 
+    fetch = command("fetch-breadcrumbs", _fetch_breadcrumbs)
+    fetch.add_argument("--trips", required=True, help="Parquet rows with the trips' id, and best their created_at")
+    fetch.add_argument("--out", required=True, help="new Parquet folder for the breadcrumbs")
+    for end in ("--since", "--until"):
+        fetch.add_argument(end, type=_instant, help="ISO time, included")
+
     command("erase", _erase).add_argument("--ids", required=True, help="Parquet rows with the accounts' id")
     deletion = command("delete-tracks", _delete_tracks)
     deletion.add_argument("--ids", required=True, help="Parquet rows with the trips' id")
@@ -101,7 +116,9 @@ def _session(options: argparse.Namespace) -> SparkSession:
 
 
 def _store(options: argparse.Namespace) -> TableStore:
-    return TableStore(_session(options), options.store, options.seed)
+    store = TableStore(_session(options), options.store, options.seed)
+    store.recover()
+    return store
 
 
 def _layer(options: argparse.Namespace) -> None:
@@ -118,6 +135,34 @@ def _refresh(options: argparse.Namespace) -> None:
     refresh_layers(_store(options), options.raw, options.strict)
 
 
+def _load(options: argparse.Namespace) -> None:
+    """Load the app's exported tables so that all of their rules hold, and set the other rows aside."""
+    store = _store(options)
+    outcomes = load_app_tables(store, partial(read_table, store.spark, options.export))
+    outcomes.groupBy("table_name").pivot("outcome").count().show()
+
+
+def _onboard(options: argparse.Namespace) -> None:
+    """Learn first road preferences from a batch of directions calls."""
+    store = _store(options)
+    run_onboarding(store, store.spark.read.schema(MAP_RESPONSES.ddl).parquet(options.batch), options.batch_time)
+
+
+def _add_breadcrumbs(options: argparse.Namespace) -> None:
+    """Store a delivery of breadcrumbs by trip."""
+    store = _store(options)
+    delivery = store.spark.read.schema(GPS_TRACES.ddl).parquet(options.batch)
+    with store.change() as change:
+        store_breadcrumbs(change, without_erased(change, delivery))
+
+
+def _fetch_breadcrumbs(options: argparse.Namespace) -> None:
+    """Write out the stored breadcrumbs of some trips."""
+    store = TableStore(_session(options), options.store, options.seed)
+    trips = store.spark.read.parquet(options.trips)
+    breadcrumbs_of(store, trips, options.since, options.until).write.parquet(options.out)
+
+
 def _post_trip(options: argparse.Namespace) -> None:
     """Fold a batch of finished trips into places, routes and preferences."""
     store = _store(options)
@@ -144,16 +189,18 @@ def _delete_tracks(options: argparse.Namespace) -> None:
 
 
 def _route(options: argparse.Namespace) -> None:
-    """Learn each user's routing weights, and store new steps for all open trips."""
+    """Learn each user's routing weights, and store new steps with their guidance for all open trips."""
     store = _store(options)
     lines = materialize(map_lines(store.read(ROAD_NETWORK)))
     generate_routes(store, lines, weights_from_drives(store, lines), datetime.now(UTC))
+    run_step_guidance(store)
 
 
 def _enrich(options: argparse.Namespace) -> None:
-    """Fill in the links and scores of trips, and the lines of segment preferences."""
+    """Fill in the links and scores of trips, the guidance of steps, and the lines of segment preferences."""
     store = _store(options)
     run_enrichment(store)
+    run_step_guidance(store)
     run_geometry_update(store, datetime.now(UTC))
 
 

@@ -113,6 +113,11 @@ def is_valid_line(line: Column) -> Column:
     return F.coalesce(drawable, F.lit(False))
 
 
+def without_repeats(line: Column) -> Column:
+    """A line without the vertices that only repeat the one before them."""
+    return F.filter(line, lambda vertex, index: ~vertex.eqNullSafe(F.get(line, index - 1)))
+
+
 def line_arcs(line: Column) -> Column:
     """The ``struct<start, end>`` of each two consecutive vertices of a non-empty line."""
     count = F.array_size(line) - 1

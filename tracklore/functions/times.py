@@ -51,6 +51,12 @@ def time_slot(instant: Column, seconds: int) -> Column:
     return F.floor(F.unix_seconds(instant) / seconds)
 
 
+def each_day(since: Column, until: Column) -> Column:
+    """One row for the start of each UTC day that a range of instants touches."""
+    days = F.sequence(time_slot(since, SECONDS_PER_DAY), time_slot(until, SECONDS_PER_DAY))
+    return F.explode(F.transform(days, lambda day: F.timestamp_seconds(day * SECONDS_PER_DAY)))
+
+
 def utc_hour(instant: Column) -> Column:
     """Hour of an instant on a UTC clock."""
     return F.pmod(time_slot(instant, SECONDS_PER_HOUR), 24).cast("int")

@@ -23,7 +23,7 @@ def first_routes(responses: DataFrame) -> DataFrame:
     return (
         responses.where(F.col("kind") == "directions")
         .withColumn("coordinates", F.when(F.col("http_status").between(200, 299), first))
-        .select("response_id", "user_id", "requested_at", "origin", "waypoint", "destination", "coordinates")
+        .drop("kind", "query_text", "http_status", "body")
         .dropDuplicates(["response_id"])
         .withColumn("coordinates", F.when(is_line, pairs))
         .withColumn("length_m", line_length_m(_as_line(pairs)))
@@ -46,12 +46,17 @@ def saved_routes(responses: DataFrame) -> DataFrame:
     )
 
 
+def routed_calls(responses: DataFrame) -> DataFrame:
+    """The ``first_routes`` of signed-in users between valid ends, where there is one, with its line as ``geometry``."""
+    ends_are_valid = is_valid(Position.of("origin")) & is_valid(Position.of("destination"))
+    routed = first_routes(responses.where(F.isnotnull("user_id") & ends_are_valid)).where("length_m IS NOT NULL")
+    return routed.withColumn("geometry", _as_line(F.col("coordinates"))).drop("coordinates")
+
+
 def detours(responses: DataFrame) -> DataFrame:
     """Compare each route through a waypoint with the user's latest direct route between the same two ends."""
-    ends_are_valid = is_valid(Position.of("origin")) & is_valid(Position.of("destination"))
     calls = materialize(
-        first_routes(responses.where(F.isnotnull("user_id") & ends_are_valid))
-        .where("length_m IS NOT NULL")
+        routed_calls(responses)
         .select("user_id", "origin.*", "destination.*", "requested_at", "response_id", "length_m", "waypoint")
         .toDF(*_REQUEST, "requested_at", "response_id", "length_m", "waypoint")
     )

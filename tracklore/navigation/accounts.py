@@ -5,11 +5,13 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from tracklore.navigation.feedback import COUNTED_VOTES, SET_ASIDE_FEEDBACK
+from tracklore.navigation.lookups import LOOKUP_TABLES
 from tracklore.navigation.post_trip import COUNTED_TRIPS
 from tracklore.navigation.profiles import HABIT_COUNTS
 from tracklore.navigation.routes import ROUTE_TOTALS
 from tracklore.quality.cascade import cascade_delete
-from tracklore.schemas import APP_USERS, TRIPS, Table
+from tracklore.quality.loading import QUARANTINES
+from tracklore.schemas import APP_USERS, SAVED_ROUTES, TRIPS, Table
 from tracklore.sources.store import Change, TableStore
 
 JOB_LEDGERS = (COUNTED_TRIPS, ROUTE_TOTALS, HABIT_COUNTS, COUNTED_VOTES, SET_ASIDE_FEEDBACK)
@@ -20,12 +22,12 @@ ERASED_TRIPS = Table("erased_trips", {"trip_id": "string"})
 
 
 def erase_accounts(store: TableStore, ids: DataFrame, derived: Iterable[Table] = JOB_LEDGERS) -> DataFrame:
-    """Remove the accounts from all app tables and the ``derived`` ones at once, and return the affected app rows.
+    """Remove the accounts from all app tables, their copies and the ``derived`` ones; return the affected app rows.
 
-    The rows stay in the store's superseded folders until those are expired. Saved results are not touched.
+    Their partitions are overwritten, so no file of these tables keeps the rows. Saved results are not touched.
     """
     with store.change() as change:
-        erase_rows(change, ids, derived)
+        erase_rows(change, ids, (*derived, *LOOKUP_TABLES, SAVED_ROUTES, *QUARANTINES.values()))
         return cascade_delete(change, APP_USERS, ids)
 
 
@@ -38,15 +40,16 @@ def erase_rows(change: Change, ids: DataFrame, tables: Iterable[Table]) -> None:
 
 
 def without_erased(change: Change, rows: DataFrame) -> DataFrame:
-    """The rows that no erased account owns. The owner is the ``user_id``, or without one the user of the trip."""
+    """The rows that no erased account owns: by their ``user_id``, else by their trip, else as accounts themselves."""
     if not change.has(ERASED_ACCOUNTS):
         return rows
-    if "user_id" in rows.columns:
-        return rows.join(change.read(ERASED_ACCOUNTS), "user_id", "left_anti").select(rows.columns)
-    return rows.join(_erased_trips(change), "trip_id", "left_anti").select(rows.columns)
+    owner = next(name for name in ("user_id", "trip_id", "id") if name in rows.columns)
+    erased = _erased_trips(change) if owner == "trip_id" else change.read(ERASED_ACCOUNTS)
+    return rows.join(erased.toDF(owner), owner, "left_anti").select(rows.columns)
 
 
 def _erased_trips(change: Change) -> DataFrame:
     """The trips recorded as erased, and those of erased accounts that the trips table has by now."""
-    present = change.read_or_empty(TRIPS).join(change.read(ERASED_ACCOUNTS), "user_id", "left_semi")
+    trips = change.read_or_empty(TRIPS).union(change.read_or_empty(QUARANTINES[TRIPS]).select(*TRIPS.columns))
+    present = trips.join(change.read(ERASED_ACCOUNTS), "user_id", "left_semi")
     return change.read_or_empty(ERASED_TRIPS).union(present.select("id"))

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tracklore.navigation.lookups import TRIP_OWNERS
 from tracklore.navigation.places import link_places
 from tracklore.navigation.preferences import match_scores
 from tracklore.schemas import FREQUENTED_ROUTES, KNOWN_PLACES, PLACE_PAIR, ROUTE_STEPS, SEGMENT_PREFERENCES, TRIPS
@@ -41,8 +42,8 @@ def enriched_trips(
 
 def run_enrichment(store: TableStore) -> DataFrame:
     """Store the trips that ``enriched_trips`` changes, and return them. A second run finds none."""
-    others = map(store.read_or_empty, (KNOWN_PLACES, FREQUENTED_ROUTES, ROUTE_STEPS, SEGMENT_PREFERENCES))
-    changed = materialize(enriched_trips(store.read(TRIPS), *others).where("score_filled OR changed_links > 0"))
     with store.change() as change:
-        change.upsert(TRIPS, changed)
+        others = map(change.read_or_empty, (KNOWN_PLACES, FREQUENTED_ROUTES, ROUTE_STEPS, SEGMENT_PREFERENCES))
+        changed = materialize(enriched_trips(change.read(TRIPS), *others).where("score_filled OR changed_links > 0"))
+        TRIP_OWNERS.upsert(change, changed)
     return changed

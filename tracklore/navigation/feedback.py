@@ -5,20 +5,23 @@ vote takes the old one back, and an older or repeated one changes nothing, which
 """
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracklore.navigation.lookups import STEP_LINKS
 from tracklore.navigation.places import link_places
+from tracklore.navigation.preferences import signal_for
 from tracklore.navigation.profiles import set_profile_fields
 from tracklore.navigation.trips import completed
 from tracklore.operators.changes import apply_upserts
 from tracklore.operators.picks import keep_first
 from tracklore.schemas import (
+    BY_USER,
     FREQUENTED_ROUTES,
     KNOWN_PLACES,
     PLACE_PAIR,
-    ROUTE_STEPS,
     SEGMENT_PREFERENCES,
     SENTIMENTS,
     STEP_FEEDBACK,
@@ -26,8 +29,8 @@ from tracklore.schemas import (
     USER_SEGMENT,
     Table,
 )
-from tracklore.sources.partitions import ByHash, ByTime
-from tracklore.sources.scratch import materialize, scratch_scope
+from tracklore.sources.partitions import Split
+from tracklore.sources.scratch import materialize, run_together, scratch_scope
 from tracklore.sources.store import Change, TableStore
 
 OPINION = ["step_id", "user_id"]
@@ -43,10 +46,10 @@ COUNTED_VOTES = Table(
         "trip_id": "string",
     },
     key=tuple(OPINION),
-    split=ByHash("user_id"),
+    split=BY_USER,
 )
 SET_ASIDE_FEEDBACK = Table(
-    "set_aside_feedback", {**STEP_FEEDBACK.columns, "reason": "string"}, key=("id",), split=ByTime("created_at")
+    "set_aside_feedback", {**STEP_FEEDBACK.columns, "reason": "string"}, key=("id",), split=Split(time="created_at")
 )
 
 
@@ -104,8 +107,18 @@ def store_liked_shares(change: Change, shares: DataFrame, now: datetime) -> None
 
 def apply_feedback(change: Change, feedback: DataFrame, batch_time: datetime, refine_profiles: bool = True) -> None:
     """Apply a batch to the segment preferences, and to the profiles of the routes that it concerns."""
-    located = materialize(with_step(feedback, change.read(ROUTE_STEPS)))
-    _set_aside(change, located)
+    located = materialize(with_step(feedback, STEP_LINKS.near(change, feedback, "step_id")))
+    jobs = partial(_set_aside, change, located), partial(_count_votes, change, located, batch_time, refine_profiles)
+    run_together(feedback.sparkSession, jobs)
+
+
+def run_feedback(store: TableStore, feedback: DataFrame, batch_time: datetime) -> None:
+    """Commit ``apply_feedback`` for one batch."""
+    with scratch_scope(), store.change() as change:
+        apply_feedback(change, feedback, batch_time)
+
+
+def _count_votes(change: Change, located: DataFrame, now: datetime, refine_profiles: bool) -> None:
     vote = F.struct("created_at", "id", "sentiment")
     counted = change.read_or_empty(COUNTED_VOTES, near=located)
     news = materialize(
@@ -113,19 +126,18 @@ def apply_feedback(change: Change, feedback: DataFrame, batch_time: datetime, re
         .join(counted.select(*OPINION, vote.alias("old")), OPINION, "left")
         .where(F.isnull("old") | (vote > F.col("old")))
     )
-    if news.isEmpty():
-        return
-    preferences = change.read_or_empty(SEGMENT_PREFERENCES, near=news)
-    change.upsert(SEGMENT_PREFERENCES, _voted_segments(preferences, news, batch_time))
-    change.upsert(COUNTED_VOTES, news)
-    if refine_profiles:
-        store_liked_shares(change, _shares_concerned(change, news), batch_time)
 
+    def tally() -> None:
+        preferences = change.read_or_empty(SEGMENT_PREFERENCES, near=news)
+        change.upsert(SEGMENT_PREFERENCES, _voted_segments(preferences, news, now))
 
-def run_feedback(store: TableStore, feedback: DataFrame, batch_time: datetime) -> None:
-    """Publish ``apply_feedback`` for one batch."""
-    with scratch_scope(), store.change() as change:
-        apply_feedback(change, feedback, batch_time)
+    def record() -> None:
+        change.upsert(COUNTED_VOTES, news)
+        if refine_profiles:
+            store_liked_shares(change, materialize(_shares_concerned(change, news)), now)
+
+    if not news.isEmpty():
+        run_together(news.sparkSession, [tally, record])
 
 
 def _shares_concerned(change: Change, news: DataFrame) -> DataFrame:
@@ -164,6 +176,6 @@ def _voted_segments(preferences: DataFrame, news: DataFrame, now: datetime) -> D
     assign = {
         "times_liked": likes,
         "times_disliked": dislikes,
-        "signal": F.when(likes > dislikes, "positive").when(likes < dislikes, "negative").otherwise("neutral"),
+        "signal": signal_for(likes, dislikes),
     }
     return apply_upserts(preferences, changes, SEGMENT_PREFERENCES, USER_SEGMENT, assign, now)

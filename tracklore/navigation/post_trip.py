@@ -1,36 +1,31 @@
 """The post-trip job: fold a batch of finished trips into places, routes, profiles and preferences.
 
-A ledger records which trips each update has counted, and it is published together with the tables. So a trip
-counts once however often it is offered, and a stopped run leaves nothing half done.
+A ledger records which trips each update has counted, and it is committed together with the tables. So a trip
+counts once however often it is offered, and wherever a run stops. Of every table, breadcrumbs included, a batch reads
+and overwrites only the partitions of its own trips, users and place pairs.
 """
 
 from collections.abc import Callable, Collection, Mapping
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklore.navigation import places, preferences, profiles, routes
+from tracklore.navigation.lookups import breadcrumbs_of, catch_up_breadcrumbs
 from tracklore.navigation.trips import completed
-from tracklore.schemas import (
-    FREQUENTED_ROUTES,
-    GPS_TRACES,
-    KNOWN_PLACES,
-    PLACE_PAIR,
-    ROUTE_STEPS,
-    SEGMENT_PREFERENCES,
-    Table,
-)
-from tracklore.sources.partitions import ByTime
-from tracklore.sources.scratch import materialize
+from tracklore.schemas import FREQUENTED_ROUTES, KNOWN_PLACES, PLACE_PAIR, ROUTE_STEPS, SEGMENT_PREFERENCES, Table
+from tracklore.sources.partitions import Split
+from tracklore.sources.scratch import materialize, run_together
 from tracklore.sources.store import Change, TableStore
 from tracklore.sources.tables import empty_table
 
 COUNTED_TRIPS = Table(
     "counted_trips",
     {"id": "string", "user_id": "string", "created_at": "timestamp", "updates": "array<string>"},
-    split=ByTime("created_at"),
+    split=Split(time="created_at", appended=True),
 )
 
 
@@ -55,13 +50,15 @@ def _merge_routes(change: Change, batch: Batch) -> DataFrame:
     return change.upsert(FREQUENTED_ROUTES, routes.routes_for_totals(stored, totals, batch.now))
 
 
-def _learn_profiles(change: Change, batch: Batch) -> DataFrame:
-    added = profiles.habit_counts(batch.trips, batch.steps, change.read(GPS_TRACES))
-    added = change.append(profiles.HABIT_COUNTS, added)
-    counts, stored = (change.read(table, near=added) for table in (profiles.HABIT_COUNTS, FREQUENTED_ROUTES))
-    learned = profiles.distil(counts.join(added, PLACE_PAIR, "left_semi"))
-    refined = profiles.set_profile_fields(stored, learned, profiles.PROFILE_FIELDS, batch.now)
-    return change.upsert(FREQUENTED_ROUTES, refined)
+def _count_habits(change: Change, batch: Batch) -> DataFrame:
+    added = materialize(profiles.habit_counts(batch.trips, batch.steps, breadcrumbs_of(change, batch.trips)))
+    earlier = change.read_or_empty(profiles.HABIT_COUNTS, near=added).join(added, PLACE_PAIR, "left_semi")
+    return change.upsert(profiles.HABIT_COUNTS, profiles.merge_counts(earlier.unionByName(added)))
+
+
+def _set_profiles(change: Change, counts: DataFrame, now: datetime) -> DataFrame:
+    stored, learned = change.read(FREQUENTED_ROUTES, near=counts), profiles.distil(counts)
+    return change.upsert(FREQUENTED_ROUTES, profiles.set_profile_fields(stored, learned, profiles.PROFILE_FIELDS, now))
 
 
 def _count_traversals(change: Change, batch: Batch) -> DataFrame:
@@ -69,11 +66,10 @@ def _count_traversals(change: Change, batch: Batch) -> DataFrame:
     return change.upsert(SEGMENT_PREFERENCES, preferences.traversed_segments(stored, *batch))
 
 
-# Profiles follow routes, because a new place pair needs its route first.
 UPDATES: Mapping[str, Callable[[Change, Batch], DataFrame]] = {
     "visits": _count_visits,
     "routes": _merge_routes,
-    "profiles": _learn_profiles,
+    "profiles": _count_habits,
     "traversals": _count_traversals,
 }
 
@@ -88,19 +84,28 @@ def apply_trips(
     needed = due.select(F.explode("updates")).agg(F.collect_set("col")).first()[0]
     if not needed:
         return {}
-    if needed != ["traversals"]:
-        due = materialize(places.link_places(due, change.read(KNOWN_PLACES, near=due)))
-    steps = empty_table(trips.sparkSession, ROUTE_STEPS) if needed == ["visits"] else _steps_of(change, due)
-
-    change.append(COUNTED_TRIPS, due)
-    batches = {name: Batch(due.where(F.array_contains("updates", name)), steps, batch_time) for name in needed}
-    return {name: update(change, batches[name]) for name, update in UPDATES.items() if name in needed}
+    linked, steps, *_ = run_together(
+        trips.sparkSession,
+        [
+            lambda: due if needed == ["traversals"] else _linked(change, due),
+            lambda: empty_table(trips.sparkSession, ROUTE_STEPS) if needed == ["visits"] else _steps_of(change, due),
+            lambda: catch_up_breadcrumbs(change) if "profiles" in needed else None,
+            lambda: change.append(COUNTED_TRIPS, due),
+        ],
+    )
+    batches = {name: Batch(linked.where(F.array_contains("updates", name)), steps, batch_time) for name in needed}
+    jobs = [partial(UPDATES[name], change, batch) for name, batch in batches.items()]
+    written = dict(zip(batches, run_together(trips.sparkSession, jobs)))
+    # Profiles are set last, because a new place pair needs its route first.
+    if "profiles" in written:
+        written["profiles"] = _set_profiles(change, written["profiles"], batch_time)
+    return written
 
 
 def run_post_trip(
     store: TableStore, trips: DataFrame, batch_time: datetime, updates: Collection[str] = tuple(UPDATES)
 ) -> dict[str, DataFrame]:
-    """Publish ``apply_trips`` for one batch."""
+    """Commit ``apply_trips`` for one batch."""
     with store.change() as change:
         return apply_trips(change, trips, batch_time, updates)
 
@@ -113,6 +118,10 @@ def _uncounted(change: Change, trips: DataFrame, updates: Collection[str]) -> Da
     return trips.join(counted, "id", "left").withColumn("updates", lacking).where("size(updates) > 0")
 
 
+def _linked(change: Change, trips: DataFrame) -> DataFrame:
+    return materialize(places.link_places(trips, change.read(KNOWN_PLACES, near=trips)))
+
+
 def _steps_of(change: Change, trips: DataFrame) -> DataFrame:
     ids = trips.selectExpr("id AS trip_id")
     steps = change.read(ROUTE_STEPS, near=ids).drop("id", "instruction", "geometry")

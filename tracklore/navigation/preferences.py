@@ -41,6 +41,10 @@ def is_avoided() -> Column:
     return F.col("signal") == "negative"
 
 
+def signal_for(in_favour: Column, against: Column) -> Column:
+    return F.when(in_favour > against, "positive").when(in_favour < against, "negative").otherwise("neutral")
+
+
 def traversed_segments(preferences: DataFrame, trips: DataFrame, steps: DataFrame, now: datetime) -> DataFrame:
     """The inserted or updated preferences for the trips' segments. Each step is one traversal."""
     traversals = with_trip(steps.where("segment_id IS NOT NULL"), trips, "user_id").groupBy(USER_SEGMENT).count()

@@ -18,8 +18,7 @@ from tracklore.navigation.places import between_places
 from tracklore.navigation.trips import is_turn, road_type, with_trip
 from tracklore.operators.changes import apply_updates
 from tracklore.operators.picks import most_frequent
-from tracklore.schemas import PLACE_PAIR, Table
-from tracklore.sources.partitions import ByHash
+from tracklore.schemas import BY_PLACE_PAIR, FREQUENTED_ROUTES, PLACE_PAIR, Table
 
 # A pair's steps are counted in one row per road type, and its trips in one row per starting hour.
 HABIT_COUNTS = Table(
@@ -37,7 +36,9 @@ HABIT_COUNTS = Table(
         "entry_east": "double",
         "entry_north": "double",
     },
-    split=ByHash("user_id"),
+    key=tuple(PLACE_PAIR),
+    split=BY_PLACE_PAIR,
+    partitioned_like=FREQUENTED_ROUTES,
 )
 
 PROFILE_FIELDS = ("left_turn_share", "u_turns", "road_type", "typical_hour", "entry_heading_deg")
@@ -79,14 +80,18 @@ def habit_counts(linked: DataFrame, steps: DataFrame, breadcrumbs: DataFrame) ->
     return by_road_type.unionByName(by_hour, allowMissingColumns=True)
 
 
+def merge_counts(counts: DataFrame) -> DataFrame:
+    """Add up any number of batches of ``habit_counts``."""
+    kinds = [*PLACE_PAIR, "road_type", "hour"]
+    return counts.groupBy(kinds).agg(*(F.sum(name).alias(name) for name in counts.drop(*kinds).columns))
+
+
 def distil(counts: DataFrame) -> DataFrame:
     """One profile per place pair from any number of batches of ``habit_counts``."""
-    kinds = [*PLACE_PAIR, "road_type", "hour"]
-    merged = counts.groupBy(kinds).agg(*(F.sum(name).alias(name) for name in counts.drop(*kinds).columns))
     left, right = F.sum("left_turns"), F.sum("right_turns")
     east, north = F.sum("entry_east"), F.sum("entry_north")
     has_direction = F.hypot(east, north) >= F.sum("entries") * MIN_MEAN_VECTOR
-    return merged.groupBy(PLACE_PAIR).agg(
+    return merge_counts(counts).groupBy(PLACE_PAIR).agg(
         F.sum("trips").alias("trip_count"),
         F.try_divide(left, left + right).alias("left_turn_share"),
         F.zeroifnull(F.sum("u_turns")).alias("u_turns"),

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tracklore.navigation import breadcrumbs, feedback, habits, places, preferences, profiles, routes, stretches
 from tracklore.navigation.enrichment import LINKS, run_enrichment
+from tracklore.navigation.lookups import breadcrumbs_of, catch_up_breadcrumbs, last_trip_reviews
 from tracklore.navigation.post_trip import run_post_trip
 from tracklore.navigation.reports import mark_new, route_report, tally_report, user_totals
 from tracklore.navigation.trips import completed, planned_routes
@@ -27,7 +28,7 @@ from tracklore.schemas import (
     TRIPS,
 )
 from tracklore.sources.scratch import materialize
-from tracklore.sources.store import scratch_store
+from tracklore.sources.store import TableStore, scratch_store
 from tracklore.sources.tables import read_table, read_tables
 
 
@@ -76,10 +77,16 @@ def segment_traversal_upsert(spark: SparkSession, data_dir: str, batch_time: dat
 
 def behavior_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each user's habits per place pair, stored with their JSON form."""
-    linked = materialize(_linked_trips(spark, data_dir))
-    distilled = profiles.distil(profiles.habit_counts(linked, *read_tables(spark, data_dir, ROUTE_STEPS, GPS_TRACES)))
-    with_json = distilled.withColumn("behavior_profile", profiles.profile_json())
-    return scratch_store(spark).save("behavior_profiles", with_json).drop("behavior_profile")
+    store, linked = _store_with_breadcrumbs(spark, data_dir), materialize(_linked_trips(spark, data_dir))
+    counts = profiles.habit_counts(linked, store.read(ROUTE_STEPS), breadcrumbs_of(store, linked))
+    with_json = profiles.distil(counts).withColumn("behavior_profile", profiles.profile_json())
+    return store.save("behavior_profiles", with_json).drop("behavior_profile")
+
+
+def trip_breadcrumb_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The breadcrumbs of each user's last finished trip, fetched from a table that stores all of them by trip."""
+    store = _store_with_breadcrumbs(spark, data_dir)
+    return last_trip_reviews(store, store.read(TRIPS))
 
 
 def feedback_update(spark: SparkSession, data_dir: str, batch_time: datetime = BATCH_TIME) -> DataFrame:
@@ -211,6 +218,13 @@ def habitual_stretches(spark: SparkSession, data_dir: str) -> DataFrame:
     return stretches.habitual_stretches(*read_tables(spark, data_dir, TRIPS, ROUTE_STEPS))
 
 
+def _store_with_breadcrumbs(spark: SparkSession, data_dir: str) -> TableStore:
+    store = scratch_store(spark, seed_dir=data_dir)
+    with store.change() as change:
+        catch_up_breadcrumbs(change)
+    return store
+
+
 def _linked_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     trips, known_places = read_tables(spark, data_dir, TRIPS, KNOWN_PLACES)
     return places.link_places(completed(trips), known_places)

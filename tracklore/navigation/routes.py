@@ -11,12 +11,11 @@ from tracklore.navigation.trips import planned_routes, step_order, with_trip
 from tracklore.operators.changes import apply_updates, apply_upserts
 from tracklore.operators.pagerank import page_rank
 from tracklore.operators.sequences import Sequences
-from tracklore.schemas import FREQUENTED_ROUTES, PLACE_PAIR, Table
-from tracklore.sources.partitions import ByHash
+from tracklore.schemas import BY_PLACE_PAIR, FREQUENTED_ROUTES, PLACE_PAIR, Table
 from tracklore.sources.scratch import materialize
 
 # A route stores rounded means, and not every trip has a distance or duration. Adding batches to those means
-# would drift, so the exact sums and weights are kept beside them.
+# would drift, so the exact sums and weights are kept beside them, in the same buckets.
 ROUTE_TOTALS = Table(
     "route_totals",
     {
@@ -28,7 +27,8 @@ ROUTE_TOTALS = Table(
         "duration_weight": "bigint",
     },
     key=tuple(PLACE_PAIR),
-    split=ByHash("user_id"),
+    split=BY_PLACE_PAIR,
+    partitioned_like=FREQUENTED_ROUTES,
 )
 
 _TOTALS = [name for name in ROUTE_TOTALS.columns if name not in PLACE_PAIR]

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklore.functions.geo import Position, is_valid
+from tracklore.functions.geo import Position, is_valid, without_repeats
 from tracklore.functions.json_text import json_field
 from tracklore.operators.sequences import Sequences
 from tracklore.schemas import LINE, MANEUVERS
@@ -64,5 +64,4 @@ def planned_routes(steps: DataFrame) -> DataFrame:
     valid = F.filter("geometry", lambda vertex: is_valid(Position.of(vertex)))
     lines = step_order(steps).to_lists(steps, F.coalesce(valid, F.array().cast(LINE)), "parts")
     lines = lines.select("trip_id", F.flatten("parts").alias("vertices"))
-    moved = F.filter("vertices", lambda vertex, index: ~vertex.eqNullSafe(F.get("vertices", index - 1)))
-    return totals.join(lines.select("trip_id", moved.alias("geometry")), "trip_id")
+    return totals.join(lines.select("trip_id", without_repeats(F.col("vertices")).alias("geometry")), "trip_id")

@@ -2,22 +2,24 @@
 
 import logging
 import math
-from dataclasses import dataclass
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tracklore.plans.labels import assign_transport_modes
-from tracklore.schemas import Table
+from tracklore.schemas import BY_USER, Table
 from tracklore.sources import raw_logs
-from tracklore.sources.partitions import ByUser
-from tracklore.sources.scratch import materialize, scratch_scope
+from tracklore.sources.partitions import Split
+from tracklore.sources.scratch import materialize, run_together, scratch_scope
 from tracklore.sources.store import Change, TableStore
 from tracklore.sources.tree import list_tree, read_lines
 
 log = logging.getLogger(__name__)
 
-# A large ingest is published in waves of about this much raw text, so that a stop loses one wave at most.
+# A large ingest is committed in waves of about this much raw text, so that a stop loses one wave at most.
 WAVE_BYTES = 2**40
 # A wave also has so few diaries that their labels can be broadcast, and the points need no shuffle.
 WAVE_DIARY_BYTES = 16 * 2**20
@@ -35,12 +37,14 @@ BRONZE = Table(
         "transport_mode": "string",
         "line_no": "bigint",
     },
-    split=ByUser(on_demand=False),
+    key=("user_id",),
+    split=Split(per="user_id", appended=True),
 )
 REJECTED_LINES = Table(
     "rejected_lines",
     {"file_path": "string", "line_no": "bigint", "reason": "string", "line_text": "string"},
-    split=ByUser("substring_index(file_path, '/', 1)"),
+    key=("file_path",),
+    split=Split(hashed=("file_path",)),
 )
 INGESTED_FILES = Table(
     "ingested_files",
@@ -51,7 +55,8 @@ INGESTED_FILES = Table(
         "modified_at": "timestamp",
         "run_no": "int",
     },
-    split=ByUser(),
+    key=("file_path",),
+    split=BY_USER,
 )
 
 FINISHED_RUNS = "finished_ingest_runs"
@@ -61,15 +66,9 @@ class MalformedInputError(ValueError):
     """A strict run met input that a normal run would quarantine."""
 
 
-@dataclass(frozen=True)
-class ParsedLogs:
+class ParsedLogs(NamedTuple):
     points: DataFrame
-    rejected_track_lines: DataFrame
-    rejected_diary_lines: DataFrame
-
-    @property
-    def rejected_lines(self) -> DataFrame:
-        return self.rejected_track_lines.unionByName(self.rejected_diary_lines)
+    rejected_lines: DataFrame
 
 
 def list_raw_files(store: TableStore, raw_root: str) -> DataFrame:
@@ -80,18 +79,19 @@ def list_raw_files(store: TableStore, raw_root: str) -> DataFrame:
 def append_logs(change: Change, files: DataFrame, raw_root: str, strict: bool = False) -> ParsedLogs:
     """Add the tracks among the listed files to bronze, labelled from the diaries among them.
 
-    A task takes neighbouring paths, and so few users. It parses, labels and writes their lines in one pass.
+    A task takes neighbouring paths, and so few users. It parses, labels, counts and writes their lines in one pass.
     """
-    diaries = materialize(raw_logs.parse_diary_lines(read_lines(files.where(raw_logs.is_diary_file()), raw_root)))
-    tracks = raw_logs.parse_track_lines(read_lines(files.where(raw_logs.is_track_file()), raw_root))
-    labelled = assign_transport_modes(tracks, raw_logs.good_lines(diaries))
-    lines = labelled.withColumnRenamed("file_path", "source_file").select(*BRONZE.columns, "reason", "line_text")
-    points, malformed = change.append_good(BRONZE, lines, F.isnull("reason"))
-    rejected = map(raw_logs.rejected_lines, (malformed.withColumnRenamed("source_file", "file_path"), diaries))
-    logs = ParsedLogs(points, *rejected)
-    if strict:
-        fail_on_rejects(logs.rejected_lines)
-    return logs
+    return _parse_logs(files, raw_root, strict, partial(change.append_good, BRONZE))
+
+
+def replace_logs(change: Change, files: DataFrame, raw_root: str, strict: bool = False) -> ParsedLogs:
+    """Like ``append_logs``, but the tracks take the place of all that their users had in bronze."""
+
+    def replace(lines: DataFrame, is_good: Column) -> tuple[DataFrame, DataFrame]:
+        lines = materialize(lines)
+        return change.upsert(BRONZE, lines.where(is_good), dropped=files.select("user_id")), lines.where(~is_good)
+
+    return _parse_logs(files, raw_root, strict, replace)
 
 
 def fail_on_rejects(rejects: DataFrame) -> None:
@@ -109,14 +109,15 @@ def count_run(change: Change) -> int:
 def run_bronze(store: TableStore, raw_root: str, strict: bool = False, wave_bytes: int = WAVE_BYTES) -> DataFrame:
     """Ingest every user that is not finished yet, without opening the files of those who are.
 
-    A user is finished once a run has published their folder, even if it held no rows. Files that arrive for
+    A user is finished once a run has committed their folder, even if it held no rows. Files that arrive for
     them later are the business of ``refresh_layers``. Malformed lines are quarantined, or fail a strict run.
     Returns one row per user folder: whether it was ``skipped``, and the ``rows_written``.
     """
-    run_no = (store.mark(FINISHED_RUNS) or 0) + 1
+    store.recover()
     finished = store.read_or_empty(INGESTED_FILES).selectExpr("user_id", "true AS skipped").distinct()
-    files = list_raw_files(store, raw_root).join(finished, "user_id", "left").fillna({"skipped": False})
-    pending = files.where("NOT skipped").withColumn("run_no", F.lit(run_no))
+    listed = raw_logs.with_user(list_tree(store.spark, raw_root))
+    files = materialize(listed.join(finished, "user_id", "left").fillna({"skipped": False}))
+    pending = files.where("NOT skipped").withColumn("run_no", F.lit((store.mark(FINISHED_RUNS) or 0) + 1))
     load = F.col("size_bytes") / F.when(raw_logs.is_diary_file(), WAVE_DIARY_BYTES).otherwise(wave_bytes)
     file_count, total_load = pending.agg(F.count("*"), F.sum(load)).first()
     waves = max(1, math.ceil(total_load or 0)) if file_count or not store.has(BRONZE) else 0
@@ -126,11 +127,12 @@ def run_bronze(store: TableStore, raw_root: str, strict: bool = False, wave_byte
     for wave in range(waves):
         due = pending.where(F.pmod(F.xxhash64("user_id"), waves) == wave)
         with scratch_scope(), store.change() as change:
-            logs = append_logs(change, due, raw_root, strict)
-            change.append(REJECTED_LINES, logs.rejected_lines)
-            change.append(INGESTED_FILES, due)
+            jobs = partial(append_logs, change, due, raw_root, strict), partial(change.upsert, INGESTED_FILES, due)
+            logs, _ = run_together(store.spark, jobs)
+            change.upsert(REJECTED_LINES, logs.rejected_lines)
             if wave == waves - 1:
                 count_run(change)
+        # Only the wave's own folder is scanned for this, and of its files only the row counts.
         outcomes = outcomes.union(logs.points.selectExpr("user_id", "false", "1"))
     totals = F.bool_or("skipped").alias("skipped"), F.sum("rows_written").alias("rows_written")
     return outcomes.groupBy("user_id").agg(*totals)
@@ -149,3 +151,27 @@ def user_summary(store: TableStore) -> DataFrame:
         )
     )
     return runs.join(counts, "user_id")
+
+
+def _parse_logs(
+    files: DataFrame, raw_root: str, strict: bool, write: Callable[[DataFrame, Column], tuple[DataFrame, DataFrame]]
+) -> ParsedLogs:
+    """``write`` takes all lines of the tracks and the test for good ones, and returns those and the others."""
+    diaries = materialize(raw_logs.parse_diary_lines(read_lines(files.where(raw_logs.is_diary_file()), raw_root)))
+    tracks = raw_logs.parse_track_lines(read_lines(files.where(raw_logs.is_track_file()), raw_root))
+    labelled = assign_transport_modes(tracks, raw_logs.good_lines(diaries))
+    lines = labelled.withColumnRenamed("file_path", "source_file").select(*BRONZE.columns, "reason", "line_text")
+    is_good, totals = F.isnull("reason"), Observation()
+    counted = lines.observe(
+        totals,
+        F.count_if(is_good).alias("points"),
+        F.count_if(is_good & F.isnotnull("transport_mode")).alias("labelled"),
+        F.count("reason").alias("malformed"),
+    )
+    points, malformed = write(counted, is_good)
+    log.info("bronze: %(points)d points, %(labelled)d with a mode, and %(malformed)d malformed lines", totals.get)
+    of_tracks = raw_logs.rejected_lines(malformed.withColumnRenamed("source_file", "file_path"))
+    rejected = of_tracks.unionByName(raw_logs.rejected_lines(diaries))
+    if strict:
+        fail_on_rejects(rejected)
+    return ParsedLogs(points, rejected)

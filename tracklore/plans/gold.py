@@ -2,12 +2,12 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
-from tracklore.plans.silver import SILVER_TRACES, SILVER_TRIPS, LayerSize
-from tracklore.schemas import Table
-from tracklore.sources.partitions import ByUser
+from tracklore.operators.joins import hint_for_size
+from tracklore.plans.silver import SILVER_TRACES, SILVER_TRIPS, LayerSize, as_stored
+from tracklore.schemas import PER_USER, Table
 from tracklore.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -34,7 +34,8 @@ GOLD = Table(
         "trip_duration_s": "double",
         "transport_mode": "string",
     },
-    split=ByUser(),
+    key=("user_id",),
+    split=PER_USER,
 )
 
 TRACK_AND_TIME = ["source_file", "recorded_at"]
@@ -58,18 +59,26 @@ def join_trip_context(traces: DataFrame, trips: DataFrame) -> DataFrame:
     return traces.join(context, "source_file", "left").withColumns(flags).drop("point_count")
 
 
-def training_points(traces: DataFrame, trips: DataFrame) -> DataFrame:
-    """The gold rows, sorted for storage. Trip totals come from silver, so they include the masked jumps."""
+def training_points(traces: DataFrame, trips: DataFrame, gather: bool = False) -> DataFrame:
+    """The gold rows, sorted for storage. Trip totals come from silver, so they include the masked jumps.
+
+    ``gather`` brings each user's points together again, for a join that has scattered them.
+    """
     points = join_trip_context(mask_speed_outliers(traces), trips)
-    return points.select(*GOLD.columns).sortWithinPartitions(TRACK_AND_TIME)
+    points = points.hint("rebalance", "user_id") if gather else points
+    return points.select(*GOLD.columns).sortWithinPartitions("user_id", *TRACK_AND_TIME)
 
 
 def run_gold(store: TableStore) -> LayerSize:
-    """Rebuild gold from the stored silver tables."""
-    points = training_points(store.read(SILVER_TRACES), store.read(SILVER_TRIPS))
+    """Rebuild gold from the stored silver tables. While the trips can be broadcast, no point is shuffled."""
+    totals = Observation()
     with store.change() as change:
-        gold = change.replace(GOLD, points)
-    size = LayerSize(*gold.agg(F.count("*"), F.count_if("is_trip_start")).first())
+        traces, trips = change.read(SILVER_TRACES), change.read(SILVER_TRIPS)
+        table, hint = as_stored(change, GOLD), hint_for_size(trips)
+        points = training_points(traces, trips.hint(hint), gather=table is GOLD and hint != "broadcast")
+        counted = points.observe(totals, F.count("*").alias("points"), F.count_if("is_trip_start").alias("trips"))
+        change.replace(table, counted, gather=False)
+    size = LayerSize(**totals.get)
     log.info("gold: %d points in %d trips", *size)
     return size
 

@@ -13,7 +13,6 @@ from tracklore.plans.silver import SILVER_TRACES, SILVER_TRIPS, LayerSize, clean
 from tracklore.sources import raw_logs
 from tracklore.sources.scratch import materialize, scratch_scope
 from tracklore.sources.store import TableStore
-from tracklore.sources.tables import empty_table
 
 log = logging.getLogger(__name__)
 
@@ -36,7 +35,7 @@ def run_layer(
     try:
         report = jobs[layer]()
     except Exception:
-        log.exception("%s: failed; the stored tables are as the last finished change left them", layer)
+        log.exception("%s: failed; running it again will complete it", layer)
         raise
     log.info("%s: finished", layer)
     return report
@@ -51,8 +50,9 @@ def refresh_layers(store: TableStore, raw_root: str, strict: bool = False) -> Da
     """Rebuild the users with a new or changed track or diary in all layers at once, and return them.
 
     A user is rebuilt whole, because a late diary labels their older tracks too. Only their partitions are
-    replaced; no file of another user is read or written. The raw tree is expected to gain data, not to lose it.
+    overwritten; no point of another user is read or written. The raw tree is expected to gain data, not to lose it.
     """
+    store.recover()
     ingested = store.read(bronze.INGESTED_FILES)
     _catch_up_with_bronze(store, strict)
     files = bronze.list_raw_files(store, raw_root)
@@ -75,11 +75,10 @@ def _catch_up_with_bronze(store: TableStore, strict: bool) -> None:
 
 def _rebuild_users(store: TableStore, files: DataFrame, raw_root: str, strict: bool) -> None:
     with scratch_scope(), store.change() as change:
-        replace = partial(change.replace_partitions, of=files)
-        replace(bronze.BRONZE, empty_table(store.spark, bronze.BRONZE))
-        logs = bronze.append_logs(change, files, raw_root, strict)
+        replace = partial(change.upsert, dropped=files.select("user_id"))
+        logs = bronze.replace_logs(change, files, raw_root, strict)
         traces = replace(SILVER_TRACES, clean_traces(parse_timestamps(logs.points)))
         trips = replace(SILVER_TRIPS, summarize_trips(traces))
         replace(GOLD, training_points(traces, trips))
-        replace(bronze.REJECTED_LINES, logs.rejected_lines)
-        replace(bronze.INGESTED_FILES, files.withColumn("run_no", F.lit(bronze.count_run(change))))
+        change.upsert(bronze.REJECTED_LINES, logs.rejected_lines, dropped=files.select("file_path"))
+        change.upsert(bronze.INGESTED_FILES, files.withColumn("run_no", F.lit(bronze.count_run(change))))

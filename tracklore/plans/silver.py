@@ -1,6 +1,7 @@
 """Silver: valid, unique, time-ordered points with their movement, and one trip per track."""
 
 import logging
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,9 +13,9 @@ from tracklore.operators.picks import first_non_null
 from tracklore.operators.sequences import Sequences
 from tracklore.plans.bronze import BRONZE, fail_on_rejects
 from tracklore.plans.labels import parse_timestamps
-from tracklore.schemas import Table
-from tracklore.sources.partitions import ByUser
-from tracklore.sources.store import TableStore
+from tracklore.schemas import BY_USER, PER_USER, Table
+from tracklore.sources.partitions import Split
+from tracklore.sources.store import Change, TableStore
 
 log = logging.getLogger(__name__)
 
@@ -33,7 +34,8 @@ SILVER_TRACES = Table(
         "speed_mps": "double",
         "heading_deg": "double",
     },
-    split=ByUser(),
+    key=("user_id",),
+    split=PER_USER,
 )
 SILVER_TRIPS = Table(
     "silver_trips",
@@ -47,7 +49,8 @@ SILVER_TRIPS = Table(
         "distance_m": "double",
         "duration_s": "double",
     },
-    split=ByUser(),
+    key=("user_id",),
+    split=BY_USER,
 )
 UNTIMED_POINTS = Table("untimed_points", BRONZE.columns)
 
@@ -117,6 +120,11 @@ def summarize_trips(traces: DataFrame) -> DataFrame:
     return traces.groupBy("source_file").agg(*trip_measures())
 
 
+def as_stored(change: Change, layer: Table) -> Table:
+    """Only a store with bronze can be refreshed user by user. Any other is rebuilt whole, and needs no partitions."""
+    return layer if change.has(BRONZE) else replace(layer, split=Split())
+
+
 def publish_silver(
     store: TableStore, points: DataFrame, strict: bool = False, tracks: Sequences | None = None
 ) -> LayerSize:
@@ -125,8 +133,8 @@ def publish_silver(
         untimed = change.replace(UNTIMED_POINTS, points.where("recorded_at IS NULL"))
         if strict:
             fail_on_rejects(untimed)
-        traces = change.replace(SILVER_TRACES, clean_traces(points, tracks))
-        trips = change.replace(SILVER_TRIPS, summarize_trips(traces))
+        traces = change.replace(as_stored(change, SILVER_TRACES), clean_traces(points, tracks))
+        trips = change.replace(as_stored(change, SILVER_TRIPS), summarize_trips(traces))
     size = LayerSize(*trips.agg(F.coalesce(F.sum("point_count"), F.lit(0)), F.count("*")).first())
     log.info("silver: %d points in %d trips", *size)
     return size
@@ -134,4 +142,5 @@ def publish_silver(
 
 def run_silver(store: TableStore, strict: bool = False) -> LayerSize:
     """Rebuild silver from the stored bronze table."""
+    store.recover()
     return publish_silver(store, parse_timestamps(store.read(BRONZE)), strict)

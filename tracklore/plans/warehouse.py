@@ -110,6 +110,7 @@ def load_points(change: Change, points: DataFrame, table: Table = WAREHOUSE_POIN
 
 def delete_trips(store: TableStore, ids: DataFrame) -> None:
     """Remove the trips with these ``id`` values and their silver and training points, all at once."""
+    store.recover()
     gone = materialize(store.read(WAREHOUSE_TRIPS).join(ids, "id", "left_semi").select("id"))
     if gone.isEmpty():
         return

@@ -36,7 +36,7 @@ def cascade_delete(change: Change, root: Table, ids: DataFrame) -> DataFrame:
             if not all(link.optional for link in links):
                 deleted[table] = affected.where("is_deleted").select("id")
         reports.append(_report(table, affected))
-    return reduce(DataFrame.unionByName, reports)
+    return materialize(reduce(DataFrame.unionByName, reports))
 
 
 def _follow_links(rows: DataFrame, links: Sequence[ForeignKey], deleted: Mapping[Table, DataFrame]) -> DataFrame:

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tracklore.navigation.accounts import erase_accounts
 from tracklore.quality import checks, rules
 from tracklore.quality.cascade import cascade_delete
+from tracklore.quality.loading import load_app_tables
 from tracklore.schemas import APP_USERS, KNOWN_PLACES, TRIPS
 from tracklore.sources.store import scratch_store
 from tracklore.sources.tables import read_table
@@ -27,6 +28,11 @@ def check_references(spark: SparkSession, data_dir: str) -> DataFrame:
     return checks.orphans(partial(read_table, spark, data_dir), rules.FOREIGN_KEYS)
 
 
+def app_tables_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What became of every exported app row when the tables were loaded so that all of their rules hold."""
+    return load_app_tables(scratch_store(spark, seed_dir=data_dir), partial(read_table, spark, data_dir))
+
+
 def cascade_delete_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows deleted or unlinked by erasing the accounts that have no sign-in identity any more."""
     store = scratch_store(spark, seed_dir=data_dir)

@@ -62,6 +62,8 @@ DOMAINS = (
     Domain(SEGMENT_PREFERENCES, "signal", schemas.SIGNALS),
 )
 
+JSON_COLUMNS = ("behavior_profile", "attributes", "context")
+
 UNIQUE_KEYS = (
     UniqueKey(APP_USERS, ("auth_uid",)),
     UniqueKey(FREQUENTED_ROUTES, tuple(schemas.PLACE_PAIR)),

@@ -2,7 +2,7 @@
 
 A road costs its length times the user's learned weight for its type, times the factor of their signal for it, and
 less if its type is the one in the profile of the trip's source route. Turns cost what was learned. Step ids derive
-from the trip and the road, so a rerun writes the same rows and keeps the feedback given on them meanwhile.
+from the trip and the road, so a rerun leaves the same steps alone, with the guidance and feedback that they got meanwhile.
 """
 
 import logging
@@ -15,6 +15,7 @@ from tracklore.functions.geo import heading_change_deg
 from tracklore.functions.json_text import json_field
 from tracklore.functions.text import name_based_uuid
 from tracklore.functions.turns import change_kind
+from tracklore.navigation.lookups import STEP_LINKS, TRIP_OWNERS
 from tracklore.navigation.places import link_places
 from tracklore.navigation.preferences import match_scores
 from tracklore.navigation.trips import completed, in_progress, with_trip
@@ -36,29 +37,34 @@ from tracklore.sources.store import Change, TableStore
 
 log = logging.getLogger(__name__)
 
+# A step's index is a 16-bit number.
+MAX_STEPS = 2**15
+
 _SHOWN_STEP = ("step_index", "segment_id", "maneuver", "geometry", "distance_meters")
 
 
 def generate_routes(store: TableStore, lines: DataFrame, weights: DataFrame, now: datetime) -> DataFrame:
-    """Route the open trips over ``lines``, publish all changes at once, and return one row per open trip.
+    """Route the open trips over ``lines``, commit all changes at once, and return one row per open trip.
 
     A routed trip gets new steps, its links, source route and score, and loses the feedback on its old steps. The
-    others stay as they are and are listed in ``unrouted_trips``. Steps too long for their column are listed in
-    ``oversized_steps``, and ``routing_weights`` keeps the weights that were used.
+    others stay as they are and are listed in ``unrouted_trips``, also where a route has more roads than steps can be
+    numbered. Steps too long for their column are listed in ``oversized_steps``, and ``routing_weights`` keeps the
+    weights that were used.
     """
     with store.change() as change:
         trips, preferences = change.read(TRIPS), change.read_or_empty(SEGMENT_PREFERENCES)
         linked = link_places(in_progress(trips), change.read_or_empty(KNOWN_PLACES))
         requests = materialize(_with_source_routes(linked, change.read_or_empty(FREQUENTED_ROUTES)))
         edges = materialize(directed_edges(lines))
-        paths = materialize(personal_paths(requests, edges, preferences, change.save("routing_weights", weights)))
+        paths = personal_paths(requests, lines, edges, preferences, change.save("routing_weights", weights))
+        paths = materialize(paths.where(F.size("path") <= MAX_STEPS))
         steps = materialize(fill_defaults(_steps(paths, edges, lines), ROUTE_STEPS, now))
 
         scores = _scores(requests, steps, trips, change.read_or_empty(ROUTE_STEPS), preferences)
         outcomes = requests.drop("behavior_match_score").join(paths.select("id", "cost"), "id", "left")
         outcomes = materialize(outcomes.join(scores, "id", "left"))
         _replace_steps(change, paths, steps)
-        change.upsert(TRIPS, outcomes.where("cost IS NOT NULL"))
+        TRIP_OWNERS.upsert(change, outcomes.where("cost IS NOT NULL"))
         unrouted = change.save("unrouted_trips", outcomes.where("cost IS NULL").select("id", "user_id"))
         oversized = change.save("oversized_steps", steps.where("distance_meters IS NULL").select("id", "length_m"))
     log.info("routing: %d trips without a route, %d steps too long to store", unrouted.count(), oversized.count())
@@ -118,7 +124,7 @@ def _replace_steps(change: Change, routed: DataFrame, steps: DataFrame) -> None:
     trip_ids = routed.selectExpr("id AS trip_id")
     earlier = change.read_or_empty(ROUTE_STEPS, near=trip_ids).join(trip_ids, "trip_id", "left_semi")
     replaced = materialize(earlier.join(steps, "id", "left_anti").select("id", "trip_id"))
-    change.upsert(ROUTE_STEPS, steps, dropped=replaced)
+    STEP_LINKS.upsert(change, steps.join(earlier, ["id", "maneuver", "geometry"], "left_anti"), dropped=replaced)
     feedback = change.read_or_empty(STEP_FEEDBACK)
     orphaned = feedback.join(replaced.selectExpr("id AS step_id"), "step_id", "left_semi")
     if not orphaned.isEmpty():

@@ -46,13 +46,15 @@ def directed_edges(lines: DataFrame) -> DataFrame:
     ends = {"first_end": F.element_at("geometry", 1), "last_end": F.element_at("geometry", -1), "one_way": F.lit(False)}
     first, last, one_way = (F.col(name) if name in lines.columns else default for name, default in ends.items())
 
-    def edge(mark: str, start: Column, end: Column) -> Column:
-        edge_id = F.concat(F.lit(mark), "segment_id")
-        return F.struct(edge_id.alias("edge_id"), start.alias("from_junction"), end.alias("to_junction"))
+    def edge(mark: str, start: Column, end: Column, *vertices: Column) -> Column:
+        edge_id, heading = F.concat(F.lit(mark), "segment_id"), initial_bearing_deg(*map(Position.of, vertices))
+        fields = {"edge_id": edge_id, "from_junction": start, "to_junction": end, "heading": heading}
+        return F.struct(*(value.alias(name) for name, value in fields.items()))
 
-    along, against = edge(_ALONG, first, last), edge(_AGAINST, last, first)
+    along = edge(_ALONG, first, last, ends["first_end"], ends["last_end"])
+    against = edge(_AGAINST, last, first, ends["last_end"], ends["first_end"])
     ways = F.when(one_way, F.array(along)).otherwise(F.array(along, against))
-    return lines.select("*", F.inline(ways)).drop("geometry", *ends).withColumn("heading", edge_heading())
+    return lines.select("*", F.inline(ways)).drop("geometry", *ends)
 
 
 def edge_heading() -> Column:
@@ -77,3 +79,12 @@ def nearest_junctions(points: DataFrame, edges: DataFrame, reach_m: float) -> Da
     near = join_within_radius(points, Position.of("point"), junctions, Position.of("junction"), reach_m)
     nearest = F.min(F.struct("distance_m", "junction"))["junction"]
     return near.groupBy(points.drop("point").columns).agg(nearest.alias("junction"))
+
+
+def nearest_road_ends(points: DataFrame, lines: DataFrame, reach_m: float) -> DataFrame:
+    """Like ``nearest_junctions`` on the road map, where each road's own end counts, and on ties the lowest junction."""
+    stacked = "stack(2, first_end, geometry[0], last_end, element_at(geometry, -1)) AS (junction, road_end)"
+    ends = lines.selectExpr(stacked).distinct()
+    near = join_within_radius(points, Position.of("point"), ends, Position.of("road_end"), reach_m)
+    nearest = F.min_by("junction", F.struct("distance_m", "junction.id"))
+    return near.groupBy(points.drop("point").columns).agg(nearest.alias("junction"))

@@ -26,8 +26,8 @@ def filled_preferences(preferences: DataFrame, road_map: DataFrame, steps: DataF
 
 def run_geometry_update(store: TableStore, now: datetime) -> DataFrame:
     """Store the ``filled_preferences`` and return them. A second run finds none."""
-    road_map, steps = store.read_or_empty(ROAD_NETWORK), store.read_or_empty(ROUTE_STEPS)
-    filled = materialize(filled_preferences(store.read(SEGMENT_PREFERENCES), road_map, steps, now))
     with store.change() as change:
+        road_map, steps = change.read_or_empty(ROAD_NETWORK), change.read_or_empty(ROUTE_STEPS)
+        filled = materialize(filled_preferences(change.read(SEGMENT_PREFERENCES), road_map, steps, now))
         change.upsert(SEGMENT_PREFERENCES, filled)
     return filled

@@ -10,8 +10,10 @@ from tracklore.functions.geo import is_valid_line
 from tracklore.navigation.post_trip import run_post_trip
 from tracklore.navigation.trips import in_progress
 from tracklore.operators.changes import BATCH_TIME
-from tracklore.roads import driving, matching, network, preference_lines, road_map, routing
-from tracklore.schemas import GPS_TRACES, ROAD_NETWORK, ROUTE_STEPS, SEGMENT_PREFERENCES, TRIPS, USER_SEGMENT
+from tracklore.roads import driving, guidance, matching, network, preference_lines, road_map, routing
+from tracklore.roads.onboarding import run_onboarding
+from tracklore.roads.waypoints import routes_through_waypoints
+from tracklore.schemas import GPS_TRACES, MAP_RESPONSES, ROAD_NETWORK, ROUTE_STEPS, SEGMENT_PREFERENCES, TRIPS, USER_SEGMENT
 from tracklore.sources.scratch import materialize
 from tracklore.sources.store import scratch_store
 from tracklore.sources.tables import read_table, read_tables
@@ -81,3 +83,28 @@ def preference_geometry_update(spark: SparkSession, data_dir: str, batch_time: d
     source = F.coalesce("geometry_source", F.when(is_valid_line(F.col("geometry")), "stored").otherwise("none"))
     stored = store.read(SEGMENT_PREFERENCES).join(filled, "id", "left")
     return stored.select(*USER_SEGMENT, "geometry", source.alias("geometry_source"), "updated_at")
+
+
+def step_guidance_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored step, after missing instructions, planned durations and attributes were taken from the road map."""
+    store = scratch_store(spark, seed_dir=data_dir)
+    filled = guidance.run_step_guidance(store).select("id", *guidance.FILLED_FLAGS)
+    stored = store.read(ROUTE_STEPS).select("id", "trip_id", "instruction", "duration_seconds", "attributes")
+    return stored.join(filled, "id", "left").fillna(False)
+
+
+def waypoint_routes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every directions call, the cheapest route through its waypoint under its user's segment preferences."""
+    responses, roads, preferences = read_tables(spark, data_dir, MAP_RESPONSES, ROAD_NETWORK, SEGMENT_PREFERENCES)
+    calls = responses.where("kind = 'directions'").dropDuplicates(["response_id"])
+    requests = materialize(calls.selectExpr("response_id AS id", "user_id", "origin", "waypoint", "destination"))
+    routes = routes_through_waypoints(requests, materialize(road_map.map_lines(roads)), preferences)
+    stored = scratch_store(spark).save("waypoint_routes", routes.withColumnRenamed("id", "response_id"))
+    figures = ["cost", "direct_cost", "length_m", "roads_to_waypoint", "segment_ids"]
+    return stored.select("response_id", "user_id", *figures)
+
+
+def onboarding_run(spark: SparkSession, data_dir: str, batch_time: datetime = BATCH_TIME) -> DataFrame:
+    """The roads that each user kept, chose or dropped by dragging proposed routes, stored as first preferences."""
+    store = scratch_store(spark, seed_dir=data_dir)
+    return run_onboarding(store, store.read(MAP_RESPONSES), batch_time)

@@ -1,6 +1,6 @@
 """Routes for many trips at once, under each user's own preferences or learned habits."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from tracklore.functions.geo import Position, haversine_m
 from tracklore.navigation.preferences import is_avoided, is_preferred
 from tracklore.operators.shortest_paths import cheapest_paths
-from tracklore.roads.network import directed_edges, nearest_junctions, segment_of
+from tracklore.roads.network import directed_edges, nearest_junctions, nearest_road_ends, segment_of
 from tracklore.schemas import ROAD_TYPES
 from tracklore.sources.scratch import materialize
 
@@ -39,8 +39,7 @@ def preferred_routes(
 
     All three are null if an end has no junction within ``snap_m``, or if no road connects the two.
     """
-    factor = F.when(is_preferred(), preferred_factor).when(is_avoided(), avoided_factor)
-    factors = preferences.select(_own_profile(), "segment_id", factor.alias("factor")).dropna()
+    factors = preferences.select(_own_profile(), "segment_id", _factor(preferred_factor, avoided_factor)).dropna()
     search = partial(cheapest_paths, factors=factors, min_factor=min(preferred_factor, avoided_factor, 1.0))
     return _route(requests, lines, search, snap_m)
 
@@ -54,14 +53,23 @@ def habit_routes(requests: DataFrame, lines: DataFrame, weights: DataFrame, snap
     return _route(requests, lines, partial(cheapest_paths, habits=habits), snap_m)
 
 
+def preferred_paths(searches: DataFrame, edges: DataFrame, preferences: DataFrame) -> DataFrame:
+    """The searches between two junctions of the road map that have a path, with its ``cost`` by their user's signals.
+
+    Without a ``user_id``, the cost is the length.
+    """
+    profiled = searches.withColumn("profile", F.coalesce(_own_profile(), F.lit(_PLAIN_PROFILE)))
+    factors = preferences.select(_own_profile(), "segment_id", _factor()).dropna()
+    return _search_map(profiled, edges, factors).drop("profile")
+
+
 def personal_paths(
-    requests: DataFrame, edges: DataFrame, preferences: DataFrame, weights: DataFrame, snap_m: float = SNAP_M
+    requests: DataFrame, lines: DataFrame, edges: DataFrame, preferences: DataFrame, weights: DataFrame
 ) -> DataFrame:
     """``id``, ``cost`` and ``path`` of the trips that have a route, by weights, signals and ``usual_road_type``."""
     requests = requests.withColumn("profile", F.to_json(F.struct("user_id", "usual_road_type")))
     profiles = requests.select("profile", "user_id", "usual_road_type").distinct()
-    factor = F.when(is_preferred(), PREFERRED_FACTOR).when(is_avoided(), AVOIDED_FACTOR).alias("factor")
-    factors = preferences.join(profiles, "user_id").select("profile", "segment_id", factor).dropna()
+    factors = preferences.join(profiles, "user_id").select("profile", "segment_id", _factor()).dropna()
 
     usual = F.when(F.isnotnull("usual_road_type"), F.create_map("usual_road_type", F.lit(USUAL_TYPE_FACTOR)))
     both = (F.coalesce(factors_by_type, F.create_map()) for factors_by_type in (F.col("roads"), usual))
@@ -69,12 +77,31 @@ def personal_paths(
     learned = weights.select("user_id", *_habit_maps())
     habits = profiles.join(learned, "user_id", "left").select("profile", roads, "turns")
 
+    snapped = snap_stops(requests, _ENDS, lambda points: nearest_road_ends(points, lines, SNAP_M))
+    searches = materialize(snapped.join(requests.select("id", "profile"), "id"))
+    return _search_map(searches, edges, factors, habits).select("id", "cost", "path")
+
+
+def snap_stops(trips: DataFrame, stops: Sequence[str], snap: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Each trip's id and user, and in place of each stop the ``junction`` that ``snap`` gives its ``point``, or null."""
+    points = trips.select("id", F.posexplode(F.array(*stops)).alias("stop_no", "point"))
+    found = (F.max(F.when(F.col("stop_no") == no, F.col("junction"))).alias(stop) for no, stop in enumerate(stops))
+    return trips.select("id", "user_id").join(snap(points).groupBy("id").agg(*found), "id", "left")
+
+
+def _search_map(
+    searches: DataFrame, edges: DataFrame, factors: DataFrame, habits: DataFrame | None = None
+) -> DataFrame:
     # Where a map's lines stop short of their junctions, a road may be shorter than the distance that it covers.
     span = haversine_m(Position.of("from_junction"), Position.of("to_junction"))
     slack = edges.agg(F.least(F.min(F.try_divide("length_m", span)), F.lit(1.0))).first()[0]
-    searches = materialize(_snap_ends(requests, edges, snap_m).join(requests.select("id", "profile"), "id"))
-    paths = cheapest_paths(searches, edges, factors, PREFERRED_FACTOR * slack, habits)
-    return searches.join(paths, ["profile", *_ENDS]).select("id", "cost", "path")
+    paths = cheapest_paths(searches.where("origin != destination"), edges, factors, PREFERRED_FACTOR * slack, habits)
+    on_the_spot = searches.where("origin = destination").selectExpr("*", "0D AS cost", "array() AS path")
+    return searches.join(paths, ["profile", *_ENDS]).unionByName(on_the_spot)
+
+
+def _factor(preferred: float = PREFERRED_FACTOR, avoided: float = AVOIDED_FACTOR) -> Column:
+    return F.when(is_preferred(), preferred).when(is_avoided(), avoided).alias("factor")
 
 
 def _habit_maps() -> list[Column]:
@@ -90,17 +117,10 @@ def _route(
     trips: DataFrame, lines: DataFrame, search: Callable[[DataFrame, DataFrame], DataFrame], snap_m: float
 ) -> DataFrame:
     edges = materialize(directed_edges(lines))
-    requests = materialize(_snap_ends(trips, edges, snap_m)).select("*", _own_profile())
+    snapped = snap_stops(trips, _ENDS, lambda points: nearest_junctions(points, edges, snap_m))
+    requests = materialize(snapped).select("*", _own_profile())
     paths = search(requests.unionByName(requests.withColumn("profile", F.lit(_PLAIN_PROFILE))), edges)
     shortest = paths.where(F.col("profile") == _PLAIN_PROFILE).selectExpr(*_ENDS, "cost AS shortest_m")
     routed = requests.join(paths, ["profile", *_ENDS], "left").join(shortest, _ENDS, "left")
     segment_ids = F.transform("path", segment_of).alias("segment_ids")
     return routed.select(F.col("id").alias("trip_id"), "user_id", "cost", "shortest_m", segment_ids)
-
-
-def _snap_ends(trips: DataFrame, edges: DataFrame, snap_m: float) -> DataFrame:
-    """Each trip's id and user, with junctions in place of its origin and destination."""
-    points = trips.select("id", F.posexplode(F.array(*_ENDS)).alias("end_no", "point"))
-    junctions = (F.max(F.when(F.col("end_no") == no, F.col("junction"))).alias(end) for no, end in enumerate(_ENDS))
-    snapped = nearest_junctions(points, edges, snap_m).groupBy("id").agg(*junctions)
-    return trips.select("id", "user_id").join(snapped, "id", "left")

@@ -3,18 +3,26 @@
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from tracklore.sources.partitions import ByHash, Split
+from tracklore.sources.partitions import Split
 
 POINT = "struct<lon:double,lat:double>"
 LINE = f"array<{POINT}>"
 
+PLACE_PAIR = ["user_id", "origin_place_id", "dest_place_id"]
+USER_SEGMENT = ["user_id", "segment_id"]
+
+BY_USER = Split(hashed=("user_id",))
+BY_PLACE_PAIR = Split(hashed=tuple(PLACE_PAIR), bucketed=True)
+PER_USER = Split(per="user_id")
+
 
 @dataclass(frozen=True, eq=False)
 class Table:
     """A table's name and layout.
 
     ``key`` names the columns by which an upsert replaces rows, ``split`` says how a store partitions them, and
-    ``defaults`` gives the values of columns that an insert omits.
+    ``defaults`` gives the values of columns that an insert omits. A table that is ``partitioned_like`` another gets as
+    many partitions as that one, so that their buckets match.
     """
 
     name: str
@@ -22,6 +30,7 @@ class Table:
     key: tuple[str, ...] = ()
     split: Split = Split()
     defaults: Mapping[str, object] = field(default_factory=dict)
+    partitioned_like: "Table | None" = None
 
     @property
     def ddl(self) -> str:
@@ -81,7 +90,7 @@ KNOWN_PLACES = Table(
         "last_visited": "timestamp",
     },
     key=("id",),
-    split=ByHash("user_id"),
+    split=BY_USER,
     defaults={"radius_m": 50, "visit_count": 0},
 )
 
@@ -100,8 +109,8 @@ FREQUENTED_ROUTES = Table(
         "duration_seconds": "int",
         "behavior_profile": "string",
     },
-    key=("id",),
-    split=ByHash("user_id"),
+    key=tuple(PLACE_PAIR),
+    split=BY_PLACE_PAIR,
     defaults={"trip_count": 1, "behavior_profile": "{}"},
 )
 
@@ -120,7 +129,7 @@ SEGMENT_PREFERENCES = Table(
         "geometry": LINE,
     },
     key=("id",),
-    split=ByHash("user_id"),
+    split=BY_USER,
     defaults={
         "signal": "neutral",
         "times_traversed": 0,
@@ -149,7 +158,7 @@ TRIPS = Table(
         "behavior_match_score": "decimal(4,3)",
     },
     key=("id",),
-    split=ByHash("user_id"),
+    split=BY_USER,
     defaults={"status": "in_progress"},
 )
 
@@ -168,7 +177,7 @@ ROUTE_STEPS = Table(
         "attributes": "string",
     },
     key=("id",),
-    split=ByHash("trip_id"),
+    split=Split(hashed=("trip_id",)),
     defaults={"attributes": "{}"},
 )
 
@@ -183,7 +192,7 @@ STEP_FEEDBACK = Table(
         "note": "string",
     },
     key=("id",),
-    split=ByHash("user_id"),
+    split=BY_USER,
 )
 
 GPS_TRACES = Table(
@@ -217,6 +226,22 @@ MAP_RESPONSES = Table(
     },
 )
 
+SAVED_ROUTES = Table(
+    "saved_routes",
+    {
+        "user_id": "string",
+        "origin": POINT,
+        "destination": POINT,
+        "response_id": "bigint",
+        "proposal_id": "bigint",
+        "label": "string",
+        "waypoints": LINE,
+        "geometry": LINE,
+    },
+    key=("user_id", "origin", "destination"),
+    split=BY_USER,
+)
+
 ROAD_NETWORK = Table(
     "road_network",
     {
@@ -231,9 +256,6 @@ ROAD_NETWORK = Table(
     },
 )
 
-PLACE_PAIR = ["user_id", "origin_place_id", "dest_place_id"]
-USER_SEGMENT = ["user_id", "segment_id"]
-
 # The values that the app's enumerated columns may hold.
 TRIP_STATUSES = ("in_progress", "completed", "cancelled")
 SENTIMENTS = ("liked", "disliked")

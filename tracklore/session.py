@@ -18,12 +18,16 @@ SESSION_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Bronze has many small files. Overrating their cost would leave the large ones packed into a few tasks.
     "spark.sql.files.openCostInBytes": "512k",
+    # A job that lists a few dozen partitions takes longer than listing them one by one.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Streaming state stays off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     # Unlike the legacy INT96 encoding, this one keeps the statistics that let time filters skip files.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Recording the Python call site of every expression takes longer than the rest of building a plan.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
 

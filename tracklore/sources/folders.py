@@ -1,6 +1,8 @@
-"""Small file operations on whatever file system Spark itself reads, for folders and manifests."""
+"""Small file operations on whatever file system Spark itself reads, for folders and markers."""
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -20,9 +22,12 @@ class Folder:
     def exists(self, name: str = "") -> bool:
         return self._files.exists(self._path(name))
 
-    def names(self) -> list[str]:
-        """The names of the folder's files and subfolders."""
-        return [entry.getPath().getName() for entry in self._files.listStatus(self._path(""))]
+    def size(self) -> int:
+        """The bytes of all files in and below the folder."""
+        return self._files.getContentSummary(self._path("")).getLength()
+
+    def modified_ms(self) -> int:
+        return self._files.getFileStatus(self._path("")).getModificationTime()
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._path(name))
@@ -48,10 +53,20 @@ class TemporaryFolder(Folder):
 
     def __init__(self, spark: SparkSession, parent: str, prefix: str):
         super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
-        self._own_path = self._to_path(self.uri)
+        self._own_path, self._is_kept = self._to_path(self.uri), False
         self._files.mkdirs(self._own_path)
         self._files.deleteOnExit(self._own_path)
 
-    def remove(self) -> None:
-        self._files.delete(self._own_path, True)
+    @contextmanager
+    def kept_on_failure(self) -> Iterator[None]:
+        """Leave the folder to the next run if the block fails, or the application ends within it."""
+        self._is_kept = True
         self._files.cancelDeleteOnExit(self._own_path)
+        yield
+        self._is_kept = False
+        self._files.deleteOnExit(self._own_path)
+
+    def remove(self) -> None:
+        if not self._is_kept:
+            self._files.delete(self._own_path, True)
+            self._files.cancelDeleteOnExit(self._own_path)

@@ -1,69 +1,160 @@
-"""How stored tables are cut into the partitions that an update replaces."""
+"""Partitioned Parquet folders, whose partitions Spark itself discovers, skips and overwrites."""
 
-from dataclasses import dataclass
+import hashlib
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, replace
 
-from pyspark.sql import Column, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklore.functions.times import SECONDS_PER_DAY, time_slot
+from tracklore.operators.joins import sized
+from tracklore.sources.folders import Folder
 
-TABLE_BUCKETS = "spark.tracklore.tableBuckets"
-PARTITION_DAYS = "spark.tracklore.partitionDays"
+BATCH, DAY, SLICE = "batch", "day", "slice"
 
+# Spark overwrites only the partitions that get a row. One that loses all of its rows gets a row with this flag instead.
+VOID = "_void"
 
-@dataclass(frozen=True)
-class Grain:
-    """How finely a store is partitioned. It is fixed with the store's first change."""
-
-    buckets: int = 8
-    days: int = 32
-
-    @classmethod
-    def configured(cls, spark: SparkSession) -> "Grain":
-        buckets = spark.conf.get(TABLE_BUCKETS, str(cls.buckets))
-        return cls(int(buckets), int(spark.conf.get(PARTITION_DAYS, str(cls.days))))
-
+# A table gets a second partition above this size, and twice as many whenever it has grown fourfold.
+_ONE_PARTITION_BYTES = 16 * 1024
 
-class Split:
-    """The default: all rows are one partition. ``folder`` names the partition column on disk."""
 
-    folder = "slice"
-    # Whether a table that is written whole stays in one piece until updates take partitions out of it.
-    on_demand = True
+def partitions_for(table_bytes: int) -> int:
+    """Listing a table costs with the number of its partitions and an update with their size, so both grow by the root.
 
-    def value(self, grain: Grain) -> Column:
-        return F.lit(0)
+    That gives 64 partitions to 50 MB, 256 to a gigabyte and 8,192 to a terabyte.
+    """
+    return 2 ** math.ceil(math.log(max(1, table_bytes / _ONE_PARTITION_BYTES), 4))
 
 
 @dataclass(frozen=True)
-class ByHash(Split):
-    """Buckets of a key that never changes, for tables whose rows are updated at any age."""
-
-    column: str
-    on_demand = False
-
-    def value(self, grain: Grain) -> Column:
-        return F.pmod(F.xxhash64(self.column), F.lit(grain.buckets))
-
-
-@dataclass(frozen=True)
-class ByTime(Split):
-    """Periods of an instant that never changes, so that a batch meets only the recent part of a table."""
-
-    column: str
-    on_demand = False
-
-    def value(self, grain: Grain) -> Column:
-        return F.zeroifnull(time_slot(F.col(self.column), grain.days * SECONDS_PER_DAY))
+class Split:
+    """How a table is partitioned. By default it is one piece.
+
+    - ``time`` names an instant. Its periods are partitions, so a batch meets only the recent part of a table.
+    - ``hashed`` names a key. Its hash cuts the table, or each period, into slices.
+    - ``per`` names a column, each of whose values is a partition.
+    - A ``bucketed`` table's slices are also Spark buckets, so a join on the hashed key need not shuffle it.
+    - An ``appended`` table keeps each batch of added rows in a folder of its own, and never rewrites one to add more.
+
+    The remaining fields are set from the table's size by ``fitted``.
+    """
+
+    time: str | None = None
+    hashed: Sequence[str] = ()
+    per: str | None = None
+    bucketed: bool = False
+    appended: bool = False
+    partitions: int = 1
+    days: int = 1
+    slices: int = 1
+
+    @property
+    def follows_size(self) -> bool:
+        return bool(self.time or self.hashed)
+
+    def fitted(self, rows: DataFrame, table_bytes: int) -> "Split":
+        """Periods shrink down to a day as a table grows, and only then are they cut into slices."""
+        if not self.follows_size:
+            return self
+        wanted, busy_days = partitions_for(table_bytes), 1
+        if self.time:
+            busy_days = rows.agg(F.approx_count_distinct(time_slot(F.col(self.time), SECONDS_PER_DAY))).first()[0] or 1
+        slices = max(1, wanted // busy_days) if self.hashed else 1
+        return replace(self, partitions=wanted, days=math.ceil(busy_days / wanted), slices=slices)
+
+    def is_outgrown_by(self, table_bytes: int) -> bool:
+        return self.follows_size and partitions_for(table_bytes) > self.partitions
+
+    def types(self) -> dict[str, str]:
+        """The partition columns, outermost first."""
+        return {name: {BATCH: "int", DAY: "date", SLICE: "int"}.get(name, "string") for name in self.values()}
+
+    def values(self) -> dict[str, Column]:
+        """Each partition column as an expression of a row. A null instant counts as 1970."""
+        values = {BATCH: F.lit(0)} if self.appended else {}
+        if self.per:
+            return values | {self.per: F.col(self.per)}
+        if self.time:
+            period = F.zeroifnull(time_slot(F.col(self.time), self.days * SECONDS_PER_DAY))
+            values[DAY] = F.date_from_unix_date((period * self.days).cast("int"))
+        if self.hashed or not self.time:
+            # Spark numbers buckets the same way, so each slice of a bucketed table is one bucket.
+            values[SLICE] = F.pmod(F.hash(*self.hashed), F.lit(self.slices)) if self.hashed else F.lit(0)
+        return values
+
+    def near(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
+        """The part of a scan that lies in the partitions of ``rows``, as far as those have the columns that decide.
+
+        Spark prunes the other partitions at run time. It does so only for a filtered side, hence the test of the count.
+        """
+        sources = {DAY: [self.time], SLICE: self.hashed if self.slices > 1 else [None], self.per: [self.per]}
+        decided = {name for name, columns in sources.items() if set(columns) <= set(rows.columns)}
+        known = {name: value for name, value in self.values().items() if name in decided}
+        if not known:
+            return stored
+        wanted = rows.groupBy(*(value.alias(name) for name, value in known.items())).count().where("count > 0")
+        # The calendar and the number of slices bound all but the values of ``per``.
+        return stored.join(sized(wanted) if self.per else F.broadcast(wanted), list(known), "left_semi")
 
 
 @dataclass(frozen=True)
-class ByUser(Split):
-    """One partition per user, whom the SQL ``expression`` names."""
-
-    expression: str = "user_id"
-    on_demand: bool = True
-    folder = "user_id"
-
-    def value(self, grain: Grain) -> Column:
-        return F.expr(self.expression)
+class PartitionedFolder:
+    """Rows with these ``columns`` under ``path``, which need not exist yet."""
+
+    spark: SparkSession
+    path: str
+    columns: dict[str, str]
+    split: Split
+
+    def scan(self) -> DataFrame:
+        """All rows, with their partition columns."""
+        rows = self.spark.table(self._in_catalog(recover=True)) if self.split.bucketed else self.scan_with_voids()
+        return rows.where(F.isnull(VOID)).drop(VOID)
+
+    def scan_with_voids(self) -> DataFrame:
+        return self.spark.read.schema(self._ddl()).parquet(self.path)
+
+    def write_anew(self, rows: DataFrame, gather: bool = True) -> None:
+        """Make ``rows`` all that is here, whatever a stopped attempt has left."""
+        if Folder(self.spark, self.path).exists():
+            self.overwrite(rows.limit(0), self.scan_with_voids().select(*self.split.types()))
+        self.overwrite(rows, gather=gather)
+
+    def overwrite(self, rows: DataFrame, partitions: DataFrame | None = None, gather: bool = True) -> None:
+        """Make ``rows`` the contents of their partitions, and empty any other ``partitions``. This can be repeated.
+
+        Gathering gives a small partition one file and spreads a large one over many tasks. It is not needed where
+        each task already holds only a few partitions.
+        """
+        names, placed = list(self.split.types()), rows.withColumns(self.split.values())
+        if partitions is not None:
+            emptied = partitions.subtract(placed.select(names)).withColumn(VOID, F.lit(True))
+            placed = placed.unionByName(emptied, allowMissingColumns=True)
+        if gather and (self.split.follows_size or self.split.per):
+            placed = placed.hint("rebalance", *names)
+        if self.split.bucketed:
+            complete = placed if VOID in placed.columns else placed.withColumn(VOID, F.lit(None))
+            complete.select(*self.columns, VOID, *names).write.insertInto(self._in_catalog(), overwrite=True)
+        else:
+            placed.write.option("partitionOverwriteMode", "dynamic").parquet(self.path, "overwrite", partitionBy=names)
+
+    def _ddl(self) -> str:
+        columns = self.columns | {VOID: "boolean"} | self.split.types()
+        return ", ".join(f"`{name}` {kind}" for name, kind in columns.items())
+
+    def _in_catalog(self, recover: bool = False) -> str:
+        """Spark knows of buckets only through its catalog, where the folder is entered as an external table."""
+        name = f"tracklore_{hashlib.sha256(f'{self.path} {self.split.slices}'.encode()).hexdigest()[:24]}"
+        self.spark.sql(
+            f"CREATE TABLE IF NOT EXISTS {name} ({self._ddl()}) USING parquet"
+            " OPTIONS (path :path, partitionOverwriteMode 'dynamic')"
+            f" PARTITIONED BY ({', '.join(self.split.types())})"
+            f" CLUSTERED BY ({', '.join(self.split.hashed)}) INTO {self.split.slices} BUCKETS",
+            {"path": self.path},
+        )
+        if recover:
+            self.spark.catalog.recoverPartitions(name)
+        return name

@@ -11,7 +11,8 @@ from tracklore.functions.text import is_blank, null_if_empty, parse_numeral
 from tracklore.functions.times import parse_diary_time, parse_logger_time
 
 # Layout of the two file formats: path, header length and fields in order.
-TRACK_PATH = r"\A[^/]+/Trajectory/[^/]*\.plt\z"
+TRACK_FOLDER = "Trajectory"
+TRACK_PATH = rf"\A[^/]+/{TRACK_FOLDER}/[^/]*\.plt\z"
 TRACK_HEADER_LINES = 6
 TRACK_FIELDS = ("latitude", "longitude", "unused", "altitude_feet", "day_number", "date_str", "time_str")
 DIARY_PATH = r"\A[^/]+/labels\.txt\z"

@@ -1,10 +1,12 @@
 """Intermediate results in the cluster's shared checkpoint folder, where they outlive any executor."""
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack, contextmanager
-from contextvars import ContextVar
+from contextvars import ContextVar, copy_context
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from tracklore.sources.folders import TemporaryFolder
@@ -16,10 +18,15 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new empty folder on shared storage, which lasts until the current scope or the application ends."""
-    folder = TemporaryFolder(spark, _shared_folder(spark), f"tracklore-{purpose}")
+    return temporary_folder(spark, _shared_folder(spark), f"tracklore-{purpose}").uri
+
+
+def temporary_folder(spark: SparkSession, parent: str, prefix: str) -> TemporaryFolder:
+    """Like ``scratch_dir``, below a given folder."""
+    folder = TemporaryFolder(spark, parent, prefix)
     if scope := _scope.get():
         scope.callback(folder.remove)
-    return folder.uri
+    return folder
 
 
 @contextmanager
@@ -42,6 +49,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def run_together[T](spark: SparkSession, jobs: Sequence[Callable[[], T]]) -> list[T]:
+    """Run independent jobs side by side within the current scope, so that one's tasks fill the gaps of another's."""
+    if len(jobs) < 2:
+        return [job() for job in jobs]
+    with ThreadPoolExecutor(len(jobs)) as pool:
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
+        return [job.result() for job in running]
+
+
 def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     if configured := spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir():

@@ -1,55 +1,68 @@
-"""Parquet tables under one root, changed together or not at all.
+"""Partitioned Parquet tables under one root, and changes to several of them that a restart finishes.
 
-Plain Parquet cannot be overwritten while it is read, and a job that stops between two tables would count its batch
-twice on restart. So a job only ever writes new folders, ``<root>/<table>/part=<version>-<tag>``, and last of all a
-small manifest that names each table's current folders. Nothing is overwritten or deleted: a stopped run leaves
-folders that no manifest names. An update replaces the partitions that it touches, and a read is a plain scan.
+A table is a plain folder, ``<root>/<table>``, that is updated by Spark's dynamic partition overwrite. A job that
+stopped between two tables would count its batch twice on restart, so a change takes three steps:
+
+1. The new contents of the partitions that it touches are staged.
+2. A small marker commits it, together with the job's progress. Until then, a stop changes nothing.
+3. The staged rows overwrite their partitions. That can be repeated, and the next change does so after a stop.
+
+New tables and appended batches disturb nothing that is in use. They are written in place and count from the marker on.
 """
 
 import json
-import uuid
-from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
-from functools import reduce
-from urllib.parse import unquote
+from collections.abc import Callable, Iterator
+from contextlib import ExitStack, contextmanager
+from dataclasses import asdict, dataclass, field, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tracklore.schemas import Table
-from tracklore.sources.folders import Folder
-from tracklore.sources.partitions import Grain
-from tracklore.sources.scratch import materialize, scratch_dir
+from tracklore.sources.folders import Folder, TemporaryFolder
+from tracklore.sources.partitions import BATCH, VOID, PartitionedFolder, Split
+from tracklore.sources.scratch import run_together, scratch_dir, temporary_folder
 from tracklore.sources.tables import empty_table, read_table, table_path
 
-# Each append adds a folder to the partitions that it reaches. One that has more is rewritten as a single folder.
-MAX_PARTITION_FOLDERS = 8
-
-# What Spark calls the partition of null values.
-_NO_PARTITION = "__HIVE_DEFAULT_PARTITION__"
-
 
 class MissingTableError(LookupError):
     """A job needs a table that has not been written."""
 
 
+class UnfinishedChangeError(RuntimeError):
+    """A table is being overwritten, or was when a run stopped."""
+
+
+@dataclass(frozen=True)
+class Layout:
+    """What the marker says of a table: its shape, the change that last wrote it, and how many batches were appended."""
+
+    columns: dict[str, str]
+    split: Split
+    version: int
+    batches: int = 0
+
+
 @dataclass
-class Contents:
-    """A table's folders: the one in which it was last written ``whole``, if any, and those of its ``partitions``.
+class Marker:
+    """A committed change. ``staged`` names, per table, the folder of its new rows and that of emptied partitions."""
 
-    ``replaced`` names the partitions whose rows in the whole folder no longer count.
-    """
+    tables: dict[str, Layout] = field(default_factory=dict)
+    marks: dict[str, int] = field(default_factory=dict)
+    staged: dict[str, list[str]] = field(default_factory=dict)
 
-    whole: str | None = None
-    replaced: list[str] = field(default_factory=list)
-    partitions: dict[str, list[str]] = field(default_factory=dict)
+    @classmethod
+    def parse(cls, text: str) -> "Marker":
+        fields = json.loads(text)
+        tables = {name: Layout(**kept | {"split": Split(**kept["split"])}) for name, kept in fields["tables"].items()}
+        return cls(**fields | {"tables": tables})
 
 
 class TableStore:
     """The tables under ``root``. Those not written yet are read from the export in ``seed_dir``, if any.
 
-    One job may change a store at a time; any number may read it.
+    One job may change a store at a time. Rows that were read from it last only until their partitions are overwritten.
     """
 
     def __init__(self, spark: SparkSession, root: str, seed_dir: str | None = None):
@@ -58,75 +71,133 @@ class TableStore:
 
     @contextmanager
     def change(self) -> Iterator["Change"]:
-        """Collect writes to any number of tables, and publish them at once unless the block fails."""
+        """Collect writes to any number of tables, and commit them together unless the block fails."""
+        self.recover()
         change = self._current()
-        before = change.manifest()
+        before = Marker(dict(change.tables), dict(change.marks))
         yield change
-        if change.manifest() != before:
-            self._folder.publish_text(_manifest_name(change.version), change.manifest())
+        staged = change.stage()
+        names = {table: [folder.uri.removeprefix(self.root) for folder in some] for table, some in staged.items()}
+        if (marker := Marker(change.tables, change.marks, names)) != before:
+            with ExitStack() as needed:
+                for folder in (folder for some in staged.values() for folder in some):
+                    needed.enter_context(folder.kept_on_failure())
+                self._folder.publish_text(_marker_name(change.version), json.dumps(asdict(marker)))
+                self._roll_forward(change.version, marker)
+
+    def recover(self) -> None:
+        """Finish the last change if its run stopped after committing it. Only the store's one writer may call this."""
+        version = self.version()
+        if (marker := self._marker(version)).staged:
+            self._roll_forward(version, marker)
 
-    def read(self, table: Table) -> DataFrame:
-        """The table's current rows. The result stays readable and unchanged when the table changes."""
-        return self._current().read(table)
+    def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        """The table's current rows; see ``Change.read``."""
+        return self._current(table.name).read(table, near)
 
-    def read_or_empty(self, table: Table) -> DataFrame:
-        return self._current().read_or_empty(table)
+    def read_or_empty(self, table: Table, near: DataFrame | None = None) -> DataFrame:
+        return self._current(table.name).read_or_empty(table, near)
 
     def has(self, table: Table) -> bool:
         return self._current().has(table)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
-        """Publish a result as the whole table of that name, and return it as stored."""
+        """Commit a result as the whole table of that name, and return it as stored."""
         with self.change() as change:
             return change.save(name, rows)
 
     def load(self, name: str) -> DataFrame:
-        """Read a saved result, whose schema is that of its files."""
-        if not (folders := self.folders(name)):
-            raise MissingTableError(f"table {name} has not been written under {self.root}")
-        return self.spark.read.parquet(*folders)
-
-    def folders(self, name: str) -> list[str]:
-        """The folders that make up a table now. Its other folders are history and may be expired."""
-        contents = self._current().tables.get(name, Contents())
-        folders = [contents.whole, *(folder for some in contents.partitions.values() for folder in some)]
-        return [f"{self.root}/{name}/{folder}" for folder in folders if folder]
+        """Read a saved result, with the columns that it was saved with."""
+        layout = self._current().tables.get(name)
+        return self.read(Table(name, layout.columns if layout else {}))
 
     def version(self, table: Table | None = None) -> int:
         """Number of the latest change to the store, or to one table; 0 before the first."""
         if table is None:
-            return _last_present(lambda number: self._folder.exists(_manifest_name(number)))
-        return self.mark(_version_mark(table)) or 0
+            return _last_present(lambda number: self._folder.exists(_marker_name(number)))
+        layout = self._current().tables.get(table.name)
+        return layout.version if layout else 0
 
     def mark(self, name: str) -> int | None:
         """A progress counter that a job stored together with its tables."""
         return self._current().marks.get(name)
 
-    def _current(self) -> "Change":
-        if not (version := self.version()):
-            return Change(self, 1, Grain.configured(self.spark), {}, {})
-        manifest = json.loads(self._folder.read_text(_manifest_name(version)))
-        tables = {name: Contents(**contents) for name, contents in manifest["tables"].items()}
-        return Change(self, version + 1, Grain(**manifest["grain"]), tables, manifest["marks"])
+    def folder(self, name: str, layout: Layout) -> PartitionedFolder:
+        return PartitionedFolder(self.spark, f"{self.root}/{name}", layout.columns, layout.split)
+
+    def _current(self, to_read: str | None = None) -> "Change":
+        version = self.version()
+        marker = self._marker(version)
+        if to_read in marker.staged:
+            raise UnfinishedChangeError(f"change {version} to {self.root}/{to_read} is not finished; see recover()")
+        return Change(self, version + 1, marker.tables, marker.marks)
+
+    def _marker(self, version: int) -> Marker:
+        """With only those staged rows that have yet to reach their tables."""
+        marker = Marker.parse(self._folder.read_text(_marker_name(version))) if version else Marker()
+        return replace(marker, staged={}) if marker.staged and self._folder.exists(_done_name(version)) else marker
+
+    def _roll_forward(self, version: int, marker: Marker) -> None:
+        def overwrite(name: str, *folders: str) -> None:
+            layout = marker.tables[name]
+            schemas = (Table(name, columns).ddl for columns in (layout.columns, layout.split.types()))
+            staged = (self.spark.read.schema(ddl).parquet(self.root + path) for ddl, path in zip(schemas, folders))
+            self.folder(name, layout).overwrite(*staged)
+
+        if marker.staged:
+            run_together(self.spark, [partial(overwrite, name, *folders) for name, folders in marker.staged.items()])
+            self._folder.publish_text(_done_name(version), "")
+
+
+@dataclass(frozen=True)
+class _Edit:
+    """``rows`` take the place of those with an ``outdated`` key, or of the whole table if that is ``None``.
+
+    ``ready`` is the folder that holds just these rows, where they are all that their partitions will have.
+    """
+
+    table: Table
+    rows: DataFrame
+    outdated: DataFrame | None
+    added_bytes: int
+    may_empty: bool = True
+    ready: TemporaryFolder | None = None
+
+    def applied_to(self, rows: DataFrame) -> DataFrame:
+        if self.outdated is None:
+            return self.rows
+        return rows.join(self.outdated, list(self.table.key), "left_anti").select(rows.columns).union(self.rows)
 
 
 @dataclass
 class Change:
-    """The next version of a store. Reads see the writes so far, and each write returns its rows as stored."""
+    """The next version of a store. Reads see the writes so far, and threads may write different tables side by side.
+
+    Each write returns its rows as stored. They last as long as the scratch scope.
+    """
 
     store: TableStore
     version: int
-    grain: Grain
-    tables: dict[str, Contents]
+    tables: dict[str, Layout]
     marks: dict[str, int]
+    _edits: dict[str, _Edit] = field(default_factory=dict)
+    _scans: dict[str, DataFrame] = field(default_factory=dict)
 
     def has(self, table: Table) -> bool:
-        return table.name in self.tables or self._is_exported(table)
+        return table.name in self.tables or table.name in self._edits or self._export(table) is not None
+
+    def stamp(self, table: Table) -> int:
+        """A number that differs after any change to the table, or to the export from which it is still read."""
+        if table.name in self._edits:
+            return self.version
+        if table.name in self.tables:
+            return self.tables[table.name].version
+        return -export.size() - export.modified_ms() if (export := self._export(table)) else 0
 
     def read(self, table: Table, near: DataFrame | None = None) -> DataFrame:
         """A table that the job cannot do without.
 
-        Given ``near``, rows with the column by which the table is split, only their partitions need be read.
+        Given ``near``, rows with columns by which the table is split, only their partitions need be read.
         """
         if not self.has(table):
             raise MissingTableError(f"table {table.name} has not been written under {self.store.root}")
@@ -135,132 +206,145 @@ class Change:
     def read_or_empty(self, table: Table, near: DataFrame | None = None) -> DataFrame:
         """Like ``read``, for a table that the job's first run creates."""
         spark = self.store.spark
-        if table.name in self.tables:
-            return self._scan(table, self.tables[table.name], None if near is None else self._touched(table, near))
-        return read_table(spark, self.store.seed_dir, table) if self._is_exported(table) else empty_table(spark, table)
+        if layout := self.tables.get(table.name):
+            stored = self._scan(table.name)
+            rows = (stored if near is None else layout.split.near(stored, near)).select(*table.columns)
+        else:
+            rows = read_table(spark, self.store.seed_dir, table) if self._export(table) else empty_table(spark, table)
+        return self._edits[table.name].applied_to(rows) if table.name in self._edits else rows
 
-    def replace(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Make ``rows`` the whole table."""
+    def replace(self, table: Table, rows: DataFrame, gather: bool = True) -> DataFrame:
+        """Make ``rows`` the whole table. For ``gather``, see ``PartitionedFolder.overwrite``."""
         rows = _declared(table, rows)
-        if table.split.on_demand:
-            self.tables[table.name] = Contents(whole=self._new_part(table))
-            rows.write.parquet(self._path(table, self.tables[table.name].whole))
-        else:
-            self.tables[table.name] = Contents(partitions=self._write_gathered(table, rows))
+        if table.name in self.tables:
+            folder, staged = self._stage_rows(rows)
+            self._edits[table.name] = _Edit(table, staged, None, folder.size(), ready=folder)
+            return staged
+        self._create(table, *self._with_size(table, rows), gather)
+        self._edits.pop(table.name, None)
         return self.read(table)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table that has no declared schema, such as a report or a model."""
         return self.replace(Table(name, dict(rows.dtypes)), rows)
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows to the table. An exported table is copied in first, so a changed table stands alone."""
-        if not self.has(table):
-            return self.replace(table, rows)
-        if table.name not in self.tables:
-            self.replace(table, self.read(table))
-        return self._add(table, self._write_gathered(table, _declared(table, rows)))
-
-    def append_good(self, table: Table, rows: DataFrame, is_good: Column) -> tuple[DataFrame, DataFrame]:
-        """Add the good rows from the tasks that hold them, and return them and the others, all written only once.
-
-        The files keep any further columns of ``rows``, which should be null in the good ones.
-        """
-        part, folder = self._new_part(table), table.split.folder
-        written = self._write(table, rows.withColumn(folder, F.when(is_good, self._partition(table))), part)
-        others = rows.where(F.lit(False))
-        if aside := written.pop(_NO_PARTITION, None):
-            others = self.store.spark.read.schema(rows.schema).parquet(self._path(table, *aside))
-        return self._add(table, written), others.drop(folder)
-
     def upsert(self, table: Table, rows: DataFrame, dropped: DataFrame | None = None) -> DataFrame:
         """Add rows, and drop the earlier ones that share the table's key with any of them or of ``dropped``.
 
-        Rows with one key must fall into one partition. The returned rows last as long as the scratch scope.
+        Only the partitions of these rows are looked at, so ``dropped`` also needs the columns that split the table.
         """
         if not table.key:
             raise ValueError(f"table {table.name} has no key to upsert by")
-        if not self.has(table):
-            return self.replace(table, rows)
-        rows = materialize(_declared(table, rows))
-        outdated = rows if dropped is None else rows.select(dropped.columns).union(dropped)
-        if table.name not in self.tables:
-            self.replace(table, self.read(table).join(outdated, list(table.key), "left_anti").unionByName(rows))
-        elif touched := self._touched(table, outdated):
-            kept = self._scan(table, self.tables[table.name], touched).join(outdated, list(table.key), "left_anti")
-            self._replace_partitions(table, kept.unionByName(rows), touched)
+        folder, rows = self._stage_rows(_declared(table, rows))
+        outdated = rows if dropped is None else rows.unionByName(dropped, allowMissingColumns=True).select(rows.columns)
+        edit = _Edit(table, rows, outdated, folder.size(), may_empty=dropped is not None)
+        if earlier := self._edits.get(table.name):
+            both = None if earlier.outdated is None else earlier.outdated.union(outdated)
+            added_bytes, may_empty = earlier.added_bytes + edit.added_bytes, earlier.may_empty or edit.may_empty
+            self._edits[table.name] = _Edit(table, edit.applied_to(earlier.rows), both, added_bytes, may_empty)
+        elif not self.has(table) or not outdated.isEmpty():
+            split = self.tables[table.name].split if table.name in self.tables else table.split
+            self._edits[table.name] = replace(edit, ready=folder) if table.key == (split.per,) else edit
         return rows
 
-    def replace_partitions(self, table: Table, rows: DataFrame, of: DataFrame) -> DataFrame:
-        """Make ``rows`` all that is in the partitions into which the rows ``of`` fall, without reading those."""
-        return self._scan(table, self._replace_partitions(table, rows, self._touched(table, of)))
-
-    def manifest(self) -> str:
-        tables = {name: asdict(contents) for name, contents in self.tables.items()}
-        return json.dumps({"grain": asdict(self.grain), "tables": tables, "marks": self.marks}, indent=1)
-
-    def _is_exported(self, table: Table) -> bool:
-        seed_dir = self.store.seed_dir
-        return seed_dir is not None and Folder(self.store.spark, table_path(seed_dir, table)).exists()
-
-    def _partition(self, table: Table) -> Column:
-        return table.split.value(self.grain).cast("string")
-
-    def _touched(self, table: Table, rows: DataFrame) -> set[str]:
-        return {row[0] for row in rows.select(self._partition(table)).distinct().collect()}
-
-    def _add(self, table: Table, written: dict[str, list[str]]) -> DataFrame:
-        contents = self.tables.setdefault(table.name, Contents())
-        for partition, folders in written.items():
-            contents.partitions[partition] = contents.partitions.get(partition, []) + folders
-        if full := [partition for partition in written if len(contents.partitions[partition]) > MAX_PARTITION_FOLDERS]:
-            scattered = self._scan(table, Contents(partitions=contents.partitions), full)
-            contents.partitions |= self._write_gathered(table, scattered)
-        return self._scan(table, Contents(partitions=written))
-
-    def _replace_partitions(self, table: Table, rows: DataFrame, touched: set[str]) -> Contents:
-        contents = self.tables.setdefault(table.name, Contents())
-        written = self._write_gathered(table, _declared(table, rows))
-        untouched = {value: folders for value, folders in contents.partitions.items() if value not in touched}
-        contents.partitions = untouched | written
-        if contents.whole:
-            contents.replaced = sorted(touched.union(contents.replaced))
-        return Contents(partitions=written)
-
-    def _write_gathered(self, table: Table, rows: DataFrame) -> dict[str, list[str]]:
-        """Rebalancing gives a small partition one file and spreads a large one over many tasks."""
-        marked = rows.withColumn(table.split.folder, self._partition(table))
-        return self._write(table, marked.hint("rebalance", table.split.folder), self._new_part(table))
-
-    def _write(self, table: Table, rows: DataFrame, part: str) -> dict[str, list[str]]:
-        """Write rows that have the partition column, and return the folder of each partition."""
-        rows.write.partitionBy(table.split.folder).parquet(self._path(table, part))
-        names = Folder(self.store.spark, self._path(table, part)).names()
-        return {unquote(name.partition("=")[2]): [f"{part}/{name}"] for name in sorted(names) if "=" in name}
-
-    def _scan(self, table: Table, contents: Contents, wanted: Collection[str] | None = None) -> DataFrame:
-        spark, folder, scans = self.store.spark, table.split.folder, []
-        if contents.whole and (wanted is None or set(wanted) - set(contents.replaced)):
-            rows = spark.read.schema(table.ddl).parquet(self._path(table, contents.whole))
-            rows = rows.where(~self._partition(table).isin(contents.replaced)) if contents.replaced else rows
-            scans.append(rows.withColumn(folder, self._partition(table)))
-        present = contents.partitions.keys() if wanted is None else contents.partitions.keys() & wanted
-        names = [name for value in sorted(present) for name in contents.partitions[value]]
-        # Spark reads paths as patterns, and this is the one special character that it leaves in a folder's name.
-        if paths := [self._path(table, name.replace("}", r"\}")) for name in names]:
-            reader = spark.read.schema(Table(table.name, {**table.columns, folder: "string"}).ddl)
-            scans.append(reader.option("basePath", f"{self.store.root}/{table.name}").parquet(*paths).drop("part"))
-        if not scans:
-            return empty_table(spark, table)
-        rows = reduce(DataFrame.unionByName, scans)
-        return (rows if wanted is None else rows.where(F.col(folder).isin(*wanted))).select(*table.columns)
-
-    def _new_part(self, table: Table) -> str:
-        self.marks[_version_mark(table)] = self.version
-        return f"part={self.version:010d}-{uuid.uuid4().hex[:12]}"
-
-    def _path(self, table: Table, folder: str) -> str:
-        return f"{self.store.root}/{table.name}/{folder}"
+    def append(self, table: Table, rows: DataFrame) -> DataFrame:
+        """Add rows to the table: as a batch of their own if it is an ``appended`` one, and else by their key."""
+        if not table.split.appended:
+            return self.upsert(table, rows)
+        return self._add_batch(table, _declared(table, rows)).scan().select(*table.columns)
+
+    def append_good(self, table: Table, rows: DataFrame, is_good: Column) -> tuple[DataFrame, DataFrame]:
+        """Add the good rows from the tasks that hold them, and return them and the others, all written only once.
+
+        The table is split ``per`` value. The files keep any further columns of ``rows``, null in the good ones.
+        """
+        per = table.split.per
+        sorted_out = rows.withColumns({per: F.when(is_good, F.col(per)), VOID: F.when(~is_good, True)})
+        batch = replace(self._add_batch(table, sorted_out, gather=False), columns=dict(rows.dtypes)).scan_with_voids()
+        good = batch.where(F.isnotnull(per) & F.isnull(VOID)).select(*table.columns)
+        return good, batch.where(F.isnull(per) & ~is_good).drop(per, VOID)
+
+    def stage(self) -> dict[str, list[TemporaryFolder]]:
+        """Stage what the edits make of each stored table, and write the tables that are not stored yet."""
+        jobs = [partial(self._stage_table, edit, self._size(edit.table)) for edit in self._edits.values()]
+        return {name: folders for name, folders in zip(self._edits, run_together(self.store.spark, jobs)) if folders}
+
+    def _stage_table(self, edit: _Edit, table_bytes: int) -> list[TemporaryFolder]:
+        table, layout = edit.table, self.tables.get(edit.table.name)
+        if layout is None:
+            self._create(table, self.read(table), table_bytes)
+            return []
+        is_outgrown = edit.outdated is not None and layout.split.is_outgrown_by(table_bytes)
+        near = None if is_outgrown else edit.outdated
+        jobs = [lambda: (edit.ready, edit.rows) if edit.ready else self._stage_rows(self.read(table, near))]
+        if edit.may_empty or is_outgrown or layout.split.appended:
+            partitions = self._scan(table.name).select(*layout.split.types())
+            touched = partitions if near is None else layout.split.near(partitions, near)
+            jobs.append(partial(self._stage_rows, touched.distinct()))
+        folders, (rows, *_) = zip(*run_together(self.store.spark, jobs))
+        split = layout.split.fitted(rows, table_bytes) if near is None else layout.split
+        self.tables[table.name] = Layout(dict(table.columns), split, self.version, layout.batches)
+        return list(folders)
+
+    def _create(self, table: Table, rows: DataFrame, table_bytes: int, gather: bool = True) -> None:
+        layout = Layout(dict(table.columns), table.split.fitted(rows, table_bytes), self.version)
+        self._write_in_place(table, layout, self.store.folder(table.name, layout), rows, gather)
+
+    def _add_batch(self, table: Table, rows: DataFrame, gather: bool = True) -> PartitionedFolder:
+        if table.name in self._edits:
+            raise ValueError(f"a change must append to table {table.name} before it edits it")
+        if not (layout := self.tables.get(table.name)):
+            rows, table_bytes = self._with_size(table, rows)
+            layout = Layout(dict(table.columns), table.split.fitted(rows, table_bytes), self.version)
+        layout = replace(layout, version=self.version, batches=layout.batches + 1)
+        within = replace(layout, split=replace(layout.split, appended=False))
+        batch = self.store.folder(f"{table.name}/{BATCH}={layout.batches}", within)
+        self._write_in_place(table, layout, batch, rows, gather)
+        return batch
+
+    def _write_in_place(
+        self, table: Table, layout: Layout, folder: PartitionedFolder, rows: DataFrame, gather: bool
+    ) -> None:
+        if self.store.version() >= self.version:
+            raise FileExistsError(f"{self.store.root} was changed by another run")
+        folder.write_anew(rows, gather)
+        self.tables[table.name] = layout
+        self._scans.pop(table.name, None)
+
+    def _scan(self, name: str) -> DataFrame:
+        """A table's files are listed once per change."""
+        if name not in self._scans:
+            layout = self.tables[name]
+            rows = self.store.folder(name, layout).scan()
+            self._scans[name] = rows.where(F.col(BATCH) <= layout.batches) if layout.split.appended else rows
+        return self._scans[name]
+
+    def _stage_rows(self, rows: DataFrame) -> tuple[TemporaryFolder, DataFrame]:
+        folder = temporary_folder(self.store.spark, f"{self.store.root}/_staging", "rows")
+        rows.write.parquet(folder.uri, "append")
+        return folder, self.store.spark.read.schema(rows.schema).parquet(folder.uri)
+
+    def _with_size(self, table: Table, rows: DataFrame) -> tuple[DataFrame, int]:
+        """The rows of a new table and its size in bytes, for which they are staged unless an export tells it."""
+        if not table.split.follows_size or self._export(table):
+            return rows, self._size(table)
+        folder, staged = self._stage_rows(rows)
+        return staged, folder.size()
+
+    def _size(self, table: Table) -> int:
+        """About how many bytes the table, or the one that it is partitioned like, has with the edits so far."""
+        table = table.partitioned_like or table
+        edit = self._edits.get(table.name)
+        added_bytes = edit.added_bytes if edit else 0
+        if edit and edit.outdated is None:
+            return added_bytes
+        stored = Folder(self.store.spark, f"{self.store.root}/{table.name}")
+        current = stored if table.name in self.tables else self._export(table)
+        return added_bytes + (current.size() if current and table.split.follows_size else 0)
+
+    def _export(self, table: Table) -> Folder | None:
+        export = self.store.seed_dir and Folder(self.store.spark, table_path(self.store.seed_dir, table))
+        return export if export and export.exists() else None
 
 
 def scratch_store(spark: SparkSession, seed_dir: str | None = None) -> TableStore:
@@ -272,12 +356,12 @@ def _declared(table: Table, rows: DataFrame) -> DataFrame:
     return rows.selectExpr(*(f"CAST({name} AS {kind})" for name, kind in table.columns.items()))
 
 
-def _version_mark(table: Table) -> str:
-    return f"version_of_{table.name}"
+def _marker_name(version: int) -> str:
+    return f"_commits/{version:010d}.json"
 
 
-def _manifest_name(version: int) -> str:
-    return f"_manifests/{version:010d}.json"
+def _done_name(version: int) -> str:
+    return f"_commits/{version:010d}.done"
 
 
 def _last_present(is_present: Callable[[int], bool]) -> int:

@@ -30,10 +30,15 @@ def list_tree(spark: SparkSession, root: str) -> DataFrame:
 
     The root, its folders and their subfolders are listed by three stages, with the folders dealt out between them.
     """
-    uri, tasks = Folder(spark, root).uri, spark.sparkContext.defaultParallelism
-    start = spark.range(1, numPartitions=1).selectExpr("''", "bigint(null)", "bigint(null)").toDF(*_LISTING.names)
-    top_folders = _open_folders(start, uri, recursive=False).where("size_bytes IS NULL")
-    within = _open_folders(top_folders.repartition(tasks, "file_path"), uri, recursive=False)
+    start = _as_folders(spark.range(1, numPartitions=1).selectExpr("''"))
+    top_folders = _open_folders(start, Folder(spark, root).uri, recursive=False).where("size_bytes IS NULL")
+    return list_folders(top_folders.select("file_path"), root)
+
+
+def list_folders(names: DataFrame, root: str) -> DataFrame:
+    """What ``list_tree`` gives for the top-level folders with these names."""
+    uri, tasks = Folder(names.sparkSession, root).uri, names.sparkSession.sparkContext.defaultParallelism
+    within = _open_folders(_as_folders(names).repartition(tasks, "file_path"), uri, recursive=False)
     listing = _open_folders(within.repartition(tasks, "file_path"), uri, recursive=True).where("size_bytes IS NOT NULL")
     return listing.select("file_path", "size_bytes", F.timestamp_micros("modified_us").alias("modified_at"))
 
@@ -77,7 +82,7 @@ def restore_archive(archive: DataFrame, root: str) -> None:
     uri = Folder(archive.sparkSession, root).uri
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = _open(uri)
+        files, base = open_file_system(uri)
         for batch in batches:
             for name, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 if not {"", ".", ".."}.isdisjoint(name.split("/")):
@@ -91,11 +96,20 @@ def restore_archive(archive: DataFrame, root: str) -> None:
     files.mapInArrow(write_files, "files bigint").write.format("noop").mode("append").save()
 
 
+def open_file_system(uri: str) -> tuple[fs.FileSystem, str]:
+    """The Arrow file system and path of a qualified Hadoop path."""
+    return fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe="/:@"))
+
+
+def _as_folders(names: DataFrame) -> DataFrame:
+    return names.selectExpr("*", "bigint(null) AS size", "bigint(null) AS time").toDF(*_LISTING.names)
+
+
 def _open_folders(entries: DataFrame, uri: str, recursive: bool) -> DataFrame:
     """Replace each folder of a listing, which is an entry without a size, by what is in it."""
 
     def open_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = _open(uri)
+        files, base = open_file_system(uri)
         for batch in batches:
             yield batch.filter(batch["size_bytes"].is_valid()).cast(_LISTING)
             found = (
@@ -124,7 +138,7 @@ def _read_blocks(blocks: DataFrame, uri: str, block_bytes: int) -> DataFrame:
     """Add ``text``: the whole lines that start within each block."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, base = _open(uri)
+        files, base = open_file_system(uri)
         for batch in batches:
             done, texts, held = 0, [], 0
             for name, start in zip(batch["file_path"].to_pylist(), batch["block_start"].to_pylist()):
@@ -148,8 +162,3 @@ def _line_start(file: pa.NativeFile, offset: int) -> int:
             return offset + line_feed
         offset += len(window)
     return min(offset, size)
-
-
-def _open(uri: str) -> tuple[fs.FileSystem, str]:
-    """The Arrow file system and path of a qualified Hadoop path."""
-    return fs.FileSystem.from_uri(quote(uri.replace("s3a://", "s3://", 1), safe="/:@"))

@@ -7,15 +7,16 @@ from pyspark.sql.streaming import DataStreamWriter
 from tracklore.functions.geo import Position, haversine_m, is_invalid, is_valid
 from tracklore.functions.times import utc_date
 from tracklore.navigation.breadcrumbs import has_plausible_speed, has_valid_location, is_stopped
+from tracklore.navigation.lookups import TRIP_OWNERS
 from tracklore.navigation.places import link_places
 from tracklore.schemas import GPS_TRACES, KNOWN_PLACES, TRIPS, Table
-from tracklore.sources.partitions import ByHash, ByTime
+from tracklore.sources.partitions import Split
 from tracklore.sources.scratch import materialize
 from tracklore.sources.store import Change, TableStore
-from tracklore.streaming.sink import into_store, unseen
+from tracklore.streaming.sink import BY_RECORDING_DAY, into_store, unseen
 
-LANDED = Table("landed_breadcrumbs", GPS_TRACES.columns, split=ByTime("recorded_at"))
-QUARANTINED = Table("quarantined_breadcrumbs", GPS_TRACES.columns, split=ByTime("recorded_at"))
+LANDED = Table("landed_breadcrumbs", GPS_TRACES.columns, split=BY_RECORDING_DAY)
+QUARANTINED = Table("quarantined_breadcrumbs", GPS_TRACES.columns, split=BY_RECORDING_DAY)
 
 ARRIVALS = Table(
     "place_arrivals",
@@ -26,9 +27,10 @@ ARRIVALS = Table(
         "arrived_at": "timestamp",
         "last_inside_at": "timestamp",
         "closest_m": "double",
+        "trip_created_at": "timestamp",
     },
     key=("trip_id",),
-    split=ByHash("trip_id"),
+    split=Split(time="trip_created_at", hashed=("trip_id",)),
 )
 
 SPEED_READINGS = Table(
@@ -41,7 +43,7 @@ SPEED_READINGS = Table(
         "area_x": "bigint",
         "speed_mps": GPS_TRACES.columns["speed_mps"],
     },
-    split=ByTime("recorded_at"),
+    split=BY_RECORDING_DAY,
 )
 AREA_SPEEDS = Table(
     "area_speeds",
@@ -55,7 +57,7 @@ AREA_SPEEDS = Table(
         "speed_sum": "decimal(28,3)",
     },
     key=("window_start", "area_y", "area_x"),
-    split=ByTime("window_start"),
+    split=Split(time="window_start", hashed=("area_y", "area_x")),
 )
 
 AREAS_PER_DEGREE = 100
@@ -90,30 +92,24 @@ def daily_landings(store: TableStore) -> DataFrame:
 def detect_arrivals(stream: DataFrame, store: TableStore) -> DataStreamWriter:
     """Keep, per trip, when it was first and last inside its destination place and how close it came.
 
-    The trips and places are those stored when the stream starts. Extremes ignore repeats and order, so
-    those of a batch are merged into the stored ones, and the stream itself keeps no state.
+    A batch looks up only its own trips and their users' places. Extremes ignore repeats and order, so those
+    of a batch are merged into the stored ones, and the stream itself keeps no state.
     """
-    places = store.read(KNOWN_PLACES)
-    circles = places.where(is_valid(Position.of("location")))
-    destinations = materialize(
-        link_places(store.read(TRIPS), places)
-        .selectExpr("id AS trip_id", "user_id", "dest_place_id AS place_id")
-        .join(circles.selectExpr("id AS place_id", "location AS centre", "radius_m"), "place_id")
-    )
     extremes = {"arrived_at": F.min, "last_inside_at": F.max, "closest_m": F.min}
 
     def reduced(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("trip_id", "user_id", "place_id").agg(*(pick(n).alias(n) for n, pick in extremes.items()))
+        per_trip = rows.groupBy("trip_id", "trip_created_at", "user_id", "place_id")
+        return per_trip.agg(*(pick(name).alias(name) for name, pick in extremes.items()))
 
     def merge_batch(change: Change, batch: DataFrame) -> None:
         inside = (
-            batch.join(destinations, "trip_id")
+            batch.join(_destinations(change, batch), "trip_id")
             .withColumn("closest_m", haversine_m(Position.of("centre"), Position.of("location")))
             .where("closest_m <= radius_m")
             .withColumns({"arrived_at": F.col("recorded_at"), "last_inside_at": F.col("recorded_at")})
         )
         arrivals = materialize(reduced(inside))
-        earlier = change.read_or_empty(ARRIVALS, near=arrivals).join(arrivals, "trip_id", "left_semi")
+        earlier = change.read_or_empty(ARRIVALS, near=arrivals).join(arrivals, ["trip_id", "place_id"], "left_semi")
         change.upsert(ARRIVALS, reduced(arrivals.unionByName(earlier)))
 
     return into_store(stream.where(has_valid_location()), store, ARRIVALS.name, merge_batch)
@@ -140,3 +136,16 @@ def track_area_speeds(
         change.upsert(AREA_SPEEDS, merged.withColumn("mean_speed_mps", mean))
 
     return into_store(readings.select(*SPEED_READINGS.columns), store, AREA_SPEEDS.name, add_batch)
+
+
+def _destinations(change: Change, breadcrumbs: DataFrame) -> DataFrame:
+    """The trips of these breadcrumbs that lead to a place, with its ``centre`` and ``radius_m``."""
+    ids = breadcrumbs.selectExpr("trip_id AS id")
+    owners = materialize(TRIP_OWNERS.near(change, ids, "id").join(ids.distinct(), "id", "left_semi"))
+    trips, places = (change.read(table, near=owners) for table in (TRIPS, KNOWN_PLACES))
+    circles = places.where(is_valid(Position.of("location")))
+    return materialize(
+        link_places(trips.join(owners, "id", "left_semi"), places)
+        .selectExpr("id AS trip_id", "created_at AS trip_created_at", "user_id", "dest_place_id AS place_id")
+        .join(circles.selectExpr("id AS place_id", "location AS centre", "radius_m"), "place_id")
+    )

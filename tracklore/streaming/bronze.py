@@ -1,8 +1,8 @@
 """Continuous bronze ingest, file by file instead of user by user.
 
-Spark's file stream would list the tree on one machine, remember every path, and overlook names that start with a
-dot or an underscore. Here the stream is only a clock: on each tick, tasks list the tree, and the stored ledger of
-ingested files tells which tracks are new. That ledger is all the state there is, so any run may follow any other.
+The stream names the users whose folder of tracks has changed. Only their files are listed, and only their partitions
+of the ledger are read to tell which tracks are new. The ledger is committed together with the points, so a folder may
+be named any number of times, and a stream may follow a batch run.
 """
 
 import math
@@ -13,24 +13,31 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from tracklore.plans import bronze
 from tracklore.sources import raw_logs
-from tracklore.sources.scratch import materialize, scratch_dir, scratch_scope
+from tracklore.sources.scratch import materialize, scratch_scope
 from tracklore.sources.store import Change, TableStore
+from tracklore.sources.tree import list_folders
+from tracklore.sources.tree_stream import changed_folders
 
 
 def ingest_tracks(store: TableStore, raw_root: str, files_per_batch: int | None = None) -> DataStreamWriter:
     """A writer that runs ``ingest_new_tracks`` on every trigger. The caller picks the trigger and starts it."""
-    clock = store.spark.readStream.format("rate-micro-batch").option("rowsPerBatch", 1).load()
-    writer = clock.writeStream.foreachBatch(lambda *_: ingest_new_tracks(store, raw_root, files_per_batch))
-    return writer.option("checkpointLocation", scratch_dir(store.spark, "clock"))
+    users = changed_folders(store.spark, raw_root, raw_logs.TRACK_FOLDER).toDF("user_id")
+    writer = users.writeStream.foreachBatch(lambda batch, _: ingest_new_tracks(store, raw_root, batch, files_per_batch))
+    return writer.option("checkpointLocation", f"{store.root}/_streams/{bronze.BRONZE.name}")
 
 
-def ingest_new_tracks(store: TableStore, raw_root: str, files_per_batch: int | None = None) -> None:
-    """Append each track file that the store lacks to bronze, labelled from its user's current diary.
+def ingest_new_tracks(store: TableStore, raw_root: str, users: DataFrame, files_per_batch: int | None = None) -> None:
+    """Append each track file of these users that the store lacks to bronze, labelled from the user's current diary.
 
-    Files must appear whole. They are published in batches of about ``files_per_batch``, or all at once.
+    Files must appear whole. They are committed in batches of about ``files_per_batch``, or all at once.
     """
+    store.recover()
     with scratch_scope():
-        files, ingested = bronze.list_raw_files(store, raw_root), store.read_or_empty(bronze.INGESTED_FILES)
+        users = materialize(users)
+        if users.isEmpty():
+            return
+        files = materialize(raw_logs.with_user(list_folders(users, raw_root)))
+        ingested = store.read_or_empty(bronze.INGESTED_FILES, near=users)
         new = materialize(files.where(raw_logs.is_track_file()).join(ingested, "file_path", "left_anti"))
         count = new.count()
         batches = math.ceil(count / files_per_batch) if files_per_batch else min(count, 1)
@@ -43,8 +50,6 @@ def ingest_new_tracks(store: TableStore, raw_root: str, files_per_batch: int | N
 
 def _append_tracks(change: Change, tracks: DataFrame, diaries: DataFrame, raw_root: str) -> None:
     logs = bronze.append_logs(change, materialize(tracks.unionByName(diaries)), raw_root)
-    # A diary is read again for each batch of its user's tracks, but its faults are quarantined only once.
-    quarantined = change.read_or_empty(bronze.REJECTED_LINES, near=logs.rejected_diary_lines)
-    diary_lines = logs.rejected_diary_lines.join(quarantined, ["file_path", "line_no"], "left_anti")
-    change.append(bronze.REJECTED_LINES, logs.rejected_track_lines.unionByName(diary_lines))
-    change.append(bronze.INGESTED_FILES, tracks.withColumn("run_no", F.lit(bronze.count_run(change))))
+    # A diary is read again for each batch of its user's tracks, and its faults then replace the earlier ones.
+    change.upsert(bronze.REJECTED_LINES, logs.rejected_lines)
+    change.upsert(bronze.INGESTED_FILES, tracks.withColumn("run_no", F.lit(bronze.count_run(change))))

@@ -7,11 +7,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from tracklore.functions.times import each_day
 from tracklore.navigation.feedback import apply_feedback, with_step
+from tracklore.navigation.lookups import STEP_LINKS
 from tracklore.navigation.post_trip import UPDATES, apply_trips
 from tracklore.navigation.trips import completed
-from tracklore.schemas import ROUTE_STEPS, Table
-from tracklore.sources.partitions import ByHash
+from tracklore.schemas import Table
+from tracklore.sources.partitions import Split
+from tracklore.sources.scratch import materialize
 from tracklore.sources.store import Change, TableStore
 from tracklore.streaming.sink import into_store
 
@@ -27,7 +30,7 @@ REVIEW_EVENTS = Table(
         "feedback_id": "string",
         "sentiment": "string",
     },
-    split=ByHash("trip_id"),
+    split=Split(time="event_at", appended=True),
 )
 TRIP_REVIEWS = Table(
     "trip_reviews",
@@ -37,9 +40,10 @@ TRIP_REVIEWS = Table(
         "feedback_count": "bigint",
         "disliked_count": "bigint",
         "first_feedback_at": "timestamp",
+        "ended_at": "timestamp",
     },
     key=("trip_id",),
-    split=ByHash("trip_id"),
+    split=Split(time="ended_at", hashed=("trip_id",)),
 )
 
 
@@ -73,7 +77,8 @@ def match_reviews(
 ) -> DataStreamWriter:
     """Keep, per finished trip, the feedback that its user gave soon after arriving.
 
-    Whichever side comes first waits in the event log, and every new event has its trip matched again.
+    Whichever side comes first waits in the event log, and every new event has its trip matched again. Only the days
+    of that log within reach of the batch are read.
     """
     arrivals = completed(trips).where("ended_at IS NOT NULL")
     events = arrivals.selectExpr("id AS trip_id", "user_id", "ended_at AS event_at").unionByName(
@@ -81,23 +86,31 @@ def match_reviews(
         allowMissingColumns=True,
     )
 
+    within_us = within // timedelta(microseconds=1)
+
+    def events_of(change: Change, anchors: DataFrame, shift_us: int) -> DataFrame:
+        """The events of the anchors' trips, on the days from each anchor's time to so much before or after it."""
+        shifted = F.timestamp_micros(F.unix_micros("event_at") + shift_us)
+        days = anchors.select(each_day(F.col("event_at"), shifted).alias("event_at"))
+        return change.read(REVIEW_EVENTS, near=days).join(anchors, _OWN_TRIP, "left_semi").distinct()
+
     def apply_batch(change: Change, batch: DataFrame) -> None:
-        opinions = with_step(batch.where("feedback_id IS NOT NULL").drop("trip_id"), change.read(ROUTE_STEPS))
-        located = batch.unionByName(opinions.drop("segment_id")).where("trip_id IS NOT NULL")
-        touched = change.append(REVIEW_EVENTS, located).select(_OWN_TRIP).distinct()
-        history = change.read(REVIEW_EVENTS, near=touched).join(touched, _OWN_TRIP, "left_semi").distinct()
-        change.upsert(TRIP_REVIEWS, _reviews(history, within))
+        given = batch.where("feedback_id IS NOT NULL").drop("trip_id")
+        opinions = with_step(given, STEP_LINKS.near(change, given, "step_id")).drop("segment_id")
+        added = change.append(REVIEW_EVENTS, batch.unionByName(opinions).where("trip_id IS NOT NULL"))
+        ends = materialize(events_of(change, added, -within_us).where("feedback_id IS NULL"))
+        reviews = events_of(change, ends, within_us).where("feedback_id IS NOT NULL")
+        change.upsert(TRIP_REVIEWS, _reviews(ends, reviews, within_us))
 
     return into_store(events, store, TRIP_REVIEWS.name, apply_batch)
 
 
-def _reviews(events: DataFrame, within: timedelta) -> DataFrame:
-    arrivals = events.where("feedback_id IS NULL").selectExpr(*_OWN_TRIP, "event_at AS ended_at")
-    delay = F.unix_micros("event_at") - F.unix_micros("ended_at")
-    in_time = delay.between(0, within // timedelta(microseconds=1))
+def _reviews(arrivals: DataFrame, feedback: DataFrame, within_us: int) -> DataFrame:
+    in_time = (F.unix_micros("event_at") - F.unix_micros("ended_at")).between(0, within_us)
     return (
-        arrivals.join(events.where("feedback_id IS NOT NULL"), _OWN_TRIP, "left")
-        .groupBy(_OWN_TRIP)
+        arrivals.selectExpr(*_OWN_TRIP, "event_at AS ended_at")
+        .join(feedback, _OWN_TRIP, "left")
+        .groupBy(*_OWN_TRIP, "ended_at")
         .agg(
             F.count_if(in_time).alias("feedback_count"),
             F.count_if(in_time & (F.col("sentiment") == "disliked")).alias("disliked_count"),

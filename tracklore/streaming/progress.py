@@ -2,9 +2,11 @@
 
 A late breadcrumb changes the steps on both sides of it, so earlier points must stay available. They are
 summarised per trip and hour. A batch recomputes only the hours it touches, then stitches each touched trip's
-hours together.
+hours together. Both results are split by their start, so a batch overwrites only recent partitions.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
@@ -15,9 +17,10 @@ from tracklore.navigation.breadcrumbs import has_valid_location, measure_step
 from tracklore.operators.joins import within_range_of
 from tracklore.operators.picks import keep_first
 from tracklore.schemas import POINT, Table
-from tracklore.sources.partitions import ByHash, ByTime
+from tracklore.sources.partitions import Split
+from tracklore.sources.scratch import materialize, run_together
 from tracklore.sources.store import Change, TableStore
-from tracklore.streaming.sink import into_store
+from tracklore.streaming.sink import BY_RECORDING_DAY, into_store
 
 _HOUR = ["trip_id", "hour"]
 _STRETCH = {
@@ -28,19 +31,20 @@ _STRETCH = {
     "last_lat": "double",
     "distance_m": "double",
 }
+_BY_START = Split(time="first_at", hashed=("trip_id",))
 
 PROGRESS_POINTS = Table(
     "progress_points",
     {"trip_id": "string", "hour": "bigint", "id": "bigint", "recorded_at": "timestamp", "location": POINT},
-    split=ByTime("recorded_at"),
+    split=BY_RECORDING_DAY,
 )
 PROGRESS_HOURS = Table(
     "progress_hours",
     {"trip_id": "string", "hour": "bigint", **_STRETCH, "first_lon": "double", "first_lat": "double"},
     key=tuple(_HOUR),
-    split=ByHash("trip_id"),
+    split=_BY_START,
 )
-TRIP_PROGRESS = Table("trip_progress", {"trip_id": "string", **_STRETCH}, key=("trip_id",), split=ByHash("trip_id"))
+TRIP_PROGRESS = Table("trip_progress", {"trip_id": "string", **_STRETCH}, key=("trip_id",), split=_BY_START)
 
 
 def track_progress(stream: DataFrame, store: TableStore) -> DataStreamWriter:
@@ -51,18 +55,27 @@ def track_progress(stream: DataFrame, store: TableStore) -> DataStreamWriter:
 
 
 def _apply_batch(change: Change, batch: DataFrame) -> None:
-    added = change.append(PROGRESS_POINTS, batch)
-    recent = within_range_of(change.read(PROGRESS_POINTS, near=added), added, "hour")
-    history = recent.join(added.select(_HOUR).distinct(), _HOUR, "left_semi")
+    touched = materialize(batch.groupBy(_HOUR).agg(F.min("recorded_at").alias("recorded_at")))
+    recent = within_range_of(change.read_or_empty(PROGRESS_POINTS, near=touched), touched, "hour")
+    history = recent.join(touched, _HOUR, "left_semi").unionByName(batch)
     points = keep_first(history, ["trip_id", "recorded_at"], ["id"])
     ends = {"at": F.col("recorded_at"), "lon": F.col("location.lon"), "lat": F.col("location.lat")}
     lone_stretches = points.withColumns(
         {f"{end}_{name}": value for end in ("first", "last") for name, value in ends.items()}
         | {"point_count": F.lit(1), "distance_m": F.lit(0.0)}
     )
-    trips = change.upsert(PROGRESS_HOURS, _stitch(lone_stretches, _HOUR)).select("trip_id").distinct()
-    hours = change.read(PROGRESS_HOURS, near=trips).join(trips, "trip_id", "left_semi")
-    change.upsert(TRIP_PROGRESS, _stitch(hours, ["trip_id"]))
+    of_trips = change.read_or_empty(PROGRESS_HOURS, near=touched).join(touched, "trip_id", "left_semi")
+    earlier, renewed, _ = run_together(
+        batch.sparkSession,
+        [
+            partial(materialize, of_trips),
+            partial(change.upsert, PROGRESS_HOURS, _stitch(lone_stretches, _HOUR)),
+            partial(change.append, PROGRESS_POINTS, batch),
+        ],
+    )
+    hours = earlier.join(touched, _HOUR, "left_anti").unionByName(renewed)
+    # A late breadcrumb may move a trip's start, and so its row, to an earlier day.
+    change.upsert(TRIP_PROGRESS, _stitch(hours, ["trip_id"]), dropped=earlier.select("trip_id", "first_at"))
 
 
 def _stitch(stretches: DataFrame, keys: list[str]) -> DataFrame:

@@ -14,7 +14,7 @@ from tracklore.schemas import (
     TRIPS,
 )
 from tracklore.sources.raw_logs import is_diary_file
-from tracklore.sources.scratch import scratch_dir
+from tracklore.sources.scratch import materialize, scratch_dir
 from tracklore.sources.store import scratch_store
 from tracklore.sources.tables import read_table
 from tracklore.sources.tree import restore_archive
@@ -52,7 +52,7 @@ def stream_place_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
     """When each trip reached its destination place."""
     store = scratch_store(spark, seed_dir=data_dir)
     run_available(breadcrumbs.detect_arrivals(_breadcrumbs(spark, data_dir), store))
-    return store.read_or_empty(breadcrumbs.ARRIVALS)
+    return store.read_or_empty(breadcrumbs.ARRIVALS).drop("trip_created_at")
 
 
 def stream_area_speeds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,7 +90,7 @@ def stream_trip_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     store = scratch_store(spark, seed_dir=data_dir)
     trips, feedback = (replay_table(spark, data_dir, table, "created_at") for table in (TRIPS, STEP_FEEDBACK))
     run_available(learning.match_reviews(trips, feedback, store))
-    return store.read_or_empty(learning.TRIP_REVIEWS)
+    return store.read_or_empty(learning.TRIP_REVIEWS).drop("ended_at")
 
 
 def erase_streamed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,7 +105,7 @@ def erase_streamed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     run_available(learning.learn_from_trips(trips, store, ["routes"]))
     run_available(learning.learn_from_feedback(feedback, store, refine_profiles=False))
 
-    before = erasure.rows_per_owner(store).withColumnRenamed("count", "rows_before")
+    before = materialize(erasure.rows_per_owner(store).withColumnRenamed("count", "rows_before"))
     erasure.erase_from_streams(store, store.read(APP_USERS).where("auth_uid IS NULL"))
     after = erasure.rows_per_owner(store).withColumnRenamed("count", "rows_after")
     return before.join(after, ["table_name", "user_id"], "left").fillna(0)

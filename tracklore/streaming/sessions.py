@@ -8,27 +8,30 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tracklore.functions.times import SECONDS_PER_DAY, SECONDS_PER_HOUR, elapsed_seconds, time_slot
+from tracklore.functions.times import SECONDS_PER_HOUR, each_day, elapsed_seconds, time_slot
+from tracklore.navigation.lookups import TRIP_OWNERS
 from tracklore.navigation.trips import with_trip
-from tracklore.schemas import TRIPS, Table
-from tracklore.sources.partitions import ByHash, ByTime
+from tracklore.schemas import Table
+from tracklore.sources.partitions import Split
 from tracklore.sources.scratch import materialize
 from tracklore.sources.store import Change, TableStore
-from tracklore.streaming.sink import into_store, unseen
+from tracklore.streaming.sink import BY_RECORDING_DAY, into_store, unseen
 
 _EXTENT = {"started_at": "timestamp", "ended_at": "timestamp", "point_count": "bigint"}
 
 SESSION_POINTS = Table(
-    "session_points", {"id": "bigint", "trip_id": "string", "recorded_at": "timestamp"}, split=ByTime("recorded_at")
+    "session_points", {"id": "bigint", "trip_id": "string", "recorded_at": "timestamp"}, split=BY_RECORDING_DAY
 )
 SESSION_SPANS = Table(
-    "session_spans", {"user_id": "string", "trip_id": "string", "slot": "bigint", **_EXTENT}, split=ByTime("started_at")
+    "session_spans",
+    {"user_id": "string", "trip_id": "string", "slot": "bigint", **_EXTENT},
+    split=Split(time="started_at", appended=True),
 )
 SESSIONS = Table(
     "driving_sessions",
     {"user_id": "string", **_EXTENT, "trip_count": "bigint"},
     key=("user_id", "started_at"),
-    split=ByHash("user_id"),
+    split=Split(time="started_at", hashed=("user_id",)),
 )
 
 
@@ -38,7 +41,7 @@ def track_sessions(stream: DataFrame, store: TableStore, max_gap_s: int = 2 * SE
     def apply_batch(change: Change, batch: DataFrame) -> None:
         new = change.append(SESSION_POINTS, unseen(change, batch, SESSION_POINTS))
         spans = (
-            with_trip(new, change.read(TRIPS), "user_id")
+            with_trip(new, TRIP_OWNERS.near(change, new, "trip_id"), "user_id")
             .groupBy("user_id", "trip_id", time_slot(F.col("recorded_at"), max_gap_s).alias("slot"))
             .agg(
                 F.min("recorded_at").alias("started_at"),
@@ -47,7 +50,8 @@ def track_sessions(stream: DataFrame, store: TableStore, max_gap_s: int = 2 * SE
             )
         )
         added = change.append(SESSION_SPANS, spans)
-        reopened = materialize(_sessions_around(change.read_or_empty(SESSIONS, near=added), added, max_gap_s))
+        stored = change.read_or_empty(SESSIONS, near=added.select("user_id"))
+        reopened = materialize(_sessions_around(stored, added, max_gap_s))
         periods = materialize(_periods(reopened.unionByName(added, allowMissingColumns=True)))
         change.upsert(SESSIONS, _merge_spans(_spans_within(change, periods), max_gap_s), dropped=reopened)
 
@@ -65,10 +69,8 @@ def _sessions_around(sessions: DataFrame, spans: DataFrame, max_gap_s: int) -> D
 
 
 def _spans_within(change: Change, periods: DataFrame) -> DataFrame:
-    days = F.sequence(*(time_slot(F.col(end), SECONDS_PER_DAY) for end in ("since", "until")))
-    each_day = periods.select(F.explode(days).alias("day"))
-    midnights = each_day.select(F.timestamp_seconds(F.col("day") * SECONDS_PER_DAY).alias("started_at"))
-    spans = change.read(SESSION_SPANS, near=midnights)
+    days = periods.select(each_day(F.col("since"), F.col("until")).alias("started_at"))
+    spans = change.read(SESSION_SPANS, near=days)
     return spans.join(periods, "user_id").where("started_at BETWEEN since AND until").select(spans.columns)
 
 

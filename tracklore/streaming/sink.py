@@ -13,9 +13,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from tracklore.navigation.accounts import without_erased
 from tracklore.operators.joins import within_range_of
 from tracklore.schemas import Table
+from tracklore.sources.partitions import Split
 from tracklore.sources.scratch import scratch_scope
 from tracklore.sources.store import Change, TableStore
 
+BY_RECORDING_DAY = Split(time="recorded_at", appended=True)
+
 
 def read_stream(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder, with the table's declared schema."""
@@ -28,17 +31,17 @@ def into_store(
 ) -> DataStreamWriter:
     """A writer that applies each batch to the store exactly once. The caller picks a trigger and starts it.
 
-    Spark repeats a batch after a failure. Its number is published with its tables, so a repeat is skipped. Rows of
+    Spark repeats a batch after a failure. Its number is committed with its tables, so a repeat is skipped. Rows of
     erased accounts are left out.
     """
     last_batch = f"last_batch_of_{name}"
 
     def apply_once(batch: DataFrame, batch_id: int) -> None:
         with scratch_scope(), store.change() as change:
-            published = change.marks.get(last_batch, -1)
-            if batch_id < published:
+            committed = change.marks.get(last_batch, -1)
+            if batch_id < committed:
                 raise RuntimeError(f"the checkpoint of stream {name} is older than the tables in {store.root}")
-            if batch_id > published:
+            if batch_id > committed:
                 apply(change, without_erased(change, batch))
                 change.marks[last_batch] = batch_id
 
