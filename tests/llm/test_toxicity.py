@@ -9,10 +9,11 @@ import pytest
 from tests.llm.corpus import documents, identified, prose, with_clashing_columns
 from tests.support import frame, records, run_sql, sample_dir
 from tracklore.llm.arrays import bounds_of
-from tracklore.llm.block_max import BlockMaxIndex
+from tracklore.llm.block_max import NOT_FOUND, BlockMaxIndex, Vectors
 from tracklore.llm.queries import toxicity_scores
 from tracklore.llm.tables import LABELS
-from tracklore.llm.toxicity import original_examples, platt_scaling, score_toxicity
+from tracklore.llm.toxicity import NeighbourVoting, platt_scaling, score_toxicity
+from tracklore.llm.word_weights import original_examples
 
 INSULTS = ["grumpkin", "snorfle", "blatherskite", "dunderpate"]
 
@@ -21,16 +22,34 @@ def labelled(spark, rows):
     return frame(spark, LABELS, ({"doc_id": doc_id, "toxic": toxic} for doc_id, toxic in rows))
 
 
+def sparse(rows):
+    return Vectors(rows.nonzero()[1], rows[rows > 0], bounds_of((rows > 0).sum(axis=1)))
+
+
+def finds_the_best(index, vectors, queries, count):
+    """For each query, whether the search gives just what all inner products do."""
+    for query, found, scores in zip(queries, *index.search(sparse(queries), count), strict=True):
+        products = vectors @ query
+        best = np.argsort(-products, kind="stable")[: min(count, np.count_nonzero(products))]
+        rest = count - len(best)
+        yield (found.tolist(), scores.tolist()) == ([*best, *[NOT_FOUND] * rest], [*products[best], *[0] * rest])
+
+
 @pytest.mark.parametrize(("count", "block"), [(1, 4), (10, 4), (10, 64), (1_000, 16)])
 def test_the_search_equals_brute_force_ties_included(count, block):
     draw = np.random.default_rng(0)
     vectors, queries = (draw.integers(1, 4, (rows, 30)) * (draw.random((rows, 30)) < 0.1) / 4 for rows in (700, 100))
-    index = BlockMaxIndex(vectors.nonzero()[1], vectors[vectors > 0], bounds_of((vectors > 0).sum(axis=1)), 30, block)
-    for query in queries:
-        products = vectors @ query
-        best = np.argsort(-products, kind="stable")[: min(count, np.count_nonzero(products))]
-        found, scores = index.search(np.flatnonzero(query), query[query > 0], count)
-        assert (found.tolist(), scores.tolist()) == (best.tolist(), products[best].tolist())
+    assert all(finds_the_best(BlockMaxIndex(sparse(vectors), 30, block), vectors, queries, count))
+
+
+@pytest.mark.parametrize("bound", ["_maxima", "_norms"])
+def test_on_terms_as_uneven_as_words_blocks_are_skipped_and_only_true_bounds_keep_the_search_exact(bound):
+    draw, shares = np.random.default_rng(0), 2 / np.arange(3, 503)
+    vectors, queries = (draw.integers(1, 65, (n, 500)) * (draw.random((n, 500)) < shares) / 64 for n in (3_000, 200))
+    index = BlockMaxIndex(sparse(vectors), 500, block=8)
+    assert all(finds_the_best(index, vectors, queries, 10))
+    getattr(index, bound)[:] *= 0.5
+    assert not all(finds_the_best(index, vectors, queries, 10))
 
 
 def test_scaling_recovers_the_true_chances():
@@ -72,7 +91,8 @@ def test_insults_that_are_each_rare_in_the_labels_count(spark):
     assert [near["toxic_share"] for near in rude["evidence"]] == [1, 1, 1]
 
 
-def test_the_evidence_is_nearest_by_the_cosine_over_all_words(spark):
+@pytest.mark.parametrize("voting", [NeighbourVoting(), NeighbourVoting(shard_bytes=20_000, broadcast_words=100)])
+def test_the_evidence_and_the_vote_are_those_of_the_cosine_over_all_words(spark, voting):
     texts = [f"{prose(60, n)} {'and ' * (n % 3)}{prose(3, n)}" for n in range(140)]
     toxic, bags = np.arange(100) % 5 == 0, [Counter(text.split()) for text in texts]
     words = sorted(set().union(*bags))
@@ -84,11 +104,24 @@ def test_the_evidence_is_nearest_by_the_cosine_over_all_words(spark):
     vectors = has * (1 + np.log(np.maximum(counts, 1))) * weights
     vectors /= np.linalg.norm(vectors, axis=1, keepdims=True)
 
-    scored = score_toxicity(documents(spark, texts), labelled(spark, enumerate(map(int, toxic))))
+    scored, votes = score_toxicity(documents(spark, texts), labelled(spark, enumerate(map(int, toxic))), voting), []
     for row, cosines in zip(records(scored, "doc_id"), vectors @ vectors[:100].T, strict=True):
-        nearest = np.argsort(-cosines)[:3]
-        assert [near["example_id"] for near in row["evidence"]] == nearest.tolist()
-        assert [near["similarity"] for near in row["evidence"]] == pytest.approx(cosines[nearest], rel=1e-5)
+        nearest = np.argsort(-cosines)[:15]
+        assert [near["example_id"] for near in row["evidence"]] == nearest[:3].tolist()
+        assert [near["similarity"] for near in row["evidence"]] == pytest.approx(cosines[nearest[:3]], rel=1e-5)
+        clean, vote = cosines[nearest] * ~toxic[nearest], np.average(toxic[nearest], None, 1 / (1.05 - cosines[nearest]))
+        votes.append([np.log(1 / row["score"] - 1), 1, vote, clean.mean(), clean.max()])
+    log_odds, inputs = np.hsplit(np.array(votes), [1])
+    assert log_odds.std() > 0.1 and inputs @ np.linalg.lstsq(inputs, log_odds)[0] == pytest.approx(log_odds, abs=1e-3)
+
+
+def test_the_index_takes_as_many_bytes_of_each_class_and_every_text_is_scored(spark):
+    texts = [f"{prose(60, n)} {INSULTS[0] * (n % 10 == 0)}" for n in range(200)] + [f"{prose(9_000, 0)} {INSULTS[0]}"]
+    labels, voting = [(n, int(n % 10 == 0)) for n in range(201)], NeighbourVoting(index_bytes=12_000, evidence=15)
+    scored = records(score_toxicity(documents(spark, texts), labelled(spark, labels), voting), "doc_id")
+    indexed = Counter(n % 10 == 0 for n in {near["example_id"] for row in scored for near in row["evidence"]})
+    assert 10 <= min(indexed.values()) <= max(indexed.values()) <= 13
+    assert min(row["score"] for row in scored[:200:10]) > np.median([row["score"] for row in scored])
 
 
 @pytest.mark.parametrize(("texts", "labels"), [([], []), ([], [(1, 1)]), (["a", None], []), (["a", None], [(0, 0)])])

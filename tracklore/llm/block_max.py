@@ -1,86 +1,110 @@
 """Exact top-k inner products of sparse non-negative vectors, with a block-max inverted index.
 
 After Ding and Suel, "Faster Top-k Document Retrieval Using Block-Max Indexes" (2011), in the MaxScore order that
-suits queries of hundreds of terms. A search adds up the short postings of its rare terms. The common terms, whose
-postings would be most of the work, record their greatest weight per block of vectors. That bounds what they can add,
-so their weights are read only for the vectors that may still reach the k-th best. All sums have single precision.
+suits queries of hundreds of terms. A search adds up the short postings of its rare terms. The long postings, which
+would be most of the work, record their greatest weight per block of vectors. That bounds what they can add, so their
+weights are read only for the blocks that may still reach the k-th best.
+
+Weights are rounded to binary fractions whose products add up without error. So a score does not depend on the order
+of its sum, nor on the other queries that are searched with it.
 """
 
-from collections.abc import Iterator
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 
-from tracklore.llm.arrays import bounds_of, range_indexes, run_bounds
+from tracklore.llm.arrays import bounds_of, range_indexes
+
+NOT_FOUND = -1
 
-# A term is common if more than this share of the vectors have it. That decides the cost of a search, not its result.
-_COMMON_SHARE = 1 / 6
-# How many weights are handled at once.
+# A posting is long if more than this share of the vectors are in it. That decides the cost of a search, not its result.
+_LONG_SHARE = 1 / 16
+# How many scores are worked on together.
 _AT_ONCE = 1 << 18
-# Bounds are raised by this factor, so that rounding cannot put one below its score.
-_ROUNDING = 1.0001
+_VECTOR_UNIT, _QUERY_UNIT = 2.0**-24, 2.0**-16
+
+
+class Vectors(NamedTuple):
+    """Vector ``i`` has the distinct ``terms`` and their ``weights`` between ``bounds[i]`` and ``bounds[i + 1]``."""
+
+    terms: np.ndarray
+    weights: np.ndarray
+    bounds: np.ndarray
+
+    def owners(self) -> np.ndarray:
+        return np.repeat(np.arange(len(self.bounds) - 1), np.diff(self.bounds))
+
+    def part(self, first: int, end: int) -> "Vectors":
+        own = slice(self.bounds[first], self.bounds[end])
+        return Vectors(self.terms[own], self.weights[own], self.bounds[first : end + 1] - self.bounds[first])
 
 
 class BlockMaxIndex:
-    """Vector ``i`` has the ``terms`` and ``weights`` between its ``bounds``. Similar ones should be neighbours."""
-
-    def __init__(self, terms: np.ndarray, weights: np.ndarray, bounds: np.ndarray, dimensions: int, block: int = 64):
-        lengths, blocks = np.zeros(dimensions, np.int64), -(-(len(bounds) - 1) // block)
-        np.add.at(lengths, terms, 1)
-        self._is_common = lengths > _COMMON_SHARE * (len(bounds) - 1)
-        self._common_terms, self._bounds = np.flatnonzero(self._is_common), bounds_of(lengths * ~self._is_common)
-        self._common = np.zeros((blocks * block, len(self._common_terms)), np.float32)
-        self._vectors, self._weights = np.zeros(self._bounds[-1], np.int32), np.zeros(self._bounds[-1], np.float32)
-
-        free = self._bounds[:-1].copy()
-        for first, end in _parts(np.diff(bounds)):
-            vector = np.repeat(np.arange(first, end), np.diff(bounds[first : end + 1]))
-            term, weight = terms[bounds[first] : bounds[end]], weights[bounds[first] : bounds[end]]
-            common = self._is_common[term]
-            self._common[vector[common], np.searchsorted(self._common_terms, term[common])] = weight[common]
-            rare = np.flatnonzero(~common)[np.argsort(term[~common], kind="stable")]
-            present, counts = np.unique(term[rare], return_counts=True)
-            places = range_indexes(free[present], free[present] + counts)
-            self._vectors[places], self._weights[places] = vector[rare], weight[rare]
-            free[present] += counts
-        self._maxima = self._common.reshape(blocks, block, len(self._common_terms)).max(axis=1).T.copy()
-        self._norms = np.sqrt(np.einsum("ij,ij->i", self._common, self._common)).reshape(blocks, block)
-
-    def search(self, terms: np.ndarray, weights: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
-        """The numbers and scores of the ``count`` best vectors that share a term; on ties, the lower numbers."""
-        common, weights = self._is_common[terms], weights.astype(np.float32)
-        columns, factors = np.searchsorted(self._common_terms, terms[common]), np.zeros(len(self._maxima), np.float32)
-        factors[columns] = weights[common]
-        sums = self._sum_postings(terms[~common], weights[~common])
-
-        def best_of(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            scores = sums[vectors] + np.einsum("ij,j->i", self._common.take(vectors, axis=0), factors)
-            top = np.flatnonzero(scores >= _bar(scores, count))
-            top = top[np.argsort(-scores[top], kind="stable")[:count]]
-            return vectors[top], scores[top]
+    """Vectors whose weights are at most 1. The more alike neighbouring ones are, the more blocks are skipped."""
+
+    def __init__(self, vectors: Vectors, dimensions: int, block: int = 64):
+        terms, weights, owners = vectors.terms, _rounded(vectors.weights, _VECTOR_UNIT), vectors.owners()
+        lengths, size = np.bincount(terms, minlength=dimensions), len(vectors.bounds) - 1
+        is_long, blocks = lengths > _LONG_SHARE * size, max(1, -(-size // block))
+        self._columns = np.where(is_long, np.cumsum(is_long) - 1, NOT_FOUND).astype(np.int32)
+
+        long = is_long[terms]
+        self._blocks = np.zeros((blocks, is_long.sum(), block), np.float32)
+        self._blocks[owners[long] // block, self._columns[terms[long]], owners[long] % block] = weights[long]
+        self._maxima = self._blocks.max(axis=2).T.astype(np.float64)
+        squares = np.bincount(owners[long], weights[long] ** 2, blocks * block)
+        self._norms = np.sqrt(squares).reshape(blocks, block) + _VECTOR_UNIT
+
+        short = np.flatnonzero(~long)[np.argsort(terms[~long], kind="stable")]
+        self._bounds = bounds_of(lengths * ~is_long).astype(np.int32)
+        self._vectors, self._weights = owners[short].astype(np.int32), weights[short].astype(np.float32)
+
+    def search(self, queries: Vectors, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Per query, a row with the numbers of the ``count`` best vectors that share a term, and one of their scores.
+
+        Ties go to the lower numbers. Rows are filled up with ``NOT_FOUND`` and scores of 0.
+        """
+        size, together = len(queries.bounds) - 1, max(1, _AT_ONCE // self._norms.size)
+        found, scores = np.full((size, count), NOT_FOUND), np.zeros((size, count))
+        for first, end in pairwise([*range(0, size, together), size]):
+            query, vector, score = self._contenders(queries.part(first, end), count)
+            order = np.lexsort([vector, -score, query])
+            rank = np.arange(len(order)) - np.searchsorted(query, query)
+            best, places = order[rank < count], (first + query[rank < count], rank[rank < count])
+            found[places], scores[places] = vector[best], score[best]
+        return found, scores
+
+    def _contenders(self, queries: Vectors, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Query, vector and score of all that are at least as good as their query's ``count``-th best, by query."""
+        owners, columns, size = queries.owners(), self._columns[queries.terms], len(queries.bounds) - 1
+        weights, long = _rounded(queries.weights, _QUERY_UNIT), columns != NOT_FOUND
+        factors = np.zeros((size, len(self._maxima)))
+        factors[owners[long], columns[long]] = weights[long]
+        sums = self._sum_postings(owners[~long], queries.terms[~long], weights[~long], size)
 
         # Where a block mixes unlike vectors, the product of the norms is the tighter bound.
-        rest = np.minimum((weights[common] @ self._maxima[columns])[:, None], self._norms * np.linalg.norm(factors))
-        leaders = sums.reshape(rest.shape).argmax(axis=1) + np.arange(0, rest.size, rest.shape[1])
-        likely = leaders[sums[leaders] >= _bar(sums[leaders], 4 * count)]
-        bar = _bar(best_of(likely)[1], count)
-        return best_of(np.flatnonzero((sums + rest.ravel()) * _ROUNDING >= bar))
-
-    def _sum_postings(self, terms: np.ndarray, weights: np.ndarray) -> np.ndarray:
-        sums, starts, ends = np.zeros(len(self._common), np.float32), self._bounds[terms], self._bounds[terms + 1]
-        lists, lengths = list(map(slice, starts.tolist(), ends.tolist())), ends - starts
-        for first, end in _parts(lengths):
-            products = np.concatenate([self._weights[postings] for postings in lists[first:end]])
-            products *= np.repeat(weights[first:end], lengths[first:end])
-            np.add.at(sums, np.concatenate([self._vectors[postings] for postings in lists[first:end]]), products)
-        return sums
-
-
-def _bar(values: np.ndarray, count: int) -> np.float32:
-    """What it takes to be among the ``count`` greatest of the positive values."""
-    least = np.finfo(np.float32).tiny
-    return max(np.partition(values, -count)[-count], least) if len(values) >= count else least
-
-
-def _parts(sizes: np.ndarray) -> Iterator[tuple[int, int]]:
-    return pairwise(run_bounds(np.cumsum(sizes) // _AT_ONCE))
+        by_norms = (sums + self._norms * np.linalg.norm(factors, axis=1)[:, None, None]).max(axis=2)
+        bounds = np.minimum(sums.max(axis=2) + factors @ self._maxima, by_norms)
+        scores, leading = sums.reshape(size, -1), np.full((size, count), np.finfo(float).tiny)
+        bars = np.sort(np.hstack([leading, sums.max(axis=2)]))[:, -count]
+        for block in np.argsort(-bounds.sum(axis=0)):
+            open_ = np.flatnonzero(bounds[:, block] >= np.maximum(bars, leading[:, 0]))
+            sums[open_, block] = exact = sums[open_, block] + factors[open_] @ self._blocks[block]
+            leading[open_] = np.sort(np.hstack([leading[open_], exact]))[:, -count:]
+        query, vector = np.nonzero(scores >= leading[:, :1])
+        return query, vector, scores[query, vector]
+
+    def _sum_postings(self, owners: np.ndarray, terms: np.ndarray, weights: np.ndarray, size: int) -> np.ndarray:
+        """What the short postings add to each query's product with each vector, by block."""
+        starts, ends = self._bounds[terms], self._bounds[terms + 1]
+        postings, lengths = range_indexes(starts, ends), ends - starts
+        cells, products = np.repeat(owners * self._norms.size, lengths), np.repeat(weights, lengths)
+        cells += self._vectors[postings]
+        products *= self._weights[postings]
+        sums = np.bincount(cells, products, size * self._norms.size).astype(np.float64, copy=False)
+        return sums.reshape(size, *self._norms.shape)
+
+
+def _rounded(weights: np.ndarray, unit: float) -> np.ndarray:
+    return np.rint(weights.astype(np.float64) / unit) * unit

@@ -1,308 +1,265 @@
 """Toxicity scores from each text's nearest labelled examples, by exact TF-IDF cosine.
 
-Every word is a dimension of its own. By plain TF-IDF, a text's nearest neighbours would share its topic rather than
-its tone, so a shared word counts as many times more as it raises the odds of toxicity. Spark counts the document
-frequencies over the whole corpus. The examples are bounded in number, so their index is broadcast and searched where
-the texts are read. Words that no example has only lengthen a text's vector, and get their weights by a join. The
-neighbours' votes become a probability by Platt scaling on the examples' leave-one-out votes.
+Every word is a dimension of its own; see ``word_weights``. Tasks build block-max indexes over shards of the examples.
+Those are bounded in bytes, so they are broadcast and searched where the texts are read. The length of a text's vector
+takes all of its words: the commonest words' weights are broadcast too, and the others come by a join.
+
+The neighbours' distance-weighted votes become a probability by Platt scaling. It is fitted on labelled texts that are
+searched as if they were new: they do not vote on themselves, and their label is taken out of their words' weights.
 """
 
 import math
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+import xxhash
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tracklore.llm.arrays import HashLookup, bounds_of, owner_of, run_bounds, scramble
-from tracklore.llm.block_max import BlockMaxIndex
+from tracklore.llm.arrays import bounds_of, range_indexes
+from tracklore.llm.block_max import BlockMaxIndex, Vectors
 from tracklore.llm.sharing import share
-from tracklore.llm.tables import bounded_sample, ids_and_texts, text_key
-from tracklore.llm.texts import folded_words, list_column, text_slices, window_starts
+from tracklore.llm.tables import bounded_sample, ids_and_texts
+from tracklore.llm.texts import list_column, text_slices
+from tracklore.llm.word_weights import (
+    AS_LEARNED,
+    WITHOUT_A_CLEAN_TEXT,
+    WITHOUT_A_TOXIC_TEXT,
+    Bags,
+    Vocabulary,
+    commonest_words,
+    original_examples,
+    tally_words,
+    weigh_words,
+)
 from tracklore.sources.scratch import materialize
 
-_EVIDENCE = pa.struct([("example_id", pa.int64()), ("similarity", pa.float64()), ("toxic_share", pa.float64())])
-_SCORES = "doc_id bigint, score double, evidence array<struct<example_id:bigint,similarity:double,toxic_share:double>>"
+_NEIGHBOUR = ("example_id", "product", "toxic_share")
 _MATCHES = (
-    "doc_id bigint, text_key bigint, found array<int>, products array<float>, squares double, "
-    "unseen array<struct<word:bigint,count:int>>"
+    "doc_id bigint, own_label bigint, nearest array<struct<example_id:bigint,product:float,toxic_share:float>>, "
+    "squares double, rare array<struct<word:bigint,count:int>>"
 )
 
 # A neighbour's vote weighs 1 / (distance + this), so an equal text counts much but not infinitely.
 _NEAREST_DISTANCE = 0.05
-_CALIBRATION_EXAMPLES = 10_000
-_TALLY_BYTES = 8 << 20
-# A text is sampled by the smallest of its shingles under so many hash functions.
-_SAMPLED_SHINGLES, _SHINGLE_WORDS = 8, 4
+# What an example takes in an index besides its words.
+_EXAMPLE_BYTES = 512
+_NO_LABEL = -1
 
 
 @dataclass(frozen=True)
 class NeighbourVoting:
-    """The classifier is fitted on at most ``max_examples`` labelled documents, chosen by a hash of their id.
+    """The bounds of the labelled samples on which the classifier is fitted. All are drawn by a hash of the id.
+
+    At most ``max_examples`` labelled documents teach the words' weights, with ``cue_odds`` and ``cue_odds_ratio`` as in
+    ``weigh_words``. Of each class, those that fit into ``index_bytes`` of text are indexed, originals before copies, in
+    shards of about ``shard_bytes``. At most ``calibration_examples`` of both classes fit the scaling.
 
-    A word is taken to be either neutral or, at prior odds of ``cue_odds``, a cue that raises the odds of toxicity
-    ``cue_odds_ratio`` times. The labels tell how likely each is, so chance ties of rare words add little weight.
-    The ``neighbours`` nearest distinct example vectors vote, and the first ``evidence`` of them are reported.
+    The ``neighbours`` nearest distinct example vectors vote, and the first ``evidence`` of them are reported. The
+    weights of at most ``broadcast_words`` words are broadcast, which changes no result.
     """
 
     max_examples: int = 100_000
+    index_bytes: int = 8 << 20
+    calibration_examples: int = 5_000
     cue_odds: float = 0.01
     cue_odds_ratio: float = 20.0
     neighbours: int = 15
     evidence: int = 3
+    shard_bytes: int = 8 << 20
+    broadcast_words: int = 500_000
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame, voting: NeighbourVoting = NeighbourVoting()) -> DataFrame:
     """Per row: ``doc_id``, ``score`` (the probability of ``toxic`` = 1) and ``evidence`` (its nearest examples).
 
     A score depends on the text alone. Examples with equal vectors vote once, with their toxic share, and are shown by
-    their smallest id; equally near vectors are taken in a fixed order. A null or empty text, like any that shares no
-    word with an example, has no neighbours and gets the score of a vote of 0. A text of any length is counted whole.
-    Null labels and labels without a document teach nothing; of several labels for an id, toxic wins. Without any toxic
-    example, all scores are 0. Rows with a null or repeated id are scored each on its own, other columns are ignored,
-    and no documents give no rows.
+    their smallest id, which also breaks ties. A null or empty text, like any that shares no word with an example, has
+    no neighbours and gets the score of a vote of 0. A text of any length is counted whole. Null labels and labels
+    without a document teach nothing; of several labels for an id, toxic wins. Without any toxic example, all scores
+    are 0. Rows with a null or repeated id are scored each on its own, other columns are ignored, and no documents give
+    no rows.
     """
-    texts = ids_and_texts(docs).withColumn("text_key", text_key())
-    known = labels.select(F.col("doc_id").cast("bigint"), (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
-    per_id = known.groupBy("doc_id").agg(F.max("toxic").cast("bigint").alias("toxic"))
-    examples = F.broadcast(materialize(bounded_sample(per_id, "doc_id", voting.max_examples)))
+    texts = ids_and_texts(docs)
+    examples = _draw_examples(texts, labels, voting)
+    teaching = F.broadcast(examples.where("is_original").select("doc_id", "toxic"))
+    tallies = materialize(tally_words(texts.join(teaching, "doc_id", "left")))
+    words = weigh_words(tallies, voting.cue_odds, voting.cue_odds_ratio)
+
+    own_variant = F.when(F.col("toxic") == 1, WITHOUT_A_TOXIC_TEXT).otherwise(WITHOUT_A_CLEAN_TEXT)
+    trials = bounded_sample(examples, "doc_id", voting.calibration_examples).select(
+        "doc_id", F.col("toxic").alias("own_label"), F.when(F.col("is_original"), own_variant).alias("variant")
+    )
+    queries = texts.unionByName(texts.join(F.broadcast(trials), "doc_id"), allowMissingColumns=True)
+    queries = queries.fillna({"own_label": _NO_LABEL, "variant": AS_LEARNED})
+    voted = _vote(_nearest_examples(queries, _build_shards(texts, examples, words, voting), words, voting), voting)
+
+    outcomes = voted.where(F.col("own_label") != _NO_LABEL).groupBy("doc_id", "own_label").agg(F.min("votes"))
+    _, truths, votes = (np.array(column.to_pylist()) for column in outcomes.toArrow().sort_by("doc_id").columns)
+    *slopes, intercept = platt_scaling(votes, truths, np.ones(len(votes))).tolist() if truths.any() else [-math.inf]
+    score = 1 / (1 + F.exp(-sum((slope * F.col("votes")[n] for n, slope in enumerate(slopes)), F.lit(intercept))))
+    return voted.where(F.col("own_label") == _NO_LABEL).select("doc_id", score.alias("score"), "evidence")
 
-    labelled = texts.join(examples, "doc_id")
-    originals = F.broadcast(original_examples(labelled).withColumn("original", F.lit(1)))
-    tallies = materialize(tally_words(texts.join(examples, "doc_id", "left").join(originals, "doc_id", "left")))
-    words = weigh_words(tallies, voting)
-    vocabulary = Vocabulary(words.where("in_examples").select("word", "weight").toArrow())
-    index, voters = _index_examples(labelled, vocabulary, voting)
-    # One neighbour more than vote, as an example does not vote on itself.
-    matches = _match(texts, vocabulary, index, voting.neighbours + 1)
-    scaling, model = voters.calibrate(matches), share(docs.sparkSession, voters)
 
-    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in batches:
-            votes, evidence = zip(*(model.value.judge(*nearest) for nearest in _cosines(rows)))
-            scores = _logistic((np.array(votes) * scaling[:-1]).sum(axis=1) + scaling[-1])
-            columns = [rows["doc_id"], pa.array(scores), pa.array(evidence, pa.list_(_EVIDENCE))]
-            yield pa.record_batch(columns, ["doc_id", "score", "evidence"])
+def platt_scaling(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Slopes and intercept of the logistic curve from votes to labels, which Platt's smoothing keeps finite."""
+    positives, negatives = weights @ labels, weights @ (1 - labels)
+    targets = np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
+    inputs = np.column_stack([votes, np.ones(len(votes))])
+    line = np.zeros(inputs.shape[1])
+    for _ in range(100):
+        chances = np.exp(-np.logaddexp(0, -inputs @ line))
+        curvature = inputs.T * (weights * chances * (1 - chances)) @ inputs + 1e-6 * np.eye(len(line))
+        step = np.linalg.solve(curvature, inputs.T @ (weights * (targets - chances)))
+        line += step / max(1, np.abs(step).max())
+    return line
 
-    return _with_unseen_words(matches, words).mapInArrow(score, _SCORES)
 
+class ExampleShard:
+    """An index of the distinct vectors of some examples (``doc_id``, ``toxic``, ``text``, ``bag``), by smallest id."""
+
+    def __init__(self, examples: pa.Table, words: pa.Table):
+        examples = examples.sort_by([("doc_id", "ascending"), ("bag", "ascending")])
+        vector = examples["bag"].combine_chunks().dictionary_encode().indices.to_numpy()
+        firsts = examples.take(np.unique(vector, return_index=True)[1])
+        self._ids, self._bags = firsts["doc_id"].to_numpy(), firsts["bag"].to_numpy()
+        self._sizes, self._toxic = np.bincount(vector), np.bincount(vector, examples["toxic"].to_numpy())
+        self._members, self._vocabulary = examples["doc_id"].to_numpy(), Vocabulary(words)
+
+        bags = Bags.of(firsts["text"])
+        _, terms, weights = self._vocabulary.weigh(bags, np.full(len(firsts), AS_LEARNED))
+        weights /= np.sqrt(np.bincount(bags.rows, weights**2))[bags.rows]
+        bounds = np.searchsorted(bags.rows, np.arange(len(firsts) + 1))
+        self._index = BlockMaxIndex(Vectors(terms, weights, bounds), len(words))
+
+    def nearest(self, rows: pa.RecordBatch, bags: Bags, count: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Per text, the ids, products and toxic shares of the nearest vectors. A product of 0 fills up a row."""
+        variants, labels = rows["variant"].to_numpy(), rows["own_label"].to_numpy()[:, None]
+        entries, terms, weights = self._vocabulary.weigh(bags, variants)
+        # The indexed side of a product has the weight as learned, which the query's side makes up for.
+        by_variant = self._vocabulary.weights
+        weights *= by_variant[terms, variants[bags.rows[entries]]] / by_variant[terms, AS_LEARNED]
+        bounds = np.searchsorted(bags.rows[entries], np.arange(len(rows) + 1))
+        found, products = self._index.search(Vectors(terms, weights, bounds), count + 1)
+
+        is_own = (labels != _NO_LABEL) & np.isin(rows["doc_id"].fill_null(0).to_numpy(), self._members)[:, None]
+        if is_own.any():
+            is_own = is_own & (self._bags[found] == _fingerprints(bags, len(rows))[:, None])
+        voters = self._sizes[found] - is_own
+        return self._ids[found], products * (voters > 0), (self._toxic[found] - labels * is_own) / np.maximum(voters, 1)
+
+
+def _draw_examples(texts: DataFrame, labels: DataFrame, voting: NeighbourVoting) -> DataFrame:
+    """``doc_id``, ``toxic``, ``is_original`` and the ``bytes`` that it would take of at most ``max_examples``."""
+    known = labels.select(F.col("doc_id").cast("bigint"), (F.col("toxic").cast("int") == 1).alias("toxic")).dropna()
+    per_id = known.groupBy("doc_id").agg(F.max("toxic").cast("bigint").alias("toxic"))
+    labelled = texts.join(F.broadcast(materialize(bounded_sample(per_id, "doc_id", voting.max_examples))), "doc_id")
+    sizes = labelled.groupBy("doc_id", "toxic").agg(F.sum(F.octet_length("text") + _EXAMPLE_BYTES).alias("bytes"))
+    originals = original_examples(labelled).withColumn("is_original", F.lit(True))
+    return materialize(sizes.join(originals, "doc_id", "left").fillna({"is_original": False}))
 
-def original_examples(examples: DataFrame) -> DataFrame:
-    """The ``doc_id`` of the examples that are the first to have most of their sampled shingles.
 
-    The others are copies. If they counted as evidence, every word of a much-copied toxic text would weigh much.
-    """
+def _build_shards(texts: DataFrame, examples: DataFrame, words: DataFrame, voting: NeighbourVoting) -> list[bytes]:
+    """The pickled ``ExampleShard`` objects, which only tasks ever open."""
+    in_turn = Window.partitionBy("toxic").orderBy(F.desc("is_original"), F.xxhash64("doc_id", F.lit(1)), "doc_id")
+    queue = examples.where(F.col("bytes") <= voting.index_bytes).withColumn("taken", F.sum("bytes").over(in_turn))
+    chosen = materialize(queue.where(F.col("taken") <= voting.index_bytes))
+    shards = max(1, math.ceil((chosen.agg(F.sum("bytes")).first()[0] or 0) / voting.shard_bytes))
 
-    def sample(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
-            split, ids = folded_words(rows["text"]), rows["doc_id"].to_numpy()
-            shingles = split.gram_hashes(_SHINGLE_WORDS)[np.flatnonzero(window_starts(split.bounds, _SHINGLE_WORDS))]
-            starts = bounds_of(np.maximum(np.diff(split.bounds) - _SHINGLE_WORDS + 1, 0))[:-1]
-            # Its id is one more shingle of each text, so that even the shortest has any.
-            shingles, starts = np.insert(shingles, starts, scramble(ids.view(np.uint64))), starts + np.arange(len(ids))
-            lowest = [np.minimum.reduceat(scramble(shingles + seed), starts) for seed in range(_SAMPLED_SHINGLES)]
-            yield pa.record_batch({"doc_id": np.tile(ids, len(lowest)), "shingle": np.hstack(lowest).view(np.int64)})
+            bags = Bags.of(rows["text"])
+            own = list_column(np.searchsorted(bags.rows, np.arange(len(rows) + 1)), bags.words.view(np.int64))
+            yield rows.append_column("bag", pa.array(_fingerprints(bags, len(rows)))).append_column("words", own)
 
-    sampled = examples.select("doc_id", "text").mapInArrow(sample, "doc_id bigint, shingle bigint")
-    firsts = sampled.groupBy("shingle").agg(F.min("doc_id").alias("doc_id"))
-    return firsts.groupBy("doc_id").count().where(2 * F.col("count") > _SAMPLED_SHINGLES).select("doc_id")
+    def build(members: pa.Table, their_words: pa.Table) -> pa.Table:
+        return pa.table({"shard": [cloudpickle.dumps(ExampleShard(members, their_words))]})
 
+    indexed = texts.join(F.broadcast(chosen.select("doc_id", "toxic")), "doc_id")
+    indexed = indexed.mapInArrow(describe, "doc_id bigint, text string, toxic bigint, bag bigint, words array<bigint>")
+    indexed = materialize(indexed.withColumn("shard", F.pmod("bag", F.lit(shards))))
+    vocabularies = indexed.select(F.col("shard").alias("of_shard"), F.explode("words").alias("word")).distinct()
+    both = indexed.drop("words").groupBy("shard").cogroup(vocabularies.join(words, "word").groupBy("of_shard"))
+    return both.applyInArrow(build, "shard binary").toArrow()["shard"].to_pylist()
 
-def tally_words(texts: DataFrame) -> DataFrame:
-    """How many ``texts``, ``examples``, original examples (``n``) and toxic originals (``k``) have each ``word``.
 
-    A null word stands for all texts.
-    """
-    flags = {
-        "texts": F.lit(1),
-        "examples": F.col("toxic").isNotNull(),
-        "n": F.col("original"),
-        "k": F.col("original") * F.col("toxic"),
-    }
-    names = list(flags)
-
-    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches, _TALLY_BYTES):
-            present = [rows.select(names).append_column("word", pa.nulls(len(rows), pa.int64()))]
-            for part in text_slices([rows]):
-                owner, words, _ = _count_words(part)
-                present.append(part.select(names).take(owner).append_column("word", pa.array(words.view(np.int64))))
-            per_word = pa.Table.from_batches(present).group_by("word", use_threads=False)
-            sums = per_word.aggregate([(name, "sum") for name in names])
-            yield from pa.table({"word": sums["word"]} | {name: sums[f"{name}_sum"] for name in names}).to_batches()
-
-    flagged = texts.select("text", *(flag.cast("tinyint").alias(name) for name, flag in flags.items())).fillna(0)
-    partial = flagged.mapInArrow(tally, ", ".join(f"{name} bigint" for name in ["word", *names]))
-    return partial.groupBy("word").agg(*(F.sum(name).alias(name) for name in names))
-
-
-def weigh_words(tallies: DataFrame, voting: NeighbourVoting) -> DataFrame:
-    """Each ``word``, whether it is ``in_examples``, and its ``weight``, which is never less than its IDF.
-
-    The IDF is multiplied by the root of the word's expected odds ratio, as both vectors of a product carry it.
-    """
-    _, texts, _, originals, toxic = tallies.where("word IS NULL").first() or (None, 0, 0, 0, 0)
-    ratio, share = voting.cue_odds_ratio, (toxic + 1) / (originals + 2)
-    log_odds = math.log(voting.cue_odds) + F.col("k") * math.log(ratio) - F.col("n") * math.log1p(share * (ratio - 1))
-    odds_ratio = 1 + (ratio - 1) / (1 + F.exp(-log_odds))
-    weight = (1 + F.ln((1 + texts) / (1 + F.col("texts")))) * F.sqrt(odds_ratio)
-    in_examples = F.col("examples") > 0
-    return tallies.where("word IS NOT NULL").select("word", in_examples.alias("in_examples"), weight.alias("weight"))
-
-
-class Vocabulary:
-    """All words of the examples, numbered by their hash, and their ``weights``."""
-
-    def __init__(self, words: pa.Table):
-        hashes = words["word"].to_numpy().view(np.uint64)
-        self.lookup, self.weights = HashLookup(hashes), words["weight"].to_numpy()[np.argsort(hashes)]
-
-    def weigh(self, terms: np.ndarray, counts: np.ndarray) -> np.ndarray:
-        return (1 + np.log(counts)) * self.weights[terms]
-
-
-class Neighbours:
-    """What the distinct example vectors vote with: the ``id``, ``text_key``, ``n`` and ``n_toxic`` of each."""
-
-    def __init__(self, vectors: pa.Table, voting: NeighbourVoting):
-        columns = (vectors[name].to_numpy().copy() for name in ("id", "text_key", "n", "n_toxic"))
-        (self._ids, self._keys, self._n, self._toxic), self._voting = columns, voting
-
-    def judge(self, found: np.ndarray, cosines: np.ndarray) -> tuple[np.ndarray, list[tuple[int, float, float]]]:
-        """The vote and evidence of a text's nearest vectors."""
-        found, cosines = found[: self._voting.neighbours], cosines[: self._voting.neighbours]
-        shares = self._toxic[found] / self._n[found]
-        evidence = list(zip(self._ids[found].tolist(), cosines.tolist(), shares.tolist()))[: self._voting.evidence]
-        return _vote(cosines, shares), evidence
-
-    def calibrate(self, matches: DataFrame) -> np.ndarray:
-        """Platt scaling on evenly spaced examples, on each of which all the others vote."""
-        if not self._toxic.any():
-            return np.array([0, 0, -np.inf])
-        total, outcomes = self._n.sum(), []
-        spaced = owner_of(np.arange(0, total, -(-total // _CALIBRATION_EXAMPLES)), bounds_of(self._n))
-        chosen, times = np.unique(spaced, return_counts=True)
-        wanted = matches.sparkSession.createDataFrame(pa.table({"text_key": self._keys[chosen], "own": chosen}))
-        rows = matches.drop("unseen").join(F.broadcast(wanted), "text_key").dropDuplicates(["own"]).toArrow()
-        for own, examples, nearest in zip(chosen, times, _cosines(rows.sort_by("own")), strict=True):
-            found, cosines = (values[: self._voting.neighbours + int(self._n[own] == 1)] for values in nearest)
-            others, share = self._n[found] - (found == own), self._toxic[own] / self._n[own]
-            for label, weight in ((1, share), (0, 1 - share)):
-                shares = (self._toxic[found] - label * (found == own))[others > 0] / others[others > 0]
-                outcomes.append((_vote(cosines[others > 0], shares), label, weight * examples))
-        return platt_scaling(*map(np.array, zip(*outcomes)))
-
-
-def _count_words(rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Row, hash and count of the distinct words of each ``text``, ordered by row and hash."""
-    split = folded_words(rows["text"])
-    words, owner = split.hashes(), np.repeat(np.arange(len(rows)), np.diff(split.bounds))
-    for start, end in pairwise(split.bounds):
-        words[start:end].sort()
-    runs = run_bounds(words, owner)
-    return owner[runs[:-1]], words[runs[:-1]], np.diff(runs).astype(np.int32)
-
-
-def _index_examples(
-    examples: DataFrame, vocabulary: Vocabulary, voting: NeighbourVoting
-) -> tuple[BlockMaxIndex, Neighbours]:
-    lookup = share(examples.sparkSession, vocabulary.lookup)
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in text_slices(batches):
-            owner, words, counts = _count_words(rows)
-            bounds, terms = np.searchsorted(owner, np.arange(len(rows) + 1)), lookup.value.find(words)[1]
-            counted = rows.drop_columns("text").append_column("terms", list_column(bounds, terms.astype(np.int32)))
-            yield counted.append_column("counts", list_column(bounds, counts))
-
-    schema = "doc_id bigint, text_key bigint, toxic bigint, terms array<int>, counts array<int>"
-    equal = examples.select("doc_id", "text_key", "toxic", "text").mapInArrow(count, schema).groupBy("terms", "counts")
-    firsts = F.min("doc_id").alias("id"), F.min("text_key").alias("text_key")
-    distinct = equal.agg(*firsts, F.count("*").alias("n"), F.sum("toxic").alias("n_toxic"))
-    vectors = distinct.orderBy("id", "text_key").toArrow()
-    lookup.destroy()
-
-    bounds = bounds_of(pc.list_value_length(vectors["terms"]).to_numpy())
-    terms, weights = pc.list_flatten(vectors["terms"]).to_numpy(), np.zeros(bounds[-1], np.float32)
-    for (start, end), counts in zip(pairwise(bounds), vectors["counts"]):
-        vector = vocabulary.weigh(terms[start:end], counts.values.to_numpy())
-        weights[start:end] = vector / np.linalg.norm(vector)
-    return BlockMaxIndex(terms, weights, bounds, len(vocabulary.weights)), Neighbours(vectors, voting)
-
-
-def _match(texts: DataFrame, vocabulary: Vocabulary, index: BlockMaxIndex, count: int) -> DataFrame:
-    """Per row, the ``count`` nearest vectors (``found``) and their ``products`` with its own.
-
-    ``squares`` is its squared length in the words of the vocabulary, and ``unseen`` are its other words.
-    """
-    model = share(texts.sparkSession, (vocabulary, index))
+def _nearest_examples(queries: DataFrame, shards: list[bytes], words: DataFrame, voting: NeighbourVoting) -> DataFrame:
+    """Per row: ``doc_id``, ``own_label``, its ``nearest`` examples with their products, and its vector's ``length``."""
+    common = commonest_words(words, voting.broadcast_words)
+    model = share(queries.sparkSession, (shards, Vocabulary(common.select("word", "weights").toArrow())))
 
     def match(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, examples = model.value
+        opened, vocabulary = list(map(pickle.loads, model.value[0])), model.value[1]
         for rows in text_slices(batches):
-            (owner, words, counts), each = _count_words(rows), np.arange(len(rows) + 1)
-            seen, terms = known.lookup.find(words)
-            weights, rest = known.weigh(terms, counts[seen]), np.delete(np.arange(len(words)), seen)
-            vectors = (slice(*ends) for ends in pairwise(np.searchsorted(owner[seen], each)))
-            found, products = zip(*(examples.search(terms[own], weights[own], count) for own in vectors))
-            bounds = bounds_of(np.array(list(map(len, found))))
-            unseen = pa.StructArray.from_arrays([words[rest].view(np.int64), counts[rest]], ["word", "count"])
+            bags = Bags.of(rows["text"])
+            known, _, weights = vocabulary.weigh(bags, rows["variant"].to_numpy())
+            rest = np.delete(np.arange(len(bags.words)), known)
+            rare = pa.StructArray.from_arrays([bags.words[rest].view(np.int64), bags.counts[rest]], ["word", "count"])
             yield pa.record_batch(
                 {
                     "doc_id": rows["doc_id"],
-                    "text_key": rows["text_key"],
-                    "found": list_column(bounds, np.concatenate(found).astype(np.int32)),
-                    "products": list_column(bounds, np.concatenate(products)),
-                    "squares": np.bincount(owner[seen], weights**2, len(rows)).astype(np.float64),
-                    "unseen": list_column(np.searchsorted(owner[rest], each), unseen),
+                    "own_label": rows["own_label"],
+                    "nearest": _best_of(opened, rows, bags, voting.neighbours),
+                    "squares": np.bincount(bags.rows[known], weights**2, len(rows)).astype(np.float64),
+                    "rare": list_column(np.searchsorted(bags.rows[rest], np.arange(len(rows) + 1)), rare),
                 }
             )
 
-    matches = materialize(texts.mapInArrow(match, _MATCHES))
+    matches = materialize(queries.mapInArrow(match, _MATCHES).withColumn("row", F.monotonically_increasing_id()))
     model.destroy()
-    return matches
+    # No word of this join is common and no row is repeated, so neither key is hot. Decimals add up alike in any order.
+    rare_words = words.select("word", F.col("weights")[AS_LEARNED].alias("weight"))
+    square = (((1 + F.ln("count")) * F.col("weight")) ** 2).cast("decimal(18,9)")
+    per_row = matches.select("row", F.inline("rare")).join(rare_words.hint("merge"), "word").groupBy("row")
+    whole = matches.drop("rare").join(per_row.agg(F.sum(square).cast("double").alias("rest")), "row", "left")
+    length = F.sqrt(F.col("squares") + F.zeroifnull("rest")).alias("length")
+    return whole.select("doc_id", "own_label", "nearest", length)
 
 
-def _with_unseen_words(matches: DataFrame, words: DataFrame) -> DataFrame:
-    """The matches with the ``squares`` of all their words. Decimals add up to the same in any order."""
-    unseen = matches.select("text_key", F.inline("unseen")).distinct().join(words.where("NOT in_examples"), "word")
-    square = (((1 + F.ln("count")) * F.col("weight")) ** 2).cast("decimal(18,9)")
-    rest = unseen.groupBy("text_key").agg(F.sum(square).cast("double").alias("rest"))
-    squares = (F.col("squares") + F.zeroifnull("rest")).alias("squares")
-    return matches.join(rest, "text_key", "left").select("doc_id", "found", "products", squares)
+def _best_of(shards: list[ExampleShard], rows: pa.RecordBatch, bags: Bags, count: int) -> pa.ListArray:
+    nothing = tuple(np.zeros((len(rows), 0), kind) for kind in (np.int64, float, float))
+    ids, products, shares = map(np.hstack, zip(nothing, *(shard.nearest(rows, bags, count) for shard in shards)))
+    order, sizes = np.lexsort([ids, -products]), np.minimum((products > 0).sum(axis=1), count)
+    row = np.repeat(np.arange(len(rows)), sizes)
+    best = row, order[row, range_indexes(np.zeros_like(sizes), sizes)]
+    fields = [ids[best], products[best].astype(np.float32), shares[best].astype(np.float32)]
+    return list_column(bounds_of(sizes), pa.StructArray.from_arrays(fields, _NEIGHBOUR))
 
 
-def _cosines(matches: pa.RecordBatch | pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Per row, the numbers of its nearest vectors and its cosines with them."""
-    for found, products, length in zip(matches["found"], matches["products"], np.sqrt(matches["squares"].to_numpy())):
-        yield found.values.to_numpy(), np.minimum(products.values.to_numpy().astype(np.float64) / length, 1)
+def _vote(matches: DataFrame, voting: NeighbourVoting) -> DataFrame:
+    """Replace the ``nearest`` examples by the ``evidence`` and three ``votes``.
 
+    Those are their distance-weighted toxic share, and the mean and the greatest similarity of the clean ones.
+    """
 
-def platt_scaling(votes: np.ndarray, labels: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Slopes and intercept of the logistic curve from votes to labels, which Platt's smoothing keeps finite."""
-    positives, negatives = weights @ labels, weights @ (1 - labels)
-    targets = np.where(labels == 1, (positives + 1) / (positives + 2), 1 / (negatives + 2))
-    inputs = np.column_stack([votes, np.ones(len(votes))])
-    line = np.zeros(inputs.shape[1])
-    for _ in range(50):
-        chances = _logistic(inputs @ line)
-        curvature = inputs.T * (weights * chances * (1 - chances)) @ inputs + 1e-6 * np.eye(len(line))
-        step = np.linalg.solve(curvature, inputs.T @ (weights * (targets - chances)))
-        line += step / max(1, np.abs(step).max())
-    return line
+    def as_evidence(near: Column) -> Column:
+        similarity = F.least(near["product"] / F.col("length"), F.lit(1.0)).alias("similarity")
+        toxic_share = near["toxic_share"].cast("double").alias("toxic_share")
+        return F.struct(near["example_id"].alias("example_id"), similarity, toxic_share)
+
+    def each(amount: Callable[[Column], Column]) -> Column:
+        return F.transform("nearest", amount)
+
+    def total(amounts: Column) -> Column:
+        return F.aggregate(amounts, F.lit(0.0), lambda so_far, amount: so_far + amount)
 
+    def weight(near: Column) -> Column:
+        return 1 / (1 - near["similarity"] + _NEAREST_DISTANCE)
 
-def _vote(cosines: np.ndarray, toxic_shares: np.ndarray) -> np.ndarray:
-    """The neighbours' toxic share, and the toxic ones' lead in similarity, which tells a tirade from a lone cue."""
-    if not len(cosines):
-        return np.zeros(2)
-    weights = 1 / (1 - cosines + _NEAREST_DISTANCE)
-    return np.array([weights @ toxic_shares / weights.sum(), cosines @ (2 * toxic_shares - 1) / len(cosines)])
+    toxic = each(lambda near: weight(near) * near["toxic_share"])
+    clean = each(lambda near: near["similarity"] * (1 - near["toxic_share"]))
+    votes = F.try_divide(total(toxic), total(each(weight))), total(clean) / voting.neighbours, F.array_max(clean)
+    similar = matches.withColumn("nearest", F.transform("nearest", as_evidence))
+    evidence = F.slice("nearest", 1, voting.evidence).alias("evidence")
+    voted = similar.withColumn("votes", F.array(*map(F.zeroifnull, votes)))
+    return materialize(voted.select("doc_id", "own_label", "votes", evidence))
 
 
-def _logistic(odds: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -odds))
+def _fingerprints(bags: Bags, rows: int) -> np.ndarray:
+    """One number per text, which only texts with equal vectors share."""
+    entries = np.split(bags.words + bags.counts.astype(np.uint64), np.searchsorted(bags.rows, np.arange(1, rows)))
+    return np.array([xxhash.xxh3_64_intdigest(own) for own in entries], np.uint64).view(np.int64)
