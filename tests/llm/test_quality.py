@@ -3,6 +3,8 @@
 import random
 import re
 from collections import Counter
+from functools import partial
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +13,11 @@ from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, identified, made_up_words, prose, runs_python, with_clashing_columns
 from tests.support import frame, records, run_sql
-from tracklore.llm.quality import COUNTS, QualityRules, count_text_features, drop_low_quality, judge_quality
+from tracklore.llm.quality import COUNTS, SIGNALS, count_text_features, drop_low_quality, judge_quality
 from tracklore.llm.queries import quality_rules
 from tracklore.llm.sketches import RELATIVE_ERROR, build_sketches, merge_sketches, sketch_quantiles
 from tracklore.llm.tables import DOCUMENTS
+from tracklore.sources.tables import read_table
 
 
 def counts_by_brute_force(text: str | None) -> list[int]:
@@ -58,7 +61,7 @@ def test_fences_follow_each_language_and_source(spark):
     probes = [("en", "news"), ("de", "tables"), ("en", "rare"), ("de", "rare"), (None, None)]
     rows += [(*origin, table_row(0)) for origin in probes]
     docs = frame(spark, DOCUMENTS, (dict(zip(("lang", "source", "text"), row), doc_id=n) for n, row in enumerate(rows)))
-    judged = judge_quality(docs, QualityRules(min_docs=10))
+    judged = judge_quality(docs)
     assert [row["kept"] for row in records(judged, "doc_id")] == [True] * 170 + [False, True, False, True, False]
     assert not runs_python(judged)
 
@@ -76,6 +79,33 @@ def test_where_the_quartiles_coincide_the_fence_follows_the_tail(spark):
     assert "repeated_lines" in judged[600]["outlying"]
 
 
+def test_the_verdicts_are_those_of_exact_quantiles(spark, sample):
+    docs = read_table(spark, sample, DOCUMENTS)
+    judged = judge_quality(docs).select("doc_id", "base_failed", "outlying")
+    rows = count_text_features(docs).join(judged, "doc_id").where("NOT base_failed").select("*", "origin.*").toPandas()
+    exact = partial(np.quantile, method="inverted_cdf")
+
+    def blended(values, row):
+        prior = []
+        for own in (rows.index, rows.lang == row.lang, (rows.lang == row.lang) & (rows.source == row.source)):
+            together = np.append(values[own], prior)
+            prior = exact(together, np.arange(0.5, 50) / 50)
+        return together
+
+    outliers = 0
+    for signal, (_, group) in product(SIGNALS, rows.groupby(["lang", "source"])):
+        values, grains = rows[signal.count] / rows[signal.per], signal.step / rows[signal.per]
+        lower, upper = exact(norm := blended(values, group.iloc[0]), [0.25, 0.75])
+        narrow = max(upper - lower, exact(blended(grains, group.iloc[0]), 0.5))
+        spread = max(narrow, exact(norm[norm <= upper + 9 * narrow], 0.99) - upper)
+        for value, grain, outlying in zip(values[group.index], grains[group.index], group.outlying):
+            beyond = max(value - upper, (lower - value) * signal.can_be_too_low) / (3 * max(spread, grain))
+            # The sketches may differ from the exact quantiles only for a value that is all but on its fence.
+            assert (signal.name in outlying) == (beyond > 1) or beyond == pytest.approx(1, abs=0.1)
+            outliers += beyond > 1
+    assert outliers > 50
+
+
 def test_base_rules_at_their_bounds_and_odd_ids(spark):
     def half_repeated(own_words: int) -> str:
         return " ".join([prose(15, 1), prose(own_words, 2), prose(15, 1)])

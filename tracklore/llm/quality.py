@@ -11,7 +11,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklore.llm.sketches import build_sketches, merge_sketches, sketch_quantiles
+from tracklore.llm.sketches import bucket_value, build_sketches, merge_sketches, sketch_quantiles, thin_sketches
 from tracklore.llm.tables import text_key, whole_text, without_rows
 from tracklore.operators.joins import join_counted
 from tracklore.sources.scratch import materialize
@@ -21,33 +21,32 @@ SYMBOL = r"[#*$%&|<>]"
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
 
-_QUANTILES = {"lower": 0.25, "upper": 0.75, "tail": 0.99}
+_QUARTILES, _TAIL = {"lower": 0.25, "median": 0.5, "upper": 0.75}, {"tail": 0.99}
 
 
 @dataclass(frozen=True)
 class Signal:
-    """The ratio of two counts, of which the first rises by ``step`` with one occurrence.
-
-    Since most texts may agree in it, its spread is widened from the interquartile range to the sketch's upper tail,
-    or to one occurrence in the judged text. Junk may fill that tail, so the widening stops at ``min_spread``.
-    """
+    """The ratio of two counts, of which the first rises by ``step`` with one occurrence."""
 
     name: str
     count: str
     per: str
-    min_spread: float
     can_be_too_low: bool = False
     step: int = 1
 
     def value(self) -> Column:
         return F.try_divide(self.count, self.per)
 
+    def grain(self) -> Column:
+        """What one more occurrence would add to the value."""
+        return F.try_divide(F.lit(self.step), self.per)
+
 
 SIGNALS = (
-    Signal("word_length", "word_chars", "n_words", min_spread=0.6, can_be_too_low=True),
-    Signal("symbols", "n_symbols", "n_words", min_spread=0.04),
-    Signal("repeated_lines", "n_dup_lines", "n_lines", min_spread=0.18),
-    Signal("repeated_words", "n_repeat_words", "n_words", min_spread=0.15, step=6),
+    Signal("word_length", "word_chars", "n_words", can_be_too_low=True),
+    Signal("symbols", "n_symbols", "n_words"),
+    Signal("repeated_lines", "n_dup_lines", "n_lines"),
+    Signal("repeated_words", "n_repeat_words", "n_words", step=6),
 )
 
 
@@ -55,15 +54,19 @@ SIGNALS = (
 class QualityRules:
     """Two fixed base rules, and fences at ``spreads`` times its spread beyond the quartiles of each signal.
 
-    A language and source with fewer than ``min_docs`` documents takes the fences of the language's merged
-    sketches, and a language with fewer those of the whole corpus.
+    The spread is the interquartile range, or the median grain where most texts agree. It is then widened to the upper
+    tail of the sketch, without the values beyond ``far_spreads``, so that junk cannot stretch its own fence.
+
+    A source's sketch takes in its language's with the weight of ``prior_docs`` documents, and that one the corpus's.
+    So a source is judged the more by its own norm, the more documents it has.
     """
 
     min_words: int = 50
     max_repeat_percent: int = 50
     signals: Sequence[Signal] = SIGNALS
     spreads: float = 3.0
-    min_docs: int = 100
+    far_spreads: float = 9.0
+    prior_docs: int = 50
 
 
 def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
@@ -80,7 +83,7 @@ def judge_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Data
     fenced = join_counted(counted, materialize(adaptive_fences(counted, rules)), "origin", "n_docs")
 
     def name_if_outside(signal: Signal) -> Column:
-        low, high = _fence(F.col("quantiles")[signal.name], signal, rules.spreads)
+        low, high = _fence(F.col("norms")[signal.name], signal, rules.spreads)
         return F.when(~signal.value().between(low, high), F.lit(signal.name))
 
     outlying = F.array_compact(F.array(*map(name_if_outside, rules.signals))).alias("outlying")
@@ -117,34 +120,43 @@ def count_text_features(docs: DataFrame) -> DataFrame:
 
 
 def adaptive_fences(counted: DataFrame, rules: QualityRules) -> DataFrame:
-    """Per ``origin``: ``n_docs``, and by signal the ``quantiles`` that set its fences."""
-    values = [F.struct(F.lit(signal.name).alias("signal"), signal.value().alias("value")) for signal in rules.signals]
-    observed = counted.where("NOT base_failed").select("origin", F.inline(F.array(*values)))
-    language = F.struct("origin.lang").alias("language")
-    sketches = materialize(build_sketches(observed, ["origin", "signal"], F.col("value")).select("*", language))
-
-    def quartiles(name: str, keys: list[str], min_docs: int) -> DataFrame:
-        found = sketch_quantiles(merge_sketches(sketches, keys), keys, _QUANTILES)
-        return found.where(F.col("count") >= min_docs).select(*keys, F.struct(*_QUANTILES).alias(name))
-
-    def as_map(name: str, value: Column) -> Column:
-        return F.map_from_entries(F.collect_list(F.struct("signal", value))).alias(name)
-
-    origins = counted.groupBy("origin").agg(F.count("*").alias("n_docs")).select("*", language)
-    for name, key in (("own", "origin"), ("of_language", "language")):
-        level = quartiles(name, [key, "signal"], rules.min_docs).groupBy(key).agg(as_map(name, F.col(name)))
-        origins = origins.join(level, key, "left")
-    of_corpus = quartiles("all", ["signal"], 0).agg(as_map("all", F.col("all"))).scalar()
-    origins = origins.withColumn("nearest", F.coalesce("own", "of_language", of_corpus))
-    by_signal = (F.col("nearest")[signal.name].alias(signal.name) for signal in rules.signals)
-    return origins.select("origin", "n_docs", F.struct(*by_signal).alias("quantiles"))
-
-
-def _fence(quantiles: Column, signal: Signal, spreads: float) -> tuple[Column, Column]:
-    lower, upper, tail = (quantiles[name] for name in _QUANTILES)
-    widened = F.least(F.greatest(tail - upper, F.try_divide(F.lit(signal.step), signal.per)), F.lit(signal.min_spread))
-    margin = spreads * F.greatest(upper - lower, widened)
-    return lower - margin if signal.can_be_too_low else F.lit(0.0), upper + margin
+    """Per ``origin``: ``n_docs``, and as ``norms`` each signal's ``lower`` and ``upper`` quartile and ``spread``."""
+    keys, sketches = ["origin", "signal"], materialize(_blended_sketches(counted, rules))
+    lower, upper = (F.max(F.when(~F.col("is_grain"), F.col(name))) for name in ("lower", "upper"))
+    narrow = F.greatest(upper - lower, F.max(F.when(F.col("is_grain"), F.col("median"))))
+    quartiles = sketch_quantiles(sketches.repartition(*keys), [*keys, "is_grain"], _QUARTILES).groupBy(keys)
+    first = quartiles.agg(lower.alias("lower"), upper.alias("upper"), narrow.alias("narrow"))
+
+    within_reach = bucket_value() <= F.col("upper") + rules.far_spreads * F.col("narrow")
+    trimmed = sketches.where("NOT is_grain").join(first.hint("merge"), keys).where(within_reach)
+    norm = F.struct("lower", "upper", F.greatest("narrow", F.col("tail") - F.col("upper")).alias("spread"))
+    by_signal = F.map_from_entries(F.collect_list(F.struct("signal", norm))).alias("norms")
+    norms = sketch_quantiles(trimmed, first.columns, _TAIL).groupBy("origin").agg(by_signal)
+    return counted.groupBy("origin").agg(F.count("*").alias("n_docs")).join(norms, "origin", "left")
+
+
+def _blended_sketches(counted: DataFrame, rules: QualityRules) -> DataFrame:
+    """Per ``origin`` and ``signal``, one sketch of its values and one of its grains, each with its prior."""
+    kinds = ["signal", "is_grain"]
+    measures = [
+        F.struct(F.lit(signal.name).alias("signal"), F.lit(is_grain).alias("is_grain"), value.alias("value"))
+        for signal in rules.signals
+        for is_grain, value in ((False, signal.value()), (True, signal.grain()))
+    ]
+    observed = counted.where("NOT base_failed").select("origin", F.inline(F.array(*measures)))
+    own = build_sketches(observed, ["origin", *kinds], F.col("value"))
+    own = materialize(own.withColumn("language", F.struct("origin.lang")))
+    blended, keys = merge_sketches(own, kinds), kinds
+    for level in (["language", *kinds], ["origin", "language", *kinds]):
+        priors = own.select(level).distinct().join(thin_sketches(blended, keys, rules.prior_docs), keys)
+        blended, keys = merge_sketches(own.unionByName(priors, allowMissingColumns=True), level), level
+    return blended.drop("language")
+
+
+def _fence(norm: Column, signal: Signal, spreads: float) -> tuple[Column, Column]:
+    """A short text, in which one occurrence weighs more than the spread, gets that much more room."""
+    margin = spreads * F.greatest(norm["spread"], signal.grain())
+    return norm["lower"] - margin if signal.can_be_too_low else F.lit(0.0), norm["upper"] + margin
 
 
 def _sorted_windows(words: Column) -> Column:

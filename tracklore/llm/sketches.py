@@ -29,11 +29,26 @@ def merge_sketches(sketches: DataFrame, keys: Sequence[str]) -> DataFrame:
     return sketches.groupBy(*keys, "bucket").agg(F.sum("count").alias("count"))
 
 
+def thin_sketches(sketches: DataFrame, keys: Sequence[str], values: int) -> DataFrame:
+    """Each sketch as one of just so many ``values``: its quantiles in the middle of as many equal shares."""
+    so_far, total = _running_counts(keys)
+    before, after = (F.floor(counted * values / total + 0.5) for counted in (so_far - F.col("count"), so_far))
+    return sketches.select(*keys, "bucket", (after - before).alias("count")).where("count > 0")
+
+
 def sketch_quantiles(sketches: DataFrame, keys: Sequence[str], shares: Mapping[str, float]) -> DataFrame:
     """Per key, the ``count`` of values and a column for each named quantile, within ``RELATIVE_ERROR``."""
-    sketch = Window.partitionBy(*keys)
-    so_far, total = F.sum("count").over(sketch.orderBy("bucket")), F.sum("count").over(sketch)
-    reached = sketches.withColumn("reached", so_far / total)
-    value = 2 * F.pow(_GROWTH, "bucket") / (_GROWTH + 1)
+    so_far, total = _running_counts(keys)
+    reached, value = sketches.withColumn("reached", so_far / total), bucket_value()
     quantiles = [F.min(F.when(F.col("reached") >= share, value)).alias(name) for name, share in shares.items()]
     return reached.groupBy(*keys).agg(F.sum("count").alias("count"), *quantiles)
+
+
+def bucket_value() -> Column:
+    """The value that stands for all in a row's ``bucket``."""
+    return 2 * F.pow(_GROWTH, "bucket") / (_GROWTH + 1)
+
+
+def _running_counts(keys: Sequence[str]) -> tuple[Column, Column]:
+    sketch = Window.partitionBy(*keys)
+    return F.sum("count").over(sketch.orderBy("bucket")), F.sum("count").over(sketch)
