@@ -3,6 +3,7 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -10,9 +11,10 @@ from tests.llm.corpus import documents, identified, made_up_words, prose, with_c
 from tests.support import frame, records, run_sql
 from tracklore.llm.alignment import GAP, MATCH, MISMATCH, Ranges, align_locally
 from tracklore.llm.arrays import bounds_of
-from tracklore.llm.decontamination import LeakSearch, drop_contaminated, find_leaks, report_contamination
+from tracklore.llm.decontamination import LeakSearch, SeedIndex, drop_contaminated, find_leaks, report_contamination
 from tracklore.llm.queries import benchmark_decontamination
 from tracklore.llm.tables import BENCHMARK
+from tracklore.llm.texts import folded_words
 
 
 def smith_waterman(item: list, passage: list) -> int:
@@ -76,13 +78,32 @@ def test_a_long_passage_counts_whatever_share_of_its_item_it_is(spark):
     assert found == [(0, 90 / 200, 30, 120), (1, 13 / 200, 30, 43), (3, 13 / 200, 30, 64)]
 
 
-def test_a_short_item_counts_if_it_is_rare_and_verbatim(spark):
-    rare, stock = prose(6, 1), "which of these is true"
-    kept = [f"{prose(5, 1)} other", *(f"{prose(10, seed)} {stock}" for seed in range(10, 310))]
-    left = drop_contaminated(documents(spark, [f"{prose(30, 2)} {rare}", *kept]), items(spark, [rare, stock]))
+def test_an_item_of_any_length_counts_as_far_as_it_is_rare(spark):
+    rare, stock, canary = prose(6, 1), "which of these is true", "c0ffee" * 5 + "42"
+    kept = [f"{prose(2, 1)} other", "lonely", *(f"{prose(10, seed)} {stock}" for seed in range(10, 310))]
+    leaks = [f"{prose(30, 2)} {rare}", f"{prose(5, 1)} other", *[f"{prose(5, 3)} ({canary})"] * 50]
+    left = drop_contaminated(documents(spark, [*leaks, *kept]), items(spark, [rare, stock, canary, "lonely"]))
     assert [row["text"] for row in records(left, "doc_id")] == kept
 
 
+def test_a_stem_that_many_items_share_starts_no_alignment(monkeypatch):
+    stem, aligned = "which of the following", []
+    questions = folded_words(pa.array([f"{stem} {' '.join(f'q{n}x{k}' for k in range(12))}" for n in range(500)]))
+    surprises = np.full(len(questions.starts), 6.0)
+    index = SeedIndex(pa.array(range(500)), questions.hashes(), questions.bounds, surprises, LeakSearch())
+    texts = [f"{prose(20, seed)} {stem} {prose(20, -seed)}" for seed in range(300)]
+    texts.append(f"{stem} q7x0 other {' '.join(f'q7x{k}' for k in range(2, 12))}")
+
+    def counted(wanted, passages):
+        aligned.extend(wanted.starts)
+        return align_locally(wanted, passages)
+
+    monkeypatch.setattr("tracklore.llm.decontamination.align_locally", counted)
+    (found,) = index.alignments(pa.record_batch({"doc_id": range(301), "text_key": range(301), "text": texts}))
+    assert [(row["doc_id"], row["item_id"], row["first_word"]) for row in found.to_pylist()] == [(300, 7, 0)]
+    assert len(aligned) == 1
+
+
 def test_odd_rows_and_an_item_that_leaked_everywhere(spark):
     question = prose(20, 1)
     benchmark = with_clashing_columns(items(spark, [None, "", prose(3, 2), question, question]))

@@ -2,8 +2,9 @@
 
 A *seed* is the shortest run of an item's words that is too rare to occur by chance. Rarity is the product of the
 words' frequencies in the whole corpus rather than the run's own count, so an item that has leaked a million times
-keeps its seeds. The texts are joined to the seeds where they are read, and only the passage around a hit is aligned
-with its item. No text is shuffled, and a much-copied item makes no hot key.
+keeps its seeds. A stem that many items share is no seed, as long as a copy needs more than that. The texts are joined
+to the seeds where they are read, and only the passage around a hit is aligned with its item. No text is shuffled, and
+a much-copied item makes no hot key.
 """
 
 import math
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tracklore.llm.alignment import GAP, MATCH, Ranges, align_locally
-from tracklore.llm.arrays import HashLookup, bounds_of, chain_hashes, owner_of, run_bounds
+from tracklore.llm.arrays import HashLookup, bounds_of, chain_hashes, owner_of, range_mask, run_bounds
 from tracklore.llm.sharing import share
 from tracklore.llm.tables import ids_and_texts, text_key, whole_text, without_rows
 from tracklore.llm.texts import folded_words, text_slices, window_starts
@@ -29,6 +30,8 @@ _ALIGNMENTS = "doc_id bigint, text_key bigint, item_id bigint, score double, fir
 
 # A small corpus is taken to go on with this many unseen words, or all of its words would look common.
 _UNSEEN_WORDS = 100_000
+# A count cannot show how rare a word such as a canary is. Each byte beyond this many makes it that much less likely.
+_ORDINARY_WORD_BYTES, _FURTHER_BYTE_CHANCE = 16, 1 / 8
 # How many seed hits, or cells of one row of the alignment tables, a task holds at once.
 _AT_ONCE = 1 << 18
 
@@ -38,26 +41,27 @@ class LeakSearch:
     """What counts as a copy, and how seeds are chosen.
 
     A copy's alignment reaches ``min_score`` times the score of an exact copy; at 0.5, a third of the words may be
-    replaced. However long the item, the score of ``min_run_words`` verbatim words is enough. An item of fewer than
-    ``min_item_words`` words counts only verbatim, and only if its chance per position is at most ``short_item_chance``;
-    a stock phrase proves nothing.
+    replaced. However long the item, the score of ``min_run_words`` verbatim words is enough. However short, it takes
+    the score of so many of its words that their chance per position is at most ``copy_chance``. So a single word can
+    be a copy, while a stock phrase proves nothing.
 
-    A seed has from two to ``max_seed_words`` words, and as few as give it a chance of at most ``seed_chance``. The
-    items are broadcast in blocks of about ``block_bytes``, each for its own pass; that does not change the result.
+    A seed has up to ``max_seed_words`` words, and as few as give it a chance of at most ``seed_chance``. One that more
+    than ``max_seed_items`` items of a block have is part of a stem. The items are broadcast in blocks of about
+    ``block_bytes``, each for its own pass.
     """
 
     min_score: float = 0.5
-    min_item_words: int = 8
-    max_seed_words: int = 4
+    min_run_words: int = 13
+    copy_chance: float = 1e-15
+    max_seed_words: int = 6
     seed_chance: float = 1e-7
+    max_seed_items: int = 8
     block_bytes: int = 8 << 20
-    min_run_words: int = 13
-    short_item_chance: float = 1e-15
 
-    def min_points(self, lengths: np.ndarray) -> np.ndarray:
-        """The alignment score that a copy must reach, for items of these lengths."""
-        words = np.minimum(self.min_score * lengths, self.min_run_words)
-        return MATCH * np.where(lengths < self.min_item_words, lengths, words)
+    def min_points(self, lengths: np.ndarray, surprises: np.ndarray) -> np.ndarray:
+        """The alignment score that a copy must reach, for items of these lengths and negative log chances."""
+        telling = -math.log(self.copy_chance) * lengths / np.maximum(surprises, np.finfo(float).eps)
+        return MATCH * np.maximum(np.minimum(self.min_score * lengths, self.min_run_words), telling)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakSearch()) -> DataFrame:
@@ -103,7 +107,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
 def _align_block(texts: DataFrame, items: pa.Table, search: LeakSearch) -> DataFrame:
     words = folded_words(items["text"])
     hashes = words.hashes()
-    seeds = SeedIndex(items["item_id"].combine_chunks(), hashes, words.bounds, _word_shares(texts, hashes), search)
+    further_bytes = np.maximum(words.ends - words.starts - _ORDINARY_WORD_BYTES, 0)
+    surprises = -np.log(_word_shares(texts, hashes)) - further_bytes * math.log(_FURTHER_BYTE_CHANCE)
+    seeds = SeedIndex(items["item_id"].combine_chunks(), hashes, words.bounds, surprises, search)
     index = share(texts.sparkSession, seeds)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -138,26 +144,22 @@ def _word_shares(texts: DataFrame, hashes: np.ndarray) -> np.ndarray:
 
 
 class SeedIndex:
-    """A block of items as word hashes between ``bounds``, and for each seed the places at which it starts there."""
-
-    def __init__(self, ids: pa.Array, words: np.ndarray, bounds: np.ndarray, shares: np.ndarray, search: LeakSearch):
-        self._ids, self._words, self._bounds, self._search = ids, words, bounds, search
-        surprise = np.concatenate([[0], np.cumsum(-np.log(shares))])
-        lengths, rare = np.diff(bounds), np.diff(surprise[bounds]) >= -math.log(search.short_item_chance)
-        self._min_points = search.min_points(lengths)
-        unseeded = np.repeat((lengths >= search.min_item_words) | rare, lengths)
-        seeds, places = [], []
-        for length in self._seed_lengths():
-            starts = np.flatnonzero(unseeded & window_starts(bounds, length))
-            if length < search.max_seed_words:
-                starts = starts[surprise[starts + length] - surprise[starts] >= -math.log(search.seed_chance)]
-            unseeded[starts] = False
-            seeds.append(chain_hashes(words, length)[starts])
-            places.append(starts)
-        seeds = np.concatenate(seeds)
-        order = np.argsort(seeds)
-        self._seeds, self._places = HashLookup(seeds), np.concatenate(places)[order]
-        self._place_bounds = run_bounds(seeds[order])
+    """A block of items as word hashes between ``bounds``, and for each seed the places at which it starts there.
+
+    A word's surprise is the negative logarithm of its chance.
+    """
+
+    def __init__(self, ids: pa.Array, words: np.ndarray, bounds: np.ndarray, surprises: np.ndarray, search: LeakSearch):
+        self._ids, self._words, self._bounds = ids, words, bounds
+        so_far = np.concatenate([[0], np.cumsum(surprises)])
+        self._min_points = search.min_points(np.diff(bounds), np.diff(so_far[bounds]))
+        places, lengths = self._shortest_rare_runs(so_far, search)
+        self._seed_lengths, seeds = np.unique(lengths).tolist(), np.zeros(len(places), np.uint64)
+        for length in self._seed_lengths:
+            seeds[lengths == length] = chain_hashes(words, length)[places[lengths == length]]
+        own = np.flatnonzero(~self._is_stem(seeds, places, lengths, search))
+        order = own[np.argsort(seeds[own])]
+        self._seeds, self._places, self._place_bounds = HashLookup(seeds[own]), places[order], run_bounds(seeds[order])
 
     def alignments(self, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """The best alignment within each seeded passage of these texts, if it is good enough."""
@@ -181,13 +183,26 @@ class SeedIndex:
                     }
                 )
 
-    def _seed_lengths(self) -> range:
-        return range(2, self._search.max_seed_words + 1)
+    def _shortest_rare_runs(self, so_far: np.ndarray, search: LeakSearch) -> tuple[np.ndarray, np.ndarray]:
+        """Their places and lengths. An item that has none but can be copied gets all runs of the greatest length."""
+        places = np.flatnonzero(np.repeat(self._min_points <= MATCH * np.diff(self._bounds), np.diff(self._bounds)))
+        item, ends = owner_of(places, self._bounds), np.searchsorted(so_far, so_far[places] - np.log(search.seed_chance))
+        is_rare = ends <= np.minimum(places + search.max_seed_words, self._bounds[item + 1])
+        chosen = is_rare | ~np.isin(item, item[is_rare]) & window_starts(self._bounds, search.max_seed_words)[places]
+        return places[chosen], np.minimum(ends - places, search.max_seed_words)[chosen]
+
+    def _is_stem(self, seeds: np.ndarray, places: np.ndarray, lengths: np.ndarray, search: LeakSearch) -> np.ndarray:
+        """Whether many items have the seed, and all words of this item that lie in such seeds make no copy of it."""
+        item, number = owner_of(places, self._bounds), np.unique(seeds, return_inverse=True)[1]
+        holders = np.bincount(np.unique(number * len(self._bounds) + item) // len(self._bounds))
+        shared = holders[number] > search.max_seed_items
+        in_stems = range_mask(places[shared], (places + lengths)[shared], len(self._words))
+        return shared & (MATCH * np.diff(bounds_of(in_stems)[self._bounds]) < self._min_points)[item]
 
     def _hits(self, words: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """Positions at which a seed starts, in order, and the numbers of those seeds."""
-        hits = []
-        for length in self._seed_lengths():
+        hits = [np.zeros((2, 0), np.int64)]
+        for length in self._seed_lengths:
             positions, seeds = self._seeds.find(chain_hashes(words, length))
             hits.append(np.stack([positions, seeds])[:, positions + length <= bounds[owner_of(positions, bounds) + 1]])
         hits = np.concatenate(hits, axis=1)
