@@ -17,6 +17,11 @@ def places_by_brute_force(text: str | None) -> list[tuple[int, str]]:
     ]
 
 
+def best_containment(block: list[str], template: list[str], threshold: float) -> float:
+    span = int(len(template) / threshold + 1e-9)
+    return max((len({*block[at : at + span]} & {*template}) for at in range(len(block))), default=0) / len(template)
+
+
 @pytest.mark.parametrize("threshold", [0.3, 0.6, 0.8, 1.0])
 def test_the_filters_lose_no_pair(spark, threshold):
     pick, vocabulary, stride = random.Random(0), [f"w{number}" for number in range(25)], 10
@@ -25,7 +30,7 @@ def test_the_filters_lose_no_pair(spark, threshold):
     scanned = scan_licenses(documents(spark, map(" ".join, texts)), templates, {}, threshold, stride)
     for row, words in zip(records(scanned, "doc_id"), texts, strict=True):
         pairs = [
-            (start, number, label, len(set(words[start : start + 2 * stride]) & set(text.split())) / len(text.split()))
+            (start, number, label, best_containment(words[start : start + 2 * stride], text.split(), threshold))
             for start in range(0, max(1, len(words) - stride), stride)
             for number, (label, text) in enumerate(templates)
         ]
@@ -52,6 +57,15 @@ def test_phrases_and_edited_notices(spark):
     assert not runs_python(scanned)
 
 
+def test_the_words_of_a_short_notice_mean_nothing_when_they_are_scattered(spark):
+    texts = {
+        "The police released the MIT student, who was under 21 and had no driving license.": [],
+        "Licensed under CC BY. Avec sa permission.": ["cc-by"],
+        "The police released the code. It is released under the MIT license.": ["mit"],
+    }
+    assert [row["labels"] for row in records(scan_licenses(documents(spark, texts)), "doc_id")] == [*texts.values()]
+
+
 def test_odd_ids_and_empty_tables(spark):
     notice = "Released under the MIT License."
     scanned = records(scan_licenses(identified(spark, [(1, notice), (1, notice), (1, "none"), (None, notice)])))

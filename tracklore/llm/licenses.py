@@ -1,9 +1,11 @@
 """License scans as an exact set-similarity join of text blocks with notices, in built-in Spark expressions only.
 
-A block matches a template if it holds a given share of the template's distinct words, in any order and with any
-words between. The join follows Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008): with
+A passage matches a template if it holds a given share of the template's distinct words, and is longer than the template
+by no more than that share allows. Texts are cut into overlapping blocks, so that each passage lies whole in one. The
+join of blocks and templates follows Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008): with
 words ordered from rare to frequent in the corpus, a match must share one of the template's first few words (prefix
-filter), have enough words (length filter), and have enough left after the first shared one (positional filter).
+filter), have enough words (length filter), and have enough left after the first shared one (positional filter). Only
+the blocks that it finds are then searched for their best passage.
 """
 
 import math
@@ -15,7 +17,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tracklore.llm.tables import ids_and_texts
+from tracklore.llm.tables import ids_and_texts, text_key
+from tracklore.operators.joins import sized
 from tracklore.sources.scratch import materialize
 
 # Digits, a to z, and everything beyond ASCII.
@@ -64,6 +67,8 @@ TEMPLATES = (
     ("unlicense", "This is free and unencumbered software released into the public domain"),
 )
 
+_NOTICE = ("template", "label", "needed", "span", "wanted")
+
 
 def scan_licenses(
     docs: DataFrame,
@@ -77,8 +82,8 @@ def scan_licenses(
     Blocks of ``2 * stride`` words start every ``stride`` words, so a notice of up to ``stride`` words lies whole in
     some block however its lines are broken. Returns per row ``doc_id`` and ``n_words``; for the phrases ``n_base``
     (places), ``first_word`` and ``last_word`` (starts, from 0, or null) and ``base_labels``; ``matches``, every block
-    and template with a containment of ``threshold`` or more; the sorted ``labels`` of both; and ``score``, the
-    highest containment, which is 1 for a phrase and 0 where nothing is found. Tied templates are all reported.
+    and template with a passage whose containment is ``threshold`` or more; the sorted ``labels`` of both; and
+    ``score``, the highest containment: 1 for a phrase and 0 where nothing is found. Tied templates are all reported.
 
     A null text is empty, and a text of any length is scanned whole. Rows with a null or repeated id are scanned each
     on its own, other columns are ignored, and an empty table gives an empty result.
@@ -88,9 +93,10 @@ def scan_licenses(
         raise ValueError("the threshold lies in (0, 1], and there are templates, each of 1 to `stride` words")
     vocabulary = sorted({word for _, words in notices for word in words})
     scanned = materialize(_read_texts(docs, phrases, vocabulary, stride))
-    blocks = scanned.select("row", F.posexplode("blocks").alias("block", "terms"))
+    blocks = scanned.select("row", "key", F.posexplode("blocks").alias("block", "terms"))
 
-    matches = containment_join(blocks, notices, _rarest_first(blocks, vocabulary), threshold)
+    joined = materialize(containment_join(blocks, notices, _rarest_first(blocks, vocabulary), threshold).drop("terms"))
+    matches = _best_passages(docs, joined, stride)
     match = F.struct((F.col("block").cast("bigint") * stride).alias("first_word"), "template", "label", "containment")
     per_row = matches.groupBy("row").agg(F.sort_array(F.collect_list(match)).alias("matches"))
     found = scanned.join(per_row, "row", "left").withColumn("matches", F.coalesce("matches", F.array()))
@@ -115,22 +121,22 @@ def words_of(text: str) -> list[str]:
 def containment_join(
     blocks: DataFrame, notices: Sequence[tuple[str, list[str]]], order: Sequence[str], threshold: float
 ) -> DataFrame:
-    """Each block with the number (``template``), ``label`` and ``containment`` of every notice that it matches.
+    """Each block with every notice (``template``, ``label``) of whose ``wanted`` words it has the ``needed`` number.
 
-    A block's ``terms`` are its distinct words. ``order`` holds all words of the notices; any order gives the same
-    result, and rare words first the fewest candidates.
+    ``span`` is the most words that a passage may take for them. A block's ``terms`` are its distinct words.
+    ``order`` holds all words of the notices; any order gives the same result, and rare ones first the fewest pairs.
     """
     rank = {word: place for place, word in enumerate(order)}
     wanted = [sorted(set(words), key=rank.get) for _, words in notices]
     needed = [math.ceil(round(threshold * len(words), 9)) for words in wanted]
     prefixes = [words[: len(words) - overlap + 1] for words, overlap in zip(wanted, needed)]
+    spans = [math.floor(round(len(words) / threshold, 9)) for _, words in notices]
     rows = [
-        F.struct(F.lit(number), F.lit(label), _array(wanted[number]), F.lit(needed[number]), _array(prefixes[number]))
-        for number, (label, _) in enumerate(notices)
+        F.struct(*map(F.lit, (n, label, needed[n], spans[n])), _array(wanted[n]), _array(prefixes[n]))
+        for n, (label, _) in enumerate(notices)
     ]
-    index = blocks.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*rows)))
-    index = index.toDF("template", "label", "wanted", "needed", "prefix")
-    index = index.select("template", "label", "wanted", "needed", F.posexplode("prefix").alias("wanted_at", "term"))
+    index = blocks.sparkSession.range(1, numPartitions=1).select(F.inline(F.array(*rows))).toDF(*_NOTICE, "prefix")
+    index = index.select(*_NOTICE, F.posexplode("prefix").alias("wanted_at", "term"))
 
     probes = blocks.where(F.arrays_overlap("terms", _array(sorted(set().union(*prefixes)))))
     probes = probes.withColumn("terms", F.array_intersect(_array(order), "terms"))
@@ -142,20 +148,46 @@ def containment_join(
     # A pair may meet on several words of the prefix. It counts on the first that it shares.
     shared = F.array_intersect("wanted", "terms")
     verified = candidates.where((F.size(shared) >= F.col("needed")) & (F.get(shared, 0) == F.col("term")))
-    containment = F.size(shared) / F.size("wanted")
-    return verified.select(*blocks.columns, "template", "label", containment.alias("containment"))
+    return verified.select(*blocks.columns, *_NOTICE)
+
+
+def _best_passages(docs: DataFrame, pairs: DataFrame, stride: int) -> DataFrame:
+    """The pairs of block and template in which one passage has enough of the words, with its ``containment``."""
+    per_text = pairs.groupBy("key").agg(F.collect_set(F.struct("block", *_NOTICE)).alias("pairs"))
+    texts = ids_and_texts(docs).select(_row_key(), "text").join(sized(pairs.select("key")), "key", "left_semi")
+    # As a generator's output, the words are not inlined below, where the text would be split anew for each pair.
+    split = texts.dropDuplicates(["key"]).join(per_text, "key").withColumn("words", F.explode(F.array(_words())))
+    cut_out = F.transform(
+        "pairs", lambda pair: pair.withField("words", F.slice("words", pair["block"] * stride + 1, 2 * stride))
+    )
+    blocks = split.select("key", F.inline(cut_out))
+    overlaps = F.transform(
+        "words", lambda _, at: F.size(F.array_intersect(F.slice("words", at + 1, "span"), "wanted"))
+    )
+    measured = blocks.withColumn("overlap", F.array_max(overlaps)).where("overlap >= needed")
+    best = measured.select("key", "block", "template", (F.col("overlap") / F.size("wanted")).alias("containment"))
+    return pairs.join(best, ["key", "block", "template"])
+
+
+def _row_key() -> Column:
+    """The same in every pass, and shared only by rows that are equal in id and text."""
+    return F.struct("doc_id", text_key().alias("text_key")).alias("key")
+
+
+def _words() -> Column:
+    return F.regexp_extract_all(F.translate("text", string.ascii_uppercase, string.ascii_lowercase), F.lit(WORD), 0)
 
 
 def _read_texts(docs: DataFrame, phrases: Mapping[str, str], vocabulary: list[str], stride: int) -> DataFrame:
     """The one pass over the texts. Of each block it keeps only the words that some template has."""
-    lowered = F.translate("text", string.ascii_uppercase, string.ascii_lowercase)
-    split = ids_and_texts(docs).select("doc_id", F.regexp_extract_all(lowered, F.lit(WORD), 0).alias("words"))
+    split = ids_and_texts(docs).select("doc_id", _row_key(), _words().alias("words"))
     words, known = F.col("words"), F.col("known")
     starts = F.sequence(F.lit(1), F.greatest(F.size(words) - stride, F.lit(1)), F.lit(stride))
     blocks = F.transform(starts, lambda start: F.array_intersect(F.slice(words, start, 2 * stride), known))
     places = F.array(*(_places(words, words_of(phrase), label) for phrase, label in phrases.items()))
     return split.withColumn("known", F.array_intersect(words, _array(vocabulary))).select(
         F.monotonically_increasing_id().alias("row"),
+        "key",
         "doc_id",
         F.size(words).cast("bigint").alias("n_words"),
         F.flatten(F.array_compact(places.cast("array<array<struct<start:bigint,label:string>>>"))).alias("places"),
