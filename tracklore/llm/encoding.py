@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 
 from tracklore.llm.arrays import bounds_of
 
-_CACHED_WORDS = 500_000
+_CACHE_BYTES = 20 << 20
 _ID_LISTS = pa.list_(pa.uint32())
 
 # A plain word is a run of Latin letters, with at most a few punctuation marks after it.
@@ -70,7 +70,8 @@ class Encoder:
         places[places < 0] = len(self._words) + np.arange(len(new))
         encoded = pa.array(self._encode_words(new.to_numpy(zero_copy_only=False)), _ID_LISTS)
         word_ids = pa.concat_arrays([self._word_ids, encoded])
-        self._words, self._word_ids = pa.concat_arrays([self._words, new])[:_CACHED_WORDS], word_ids[:_CACHED_WORDS]
+        if self._words.nbytes + new.nbytes + word_ids.nbytes <= _CACHE_BYTES:
+            self._words, self._word_ids = pa.concat_arrays([self._words, new]), word_ids
         return word_ids.take(places)
 
     def _encode_words(self, words: Iterable[str]) -> list[list[int]]:

@@ -20,7 +20,7 @@ from pyspark.sql.types import StructType
 
 from tracklore.llm.arrays import bounds_of
 from tracklore.llm.encoding import Encoder
-from tracklore.llm.sharing import share
+from tracklore.llm.sharing import releasing_memory, share
 from tracklore.llm.tables import ids_and_texts
 from tracklore.llm.texts import Texts, text_slices
 from tracklore.operators.batches import spread_ranges
@@ -31,7 +31,7 @@ TOKEN_TYPE = np.dtype("<u4")
 # Each shard leaves about one sequence partly empty, and is sorted by one task.
 DOCS_PER_SHARD = 16_384
 
-_SLICE_BYTES = 4 << 20
+_SLICE_BYTES = 2 << 20
 
 
 def pack_documents(
@@ -55,6 +55,7 @@ def cut_into_pieces(
     definition = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)).read_text("utf-8")
     encoder = share(docs.sparkSession, Encoder(definition))
 
+    @releasing_memory
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, _SLICE_BYTES):
             ids, bounds = encoder.value.encode(rows["text"])
@@ -97,7 +98,11 @@ def pack_pieces(pieces: DataFrame, max_tokens: int, shards: int) -> DataFrame:
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
-    """One row per ``sequence_id``, with its ``ids`` and the ``offsets`` at which attention should start anew."""
+    """One row per ``sequence_id``, with its ``ids`` and the ``offsets`` at which attention should start anew.
+
+    The input is that of ``pack_documents``, which has no nulls in these columns and no two pieces at one place, however
+    odd the documents were. Other columns are ignored, and an empty table gives an empty result.
+    """
     parts = packed.groupBy("sequence_id").agg(F.sort_array(F.collect_list(F.struct("offset", "ids"))).alias("parts"))
     ids = F.aggregate("parts.ids", F.lit(b""), lambda joined, more: F.concat(joined, more))
     return parts.select("sequence_id", ids.alias("ids"), F.col("parts.offset").alias("offsets"))

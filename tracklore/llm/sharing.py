@@ -1,10 +1,14 @@
-"""Handing a fitted model to the tasks."""
+"""Handing a fitted model to the tasks, and taking their memory back."""
 
 import pickle
+from collections.abc import Callable, Iterator
 
+import pyarrow as pa
 from pyspark import Broadcast, cloudpickle
 from pyspark.sql import SparkSession
 
+BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
+
 
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast a model whose size the caller has bounded. Each Python worker unpacks it once, for all its tasks.
@@ -14,6 +18,17 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
+def releasing_memory(task: BatchFunction) -> BatchFunction:
+    """Return what a task has freed to the system. Workers are reused, and their allocators would hold on to it."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from task(batches)
+        for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+            pool.release_unused()
+
+    return run
+
+
 class _WithCode:
     def __init__(self, model: object):
         self._model = model
