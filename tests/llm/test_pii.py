@@ -5,6 +5,7 @@ All names, addresses, numbers and secrets here are made up.
 
 import random
 import re
+from collections import Counter
 from dataclasses import replace
 from hashlib import sha256
 from itertools import product
@@ -67,6 +68,8 @@ def test_very_long_texts_and_runs(spark, tagger):
     texts = [f"{start} a@b.example" for start in (prose(200_000, 0), "a" * 1_000_000, "1" * 300_000 + ".1.1.1")]
     for text, spans in zip(texts, spans_found(spark, texts, tagger), strict=True):
         assert spans == [("email", len(text) - 11, len(text))]
+    redacted = records(redact_personal_data(documents(spark, texts), tagger), "doc_id")
+    assert [row["text"] for row in redacted] == [text.replace("a@b.example", "[EMAIL]") for text in texts]
 
 
 @pytest.mark.parametrize(("skip", "tolerance"), [([[0], [3]], 1e-9), ([[0, 1], [3, 4]], 0.02)])
@@ -104,6 +107,43 @@ def test_mentions_without_capitals_are_tagged_after_a_cue_and_as_repeats(spark,
     assert [[(kind, text[start:end]) for kind, start, end in spans] for text, spans in tagged] == [*expected.values()]
 
 
+def test_forms_give_mentions_away_without_a_cue_and_a_greeting_alone_names_nobody(spark, tagger):
+    expected = {
+        "Please contact John Smith at 42 Elm Street": [("name", "John Smith"), ("address", "42 Elm Street")],
+        "Patient Maria Garcia, born 03/04/1985": [("name", "Maria Garcia"), ("birthdate", "03/04/1985")],
+        "use QZKA7QW3XZ9RT2LMB4VD for it": [("secret", "QZKA7QW3XZ9RT2LMB4VD")],
+        "Dear Customer, the Customer is king.": [],
+    }
+    tagged = zip(expected, spans_found(spark, expected, tagger))
+    assert [[(kind, text[start:end]) for kind, start, end in spans] for text, spans in tagged] == [*expected.values()]
+
+
+def test_hand_written_sentences_without_any_known_cue(spark, tagger):
+    annotated = [
+        "The parcel for <Sarah O'Neill> went to <221 Baker Street> by mistake.",
+        "Our new treasurer, <Peter Lindqvist>, thanked the board, and <Lindqvist> will start in May.",
+        "Witness <Carlos Mendoza> saw a red van outside <7 Harbour View Road>.",
+        "Forward the scan to <Emily Zhang> and <Thomas Becker> today.",
+        "Gestern hat <Sabine Hoffmann> ihren Ausweis verloren.",
+        "Le dossier de <Nathalie Moreau> est complet.",
+        "I pasted <t8Kq2ZxV9mWc4RbN7yLd1HsG5pJf3TnX> into the chat by accident.",
+        "export CREDENTIAL=<W9XK2M7QZT4RB8NC5VHD> before you deploy",
+        "Ask <Oluwaseun Adeyemi> whether the room is free.",
+        "You can reach the night nurse on <555-0142>.",
+        "Her birthday is <14.02.1990>, so the card is late.",
+        "The New York Stock Exchange on Wall Street closed on 03/04/1985.",
+        "Commit 3f2a9c1d5e7b8a6f4c2d1e0f9a8b7c6d5e4f3a2b fixes AbstractSessionFactoryBuilder2 in Release 12.",
+        "We drove from San Diego to Lake Geneva and saw 3 Roman Villas.",
+        "The Golden Gate Bridge opened in 1937, and The Times praised it.",
+    ]
+    texts = [re.sub("[<>]", "", text) for text in annotated]
+    wanted = Counter((n, value) for n, text in enumerate(annotated) for value in re.findall("<(.*?)>", text))
+    tagged = enumerate(spans_found(spark, texts, tagger))
+    found = Counter((n, texts[n][start:end]) for n, spans in tagged for _, start, end in spans)
+    right = (found & wanted).total()
+    assert right >= 0.8 * found.total() and right >= 0.6 * wanted.total()
+
+
 def test_held_out_examples_are_tagged_accurately(spark, tagger):
     texts, spans = zip(*(plant(prose(60, seed), random.Random(seed)) for seed in range(10_000, 10_300)))
     tagged = spans_found(spark, texts, tagger)
@@ -124,7 +164,8 @@ def test_redaction_keeps_rows_and_columns(spark, tagger):
 
 def test_an_empty_table(spark):
     empty = documents(spark, [])
-    assert find_personal_data(empty, bootstrap_tagger(empty, max_examples=20)).count() == 0
+    fitted = bootstrap_tagger(empty, max_examples=20)
+    assert find_personal_data(empty, fitted).count() == redact_personal_data(empty, fitted).count() == 0
 
 
 def test_the_sample_matches_brute_force_and_its_prose_is_left_alone(spark, sample):

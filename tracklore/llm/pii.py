@@ -1,7 +1,7 @@
 """Finding and redacting personal data.
 
 Patterns with checks find e-mail addresses, IP addresses, cards and international phone numbers. A skip-chain random
-field adds what only context reveals: names, other personal numbers, and secrets. Its skip edges carry the evidence of
+field adds names, other personal numbers, birthdates, addresses and secrets. Its skip edges carry the evidence of
 one mention, such as "Dr. Okafor", to every other "Okafor" of the document. The model is fitted on a bounded number
 of examples and broadcast; the texts are then tagged where they are read, without a shuffle.
 """
@@ -18,7 +18,7 @@ from tracklore.llm.arrays import owner_of, true_ranges
 from tracklore.llm.pii_examples import CUES, SPAN_TYPE, SPANS, planted_examples
 from tracklore.llm.pii_patterns import PATTERNS, pattern_spans
 from tracklore.llm.pii_tokens import find_candidates
-from tracklore.llm.sharing import share
+from tracklore.llm.sharing import releasing_memory, share
 from tracklore.llm.skip_chain import SkipChainModel
 from tracklore.llm.tables import bounded_sample, ids_and_texts
 from tracklore.llm.texts import Texts, list_column, text_slices
@@ -78,11 +78,13 @@ def find_personal_data(docs: DataFrame, tagger: SkipChainModel) -> DataFrame:
 def redact_personal_data(docs: DataFrame, tagger: SkipChainModel) -> DataFrame:
     """All rows and columns, with each span of ``find_personal_data`` replaced by its kind, as in ``[EMAIL]``.
 
-    Overlapping spans become one mark, that of the first. A null text stays null.
+    Overlapping spans become one mark, that of the first. A null text stays null and an empty one empty, and a text of
+    any length is redacted whole. Repeated rows all stay, and an empty table gives an empty result.
     """
     model = share(docs.sparkSession, tagger)
     docs = docs.withColumn("text", F.col("text").cast("string"))
 
+    @releasing_memory
     def redact(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches):
             texts = Texts.of(rows["text"].fill_null(""))

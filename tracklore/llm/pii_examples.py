@@ -1,14 +1,15 @@
 """Annotated examples for the personal-data tagger, for a corpus that has no hand-made ones.
 
-Made-up mentions are planted into passages of the corpus: once after a cue, and again without one. Look-alikes that
-never follow a cue are planted just as often and left unmarked. Capitals and digits alone therefore prove nothing, and
-the tagger has to learn both the cues and that a word keeps its label throughout a text.
+Made-up mentions are planted into passages of the corpus: once where a cue or their own form gives them away, and again
+where nothing does. Look-alikes are planted just as often and left unmarked. Capitals and digits alone therefore prove
+nothing, and the tagger has to learn the cues, the forms, and that a word keeps its label throughout a text.
 """
 
 import random
 import re
 import string
 from collections.abc import Iterator
+from itertools import product
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -30,6 +31,8 @@ CUES = {
         *("phone {}", "Phone: {}", "Tel. {}", "fax {}", "call me at {}", "SSN {}", "passport {}", "account number {}"),
         *("IBAN {}", "Telefon {}", "Kontonummer {}", "téléphone {}", "passeport {}", "teléfono {}", "DNI {}"),
     ),
+    "birthdate": ("born {}", "born on {}", "date of birth: {}", "DOB {}", "geboren am {}", "né le {}", "nacido el {}"),
+    "address": ("lives at {}", "Address: {}\n", "ship to {}"),
     "secret": (
         *('token = "{}"', "token: {}", "api_key={}", 'API_KEY = "{}"', "secret: {}", 'secret = "{}"', "Bearer {}"),
         *("password: {}", 'password = "{}"', "password is {}", "Passwort: {}", "mot de passe : {}", "contraseña: {}"),
@@ -38,17 +41,41 @@ CUES = {
 # Cues that are everyday phrases too. A word after them needs a capital or a digit to be personal data.
 _EVERYDAY_CUES = (
     *("signed by {}", "Herr {}", "Herrn {}", "Frau {}", "Monsieur {}", "Madame {}", "señor {}", "señora {}"),
-    *("Bearer {}", "password is {}", *CUES["number"]),
+    *("Bearer {}", "password is {}", *CUES["number"], *CUES["birthdate"], *CUES["address"]),
 )
 _CLEAR_CUES = [cue for cues in CUES.values() for cue in cues if cue not in _EVERYDAY_CUES]
 _CUED_MENTION = re.compile("|".join(rf"\b{re.escape(cue.partition('{}')[0])}\S* ?" for cue in _CLEAR_CUES), re.I)
 _FUNCTION_WORDS = ("the", "a", "not", "and", "is", "in", "der", "die", "nicht", "de", "la", "no")
 # Settings that say nothing about what stands in them.
-NEUTRAL = ("{}", "{}", "{}.", "{},", "in {}", "the {}", "with {}", "is {}", "by {}", "at {}", '"{}"', "see: {}", "\n{}")
+NEUTRAL = (
+    *("{}", "{}", "{}.", "{},", '"{}"', "see: {}", "\n{}"),
+    *("in {}", "the {}", "with {}", "is {}", "by {}", "at {}", "on {}", "to {}", "am {}", "le {}", "el {}"),
+)
 
-# Layouts of local phone, identity and account numbers, with # for a digit.
-_NUMBER_LAYOUTS = ("###-####", "###-###-####", "###-##-####", "#########", "X########", "DE" + "#" * 20)
-_PASSAGE_CHARS = 400
+# Widespread given names in English, German, French and Spanish, without those that are everyday words too.
+GIVEN_NAMES = """
+    alejandro alexander alice amanda ana andrea andreas andrew angela anna anne anthony antonio barbara benjamin brian
+    camille carlos carmen catherine charles christine christopher claire claudia cristina daniel david deborah diego
+    edward elena elizabeth emily emma eric fatima fernando francisco françois george hannah hans helen isabel isabelle
+    jacques james jane jason javier jean jennifer jessica john jonathan jorge joseph josé juan julia julie jürgen karen
+    kevin klaus laura linda lisa lucas luis manuel margaret maria marie martin mary maría matthew melissa michael michel
+    michelle miguel mohammed monika nancy nathalie nicolas nicole olivia pablo patricia patrick paul pedro peter
+    philippe pierre rachel rebecca richard robert ryan sabine samuel sandra sarah sofia sophie stefan stephanie steven
+    susan sylvie thomas timothy ursula william wolfgang
+""".split()
+# The last words of street addresses.
+STREET_WORDS = "ave avenue blvd boulevard court drive lane place rd road square st street terrace".split()
+# What follows a greeting without naming anyone, and what makes a given name part of a place or institution.
+ADDRESSEES = "all client colleague colleagues customer friend friends madam member reader sir team user".split()
+INSTITUTION_WORDS = ("Saint", "San", "Santa", "Lake", "Mount", "Fort")
+
+# Layouts of local phone, identity and account numbers and of dates, with # for a digit.
+_LAYOUTS = {
+    "number": ("###-####", "###-###-####", "###-##-####", "#########", "X########", "DE" + "#" * 20),
+    "birthdate": ("##/##/####", "##.##.####", "####-##-##", "#/#/##"),
+}
+_ALPHABETS = (string.ascii_lowercase, string.ascii_uppercase, string.ascii_letters)
+_PASSAGE_CHARS = 300
 
 
 def planted_examples(docs: DataFrame, count: int) -> DataFrame:
@@ -68,7 +95,7 @@ def planted_examples(docs: DataFrame, count: int) -> DataFrame:
 
 
 def plant(passage: str, pick: random.Random) -> tuple[str, list[tuple[str, int, int]]]:
-    """The passage with the mentions of one made-up entity and of one look-alike, and the spans of the former.
+    """The passage with the mentions of one made-up entity and of two look-alikes, and the spans of the former.
 
     Some mentions are in lower case. Some passages also get a headline or a stuttered word, whose capitals mean
     nothing, or a cue before an ordinary word. A passage's own cued mentions are left out, as they would go unmarked.
@@ -77,15 +104,12 @@ def plant(passage: str, pick: random.Random) -> tuple[str, list[tuple[str, int,
     words += [pick.choice(words).title()] * pick.choice([0, 0, 0, 0, 0, 6])
     headline = pick.choice([0, 0, 0, 8])
     placed = [(place, "{}", word.title() if place < headline else word, None) for place, word in enumerate(words)]
-    for is_personal in (True, False):
-        kind = pick.choice(["name", *CUES])
-        value, cue = _made_up(kind, pick), pick.choice(CUES[kind] if is_personal else NEUTRAL)
-        if cue not in _EVERYDAY_CUES and pick.random() < 0.3:
-            value = "".join(_made_up("name", pick).lower().split()[: 1 if kind == "name" else 2])
-        settings = [(cue, value)]
-        settings += [(pick.choice(NEUTRAL), pick.choice([value, *value.split()])) for _ in range(pick.randrange(4))]
+    for is_personal in (True, False, False):
+        kind, cue, value = _mention(is_personal, pick)
+        settings, repeats = [(cue, value)], value.split() if kind == "name" else [value]
+        settings += [(pick.choice(NEUTRAL), pick.choice([value, *repeats])) for _ in range(pick.randrange(3))]
         if kind == "name" and pick.random() < 0.3:
-            settings.append((pick.choice(NEUTRAL), pick.choice([value, *value.split()]).lower()))
+            settings.append((pick.choice(NEUTRAL), pick.choice(repeats).lower()))
         placed += [(pick.uniform(-1, len(words)), *setting, kind if is_personal else None) for setting in settings]
     for cues, ordinary in ((_EVERYDAY_CUES, words), (CUES["name"] + CUES["secret"], _FUNCTION_WORDS)):
         if pick.random() < 0.15:
@@ -100,14 +124,59 @@ def plant(passage: str, pick: random.Random) -> tuple[str, list[tuple[str, int,
     return text.rstrip(" "), spans
 
 
-def _made_up(kind: str, pick: random.Random) -> str:
-    if kind == "number":
-        return "".join(pick.choice(string.digits) if mark == "#" else mark for mark in pick.choice(_NUMBER_LAYOUTS))
-    if kind == "secret":
-        alphabet = string.digits + pick.choice(["abcdef", "ABCDEF", string.ascii_lowercase, string.ascii_letters])
-        return "".join(pick.choices(alphabet, k=pick.choice([7, 11, 19, 31, 39]))) + pick.choice(string.digits)
+def _mention(is_personal: bool, pick: random.Random) -> tuple[str, str, str]:
+    """The kind, first setting and value of a piece of personal data, or of something that only looks like one."""
+    kind = pick.choice(["name", "name", "secret", *CUES])
+    if kind == "address" or kind in ("name", "secret") and pick.random() < 0.35:
+        cues = CUES[kind] if is_personal and pick.random() < 0.3 else ()
+        setting, value = _telling(kind, pick) if is_personal else _near_miss(kind, pick)
+        return kind, pick.choice(cues or [setting]), value
+    value, cue = _made_up(kind, pick), pick.choice(CUES[kind] if is_personal else NEUTRAL)
+    if cue not in _EVERYDAY_CUES and pick.random() < 0.4:
+        value = "".join(_made_up("name", pick).lower().split()[: 1 if kind == "name" else 2])
+    return kind, cue, value
 
-    def name() -> str:
-        return "".join(pick.choice("bdfgjklmnprstvz") + pick.choice("aeiou") for _ in range(pick.randint(2, 4))).title()
 
-    return " ".join(name() for _ in range(pick.randint(1, 2)))
+def _made_up(kind: str, pick: random.Random) -> str:
+    """A value that is personal only after a cue."""
+    if kind in _LAYOUTS:
+        return "".join(pick.choice(string.digits) if mark == "#" else mark for mark in pick.choice(_LAYOUTS[kind]))
+    if kind == "secret":
+        alphabet, length = pick.choice([*product(["abcdef", "ABCDEF"], [7, 19, 31, 39]), *product(_ALPHABETS, [7, 11])])
+        return "".join(pick.choices(string.digits + alphabet, k=length)) + pick.choice(string.digits)
+    return " ".join(_word(pick) for _ in range(pick.randint(1, 2)))
+
+
+def _telling(kind: str, pick: random.Random) -> tuple[str, str]:
+    """A setting, and a value that its form gives away: a full name, a street address, or a long random key."""
+    values = {
+        "name": f"{pick.choice(GIVEN_NAMES).title()} {_word(pick)}",
+        "address": f"{_house_number(pick)} {_made_up('name', pick)} {pick.choice(STREET_WORDS).title()}",
+        "secret": "".join(pick.choices(string.digits + pick.choice(_ALPHABETS), k=pick.choice([20, 32, 40]))),
+    }
+    return pick.choice([*NEUTRAL, *[f"{_word(pick)} {{}}"] * 2]), values[kind]
+
+
+def _near_miss(kind: str, pick: random.Random) -> tuple[str, str]:
+    """A setting and a value that has only a part of such a form."""
+    word, number, given = _word(pick), _house_number(pick), pick.choice(GIVEN_NAMES).title()
+    values = {
+        "name": [given, f"{pick.choice(INSTITUTION_WORDS)} {given} {word}", f"{given} {word}".upper()],
+        "address": [number, f"{number} {_made_up('name', pick)}", f"{word} {pick.choice(STREET_WORDS).title()}"],
+        "secret": [
+            f"{word}{_word(pick)}{_word(pick)}{number}",
+            f"{word}_{number}-{_word(pick)}_{_word(pick)}".lower(),
+            ".".join(str(pick.getrandbits(pick.choice([30, 60, 400]))) for _ in range(pick.randint(1, 4))),
+        ],
+    }
+    if kind == "name" and pick.random() < 0.3:
+        return "Dear {},", pick.choice(ADDRESSEES).title()
+    return pick.choice(NEUTRAL), pick.choice(values[kind])
+
+
+def _word(pick: random.Random) -> str:
+    return "".join(pick.choice("bdfgjklmnprstvz") + pick.choice("aeiou") for _ in range(pick.randint(2, 4))).title()
+
+
+def _house_number(pick: random.Random) -> str:
+    return str(pick.randrange(1, 10 ** pick.randint(1, 4)))

@@ -6,22 +6,25 @@ tokens are fixed as ordinary words and merely serve as context.
 """
 
 from dataclasses import dataclass
+from functools import cache
 from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from tracklore.llm.arrays import HashLookup, is_first, range_indexes, range_mask, scramble
-from tracklore.llm.pii_examples import CUES
+from tracklore.llm.arrays import HashLookup, bounds_of, is_first, range_indexes, range_mask, scramble
+from tracklore.llm.pii_examples import ADDRESSEES, CUES, GIVEN_NAMES, INSTITUTION_WORDS, STREET_WORDS
 from tracklore.llm.skip_chain import TokenGraph
 from tracklore.llm.texts import LETTER_OR_DIGIT, Texts, Words
 
 _TOKEN_BYTES = bytes(is_part or chr(byte) in "_-" for byte, is_part in enumerate(LETTER_OR_DIGIT))
+_HEXADECIMAL = b"0123456789abcdefABCDEF-"
 _LENGTH_STEPS = (2, 3, 5, 7, 12, 20)
 # Tokens of letters are similar if they agree in so many bytes, which covers inflected forms of a longer name.
 _STEM_BYTES = 6
-_CUE_PHRASES = sorted({cue.partition("{}")[0] for cues in CUES.values() for cue in cues})
+_WORD_LISTS = (GIVEN_NAMES, STREET_WORDS, ADDRESSEES, INSTITUTION_WORDS)
+_CUE_KINDS = {cue.partition("{}")[0]: kind for kind, cues in enumerate(CUES.values(), 1) for cue in cues}
 
 
 @dataclass(frozen=True)
@@ -35,15 +38,15 @@ class Candidates:
 
 def find_candidates(texts: Texts, taken: np.ndarray) -> Candidates:
     """The candidates outside the ``taken`` spans, which are rows of start, kind and end."""
-    words = _folded(texts).words(_TOKEN_BYTES)
+    words = _with_whole_dates(_folded(texts)).words(_TOKEN_BYTES)
     capitals, digits = _count_within(words, texts.data, "A", 26), _count_within(words, texts.data, "0", 10)
     initial = _starts_with_capital(words, texts)
     firsts, lasts = np.searchsorted(words.ends, taken[:, 0], "right"), np.searchsorted(words.starts, taken[:, 2])
     hashes, owner = words.hashes(), np.repeat(np.arange(len(words.bounds) - 1), np.diff(words.bounds))
-    cued, free = _follows_cue(hashes, owner), ~range_mask(firsts, lasts, len(initial))
+    cue, free = _cue_before(hashes, owner), ~range_mask(firsts, lasts, len(initial))
     spellings = _combined(0, owner, hashes)
     marked = initial | (capitals + digits > 0)
-    telling = cued | (capitals + digits > initial) | (initial & ~_opens_sentence(words, owner))
+    telling = (cue > 0) | (capitals + digits > initial) | (initial & ~_opens_sentence(words, owner))
     marked[HashLookup(spellings[telling & free]).find(spellings)[0]] = True
     chosen = np.flatnonzero(marked & free)
     starts, ends, text = words.starts[chosen], words.ends[chosen], owner[chosen]
@@ -64,6 +67,16 @@ def find_candidates(texts: Texts, taken: np.ndarray) -> Candidates:
     own, previous, earlier, shape = word(0), word(-1), word(-2), form[chosen]
     gap_before = _gap(texts, words.ends[before], starts) * has_before
     kind = np.searchsorted((1, 4), shape, "right")  # Lower case, with a capital, or with a digit.
+    listed = _word_list_of(hashes) * initial
+
+    @cache
+    def sort(offset: int) -> np.ndarray:
+        """The form and word list of the word at an offset, if only spaces lie in between."""
+        near, exists = around(offset)
+        return (1 + form[near] + 16 * listed[near]) * (exists & (phrase[near] == phrase[chosen]))
+
+    spaced_off = (words.starts[1:] == words.ends[:-1] + 1) & (texts.data[words.ends[:-1]] == ord(" "))
+    phrase = np.cumsum(np.append(True, ~spaced_off))
     templates = [
         (np.zeros_like(chosen),),
         (shape, np.searchsorted(_LENGTH_STEPS, lengths[chosen], "right")),
@@ -76,7 +89,10 @@ def find_candidates(texts: Texts, taken: np.ndarray) -> Candidates:
         (kind, previous, earlier),
         (kind, earlier, form[before], gap_before),
         (own == previous,),
-        (kind == 0, (kind == 0) & cued[chosen]),
+        (kind, cue[chosen]),
+        (sort(0),),
+        *(tuple(map(sort, range(first, first + size))) for size in (2, 3, 4) for first in range(1 - size, 1)),
+        [part * (digits[chosen] > 0) for part in _character_mix(texts, starts, ends)],
     ]
     features = np.stack([_combined(number, *parts) for number, parts in enumerate(templates, 1)])
 
@@ -99,16 +115,49 @@ def _folded(texts: Texts) -> Texts:
     return Texts(data, texts.bounds)
 
 
-def _follows_cue(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """Whether all words of a cue stand right before each word, in the same text."""
-    cues, cued = _folded(Texts.of(pa.array(_CUE_PHRASES))).words(_TOKEN_BYTES), np.zeros(len(hashes), bool)
+def _with_whole_dates(texts: Texts) -> Texts:
+    """The texts with a hyphen for each slash or point between two digits, so that a date is one token."""
+    marks = np.flatnonzero(texts.data[1:-1] - np.uint8(ord(".")) < 2) + 1
+    between_digits = (texts.data[[marks - 1, marks + 1]] - np.uint8(ord("0")) < 10).all(axis=0)
+    inside = ~np.isin(marks, texts.bounds) & ~np.isin(marks + 1, texts.bounds)
+    data = texts.data.copy()
+    data[marks[between_digits & inside]] = ord("-")
+    return Texts(data, texts.bounds)
+
+
+def _word_list_of(hashes: np.ndarray) -> np.ndarray:
+    """The number, from 1, of the list that has each word; 0 if none has."""
+    listed = np.zeros(len(hashes), np.int64)
+    for number, entries in enumerate(_WORD_LISTS, 1):
+        listed[HashLookup(_folded(Texts.of(pa.array(entries))).words().hashes()).find(hashes)[0]] = number
+    return listed
+
+
+def _character_mix(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, ...]:
+    """How random each token looks: its length, its changes between cases and digits, its vowels, its alphabet."""
+    tokens = texts.excerpts(starts, ends)
+
+    def count(flags: np.ndarray) -> np.ndarray:
+        return np.diff(bounds_of(flags)[tokens.bounds])
+
+    classes = np.searchsorted(list(b"0Aa"), tokens.data, "right")
+    changes = count(is_first(classes, np.repeat(starts, ends - starts))) - 1
+    vowels, hexadecimal = (count(np.isin(tokens.data, list(some))) for some in (b"aeiouAEIOU", _HEXADECIMAL))
+    lengths = ends - starts
+    steps = np.searchsorted((1, 16, 100), lengths, "right"), np.searchsorted((1, 2, 4, 9), changes, "right")
+    return *steps, 10 * vowels > 3 * lengths, hexadecimal == lengths
+
+
+def _cue_before(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
+    """The number, from 1, of the kind whose cue stands right before each word in the same text; 0 if none does."""
+    cues, kinds = _folded(Texts.of(pa.array(list(_CUE_KINDS)))).words(_TOKEN_BYTES), np.zeros(len(hashes), np.int64)
     wanted = cues.hashes()
     possible = HashLookup(wanted[cues.bounds[1:] - 1]).find(hashes[:-1])[0] + 1
-    for start, end in pairwise(cues.bounds):
+    for (start, end), kind in zip(pairwise(cues.bounds), _CUE_KINDS.values()):
         places = possible[possible >= end - start]
         before = places[:, None] + np.arange(start - end, 0)
-        cued[places[(hashes[before] == wanted[start:end]).all(axis=1) & (owner[before[:, 0]] == owner[places])]] = True
-    return cued
+        kinds[places[(hashes[before] == wanted[start:end]).all(axis=1) & (owner[before[:, 0]] == owner[places])]] = kind
+    return kinds
 
 
 def _opens_sentence(words: Words, owner: np.ndarray) -> np.ndarray:

@@ -33,7 +33,8 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     counts = (F.size(_spans_of(kind)).cast("bigint").alias(f"n_{kind}") for kind in PATTERN_KINDS)
     digest = F.sha2(_listed(_spans_of(*PATTERN_KINDS)), 256).alias("base_sha256")
     found = find_personal_data(docs, bootstrap_tagger(docs))
-    return found.select("doc_id", *counts, digest, _listed(F.col("spans")).alias("spans"))
+    all_spans = _listed(F.col("spans")).alias("spans"), F.size("spans").cast("bigint").alias("n_spans")
+    return found.select("doc_id", *counts, digest, *all_spans)
 
 
 def license_scan(spark: SparkSession, data_dir: str) -> DataFrame:
