@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.llm.corpus import documents, identified, made_up_words, prose, with_clashing_columns
-from tests.support import groups_split_above, records
+from tests.support import groups_split_above, records, run_sql
 from tracklore.llm.arrays import scramble
 from tracklore.llm.darts import dart_signatures
 from tracklore.llm.near_duplicates import (
@@ -19,6 +19,7 @@ from tracklore.llm.near_duplicates import (
     prefix_candidates,
     shingle_sets,
 )
+from tracklore.llm.queries import near_duplicates
 from tracklore.llm.tables import ids_and_texts
 
 
@@ -82,3 +83,10 @@ def test_one_row_of_each_group_stays(spark):
 
 def test_an_empty_table(spark):
     assert drop_near_duplicates(documents(spark, [])).count() == 0
+
+
+def test_the_query_gives_the_sample_the_classes_of_all_pairs(spark, small_sample):
+    docs = records(run_sql("FROM documents", small_sample), "doc_id")
+    expected = [docs[first]["doc_id"] for first in classes_by_brute_force([row["text"] for row in docs])]
+    assert [row["class_id"] for row in records(near_duplicates(spark, small_sample), "doc_id")] == expected
+    assert len(set(expected)) < len(docs)

@@ -1,9 +1,10 @@
 """Each stage's decisions reach the packed sequences. The texts and the address in them are made up."""
 
 import numpy as np
+import pytest
 
 import corpus_pipeline
-from tests.llm.corpus import documents, made_up_words, prose
+from tests.llm.corpus import documents, identified, made_up_words, prose, with_clashing_columns
 from tests.llm.test_packing import ids_of
 from tests.support import frame, records
 from tracklore.llm.packing import TOKEN_TYPE
@@ -23,3 +24,22 @@ def test_only_clean_first_and_redacted_texts_are_packed(spark, tmp_path):
     assert [piece["doc_id"] for piece in pieces] == list(range(13))
     expected = [[*ids, 1] for ids in ids_of([*clean, f"{prose(80, 103)} [EMAIL]"])]
     assert [np.frombuffer(piece["ids"], TOKEN_TYPE).tolist() for piece in pieces] == expected
+
+
+@pytest.mark.parametrize(
+    ("stage", "kept_ids"),
+    [
+        ("quality_rules", [3, 3, 4, None]),
+        ("near_dedup", [1, 3, 4, None]),
+        ("decontamination", [1, 2, 3, 3, 4, None]),
+        ("pii_redaction", [1, 2, 3, 3, 4, None]),
+        ("packing", [1, 2, 3, 3, 4, None]),
+    ],
+)
+def test_each_stage_takes_odd_rows_and_an_empty_table(spark, small_sample, stage, kept_ids):
+    rows = [(1, None), (2, ""), *[(3, prose(90, 3))] * 2, (4, prose(60_000, 4)), (None, prose(90, 5))]
+    docs, run = with_clashing_columns(identified(spark, rows)), dict(corpus_pipeline.STAGES)[stage]
+    result = run(spark, docs, small_sample)
+    assert result.columns == docs.columns or stage == "packing"
+    assert [row["doc_id"] for row in records(result, "doc_id") if not row.get("piece")] == kept_ids
+    assert run(spark, docs.limit(0), small_sample).isEmpty()

@@ -2,6 +2,7 @@
 
 import random
 from collections.abc import Sequence
+from hashlib import sha256
 from itertools import groupby
 
 import numpy as np
@@ -11,8 +12,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, identified, made_up_words, prose, with_clashing_columns
-from tests.support import records
-from tracklore.llm import phrase_dedup, suffix_dedup
+from tests.support import records, run_sql
+from tracklore.llm import phrase_dedup, queries, suffix_dedup
 from tracklore.llm.phrase_dedup import remove_repeated_passages
 from tracklore.llm.repeats import Sharding
 from tracklore.llm.suffix_dedup import bucket_pointers, remove_repeated_bytes
@@ -105,3 +106,16 @@ def test_both_searches_mark_the_later_windows(rows, length):
     assert suffix_dedup.later_occurrences(Texts.of(pa.array(rows)), length).tolist() == expected
     words = Texts.of(pa.array(["".join(f"{letter} " for letter in row) for row in rows])).words()
     assert phrase_dedup.later_occurrences(words, length).tolist() == expected
+
+
+def test_the_queries_count_and_digest_what_brute_force_leaves_of_the_sample(spark, small_sample):
+    texts = [row["text"].encode() for row in records(run_sql("FROM documents", small_sample), "doc_id")]
+    for query, units, length, joined in (
+        (queries.suffix_array_dedup, texts, 100, bytes),
+        (queries.substring_dedup, [text.split() for text in texts], 20, b" ".join),
+    ):
+        found = records(query(spark, small_sample), "doc_id")
+        for row, text, (removed, kept) in zip(found, units, cut_by_brute_force(units, length), strict=True):
+            assert row.pop("n_spans", len(removed)) == len(removed)
+            assert list(row.values())[1:] == [len(text), len(text) - len(kept), sha256(joined(kept)).hexdigest()]
+        assert any(row["n_removed"] for row in found)

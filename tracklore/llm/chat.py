@@ -117,6 +117,9 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
 
     ``n_turns`` and ``turns_sha256`` (role and text, each followed by a line feed) are parsed from the longest example.
     ``loss_chars`` and ``loss_sha256`` cover all masked text in order, unescaped. ``formatted_chars`` sums all examples.
+
+    The input is that of ``expand_conversations``, which has settled null texts, ties and repeated turns. A conversation
+    of any length is read whole, other columns are ignored, and an empty table gives an empty result.
     """
     reply = F.struct("n_turns", template.unescape(masked_text()).alias("text"))
     gathered = examples.groupBy("conv_id").agg(
