@@ -2,6 +2,9 @@
 
 Each stage takes a session, all the documents that the stage before it kept, and the folder of the exported tables.
 Its result is written as Parquet to the shared checkpoint folder and read again, so a lost executor costs only tasks.
+
+Every stage takes texts of any length whole and gives an empty table for an empty one. All but the last pass on any
+further columns as they are, whatever their names.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,27 +21,42 @@ from tracklore.sources.tables import read_table
 
 
 def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what fails the base rules or lies outside the fences of its language and source."""
+    """Drop what fails the base rules or lies outside the fences of its language and source.
+
+    Null and empty texts go. A null language or source is one like any other, and repeated rows stay or go together.
+    """
     return drop_low_quality(docs)
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Null and empty texts are copies of one another. Of rows that share an id one stays, and rows without an id all do.
+    """
     return drop_near_duplicates(docs)
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a verbatim or edited copy of a benchmark item."""
+    """Drop the documents that hold a verbatim or edited copy of a benchmark item.
+
+    Null and empty texts stay. Rows with a null or repeated id are judged each by its own text.
+    """
     return drop_contaminated(docs, read_table(spark, sf_dir, BENCHMARK))
 
 
 def pii_redaction(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace personal data by marks, and bring the lengths up to date."""
+    """Replace personal data by marks, and bring the lengths up to date.
+
+    Every row stays, repeated or not. A null text stays null, and so does its length.
+    """
     return redact_personal_data(docs, bootstrap_tagger(docs)).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
 def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize, and give every piece its place in a sequence. A checksum goes with the tokens."""
+    """Tokenize, and give every piece its place in a sequence. A checksum goes with the tokens.
+
+    A null or empty text is a lone end token. Every row gets pieces of its own, whatever its id; other columns go.
+    """
     return pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
