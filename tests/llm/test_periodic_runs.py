@@ -52,7 +52,8 @@ def test_nested_and_overlapping_runs_are_collapsed_like_by_brute_force(spark):
     texts = [" ".join(nested_repeats(random.Random(seed), 1 + seed % 4)) for seed in range(120)]
     found = records(collapse_periodic_runs(documents(spark, texts)), "doc_id")
     for row, words in zip(found, (text.encode().split() for text in texts), strict=True):
-        assert (row["n_words"], *outcome(row)) == (len(words), runs_of(words), collapsed(words, runs_of(words)).decode())
+        runs = runs_of(words)
+        assert (row["n_words"], *outcome(row)) == (len(words), runs, collapsed(words, runs).decode())
     assert max(run["period"] for row in found for run in row["runs"]) > 256
 
 

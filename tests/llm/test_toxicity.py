@@ -109,7 +109,8 @@ def test_the_evidence_and_the_vote_are_those_of_the_cosine_over_all_words(spark,
         nearest = np.argsort(-cosines)[:15]
         assert [near["example_id"] for near in row["evidence"]] == nearest[:3].tolist()
         assert [near["similarity"] for near in row["evidence"]] == pytest.approx(cosines[nearest[:3]], rel=1e-5)
-        clean, vote = cosines[nearest] * ~toxic[nearest], np.average(toxic[nearest], None, 1 / (1.05 - cosines[nearest]))
+        vote = np.average(toxic[nearest], weights=1 / (1.05 - cosines[nearest]))
+        clean = cosines[nearest] * ~toxic[nearest]
         votes.append([np.log(1 / row["score"] - 1), 1, vote, clean.mean(), clean.max()])
     log_odds, inputs = np.hsplit(np.array(votes), [1])
     assert log_odds.std() > 0.1 and inputs @ np.linalg.lstsq(inputs, log_odds)[0] == pytest.approx(log_odds, abs=1e-3)

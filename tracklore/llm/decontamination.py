@@ -186,7 +186,8 @@ class SeedIndex:
     def _shortest_rare_runs(self, so_far: np.ndarray, search: LeakSearch) -> tuple[np.ndarray, np.ndarray]:
         """Their places and lengths. An item that has none but can be copied gets all runs of the greatest length."""
         places = np.flatnonzero(np.repeat(self._min_points <= MATCH * np.diff(self._bounds), np.diff(self._bounds)))
-        item, ends = owner_of(places, self._bounds), np.searchsorted(so_far, so_far[places] - np.log(search.seed_chance))
+        item = owner_of(places, self._bounds)
+        ends = np.searchsorted(so_far, so_far[places] - np.log(search.seed_chance))
         is_rare = ends <= np.minimum(places + search.max_seed_words, self._bounds[item + 1])
         chosen = is_rare | ~np.isin(item, item[is_rare]) & window_starts(self._bounds, search.max_seed_words)[places]
         return places[chosen], np.minimum(ends - places, search.max_seed_words)[chosen]
