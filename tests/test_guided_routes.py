@@ -70,7 +70,8 @@ def test_the_samples_guidance_matches_its_statement(spark, sample):
     found, expected = queries.step_guidance_update(spark, sample).toArrow(), stated("step_guidance", sample)
     texts = zip(records(found, "id"), records(expected, "id"))
     assert all(row["instruction_part"] in step["instruction"] for step, row in texts)
-    assert_same_rows(*(rows.rename_columns(found.column_names).drop_columns("instruction") for rows in (found, expected)))
+    expected = expected.rename_columns(found.column_names)
+    assert_same_rows(found.drop_columns("instruction"), expected.drop_columns("instruction"))
 
 
 def test_waypoints_turn_back_obey_one_way_roads_and_may_be_out_of_reach(spark):

@@ -88,7 +88,8 @@ def test_a_vote_reads_one_bucket_of_steps_and_shuffles_none(spark, app):
     with app.change() as change:
         bucket = STEP_LINKS.near(change, batch, "step_id")
     assert 0 < bucket.count() < app.read(ROUTE_STEPS).count() / 2
-    spoil(file for file in data_files(app, STEP_LINKS.table) if spark.read.parquet(str(file)).join(bucket, "id").isEmpty())
+    files = data_files(app, STEP_LINKS.table)
+    spoil(file for file in files if spark.read.parquet(str(file)).join(bucket, "id").isEmpty())
 
     with app.change() as change, settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
         located = feedback.with_step(batch, STEP_LINKS.near(change, batch, "step_id"))

@@ -2,7 +2,7 @@
 
 A road costs its length times the user's learned weight for its type, times the factor of their signal for it, and
 less if its type is the one in the profile of the trip's source route. Turns cost what was learned. Step ids derive
-from the trip and the road, so a rerun leaves the same steps alone, with the guidance and feedback that they got meanwhile.
+from the trip and the road, so a rerun leaves the same steps alone, with their guidance and feedback.
 """
 
 import logging

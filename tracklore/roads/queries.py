@@ -13,7 +13,15 @@ from tracklore.operators.changes import BATCH_TIME
 from tracklore.roads import driving, guidance, matching, network, preference_lines, road_map, routing
 from tracklore.roads.onboarding import run_onboarding
 from tracklore.roads.waypoints import routes_through_waypoints
-from tracklore.schemas import GPS_TRACES, MAP_RESPONSES, ROAD_NETWORK, ROUTE_STEPS, SEGMENT_PREFERENCES, TRIPS, USER_SEGMENT
+from tracklore.schemas import (
+    GPS_TRACES,
+    MAP_RESPONSES,
+    ROAD_NETWORK,
+    ROUTE_STEPS,
+    SEGMENT_PREFERENCES,
+    TRIPS,
+    USER_SEGMENT,
+)
 from tracklore.sources.scratch import materialize
 from tracklore.sources.store import scratch_store
 from tracklore.sources.tables import read_table, read_tables

@@ -83,7 +83,7 @@ def personal_paths(
 
 
 def snap_stops(trips: DataFrame, stops: Sequence[str], snap: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """Each trip's id and user, and in place of each stop the ``junction`` that ``snap`` gives its ``point``, or null."""
+    """Each trip's id and user, and for each stop the ``junction`` that ``snap`` gives its ``point``, or null."""
     points = trips.select("id", F.posexplode(F.array(*stops)).alias("stop_no", "point"))
     found = (F.max(F.when(F.col("stop_no") == no, F.col("junction"))).alias(stop) for no, stop in enumerate(stops))
     return trips.select("id", "user_id").join(snap(points).groupBy("id").agg(*found), "id", "left")

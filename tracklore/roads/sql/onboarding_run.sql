@@ -9,7 +9,9 @@ WITH calls AS (
                PARTITION BY user_id, origin, destination ORDER BY waypoint_count, requested_at DESC, response_id DESC
            ) AS proposal_id
     FROM calls
-    QUALIFY row_number() OVER (PARTITION BY user_id, origin, destination ORDER BY requested_at DESC, response_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY user_id, origin, destination ORDER BY requested_at DESC, response_id DESC
+    ) = 1
 ), arcs AS (
     SELECT response_id, a, radians(a[2]) AS lat1, radians(b[2]) AS lat2, radians(b[1] - a[1]) AS span,
            2 * asin(sqrt(sin((lat2 - lat1) / 2) ^ 2 + cos(lat1) * cos(lat2) * sin(span / 2) ^ 2)) AS arc,
@@ -44,6 +46,8 @@ WITH calls AS (
 SELECT user_id, segment_id, count(*) FILTER (is_saved AND proposed) AS kept_routes,
        count(*) FILTER (NOT proposed) AS chosen_routes, count(*) FILTER (NOT is_saved) AS dropped_routes,
        ['negative', 'neutral', 'positive'][2 + sign(chosen_routes - dropped_routes)] AS signal,
-       NOT EXISTS (FROM road_segment_preferences p WHERE p.user_id = r.user_id AND p.segment_id = r.segment_id) AS is_new
+       NOT EXISTS (
+           FROM road_segment_preferences p WHERE p.user_id = r.user_id AND p.segment_id = r.segment_id
+       ) AS is_new
 FROM per_route r
 GROUP BY user_id, segment_id
