@@ -94,12 +94,13 @@ def test_the_verdicts_are_those_of_exact_quantiles(spark, sample):
 
     outliers = 0
     for signal, (_, group) in product(SIGNALS, rows.groupby(["lang", "source"])):
-        values, grains = rows[signal.count] / rows[signal.per], signal.step / rows[signal.per]
+        values = rows[signal.count] / rows[signal.per]
+        grains = signal.step / rows[signal.per] ** (0.5 if signal.is_mean else 1)
         lower, upper = exact(norm := blended(values, group.iloc[0]), [0.25, 0.75])
         narrow = max(upper - lower, exact(blended(grains, group.iloc[0]), 0.5))
         spread = max(narrow, exact(norm[norm <= upper + 9 * narrow], 0.99) - upper)
         for value, grain, outlying in zip(values[group.index], grains[group.index], group.outlying):
-            beyond = max(value - upper, (lower - value) * signal.can_be_too_low) / (3 * max(spread, grain))
+            beyond = max(value - upper, (lower - value) * signal.is_mean) / (3 * max(spread, grain))
             # The sketches may differ from the exact quantiles only for a value that is all but on its fence.
             assert (signal.name in outlying) == (beyond > 1) or beyond == pytest.approx(1, abs=0.1)
             outliers += beyond > 1

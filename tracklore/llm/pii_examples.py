@@ -39,11 +39,11 @@ CUES = {
     ),
 }
 # Cues that are everyday phrases too. A word after them needs a capital or a digit to be personal data.
-_EVERYDAY_CUES = (
+EVERYDAY_CUES = (
     *("signed by {}", "Herr {}", "Herrn {}", "Frau {}", "Monsieur {}", "Madame {}", "señor {}", "señora {}"),
     *("Bearer {}", "password is {}", *CUES["number"], *CUES["birthdate"], *CUES["address"]),
 )
-_CLEAR_CUES = [cue for cues in CUES.values() for cue in cues if cue not in _EVERYDAY_CUES]
+_CLEAR_CUES = [cue for cues in CUES.values() for cue in cues if cue not in EVERYDAY_CUES]
 _CUED_MENTION = re.compile("|".join(rf"\b{re.escape(cue.partition('{}')[0])}\S* ?" for cue in _CLEAR_CUES), re.I)
 _FUNCTION_WORDS = ("the", "a", "not", "and", "is", "in", "der", "die", "nicht", "de", "la", "no")
 # Settings that say nothing about what stands in them.
@@ -111,7 +111,7 @@ def plant(passage: str, pick: random.Random) -> tuple[str, list[tuple[str, int,
         if kind == "name" and pick.random() < 0.3:
             settings.append((pick.choice(NEUTRAL), pick.choice(repeats).lower()))
         placed += [(pick.uniform(-1, len(words)), *setting, kind if is_personal else None) for setting in settings]
-    for cues, ordinary in ((_EVERYDAY_CUES, words), (CUES["name"] + CUES["secret"], _FUNCTION_WORDS)):
+    for cues, ordinary in ((EVERYDAY_CUES, words), (CUES["name"] + CUES["secret"], _FUNCTION_WORDS)):
         if pick.random() < 0.15:
             placed.append((pick.uniform(-1, len(words)), pick.choice(cues), pick.choice(ordinary).lower(), None))
 
@@ -132,7 +132,7 @@ def _mention(is_personal: bool, pick: random.Random) -> tuple[str, str, str]:
         setting, value = _telling(kind, pick) if is_personal else _near_miss(kind, pick)
         return kind, pick.choice(cues or [setting]), value
     value, cue = _made_up(kind, pick), pick.choice(CUES[kind] if is_personal else NEUTRAL)
-    if cue not in _EVERYDAY_CUES and pick.random() < 0.4:
+    if cue not in EVERYDAY_CUES and pick.random() < 0.4:
         value = "".join(_made_up("name", pick).lower().split()[: 1 if kind == "name" else 2])
     return kind, cue, value
 

@@ -14,7 +14,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from tracklore.llm.arrays import HashLookup, bounds_of, is_first, range_indexes, range_mask, scramble
-from tracklore.llm.pii_examples import ADDRESSEES, CUES, GIVEN_NAMES, INSTITUTION_WORDS, STREET_WORDS
+from tracklore.llm.pii_examples import ADDRESSEES, CUES, EVERYDAY_CUES, GIVEN_NAMES, INSTITUTION_WORDS, STREET_WORDS
 from tracklore.llm.skip_chain import TokenGraph
 from tracklore.llm.texts import LETTER_OR_DIGIT, Texts, Words
 
@@ -24,7 +24,11 @@ _LENGTH_STEPS = (2, 3, 5, 7, 12, 20)
 # Tokens of letters are similar if they agree in so many bytes, which covers inflected forms of a longer name.
 _STEM_BYTES = 6
 _WORD_LISTS = (GIVEN_NAMES, STREET_WORDS, ADDRESSEES, INSTITUTION_WORDS)
-_CUE_KINDS = {cue.partition("{}")[0]: kind for kind, cues in enumerate(CUES.values(), 1) for cue in cues}
+_CUE_KINDS = {
+    cue.partition("{}")[0]: 2 * kind + (cue in EVERYDAY_CUES)
+    for kind, cues in enumerate(CUES.values(), 1)
+    for cue in cues
+}
 
 
 @dataclass(frozen=True)
@@ -149,7 +153,7 @@ def _character_mix(texts: Texts, starts: np.ndarray, ends: np.ndarray) -> tuple[
 
 
 def _cue_before(hashes: np.ndarray, owner: np.ndarray) -> np.ndarray:
-    """The number, from 1, of the kind whose cue stands right before each word in the same text; 0 if none does."""
+    """A number for the kind and clarity of the cue right before each word in the same text; 0 without one."""
     cues, kinds = _folded(Texts.of(pa.array(list(_CUE_KINDS)))).words(_TOKEN_BYTES), np.zeros(len(hashes), np.int64)
     wanted = cues.hashes()
     possible = HashLookup(wanted[cues.bounds[1:] - 1]).find(hashes[:-1])[0] + 1

@@ -26,24 +26,27 @@ _QUARTILES, _TAIL = {"lower": 0.25, "median": 0.5, "upper": 0.75}, {"tail": 0.99
 
 @dataclass(frozen=True)
 class Signal:
-    """The ratio of two counts, of which the first rises by ``step`` with one occurrence."""
+    """The ratio of two counts, of which the first rises by ``step`` with one occurrence.
+
+    A rate of occurrences can only be too high. A signal that ``is_mean`` of something can also be too low.
+    """
 
     name: str
     count: str
     per: str
-    can_be_too_low: bool = False
+    is_mean: bool = False
     step: int = 1
 
     def value(self) -> Column:
         return F.try_divide(self.count, self.per)
 
     def grain(self) -> Column:
-        """What one more occurrence would add to the value."""
-        return F.try_divide(F.lit(self.step), self.per)
+        """How far chance moves the value: a rate by one occurrence, and a mean by its standard error."""
+        return F.try_divide(F.lit(self.step), F.sqrt(self.per) if self.is_mean else F.col(self.per))
 
 
 SIGNALS = (
-    Signal("word_length", "word_chars", "n_words", can_be_too_low=True),
+    Signal("word_length", "word_chars", "n_words", is_mean=True),
     Signal("symbols", "n_symbols", "n_words"),
     Signal("repeated_lines", "n_dup_lines", "n_lines"),
     Signal("repeated_words", "n_repeat_words", "n_words", step=6),
@@ -154,9 +157,9 @@ def _blended_sketches(counted: DataFrame, rules: QualityRules) -> DataFrame:
 
 
 def _fence(norm: Column, signal: Signal, spreads: float) -> tuple[Column, Column]:
-    """A short text, in which one occurrence weighs more than the spread, gets that much more room."""
+    """A short text, whose grain is wider than the spread, gets that much more room."""
     margin = spreads * F.greatest(norm["spread"], signal.grain())
-    return norm["lower"] - margin if signal.can_be_too_low else F.lit(0.0), norm["upper"] + margin
+    return norm["lower"] - margin if signal.is_mean else F.lit(0.0), norm["upper"] + margin
 
 
 def _sorted_windows(words: Column) -> Column:
