@@ -62,7 +62,8 @@ def test_bronze_keeps_every_good_line_of_real_track_files(layers):
         "007/Trajectory/no position.plt": 1,
         "008/Trajectory/c.plt": 2,
     }
-    assert all("/user_id=00" in file for file in layers.read(bronze.BRONZE).inputFiles())
+    places = layers.read(bronze.BRONZE).select("user_id", F.input_file_name()).collect()
+    assert all(f"/user_id={user}/" in file for user, file in places)
 
 
 def test_malformed_lines_are_quarantined_with_their_number_and_reason(layers):

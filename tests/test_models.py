@@ -126,7 +126,7 @@ def test_destinations_beat_the_favourite_without_seeing_the_answer(spark, store,
 
 def test_likes_of_later_votes_rank_above_dislikes(spark, store, sample):
     feedback, steps = read_tables(spark, sample, STEP_FEEDBACK, ROUTE_STEPS)
-    found = sentiment.predict_sentiment(feedback, steps, store)
+    found = materialize(sentiment.predict_sentiment(feedback, steps, store))
     later = "SELECT step_id, user_id, sentiment = 'liked' AS liked FROM votes WHERE created_at >= '2024-10-01'"
     assert_same_rows(found.drop("p_liked"), run_sql(later, sample, votes=stated("counted_votes", sample)))
     rows = found.toPandas()

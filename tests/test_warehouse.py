@@ -9,6 +9,7 @@ from tracklore.plans import warehouse
 from tracklore.plans.bronze import BRONZE
 from tracklore.plans.silver import SILVER_TRACES, SILVER_TRIPS
 from tracklore.quality.checks import ConstraintError
+from tracklore.sources.scratch import materialize
 
 START = datetime(2024, 3, 10, 2, 30)
 
@@ -43,7 +44,7 @@ def test_trips_keep_their_ids_when_others_are_added(spark, store):
 
 def test_a_deleted_trip_takes_its_points_along_and_its_id_is_not_given_again(spark, store):
     with store.change() as change:
-        loaded = warehouse.load_trips(change, trips(spark, "a", "last"))
+        loaded = materialize(warehouse.load_trips(change, trips(spark, "a", "last")))
         warehouse.load_points(change, points(spark, {}, {}, {"source_file": "last"}))
     for _ in range(2):
         warehouse.delete_trips(store, loaded.where("source_file = 'last'"))

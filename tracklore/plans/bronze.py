@@ -6,9 +6,10 @@ from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracklore.operators.tallies import Tally
 from tracklore.plans.labels import assign_transport_modes
 from tracklore.schemas import BY_USER, Table
 from tracklore.sources import raw_logs
@@ -161,15 +162,10 @@ def _parse_logs(
     tracks = raw_logs.parse_track_lines(read_lines(files.where(raw_logs.is_track_file()), raw_root))
     labelled = assign_transport_modes(tracks, raw_logs.good_lines(diaries))
     lines = labelled.withColumnRenamed("file_path", "source_file").select(*BRONZE.columns, "reason", "line_text")
-    is_good, totals = F.isnull("reason"), Observation()
-    counted = lines.observe(
-        totals,
-        F.count_if(is_good).alias("points"),
-        F.count_if(is_good & F.isnotnull("transport_mode")).alias("labelled"),
-        F.count("reason").alias("malformed"),
-    )
-    points, malformed = write(counted, is_good)
-    log.info("bronze: %(points)d points, %(labelled)d with a mode, and %(malformed)d malformed lines", totals.get)
+    is_good = F.isnull("reason")
+    tally = Tally(points=is_good, labelled=is_good & F.isnotnull("transport_mode"), malformed=~is_good)
+    points, malformed = write(tally.watch(lines), is_good)
+    log.info("bronze: %(points)d points, %(labelled)d with a mode, and %(malformed)d malformed lines", tally.counts())
     of_tracks = raw_logs.rejected_lines(malformed.withColumnRenamed("source_file", "file_path"))
     rejected = of_tracks.unionByName(raw_logs.rejected_lines(diaries))
     if strict:

@@ -2,10 +2,11 @@
 
 import logging
 
-from pyspark.sql import DataFrame, Observation, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tracklore.operators.joins import hint_for_size
+from tracklore.operators.tallies import Tally
 from tracklore.plans.silver import SILVER_TRACES, SILVER_TRIPS, LayerSize, as_stored
 from tracklore.schemas import PER_USER, Table
 from tracklore.sources.store import TableStore
@@ -71,14 +72,13 @@ def training_points(traces: DataFrame, trips: DataFrame, gather: bool = False) -
 
 def run_gold(store: TableStore) -> LayerSize:
     """Rebuild gold from the stored silver tables. While the trips can be broadcast, no point is shuffled."""
-    totals = Observation()
+    tally = Tally(points=F.lit(True), trips=F.col("is_trip_start"))
     with store.change() as change:
         traces, trips = change.read(SILVER_TRACES), change.read(SILVER_TRIPS)
         table, hint = as_stored(change, GOLD), hint_for_size(trips)
         points = training_points(traces, trips.hint(hint), gather=table is GOLD and hint != "broadcast")
-        counted = points.observe(totals, F.count("*").alias("points"), F.count_if("is_trip_start").alias("trips"))
-        change.replace(table, counted, gather=False)
-    size = LayerSize(**totals.get)
+        change.replace(table, tally.watch(points), gather=False)
+    size = LayerSize(**tally.counts())
     log.info("gold: %d points in %d trips", *size)
     return size
 

@@ -150,10 +150,10 @@ def cascade_delete_tracks(spark: SparkSession, data_dir: str, min_points: int =
     store = _silver_store(spark, data_dir)
     layers.run_layer("gold", store)
     with store.change() as change:
-        trips = warehouse.load_trips(change, store.read(silver.SILVER_TRIPS))
+        trips = materialize(warehouse.load_trips(change, store.read(silver.SILVER_TRIPS)))
         warehouse.load_points(change, store.read(silver.SILVER_TRACES))
         warehouse.load_points(change, store.read(gold.GOLD), warehouse.WAREHOUSE_TRAINING_POINTS)
-    before = warehouse.rows_per_trip(store).selectExpr("trip_id", "all_rows AS rows_before")
+    before = materialize(warehouse.rows_per_trip(store).selectExpr("trip_id", "all_rows AS rows_before"))
     warehouse.delete_trips(store, trips.where((F.col("point_count") < min_points) | (F.size("overflowed") > 0)))
     counts = before.join(warehouse.rows_per_trip(store), "trip_id", "left").fillna(0)
     return trips.join(counts, F.col("id") == F.col("trip_id")).selectExpr(
