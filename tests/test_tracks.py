@@ -1,10 +1,11 @@
 import json
 import random
 from datetime import datetime, timedelta
-from itertools import pairwise
+from itertools import combinations, pairwise
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from tests.brute_force import arc_distances, douglas_peucker_count
 from tests.support import assert_same_rows, degrees_north, frame, groups_split_above, meters_between, records, stated
@@ -12,7 +13,7 @@ from tracklore.functions.turns import CHANGE_KINDS
 from tracklore.plans import queries as plan_queries
 from tracklore.plans.silver import SILVER_TRACES
 from tracklore.tracks import behavior, places, queries, repetition, segments, shapes, stays
-from tracklore.tracks.footprints import Footprints
+from tracklore.tracks.footprints import Footprints, candidates_across, split_crowded_cells
 
 MIDNIGHT = datetime(2024, 1, 1)
 
@@ -126,6 +127,41 @@ def test_families_are_whole_when_crowded_cells_are_merged_first(spark):
     assert {row.source_file: (row.family_file, row.family_size) for row in found} == expected
 
 
+@pytest.mark.parametrize("min_overlap", [0.3, 0.5, 0.8])
+def test_splitting_crowded_cells_loses_no_similar_pair(spark, min_overlap):
+    chance = random.Random(3)
+    cells = {f"{number:03d}": set(chance.sample(range(245, 267), chance.randrange(1, 11))) for number in range(400)}
+    cells |= {f"{name} longer": some | {chance.randrange(245, 267)} for name, some in list(cells.items())[:60]}
+    rows = [point for name, some in cells.items() for point in through_cells(name, sorted(some))]
+    footprints = Footprints(frame(spark, SILVER_TRACES, rows))
+    rare = footprints.rare_cells(footprints.tracks, ["user_id"], min_overlap).withColumn("side", F.col("source_file"))
+    split = split_crowded_cells(rare, ["user_id"], "side", min_overlap, crowd=100)
+    found = footprints.similar_across(split, ["user_id"], "side", min_overlap).collect()
+    pairs = combinations(sorted(cells), 2)
+    overlaps = {(a, b): len(cells[a] & cells[b]) / len(cells[a] | cells[b]) for a, b in pairs}
+    similar = {pair: overlap for pair, overlap in overlaps.items() if overlap >= min_overlap}
+    assert split is not rare and len(similar) > 30
+    assert {tuple(sorted([row.file_a, row.file_b])): row.overlap for row in found} == similar
+
+
+def test_tracks_that_only_cross_in_crowded_cells_are_not_compared(spark):
+    # The lines of a plane modulo a prime: all cells are equally crowded, and no two lines share more than one.
+    prime = 23
+    lines = {
+        f"{slope} {offset}": [x * prime + (slope * x + offset) % prime for x in range(10)]
+        for slope in range(prime)
+        for offset in range(prime)
+    }
+    lines["5 5, cut short"] = lines["5 5"][:8]
+    rows = [point for name, cells in lines.items() for point in through_cells(name, cells)]
+    footprints = Footprints(frame(spark, SILVER_TRACES, rows))
+    rare = footprints.rare_cells(footprints.tracks, ["user_id"], 0.5).withColumn("side", F.col("source_file"))
+    assert candidates_across(rare, ["user_id"], "side", 0.5).count() > 40 * len(lines)
+    split = split_crowded_cells(rare, ["user_id"], "side", 0.5, crowd=8)
+    (pair,) = candidates_across(split, ["user_id"], "side", 0.5).collect()
+    assert (pair.file_a, pair.file_b) == ("5 5, cut short", "5 5")
+
+
 def test_shared_routes_include_copies_and_an_overlap_of_exactly_the_threshold(spark):
     rows = through_cells("a", range(10)) + through_cells("a copy", range(9, -1, -1))
     rows += through_cells("b", range(3, 10), user="2") + through_cells("c", range(6), user="3")

@@ -2,7 +2,8 @@
 
 The overlap of two footprints is their Jaccard index. Candidates come from the prefix and position filters of
 Xiao et al., "Efficient Similarity Joins for Near Duplicate Detection" (2008): with cells ordered rarest
-first, two similar footprints must share one of their first cells. No similar pair is missed. Where a few may be,
+first, two similar footprints must share one of their first cells. Where that cell is crowded they must share a second
+one too, as in Wang et al., "Can We Beat the Prefix Filtering?" (2012). No similar pair is missed. Where a few may be,
 MinHash bands take the place of those cells, as tracks that merely cross in a busy cell seldom share a band.
 """
 
@@ -13,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tracklore.functions.geo import Position, map_cell, map_cell_id
+from tracklore.operators.joins import sized
 from tracklore.operators.picks import with_total
 from tracklore.operators.sequences import Sequences
 from tracklore.sources.scratch import materialize
@@ -60,7 +62,7 @@ class Footprints:
         return joined.join(others, ["file_b", "tile"]).groupBy(pairs.columns).agg(overlap.alias("overlap"))
 
     def rare_cells(self, tracks: DataFrame, scope: Sequence[str], min_overlap: float) -> DataFrame:
-        """For the given rows of ``tracks``, the cells of which any similar track must share one.
+        """For the given rows of ``tracks``, the cells that can be the first or second one shared with a similar track.
 
         Each has its ``frequency`` among the scope's tracks, and ``remaining``, the cells from it onwards.
         """
@@ -71,7 +73,7 @@ class Footprints:
         )
         ranked = order.look_back(with_total(cells, [*scope, "cell"], F.lit(1), "frequency"), position="rank")
         ranked = ranked.withColumn("remaining", F.col("cell_count") - F.col("rank")).drop("rank")
-        return materialize(ranked.where(_at_least(F.col("remaining"), F.col("cell_count") * min_overlap)))
+        return materialize(ranked.where(_is_enough(F.col("remaining") + 1, min_overlap)))
 
     def bands(self, tracks: DataFrame) -> DataFrame:
         """For the given rows of ``sizes``, the MinHash bands that they share with others, in the form of rare cells."""
@@ -83,38 +85,86 @@ class Footprints:
         return materialize(with_total(banded, ["cell"], F.lit(1), "frequency").where("frequency > 1"))
 
     def similar_across(self, rare: DataFrame, scope: Sequence[str], side: str, min_overlap: float) -> DataFrame:
-        """All similar pairs within a scope whose tracks differ in ``side``, as ``side_a`` and ``side_b``.
-
-        Tracks first meet a directory of the sides present in their cell, and only then those sides' tracks.
-        So pairs within one side are never formed, and a crowded cell is spread over many tasks.
-        """
-        cell = [*scope, "cell"]
-        shards = F.ceil(F.col("frequency") / SHARD_TRACKS)
-        sharded = rare.withColumns({"shards": shards, "shard": F.pmod(F.xxhash64("source_file"), shards)})
-        needed_share = min_overlap / (1 + min_overlap)
-
-        def as_side(rows: DataFrame, suffix: str) -> DataFrame:
-            picked = rows.select(*cell, "source_file", "cell_count", "remaining", side, "shard")
-            return picked.toDF(*cell, *(f"{name}_{suffix}" for name in ("file", "size", "rest", "side", "shard")))
-
-        smaller = sharded.where(_at_least(F.col("remaining"), F.col("cell_count") * 2 * needed_share))
-        directory = (
-            sharded.select(*cell, "shards", F.col(side).alias("side_b"), F.col("shard").alias("shard_b"))
-            .distinct()
-            .withColumn("shard_a", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
-        )
-        candidates = (
-            as_side(smaller, "a")
-            .join(directory, [*cell, "shard_a"])
-            .where("side_a != side_b")
-            .join(as_side(sharded, "b"), [*cell, "side_b", "shard_b"])
-            .where("size_a < size_b OR size_a = size_b AND file_a < file_b")
-            .where(_at_least(F.least("rest_a", "rest_b"), (F.col("size_a") + F.col("size_b")) * needed_share))
-            .select(*scope, "file_a", "file_b", "size_a", "size_b", "side_a", "side_b")
-            .distinct()
-        )
+        """All similar pairs within a scope whose tracks differ in ``side``, as ``side_a`` and ``side_b``."""
+        candidates = candidates_across(rare, scope, side, min_overlap)
         return self.with_overlap(candidates).where(F.col("overlap") >= min_overlap)
 
 
+def in_prefix(min_overlap: float) -> Column:
+    """Whether a rare cell can be the first one that its track shares with a similar track."""
+    return _is_enough(F.col("remaining"), min_overlap)
+
+
+def split_crowded_cells(rare: DataFrame, scope: Sequence[str], side: str, min_overlap: float, crowd: int) -> DataFrame:
+    """Replace a cell of more than ``crowd`` tracks by its combinations with the later rare cells of each track.
+
+    Tracks that merely cross there then no longer meet. A cell is split only if that gives fewer rows than it has pairs
+    of tracks from different sides, so its cost never grows. The result has the form of rare cells.
+    """
+    cell, crowded = [*scope, "cell"], rare.where(F.col("frequency") > crowd)
+    later_cells = F.col("remaining") + 1 - F.ceil(F.col("cell_count") * min_overlap)
+    per_side = crowded.where(in_prefix(min_overlap)).groupBy(*cell, side)
+    costs = (
+        per_side.agg(F.count("*").cast("double").alias("tracks"), F.sum(later_cells).alias("combinations"))
+        .groupBy(cell)
+        .agg(F.expr("2 * sum(combinations) < pow(sum(tracks), 2) - sum(tracks * tracks) AS is_split"))
+    )
+    split_cells = materialize(costs.where("is_split"))
+    if split_cells.isEmpty():
+        return rare
+    marked = rare.where(in_prefix(min_overlap)).join(sized(split_cells), cell, "left")
+    # The smallest footprints are similar with a single shared cell, so they have no second one to meet in.
+    single = marked.where(F.isnull("is_split") | _is_enough(F.lit(1), min_overlap))
+    combined = _with_second_cells(marked.where("is_split"), crowded)
+    unweighed = [name for name in rare.columns if name != "frequency"]
+    keys = materialize(single.select(unweighed).union(combined.select(unweighed)))
+    return materialize(with_total(keys, cell, F.lit(1), "frequency").where("frequency > 1"))
+
+
+def candidates_across(rare: DataFrame, scope: Sequence[str], side: str, min_overlap: float) -> DataFrame:
+    """The distinct pairs of tracks from different sides that share a rare cell and have enough cells from it onwards.
+
+    Tracks first meet a directory of the sides present in their cell, and only then those sides' tracks.
+    So pairs within one side are never formed, and a crowded cell is spread over many tasks.
+    """
+    cell, prefixes = [*scope, "cell"], rare.where(in_prefix(min_overlap))
+    shards = F.ceil(F.col("frequency") / SHARD_TRACKS)
+    sharded = prefixes.withColumns({"shards": shards, "shard": F.pmod(F.xxhash64("source_file"), shards)})
+    needed_share = min_overlap / (1 + min_overlap)
+
+    def as_side(rows: DataFrame, suffix: str) -> DataFrame:
+        picked = rows.select(*cell, "source_file", "cell_count", "remaining", side, "shard")
+        return picked.toDF(*cell, *(f"{name}_{suffix}" for name in ("file", "size", "rest", "side", "shard")))
+
+    directory = (
+        sharded.select(*cell, "shards", F.col(side).alias("side_b"), F.col("shard").alias("shard_b"))
+        .distinct()
+        .withColumn("shard_a", F.explode(F.sequence(F.lit(0), F.col("shards") - 1)))
+    )
+    return (
+        as_side(sharded.where(in_prefix(2 * needed_share)), "a")
+        .join(directory, [*cell, "shard_a"])
+        .where("side_a != side_b")
+        .join(as_side(sharded, "b"), [*cell, "side_b", "shard_b"])
+        .where("size_a < size_b OR size_a = size_b AND file_a < file_b")
+        .where(_at_least(F.least("rest_a", "rest_b"), (F.col("size_a") + F.col("size_b")) * needed_share))
+        .select(*scope, "file_a", "file_b", "size_a", "size_b", "side_a", "side_b")
+        .distinct()
+    )
+
+
+def _with_second_cells(firsts: DataFrame, rare: DataFrame) -> DataFrame:
+    """Each first cell with every later one of its track, as one ``cell``. A long track is spread over many tasks."""
+    firsts = firsts.withColumn("part", F.floor(F.col("remaining") / TILE_CELLS))
+    seconds = rare.selectExpr("source_file", "cell AS second", "remaining AS from_second")
+    seconds = seconds.join(firsts.select("source_file", "part").distinct(), "source_file")
+    both = firsts.join(seconds, ["source_file", "part"]).where("from_second < remaining")
+    return both.withColumns({"cell": F.xxhash64("cell", "second"), "remaining": F.col("from_second") + 1})
+
+
+def _is_enough(shared_cells: Column, min_overlap: float) -> Column:
+    return _at_least(shared_cells, F.col("cell_count") * min_overlap)
+
+
 def _at_least(cells: Column, needed: Column) -> Column:
     return cells >= needed * (1 - _ROUNDING_SLACK)

@@ -9,7 +9,7 @@ from tracklore.operators.components import connected_components
 from tracklore.operators.picks import with_total
 from tracklore.operators.sequences import Sequences
 from tracklore.sources.scratch import materialize
-from tracklore.tracks.footprints import SHARD_TRACKS, Footprints
+from tracklore.tracks.footprints import SHARD_TRACKS, Footprints, in_prefix, split_crowded_cells
 
 _JOURNEY = ["user_id", "origin_y", "origin_x", "dest_y", "dest_x"]
 
@@ -48,18 +48,19 @@ def route_families(traces: DataFrame, min_overlap: float = 0.5, crowd: int = SHA
 
     A daily commute makes every two of its tracks similar, but a family needs only a spanning tree. So where
     more than ``crowd`` tracks share a cell, each is first tried against one leader. The exact search then
-    only compares tracks that are still in different families.
+    only compares tracks that are still in different families, and that share more than one such cell.
     """
     footprints = Footprints(traces)
     tracks = materialize(footprints.tracks).withColumn("family_file", F.col("twin"))
     rare = footprints.rare_cells(tracks.where("source_file = twin"), ["user_id"], min_overlap)
     rare = rare.withColumn("family_file", F.col("source_file"))
 
-    crowded = rare.where(F.col("frequency") > crowd)
+    crowded = rare.where(in_prefix(min_overlap) & (F.col("frequency") > crowd))
     if not crowded.isEmpty():
         led = footprints.with_overlap(_pairs_with_leaders(crowded)).where(F.col("overlap") >= min_overlap)
         merged = _merged_families(led.selectExpr("user_id", "file_a AS a", "file_b AS b"))
         tracks, rare = _rename_families(tracks, merged), materialize(_rename_families(rare, merged))
+        rare = split_crowded_cells(rare, ["user_id"], "family_file", min_overlap, crowd)
 
     links = footprints.similar_across(rare, ["user_id"], "family_file", min_overlap)
     tracks = _rename_families(tracks, _merged_families(links.selectExpr("user_id", "side_a AS a", "side_b AS b")))
