@@ -5,12 +5,13 @@ import time
 from datetime import timedelta
 from decimal import Decimal
 from functools import partial
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.raw_tree import short_walk, write_diary, write_track
-from tests.support import assert_same_rows, data_files, degrees_north, frame, instant, records
+from tests.support import assert_same_rows, data_files, degrees_north, frame, instant, records, spoil
 from tracklore.navigation.feedback import COUNTED_VOTES, SET_ASIDE_FEEDBACK
 from tracklore.plans import bronze
 from tracklore.schemas import (
@@ -131,6 +132,26 @@ def test_a_late_breadcrumb_joins_two_sessions_at_exactly_the_gap(store, seed, de
     assert [(row["point_count"], row["trip_count"]) for row in found] == [(3, 2), (1, 1)]
 
 
+def test_a_batch_extends_a_session_of_many_days_without_opening_those_that_ended_before(store, seed, deliver):
+    seed(TRIPS, trip("t"), trip("shifts", user_id="fleet"))
+    day, last_day = 86_400, 400
+    outings = [crumb(number, number * day) for number in range(last_day - 150)]
+    shifts = [crumb(1_000 + step, step * 7_200, trip="shifts") for step in range(12 * last_day + 1)]
+    with patch("tracklore.sources.partitions._ONE_PARTITION_BYTES", 64):
+        deliver(sessions.track_sessions, {GPS_TRACES: outings + shifts})
+    *earlier, _ = sorted(data_files(store, sessions.SESSIONS))
+    contents = {path: path.read_bytes() for path in earlier}
+    spoil(earlier)
+
+    deliver(sessions.track_sessions, {GPS_TRACES: [crumb(9_000, last_day * day + 7_200, trip="shifts")]})
+    deliver(sessions.track_sessions, {GPS_TRACES: [shifts[-1]]})
+    for path, content in contents.items():
+        path.write_bytes(content)
+    fleet, *others = records(store.read(sessions.SESSIONS), "user_id")
+    assert (fleet["started_at"], fleet["point_count"]) == (at(0), len(shifts) + 1)
+    assert len(others) == len(outings) and len(earlier) > 3
+
+
 def test_route_means_do_not_drift_and_ids_stay(store, seed, deliver):
     merge_routes = partial(learning.learn_from_trips, updates=["routes"])
     seed(KNOWN_PLACES, {"id": "p", "user_id": "u", "radius_m": Decimal(50)})

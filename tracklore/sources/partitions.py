@@ -78,13 +78,17 @@ class Split:
         if self.per:
             return values | {self.per: F.col(self.per)}
         if self.time:
-            period = F.zeroifnull(time_slot(F.col(self.time), self.days * SECONDS_PER_DAY))
-            values[DAY] = F.date_from_unix_date((period * self.days).cast("int"))
+            values[DAY] = self.period_of(F.col(self.time))
         if self.hashed or not self.time:
             # Spark numbers buckets the same way, so each slice of a bucketed table is one bucket.
             values[SLICE] = F.pmod(F.hash(*self.hashed), F.lit(self.slices)) if self.hashed else F.lit(0)
         return values
 
+    def period_of(self, instant: Column) -> Column:
+        """The first day of the period in which an instant lies."""
+        period = F.zeroifnull(time_slot(instant, self.days * SECONDS_PER_DAY))
+        return F.date_from_unix_date((period * self.days).cast("int"))
+
     def near(self, stored: DataFrame, rows: DataFrame) -> DataFrame:
         """The part of a scan that lies in the partitions of ``rows``, as far as those have the columns that decide.
 

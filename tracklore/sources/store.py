@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tracklore.schemas import Table
 from tracklore.sources.folders import Folder, TemporaryFolder
-from tracklore.sources.partitions import BATCH, VOID, PartitionedFolder, Split
+from tracklore.sources.partitions import BATCH, DAY, VOID, PartitionedFolder, Split
 from tracklore.sources.scratch import run_together, scratch_dir, temporary_folder
 from tracklore.sources.tables import empty_table, read_table, table_path
 
@@ -203,11 +203,15 @@ class Change:
             raise MissingTableError(f"table {table.name} has not been written under {self.store.root}")
         return self.read_or_empty(table, near)
 
-    def read_or_empty(self, table: Table, near: DataFrame | None = None) -> DataFrame:
-        """Like ``read``, for a table that the job's first run creates."""
+    def read_or_empty(self, table: Table, near: DataFrame | None = None, since: Column | None = None) -> DataFrame:
+        """Like ``read``, for a table that the job's first run creates.
+
+        Given ``since``, a fixed instant, the earlier periods of a table that is split by time need not be read.
+        """
         spark = self.store.spark
         if layout := self.tables.get(table.name):
             stored = self._scan(table.name)
+            stored = stored if since is None else stored.where(F.col(DAY) >= layout.split.period_of(since))
             rows = (stored if near is None else layout.split.near(stored, near)).select(*table.columns)
         else:
             rows = read_table(spark, self.store.seed_dir, table) if self._export(table) else empty_table(spark, table)

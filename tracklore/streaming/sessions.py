@@ -2,6 +2,9 @@
 
 Two breadcrumbs in one time slot as long as the gap always share a session. So breadcrumbs are reduced to one
 span per user, trip and slot, and only the slots are put in order: at most twelve a day, even for a fleet.
+
+Sessions are split by their end. One that a new breadcrumb can reach may have begun at any time, but it cannot have
+ended more than a gap before, so a batch reads no earlier day.
 """
 
 from pyspark.sql import DataFrame, Window
@@ -31,7 +34,7 @@ SESSIONS = Table(
     "driving_sessions",
     {"user_id": "string", **_EXTENT, "trip_count": "bigint"},
     key=("user_id", "started_at"),
-    split=Split(time="started_at", hashed=("user_id",)),
+    split=Split(time="ended_at", hashed=("user_id",)),
 )
 
 
@@ -50,7 +53,11 @@ def track_sessions(stream: DataFrame, store: TableStore, max_gap_s: int = 2 * SE
             )
         )
         added = change.append(SESSION_SPANS, spans)
-        stored = change.read_or_empty(SESSIONS, near=added.select("user_id"))
+        earliest_s = added.agg(F.min(time_slot(F.col("started_at"), 1))).first()[0]
+        if earliest_s is None and change.has(SESSIONS):
+            return
+        since = F.timestamp_seconds(F.lit(earliest_s).cast("bigint") - max_gap_s)
+        stored = change.read_or_empty(SESSIONS, near=added.select("user_id"), since=since)
         reopened = materialize(_sessions_around(stored, added, max_gap_s))
         periods = materialize(_periods(reopened.unionByName(added, allowMissingColumns=True)))
         change.upsert(SESSIONS, _merge_spans(_spans_within(change, periods), max_gap_s), dropped=reopened)
