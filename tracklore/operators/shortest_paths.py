@@ -13,8 +13,8 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
-from itertools import count, groupby
-from operator import itemgetter
+from itertools import count
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -44,6 +44,48 @@ _TASK = [*_TILE, "shard"]
 _LABEL = ["search", "node", "heading"]
 
 
+class _Search(NamedTuple):
+    """What all labels of one search have in common. ``roads`` and ``turns`` are its profile's habits, if any."""
+
+    search: int
+    profile: str
+    goal: int
+    goal_x: float
+    goal_y: float
+    goal_z: float
+    bound: float
+    roads: list[tuple[str, float]] | None
+    turns: list[tuple[str, float]] | None
+
+
+class _Entry(NamedTuple):
+    """A label with which a search enters a tile."""
+
+    node: int
+    heading: float | None
+    lon: float
+    lat: float
+    cost: float
+    at_x: float
+    at_y: float
+    at_z: float
+
+
+class _Reached(NamedTuple):
+    """A label at which a search leaves a tile, or arrives."""
+
+    search: int
+    node: int
+    heading: float | None
+    cost: float
+    is_goal: bool
+    lon: float
+    lat: float
+    parent_node: int
+    parent_heading: float | None
+    leg: list[str]
+
+
 def cheapest_paths(
     searches: DataFrame,
     edges: DataFrame,
@@ -159,9 +201,11 @@ def _search_tiles(
 
     def search(entered: pa.Table, nearby: pa.Table) -> pa.Table:
         tile_map, ordered = _TileMap(nearby, min_factor), entered.sort_by([(name, "ascending") for name in _LABEL])
-        by_search = groupby(ordered.to_pylist(), itemgetter("search"))
-        found = [label for _, entries in by_search for label in tile_map.search(list(entries))]
-        return pa.Table.from_pylist(found, arrow_schema)
+        firsts = np.unique(ordered["search"].to_numpy(), return_index=True)[1].tolist()
+        entries, searches = _tuples(ordered, _Entry), _tuples(ordered.take(firsts), _Search)
+        spans = zip(searches, firsts, [*firsts[1:], len(entries)])
+        found = [label for wanted, start, end in spans for label in tile_map.search(wanted, entries[start:end])]
+        return pa.table(dict(zip(_Reached._fields, zip(*found))), arrow_schema) if found else arrow_schema.empty_table()
 
     # Searches are small in bytes but heavy in time, so their partitions must not be merged by size.
     tasks = max(frontier.sparkSession.sparkContext.defaultParallelism, math.ceil(labels / SEARCHES_PER_TASK))
@@ -169,6 +213,12 @@ def _search_tiles(
     return left.cogroup(right).applyInArrow(search, schema)
 
 
+def _tuples[T](rows: pa.Table, kind: type[T]) -> list[T]:
+    """Only the columns that a named tuple has, converted one column at a time. An absent one is null."""
+    values = (rows[name].to_pylist() if name in rows.schema.names else [None] * len(rows) for name in kind._fields)
+    return list(map(kind, *values))
+
+
 class _TileMap:
     """The roads that start in one tile, as an adjacency array. A junction that none of them leaves is an exit."""
 
@@ -190,16 +240,14 @@ class _TileMap:
         for profile, segment, factor in columns(factors, "profile", "segment_id", "factor"):
             self._factors[profile][segment] = factor
 
-    def search(self, entries: list[dict]) -> Iterator[dict]:
+    def search(self, wanted: _Search, entries: list[_Entry]) -> Iterator[_Reached]:
         """Continue one search: labels for its destination, and for the exits that may lead there cheaper."""
-        first = entries[0]
-        goal, goal_spot, bound = first["goal"], itemgetter("goal_x", "goal_y", "goal_z")(first), first["bound"]
-        factors = self._factors[first["profile"]]
-        weights, turns = dict(first.get("roads") or ()), dict(first.get("turns") or ())
+        goal, goal_spot, bound = wanted.goal, (wanted.goal_x, wanted.goal_y, wanted.goal_z), wanted.bound
+        factors, weights, turns = self._factors[wanted.profile], dict(wanted.roads or ()), dict(wanted.turns or ())
         least_per_meter = self._min_factor * min([1.0, *weights.values()])
         queue, cheapest, tie_break = [], {}, count()
 
-        def offer(node: int, heading: float | None, spot: tuple, cost: float, trail: tuple | dict) -> None:
+        def offer(node: int, heading: float | None, spot: tuple, cost: float, trail: tuple) -> None:
             # The direction of arrival only tells labels apart where a turn is still to be paid for.
             arrival = node, heading if turns and node != goal else None
             if cost < cheapest.get(arrival, math.inf):
@@ -209,14 +257,13 @@ class _TileMap:
                 heapq.heappush(queue, (at_least, next(tie_break), cost, arrival, trail))
 
         for entry in entries:
-            offer(entry["node"], entry["heading"], itemgetter("at_x", "at_y", "at_z")(entry), entry["cost"], entry)
+            offer(entry.node, entry.heading, (entry.at_x, entry.at_y, entry.at_z), entry.cost, entry)
         while queue and queue[0][0] <= bound:
             _, _, cost, (node, heading), trail = heapq.heappop(queue)
             if cost > cheapest[node, heading]:
                 continue
             if node == goal or node not in self._leaving:
-                label = {"search": first["search"], "node": node, "heading": heading, "cost": cost}
-                yield label | {"is_goal": node == goal} | self._unwind(trail)
+                yield _Reached(wanted.search, node, heading, cost, node == goal, *self._unwind(trail))
             if node == goal:
                 return
             for road in self._leaving.get(node, ()):
@@ -225,15 +272,17 @@ class _TileMap:
                 turning = 0.0 if heading is None else turns.get(_turn_direction(heading, next_heading), 0.0)
                 offer(onward, next_heading, self._spots[road], cost + turning + driving, (trail, road))
 
-    def _unwind(self, trail: tuple | dict) -> dict:
-        """A trail is the label that entered the tile, wrapped in one ``(trail, road)`` pair per road since."""
+    def _unwind(self, trail: tuple) -> tuple:
+        """Where a trail ends, the node and heading from which it starts, and its edges.
+
+        A trail is the label that entered the tile, wrapped in one ``(trail, road)`` pair per road since.
+        """
         roads = []
-        while isinstance(trail, tuple):
+        while not isinstance(trail, _Entry):
             trail, road = trail
             roads.append(road)
-        lon, lat = self._ends[roads[0]] if roads else (trail["lon"], trail["lat"])
-        leg = self._edge_ids[roads[::-1]].tolist()
-        return {"lon": lon, "lat": lat, "parent_node": trail["node"], "parent_heading": trail["heading"], "leg": leg}
+        lon, lat = self._ends[roads[0]] if roads else (trail.lon, trail.lat)
+        return lon, lat, trail.node, trail.heading, self._edge_ids[roads[::-1]].tolist()
 
 
 def _turn_direction(before: float, after: float) -> str:
