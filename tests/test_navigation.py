@@ -13,6 +13,7 @@ from tracklore.navigation.lookups import TRIP_BREADCRUMBS, catch_up_breadcrumbs
 from tracklore.navigation.post_trip import run_post_trip
 from tracklore.navigation.routes import ROUTE_TOTALS
 from tracklore.navigation.trips import planned_routes
+from tracklore.operators.changes import fill_defaults
 from tracklore.quality.checks import orphans
 from tracklore.quality.rules import FOREIGN_KEYS
 from tracklore.schemas import (
@@ -128,6 +129,24 @@ def test_one_more_trip_overwrites_one_file_of_each_table(spark, tmp_path, sample
     assert_same_rows(queries.user_totals(store, written).drop("touched_rows"), expected)
 
 
+def test_the_traversals_of_thirty_users_leave_most_files_of_a_large_table_alone(spark, store):
+    tallies = spark.range(800_000).selectExpr(
+        "md5(string(id)) AS id", "string(id div 100) AS user_id", "string(id % 100) AS segment_id"
+    )
+    users = [str(number) for number in range(0, 3_000, 100)]
+    steps = [{"id": user + road, "trip_id": user, "segment_id": road} for user in users for road in ("7", "new")]
+    with store.change() as change:
+        change.replace(SEGMENT_PREFERENCES, fill_defaults(tallies, SEGMENT_PREFERENCES, NOW))
+        change.replace(ROUTE_STEPS, frame(spark, ROUTE_STEPS, steps))
+    before = data_files(store, SEGMENT_PREFERENCES)
+    trips = frame(spark, TRIPS, ({"id": user, "user_id": user, "status": "completed"} for user in users))
+    run_post_trip(store, trips, NOW, ["traversals"])
+
+    assert len(before - data_files(store, SEGMENT_PREFERENCES)) <= len(users) < len(before) / 2
+    counts = store.read(SEGMENT_PREFERENCES).groupBy("times_traversed").count()
+    assert sorted(counts.collect()) == [(0, 800_000 - len(users)), (1, len(steps))]
+
+
 def test_opposite_entries_cancel_and_others_average_around_north(spark):
     def entry(user, degrees):
         east, north = math.sin(math.radians(degrees)), math.cos(math.radians(degrees))
