@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tests import support
 from tests.support import groups_split_above, records
 from tracklore.operators import asof, sequences
-from tracklore.operators.joins import BUSY_KEY_ROWS, join_counted
+from tracklore.operators.joins import BUSY_KEY_ROWS, join_counted, join_salted
 from tracklore.operators.numbering import number_rows
 from tracklore.operators.picks import commonest, with_share
 from tracklore.operators.quantiles import exact_quantiles
@@ -155,3 +155,14 @@ def test_a_counted_join_gives_each_matching_row_once(spark, broadcast_rows):
     counts = rows.groupBy("key").count().where("key % 7 != 6")
     with support.settings(spark, {MAX_BROADCAST_ROWS: broadcast_rows}):
         support.assert_same_rows(join_counted(rows, counts, "key", "count"), rows.join(counts, "key"))
+
+
+def test_a_salted_join_spreads_a_hot_key_and_gives_each_pair_once(spark):
+    rows = spark.range(3_000).selectExpr("id", "if(id < 2000, 0, nullif(id, 2500)) AS key")
+    others = spark.range(5_400).selectExpr("id div 2 AS key", "array(id) AS payload")
+    with support.groups_split_above(spark, 400):
+        joined = join_salted(rows, others, "key")
+    support.assert_same_rows(joined, rows.join(others, "key"))
+    with support.settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        per_task = joined.selectExpr("spark_partition_id() AS task").groupBy("task").count().collect()
+    assert max(row["count"] for row in per_task) < 2_000

@@ -3,7 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tracklore.session import max_broadcast_rows
+from tracklore.session import block_rows, max_broadcast_rows
+from tracklore.sources.scratch import materialize
 
 BUSY_KEY_ROWS = 200
 
@@ -35,6 +36,18 @@ def join_counted(rows: DataFrame, per_key: DataFrame, key: str, count: str) -> D
     return rows.join(busiest, key).unionByName(others.join(per_key, key))
 
 
+def join_salted(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """Inner join of stored rows, a large part of which may share one key, with a side that has few rows per key.
+
+    Each key gets as many salts as its rows need. The other side is never broadcast, so its rows may be wide.
+    """
+    salts = materialize(rows.groupBy(key).agg(F.count("*").alias("_rows")))
+    needed = F.ceil(F.col("_rows") / block_rows(rows.sparkSession))
+    salted = join_counted(rows, salts, key, "_rows").withColumn("_salt", F.pmod(F.xxhash64(*rows.columns), needed))
+    copies = others.hint("merge").join(salts, key).withColumn("_salt", F.explode(F.sequence(F.lit(0), needed - 1)))
+    return salted.join(copies.drop("_rows").hint("merge"), [key, "_salt"]).drop("_rows", "_salt")
+
+
 def within_range_of(stored: DataFrame, batch: DataFrame, column: str) -> DataFrame:
     """The stored rows within the batch's range of a whole-number column, as a filter that reaches the scan.
 
