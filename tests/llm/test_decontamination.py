@@ -8,11 +8,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.llm.corpus import documents, identified, made_up_words, prose, with_clashing_columns
-from tests.support import frame, records, run_sql
+from tests.support import assert_same_rows, frame, groups_split_above, records, run_sql
 from tracklore.llm.alignment import GAP, MATCH, MISMATCH, Ranges, align_locally
 from tracklore.llm.arrays import bounds_of
 from tracklore.llm.decontamination import LeakSearch, SeedIndex, drop_contaminated, find_leaks, report_contamination
 from tracklore.llm.queries import benchmark_decontamination
+from tracklore.llm.sieve import Sieve
 from tracklore.llm.tables import BENCHMARK
 from tracklore.llm.texts import folded_words
 
@@ -121,6 +122,38 @@ def test_odd_rows_and_an_item_that_leaked_everywhere(spark):
     assert kept.columns == docs.columns and [row["text"] for row in records(kept)] == ["fine"]
 
 
+def test_a_benchmark_of_many_blocks_takes_three_scans_and_gives_the_same_leaks(spark):
+    pick, questions = random.Random(2), [made_up_words(10 + number, number) for number in range(40)]
+    rows = [(n, f"{prose(n % 7, -n)} {' '.join(edited(pick.choice(questions), 0.2, pick))}") for n in range(100)]
+    rows += [(n, " ".join(questions[5])) for n in (*range(100, 200), 100, None, None)]
+    rows += [(200, None), (201, ""), (201, " ".join(word for question in questions * 2 for word in question))]
+    texts = [*map(" ".join, questions), " ".join(questions[5]), None, "", "c0ffee" * 6]
+    benchmark = items(spark, texts).union(frame(spark, BENCHMARK, [{"text": texts[7]}]))
+    docs, rows_read = identified(spark, [*rows, (202, f"see {texts[-1]}")]), spark.sparkContext.accumulator(0)
+
+    def counting(batches):
+        for batch in batches:
+            rows_read.add(len(batch))
+            yield batch
+
+    with groups_split_above(spark, 80):
+        joined = find_leaks(docs.mapInArrow(counting, docs.schema), benchmark, LeakSearch(block_bytes=700)).toArrow()
+    assert rows_read.value == 3 * (len(rows) + 1) and len(joined) > 300
+    assert_same_rows(joined, find_leaks(docs, benchmark))
+
+
+def test_a_benchmark_of_many_blocks_finds_nothing_in_an_empty_corpus(spark):
+    benchmark = items(spark, [prose(20, 1), None, "", "." * 200, "?" * 200])
+    assert find_leaks(documents(spark, []), benchmark, LeakSearch(block_bytes=100)).count() == 0
+
+
+def test_a_sieve_lets_all_of_its_hashes_pass_and_few_others(spark):
+    known = spark.range(5_000).selectExpr("xxhash64(id) AS hashed")
+    sieve, hashes = Sieve(known, "hashed"), known.toArrow()["hashed"].to_numpy().view(np.uint64)
+    assert len(sieve.passing(hashes)) == len(hashes)
+    assert len(sieve.passing(np.random.default_rng(0).integers(0, 2**64, 100_000, np.uint64))) < 100
+
+
 def test_empty_tables(spark):
     assert find_leaks(documents(spark, []), items(spark, [prose(20, 1)])).count() == 0
     assert drop_contaminated(documents(spark, [prose(20, 1), None]), items(spark, [])).count() == 2

@@ -2,31 +2,39 @@
 
 A *seed* is the shortest run of an item's words that is too rare to occur by chance. Rarity is the product of the
 words' frequencies in the whole corpus rather than the run's own count, so an item that has leaked a million times
-keeps its seeds. A stem that many items share is no seed, as long as a copy needs more than that. The texts are joined
-to the seeds where they are read, and only the passage around a hit is aligned with its item. No text is shuffled, and
-a much-copied item makes no hot key.
+keeps its seeds. A stem that many items share is no seed, as long as a copy needs more than that. Only the passage
+around a hit is aligned with its item.
+
+A benchmark that is measured to be small is broadcast, and the texts are joined to its seeds where they are read. A
+larger one stays on the executors: the hits are joined to the seeds by a salted shuffle, and the items that they name
+go to the text. So no benchmark takes more than three scans of the corpus, and a much-copied item makes no hot key.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import reduce
 from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 
 from tracklore.llm.alignment import GAP, MATCH, Ranges, align_locally
 from tracklore.llm.arrays import HashLookup, bounds_of, chain_hashes, owner_of, range_mask, run_bounds
 from tracklore.llm.sharing import share
+from tracklore.llm.sieve import Sieve
 from tracklore.llm.tables import ids_and_texts, text_key, whole_text, without_rows
-from tracklore.llm.texts import folded_words, text_slices, window_starts
+from tracklore.llm.texts import Words, folded_words, list_column, text_slices, window_starts
 from tracklore.operators.batches import spread_ranges
+from tracklore.operators.joins import join_salted, sized
 from tracklore.sources.scratch import materialize
 
 _ALIGNMENTS = "doc_id bigint, text_key bigint, item_id bigint, score double, first_word bigint, end_word bigint"
+_SEEDED_ITEMS = "item_id bigint, words array<bigint>, min_points double, seeds array<struct<seed:bigint,place:bigint>>"
+_TEXT = ["doc_id", "text_key"]
 
 # A small corpus is taken to go on with this many unseen words, or all of its words would look common.
 _UNSEEN_WORDS = 100_000
@@ -46,8 +54,8 @@ class LeakSearch:
     be a copy, while a stock phrase proves nothing.
 
     A seed has up to ``max_seed_words`` words, and as few as give it a chance of at most ``seed_chance``. One that more
-    than ``max_seed_items`` items of a block have is part of a stem. The items are broadcast in blocks of about
-    ``block_bytes``, each for its own pass.
+    than ``max_seed_items`` items of a block have is part of a stem. Seeds are chosen in blocks of about
+    ``block_bytes``, and only a benchmark of a single block is broadcast.
     """
 
     min_score: float = 0.5
@@ -77,10 +85,12 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch = LeakS
     texts = ids_and_texts(docs).withColumn("text_key", text_key())
     items = benchmark.select(F.col("item_id").cast("bigint"), whole_text().alias("text"))
     blocks = max(1, math.ceil((items.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / search.block_bytes))
-    block = F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))
-    found = (_align_block(texts, items.where(block == number).toArrow(), search) for number in range(blocks))
+    if blocks == 1:
+        found = _align_where_read(texts, items.toArrow(), search)
+    else:
+        found = _align_joined(texts, _items_hit(texts, _seeded_items(texts, items, blocks, search), search))
     best = F.min(F.struct((-F.col("score")).alias("loss"), "first_word", "end_word")).alias("best")
-    leaks = reduce(DataFrame.union, found).groupBy("doc_id", "text_key", "item_id").agg(best)
+    leaks = found.groupBy(*_TEXT, "item_id").agg(best)
     return leaks.selectExpr("doc_id", "text_key", "item_id", "-best.loss AS score", "best.first_word", "best.end_word")
 
 
@@ -104,12 +114,9 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, search: LeakSearch
     return without_rows(docs, find_leaks(docs, benchmark, search))
 
 
-def _align_block(texts: DataFrame, items: pa.Table, search: LeakSearch) -> DataFrame:
+def _align_where_read(texts: DataFrame, items: pa.Table, search: LeakSearch) -> DataFrame:
     words = folded_words(items["text"])
-    hashes = words.hashes()
-    further_bytes = np.maximum(words.ends - words.starts - _ORDINARY_WORD_BYTES, 0)
-    surprises = -np.log(_word_shares(texts, hashes)) - further_bytes * math.log(_FURTHER_BYTE_CHANCE)
-    seeds = SeedIndex(items["item_id"].combine_chunks(), hashes, words.bounds, surprises, search)
+    seeds = SeedIndex.of(items["item_id"], words, *_word_counts(texts, words.hashes()), search)
     index = share(texts.sparkSession, seeds)
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -121,8 +128,8 @@ def _align_block(texts: DataFrame, items: pa.Table, search: LeakSearch) -> DataF
     return found
 
 
-def _word_shares(texts: DataFrame, hashes: np.ndarray) -> np.ndarray:
-    """For each of the given words, its share of all words of the corpus."""
+def _word_counts(texts: DataFrame, hashes: np.ndarray) -> tuple[np.ndarray, int]:
+    """How often the corpus has each of the given words, and any word."""
     vocabulary = HashLookup(hashes)
     wanted, size = share(texts.sparkSession, vocabulary), len(vocabulary.known)
 
@@ -138,9 +145,148 @@ def _word_shares(texts: DataFrame, hashes: np.ndarray) -> np.ndarray:
     partial = texts.select("text").mapInArrow(count, "word bigint, count bigint")
     totals = partial.groupBy("word").agg(F.sum("count").alias("count")).toArrow()
     wanted.destroy()
-    counts = np.ones(size + 1)
-    counts[totals["word"].to_numpy()] += totals["count"].to_numpy()
-    return counts[np.searchsorted(vocabulary.known, hashes)] / (counts[size] + _UNSEEN_WORDS)
+    counts = np.zeros(size + 1, np.int64)
+    counts[totals["word"].to_numpy()] = totals["count"].to_numpy()
+    return counts[np.searchsorted(vocabulary.known, hashes)], counts[size]
+
+
+def _seeded_items(texts: DataFrame, items: DataFrame, blocks: int, search: LeakSearch) -> DataFrame:
+    """Each item, numbered as ``item``, with its words and seeds. One count of the corpus serves all blocks."""
+
+    def by_block(rows: DataFrame) -> GroupedData:
+        return rows.repartition(blocks, "block").groupBy("block")
+
+    def list_words(block: pa.Table) -> pa.Table:
+        words = np.unique(folded_words(block["text"]).hashes())
+        return pa.table({"block": pa.repeat(block["block"][0], len(words)), "word": words.view(np.int64)})
+
+    dealt = by_block(items.withColumn("block", F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks))))
+    vocabulary = materialize(dealt.applyInArrow(list_words, "block bigint, word bigint"))
+    counts = _sifted_word_counts(texts, Sieve(vocabulary, "word"))
+    total = counts.where("word IS NULL").agg(F.sum("count")).first()[0] or 0
+
+    def choose_seeds(block: pa.Table, counted: pa.Table) -> pa.Table:
+        words = folded_words(block["text"])
+        own = counted["count"].take(pc.index_in(words.hashes().view(np.int64), counted["word"].combine_chunks()))
+        return SeedIndex.of(block["item_id"], words, own.fill_null(0).to_numpy(), total, search).seeded_items()
+
+    seeded = dealt.cogroup(by_block(vocabulary.join(counts, "word"))).applyInArrow(choose_seeds, _SEEDED_ITEMS)
+    return materialize(seeded.withColumn("item", F.monotonically_increasing_id()))
+
+
+def _sifted_word_counts(texts: DataFrame, sieve: Sieve) -> DataFrame:
+    """The ``count`` of each ``word`` that passes, and under a null word that of all words."""
+    wanted = share(texts.sparkSession, sieve)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches):
+            hashes = folded_words(rows["text"]).hashes()
+            words, counts = np.unique(hashes[wanted.value.passing(hashes)], return_counts=True)
+            yield pa.record_batch({"word": words.view(np.int64), "count": counts})
+            yield pa.record_batch({"word": pa.nulls(1, pa.int64()), "count": [len(hashes)]})
+
+    partial = texts.select("text").mapInArrow(count, "word bigint, count bigint")
+    totals = materialize(partial.groupBy("word").agg(F.sum("count").alias("count")))
+    wanted.destroy()
+    return totals
+
+
+def _items_hit(texts: DataFrame, items: DataFrame, search: LeakSearch) -> DataFrame:
+    """Each text's key with every item whose seeds it has, and the ``origins`` at which they put that item's start."""
+    seeds = items.select("item", F.inline("seeds"))
+    wanted = share(texts.sparkSession, Sieve(seeds, "seed"))
+
+    def sift(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches):
+            split = folded_words(rows["text"])
+            words = split.hashes()
+            for length in range(1, search.max_seed_words + 1):
+                runs = chain_hashes(words, length)
+                positions = wanted.value.passing(runs)
+                positions = positions[window_starts(split.bounds, length)[positions]]
+                owner = owner_of(positions, split.bounds)
+                hits = {"seed": runs[positions].view(np.int64), "position": positions - split.bounds[owner]}
+                yield pa.record_batch({name: rows[name].take(owner) for name in _TEXT} | hits)
+
+    hits = materialize(texts.mapInArrow(sift, "doc_id bigint, text_key bigint, seed bigint, position bigint"))
+    wanted.destroy()
+    origins = F.collect_set(F.col("position") - F.col("place")).alias("origins")
+    pairs = materialize(join_salted(hits, seeds, "seed").groupBy(*_TEXT, "item").agg(origins))
+    return join_salted(pairs, items.drop("seeds"), "item")
+
+
+def _align_joined(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Bring each text its items. One that has very many takes them in several rows."""
+    portion = F.floor(F.sum(F.size("words")).over(Window.partitionBy(_TEXT).orderBy("item")) / _AT_ONCE)
+    items = F.collect_list(F.struct("item_id", "words", "min_points", "origins")).alias("items")
+    lists = pairs.withColumn("portion", portion).groupBy(*_TEXT, "portion").agg(items)
+    # Null ids are equal within a struct.
+    lists = materialize(lists.select(F.struct(_TEXT).alias("key"), "items"))
+    hit = texts.withColumn("key", F.struct(_TEXT)).join(sized(lists.select("key")), "key", "left_semi")
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in text_slices(batches):
+            split, (ids, words, min_points, origins) = folded_words(rows["text"]), rows["items"].flatten().flatten()
+            hashes, bounds = words.flatten().to_numpy().view(np.uint64), bounds_of(words.value_lengths().to_numpy())
+            item = pc.list_parent_indices(origins).to_numpy()
+            text = pc.list_parent_indices(rows["items"]).to_numpy()[item]
+            hits = _Hits(text, item, origins.flatten().to_numpy() + split.bounds[text])
+            brought = _Items(ids, hashes, bounds, min_points.to_numpy())
+            yield from brought.align(rows, split.hashes(), split.bounds, hits)
+
+    return hit.join(lists.hint("merge"), "key").drop("key").mapInArrow(align, _ALIGNMENTS)
+
+
+class _Hits(NamedTuple):
+    """Per seed hit: the numbers of its text and item, and where among the texts' words a verbatim copy would start."""
+
+    text: np.ndarray
+    item: np.ndarray
+    origin: np.ndarray
+
+
+@dataclass(frozen=True)
+class _Items:
+    """Items as word hashes between ``bounds``, and the alignment score that a copy of each must reach."""
+
+    ids: pa.Array
+    words: np.ndarray
+    bounds: np.ndarray
+    min_points: np.ndarray
+
+    def align(
+        self, rows: pa.RecordBatch, words: np.ndarray, bounds: np.ndarray, hits: _Hits
+    ) -> Iterator[pa.RecordBatch]:
+        """The best alignment within each seeded passage of the rows' ``words``, if it is good enough."""
+        text, item, start, end = self._passages(bounds, hits)
+        for part in _parts(end - start):
+            wanted = Ranges(self.words, self.bounds[item[part]], self.bounds[item[part] + 1])
+            points, first, last = align_locally(wanted, Ranges(words, start[part], end[part]))
+            scores = points / (MATCH * (wanted.ends - wanted.starts))
+            good = points >= self.min_points[item[part]]
+            owner = text[part][good]
+            yield pa.record_batch(
+                {
+                    "doc_id": rows["doc_id"].take(owner),
+                    "text_key": rows["text_key"].take(owner),
+                    "item_id": self.ids.take(item[part][good]),
+                    "score": scores[good],
+                    "first_word": first[good] - bounds[owner],
+                    "end_word": last[good] - bounds[owner],
+                }
+            )
+
+    def _passages(self, bounds: np.ndarray, hits: _Hits) -> tuple[np.ndarray, ...]:
+        """Text, item, start and end of passages that hold every good enough alignment through a seed hit."""
+        length = self.bounds[hits.item + 1] - self.bounds[hits.item]
+        insertions = np.ceil((length * MATCH - self.min_points[hits.item]) / -GAP).astype(np.int64)
+        start = np.maximum(hits.origin - insertions, bounds[hits.text])
+        end = np.minimum(hits.origin + length + insertions, bounds[hits.text + 1])
+
+        order = np.lexsort([end, start, hits.item])
+        item, text, start, end = hits.item[order], hits.text[order], start[order], end[order]
+        apart = np.flatnonzero(np.append(True, (item[1:] != item[:-1]) | (start[1:] >= end[:-1])))
+        return text[apart], item[apart], start[apart], np.maximum.reduceat(end, apart)
 
 
 class SeedIndex:
@@ -161,27 +307,41 @@ class SeedIndex:
         order = own[np.argsort(seeds[own])]
         self._seeds, self._places, self._place_bounds = HashLookup(seeds[own]), places[order], run_bounds(seeds[order])
 
+    @classmethod
+    def of(cls, ids: pa.ChunkedArray, words: Words, counts: np.ndarray, total: int, search: LeakSearch) -> "SeedIndex":
+        """The index of items whose words have these ``counts`` in a corpus of ``total`` words."""
+        shares = (counts + 1) / (total + 1 + _UNSEEN_WORDS)
+        further_bytes = np.maximum(words.ends - words.starts - _ORDINARY_WORD_BYTES, 0)
+        surprises = -np.log(shares) - further_bytes * math.log(_FURTHER_BYTE_CHANCE)
+        return cls(ids.combine_chunks(), words.hashes(), words.bounds, surprises, search)
+
     def alignments(self, rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         """The best alignment within each seeded passage of these texts, if it is good enough."""
-        split = folded_words(rows["text"])
+        split, items = folded_words(rows["text"]), _Items(self._ids, self._words, self._bounds, self._min_points)
         words = split.hashes()
-        for text, item, start, end in self._passages(words, split.bounds):
-            for part in _parts(end - start):
-                wanted = Ranges(self._words, self._bounds[item[part]], self._bounds[item[part] + 1])
-                points, first, last = align_locally(wanted, Ranges(words, start[part], end[part]))
-                scores = points / (MATCH * (wanted.ends - wanted.starts))
-                good = points >= self._min_points[item[part]]
-                owner = text[part][good]
-                yield pa.record_batch(
-                    {
-                        "doc_id": rows["doc_id"].take(owner),
-                        "text_key": rows["text_key"].take(owner),
-                        "item_id": self._ids.take(item[part][good]),
-                        "score": scores[good],
-                        "first_word": first[good] - split.bounds[owner],
-                        "end_word": last[good] - split.bounds[owner],
-                    }
-                )
+        positions, seeds = self._hits(words, split.bounds)
+        counts = np.diff(self._place_bounds)[seeds]
+        for part in _parts(counts):
+            entries, hit = spread_ranges(self._place_bounds[seeds[part]], counts[part])
+            place, position = self._places[entries], positions[part][hit]
+            item = owner_of(place, self._bounds)
+            hits = _Hits(owner_of(position, split.bounds), item, position - (place - self._bounds[item]))
+            yield from items.align(rows, words, split.bounds, hits)
+
+    def seeded_items(self) -> pa.Table:
+        """One row per item, with each ``seed`` and its ``place`` in the item."""
+        order = np.argsort(self._places)
+        places, seeds = self._places[order], np.repeat(self._seeds.known, np.diff(self._place_bounds))[order]
+        within_item = places - self._bounds[owner_of(places, self._bounds)]
+        placed = pa.StructArray.from_arrays([seeds.view(np.int64), within_item], ["seed", "place"])
+        return pa.table(
+            {
+                "item_id": self._ids,
+                "words": list_column(self._bounds, self._words.view(np.int64)),
+                "min_points": self._min_points,
+                "seeds": list_column(np.searchsorted(places, self._bounds), placed),
+            }
+        )
 
     def _shortest_rare_runs(self, so_far: np.ndarray, search: LeakSearch) -> tuple[np.ndarray, np.ndarray]:
         """Their places and lengths. An item that has none but can be copied gets all runs of the greatest length."""
@@ -209,24 +369,6 @@ class SeedIndex:
         hits = np.concatenate(hits, axis=1)
         return hits[:, np.argsort(hits[0])]
 
-    def _passages(self, words: np.ndarray, bounds: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-        """Text, item, start and end of passages that hold every good enough alignment through a seed hit."""
-        positions, seeds = self._hits(words, bounds)
-        counts = np.diff(self._place_bounds)[seeds]
-        for part in _parts(counts):
-            entries, hit = spread_ranges(self._place_bounds[seeds[part]], counts[part])
-            place, position = self._places[entries], positions[part][hit]
-            item, text = owner_of(place, self._bounds), owner_of(position, bounds)
-            length, origin = np.diff(self._bounds)[item], position - (place - self._bounds[item])
-            insertions = np.ceil((length * MATCH - self._min_points[item]) / -GAP).astype(np.int64)
-            start = np.maximum(origin - insertions, bounds[text])
-            end = np.minimum(origin + length + insertions, bounds[text + 1])
-
-            order = np.lexsort([end, start, item])
-            item, text, start, end = item[order], text[order], start[order], end[order]
-            apart = np.flatnonzero(np.append(True, (item[1:] != item[:-1]) | (start[1:] >= end[:-1])))
-            yield text[apart], item[apart], start[apart], np.maximum.reduceat(end, apart)
-
 
 def _parts(sizes: np.ndarray) -> Iterator[slice]:
     return (slice(*ends) for ends in pairwise(run_bounds(bounds_of(sizes)[1:] // _AT_ONCE)))
