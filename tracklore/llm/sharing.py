@@ -9,6 +9,9 @@ from pyspark.sql import SparkSession
 
 BatchFunction = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 2 << 20
+
 
 def share(spark: SparkSession, model: object) -> Broadcast:
     """Broadcast a model whose size the caller has bounded. Each Python worker unpacks it once, for all its tasks.
@@ -18,6 +21,16 @@ def share(spark: SparkSession, model: object) -> Broadcast:
     return spark.sparkContext.broadcast(_WithCode(model))
 
 
+def use_small_batches(spark: SparkSession) -> None:
+    """From now on, let the session pass rows to Python in batches of about ``BATCH_BYTES``, unless it names a size.
+
+    By default a batch of texts or tokens grows to tens of megabytes. A task holds several, going in and coming out,
+    both in its worker and outside the executor's heap, where no spilling helps.
+    """
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def releasing_memory(task: BatchFunction) -> BatchFunction:
     """Return what a task has freed to the system. Workers are reused, and their allocators would hold on to it."""
 
