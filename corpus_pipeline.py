@@ -4,7 +4,8 @@ Each stage takes a session, all the documents that the stage before it kept, and
 Its result is written as Parquet to the shared checkpoint folder and read again, so a lost executor costs only tasks.
 
 Every stage takes texts of any length whole and gives an empty table for an empty one. All but the last pass on any
-further columns as they are, whatever their names.
+further columns as they are, whatever their names. Those that run Python on executors limit the size of the session's
+Arrow batches, each for itself, so that it also holds when a stage is run alone.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,7 @@ from tracklore.llm.near_duplicates import drop_near_duplicates
 from tracklore.llm.packing import pack_documents
 from tracklore.llm.pii import bootstrap_tagger, redact_personal_data
 from tracklore.llm.quality import drop_low_quality
+from tracklore.llm.sharing import use_small_batches
 from tracklore.llm.tables import BENCHMARK, DOCUMENTS
 from tracklore.sources.scratch import materialize
 from tracklore.sources.tables import read_table
@@ -33,6 +35,7 @@ def near_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     Null and empty texts are copies of one another. Of rows that share an id one stays, and rows without an id all do.
     """
+    use_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -41,6 +44,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
     Null and empty texts stay. Rows with a null or repeated id are judged each by its own text.
     """
+    use_small_batches(spark)
     return drop_contaminated(docs, read_table(spark, sf_dir, BENCHMARK))
 
 
@@ -49,6 +53,7 @@ def pii_redaction(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
     Every row stays, repeated or not. A null text stays null, and so does its length.
     """
+    use_small_batches(spark)
     return redact_personal_data(docs, bootstrap_tagger(docs)).withColumn("n_chars", F.length("text").cast("bigint"))
 
 
@@ -57,6 +62,7 @@ def packing(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A null or empty text is a lone end token. Every row gets pieces of its own, whatever its id; other columns go.
     """
+    use_small_batches(spark)
     return pack_documents(docs).withColumn("ids_crc32", F.crc32("ids"))
 
 
