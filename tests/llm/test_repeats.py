@@ -1,6 +1,8 @@
 """Both substring deduplications against a dictionary of all windows."""
 
+import math
 import random
+import re
 from collections.abc import Sequence
 from hashlib import sha256
 from itertools import groupby
@@ -18,6 +20,7 @@ from tracklore.llm.phrase_dedup import remove_repeated_passages
 from tracklore.llm.repeats import Sharding
 from tracklore.llm.suffix_dedup import bucket_pointers, remove_repeated_bytes
 from tracklore.llm.texts import Texts
+from tracklore.sources.scratch import materialize
 
 SHARDINGS = [Sharding(), Sharding(block_bytes=2_000, max_variants=2, fan_in=4)]
 
@@ -73,6 +76,20 @@ def test_repeated_passages_match_brute_force(spark, texts, sharding):
     assert [row["n_words"] for row in result] == list(map(len, words))
 
 
+def test_tasks_follow_the_size_of_the_corpus_and_share_one_shuffle_of_its_texts(spark, texts):
+    sharding = Sharding(block_bytes=500, groups_per_task=2)
+    result = remove_repeated_bytes(materialize(documents(spark, texts)), 100, sharding)
+    rows, encoded = sorted(result.collect()), [(text or "").encode() for text in texts]
+    assert [list(row["kept"]) for row in rows] == [kept for _, kept in cut_by_brute_force(encoded, 100)]
+
+    plan = result._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    shuffles = re.findall(r"- Exchange hashpartitioning\((block|shard)#\w+, (\d+)\)", plan)
+    tasks = math.ceil(sum(len(text) + 8 for text in encoded) / 1_000)
+    assert tasks > 8 and [int(count) for key, count in shuffles if key == "block"] == [tasks] * 3
+    assert max(int(count) for key, count in shuffles if key == "shard") > 2 * tasks
+    assert plan.count("ReusedExchange") == 2
+
+
 def test_a_repeat_at_the_end_of_a_very_long_text_is_found(spark):
     ending = prose(30, 1)
     docs = documents(spark, [ending, f"{prose(150_000, 2)} {ending}"])

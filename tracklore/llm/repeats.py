@@ -20,7 +20,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from tracklore.llm.arrays import is_first, owner_of, range_indexes, range_mask, run_bounds, true_ranges
@@ -47,12 +47,19 @@ class Sharding:
     """How much a task takes at once. None of these changes the result.
 
     An anchor with more than ``max_variants`` different stretches is crowded. Where there are more than ``fan_in``
-    blocks, copies of a stretch first meet in salted shards, so that no shard gets one from every block.
+    blocks, copies of a stretch first meet in salted shards, so that no shard gets one from every block. A task works
+    through about ``groups_per_task`` blocks or shards, so a larger corpus gets more tasks rather than larger ones.
     """
 
     block_bytes: int = 2 << 20
     max_variants: int = 2_000
     fan_in: int = 16_384
+    groups_per_task: int = 16
+
+    def grouped(self, rows: DataFrame, key: str, groups: int) -> GroupedData:
+        """Group by a key that has so many values. Sides with equally many are partitioned alike."""
+        tasks = max(shuffle_tasks(rows), math.ceil(groups / self.groups_per_task))
+        return rows.repartition(tasks, key).groupBy(key)
 
 
 @dataclass(frozen=True)
@@ -77,25 +84,26 @@ class RepeatSearch:
         size = docs.agg(F.sum(F.octet_length("text") + 8)).first()[0] or 0
         tasks, needed = shuffle_tasks(docs), math.ceil(size / self.sharding.block_bytes)
         blocks, census_shards = max(tasks, needed), max(tasks, needed // _BLOCKS_PER_CENSUS_SHARD)
+        search_shards, grouped = max(tasks, needed * _SEARCH_SHARDS_PER_BLOCK), self.sharding.grouped
 
-        def by_block(rows: DataFrame):
-            return rows.withColumn("block", _deal(blocks, "doc_id")).groupBy("block")
+        def by_block(rows: DataFrame) -> GroupedData:
+            return grouped(rows.withColumn("block", _deal(blocks, "doc_id")), "block", blocks)
 
         reports = by_block(docs).applyInArrow(
             lambda block: self._report_anchors(block, census_shards),
             "shard bigint, block bigint, keys array<bigint>, other_variants array<int>",
         )
-        shared = reports.groupBy("shard").applyInArrow(
+        shared = grouped(reports, "shard", census_shards).applyInArrow(
             lambda shard: self._take_census(shard), "block bigint, anchors array<bigint>, crowded array<boolean>"
         )
         ranges = (
             by_block(ids_and_texts(docs))
-            .cogroup(shared.groupBy("block"))
+            .cogroup(grouped(shared, "block", blocks))
             .applyInArrow(lambda block, replies: self._search_block(block, replies), _RANGES)
         )
         for salts in _salts_by_level(blocks, self.sharding.fan_in):
-            shard = _deal(max(tasks, needed * _SEARCH_SHARDS_PER_BLOCK), "route", _deal(salts, "doc_id"))
-            shards = ranges.withColumn("shard", shard).groupBy("shard")
+            shard = _deal(search_shards, "route", _deal(salts, "doc_id"))
+            shards = grouped(ranges.withColumn("shard", shard), "shard", search_shards)
             ranges = shards.applyInArrow(lambda rows: self._search_shard(rows), _RANGES)
         repeats = ranges.where("text IS NULL").select("doc_id", "start", "windows")
         blocks_with_repeats = by_block(ids_and_texts(docs)).cogroup(by_block(repeats))
