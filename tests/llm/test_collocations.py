@@ -67,6 +67,14 @@ def test_stripes_count_next_words_and_ends_and_add_up_elementwise():
     assert as_counters(Stripes.chain([pairs, shuffled]).merged()) == {b"x a b": {b"a": 2, b"": 2}, b"x b a": {b"": 2}}
 
 
+def test_counts_beyond_32_bits_survive_a_hop():
+    counts = np.array([1, 2**32 - 1, 2**32, 2 * (2**32 - 1), 10**12 + 7])
+    words = pa.array([b"a", b"b", b"c", b"a", b""])
+    merged = Stripes(pa.array([b"x of", b"x of the"]), np.array([0, 3, 5]), words, counts)
+    relayed = Stripes.unpack(merged.pack(np.array([1, 0, 1, 1, 0]))).merged()
+    assert as_counters(relayed) == as_counters(merged)
+
+
 @pytest.mark.parametrize(
     ("mining", "sharding"),
     [

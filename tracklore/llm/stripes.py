@@ -16,6 +16,7 @@ import zstandard
 
 from tracklore.llm.arrays import bounds_of, is_first, owner_of, run_bounds
 from tracklore.llm.texts import Texts
+from tracklore.operators.batches import spread_ranges
 
 PACKED_FIELDS = ("prefixes", "sizes", "words", "counts")
 
@@ -27,6 +28,7 @@ _IN_WORD = bytes(byte not in _BREAKS + b" \t" for byte in range(256))
 # No prefix or word holds a line feed, so packed ones can end in it.
 _END = b"\n"
 _SIZE, _COUNT = np.dtype("<u4"), np.dtype("<u4")
+_MAX_COUNT = np.iinfo(_COUNT).max
 
 
 @dataclass(frozen=True)
@@ -79,6 +81,7 @@ class Stripes:
         As a row of its own, a stripe would be several times larger than its words. Most have a single entry.
         """
         order = np.argsort(shards * len(shards) + np.arange(len(shards)))
+        order, counts = _in_portions(order, self.counts[order])
         shards, owners = shards[order], np.repeat(np.arange(len(self.prefixes)), self.sizes())[order]
         entries, stripes = run_bounds(shards), run_bounds(shards, owners)
         of_shard = np.searchsorted(stripes, entries)
@@ -86,7 +89,7 @@ class Stripes:
             _compress_lines(self.prefixes.take(owners[stripes[:-1]]), of_shard),
             _compress(np.diff(stripes).astype(_SIZE), of_shard),
             _compress_lines(self.words.take(order), entries),
-            _compress(self.counts[order].astype(_COUNT), entries),
+            _compress(counts.astype(_COUNT), entries),
         ]
         return pa.record_batch([shards[entries[:-1]], *columns], ["shard", *PACKED_FIELDS])
 
@@ -152,6 +155,14 @@ def _from_keys(keys: np.ndarray, counts: np.ndarray, prefixes: pa.Array, words:
     return Stripes(prefixes.take(prefix[bounds[:-1]]), bounds, words.take(word), counts)
 
 
+def _in_portions(entries: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """An entry whose count is too great to be packed goes as several, which the next merge adds up again."""
+    if counts.max(initial=0) <= _MAX_COUNT:
+        return entries, counts
+    portion, entry = spread_ranges(np.zeros_like(counts), -(-counts // _MAX_COUNT))
+    return entries[entry], np.minimum(counts[entry] - portion * _MAX_COUNT, _MAX_COUNT)
+
+
 def _compress(values: np.ndarray, bounds: np.ndarray) -> pa.Array:
     shrink = zstandard.ZstdCompressor(level=1).compress
     return pa.array([shrink(values[start:end]) for start, end in pairwise(bounds.tolist())], pa.binary())
