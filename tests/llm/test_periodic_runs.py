@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from tests.llm.corpus import documents, identified, made_up_words, with_clashing_columns
 from tests.support import records
 from tracklore.llm.arrays import bounds_of
-from tracklore.llm.periodic_runs import RunRules, collapse_periodic_runs, find_runs
+from tracklore.llm.periodic_runs import RunRules, collapse_periodic_runs, find_runs, remove_periodic_runs
 
 
 def runs_of(words: list, rules: RunRules = RunRules()) -> list[tuple[int, int, int]]:
@@ -84,6 +84,27 @@ def test_odd_rows(spark):
     assert collapse_periodic_runs(documents(spark, [])).isEmpty()
 
 
+def test_removal_keeps_the_white_space_before_every_word_that_stays(spark):
+    texts, expected = [], []
+    for pick in map(random.Random, range(60)):
+        words = nested_repeats(pick, pick.randint(0, 3))
+        spaced = [pick.choice([" ", "\n", "\r\n\t", "   "]) + word for word in words]
+        dropped = {at for start, length, period in runs_of(words) for at in range(start + period, start + length)}
+        texts.append("".join(spaced) + "\n")
+        expected.append("".join(word for at, word in enumerate(spaced) if at not in dropped) + "\n")
+    assert [row["text"] for row in records(remove_periodic_runs(documents(spark, texts)), "doc_id")] == expected
+    assert 0 < sum(before == after for before, after in zip(texts, expected)) < len(texts)
+
+
+def test_removal_passes_on_odd_rows_with_all_their_columns(spark):
+    rows = [(1, None), (2, ""), (3, " \n"), *[(4, "lä " * 600_000)] * 2, (None, "Title\n\n" + "  go on\n" * 9 + "end")]
+    docs = with_clashing_columns(identified(spark, rows)).coalesce(1)
+    texts = [None, "", " \n", "lä ", "lä ", "Title\n\n  go on\nend"]
+    expected = [row | {"text": text} for row, text in zip(records(docs, "doc_id"), texts, strict=True)]
+    assert records(remove_periodic_runs(docs), "doc_id") == expected
+    assert remove_periodic_runs(docs.limit(0)).isEmpty()
+
+
 def test_squares_are_refused_rather_than_missed():
     with pytest.raises(ValueError, match="at least 3"):
         RunRules(min_exponent=2)

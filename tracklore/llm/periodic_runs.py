@@ -13,6 +13,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -70,6 +71,30 @@ def collapse_periodic_runs(docs: DataFrame, rules: RunRules = RunRules()) -> Dat
     return collapsed.select("doc_id", "n_words", "runs", F.rtrim(F.col("kept").cast("string")).alias("text"))
 
 
+def remove_periodic_runs(docs: DataFrame, rules: RunRules = RunRules()) -> DataFrame:
+    """All rows and columns, with the words that ``collapse_periodic_runs`` drops cut out of ``text``.
+
+    Each takes the white space before it along. All other bytes stay, so lines and indentation survive, and a text
+    without runs is unchanged. A null text stays null and an empty one empty, and a text of any length is searched
+    whole. Repeated rows all stay, and an empty table gives an empty result.
+    """
+
+    def cut(texts: Texts) -> pa.Array:
+        words = texts.words()
+        names = words.spelled().dictionary_encode().indices.to_numpy()
+        starts, lengths, periods = find_runs(names, words.bounds, rules)
+        repeats = range_mask(words.ends[starts + periods - 1], words.ends[starts + lengths - 1], len(texts.data))
+        return texts.keeping(~repeats).arrow()
+
+    @F.arrow_udf("string")
+    def without_repeats(texts: pa.Array) -> pa.Array:
+        slices = text_slices([pa.record_batch({"text": texts.fill_null("")})])
+        kept = pa.chunked_array([cut(Texts.of(rows["text"])) for rows in slices], pa.binary())
+        return pc.if_else(texts.is_valid(), kept.cast(texts.type).combine_chunks(), None)
+
+    return docs.withColumn("text", without_repeats(F.col("text").cast("string")))
+
+
 def find_runs(names: np.ndarray, bounds: np.ndarray, rules: RunRules) -> np.ndarray:
     """Starts, lengths and periods of the runs, by start and period, in the texts of word ``names`` between bounds."""
     found = [np.zeros((3, 0), np.int64)]
