@@ -155,6 +155,28 @@ def test_a_batch_reads_only_its_own_days(spark, store):
     assert [row["at"] for row in records(near)] == [instant("1970-01-03 01:00")] * 750
 
 
+def test_a_delete_overwrites_only_the_days_that_hold_unwanted_rows_in_any_batch(spark, store):
+    table = Table("events", {"at": "timestamp", **COLUMNS}, split=Split(time="at", appended=True))
+    events = many_notes(spark, 3_000).withColumn("at", F.expr("timestamp_seconds(nullif(owner % 4, 0) * 86400)"))
+    for batch in (events, events.where("owner < 8")):
+        write(store, "append", table, batch)
+    before, unwanted = data_files(store, table), notes(spark, ("4",), ("5",), ("unknown",), (None,)).select("owner")
+    for _ in range(2):
+        write(store, "delete", table, unwanted)
+    kept_days = sorted(file.parent.name for file in before & data_files(store, table))
+    assert kept_days == ["day=1970-01-03"] * 2 + ["day=1970-01-04"] * 2
+    assert store.read(table).agg(F.count("*"), F.count_if(F.col("owner").isin("4", "5"))).first() == (3_004, 0)
+    assert store.version() == 3
+
+
+def test_a_change_cannot_edit_a_table_by_two_different_keys(spark, store):
+    write(store, "replace", OTHER, notes(spark, ("1", "old")))
+    with pytest.raises(ValueError, match="same columns"), store.change() as change:
+        change.delete(OTHER, notes(spark, (None, "old")).select("text"))
+        change.upsert(OTHER, notes(spark, ("2", "new")))
+    assert stored(store, OTHER) == [("1", "old")]
+
+
 def test_tables_that_are_bucketed_alike_join_without_a_shuffle_and_keep_untouched_files(spark, tmp_path):
     store = TableStore(spark, str(tmp_path / "it's 100%"))
     short = Table("short", COLUMNS, BUCKETED.key, BUCKETED.split, partitioned_like=BUCKETED)

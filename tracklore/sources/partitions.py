@@ -55,6 +55,11 @@ class Split:
     def follows_size(self) -> bool:
         return bool(self.time or self.hashed)
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns of a row that decide its partition."""
+        return [name for name in (self.time, *self.hashed, self.per) if name]
+
     def fitted(self, rows: DataFrame, table_bytes: int) -> "Split":
         """Periods shrink down to a day as a table grows, and only then are they cut into slices."""
         if not self.follows_size:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from tracklore.schemas import Table
 from tracklore.sources.folders import Folder, TemporaryFolder
 from tracklore.sources.partitions import BATCH, DAY, VOID, PartitionedFolder, Split
-from tracklore.sources.scratch import run_together, scratch_dir, temporary_folder
+from tracklore.sources.scratch import materialize, run_together, scratch_dir, temporary_folder
 from tracklore.sources.tables import empty_table, read_table, table_path
 
 
@@ -243,14 +243,23 @@ class Change:
         outdated = rows if dropped is None else rows.unionByName(dropped, allowMissingColumns=True).select(rows.columns)
         edit = _Edit(table, rows, outdated, folder.size(), may_empty=dropped is not None)
         if earlier := self._edits.get(table.name):
+            if earlier.outdated is not None and earlier.table.key != table.key:
+                raise ValueError(f"a change must edit table {table.name} by the same columns throughout")
             both = None if earlier.outdated is None else earlier.outdated.union(outdated)
             added_bytes, may_empty = earlier.added_bytes + edit.added_bytes, earlier.may_empty or edit.may_empty
             self._edits[table.name] = _Edit(table, edit.applied_to(earlier.rows), both, added_bytes, may_empty)
         elif not self.has(table) or not outdated.isEmpty():
-            split = self.tables[table.name].split if table.name in self.tables else table.split
-            self._edits[table.name] = replace(edit, ready=folder) if table.key == (split.per,) else edit
+            self._edits[table.name] = replace(edit, ready=folder) if table.key == (self._split(table).per,) else edit
         return rows
 
+    def delete(self, table: Table, unwanted: DataFrame) -> None:
+        """Drop the rows that equal an unwanted one in all of its columns. Partitions without such a row stay."""
+        split, key = self._split(table), unwanted.columns
+        found = self.read(table, near=unwanted).join(unwanted, key, "left_semi").withColumns(split.values())
+        # One row is enough to name a partition, however many a key has there.
+        witnesses = found.dropDuplicates([*key, *split.types()]).select(*dict.fromkeys([*key, *split.columns]))
+        self.upsert(replace(table, key=tuple(key)), empty_table(self.store.spark, table), materialize(witnesses))
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows to the table: as a batch of their own if it is an ``appended`` one, and else by their key."""
         if not table.split.appended:
@@ -315,6 +324,9 @@ class Change:
         self.tables[table.name] = layout
         self._scans.pop(table.name, None)
 
+    def _split(self, table: Table) -> Split:
+        return self.tables[table.name].split if table.name in self.tables else table.split
+
     def _scan(self, name: str) -> DataFrame:
         """A table's files are listed once per change."""
         if name not in self._scans:
