@@ -15,7 +15,7 @@ from tracklore.navigation.routes import ROUTE_TOTALS
 from tracklore.navigation.trips import planned_routes
 from tracklore.operators.changes import fill_defaults
 from tracklore.quality.checks import orphans
-from tracklore.quality.rules import FOREIGN_KEYS
+from tracklore.quality.rules import APP_TABLES, FOREIGN_KEYS
 from tracklore.schemas import (
     FREQUENTED_ROUTES,
     GPS_TRACES,
@@ -226,6 +226,26 @@ def test_erasing_an_account_leaves_no_trace_and_no_new_orphan(app):
     assert erase_accounts(app, busiest).isEmpty()
 
 
+def test_erasing_an_account_overwrites_only_the_partitions_of_affected_rows(spark, store, monkeypatch):
+    monkeypatch.setattr("tracklore.sources.partitions.partitions_for", lambda _: 8)
+    # Each user has one row in every table, on a day of their own, and drives to the next user's place.
+    own = dict.fromkeys(("user_id", "trip_id", "step_id", "origin_place_id"), F.col("id"))
+    days = dict.fromkeys(("created_at", "recorded_at"), F.timestamp_seconds(F.col("id") * 86_400))
+    rows = spark.range(40).withColumns(own | days | {"dest_place_id": F.col("id") + 1})
+    with store.change() as change:
+        for table in APP_TABLES:
+            change.replace(table, fill_defaults(rows, table, NOW))
+        catch_up_breadcrumbs(change)
+    before = {table: data_files(store, table) for table in (*APP_TABLES[1:], TRIP_BREADCRUMBS)}
+    erase_accounts(store, spark.createDataFrame([("17",)], ["id"]))
+
+    for table, files in before.items():
+        assert len(files - data_files(store, table)) <= 1 + (table in (FREQUENTED_ROUTES, TRIPS)) < len(files) / 2
+        gone = {16, 17} if table is FREQUENTED_ROUTES else {17}
+        assert sorted(int(row["id"]) for row in records(store.read(table))) == sorted(set(range(40)) - gone)
+    assert [row["id"] for row in records(store.read(TRIPS).where("dest_place_id IS NULL"))] == ["16"]
+
+
 def test_planned_lines_drop_bad_and_repeated_vertices_but_keep_returns(spark):
     a, b = (1.0, 1.0), (2.0, 2.0)
     steps = [("t", 0, [a, (math.nan, 0.0), a, b]), ("t", 1, None), ("t", 1, [b, None, a]), ("bare", 0, [])]

@@ -1,6 +1,7 @@
 """Erasing accounts, and keeping them erased."""
 
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -12,6 +13,7 @@ from tracklore.navigation.routes import ROUTE_TOTALS
 from tracklore.quality.cascade import cascade_delete
 from tracklore.quality.loading import QUARANTINES
 from tracklore.schemas import APP_USERS, SAVED_ROUTES, TRIPS, Table
+from tracklore.sources.scratch import run_together
 from tracklore.sources.store import Change, TableStore
 
 JOB_LEDGERS = (COUNTED_TRIPS, ROUTE_TOTALS, HABIT_COUNTS, COUNTED_VOTES, SET_ASIDE_FEEDBACK)
@@ -24,7 +26,8 @@ ERASED_TRIPS = Table("erased_trips", {"trip_id": "string"})
 def erase_accounts(store: TableStore, ids: DataFrame, derived: Iterable[Table] = JOB_LEDGERS) -> DataFrame:
     """Remove the accounts from all app tables, their copies and the ``derived`` ones; return the affected app rows.
 
-    Their partitions are overwritten, so no file of these tables keeps the rows. Saved results are not touched.
+    Their partitions are overwritten, so no file of these tables keeps the rows. Other partitions and saved results are
+    not touched.
     """
     with store.change() as change:
         erase_rows(change, ids, (*derived, *LOOKUP_TABLES, SAVED_ROUTES, *QUARANTINES.values()))
@@ -33,23 +36,31 @@ def erase_accounts(store: TableStore, ids: DataFrame, derived: Iterable[Table] =
 
 def erase_rows(change: Change, ids: DataFrame, tables: Iterable[Table]) -> None:
     """Record the accounts and their trips as erased, and remove their rows from those tables that exist."""
-    change.replace(ERASED_ACCOUNTS, change.read_or_empty(ERASED_ACCOUNTS).union(ids.select("id")).distinct())
-    change.replace(ERASED_TRIPS, _erased_trips(change).distinct())
-    for table in filter(change.has, tables):
-        change.replace(table, without_erased(change, change.read(table)))
+    accounts = change.replace(ERASED_ACCOUNTS, change.read_or_empty(ERASED_ACCOUNTS).union(ids.select("id")).distinct())
+    trips = change.replace(ERASED_TRIPS, _erased_trips(change).distinct())
+
+    def erase_from(table: Table) -> None:
+        owner = _owner_among(table.columns)
+        change.delete(table, (trips if owner == "trip_id" else accounts).toDF(owner))
+
+    run_together(ids.sparkSession, [partial(erase_from, table) for table in dict.fromkeys(tables) if change.has(table)])
 
 
 def without_erased(change: Change, rows: DataFrame) -> DataFrame:
     """The rows that no erased account owns: by their ``user_id``, else by their trip, else as accounts themselves."""
     if not change.has(ERASED_ACCOUNTS):
         return rows
-    owner = next(name for name in ("user_id", "trip_id", "id") if name in rows.columns)
+    owner = _owner_among(rows.columns)
     erased = _erased_trips(change) if owner == "trip_id" else change.read(ERASED_ACCOUNTS)
     return rows.join(erased.toDF(owner), owner, "left_anti").select(rows.columns)
 
 
+def _owner_among(columns: Collection[str]) -> str:
+    return next(name for name in ("user_id", "trip_id", "id") if name in columns)
+
+
 def _erased_trips(change: Change) -> DataFrame:
     """The trips recorded as erased, and those of erased accounts that the trips table has by now."""
-    trips = change.read_or_empty(TRIPS).union(change.read_or_empty(QUARANTINES[TRIPS]).select(*TRIPS.columns))
-    present = trips.join(change.read(ERASED_ACCOUNTS), "user_id", "left_semi")
+    accounts, rejected = change.read(ERASED_ACCOUNTS), change.read_or_empty(QUARANTINES[TRIPS]).select(*TRIPS.columns)
+    present = change.read_or_empty(TRIPS, near=accounts).union(rejected).join(accounts, "user_id", "left_semi")
     return change.read_or_empty(ERASED_TRIPS).union(present.select("id"))

@@ -1,7 +1,7 @@
 """Deleting rows together with everything that hangs on them."""
 
 from collections.abc import Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import or_
 
 from pyspark.sql import DataFrame
@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tracklore.quality.rules import APP_TABLES, FOREIGN_KEYS, ForeignKey
 from tracklore.schemas import Table
-from tracklore.sources.scratch import materialize
+from tracklore.sources.scratch import materialize, run_together
 from tracklore.sources.store import Change
 
 
@@ -18,9 +18,12 @@ def cascade_delete(change: Change, root: Table, ids: DataFrame) -> DataFrame:
 
     Returns one row per affected row: ``table_name``, ``row_id``, ``action`` (deleted or unlinked) and the
     number of ``cleared_links``. Ids without a row, and links that dangled before, cause nothing.
+
+    A link may cross from one user to another, so the links of all rows are searched. Only the partitions that hold an
+    affected row are overwritten.
     """
     deleted = {root: materialize(change.read(root).join(ids, "id", "left_semi").select("id").distinct())}
-    reports = []
+    edits, reports = [], []
     for table in APP_TABLES[APP_TABLES.index(root) :]:
         links = [link for link in FOREIGN_KEYS if link.table is table and link.parent in deleted]
         if table is root:
@@ -28,15 +31,14 @@ def cascade_delete(change: Change, root: Table, ids: DataFrame) -> DataFrame:
         if not links:
             continue
         judged = _follow_links(change.read(table), links, deleted)
-        change.replace(table, judged.where("NOT is_deleted"))
-        affected = judged.where("is_deleted OR cleared_links > 0")
-        affected = affected.select("id", "is_deleted", "cleared_links").distinct()
-        if table is not root and any(link.parent is table for link in FOREIGN_KEYS):
-            affected = materialize(affected)
-            if not all(link.optional for link in links):
-                deleted[table] = affected.where("is_deleted").select("id")
+        columns = dict.fromkeys(["id", *table.key, *table.split.columns, "is_deleted", "cleared_links"])
+        affected = materialize(judged.where("is_deleted OR cleared_links > 0").select(*columns).distinct())
+        edits.append(partial(change.upsert, table, judged.where("NOT is_deleted AND cleared_links > 0"), affected))
+        if not all(link.optional for link in links):
+            deleted[table] = affected.where("is_deleted").select("id")
         reports.append(_report(table, affected))
-    return materialize(reduce(DataFrame.unionByName, reports))
+    run_together(ids.sparkSession, edits)
+    return reduce(DataFrame.unionByName, reports)
 
 
 def _follow_links(rows: DataFrame, links: Sequence[ForeignKey], deleted: Mapping[Table, DataFrame]) -> DataFrame:

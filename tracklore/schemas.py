@@ -207,6 +207,7 @@ GPS_TRACES = Table(
         "heading_deg": "decimal(5,2)",
     },
     key=("id",),
+    split=Split(time="recorded_at", hashed=("trip_id",)),
 )
 
 MAP_RESPONSES = Table(
