@@ -3,20 +3,22 @@
 import io
 import math
 import os
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager, redirect_stdout
 from datetime import UTC, datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tracklore.functions.geo import EARTH_RADIUS_M
 from tracklore.schemas import Table
-from tracklore.session import MAX_GROUP_ROWS
+from tracklore.session import MAX_BROADCAST_ROWS, MAX_GROUP_ROWS
 from tracklore.sources.store import TableStore
 from tracklore.statements import statement
 
@@ -65,6 +67,34 @@ def plan_of(rows: DataFrame) -> str:
     return printed.getvalue()
 
 
+def nothing_small(spark: SparkSession):
+    """Make small tables take the joins that are meant for large ones."""
+    return settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, MAX_BROADCAST_ROWS: -1})
+
+
+def spy_on(owner: type, method: str):
+    """Record the calls of a method, which goes on working."""
+    return patch.object(owner, method, autospec=True, side_effect=getattr(owner, method))
+
+
+@contextmanager
+def written_plans() -> Iterator[list[str]]:
+    """The plans of all rows that are written as Parquet within the block."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, *args, **options) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, *args, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record):
+        yield plans
+
+
+def shuffles_of(column: str, *plans: str) -> int:
+    """How many shuffles of the plans carry the column."""
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", "\n".join(plans)))
+
+
 def data_files(store: TableStore, table: Table) -> set[Path]:
     """A rewritten file never has its old name."""
     return set(Path(store.root.removeprefix("file:"), table.name).rglob("*.parquet"))

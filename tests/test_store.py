@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_files, frame, instant, plan_of, records, settings, spoil
+from tests.support import data_files, frame, instant, plan_of, records, settings, spoil, written_plans
 from tracklore.schemas import Table
 from tracklore.sources.partitions import PartitionedFolder, Split, partitions_for
 from tracklore.sources.scratch import scratch_scope
@@ -191,3 +191,14 @@ def test_tables_that_are_bucketed_alike_join_without_a_shuffle_and_keep_untouche
         joined = store.read(BUCKETED, near=batch).join(store.read(short, near=batch), "owner")
         assert "SortMergeJoin" in plan_of(joined) and "hashpartitioning(owner" not in plan_of(joined)
         assert ("7", "new", "") in joined.collect()
+
+
+def test_finding_emptied_partitions_does_not_broadcast_the_new_rows(spark, tmp_path):
+    folder = PartitionedFolder(spark, str(tmp_path / "notes"), COLUMNS, Split(per="owner"))
+    folder.overwrite(notes(spark, ("a", "old"), ("b", "old"), (None, "old")))
+    owners = notes(spark, ("a", ""), ("b", ""), ("b", ""), (None, "")).select("owner")
+    with written_plans() as plans:
+        folder.overwrite(notes(spark, ("a", "new"), ("a", "newer")), owners)
+    assert len(plans) == 1 and "Broadcast" not in plans[0]
+    assert sorted(folder.scan().select(*COLUMNS).collect()) == [("a", "new"), ("a", "newer")]
+    assert folder.scan_with_voids().count() == 4
