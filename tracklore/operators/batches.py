@@ -13,11 +13,14 @@ def map_groups(
     order: Sequence[str],
     function: Callable[[pd.DataFrame, np.ndarray], pd.DataFrame],
     schema: str,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Call ``function(frame, bounds)`` on sorted batches of whole groups, whose size the caller has bounded.
 
     Group ``i`` of a batch spans the rows ``bounds[i]:bounds[i + 1]``. ``applyInPandas`` would make one Python
     call per group, which costs more than the work itself when groups have a few dozen rows.
+
+    Rows that are already dealt over so many ``tasks`` by the keys are not shuffled again.
     """
     keys = list(keys)
 
@@ -33,7 +36,8 @@ def map_groups(
         if unfinished is not None:
             yield function(unfinished, np.array([0, len(unfinished)]))
 
-    return rows.repartition(*keys).sortWithinPartitions(*keys, *order).mapInPandas(run, schema)
+    dealt = rows.repartition(tasks, *keys) if tasks else rows.repartition(*keys)
+    return dealt.sortWithinPartitions(*keys, *order).mapInPandas(run, schema)
 
 
 def group_numbers(bounds: np.ndarray) -> np.ndarray:

@@ -84,8 +84,9 @@ def join_near_lines(
     line_keys = {key: f"_line_{key}" for key in keys}
     cell_m = KEYED_LINE_CELL_M if keys else NETWORK_CELL_M
     covers = _cover(_straight_pieces(lines), low, high, F.lit(reach_m), F.lit(cell_m))
+    carried = lines.drop("geometry", *keys).columns
     # Lines that belong to a key are about as many as the points, so counting them would not pay.
-    covers = covers.withColumnsRenamed(line_keys).hint("merge" if keys else hint_for_size(covers))
+    covers = covers.withColumnsRenamed(line_keys).hint("merge" if keys else hint_for_size(covers, max(1, len(carried))))
     distance = distance_to_piece(spot, start, end)
     in_reach = [
         cube_of(spot, cell_m) == F.col("_cube"),
@@ -94,7 +95,7 @@ def join_near_lines(
     ]
     probes = points.withColumns(Vector.at(at).columns("_spot"))
     near = probes.join(covers, in_reach, how).withColumn("distance_m", distance)
-    return near.select(*points.columns, *lines.drop("geometry", *keys).columns, "distance_m")
+    return near.select(*points.columns, *carried, "distance_m")
 
 
 def _straight_pieces(lines: DataFrame) -> DataFrame:

@@ -86,29 +86,35 @@ class ChainModel:
         return cost, came_from
 
 
-def cheapest_chains(candidates: DataFrame, trips: Sequences, model: ChainModel, kept: list[str]) -> DataFrame:
+def cheapest_chains(
+    candidates: DataFrame, trips: Sequences, model: ChainModel, kept: list[str], tasks: int | None = None
+) -> DataFrame:
     """The ``kept`` columns of the candidates on each trip's cheapest chain.
 
     A candidate has ``trip_id``, ``point_no`` (from 0, without gaps), a hash ``state`` that names it, and its
-    ``own_cost``, which is negative where taking it is better than leaving its point out.
+    ``own_cost``, which is negative where taking it is better than leaving its point out. Short trips that were gathered
+    into ``tasks`` are solved where they are.
     """
     jitter = F.pmod("state", F.lit(2**40)) * (_TIE_BREAK / 2**40)
     candidates = candidates.withColumn("own_cost", F.col("own_cost") + jitter)
-    outside = F.lit(_OUTSIDE).cast("bigint")
-    whole = {"block": F.lit(0), "is_entry": F.lit(False), "entry": outside, "exit": outside}
-    if trips.is_long is None:
-        blocks = candidates.withColumns(whole)
-    else:
-        cut = materialize(_in_blocks(candidates.where(trips.is_long), model.max_skipped + 1))
-        ways = map_groups(cut, _BLOCK, ["point_no", "state"], model.ways_through, _WAYS)
-        crossings = map_groups(ways, ["trip_id"], ["block"], _best_ways, _WAYS).drop("cost")
-        short = candidates.where(~trips.is_long).withColumns(whole)
-        blocks = short.unionByName(cut.drop("is_exit").join(crossings, _BLOCK))
+    whole = {"is_entry": False, "entry": _OUTSIDE, "exit": _OUTSIDE}
+    order, schema = ["point_no", "state"], candidates.select(kept).schema.toDDL()
 
     def choose(frame: pd.DataFrame, bounds: np.ndarray) -> pd.DataFrame:
+        return frame.loc[model.chosen(frame.assign(**whole), bounds), kept]
+
+    def choose_between_crossings(frame: pd.DataFrame, bounds: np.ndarray) -> pd.DataFrame:
         return frame.loc[model.chosen(frame, bounds), kept]
 
-    return map_groups(blocks, _BLOCK, ["point_no", "state"], choose, candidates.select(kept).schema.toDDL())
+    short = candidates if trips.is_long is None else candidates.where(~trips.is_long)
+    of_short = map_groups(short, ["trip_id"], order, choose, schema, tasks)
+    if trips.is_long is None:
+        return of_short
+    cut = materialize(_in_blocks(candidates.where(trips.is_long), model.max_skipped + 1))
+    ways = map_groups(cut, _BLOCK, order, model.ways_through, _WAYS)
+    crossings = map_groups(ways, ["trip_id"], ["block"], _best_ways, _WAYS).drop("cost")
+    blocks = cut.drop("is_exit").join(crossings, _BLOCK)
+    return of_short.union(map_groups(blocks, _BLOCK, order, choose_between_crossings, schema))
 
 
 def _in_blocks(candidates: DataFrame, reach: int) -> DataFrame:

@@ -6,7 +6,8 @@ roads whose driving distance is close to their straight distance. A spatial join
 ``chains`` picks the likeliest series of them, and shortest paths bridge the holes that remain.
 """
 
-from dataclasses import dataclass
+import math
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -22,9 +23,12 @@ from tracklore.operators.sequences import Sequences
 from tracklore.operators.shortest_paths import SEARCH, cheapest_paths
 from tracklore.operators.spatial import join_near_lines
 from tracklore.roads.chains import ChainModel, MovePrices, cheapest_chains
-from tracklore.roads.network import directed_edges
+from tracklore.roads.network import directed_edges, with_ends
 from tracklore.sources.scratch import materialize
 
+# The candidates of so many breadcrumbs can be sorted in memory.
+POINTS_PER_TASK = 50_000
+
 
 @dataclass(frozen=True)
 class MatchSettings:
@@ -65,7 +69,7 @@ def driven_paths(breadcrumbs: DataFrame, lines: DataFrame, settings: MatchSettin
     in time; then ``part_no`` goes up. A segment with a ``point_count`` of 0 bridges a hole, and has no times.
     """
     edges, order = directed_edges(lines), crumbs.breadcrumb_order(breadcrumbs)
-    matched = materialize(_likeliest_edges(crumbs.kept_breadcrumbs(breadcrumbs, order), order, lines, edges, settings))
+    matched = materialize(_likeliest_edges(breadcrumbs, order, lines, settings))
     passes = materialize(_passes(matched, edges, order, settings.parking_m))
 
     passes = passes.withColumn("max_cost", F.col("hole_s") * settings.max_bridge_mps)
@@ -105,43 +109,46 @@ def unmatched_trips(breadcrumbs: DataFrame, paths: DataFrame) -> DataFrame:
     return breadcrumbs.groupBy("trip_id").agg(F.count("*").alias("point_count")).join(paths, "trip_id", "left_anti")
 
 
-def _likeliest_edges(
-    points: DataFrame, order: Sequences, lines: DataFrame, edges: DataFrame, settings: MatchSettings
-) -> DataFrame:
-    """The ``edge_id`` of each breadcrumb, except those that are far from any road or judged stray."""
-    point = ["trip_id", "recorded_at", "lon", "lat", "accuracy_m"]
-    with_roads = (
-        join_near_lines(points, crumbs.position(), lines.select("segment_id", "geometry"), settings.reach_m)
-        .groupBy(*point, "segment_id")
-        .agg(F.min("distance_m").alias("distance_m"))
-        .groupBy(point)
-        .agg(F.collect_list(F.struct("segment_id", "distance_m")).alias("roads"))
-    )
-    near = order.look_back(with_roads, position="point_no").select(*point, "point_no", F.inline("roads"))
+def _nearby_edges(points: DataFrame, order: Sequences, lines: DataFrame, reach_m: float, tasks: int) -> DataFrame:
+    """Each breadcrumb with each edge within reach. ``point_no`` numbers the breadcrumbs of a trip that have any.
+
+    These rows outnumber the breadcrumbs several times. So a road brings its ends along from the spatial join, the
+    pairs are shuffled once, by trip, and only then is each road taken in both directions.
+    """
+    roads = with_ends(lines).select("segment_id", "geometry", "length_m", "first_end", "last_end", "one_way")
+    pieces = order.gather(join_near_lines(points, crumbs.position(), roads, reach_m), tasks)
+    by_road, pair = replace(order, order=("recorded_at", "segment_id", "distance_m")), ["recorded_at", "segment_id"]
+    compared = by_road.look_back(pieces, previous={"before": F.struct(pair)})
+    nearest = compared.where(~F.col("before").eqNullSafe(F.struct(pair)))
+    numbered = by_road.number_runs(nearest, F.col("before.recorded_at") != F.col("recorded_at"), "point_no")
+    return directed_edges(numbered.withColumn("geometry", F.array("first_end", "last_end")))
+
+
+def _likeliest_edges(breadcrumbs: DataFrame, order: Sequences, lines: DataFrame, settings: MatchSettings) -> DataFrame:
+    """The ``edge_id`` of each kept breadcrumb, except those that are far from any road or judged stray."""
+    points = crumbs.kept_breadcrumbs(breadcrumbs, order).select("trip_id", "recorded_at", "lon", "lat", "accuracy_m")
+    tasks = max(points.sparkSession.sparkContext.defaultParallelism, math.ceil(breadcrumbs.count() / POINTS_PER_TASK))
+    near = _nearby_edges(points, order, lines, settings.reach_m, tasks)
     blur = F.greatest(F.col("accuracy_m") / settings.good_accuracy_m, F.lit(1.0))
     misfit = 0.5 * (F.col("distance_m") / (settings.position_noise_m * blur)) ** 2 + 2 * F.ln(blur)
     spots = Vector.at(crumbs.position()).columns("spot")
     spots |= Vector.at(Position.of("from_junction")).columns("from")
     spots |= Vector.at(Position.of("to_junction")).columns("to")
     progress = nearest_fraction(Vector.named("spot"), Vector.named("from"), Vector.named("to"))
-    candidates = (
-        near.join(edges, "segment_id")
-        .withColumns(spots)
-        .select(
-            "trip_id",
-            "point_no",
-            F.xxhash64("recorded_at", "edge_id").alias("state"),
-            (misfit - settings.stray_point_penalty).alias("own_cost"),
-            F.unix_micros("recorded_at").alias("micros"),
-            "edge_id",
-            "segment_id",
-            "length_m",
-            (progress * F.col("length_m")).alias("along_m"),
-            *spots,
-        )
+    candidates = near.withColumns(spots).select(
+        "trip_id",
+        "point_no",
+        F.xxhash64("recorded_at", "edge_id").alias("state"),
+        (misfit - settings.stray_point_penalty).alias("own_cost"),
+        F.unix_micros("recorded_at").alias("micros"),
+        "edge_id",
+        "segment_id",
+        "length_m",
+        (progress * F.col("length_m")).alias("along_m"),
+        *spots,
     )
     model = ChainModel(partial(_move_cost, settings=settings), settings.max_stray_points)
-    chosen = cheapest_chains(candidates, order, model, ["trip_id", "micros", "edge_id", "along_m"])
+    chosen = cheapest_chains(candidates, order, model, ["trip_id", "micros", "edge_id", "along_m"], tasks)
     return chosen.select("trip_id", F.timestamp_micros("micros").alias("recorded_at"), "edge_id", "along_m")
 
 

@@ -38,12 +38,17 @@ def segment_catalog(steps: DataFrame) -> DataFrame:
     return use.join(segment_lines(steps), "segment_id", "left").join(segment_road_types(steps), "segment_id")
 
 
+def with_ends(lines: DataFrame) -> DataFrame:
+    """Give lines the ``first_end``, ``last_end`` and ``one_way`` that those of the road map already have."""
+    return lines.withColumns({name: value for name, value in _plain_ends().items() if name not in lines.columns})
+
+
 def directed_edges(lines: DataFrame) -> DataFrame:
     """Each segment in every direction that it may be driven, with junctions in place of its geometry.
 
     Lines of the road map name their junctions and may be ``one_way``. Of other lines, equal ends are one junction.
     """
-    ends = {"first_end": F.element_at("geometry", 1), "last_end": F.element_at("geometry", -1), "one_way": F.lit(False)}
+    ends = _plain_ends()
     first, last, one_way = (F.col(name) if name in lines.columns else default for name, default in ends.items())
 
     def edge(mark: str, start: Column, end: Column, *vertices: Column) -> Column:
@@ -88,3 +93,7 @@ def nearest_road_ends(points: DataFrame, lines: DataFrame, reach_m: float) -> Da
     near = join_within_radius(points, Position.of("point"), ends, Position.of("road_end"), reach_m)
     nearest = F.min_by("junction", F.struct("distance_m", "junction.id"))
     return near.groupBy(points.drop("point").columns).agg(nearest.alias("junction"))
+
+
+def _plain_ends() -> dict[str, Column]:
+    return {"first_end": F.element_at("geometry", 1), "last_end": F.element_at("geometry", -1), "one_way": F.lit(False)}
