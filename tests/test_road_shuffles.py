@@ -1,7 +1,11 @@
 """How often matching, learning and routing move their largest tables."""
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests import grid_town
-from tests.support import frame, nothing_small, records, shuffles_of, written_plans
+from tests.support import frame, groups_split_above, nothing_small, records, shuffles_of, written_plans
+from tracklore.models import route_costs
 from tracklore.roads import matching, network
 from tracklore.schemas import GPS_TRACES, ROUTE_STEPS
 from tracklore.sources.scratch import materialize
@@ -19,3 +23,14 @@ def test_candidate_roads_are_shuffled_once_and_in_one_direction(spark):
         path = records(matching.driven_paths(crumbs, lines), "path_index")
     assert [row["segment_id"] for row in path] == list(map(grid_town.segment, CORNERS, CORNERS[1:]))
     assert [shuffles_of(column, plans[0]) for column in ("trip_id", "distance_m", "edge_id")] == [3, 1, 0]
+
+
+def test_a_fit_across_tasks_shuffles_its_choices_once_for_all_steps(spark):
+    amounts = {name: F.pmod(F.hash("id", F.lit(name)), F.lit(2)).cast("double") for name in route_costs.AMOUNTS}
+    columns = ["string(id div 3 % 2) AS user_id", "id div 3 AS choice", "id % 3 = 0 AS is_chosen"]
+    options = spark.range(600).withColumns(amounts).selectExpr(*columns, "id % 7 * 30D AS distance_m", *amounts)
+    with groups_split_above(spark, 100), written_plans() as plans:
+        across_tasks = records(route_costs._fit(options, route_costs.NEUTRAL), "user_id")
+    assert shuffles_of("distance_m", *plans) + shuffles_of("options", *plans) == 1
+    in_tasks = records(route_costs._fit(options, route_costs.NEUTRAL), "user_id")
+    assert len(in_tasks) == 2 and across_tasks == [pytest.approx(row, abs=1e-6) for row in in_tasks]

@@ -20,6 +20,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -33,7 +34,6 @@ from tracklore.roads.matching import driven_paths
 from tracklore.roads.network import directed_edges, edge_heading
 from tracklore.roads.routing import MIN_ROAD_WEIGHT, ROAD_WEIGHTS, TURN_COSTS
 from tracklore.schemas import GPS_TRACES, TRIPS
-from tracklore.session import block_rows
 from tracklore.sources.scratch import materialize
 from tracklore.sources.store import TableStore
 
@@ -123,17 +123,27 @@ def _fit_in_tasks(options: DataFrame, prior: np.ndarray) -> DataFrame:
 
 
 def _fit_across_tasks(options: DataFrame, prior: np.ndarray) -> DataFrame:
-    """One pass per Newton step: shards of a user's choices give their terms, which are summed."""
-    sizes = materialize(options.groupBy("user_id").count())
-    shard = F.pmod("choice", F.ceil(F.col("count") / block_rows(options.sparkSession)))
+    """One scan per Newton step: batches of a user's choices give their terms, which are summed.
+
+    Each choice is stored as one row with all of its options, so no step has to shuffle them together.
+    """
+    offered = F.sort_array(F.collect_list(F.struct("is_chosen", "distance_m", *AMOUNTS))).alias("options")
+    grouped = options.repartition("choice").groupBy("user_id", "choice").agg(offered)
+    choices = materialize(grouped.sortWithinPartitions("user_id", "choice").drop("choice"))
+    sizes = materialize(choices.groupBy("user_id").count())
     start = {name: F.lit(np.array(value).tolist()) for name, value in _Descent.start()._asdict().items()}
     states, hint = sizes.withColumns(start | {"is_done": F.lit(False)}), hint_for_size(sizes)
     columns, schema = states.columns, states.schema.toNullable()
 
-    def measure(frame: pd.DataFrame, bounds: np.ndarray) -> pd.DataFrame:
-        shards = (frame.iloc[start:end] for start, end in pairwise(bounds))
-        terms = [(rows["user_id"].iat[0], _likelihood_terms(rows, prior, rows["trial"].iat[0])) for rows in shards]
-        return pd.DataFrame(terms, columns=["user_id", "terms"])
+    def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            users = batch["user_id"].dictionary_encode().indices.to_numpy()
+            for first, end in pairwise([*np.flatnonzero(np.diff(users, prepend=-1)), len(users)]):
+                lists, trial = batch["options"][first:end], batch["trial"][first].values.to_numpy()
+                rows = pa.RecordBatch.from_struct_array(lists.flatten())
+                rows = rows.append_column("choice", lists.value_parent_indices()).to_pandas()
+                terms = _likelihood_terms(rows, prior, trial)
+                yield pa.record_batch({"user_id": batch["user_id"].slice(first, 1), "terms": [terms]})
 
     def descend(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in frames:
@@ -141,9 +151,8 @@ def _fit_across_tasks(options: DataFrame, prior: np.ndarray) -> DataFrame:
             yield pd.DataFrame([(row.user_id, row.count, *new, new.is_done()) for row, new in moves], columns=columns)
 
     while not (unfinished := states.where("NOT is_done")).isEmpty():
-        tried = options.join(unfinished.select("user_id", "count", "trial").hint(hint), "user_id")
-        sharded = tried.withColumn("shard", shard)
-        parts = map_groups(sharded, ["user_id", "shard"], ["choice"], measure, "user_id string, terms array<double>")
+        tried = choices.join(unfinished.select("user_id", "trial").hint(hint), "user_id")
+        parts = tried.mapInArrow(measure, "user_id string, terms array<double>")
         sums = parts.groupBy("user_id").agg(F.array(*(F.sum(F.col("terms")[n]) for n in range(_TERMS))).alias("terms"))
         moved = unfinished.join(sums, "user_id").mapInPandas(descend, schema)
         states = materialize(moved.union(states.where("is_done")))
