@@ -4,10 +4,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import grid_town
-from tests.support import frame, groups_split_above, nothing_small, records, shuffles_of, written_plans
+from tests.support import frame, groups_split_above, nothing_small, plan_of, records, shuffles_of, written_plans
 from tracklore.models import route_costs
 from tracklore.roads import matching, network
-from tracklore.schemas import GPS_TRACES, ROUTE_STEPS
+from tracklore.schemas import GPS_TRACES, ROUTE_STEPS, TRIPS
 from tracklore.sources.scratch import materialize
 
 CORNERS = [(0, 0), (1, 0), (1, 1), (2, 1), (3, 1), (4, 1)]
@@ -34,3 +34,12 @@ def test_a_fit_across_tasks_shuffles_its_choices_once_for_all_steps(spark):
     assert shuffles_of("distance_m", *plans) + shuffles_of("options", *plans) == 1
     in_tasks = records(route_costs._fit(options, route_costs.NEUTRAL), "user_id")
     assert len(in_tasks) == 2 and across_tasks == [pytest.approx(row, abs=1e-6) for row in in_tasks]
+
+
+def test_turns_are_read_off_a_path_without_joining_it_to_itself(spark):
+    trips = frame(spark, TRIPS, [{"id": "a", "user_id": "1", "status": "completed"}])
+    choices = route_costs.junction_choices(trips, frame(spark, GPS_TRACES, grid_town.drive("a", CORNERS)), town(spark))
+    with nothing_small(spark):
+        assert shuffles_of("part_no", plan_of(choices)) == 1
+    taken = choices.where("is_chosen").agg(F.count("*"), F.sum("is_left"), F.sum("is_right"))
+    assert taken.first() == (5, 1, 1)

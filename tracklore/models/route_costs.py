@@ -29,11 +29,12 @@ from tracklore.functions.turns import turn_direction
 from tracklore.navigation.trips import completed, with_trip
 from tracklore.operators.batches import map_groups
 from tracklore.operators.joins import hint_for_size
-from tracklore.operators.sequences import long_groups
+from tracklore.operators.sequences import Sequences, long_groups
 from tracklore.roads.matching import driven_paths
 from tracklore.roads.network import directed_edges, edge_heading
 from tracklore.roads.routing import MIN_ROAD_WEIGHT, ROAD_WEIGHTS, TURN_COSTS
 from tracklore.schemas import GPS_TRACES, TRIPS
+from tracklore.session import block_rows
 from tracklore.sources.scratch import materialize
 from tracklore.sources.store import TableStore
 
@@ -56,7 +57,7 @@ _TERMS = 1 + len(WEIGHTS) + len(WEIGHTS) ** 2
 def weights_from_drives(store: TableStore, lines: DataFrame) -> DataFrame:
     """The weights that the stored trips and breadcrumbs teach. One-way flags may be outdated and are ignored."""
     choices = junction_choices(store.read(TRIPS), store.read(GPS_TRACES), lines.drop("one_way"))
-    return learn_weights(materialize(choices))
+    return learn_weights(materialize(choices.drop("trip_id")))
 
 
 def junction_choices(trips: DataFrame, breadcrumbs: DataFrame, lines: DataFrame) -> DataFrame:
@@ -67,9 +68,15 @@ def junction_choices(trips: DataFrame, breadcrumbs: DataFrame, lines: DataFrame)
     trips = completed(trips)
     paths = materialize(driven_paths(with_trip(breadcrumbs, trips), lines))
     ends = paths.groupBy("trip_id").agg(F.max_by("to_junction", "path_index").alias("destination"))
-    step = ["trip_id", "part_no", "path_index"]
-    arrivals = paths.withColumn("path_index", F.col("path_index") + 1).select(*step, edge_heading().alias("arriving"))
-    junctions = paths.selectExpr(*step, "from_junction", "edge_id AS taken").join(arrivals, step, "left")
+    piece = F.floor(F.col("path_index") / block_rows(paths.sparkSession))
+    arrival = {"arrival": F.struct("part_no", edge_heading().alias("heading"))}
+    junctions = Sequences.of(paths, ["trip_id"], ["path_index"], piece).look_back(paths, arrival).select(
+        "trip_id",
+        F.xxhash64("trip_id", "path_index").alias("choice"),
+        "from_junction",
+        F.col("edge_id").alias("taken"),
+        F.when(F.col("arrival.part_no") == F.col("part_no"), F.col("arrival.heading")).alias("arriving"),
+    )
     options = with_trip(junctions.join(ends, "trip_id"), trips, "user_id").join(directed_edges(lines), "from_junction")
 
     turn = turn_direction(heading_change_deg(F.col("arriving"), F.col("heading")))
@@ -78,7 +85,7 @@ def junction_choices(trips: DataFrame, breadcrumbs: DataFrame, lines: DataFrame)
     return options.select(
         "user_id",
         "trip_id",
-        F.xxhash64("trip_id", "path_index").alias("choice"),
+        "choice",
         (F.col("edge_id") == F.col("taken")).alias("is_chosen"),
         (F.col("length_m") + haversine_m(Position.of("to_junction"), Position.of("destination"))).alias("distance_m"),
         *(amount.otherwise(0.0).alias(name) for name, amount in zip(AMOUNTS, amounts)),
