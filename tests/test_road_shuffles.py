@@ -4,8 +4,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests import grid_town
-from tests.support import frame, groups_split_above, nothing_small, plan_of, records, shuffles_of, written_plans
+from tests.support import frame, groups_split_above, nothing_small, plan_of, records, shuffles_of, spy_on, written_plans
 from tracklore.models import route_costs
+from tracklore.operators import shortest_paths
 from tracklore.roads import matching, network
 from tracklore.schemas import GPS_TRACES, ROUTE_STEPS, TRIPS
 from tracklore.sources.scratch import materialize
@@ -43,3 +44,12 @@ def test_turns_are_read_off_a_path_without_joining_it_to_itself(spark):
         assert shuffles_of("part_no", plan_of(choices)) == 1
     taken = choices.where("is_chosen").agg(F.count("*"), F.sum("is_left"), F.sum("is_right"))
     assert taken.first() == (5, 1, 1)
+
+
+def test_only_the_holes_of_a_path_are_joined_to_their_bridges(spark):
+    drive = grid_town.drive("a", CORNERS)
+    crumbs, lines = frame(spark, GPS_TRACES, drive[:8] + drive[13:]), town(spark)
+    with spy_on(type(crumbs), "join") as join:
+        path = records(matching.driven_paths(crumbs, lines), "path_index")
+    assert [row["point_count"] > 0 for row in path] == [True, True, True, False, True]
+    assert [call.args[0].count() for call in join.call_args_list if call.args[2] is shortest_paths.SEARCH] == [1]

@@ -73,8 +73,11 @@ def driven_paths(breadcrumbs: DataFrame, lines: DataFrame, settings: MatchSettin
     passes = materialize(_passes(matched, edges, order, settings.parking_m))
 
     passes = passes.withColumn("max_cost", F.col("hole_s") * settings.max_bridge_mps)
-    bridged = passes.join(cheapest_paths(passes.where("origin != destination"), edges), SEARCH, "left")
+    is_hole = F.col("origin") != F.col("destination")
+    holes, adjoining = passes.where(is_hole), passes.where(~is_hole.eqNullSafe(True))
+    bridged = holes.join(cheapest_paths(holes, edges), SEARCH, "left")
     bridged = bridged.withColumn("path", F.when(F.col("cost") <= F.col("max_cost"), F.col("path")))
+    bridged = bridged.unionByName(adjoining, allowMissingColumns=True)
     roads = F.concat(F.coalesce("path", F.array()), F.array("edge_id"))
     is_seen = F.col("offset") == F.size(roads) - 1
     rows = bridged.select("*", F.posexplode(roads).alias("offset", "road")).select(
@@ -82,7 +85,7 @@ def driven_paths(breadcrumbs: DataFrame, lines: DataFrame, settings: MatchSettin
         "recorded_at",
         "offset",
         F.col("road").alias("edge_id"),
-        ((F.col("origin") != F.col("destination")) & F.isnull("path")).cast("int").alias("breaks"),
+        (is_hole & F.isnull("path")).cast("int").alias("breaks"),
         F.when(is_seen, F.col("point_count")).otherwise(0).alias("point_count"),
         F.when(is_seen, F.col("recorded_at")).alias("first_at"),
         F.when(is_seen, F.col("last_at")).alias("last_at"),
