@@ -53,3 +53,13 @@ def test_only_the_holes_of_a_path_are_joined_to_their_bridges(spark):
         path = records(matching.driven_paths(crumbs, lines), "path_index")
     assert [row["point_count"] > 0 for row in path] == [True, True, True, False, True]
     assert [call.args[0].count() for call in join.call_args_list if call.args[2] is shortest_paths.SEARCH] == [1]
+
+
+def test_a_search_pass_shuffles_the_roads_once(spark):
+    edges = network.directed_edges(town(spark))
+    ends = ["from_junction AS origin", "to_junction AS destination"]
+    searches = materialize(edges.selectExpr("'any' AS profile", *ends, "1000D AS max_cost"))
+    with nothing_small(spark), written_plans() as plans:
+        found = records(shortest_paths.cheapest_paths(searches, edges))
+    assert sorted(row["path"] for row in found) == sorted([row.edge_id] for row in edges.collect())
+    assert shuffles_of("edge_id", *plans) == sum("FlatMapCoGroupsInArrow" in plan for plan in plans) > 0

@@ -190,7 +190,8 @@ def _search_tiles(
 
     # A task's network is the tile's roads, plus one row per factor that its profiles have on those roads.
     profiles = entries.select(*_TASK, "profile").toDF(*_TASK, "profile").distinct()
-    network = profiles.select(_TASK).distinct().join(roads, tile)
+    # There is one row per task, and broadcasting them leaves the roads of all other tiles unshuffled.
+    network = F.broadcast(profiles.select(_TASK).distinct()).join(roads, tile)
     if factors is not None:
         located = factors.join(roads.select("segment_id", *tile).distinct(), "segment_id")
         network = network.unionByName(profiles.join(located, [*tile, "profile"]), allowMissingColumns=True)
