@@ -202,3 +202,13 @@ def test_finding_emptied_partitions_does_not_broadcast_the_new_rows(spark, tmp_p
     assert len(plans) == 1 and "Broadcast" not in plans[0]
     assert sorted(folder.scan().select(*COLUMNS).collect()) == [("a", "new"), ("a", "newer")]
     assert folder.scan_with_voids().count() == 4
+
+
+def test_a_partition_that_is_replaced_whole_is_not_opened(spark, store):
+    table = Table("per_owner", COLUMNS, key=("owner",), split=Split(per="owner"))
+    with store.change() as change:
+        change.replace(table, notes(spark, ("renewed", "old"), ("emptied", "old"), ("kept", "old")))
+    spoil(file for file in data_files(store, table) if file.parent.name == "owner=renewed")
+    with store.change() as change:
+        change.upsert(table, notes(spark, ("renewed", "new")), dropped=notes(spark, ("renewed", ""), ("emptied", "")))
+    assert sorted(store.read(table).collect()) == [("kept", "old"), ("renewed", "new")]
