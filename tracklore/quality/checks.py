@@ -1,16 +1,22 @@
 """Finding the rows that break a rule, and refusing to publish a table that has any."""
 
+import math
 from collections.abc import Callable, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tracklore.operators.sequences import long_groups
 from tracklore.quality.rules import Domain, ForeignKey, UniqueKey
 from tracklore.schemas import Table
+from tracklore.session import max_group_rows
 
 ReadTable = Callable[[Table], DataFrame]
 
+# A share of a key's values is at most as large as a group that one task may take.
+SHARES_PER_TASK = 4
+
 
 class ConstraintError(ValueError):
     """Rows that were about to be published break a rule of their table."""
@@ -39,7 +45,7 @@ def domain_violations(read: ReadTable, domains: Sequence[Domain]) -> DataFrame:
 def repeated_values(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The values of a key that several rows hold, as text. A key that contains null never conflicts."""
     complete = reduce(DataFrame.where, (F.isnotnull(name) for name in key), rows)
-    counts = complete.groupBy(*key).agg(F.count("*").alias("row_count")).where("row_count > 1")
+    counts = _value_counts(complete.select(*key)).where("row_count > 1")
     value = F.concat_ws("|", *(F.col(name).cast("string") for name in key))
     return counts.select(F.lit(",".join(key)).alias("key_name"), value.alias("key_value"), "row_count")
 
@@ -83,6 +89,25 @@ def require_unique(rows: DataFrame, keys: Sequence[Sequence[str]]) -> None:
         raise ConstraintError(f"{conflict.key_name} is not unique: {conflict.key_value!r} is repeated")
 
 
+def _value_counts(values: DataFrame) -> DataFrame:
+    """Each distinct row with its ``row_count``, with a bounded number of them in any task.
+
+    Nearly all values of a key differ, so counting them before the shuffle would save nothing and hold whole files in
+    memory. They are dealt into shares of a fixed size instead. Only a share that a frequent value crowds is counted
+    first, by the tasks that read it.
+    """
+    key, count = values.columns, F.count("*").alias("row_count")
+    shares = math.ceil(2 * values.count() / max_group_rows(values.sparkSession))
+    if shares <= 2:
+        return values.groupBy(key).agg(count)
+    tasks = max(values.sparkSession.sparkContext.defaultParallelism, math.ceil(shares / SHARES_PER_TASK))
+    dealt = values.withColumn("_share", F.pmod(F.hash(*key), F.lit(tasks * SHARES_PER_TASK)))
+    is_crowded = long_groups(dealt, ["_share"])
+    even = dealt if is_crowded is None else dealt.where(~is_crowded)
+    counts = even.repartition(tasks, *key).groupBy(key).agg(count)
+    return counts if is_crowded is None else counts.union(dealt.where(is_crowded).groupBy(key).agg(count))
+
+
 def _breaks(domain: Domain) -> Column:
     value = F.col(domain.column)
     if domain.allowed:
