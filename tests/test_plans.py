@@ -4,9 +4,11 @@ import re
 
 import pytest
 
-from tests.support import plan_of, settings
+from tests.support import frame, nothing_small, plan_of, settings, shuffles_of
 from tracklore.catalog import all_queries
+from tracklore.models.modes import motion_features
 from tracklore.plans.archived import ArchivedLogs
+from tracklore.plans.gold import GOLD
 from tracklore.session import MAX_BROADCAST_ROWS
 
 
@@ -38,3 +40,11 @@ def test_labelling_shuffles_only_the_small_diaries(spark, sample):
 def test_spatial_and_interval_joins_stay_equi_joins_when_nothing_is_small(spark, sample, name):
     with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": -1, MAX_BROADCAST_ROWS: -1}):
         assert not re.search("Broadcast|Cartesian", plan_of(all_queries()[name](spark, sample)))
+
+
+def test_motion_features_stay_in_the_tasks_that_computed_them(spark):
+    points = frame(spark, GOLD, [{"source_file": "a", "point_index": n, "speed_mps": float(n)} for n in range(3)])
+    with nothing_small(spark):
+        features = motion_features(points)
+        assert [shuffles_of(column, plan_of(features)) for column in ("actual", "top_speed_around")] == [1, 0]
+    assert [row.track_speed for row in features.collect()] == [1, 1, 1]
