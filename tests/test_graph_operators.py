@@ -5,7 +5,7 @@ from unittest.mock import Mock
 import pytest
 
 from tests.brute_force import least_costs, walker_shares
-from tests.support import groups_split_above, meters_between
+from tests.support import groups_split_above, meters_between, written_plans
 from tracklore.operators import shortest_paths
 from tracklore.operators.components import connected_components
 from tracklore.operators.pagerank import page_rank
@@ -106,3 +106,11 @@ def test_searches_start_only_within_an_island_or_with_a_bound(spark, monkeypatch
     monkeypatch.setattr(shortest_paths, "_search_tiles", spy)
     assert shortest_paths.cheapest_paths(searches, edges).count() == found
     assert [call.args[1] for call in spy.call_args_list] == [started]
+
+
+def test_contracting_a_large_graph_broadcasts_nothing(spark):
+    chain = spark.range(6).selectExpr("0 AS map", "id AS a", "id + 1 AS b")
+    with groups_split_above(spark, 3), written_plans() as plans:
+        found = connected_components(chain, "map").collect()
+    assert sorted(found) == [(0, node, 0) for node in range(7)]
+    assert len(plans) > 1 and not any("Broadcast" in plan for plan in plans)

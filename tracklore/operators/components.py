@@ -55,12 +55,13 @@ def _contract_stars(edges: DataFrame, scope: str) -> DataFrame:
         if _forms_stars(links, scope):
             break
     nodes = edges.select(scope, F.explode(F.array("a", "b")).alias("high")).distinct()
-    linked = nodes.join(links, [scope, "high"], "left")
+    linked = nodes.join(links.hint("merge"), [scope, "high"], "left")
     return linked.selectExpr(scope, "high AS node", "coalesce(low, high) AS component")
 
 
 def _lowest_neighbours(links: DataFrame, scope: str) -> DataFrame:
-    return links.groupBy(scope, "high").agg(F.min("low").alias("lowest"))
+    """As large as the graph and new in every pass, so it is never broadcast."""
+    return links.groupBy(scope, "high").agg(F.min("low").alias("lowest")).hint("merge")
 
 
 def _large_star(links: DataFrame, scope: str) -> DataFrame:

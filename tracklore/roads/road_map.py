@@ -41,14 +41,15 @@ def connectivity(road_map: DataFrame) -> DataFrame:
             "segment_id", "length_m", "one_way", "0 AS map", "from_junction AS a", "to_junction AS b"
         )
     )
-    blocks = materialize(connected_components(roads.where("one_way IS NOT TRUE"), "map"))
+    # Blocks and described roads are as many as the map's junctions and roads, however small their files look.
+    blocks = materialize(connected_components(roads.where("one_way IS NOT TRUE"), "map")).hint("merge")
     roads = materialize(_with_component(_with_component(roads, blocks, "a", "a"), blocks, "b", "b"))
     islands = materialize(connected_components(roads.where("a != b"), "map"))
     roads = _with_component(roads, islands, "a", "island_id")
     zones = materialize(strong_components(roads.where("a != b"), "island_id"))
     roads = _with_component(_with_component(roads, zones, "a", "a"), zones, "b", "b")
     described = roads.selectExpr("segment_id", "length_m", "island_id", "if(a = b, a, null) AS zone_id")
-    return road_map.select("segment_id").join(described, "segment_id", "left")
+    return road_map.select("segment_id").join(described.hint("merge"), "segment_id", "left")
 
 
 def _with_component(roads: DataFrame, components: DataFrame, end: str, name: str) -> DataFrame:
