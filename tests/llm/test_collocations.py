@@ -9,7 +9,7 @@ import pyarrow as pa
 import pytest
 
 from tests.llm.corpus import made_up_words, with_clashing_columns
-from tests.support import assert_same_rows, frame, stated
+from tests.support import assert_same_rows, frame, nothing_small, stated, written_plans
 from tracklore.llm import collocations
 from tracklore.llm.collocations import PhraseMining, StripeSharding, merge_stripes, mine_collocations
 from tracklore.llm.queries import phrase_collocations
@@ -126,3 +126,10 @@ def test_the_query_matches_its_statement(spark, sample):
     expected = stated("phrase_collocations", sample)
     assert expected.num_rows > 100
     assert_same_rows(phrase_collocations(spark, sample), expected)
+
+
+def test_phrases_are_cut_once_even_if_their_parts_are_too_many_to_broadcast(spark):
+    rows = [("en", "so be it")] * 10
+    with nothing_small(spark), written_plans() as plans:
+        assert mined(corpus(spark, rows)) == brute_force(rows, PhraseMining()) != []
+    assert "".join(plans).count("Arguments: explode(sequence(") == 1

@@ -120,7 +120,8 @@ def score_phrases(
         "right_count": _without_first(tokens, F.col("cut")),
         "n_words": tokens[0],
     }
-    asked = cuts.select("*", F.posexplode(F.array(*parts.values())).alias("side", "prefix"))
+    # Stored, as the join reads them twice once the totals are too many to broadcast.
+    asked = materialize(cuts.select("*", F.posexplode(F.array(*parts.values())).alias("side", "prefix")))
     answers = (F.max(F.when(F.col("side") == side, F.col("total"))).alias(name) for side, name in enumerate(parts))
     counted = join_counted(asked, totals, "prefix", "total").repartition("phrase").groupBy(cuts.columns).agg(*answers)
 
