@@ -212,3 +212,16 @@ def test_a_partition_that_is_replaced_whole_is_not_opened(spark, store):
     with store.change() as change:
         change.upsert(table, notes(spark, ("renewed", "new")), dropped=notes(spark, ("renewed", ""), ("emptied", "")))
     assert sorted(store.read(table).collect()) == [("kept", "old"), ("renewed", "new")]
+
+
+def test_many_partitions_are_listed_by_few_tasks(spark, tmp_path):
+    context, tracker, before = spark.sparkContext, spark.sparkContext.statusTracker(), spark.conf.getAll
+    for owner in range(150 + 2 * context.defaultParallelism):
+        (tmp_path / f"owner={owner}").mkdir()
+    context.setLocalProperty("spark.jobGroup.id", "listing")
+    PartitionedFolder(spark, str(tmp_path), COLUMNS, Split(per="owner")).scan()
+    context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    (stage,) = (stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds)
+    assert tracker.getStageInfo(stage).numTasks == 2 * context.defaultParallelism
+    assert spark.conf.getAll == before
