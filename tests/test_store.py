@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import data_files, frame, instant, plan_of, records, settings, spoil, written_plans
+from tests.support import data_files, frame, instant, plan_of, records, settings, shuffles_of, spoil, written_plans
 from tracklore.schemas import Table
 from tracklore.sources.partitions import PartitionedFolder, Split, partitions_for
 from tracklore.sources.scratch import scratch_scope
@@ -225,3 +225,19 @@ def test_many_partitions_are_listed_by_few_tasks(spark, tmp_path):
     (stage,) = (stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds)
     assert tracker.getStageInfo(stage).numTasks == 2 * context.defaultParallelism
     assert spark.conf.getAll == before
+
+
+def test_what_a_deletion_leaves_of_each_period_is_copied_back_without_a_shuffle(spark, store, monkeypatch):
+    monkeypatch.setattr("tracklore.sources.store.BULKY_STAGING_BYTES", 0)
+    table = Table("diary", {**COLUMNS, "at": "timestamp"}, split=Split(time="at", appended=True))
+    columns = ["id % 3 AS owner", "md5(string(id)) AS text", "timestamp_seconds(id * 100) AS at"]
+    rows = spark.range(3_000).selectExpr(*columns)
+    with store.change() as change:
+        change.append(table, rows)
+    files = len(data_files(store, table))
+    with written_plans() as plans, store.change() as change:
+        change.delete(table, notes(spark, ("0", "")).select("owner"))
+    assert shuffles_of("text", *plans) == 0
+    assert store.read(table).select(F.input_file_name()).distinct().count() == files > 1
+    assert dict(store.read(table).groupBy("owner").count().collect()) == {"1": 1_000, "2": 1_000}
+    assert not table.split.is_gathered(rows.repartition(4))

@@ -11,7 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tests.raw_tree import short_walk, write_diary, write_track
-from tests.support import assert_same_rows, data_files, degrees_north, frame, instant, records, spoil
+from tests.support import assert_same_rows, data_files, degrees_north, frame, instant, records, spoil, spy_on
 from tracklore.navigation.feedback import COUNTED_VOTES, SET_ASIDE_FEEDBACK
 from tracklore.plans import bronze
 from tracklore.schemas import (
@@ -28,7 +28,7 @@ from tracklore.sources.store import TableStore
 from tracklore.sources.tree import list_folders
 from tracklore.streaming import breadcrumbs, erasure, learning, progress, sessions
 from tracklore.streaming.bronze import ingest_tracks
-from tracklore.streaming.sink import read_stream, run_available
+from tracklore.streaming.sink import read_stream, run_available, unseen
 
 
 def at(seconds: float):
@@ -274,3 +274,16 @@ def test_late_rows_do_not_bring_an_erased_account_back(spark, store, seed, deliv
     assert [row["id"] for row in records(store.read(breadcrumbs.LANDED), "id")] == [11, 12, 21, 22]
     for table in (COUNTED_VOTES, SEGMENT_PREFERENCES):
         assert [row["user_id"] for row in records(store.read(table))] == ["other"]
+
+
+def test_only_redelivered_rows_are_shuffled_to_drop_their_copies(spark, store):
+    def delivery(*ids):
+        return frame(spark, GPS_TRACES, [{"id": number, "recorded_at": instant("2024-05-01")} for number in ids])
+
+    batch = delivery(1, 2, 2, 3, 3, 4, 5, 7, None, None)
+    with store.change() as change:
+        change.append(breadcrumbs.LANDED, delivery(1, 2, 6))
+        with spy_on(type(batch), "dropDuplicates") as drop:
+            new = unseen(change, batch, breadcrumbs.LANDED)
+        assert [row["id"] for row in records(new, "id")] == [3, 4, 5, 7, None]
+        assert [row["id"] for row in records(drop.call_args.args[0], "id")] == [3, 3, None, None]

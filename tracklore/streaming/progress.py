@@ -58,7 +58,8 @@ def _apply_batch(change: Change, batch: DataFrame) -> None:
     touched = materialize(batch.groupBy(_HOUR).agg(F.min("recorded_at").alias("recorded_at")))
     recent = within_range_of(change.read_or_empty(PROGRESS_POINTS, near=touched), touched, "hour")
     history = recent.join(touched, _HOUR, "left_semi").unionByName(batch)
-    points = keep_first(history, ["trip_id", "recorded_at"], ["id"])
+    # One shuffle by hour serves both for dropping repeated times and for stitching.
+    points = keep_first(history.repartition(*_HOUR), [*_HOUR, "recorded_at"], ["id"])
     ends = {"at": F.col("recorded_at"), "lon": F.col("location.lon"), "lat": F.col("location.lat")}
     lone_stretches = points.withColumns(
         {f"{end}_{name}": value for end in ("first", "last") for name, value in ends.items()}

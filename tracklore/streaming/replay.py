@@ -20,6 +20,9 @@ def replay_table(
 ) -> DataFrame:
     """All rows of an exported table, unchanged, as a stream whose batches follow ``arrival_order``."""
     rows, folder = read_table(spark, data_dir, table), scratch_dir(spark, "landing")
+    if batches == 1:
+        rows.write.mode("append").parquet(folder)
+        return read_stream(spark, folder, table)
     files = max(1, math.ceil(rows.count() / batches / ROWS_PER_FILE))
     for delivery in split_deliveries(rows, arrival_order, batches):
         delivery.repartition(files).write.mode("append").parquet(folder)

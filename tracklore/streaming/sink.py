@@ -8,17 +8,21 @@ from collections.abc import Callable
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tracklore.navigation.accounts import without_erased
-from tracklore.operators.joins import within_range_of
+from tracklore.operators.joins import hint_for_size, within_range_of
 from tracklore.schemas import Table
 from tracklore.sources.partitions import Split
-from tracklore.sources.scratch import scratch_scope
+from tracklore.sources.scratch import materialize, scratch_scope
 from tracklore.sources.store import Change, TableStore
 
 BY_RECORDING_DAY = Split(time="recorded_at", appended=True)
 
+# A whole number with a flag takes about this share of a narrow row's room in a broadcast.
+_ID_WIDTH = 0.5
+
 
 def read_stream(spark: SparkSession, folder: str, table: Table, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that land in a folder, with the table's declared schema."""
@@ -58,7 +62,13 @@ def unseen(change: Change, batch: DataFrame, *tables: Table) -> DataFrame:
     """Each row of the batch whose ``id`` is in none of the tables, once.
 
     A redelivery equals the first delivery and so falls into the same partition. Within those, the search is fastest
-    where ids rise with arrival.
+    where ids rise with arrival. While few ids are redelivered, only the ids are shuffled, and the rows that repeat.
     """
     seen = reduce(DataFrame.union, (change.read_or_empty(table, near=batch).select("id") for table in tables))
-    return batch.dropDuplicates(["id"]).join(within_range_of(seen, batch, "id"), "id", "left_anti")
+    earlier = within_range_of(seen, batch, "id").selectExpr("id", "true AS _is_seen")
+    counted = earlier.union(batch.selectExpr("id", "false")).groupBy("id")
+    judged = counted.agg(F.count("*").alias("copies"), F.bool_or("_is_seen").alias("_is_seen"))
+    repeated = materialize(judged.where("copies > 1").drop("copies"))
+    marked = batch.join(repeated.hint(hint_for_size(repeated, _ID_WIDTH)), "id", "left")
+    once = marked.where("_is_seen IS NULL AND id IS NOT NULL")
+    return once.union(marked.where("NOT _is_seen OR id IS NULL").dropDuplicates(["id"])).drop("_is_seen")
